@@ -1,0 +1,52 @@
+"""Applying NumPy functions, such as fitted models, to the rows of a table or a stream."""
+
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from lagline.arrow import to_arrow, to_numpy
+
+
+def batch_function(
+    function: Callable, return_type: str, chunk_rows: int = 1024, forbid_nan: bool = False
+) -> Callable[..., Column]:
+    """Make a column function of ``function``, which maps NumPy arrays with a leading row axis to one such
+    array, or to a dictionary of them for a struct.
+
+    Rows with a null argument get null. ``function`` always sees exactly ``chunk_rows`` rows, which bounds its
+    memory and makes equal rows round equally wherever they fall. With ``forbid_nan``, NaN fails the job.
+    """
+    result_type = DataType.fromDDL(return_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def chunks(arguments: list[np.ndarray]) -> Iterator[pa.Array]:
+        rows = len(arguments[0])
+        for start in range(0, rows, chunk_rows):
+            chosen = np.minimum(np.arange(start, start + chunk_rows), rows - 1)
+            result = function(*[argument[chosen] for argument in arguments])
+            parts = result.values() if isinstance(result, Mapping) else [result]
+            if forbid_nan and any(np.isnan(part).any() for part in parts):
+                raise ValueError("A prediction holds NaN")
+            yield to_arrow(result).slice(0, rows - start)
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        present = np.logical_and.reduce([to_numpy(column.is_valid()) for column in columns])
+        if not present.any():
+            return pa.nulls(len(present), arrow_type)
+        if present.all():
+            return pa.concat_arrays(chunks([to_numpy(column) for column in columns]))
+        results = pa.concat_arrays(chunks([to_numpy(column.filter(present)) for column in columns]))
+        return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+    return F.arrow_udf(apply, result_type)
+
+
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of a few large row groups over all cores. A scan that already fills them is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
