@@ -5,6 +5,9 @@ from collections.abc import Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,6 +52,12 @@ def iterate_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 64).to_pylist()
 
 
+def local_table(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow puts them in the plan, so no Python task has to serve them."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def _common_length(lengths: pa.Array) -> int:
     extremes = pc.min_max(lengths).as_py()
     if extremes["min"] != extremes["max"]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lagline.arrow import to_numpy
+from lagline.arrow import local_table, to_numpy
 from lagline.models.networks import Pass, Weights, dense_network, tanh
 from lagline.models.objectives import log_softmax, mean_squares
 from lagline.models.optimizers import GradientDescent, ModelState
@@ -55,7 +55,7 @@ def train_runs(
 
     spanned = f"sequence(batch div {wave_batches}, coalesce(elite_until, batch) div {wave_batches})"
     waves = materialize(episodes.selectExpr("*", f"explode({spanned}) AS wave"), partition_by=["wave"])
-    tensors = episodes.sparkSession.createDataFrame(arrow_schema.empty_table())
+    tensors = local_table(episodes.sparkSession, [], schema)
     partitions, losses = shuffle_partitions(episodes.sparkSession), []
     for wave in range((waves.agg(F.max("wave")).first()[0] or 0) + 1):
         sides = [side.repartition(partitions, "run_id").groupBy("run_id") for side in (waves.where(f"wave = {wave}"), tensors)]

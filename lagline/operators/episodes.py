@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lagline.operators.ordering import Ordering, Shift, cut_spans, number_rows, running, segment
 
 RUN = ["run_id"]
-STEPS = Ordering(("run_id",), ("step",), counter=True)
-GAMES = Ordering(("run_id",), ("game",), counter=True, has_copies=False)
+STEPS = Ordering(("run_id",), ("step",))
+GAMES = Ordering(("run_id",), ("game",), has_copies=False)
 EPISODE_CAP = 200
 RECENT_GAMES = 100
+GAMES_PER_BLOCK = 2048
 
 
 def label_episodes(steps: DataFrame, cap: int = EPISODE_CAP) -> DataFrame:
@@ -76,7 +77,7 @@ def recent_mean(games: DataFrame, window: int = RECENT_GAMES) -> DataFrame:
 
     Games are windowed in blocks, and the last few of each block are lent to the next.
     """
-    size = max(GAMES.span_rows, window)
+    size = max(GAMES_PER_BLOCK, window)
     frame = f"PARTITION BY run_id, _block ORDER BY game ROWS {window - 1} PRECEDING"
     return (
         games.selectExpr("*", f"explode(sequence(game div {size}, (game + {window - 1}) div {size})) AS _block")

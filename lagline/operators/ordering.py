@@ -1,9 +1,9 @@
 """Positions, neighbours and running totals along sequences of any length.
 
-A window partitioned by key alone sends a whole sequence through one task. Here every sequence is cut into
-*spans* of consecutive rows. Windows run inside the spans; each span is summarised in one row; a pass over
-those summaries tells every span what came before and after it; and a join brings that back to the rows,
-which stay where they are.
+A window partitioned by key alone sends a whole sequence through one task. Here a small sample first finds the
+sequences too long for that, and its rows cut them into *spans*. Windows run inside the spans; each span is
+summarised in one row; a pass over those few summaries tells every span what came before and after it; and a
+join brings that back to the rows, which stay where they are. All other sequences get just a plain window.
 """
 
 from collections import Counter, defaultdict
@@ -16,15 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from lagline.arrow import iterate_rows
+from lagline.arrow import iterate_rows, local_table
 from lagline.session import shuffle_partitions
 
-SPAN = "_span"
+SPAN, IS_CUT = "_span", "_is_cut"
+
+# The session setting for the least average number of rows in a span, and its default.
+SPAN_ROWS_SETTING, SPAN_ROWS = "spark.lagline.spanRows", 8192
 SPANS_PER_PARTITION = 16
-MAX_CUTS = 65_536
+MAX_SAMPLE_ROWS = 65_536
+# A sequence, or the copies of one row, drawn this often are a noticeable share of a partition.
+HEAVY_DRAWS = 3
+
 _NO_CAP = 2**62
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -32,23 +41,18 @@ class Ordering:
     """How rows form sequences.
 
     Attributes:
-        keys: The columns that name a sequence. They are never null.
+        keys: The columns that name a sequence.
         order: The columns that order it. Rows equal in keys and order are copies, and count once.
-        counter: Whether the order is one integer counter. A span is then a range of ``span_rows`` counter
-            values. Otherwise spans are cut at sampled rows, so that they are even for any distribution.
-        span_rows: The size of a counter's spans, and the least average size of sampled ones.
         has_copies: False for rows that are known to be distinct, which saves dropping copies.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    counter: bool = False
-    span_rows: int = 8192
     has_copies: bool = True
 
     def inside(self, frame: str = "") -> str:
         """The SQL window over the rows of one span."""
-        return f"OVER (PARTITION BY {_listed(self.keys)}, {SPAN} ORDER BY {_listed(self.order)} {frame})"
+        return f"OVER (PARTITION BY {_listed([*self.keys, SPAN, IS_CUT])} ORDER BY {_listed(self.order)} {frame})"
 
     def across(self, frame: str) -> str:
         """The SQL window over the span summaries of one sequence."""
@@ -63,30 +67,28 @@ class Shift(NamedTuple):
     wrap: bool = False
 
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
 def cut_spans(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Drop copies and partition the rows by span. The operators below do this for themselves.
+    """Drop copies and partition the rows by span. A sequence that is left whole is one span.
 
-    Calling it first lets several of them share one shuffle.
+    The operators below do this for themselves; calling it first lets several of them share one shuffle. The
+    key and order columns are scanned at once, so rows that are costly to compute should be materialized.
     """
     if SPAN in rows.columns:
         return rows
     identity = [*ordering.keys, *ordering.order]
-    if ordering.counter:
-        distinct = rows.dropDuplicates(identity) if ordering.has_copies else rows
-        span = F.expr(f"{_listed(ordering.order)} div {ordering.span_rows}")
-        return distinct.withColumn(SPAN, span).repartition(*ordering.keys, SPAN)
-    sample = _sample_rows(rows.select(*identity), ordering)
-    drawn = Counter(zip(*sample.to_pydict().values()))
-    if max(drawn.values(), default=0) > 2:
+    drawn = Counter(_sample_rows(rows.select(*identity)))
+    if max(drawn.values(), default=0) >= HEAVY_DRAWS:
         # No cut can divide the copies of one row, so frequent ones are merged before they meet in a span.
         rows = rows.dropDuplicates(identity)
-    spanned = _locate_among_cuts(rows, ordering, sample.schema, list(drawn)).repartition(*ordering.keys, SPAN)
-    return spanned.dropDuplicates([*identity, SPAN]) if ordering.has_copies else spanned
+    width, by_key = len(ordering.keys), defaultdict(list)
+    for row in drawn:
+        by_key[row[:width]].append(row[width:])
+    partitions = shuffle_partitions(rows.sparkSession)
+    if cuts := {key: places for key, places in by_key.items() if len(places) >= HEAVY_DRAWS}:
+        spread = _locate_among_cuts(rows, ordering, cuts).repartition(partitions, *ordering.keys, SPAN)
+    else:
+        spread = rows.selectExpr("*", f"0 AS {SPAN}", f"false AS {IS_CUT}").repartition(partitions, *ordering.keys)
+    return spread.dropDuplicates([*ordering.keys, SPAN, IS_CUT, *ordering.order]) if ordering.has_copies else spread
 
 
 def number_rows(rows: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift] | None = None) -> DataFrame:
@@ -95,26 +97,27 @@ def number_rows(rows: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]
     A shift that reaches beyond the sequence is null.
     """
     shifts = shifts or {}
-    located = cut_spans(rows, ordering).selectExpr("*", f"row_number() {ordering.inside()} - 1 AS _index")
-    if shifts:
-        spans = _span_surroundings(located, ordering, shifts)
-    else:
-        spans = located.groupBy(*ordering.keys, SPAN).agg(F.expr("count(*) AS _size"))
+    spanned = cut_spans(rows, ordering)
+    spans = _span_surroundings(spanned, ordering, shifts) if shifts else _summarize(spanned, ordering, "count(*) _size")
     spans = spans.selectExpr(
+        "*", f"sum(_size) {ordering.across(_EARLIER)} AS _offset", f"sum(_size) {ordering.across(_ALL)} AS _length"
+    )
+    located = spanned.selectExpr(
         "*",
-        f"coalesce(sum(_size) {ordering.across(_EARLIER)}, 0) AS _offset",
-        f"sum(_size) {ordering.across(_ALL)} AS length",
+        f"row_number() {ordering.inside()} - 1 AS _index",
+        f"count(*) {ordering.inside(_ALL)} AS _rows",
+        *[f"{_nearby(shift.column, shift.offset, ordering)} AS `{name}`" for name, shift in shifts.items()],
     )
-    nearby = [
-        f"{'lead' if offset > 0 else 'lag'}(`{column}`, {abs(offset)}) {ordering.inside()} AS `{name}`"
-        for name, (column, offset, _) in shifts.items()
-    ]
-    return _rejoin(located.selectExpr("*", *nearby), spans, ordering).selectExpr(
-        *map(_quoted, rows.columns),
-        "_offset + _index AS position",
-        "length",
-        *[_shifted_value(name, shift) for name, shift in shifts.items()],
+    for name, shift in shifts.items():
+        if shift.wrap:
+            recent = ", ".join(_nearby(shift.column, offset, ordering) for offset in range(shift.offset + 1, 1))
+            located = located.withColumn("_recent", F.expr(f"array({recent})"))
+            located = located.selectExpr("*", f"last(_recent) {ordering.inside(_ALL)} AS `_last_{name}`")
+    placed = _rejoin(located, spans, ordering).selectExpr(
+        "*", "coalesce(_offset, 0) + _index AS position", "coalesce(_length, _rows) AS length"
     )
+    shifted = [_shifted_value(name, shift) for name, shift in shifts.items()]
+    return placed.selectExpr(*map(_quoted, rows.columns), "position", "length", *shifted)
 
 
 def running(
@@ -128,10 +131,7 @@ def running(
     totals = {name: f"sum({value})" for name, value in sums.items()}
     totals |= {name: f"max({value})" for name, value in maxima.items()}
     spanned = cut_spans(rows, ordering)
-    spans = spanned.groupBy(*ordering.keys, SPAN).agg(
-        *[F.expr(total).alias(name) for name, total in totals.items()]
-    )
-    carried = spans.selectExpr(
+    carried = _summarize(spanned, ordering, *[f"{total} AS {name}" for name, total in totals.items()]).selectExpr(
         *ordering.keys,
         SPAN,
         *[f"sum({name}) {ordering.across(_EARLIER)} AS _before_{name}" for name in sums],
@@ -149,39 +149,44 @@ def segment(rows: DataFrame, ordering: Ordering, ends: Column, cap: int | None =
     """Cut sequences after every row where ``ends`` holds, and after ``cap`` rows without one.
 
     Adds ``segment``, counted from 0 per sequence, and ``t``, counted from 0 per segment. A stretch of n rows
-    up to an end holds ceil(n / cap) segments, so nothing has to be counted off row by row.
+    up to an end holds ceil(n / cap) segments, so nothing has to be counted off row by row. Only a span's first
+    stretch depends on earlier spans, through the rows that they left ``_open``.
     """
     cap = cap or _NO_CAP
+    earlier_rows, earlier_spans = ordering.inside(_EARLIER), ordering.across(_EARLIER)
     located = (
         cut_spans(rows, ordering)
-        .withColumn("_ends", ends)
-        .selectExpr("*", f"row_number() {ordering.inside()} - 1 AS _index")
-        .selectExpr("*", f"_index - 1 - max(if(_ends, _index, NULL)) {ordering.inside(_EARLIER)} AS _since_end")
-        .selectExpr("*", f"if(_ends, _since_end div {cap} + 1, NULL) AS _closes")
-    )
-    spans = (
-        located.groupBy(*ordering.keys, SPAN)
-        .agg(
-            F.expr("count(*) AS _size"),
-            F.expr("min(if(_ends, _index, NULL)) AS _first_end"),
-            F.expr("max(if(_ends, _index, NULL)) AS _last_end"),
-            F.expr("coalesce(sum(_closes), 0) AS _later_closes"),
-        )
-        .selectExpr("*", f"coalesce(sum(_size) {ordering.across(_EARLIER)}, 0) AS _offset")
+        .select("*", ends.alias("_ends"), F.expr(f"row_number() {ordering.inside()} - 1 AS _index"))
         .selectExpr(
-            "*", f"_offset - coalesce(max(_offset + _last_end + 1) {ordering.across(_EARLIER)}, 0) AS _open"
+            "*",
+            f"min(if(_ends, _index, NULL)) {earlier_rows} AS _first_end",
+            f"_index - 1 - max(if(_ends, _index, NULL)) {earlier_rows} AS _since_end",
         )
-        .selectExpr("*", f"(_open + _first_end) div {cap} + 1 AS _first_closes")
-        .selectExpr(
-            "*", f"coalesce(sum(_first_closes + _later_closes) {ordering.across(_EARLIER)}, 0) AS _closed"
+    )
+    closes, first_closes = f"if(_ends, _since_end div {cap} + 1, NULL)", f"(_open + _first_end) div {cap} + 1"
+    spans = (
+        _summarize(
+            located,
+            ordering,
+            "count(*) AS _size",
+            "min(if(_ends, _index, NULL)) AS _first_end",
+            "max(if(_ends, _index, NULL)) AS _last_end",
+            f"coalesce(sum({closes}), 0) AS _closes",
         )
+        .selectExpr("*", f"coalesce(sum(_size) {earlier_spans}, 0) AS _offset")
+        .selectExpr("*", f"_offset - coalesce(max(_offset + _last_end + 1) {earlier_spans}, 0) AS _open")
+        .selectExpr(*ordering.keys, SPAN, "_open", f"sum({first_closes} + _closes) {earlier_spans} AS _closed")
     )
-    counted = located.selectExpr("*", f"coalesce(sum(_closes) {ordering.inside(_EARLIER)}, 0) AS _closed_here")
+    counted = located.selectExpr("*", f"coalesce(sum({closes}) {earlier_rows}, 0) AS _closes")
     stretch = "coalesce(_since_end, _open + _index)"
-    return _rejoin(counted, spans, ordering).selectExpr(
-        *map(_quoted, rows.columns),
-        f"_closed + if(_since_end IS NULL, 0, _first_closes + _closed_here) + {stretch} div {cap} AS segment",
-        f"{stretch} % {cap} AS t",
+    return (
+        _rejoin(counted, spans, ordering)
+        .fillna({"_open": 0, "_closed": 0})
+        .selectExpr(
+            *map(_quoted, rows.columns),
+            f"_closed + coalesce({first_closes} + _closes, 0) + {stretch} div {cap} AS segment",
+            f"{stretch} % {cap} AS t",
+        )
     )
 
 
@@ -224,73 +229,76 @@ def _listed(names: Sequence[str]) -> str:
     return ", ".join(map(_quoted, names))
 
 
+def _summarize(spanned: DataFrame, ordering: Ordering, *aggregates: str) -> DataFrame:
+    """One row per span of the sequences that were cut, so never many more than were sampled."""
+    return spanned.where(IS_CUT).groupBy(*ordering.keys, SPAN).agg(*map(F.expr, aggregates))
+
+
 def _rejoin(rows: DataFrame, spans: DataFrame, ordering: Ordering) -> DataFrame:
-    """Every row has a summary. The join is outer only so that the rows are never the broadcast side."""
     return rows.join(spans, [*ordering.keys, SPAN], "left")
 
 
-def _sample_rows(identities: DataFrame, ordering: Ordering) -> pa.Table:
-    """At most ``MAX_CUTS`` rows, each of which will start a span."""
-    total = identities.count()
-    spans = SPANS_PER_PARTITION * shuffle_partitions(identities.sparkSession)
-    wanted = min(total // ordering.span_rows, spans, MAX_CUTS // 2)
-    if not wanted:
-        return to_arrow_schema(identities.schema).empty_table()
-    return identities.sample(wanted / total, seed=0).toArrow().slice(0, MAX_CUTS)
+def _sample_rows(identities: DataFrame) -> list[tuple]:
+    """About one row for every span that the table would have if all of it were cut."""
+    spark, total = identities.sparkSession, identities.count()
+    span_rows = int(spark.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS)))
+    wanted = min(total // span_rows, SPANS_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS // 2)
+    if wanted < HEAVY_DRAWS:
+        return []
+    sample = identities.sample(wanted / total, seed=0).toArrow().slice(0, MAX_SAMPLE_ROWS)
+    return list(zip(*sample.to_pydict().values()))
 
 
-def _locate_among_cuts(rows: DataFrame, ordering: Ordering, schema: pa.Schema, cuts: list[tuple]) -> DataFrame:
+def _locate_among_cuts(rows: DataFrame, ordering: Ordering, cuts: Mapping[tuple, list[tuple]]) -> DataFrame:
     """A row's span is the number of its key's cuts at or before it, found by an unrolled binary search."""
-    if not cuts:
-        return rows.withColumn(SPAN, F.lit(0))
-    width = len(ordering.keys)
-    by_key = defaultdict(list)
-    for cut in cuts:
-        by_key[cut[:width]].append(cut[width:])
-    fields = list(schema)
-    table = pa.Table.from_pylist(
-        [{**dict(zip(ordering.keys, key)), "_cuts": places} for key, places in by_key.items()],
-        pa.schema([*fields[:width], ("_cuts", pa.list_(pa.struct(fields[width:])))]),
-    )
-    lookup = rows.sparkSession.createDataFrame(table).withColumn("_cuts", F.sort_array("_cuts"))
+    place = rows.select(*ordering.order).schema
+    schema = StructType(rows.select(*ordering.keys).schema.fields).add("_cuts", ArrayType(place))
+    entries = [{**dict(zip(ordering.keys, key)), "_cuts": places} for key, places in cuts.items()]
+    table = local_table(rows.sparkSession, entries, schema)
+    lookup = table.selectExpr(*ordering.keys, "sort_array(_cuts) AS _cuts", f"true AS {IS_CUT}")
     rows = rows.join(F.broadcast(lookup), list(ordering.keys), "left").withColumn(SPAN, F.lit(0))
-    for power in reversed(range(max(map(len, by_key.values())).bit_length())):
+    for power in reversed(range(max(map(len, cuts.values())).bit_length())):
         passed = f"get(_cuts, {SPAN} + {2**power - 1}) <= struct({_listed(ordering.order)})"
         rows = rows.withColumn(SPAN, F.expr(f"{SPAN} + if({passed}, {2**power}, 0)"))
     return rows.drop("_cuts")
 
 
-def _span_surroundings(located: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]) -> DataFrame:
+def _nearby(column: str, offset: int, ordering: Ordering) -> str:
+    return f"{'lead' if offset > 0 else 'lag'}(`{column}`, {abs(offset)}) {ordering.inside()}"
+
+
+def _span_surroundings(spanned: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]) -> DataFrame:
     """Per span: its size, the rows just ``_before`` and ``_after`` it, and the ``_last`` of its sequence."""
     behind = max(1, *[-shift.offset for shift in shifts.values()])
     ahead = max(1, *[shift.offset for shift in shifts.values()])
     values = f"struct(_index, {_listed(sorted({shift.column for shift in shifts.values()}))})"
+    edges = spanned.selectExpr(
+        "*",
+        f"row_number() {ordering.inside()} - 1 AS _index",
+        f"lead(false, {behind}, true) {ordering.inside()} AS _near_end",
+    ).where(f"_near_end OR _index < {ahead}")
+    spans = _summarize(
+        edges,
+        ordering,
+        "max(_index) + 1 AS _size",
+        f"sort_array(collect_list(if(_index < {ahead}, {values}, NULL))) AS _head",
+        f"sort_array(collect_list(if(_near_end, {values}, NULL))) AS _tail",
+    )
     earlier = ordering.across(f"ROWS BETWEEN {behind} PRECEDING AND 1 PRECEDING")
     later = ordering.across(f"ROWS BETWEEN 1 FOLLOWING AND {ahead} FOLLOWING")
-    return (
-        located.selectExpr("*", f"lead(_index, {behind}) {ordering.inside()} IS NULL AS _near_end")
-        .where(f"_near_end OR _index < {ahead}")
-        .groupBy(*ordering.keys, SPAN)
-        .agg(
-            F.expr("max(_index) + 1 AS _size"),
-            F.expr(f"sort_array(collect_list(if(_index < {ahead}, {values}, NULL))) AS _head"),
-            F.expr(f"sort_array(collect_list(if(_near_end, {values}, NULL))) AS _tail"),
-        )
-        .selectExpr(
-            "*",
-            f"flatten(collect_list(_tail) {earlier}) AS _before",
-            f"flatten(collect_list(_head) {later}) AS _after",
-        )
-        .selectExpr("*", f"last(concat(_before, _tail)) {ordering.across(_ALL)} AS _last")
-    )
+    return spans.selectExpr(
+        "*", f"flatten(collect_list(_tail) {earlier}) AS _before", f"flatten(collect_list(_head) {later}) AS _after"
+    ).selectExpr("*", f"last(concat(_before, _tail)) {ordering.across(_ALL)} AS _last")
 
 
 def _shifted_value(name: str, shift: Shift) -> str:
     """SQL that takes a shifted value from inside the span if it lies there, else from the surroundings."""
-    at = f"_index + {shift.offset}"
-    wrapped = f"element_at(_last, int(pmod(_offset + {at}, length) - length)).`{shift.column}`"
-    return f"""CASE
-        WHEN {shift.wrap} AND _offset + {at} < 0 THEN {wrapped}
-        WHEN {shift.offset < 0} AND {at} < 0 THEN try_element_at(_before, {at}).`{shift.column}`
-        WHEN {shift.offset > 0} AND {at} >= _size THEN get(_after, {at} - _size).`{shift.column}`
-        ELSE `{name}` END AS `{name}`"""
+    at, column = f"_index + {shift.offset}", _quoted(shift.column)
+    if shift.offset >= 0:
+        return f"if({at} >= _size, get(_after, {at} - _size).{column}, `{name}`) AS `{name}`"
+    value = f"if({at} < 0, try_element_at(_before, {at}).{column}, `{name}`)"
+    if shift.wrap:
+        from_end = f"int(pmod(position + {shift.offset}, length) - length)"
+        wrapped = f"element_at(coalesce(_last.{column}, `_last_{name}`), {from_end})"
+        value = f"if(position + {shift.offset} < 0, {wrapped}, {value})"
+    return f"{value} AS `{name}`"

@@ -1,17 +1 @@
 """Complete batch jobs. Each takes a session and a data folder and returns its result as a DataFrame."""
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement in ``sql/`` that states what the job ``name`` returns.
-
-    A first line ``-- with: a, b`` names other statements, which become common table expressions.
-    """
-    text = (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    first_line, _, rest = text.partition("\n")
-    if not first_line.startswith("-- with:"):
-        return text
-    parts = [part.strip() for part in first_line.removeprefix("-- with:").split(",")]
-    named = ",\n".join(f"{part} AS (\n{reference_sql(part)})" for part in parts)
-    return f"WITH {named}\nSELECT * FROM (\n{rest})\n"

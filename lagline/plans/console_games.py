@@ -85,7 +85,7 @@ def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     lives = label_lives(_steps(spark, data_dir).select(*STEP, "reward", "lives", "done"))
     totals = ["min(step) first_step", "count(*) n_steps", "sum(reward) total_reward", "any(done) lost", "any(ends_episode) ended"]
     episodes = materialize(lives.groupBy("run_id", "episode").agg(*map(F.expr, totals)))
-    in_order = Ordering(("run_id",), ("episode",), counter=True, has_copies=False)
+    in_order = Ordering(("run_id",), ("episode",), has_copies=False)
     return running(episodes, in_order, sums={"games_over": "int(lost)"}).selectExpr(
         "run_id",
         "episode",
@@ -99,7 +99,7 @@ def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_game_reward(spark: SparkSession, data_dir: str, window: int = RECENT_GAMES) -> DataFrame:
     """After every finished game, the run's mean raw return over its recent games and the best such mean."""
-    return best_mean(recent_mean(materialize(finished_games(_steps(spark, data_dir))), window), window)
+    return best_mean(materialize(recent_mean(finished_games(_steps(spark, data_dir)), window)), window)
 
 
 def replay_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

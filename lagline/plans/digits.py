@@ -6,11 +6,10 @@ Images travel as their 784 bytes, and become values from 0 to 1 only inside the
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.arrow import to_arrow
+from lagline.arrow import local_table
 from lagline.functions.arrays import argmax, one_hot, softmax
 from lagline.functions.losses import accuracy, cross_entropy
 from lagline.functions.values import has_bytes
@@ -84,7 +83,8 @@ def image_mean_center(spark: SparkSession, data_dir: str, output_dir: str | None
     """Every image less the mean training image, as rows of pixels. The ``mean_image`` is delivered."""
     output = JobOutput(spark, output_dir, "image_mean_center")
     images, mean = _with_mean_image(_whole_images(spark, data_dir, output))
-    output.save("mean_image", spark.createDataFrame(pa.table({"pixels": to_arrow(mean.reshape(1, SIDE, SIDE))})))
+    mean_image = local_table(spark, [{"pixels": mean.reshape(SIDE, SIDE).tolist()}], "pixels array<array<double>>")
+    output.save("mean_image", mean_image)
     center = batch_function(lambda pixels: (as_images(pixels) - mean)[..., 0], "array<array<double>>", 128)
     return fill_cores(images).select("image_id", "split", center("pixels").alias("centered"))
 
@@ -204,8 +204,7 @@ def softmax_gradient_descent(
         history.append({"updates": state.updates, "loss": loss, "weight_norm": norm})
         if state.updates == updates:
             CheckpointStore(spark, output.path("weights")).save_weights({name: state.weights}, updates)
-    schema = pa.schema({"updates": pa.int32(), "loss": pa.float64(), "weight_norm": pa.float64()})
-    return spark.createDataFrame(pa.Table.from_pylist(history, schema))
+    return local_table(spark, history, "updates int, loss double, weight_norm double")
 
 
 def _whole_images(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:

@@ -44,7 +44,7 @@ from lagline.workspace import JobOutput, materialize
 
 STEP = ["run_id", "step"]
 EPISODE = ["run_id", "episode"]
-ITERATIONS = Ordering(("run_id",), ("iteration",), counter=True, has_copies=False)
+ITERATIONS = Ordering(("run_id",), ("iteration",), has_copies=False)
 
 
 def has_observation() -> Column:
@@ -260,7 +260,7 @@ def _progress(batched: DataFrame) -> DataFrame:
         "sum(n_steps) AS timesteps_this_batch",
     ]
     by_batch = batched.groupBy("run_id", F.col("batch").alias("iteration")).agg(*map(F.expr, statistics))
-    return running(by_batch, ITERATIONS, sums={"timesteps_so_far": "timesteps_this_batch"})
+    return running(materialize(by_batch), ITERATIONS, sums={"timesteps_so_far": "timesteps_this_batch"})
 
 
 def _run_settings(steps: DataFrame, cap: int, budget: int) -> DataFrame:

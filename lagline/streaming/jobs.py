@@ -108,7 +108,7 @@ def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> L
     table = _table(values, folder, "reading_id bigint, meter_id bigint, ts timestamp_ntz, energy double, lags array<double>", ["reading_id"])
 
     def update(arrived: DataFrame, batch: int) -> None:
-        affected = materialize(arrivals.tails(arrivals.append(batch, arrived), behind=lags))
+        affected = arrivals.tails(arrivals.append(batch, arrived), behind=lags)
         table.merge(batch, lag_features(affected, READINGS, "energy", names).withColumn("lags", F.array(*names)))
 
     return LiveTable(values, folder, table, update)

@@ -6,14 +6,13 @@ replayed after a failure finds its own work done or redoes it, so every row take
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lagline.arrow import local_table
 from lagline.operators.ordering import Ordering
-from lagline.workspace import Storage
+from lagline.workspace import Storage, materialize
 
 MARKER = "_COMMITTED"
 
@@ -37,7 +36,7 @@ class _Batches:
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
-            return self._spark.createDataFrame(pa.Table.from_pylist([], to_arrow_schema(self._schema)), self._schema)
+            return local_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         return reader.parquet(*[f"{self._folder}/batch={batch}" for batch in batches])
 
@@ -118,4 +117,4 @@ class ArrivalLog:
             reaching = from_start(self._ranges.read(batches).join(starts, self._keys), "last")
             batches = [row["batch"] for row in reaching.select("batch").distinct().collect()]
         rows = self._rows.read(batches).join(starts, self._keys)
-        return from_start(rows, self._place).select(*self._columns)
+        return materialize(from_start(rows, self._place).select(*self._columns))
