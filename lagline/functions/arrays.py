@@ -19,9 +19,9 @@ def is_finite_vector(vector: ColumnOrName, size: int | None = None) -> Column:
 
 def one_hot(index: Column, size: Column | int, value_type: str = "double") -> Column:
     """``size`` zeros with a one at the 0-based ``index``."""
-    zero, one = F.lit(0).cast(value_type), F.lit(1).cast(value_type)
-    index = index.cast("int")
-    return F.concat(F.array_repeat(zero, index), F.array(one), F.array_repeat(zero, size - 1 - index))
+    zeros = F.array_repeat(F.lit(0).cast(value_type), size - 1)
+    # For a fixed size, the array to slice from is folded into a constant.
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), (size - index).cast("int"), size)
 
 
 def argmax(vector: ColumnOrName) -> Column:

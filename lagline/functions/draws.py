@@ -41,7 +41,7 @@ class Draws:
 
     def bootstrap_count(self) -> Column:
         """Poisson with mean 1: how often a row occurs in a bootstrap resample of a large table."""
-        steps = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(16))
+        steps = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
         uniform = self.uniform()
         counts = [F.when(uniform < step, count) for count, step in enumerate(steps)]
         return F.coalesce(*counts, F.lit(len(counts)))

@@ -9,6 +9,7 @@ and adds up what they return, so only sums the size of the model ever leave the
 """
 
 import copy
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -40,23 +41,35 @@ class Schedule:
     """How long and in what portions to train.
 
     Attributes:
-        epochs: Passes over all examples.
-        batch_size: Examples per update.
-        min_updates: A shard repeats its examples until it has made this many updates in a cycle, so that
-            small tables are fitted as well as large ones.
-        max_updates: About how many updates a shard makes before averaging. Larger tables get more cycles.
+        cycles: The least number of cycles. A table too small to fill them is passed over several times.
+        batch_size: Examples per batch.
+        min_batches: The least number of batches that a shard takes in a cycle, if need be by repeating itself.
+        max_batches: About the most. Larger tables get more cycles.
+        epochs: The least number of passes over all examples.
         min_shard_rows: Smaller tables use fewer shards rather than shards too small to learn from.
         checkpoint_every: Cycles between checkpoints, where there is a store for them.
     """
 
-    epochs: int
+    cycles: int
     batch_size: int
-    min_updates: int = 0
-    max_updates: int = 2000
+    min_batches: int = 1
+    max_batches: int = 2000
+    epochs: int = 1
     min_shard_rows: int = 256
     checkpoint_every: int = 2
     seed: int = 0
 
+    def portions(self, rows_per_core: float) -> int:
+        """Into how many cycles to divide an epoch."""
+        batches = rows_per_core / self.batch_size
+        even = [count for count in range(1, self.cycles + 1) if self.cycles % count == 0]
+        return max(1, math.ceil(batches / self.max_batches), *[count for count in even if count * self.min_batches <= batches])
+
+    def plan(self, examples: "Examples") -> list[tuple[int, DataFrame]]:
+        """The epoch and the portion of every cycle."""
+        epochs = max(self.epochs, math.ceil(self.cycles / len(examples.portions))) if examples.count else 0
+        return [(epoch, portion) for epoch in range(epochs) for portion in examples.portions]
+
 
 class Fit(NamedTuple):
     """Fitted weights in double precision, and one entry per cycle trained with its mean and total loss."""
@@ -72,8 +85,7 @@ class Examples:
         self.count = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         shards = min(max(self.count // (schedule or Schedule).min_shard_rows, 1), cores)
-        portion_rows = shards * schedule.batch_size * schedule.max_updates if schedule else math.inf
-        portions = max(math.ceil(self.count / portion_rows), 1)
+        portions = schedule.portions(self.count / shards) if schedule else 1
         dealt = (
             rows.select(*columns, Draws((schedule or Schedule).seed, *ids).bits().alias("_lot"))
             .repartition(portions * shards, "_lot")
@@ -163,13 +175,11 @@ def train_cycle(
         columns = [to_numpy(column) for column in pa.Table.from_batches(batches).columns]
         rng = np.random.default_rng([schedule.seed, start.updates, TaskContext.get().partitionId()])
         state, rows, seen, loss = copy.deepcopy(start), len(columns[0]), 0, 0.0
-        for chosen in _endless_batches(rows, schedule.batch_size, rng):
+        for chosen in _mini_batches(rows, schedule, rng):
             for value, gradients in objective(state.weights, [column[chosen] for column in columns], rng):
                 optimizer.step(state, gradients)
                 loss += value
             seen += len(chosen)
-            if seen >= rows and state.updates >= start.updates + schedule.min_updates:
-                break
         sums = {("weights", name): tensor for name, tensor in state.weights.items()}
         sums |= {("slots", name): tensor for name, tensor in state.slots.items()}
         sums |= {"rows": 1, "updates": state.updates, "loss": loss / seen}
@@ -196,15 +206,13 @@ def fit(
 ) -> Fit:
     """Train from ``weights``, or from the latest of ``checkpoints``, to the end of the schedule."""
     state, done = (checkpoints and checkpoints.restore()) or (ModelState(weights), 0)
-    cycles = schedule.epochs * len(examples.portions) if examples.count else 0
-    history = []
-    for cycle in range(done, cycles):
-        epoch, portion = divmod(cycle, len(examples.portions))
-        state, progress = train_cycle(examples.portions[portion], objective, state, optimizer, schedule)
+    cycles, history = schedule.plan(examples), []
+    for cycle, (epoch, portion) in enumerate(cycles[done:], start=done + 1):
+        state, progress = train_cycle(portion, objective, state, optimizer, schedule)
         history.append({"epoch": epoch, **progress})
         log.info("training: %s", history[-1])
-        if checkpoints and ((cycle + 1) % schedule.checkpoint_every == 0 or cycle + 1 == cycles):
-            checkpoints.save(state, cycle + 1, progress["mean_loss"])
+        if checkpoints and (cycle % schedule.checkpoint_every == 0 or cycle == len(cycles)):
+            checkpoints.save(state, cycle, progress["mean_loss"])
     return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, history)
 
 
@@ -237,9 +245,11 @@ class TrainingCheckpoints:
         return ModelState(weights, slots, latest.step), int(tensors["progress/cycles"][0])
 
 
-def _endless_batches(rows: int, batch_size: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    while True:
-        yield from np.array_split(rng.permutation(rows), math.ceil(rows / batch_size))
+def _mini_batches(rows: int, schedule: Schedule, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """The row indexes of one shuffled pass, and of as much of further passes as the schedule asks for."""
+    per_pass = math.ceil(rows / schedule.batch_size)
+    passes = (np.array_split(rng.permutation(rows), per_pass) for _ in itertools.count())
+    return itertools.islice(itertools.chain.from_iterable(passes), max(per_pass, schedule.min_batches))
 
 
 def _add(parts: Iterable[Sums]) -> Sums:

@@ -23,8 +23,8 @@ from lagline.session import shuffle_partitions
 
 SPAN, IS_CUT = "_span", "_is_cut"
 
-# The session setting for the least average number of rows in a span, and its default.
-SPAN_ROWS_SETTING, SPAN_ROWS = "spark.lagline.spanRows", 8192
+# A session setting that replaces every ordering's ``span_rows``.
+SPAN_ROWS_SETTING = "spark.lagline.spanRows"
 SPANS_PER_PARTITION = 16
 MAX_SAMPLE_ROWS = 65_536
 # A sequence, or the copies of one row, drawn this often are a noticeable share of a partition.
@@ -44,11 +44,13 @@ class Ordering:
         keys: The columns that name a sequence.
         order: The columns that order it. Rows equal in keys and order are copies, and count once.
         has_copies: False for rows that are known to be distinct, which saves dropping copies.
+        span_rows: The least average size of a span. Wide rows are worth cutting finer.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     has_copies: bool = True
+    span_rows: int = 8192
 
     def inside(self, frame: str = "") -> str:
         """The SQL window over the rows of one span."""
@@ -76,19 +78,23 @@ def cut_spans(rows: DataFrame, ordering: Ordering) -> DataFrame:
     if SPAN in rows.columns:
         return rows
     identity = [*ordering.keys, *ordering.order]
-    drawn = Counter(_sample_rows(rows.select(*identity)))
+    drawn = Counter(_sample_rows(rows.select(*identity), ordering.span_rows))
     if max(drawn.values(), default=0) >= HEAVY_DRAWS:
         # No cut can divide the copies of one row, so frequent ones are merged before they meet in a span.
         rows = rows.dropDuplicates(identity)
     width, by_key = len(ordering.keys), defaultdict(list)
     for row in drawn:
-        by_key[row[:width]].append(row[width:])
+        if None not in row:
+            by_key[row[:width]].append(row[width:])
     partitions = shuffle_partitions(rows.sparkSession)
     if cuts := {key: places for key, places in by_key.items() if len(places) >= HEAVY_DRAWS}:
         spread = _locate_among_cuts(rows, ordering, cuts).repartition(partitions, *ordering.keys, SPAN)
     else:
         spread = rows.selectExpr("*", f"0 AS {SPAN}", f"false AS {IS_CUT}").repartition(partitions, *ordering.keys)
-    return spread.dropDuplicates([*ordering.keys, SPAN, IS_CUT, *ordering.order]) if ordering.has_copies else spread
+    if not ordering.has_copies:
+        return spread
+    is_original = f"rank() {ordering.inside()} = row_number() {ordering.inside()} AS _is_original"
+    return spread.selectExpr("*", is_original).where("_is_original").drop("_is_original")
 
 
 def number_rows(rows: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift] | None = None) -> DataFrame:
@@ -238,10 +244,10 @@ def _rejoin(rows: DataFrame, spans: DataFrame, ordering: Ordering) -> DataFrame:
     return rows.join(spans, [*ordering.keys, SPAN], "left")
 
 
-def _sample_rows(identities: DataFrame) -> list[tuple]:
+def _sample_rows(identities: DataFrame, span_rows: int) -> list[tuple]:
     """About one row for every span that the table would have if all of it were cut."""
     spark, total = identities.sparkSession, identities.count()
-    span_rows = int(spark.conf.get(SPAN_ROWS_SETTING, str(SPAN_ROWS)))
+    span_rows = int(spark.conf.get(SPAN_ROWS_SETTING, str(span_rows)))
     wanted = min(total // span_rows, SPANS_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS // 2)
     if wanted < HEAVY_DRAWS:
         return []
@@ -250,17 +256,17 @@ def _sample_rows(identities: DataFrame) -> list[tuple]:
 
 
 def _locate_among_cuts(rows: DataFrame, ordering: Ordering, cuts: Mapping[tuple, list[tuple]]) -> DataFrame:
-    """A row's span is the number of its key's cuts at or before it, found by an unrolled binary search."""
+    """A row's span is the number of its key's cuts at or before it, found by binary search."""
     place = rows.select(*ordering.order).schema
     schema = StructType(rows.select(*ordering.keys).schema.fields).add("_cuts", ArrayType(place))
     entries = [{**dict(zip(ordering.keys, key)), "_cuts": places} for key, places in cuts.items()]
     table = local_table(rows.sparkSession, entries, schema)
     lookup = table.selectExpr(*ordering.keys, "sort_array(_cuts) AS _cuts", f"true AS {IS_CUT}")
-    rows = rows.join(F.broadcast(lookup), list(ordering.keys), "left").withColumn(SPAN, F.lit(0))
-    for power in reversed(range(max(map(len, cuts.values())).bit_length())):
-        passed = f"get(_cuts, {SPAN} + {2**power - 1}) <= struct({_listed(ordering.order)})"
-        rows = rows.withColumn(SPAN, F.expr(f"{SPAN} + if({passed}, {2**power}, 0)"))
-    return rows.drop("_cuts")
+    strides = ", ".join(str(2**power) for power in reversed(range(max(map(len, cuts.values())).bit_length())))
+    passed = f"get(_cuts, _found + _stride - 1) <= struct({_listed(ordering.order)})"
+    search = f"aggregate(array({strides}), 0, (_found, _stride) -> if({passed}, _found + _stride, _found))"
+    located = rows.join(F.broadcast(lookup), list(ordering.keys), "left")
+    return located.selectExpr("*", f"coalesce(if({IS_CUT}, {search}, NULL), 0) AS {SPAN}").drop("_cuts")
 
 
 def _nearby(column: str, offset: int, ordering: Ordering) -> str:

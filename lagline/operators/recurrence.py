@@ -2,7 +2,8 @@
 
 Every block of a sequence starts early, as if the sequence began there. A stable model has forgotten that false
 start by the time it reaches the block's own rows. This is checked, not assumed: the state there must equal
-the state in which the block before ended. Where it does not, the block is run again from the true state.
+the state in which the block before ended. Blocks that fail are run again from that state, all at once. Only
+a model that never forgets is left to go from block to block, as it must.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,10 @@ from lagline.operators.ordering import fold_sections
 from lagline.session import shuffle_partitions
 from lagline.workspace import materialize
 
-STATE_TOLERANCE = 1e-12
+STATE_TOLERANCE = 1e-10
+PARALLEL_RETRIES = 2
 BLOCKS_IN_STEP = 128
+_RESULT = "output array<double>, entry array<double>, exit array<double>"
 
 
 class Recurrence(Protocol):
@@ -42,31 +45,41 @@ def unroll(
     warm_up: int = 512,
 ) -> DataFrame:
     """Replace the array column ``inputs``, and ``position``, by the model's ``output`` at each row."""
-    carried = numbered.drop(*keys, inputs, "position").columns
-    run_blocks = F.arrow_udf(
-        lambda blocks: _run_blocks(model, blocks, warm_up),
-        "struct<output: array<double>, entry: array<double>, exit: array<double>>",
-    )
-    blocks = materialize(
-        gather_blocks(numbered, keys, [inputs, *carried], warm_up + block_rows, block_rows)
-        .where(f"block = 0 OR size({inputs}) > {warm_up}")
-        .repartition(shuffle_partitions(numbered.sparkSession), *keys, "block")
-        .withColumn("_run", run_blocks(inputs))
-        .select(*keys, "block", inputs, *carried, "_run.*")
-    )
+    carried, block = numbered.drop(*keys, inputs, "position").columns, [*keys, "block"]
+    run_blocks = F.arrow_udf(lambda blocks, entries: _run_blocks(model, blocks, entries, warm_up), _RESULT)
+
+    def run(pending: DataFrame) -> DataFrame:
+        spread = pending.repartition(shuffle_partitions(numbered.sparkSession), *block)
+        return spread.withColumn("_run", run_blocks(inputs, "_entry")).select(*block, inputs, *carried, "_run.*")
+
+    gathered = gather_blocks(numbered, keys, [inputs, *carried], warm_up + block_rows, block_rows)
+    needed = gathered.where(f"block = 0 OR size({inputs}) > {warm_up}")
+    blocks = materialize(run(needed.withColumn("_entry", F.lit(None).cast("array<double>"))))
+    for retries_left in reversed(range(PARALLEL_RETRIES + 1)):
+        unsettled = _unsettled(blocks, keys)
+        if unsettled.isEmpty():
+            break
+        if retries_left:
+            blocks = blocks.join(unsettled, block, "left_anti").union(run(blocks.join(unsettled, block)))
+        else:
+            blocks = _rerun_in_order(blocks, unsettled, keys, inputs, model, warm_up)
+        blocks = materialize(blocks)
+    rows = f"arrays_zip({', '.join([*carried, 'output'])})"
+    return blocks.selectExpr(*keys, f"inline(slice({rows}, if(block = 0, 1, {warm_up + 1}), size(output)))")
+
+
+def _unsettled(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The blocks that did not enter in the state that the block before left, with that state as ``_entry``."""
     differs = f"(a, b) -> a != b AND NOT abs(a - b) <= {STATE_TOLERANCE} * (1 + least(abs(a), abs(b)))"
-    unsettled = (
-        blocks.selectExpr(*keys, "block + 1 AS block", "exit")
+    return (
+        blocks.selectExpr(*keys, "block + 1 AS block", "exit AS _entry")
         .join(blocks.select(*keys, "block", "entry"), [*keys, "block"])
-        .where(f"array_contains(zip_with(entry, exit, {differs}), true)")
+        .where(f"array_contains(zip_with(entry, _entry, {differs}), true)")
+        .drop("entry")
     )
-    if not unsettled.isEmpty():
-        blocks = _rerun(blocks, unsettled.select(*keys).distinct(), keys, inputs, model, warm_up)
-    own_rows = f"slice(arrays_zip({', '.join([*carried, 'output'])}), if(block = 0, 1, {warm_up + 1}), size(output))"
-    return blocks.selectExpr(*keys, f"inline({own_rows})")
 
 
-def _run_blocks(model: Recurrence, blocks: pa.Array, warm_up: int) -> pa.Array:
+def _run_blocks(model: Recurrence, blocks: pa.Array, given_entries: pa.Array, warm_up: int) -> pa.Array:
     """Run blocks of similar length in step, so that each time step is one matrix product for all of them."""
     offsets, rows = list_offsets(blocks), to_numpy(blocks.flatten())
     lengths, output = np.diff(offsets), np.empty(len(rows))
@@ -75,7 +88,8 @@ def _run_blocks(model: Recurrence, blocks: pa.Array, warm_up: int) -> pa.Array:
         times = np.arange(lengths[group].max())
         real, places = times < lengths[group, None], offsets[group, None] + times
         padded = rows[np.minimum(places, len(rows) - 1)]
-        outputs, entries[group] = model.run(padded[:, :warm_up], entries[group])
+        outputs, warmed = model.run(padded[:, :warm_up], entries[group])
+        entries[group] = warmed if given_entries.null_count else to_numpy(given_entries)[group]
         if len(times) > warm_up:
             later, exits[group] = model.run(padded[:, warm_up:], entries[group])
             outputs = np.hstack([outputs, later])
@@ -84,8 +98,10 @@ def _run_blocks(model: Recurrence, blocks: pa.Array, warm_up: int) -> pa.Array:
     return pa.StructArray.from_arrays(parts, ["output", "entry", "exit"])
 
 
-def _rerun(blocks, unsettled_keys, keys, inputs, model, warm_up) -> DataFrame:
-    """Hand the true state from block to block, recomputing only the blocks that guessed theirs wrong."""
+def _rerun_in_order(
+    blocks: DataFrame, unsettled: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, warm_up: int
+) -> DataFrame:
+    """Hand the true state from block to block, recomputing only the blocks that had theirs wrong."""
 
     def advance(before: dict | None, block: dict) -> dict:
         if before is None or np.allclose(block["entry"], before["exit"], STATE_TOLERANCE, STATE_TOLERANCE):
@@ -93,7 +109,7 @@ def _rerun(blocks, unsettled_keys, keys, inputs, model, warm_up) -> DataFrame:
         output, state = model.run(np.array([block[inputs][warm_up:]]), np.array([before["exit"]]))
         return {"exit": state[0], "corrected": np.concatenate([np.zeros(warm_up), output[0]])}
 
-    suspects = blocks.select(*keys, "block", inputs, "entry", "exit").join(unsettled_keys, list(keys), "left_semi")
+    suspects = blocks.select(*keys, "block", inputs, "entry", "exit").join(unsettled, list(keys), "left_semi")
     settled = fold_sections(suspects, keys, "block", advance, "exit array<double>, corrected array<double>")
     corrected = blocks.join(settled.drop("exit"), [*keys, "block"], "left")
     return corrected.withColumn("output", F.coalesce("corrected", "output"))

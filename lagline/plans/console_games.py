@@ -178,7 +178,7 @@ def q_learning_ram(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(rate_by_update(*MEMORY_LEARNING_RATE), clip_norm=10),
-    schedule: Schedule = Schedule(epochs=3, batch_size=BATCH_SIZE, min_updates=500, max_updates=500),
+    schedule: Schedule = Schedule(cycles=3, batch_size=BATCH_SIZE, min_batches=500, max_batches=500),
 ) -> DataFrame:
     """Fit a dense Q network to all runs' console-memory transitions, and give its values and targets on them."""
     output = JobOutput(spark, output_dir, "q_learning_ram")
@@ -191,7 +191,7 @@ def q_learning_screen(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(rate_by_update(*SCREEN_LEARNING_RATE), clip_norm=10, epsilon=1e-4),
-    schedule: Schedule = Schedule(epochs=2, batch_size=BATCH_SIZE, min_updates=24, max_updates=3000),
+    schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=24, max_batches=3000),
 ) -> DataFrame:
     """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them."""
     output = JobOutput(spark, output_dir, "q_learning_screen")

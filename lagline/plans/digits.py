@@ -29,19 +29,20 @@ from lagline.workspace import JobOutput
 SIDE, CLASSES = 28, 10
 PIXELS = SIDE * SIDE
 IS_LABELLED = f"label BETWEEN 0 AND {CLASSES - 1}"
-IMAGES_PER_CHUNK = 32
+IMAGES_PER_CHUNK = 16
 CHECKPOINTS_PER_PASS = 32
 
 LINEAR_NETWORK = Network(flatten, Dense(1, PIXELS, CLASSES))
+# Pooling before the ReLU gives the same values as after it, for a quarter of the work.
 SMALL_CNN = Network(
-    *(Convolution(1, side=28, inputs=1, filters=4, size=5), relu, max_pool),
-    *(Convolution(2, side=12, inputs=4, filters=12, size=5), relu, max_pool),
+    *(Convolution(1, side=28, inputs=1, filters=4, size=5), max_pool, relu),
+    *(Convolution(2, side=12, inputs=4, filters=12, size=5), max_pool, relu),
     *(Convolution(3, side=4, inputs=12, filters=26, size=4), relu, flatten, dropout(0.4)),
     Dense(4, 26, CLASSES),
 )
 WIDE_CNN = Network(
-    *(Convolution(1, side=28, inputs=1, filters=32, size=5, padded=True), relu, max_pool),
-    *(Convolution(2, side=14, inputs=32, filters=64, size=5, padded=True), relu, max_pool, flatten),
+    *(Convolution(1, side=28, inputs=1, filters=32, size=5, padded=True), max_pool, relu),
+    *(Convolution(2, side=14, inputs=32, filters=64, size=5, padded=True), max_pool, relu, flatten),
     *(Dense(3, 7 * 7 * 64, 100), relu, dropout(0.4)),
     Dense(4, 100, CLASSES),
 )
@@ -67,7 +68,7 @@ def image_file_load(
     images = read_table(spark, data_dir, "digit_images")
     usable = has_bytes("pixels", PIXELS) & F.expr(f"({IS_LABELLED} AND split IN ('train', 'test')) <=> true")
     output.set_aside("unusable", images.where(~usable))
-    numbered = number_rows(images.where(usable), Ordering(("split",), ("image_id",), has_copies=False))
+    numbered = number_rows(images.where(usable), Ordering(("split",), ("image_id",), has_copies=False, span_rows=1024))
     folder = output.new_path("idx")
     write_idx(numbered, folder, SIDE, images_per_file)
     return load_idx_images(spark, folder)
@@ -126,6 +127,8 @@ def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str =
     passes = []
     while checkpoints := load_checkpoints(tensors, [model], CHECKPOINTS_PER_PASS)[model]:
         passes.append(evaluate(checkpoints))
+        if len(checkpoints) < CHECKPOINTS_PER_PASS:
+            break
         tensors = tensors.where(F.col("train_step") < checkpoints[-1].step)
     return union_all(passes)
 
@@ -142,7 +145,7 @@ def digit_autoencoder(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(0.01),
-    schedule: Schedule = Schedule(epochs=4, batch_size=16, min_updates=100),
+    schedule: Schedule = Schedule(cycles=4, batch_size=16, min_batches=100),
 ) -> DataFrame:
     """Fit a convolutional autoencoder with tied weights, then encode and reconstruct the test images."""
     output = JobOutput(spark, output_dir, "digit_autoencoder")
@@ -160,7 +163,7 @@ def digit_softmax_classifier(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.5),
-    schedule: Schedule = Schedule(epochs=4, batch_size=100, min_updates=250, checkpoint_every=4),
+    schedule: Schedule = Schedule(cycles=4, batch_size=100, min_batches=250, checkpoint_every=4),
 ) -> DataFrame:
     """Fit multinomial logistic regression from zero weights, and classify the test images."""
     output = JobOutput(spark, output_dir, "digit_softmax_classifier")
@@ -172,7 +175,7 @@ def digit_cnn_small(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.01),
-    schedule: Schedule = Schedule(epochs=4, batch_size=8, min_updates=750),
+    schedule: Schedule = Schedule(cycles=4, batch_size=8, min_batches=750),
 ) -> DataFrame:
     """Fit three narrow convolutions and classify the test images. A rerun goes on from the latest checkpoint."""
     output = JobOutput(spark, output_dir, "digit_cnn_small")
@@ -184,7 +187,7 @@ def digit_cnn_wide(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.001),
-    schedule: Schedule = Schedule(epochs=2, batch_size=4, min_updates=250, checkpoint_every=1),
+    schedule: Schedule = Schedule(cycles=2, batch_size=4, min_batches=250, checkpoint_every=1),
 ) -> DataFrame:
     """Fit two wide convolutions and a dense layer, and classify the test images. A rerun goes on likewise."""
     output = JobOutput(spark, output_dir, "digit_cnn_wide")

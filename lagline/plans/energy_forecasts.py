@@ -124,7 +124,7 @@ def energy_mlp_forecast(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(0.001),
-    schedule: Schedule = Schedule(epochs=3, batch_size=50, min_updates=400),
+    schedule: Schedule = Schedule(cycles=3, batch_size=50, min_batches=400),
 ) -> DataFrame:
     """Fit a feed-forward forecaster to calendar and lag features, and backtest it on its own predictions.
 
@@ -166,7 +166,7 @@ def energy_rnn_forecast(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(0.001),
-    schedule: Schedule = Schedule(epochs=3, batch_size=8, min_updates=64, min_shard_rows=64),
+    schedule: Schedule = Schedule(cycles=3, batch_size=8, min_batches=64, min_shard_rows=64),
 ) -> DataFrame:
     """Fit a recurrent network to forecast the next value, and test it on each series' last 50 values."""
     output = JobOutput(spark, output_dir, "energy_rnn_forecast")
@@ -180,7 +180,7 @@ def energy_rnn_multistep_forecast(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(0.001),
-    schedule: Schedule = Schedule(epochs=3, batch_size=16, min_updates=150, min_shard_rows=128),
+    schedule: Schedule = Schedule(cycles=3, batch_size=16, min_batches=150, min_shard_rows=128),
 ) -> DataFrame:
     """Fit a recurrent network that forecasts five values from fifteen, and test it inside each series' last 50."""
     output = JobOutput(spark, output_dir, "energy_rnn_multistep_forecast")
@@ -193,7 +193,7 @@ def energy_lstm_delay_fit(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adagrad(0.3),
-    schedule: Schedule = Schedule(epochs=3, batch_size=32, min_updates=150, max_updates=64, min_shard_rows=64),
+    schedule: Schedule = Schedule(cycles=3, batch_size=32, min_batches=6, max_batches=64, min_shard_rows=64),
 ) -> DataFrame:
     """Fit a stacked, stateful LSTM to repeat each standardised value one step later, and run it on every lane."""
     output = JobOutput(spark, output_dir, "energy_lstm_delay_fit")

@@ -78,12 +78,16 @@ def read_retail(spark: SparkSession, data_dir: str, names: Sequence[str] = RETAI
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_retail_csv(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """Read the five inputs from ``<csv_dir>/<table>.csv``, each a headed file or a folder of them."""
+def read_retail_csv(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> dict[str, DataFrame]:
+    """Read the five inputs from ``<csv_dir>/<table>.csv``, each a headed file or a folder of them.
+
+    Text in the dimensions may hold line breaks. In the facts it may with ``multi_line``, but their files can
+    then no longer be split between tasks.
+    """
     tables = {}
     for name in RETAIL_TABLES:
         path = f"{csv_dir}/{name}.csv"
-        tables[name] = read_csv(spark, path, SCHEMAS[name], multi_line=name not in FACT_TABLES)
+        tables[name] = read_csv(spark, path, SCHEMAS[name], multi_line or name not in FACT_TABLES)
         check_header(spark, path, tables[name].columns)
     return tables
 
@@ -99,12 +103,14 @@ def prepare(tables: Mapping[str, DataFrame], season: Season = Season(), one_per_
     )
     if one_per_id:
         holidays = holidays.groupBy("sale_date").agg(F.min("transferred").alias("transferred"))
-    items = label_encode(tables["catalog_items"])
+    # Once their keys are known to be unique, Spark skips the dimensions in passes that use none of their columns.
+    items = label_encode(tables["catalog_items"]).dropDuplicates(["item_nbr"])
+    stores = label_encode(tables["store_sites"]).dropDuplicates(["store_nbr"])
     calendar = date_parts("sale_date")
     joined = (
         season.stack(tables)
         .join(items.withColumn("perishable", map_values("perishable", PERISHABLE_WEIGHTS)), "item_nbr", "left")
-        .join(label_encode(tables["store_sites"]), "store_nbr", "left")
+        .join(stores, "store_nbr", "left")
         .join(holidays, "sale_date", "left")
     )
     attributes = [*CATEGORY, "city", "province", "store_type", "store_cluster", "transferred"]
@@ -171,11 +177,15 @@ def design_matrix(prepared: DataFrame, output: JobOutput, season: Season = Seaso
 
 
 def retail_prepare(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, season: Season = Season()
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    season: Season = Season(),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Turn the five raw CSV inputs into saved numeric train and test tables."""
     output = JobOutput(spark, output_dir, "retail_prepare")
-    return save_prepared(prepare(read_retail_csv(spark, csv_dir), season), output)
+    return save_prepared(prepare(read_retail_csv(spark, csv_dir, multi_line), season), output)
 
 
 def retail_design_matrix(

@@ -1,5 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,3 +27,10 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, work: Sequence[Callable], at_once: int = 8) -> list:
+    """Call independent functions that run Spark jobs side by side, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(function)) for function in work]
+    return [call.result() for call in started]

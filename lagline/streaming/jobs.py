@@ -8,7 +8,7 @@ batch result however the feed is ordered, cut or restarted, and a hot run is spl
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,7 +81,7 @@ def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> Li
     Steps whose observation cannot be scored go to :func:`unusable_observations`.
     """
     scores = "run_id bigint, step bigint, probabilities array<double>, best_action int, agrees boolean"
-    table, unusable = _table(steps, folder, scores, STEP), unusable_observations(steps, folder)
+    table, unusable = _table(steps, folder, scores, STEP), unusable_observations(steps.sparkSession, folder)
 
     def update(arrived: DataFrame, batch: int) -> None:
         rejected = arrived.where(~has_observation())
@@ -97,8 +97,9 @@ def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> Li
     return LiveTable(steps.where("action IS NOT NULL").select(*STEP, "observation", "action"), folder, table, update)
 
 
-def unusable_observations(steps: DataFrame, folder: str) -> KeyedTable:
-    return KeyedTable(steps.sparkSession, f"{folder}/unusable", "run_id bigint, step bigint, observation array<float>", STEP)
+def unusable_observations(spark: SparkSession, folder: str) -> KeyedTable:
+    """The steps that :func:`stream_policy_scoring` has set aside in ``folder``."""
+    return KeyedTable(spark, f"{folder}/unusable", "run_id bigint, step bigint, observation array<float>", STEP)
 
 
 def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> LiveTable:

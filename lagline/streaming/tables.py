@@ -15,6 +15,8 @@ from lagline.operators.ordering import Ordering
 from lagline.workspace import Storage, materialize
 
 MARKER = "_COMMITTED"
+# Up to this many batches, reading them all is quicker than asking the index.
+FEW_BATCHES = 3
 
 
 class _Batches:
@@ -79,42 +81,47 @@ class KeyedTable:
 class ArrivalLog:
     """Every row that has arrived, so that a row of any lateness can be put in its place.
 
-    A small index holds the range that each batch covers in each sequence. Rereading the end of a sequence
-    therefore opens only the few batches that reach that far, however long the history is.
+    A small index holds the last places that each batch has in each sequence. Rereading the end of a sequence,
+    with ``behind`` rows of context, therefore opens only the batches that reach that far, however long the
+    history is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, ordering: Ordering):
-        self._keys, self._columns = list(ordering.keys), schema.names
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, ordering: Ordering, behind: int = 0):
+        self._keys, self._columns, self._behind = list(ordering.keys), schema.names, behind
         self._place = f"struct({', '.join(ordering.order)})"
         place = StructType([schema[name] for name in ordering.order])
-        ranges = StructType([schema[name] for name in ordering.keys]).add("first", place).add("last", place)
-        self._rows, self._ranges = _Batches(spark, f"{folder}/rows", schema), _Batches(spark, f"{folder}/ranges", ranges)
+        index = StructType([schema[name] for name in ordering.keys]).add("first", place).add("last", place)
+        self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Batches(spark, f"{folder}/index", index)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Log a batch. Returns its sequences with the ``first`` and ``last`` of their new places, as structs."""
         self._rows.write(batch, rows)
-        extremes = F.expr(f"min({self._place}) AS first"), F.expr(f"max({self._place}) AS last")
-        self._ranges.write(batch, self._rows.read([batch]).groupBy(*self._keys).agg(*extremes))
-        return self._ranges.read([batch]).drop("batch")
+        places = self._rows.read([batch]).selectExpr(*self._keys, f"{self._place} AS last")
+        entries = places.groupBy(*self._keys).agg(F.min("last").alias("first"), F.max("last").alias("last"))
+        if self._behind > 1:
+            entries = entries.unionByName(self._latest(places, "last"), allowMissingColumns=True)
+        self._index.write(batch, entries)
+        return self._index.read([batch]).where("first IS NOT NULL").drop("batch")
 
-    def tails(self, starts: DataFrame, behind: int = 0) -> DataFrame:
-        """The sequences in ``starts`` from their place ``first`` on, with ``behind`` rows before it.
+    def tails(self, starts: DataFrame) -> DataFrame:
+        """The sequences in ``starts`` from their place ``first`` on, and the context before it.
 
         A null place stands for the beginning. Rows that arrived twice are there twice.
         """
         starts = starts.selectExpr(*self._keys, "first AS _start")
 
         def from_start(rows: DataFrame, place: str) -> DataFrame:
-            marked = rows.withColumn("_early", F.expr(f"({place} < _start) <=> true"))
-            if not behind:
-                return marked.where("NOT _early")
-            distance = f"dense_rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {place} DESC) AS _distance"
-            just_before = marked.where("_early").selectExpr("*", distance).where(f"_distance <= {behind}")
-            return marked.where("NOT _early").union(just_before.drop("_distance"))
-
-        batches = self._ranges.committed()
-        if len(batches) > behind + 2:
-            reaching = from_start(self._ranges.read(batches).join(starts, self._keys), "last")
-            batches = [row["batch"] for row in reaching.select("batch").distinct().collect()]
-        rows = self._rows.read(batches).join(starts, self._keys)
-        return materialize(from_start(rows, self._place).select(*self._columns))
+            rows, is_early = rows.join(starts, self._keys), F.expr(f"({place} < _start) <=> true")
+            tail = rows.where(~is_early)
+            return tail.union(self._latest(rows.where(is_early), place)) if self._behind else tail
+
+        batches = self._index.committed()
+        if len(batches) > FEW_BATCHES:
+            reaching = from_start(self._index.read(batches), "last").select("batch").distinct()
+            batches = [row["batch"] for row in reaching.collect()]
+        return materialize(from_start(self._rows.read(batches), self._place).select(*self._columns))
+
+    def _latest(self, rows: DataFrame, place: str) -> DataFrame:
+        """Each sequence's rows at its last ``behind`` places. Spark applies the limit before the shuffle too."""
+        age = f"dense_rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {place} DESC) AS _age"
+        return rows.selectExpr("*", age).where(f"_age <= {self._behind}").drop("_age")

@@ -4,11 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from lagline.operators.ordering import SPAN_ROWS_SETTING
 from lagline.session import create_session
 from tests.awkward_tables import write_awkward_tables
 
+cloudpickle.register_pickle_by_value(tests)
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="run the job tests on the tables in this folder, not on the awkward ones")
@@ -20,6 +24,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # With so few rows, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         SPAN_ROWS_SETTING: "4",
