@@ -58,7 +58,10 @@ def train_runs(
     tensors = local_table(episodes.sparkSession, [], schema)
     partitions, losses = shuffle_partitions(episodes.sparkSession), []
     for wave in range((waves.agg(F.max("wave")).first()[0] or 0) + 1):
-        sides = [side.repartition(partitions, "run_id").groupBy("run_id") for side in (waves.where(f"wave = {wave}"), tensors)]
+        sides = [
+            side.repartition(partitions, "run_id").groupBy("run_id")
+            for side in (waves.where(f"wave = {wave}"), tensors)
+        ]
         result = materialize(sides[0].cogroup(sides[1]).applyInArrow(train_wave, schema))
         losses.append(result.where("batch IS NOT NULL").select(*LOSS_COLUMNS))
         tensors = result.where("batch IS NULL").select(*TENSOR_COLUMNS)
@@ -123,13 +126,21 @@ def _restore(saved: list[dict], initial: Mapping[str, Weights]) -> dict[str, Mod
     for row in saved:
         state = states[row["model_name"]]
         state.updates = row["train_step"]
-        (state.slots if "/" in row["tensor"] else state.weights)[row["tensor"]] = np.reshape(row["weights"], row["shape"])
+        (state.slots if "/" in row["tensor"] else state.weights)[row["tensor"]] = np.reshape(
+            row["weights"], row["shape"]
+        )
     return states
 
 
 def _tensor_rows(states: dict[str, ModelState]) -> list[dict]:
     return [
-        {"model_name": model, "train_step": state.updates, "tensor": name, "shape": tensor.shape, "weights": tensor.ravel()}
+        {
+            "model_name": model,
+            "train_step": state.updates,
+            "tensor": name,
+            "shape": tensor.shape,
+            "weights": tensor.ravel(),
+        }
         for model, state in states.items()
         for name, tensor in (state.weights | state.slots).items()
     ]

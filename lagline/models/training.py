@@ -63,7 +63,9 @@ class Schedule:
         """Into how many cycles to divide an epoch."""
         batches = rows_per_core / self.batch_size
         even = [count for count in range(1, self.cycles + 1) if self.cycles % count == 0]
-        return max(1, math.ceil(batches / self.max_batches), *[count for count in even if count * self.min_batches <= batches])
+        return max(
+            1, math.ceil(batches / self.max_batches), *[count for count in even if count * self.min_batches <= batches]
+        )
 
     def plan(self, examples: "Examples") -> list[tuple[int, DataFrame]]:
         """The epoch and the portion of every cycle."""
@@ -230,7 +232,9 @@ class TrainingCheckpoints:
     def save(self, state: ModelState, cycles: int, loss: float) -> None:
         slots = {f"optimizer/{name}": tensor for name, tensor in state.slots.items()}
         progress = {"progress/cycles": np.array([cycles]), "progress/loss": np.array([loss])}
-        self.store.save_weights({self.model: {**state.weights, **slots, **progress, **(self.fixed or {})}}, state.updates)
+        self.store.save_weights(
+            {self.model: {**state.weights, **slots, **progress, **(self.fixed or {})}}, state.updates
+        )
 
     def restore(self) -> tuple[ModelState, int] | None:
         """The latest state and the number of cycles that led to it."""

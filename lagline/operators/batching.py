@@ -36,7 +36,9 @@ def pack_batches(episodes: DataFrame, budget: int = BATCH_STEPS, section_episode
         fill, batch = (before["_fill"], before["_batch"]) if before else (0, 0)
         return {"_fill": section["fills"][fill], "_batch": batch + section["closed"][fill]}
 
-    effect = batch_function(lambda lengths: _effects(lengths[0], budget), "fills array<bigint>, closed array<bigint>", 1)
+    effect = batch_function(
+        lambda lengths: _effects(lengths[0], budget), "fills array<bigint>, closed array<bigint>", 1
+    )
     full = sections.where(f"size(n_steps) = {section_episodes}")
     effects = full.select("run_id", "block", effect("n_steps").alias("effect")).select("run_id", "block", "effect.*")
     entered = _with_entry_state(sections, effects, advance, "_fill bigint, _batch bigint")
@@ -65,9 +67,16 @@ def rank_elites(batched: DataFrame, keep: int = ELITE_EPISODES, section_batches:
         _with_entry_state(sections, effects, advance, state)
         .withColumn("ranking", F.expr("coalesce(sort_array(concat(earlier, ranking)), ranking)"))
         .selectExpr("run_id", "ranking", "explode(batches) AS batch")
-        .selectExpr("run_id", "batch", f"posexplode(slice(filter(ranking, it -> it.batch <= batch), 1, {keep})) AS (at, elite)")
         .selectExpr(
-            "run_id", "batch", "at + 1 AS place", "elite.episode", "-elite.deficit AS total_reward", "elite.batch = batch AS is_new"
+            "run_id", "batch", f"posexplode(slice(filter(ranking, it -> it.batch <= batch), 1, {keep})) AS (at, elite)"
+        )
+        .selectExpr(
+            "run_id",
+            "batch",
+            "at + 1 AS place",
+            "elite.episode",
+            "-elite.deficit AS total_reward",
+            "elite.batch = batch AS is_new",
         )
     )
 

@@ -72,7 +72,9 @@ def _sharded_bands(shards: DataFrame, keys: Sequence[str], band: tuple[float, fl
         return to_arrow(np.array([resampled_sums(*shard) for shard in zip(*unpacked)]))
 
     shards = materialize(shards)
-    layouts = shards.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(_shard, size(_values) AS size))) AS _all"))
+    layouts = shards.groupBy(*keys).agg(
+        F.expr("sort_array(collect_list(struct(_shard, size(_values) AS size))) AS _all")
+    )
     sums = shard_sums("_values", "_all.size", F.expr("array_position(_all._shard, _shard)"))
     return (
         shards.join(materialize(layouts), list(keys))

@@ -58,7 +58,11 @@ def label_lives(steps: DataFrame) -> DataFrame:
         "ends_episode", F.expr(f"done OR coalesce({lost_life}, false)")
     )
     return segment(flagged, STEPS, F.col("ends_episode")).selectExpr(
-        *steps.columns, "segment AS episode", "t", "ends_episode", "if(previous_done, NULL, previous_step) AS previous_step"
+        *steps.columns,
+        "segment AS episode",
+        "t",
+        "ends_episode",
+        "if(previous_done, NULL, previous_step) AS previous_step",
     )
 
 

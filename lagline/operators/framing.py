@@ -21,7 +21,9 @@ def lag_names(prefix: str, lags: int) -> list[str]:
     return [f"{prefix}{lag}" for lag in range(1, lags + 1)]
 
 
-def lag_features(rows: DataFrame, ordering: Ordering, value: str, names: Sequence[str], skip_head: int = 0) -> DataFrame:
+def lag_features(
+    rows: DataFrame, ordering: Ordering, value: str, names: Sequence[str], skip_head: int = 0
+) -> DataFrame:
     """The rows that have all their lags, with the previous values as ``names``, nearest first.
 
     ``skip_head`` drops that many more rows. ``position`` and ``length`` count the rows that remain.
@@ -49,7 +51,9 @@ def supervised_frame(
     return framed.where(reduce(and_, map(is_finite, shifts))) if drop_missing else framed
 
 
-def gather_blocks(numbered: DataFrame, keys: Sequence[str], columns: Sequence[str], size: int, stride: int) -> DataFrame:
+def gather_blocks(
+    numbered: DataFrame, keys: Sequence[str], columns: Sequence[str], size: int, stride: int
+) -> DataFrame:
     """One row per ``block`` k, with each column as an array over the positions from ``k * stride`` on.
 
     A block has ``size`` positions, or fewer at the end of a series. ``size`` is at least ``stride``.
@@ -140,6 +144,8 @@ def lane_slices(numbered: DataFrame, keys: Sequence[str], value: str, lanes: int
         .select(
             *keys,
             "slice_no",
-            F.array(*[F.slice("_values", lane * slice_length + 1, slice_length) for lane in range(lanes)]).alias("lanes"),
+            F.array(
+                *[F.slice("_values", lane * slice_length + 1, slice_length) for lane in range(lanes)]
+            ).alias("lanes"),
         )
     )

@@ -30,7 +30,9 @@ def parse_logs(logs: DataFrame) -> DataFrame:
         .selectExpr(*carried, "places", "posexplode(lines) AS (line_no, line)")
         .where("line_no > 0")
         .selectExpr("*", r"split(line, '\t') AS cells")
-        .selectExpr(*carried, "bigint(line_no)", *[number(at, *column) for at, column in enumerate(LOG_COLUMNS.values())])
+        .selectExpr(
+            *carried, "bigint(line_no)", *[number(at, *column) for at, column in enumerate(LOG_COLUMNS.values())]
+        )
         .replace([float("inf"), float("-inf")], None, [name for name, kind in LOG_COLUMNS.values() if kind == "double"])
     )
 
@@ -61,7 +63,9 @@ def tabulate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_key = calls.groupBy("run_id", "iteration", "key").agg(
         F.expr("struct(min(line_no) AS line_no, key, min_by(value, line_no) AS value, count(*) AS calls) AS entry")
     )
-    by_iteration = materialize(by_key.groupBy("run_id", "iteration").agg(F.expr("sort_array(collect_list(entry)) AS entries")))
+    by_iteration = materialize(
+        by_key.groupBy("run_id", "iteration").agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+    )
     headers = by_iteration.groupBy("run_id").agg(F.expr("min_by(entries.key, iteration) AS keys"))
     table = join_back(by_iteration, headers, ["run_id"])
 

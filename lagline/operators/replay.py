@@ -22,5 +22,7 @@ def transitions(steps: DataFrame, observation: str) -> DataFrame:
 
 def retain_newest(numbered: DataFrame, capacity: int = REPLAY_CAPACITY) -> DataFrame:
     """The newest ``capacity`` rows of each numbered run, with their ``age`` and the number ``stored``."""
-    aged = numbered.withColumns({"age": F.expr("length - 1 - position"), "stored": F.expr(f"least(length, {capacity})")})
+    aged = numbered.withColumns(
+        {"age": F.expr("length - 1 - position"), "stored": F.expr(f"least(length, {capacity})")}
+    )
     return aged.where(f"age < {capacity}").drop("position", "length")

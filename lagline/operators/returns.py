@@ -1,6 +1,5 @@
 """Discounted returns and the advantages made from them."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -33,7 +33,10 @@ def moving_average(
     so_far = f"OVER (PARTITION BY {', '.join(keys)}, _block ORDER BY position ROWS UNBOUNDED PRECEDING)"
     summed = numbered.selectExpr("*", f"position div {size} AS _block", f"position % {size} AS _index").selectExpr(
         "*",
-        *[f"sum({1 - decay!r}D * {to_block_end} * {value}) {so_far} AS {name}" for name, (value, _) in averages.items()],
+        *[
+            f"sum({1 - decay!r}D * {to_block_end} * {value}) {so_far} AS {name}"
+            for name, (value, _) in averages.items()
+        ],
     )
     carried = (
         summed.where(f"_index = {size - 1}")

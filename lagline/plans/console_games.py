@@ -62,13 +62,17 @@ def memory_steps(steps: DataFrame) -> DataFrame:
     return steps.where(has_bytes("ram", Memory().size)).select(*STEP, "ram", "action", "reward", "done")
 
 
-def ram_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP) -> DataFrame:
+def ram_preprocess(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP
+) -> DataFrame:
     """Console-memory steps as agent steps: an episode per life, merged steps, pooled frames, clipped rewards."""
     agent = _preprocess(spark, data_dir, Memory(), JobOutput(spark, output_dir, "ram_preprocess"), skip)
     return agent.drop("t", "opens_game").withColumnRenamed("frame", "observation")
 
 
-def screen_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP) -> DataFrame:
+def screen_preprocess(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP
+) -> DataFrame:
     """Screen steps as agent steps, with pooled grey frames of 84 by 84 pixels."""
     agent = _preprocess(spark, data_dir, Screen(), JobOutput(spark, output_dir, "screen_preprocess"), skip)
     return agent.drop("t", "opens_game")
@@ -83,7 +87,13 @@ def frame_stacks(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFram
 def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One episode per life, with the game it belongs to and whether it ended the game, a life or nothing."""
     lives = label_lives(_steps(spark, data_dir).select(*STEP, "reward", "lives", "done"))
-    totals = ["min(step) first_step", "count(*) n_steps", "sum(reward) total_reward", "any(done) lost", "any(ends_episode) ended"]
+    totals = [
+        "min(step) first_step",
+        "count(*) n_steps",
+        "sum(reward) total_reward",
+        "any(done) lost",
+        "any(ends_episode) ended",
+    ]
     episodes = materialize(lives.groupBy("run_id", "episode").agg(*map(F.expr, totals)))
     in_order = Ordering(("run_id",), ("episode",), has_copies=False)
     return running(episodes, in_order, sums={"games_over": "int(lost)"}).selectExpr(
@@ -126,7 +136,9 @@ def replay_sample(
     """Uniform mini-batches of distinct transitions from each run's replay store."""
     store = retain_newest(pair_with_next(memory_steps(_steps(spark, data_dir)), "ram"), capacity)
     transition = ["step", "observation", "action", "reward", "done", "next_observation"]
-    candidates = materialize(store.where("age > 0").selectExpr("run_id", *transition, "age - 1 AS position", "stored - 1 AS length"))
+    candidates = materialize(
+        store.where("age > 0").selectExpr("run_id", *transition, "age - 1 AS position", "stored - 1 AS length")
+    )
     return sample_distinct(candidates, RUN, batches, batch_size, seed).select("run_id", "batch", "slot", *transition)
 
 
@@ -154,7 +166,9 @@ def epsilon_greedy_actions(spark: SparkSession, data_dir: str, model: str | None
     return scored.withColumns(epsilon_greedy("greedy", "epsilon", ACTIONS, Draws(seed, *STEP)))
 
 
-def bellman_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "q_ram") -> DataFrame:
+def bellman_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "q_ram"
+) -> DataFrame:
     """The temporal-difference error of the latest saved Q network, with the checkpoint before it as target network.
 
     Each run's sum of squared errors is delivered as ``run_errors``.
@@ -207,7 +221,9 @@ def _playable(rows: DataFrame) -> DataFrame:
     return rows.where(f"action BETWEEN 0 AND {ACTIONS - 1}")
 
 
-def _preprocess(spark: SparkSession, data_dir: str, kind: Memory | Screen, output: JobOutput, skip=FRAME_SKIP) -> DataFrame:
+def _preprocess(
+    spark: SparkSession, data_dir: str, kind: Memory | Screen, output: JobOutput, skip=FRAME_SKIP
+) -> DataFrame:
     steps = _steps(spark, data_dir)
     sized = steps.selectExpr(*STEP, f"length({kind.column}) AS frame_bytes")
     output.set_aside("wrong_size", sized.where(f"frame_bytes != {kind.size}").distinct())

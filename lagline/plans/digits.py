@@ -90,9 +90,13 @@ def image_mean_center(spark: SparkSession, data_dir: str, output_dir: str | None
     return fill_cores(images).select("image_id", "split", center("pixels").alias("centered"))
 
 
-def image_epoch_batches(spark: SparkSession, data_dir: str, epochs: int = 10, batch_size: int = 100, seed: int = 0) -> DataFrame:
+def image_epoch_batches(
+    spark: SparkSession, data_dir: str, epochs: int = 10, batch_size: int = 100, seed: int = 0
+) -> DataFrame:
     """The training images shuffled into mini-batches, anew for each epoch."""
-    return epoch_batches(_whole_images(spark, data_dir).where("split = 'train'").select("image_id"), epochs, batch_size, seed)
+    return epoch_batches(
+        _whole_images(spark, data_dir).where("split = 'train'").select("image_id"), epochs, batch_size, seed
+    )
 
 
 def digit_cnn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +171,9 @@ def digit_softmax_classifier(
 ) -> DataFrame:
     """Fit multinomial logistic regression from zero weights, and classify the test images."""
     output = JobOutput(spark, output_dir, "digit_softmax_classifier")
-    return _classify(_whole_images(spark, data_dir), LINEAR_NETWORK, _zero_weights(np.float32), optimizer, schedule, output)
+    return _classify(
+        _whole_images(spark, data_dir), LINEAR_NETWORK, _zero_weights(np.float32), optimizer, schedule, output
+    )
 
 
 def digit_cnn_small(
@@ -179,7 +185,9 @@ def digit_cnn_small(
 ) -> DataFrame:
     """Fit three narrow convolutions and classify the test images. A rerun goes on from the latest checkpoint."""
     output = JobOutput(spark, output_dir, "digit_cnn_small")
-    return _classify(_whole_images(spark, data_dir), SMALL_CNN, SMALL_CNN.initial_weights(schedule.seed), optimizer, schedule, output)
+    return _classify(
+        _whole_images(spark, data_dir), SMALL_CNN, SMALL_CNN.initial_weights(schedule.seed), optimizer, schedule, output
+    )
 
 
 def digit_cnn_wide(
@@ -191,7 +199,9 @@ def digit_cnn_wide(
 ) -> DataFrame:
     """Fit two wide convolutions and a dense layer, and classify the test images. A rerun goes on likewise."""
     output = JobOutput(spark, output_dir, "digit_cnn_wide")
-    return _classify(_whole_images(spark, data_dir), WIDE_CNN, WIDE_CNN.initial_weights(schedule.seed), optimizer, schedule, output)
+    return _classify(
+        _whole_images(spark, data_dir), WIDE_CNN, WIDE_CNN.initial_weights(schedule.seed), optimizer, schedule, output
+    )
 
 
 def softmax_gradient_descent(
@@ -202,7 +212,9 @@ def softmax_gradient_descent(
     examples = _labelled_examples(_whole_images(spark, data_dir), None)
     objective = supervised(LINEAR_NETWORK, summed_cross_entropy, as_images)
     optimizers, history = {"softmax": GradientDescent(rate)}, []
-    for name, state, loss in descend(examples, objective, _zero_weights(np.float64), optimizers, updates, per_example=True):
+    for name, state, loss in descend(
+        examples, objective, _zero_weights(np.float64), optimizers, updates, per_example=True
+    ):
         norm = math.hypot(*map(np.linalg.norm, state.weights.values()))
         history.append({"updates": state.updates, "loss": loss, "weight_norm": norm})
         if state.updates == updates:
@@ -238,7 +250,9 @@ def _labelled_examples(images: DataFrame, schedule: Schedule | None) -> Examples
 
 
 def _logits(network: Network, weights: Weights) -> Column:
-    score = batch_function(lambda pixels: network.predict(weights, as_images(pixels)), "array<double>", IMAGES_PER_CHUNK)
+    score = batch_function(
+        lambda pixels: network.predict(weights, as_images(pixels)), "array<double>", IMAGES_PER_CHUNK
+    )
     return score("pixels").alias("logits")
 
 
@@ -246,7 +260,9 @@ def _verdict() -> list[Column]:
     return [argmax("logits").alias("predicted"), softmax("logits").alias("probabilities")]
 
 
-def _classify(images: DataFrame, network: Network, initial: Weights, optimizer, schedule, output: JobOutput) -> DataFrame:
+def _classify(
+    images: DataFrame, network: Network, initial: Weights, optimizer, schedule, output: JobOutput
+) -> DataFrame:
     """Train with checkpoints in ``model``, score the test split and report how well that went."""
     checkpoints = TrainingCheckpoints(CheckpointStore(output.spark, output.path("model")), "classifier")
     objective = supervised(network, mean_cross_entropy, as_images)

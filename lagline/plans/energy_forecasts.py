@@ -109,7 +109,9 @@ class DelayRecall:
 def energy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's line of energy on temperature, fitted to its first 80% of readings and tested on the rest."""
     readings = read_table(spark, data_dir, "meter_readings").where(is_finite("appliances") & is_finite("temperature"))
-    return fit_lines(number_rows(readings, READINGS), METER, "temperature", "appliances", split_by_position() == "train")
+    return fit_lines(
+        number_rows(readings, READINGS), METER, "temperature", "appliances", split_by_position() == "train"
+    )
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, fed_back: int = 2) -> DataFrame:
@@ -225,7 +227,9 @@ def _lag_examples(lagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _backtest(test: DataFrame, statistics: DataFrame, model: FedBackForecast, also_scaled=()) -> DataFrame:
     """Walk through the test rows, return to watt-hours and add each meter's mean squared error."""
     from_zero = (F.col("position") - train_count()).alias("position")
-    walked = unroll(test.select("meter_id", from_zero, "inputs", "reading_id", "energy", *also_scaled), METER, "inputs", model)
+    walked = unroll(
+        test.select("meter_id", from_zero, "inputs", "reading_id", "energy", *also_scaled), METER, "inputs", model
+    )
     results = walked.join(statistics, METER, "left").select(
         "reading_id",
         "meter_id",
@@ -269,7 +273,9 @@ def _forecast_tails(spark, data_dir, framing: _WindowedSequences, tail: int, opt
 
     blocks = gather_blocks(scaled.where("split = 'train'"), METER, ["value"], framing.span, framing.windows)
     examples = Examples(blocks.where(f"size(value) = {framing.span}"), [*METER, "block"], ["value"], schedule)
-    weights, history = fit(examples, framing.objective, framing.network.initial_weights(schedule.seed), optimizer, schedule)
+    weights, history = fit(
+        examples, framing.objective, framing.network.initial_weights(schedule.seed), optimizer, schedule
+    )
     output.report("training", history=history)
 
     def forecast(values: np.ndarray) -> np.ndarray:

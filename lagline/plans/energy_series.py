@@ -98,7 +98,9 @@ def energy_lag_table(spark: SparkSession, csv_path: str, output_dir: str | None
 def series_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs for next-value forecasting: 80 calendar one-hots and 7 standardised lags, with the label."""
     rows, _ = standardize_lags(materialize(lag_table(read_table(spark, data_dir, "meter_readings"))))
-    return rows.select("reading_id", "meter_id", "split", "label", F.concat(calendar_vector("ts"), "lags").alias("features"))
+    return rows.select(
+        "reading_id", "meter_id", "split", "label", F.concat(calendar_vector("ts"), "lags").alias("features")
+    )
 
 
 def series_supervised_frame(spark: SparkSession, data_dir: str, lags: int = 1, leads: int = 2) -> DataFrame:
@@ -147,7 +149,9 @@ def series_lanes(spark: SparkSession, data_dir: str, lanes: int = LANES, slice_l
 def series_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each value by z-score and by range, and mapped back. The meters' ``statistics`` are delivered for reuse."""
     values = energy_values(read_table(spark, data_dir, "meter_readings")).dropDuplicates(["reading_id"])
-    statistics = JobOutput(spark, output_dir, "series_scaling").save("statistics", fit_scaling(values, METER, ["energy"]))
+    statistics = JobOutput(spark, output_dir, "series_scaling").save(
+        "statistics", fit_scaling(values, METER, ["energy"])
+    )
     scale = Scale("energy")
     scaled = values.join(statistics, METER, "left").withColumns({"zscore": scale.zscore(), "minmax": scale.minmax()})
     return scaled.select(

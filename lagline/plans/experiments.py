@@ -40,11 +40,15 @@ def experiment_log_scan(
     """
     output = JobOutput(spark, output_dir, "experiment_log_scan")
     logs = materialize(_logs_with_conditions(_read_roots(spark, roots, legends)))
-    problems = logs.where("NOT valid <=> true").selectExpr("run", "run_id", "if(valid IS NULL, 'missing', 'broken') AS problem")
+    problems = logs.where("NOT valid <=> true").selectExpr(
+        "run", "run_id", "if(valid IS NULL, 'missing', 'broken') AS problem"
+    )
     output.set_aside("settings_problems", problems)
     units = number_rows(logs.select("experiment", "run_id", "run"), UNITS).selectExpr("run", "position AS unit")
     lines = parse_logs(logs.join(units, "run", "left"))
-    return lines.select("run_id", "line_no", "experiment", "unit", "condition_name", *[name for name, _ in LOG_COLUMNS.values()])
+    return lines.select(
+        "run_id", "line_no", "experiment", "unit", "condition_name", *[name for name, _ in LOG_COLUMNS.values()]
+    )
 
 
 def compare_experiments(
@@ -71,7 +75,9 @@ def metric_curves(files: DataFrame, metrics: Sequence[str]) -> DataFrame:
     keys = ["condition_name", "iteration", "metric"]
     values = ", ".join(f"'{metric}', double({LOG_COLUMNS[metric][0]})" for metric in metrics)
     points = (
-        lines.selectExpr("condition_name", "iteration", "run", "line_no", f"stack({len(metrics)}, {values}) AS (metric, value)")
+        lines.selectExpr(
+            "condition_name", "iteration", "run", "line_no", f"stack({len(metrics)}, {values}) AS (metric, value)"
+        )
         .dropna()
         .groupBy(*keys, "run")
         .agg(F.max_by("value", "line_no").alias("value"))
@@ -105,9 +111,18 @@ def _files_named(files: DataFrame, name: str) -> DataFrame:
 
 
 def _logs_with_conditions(files: DataFrame) -> DataFrame:
-    settings = _files_named(files, SETTINGS_FILE).select("run", parse_settings("content", ["exp_name"]).alias("settings"))
+    settings = _files_named(files, SETTINGS_FILE).select(
+        "run", parse_settings("content", ["exp_name"]).alias("settings")
+    )
     return (
         _files_named(files, LOG_FILE)
         .join(settings.select("run", "settings.*"), "run", "left")
-        .selectExpr("run", "run_id", "experiment", "valid", "coalesce(legend, exp_name, experiment) AS condition_name", "content")
+        .selectExpr(
+            "run",
+            "run_id",
+            "experiment",
+            "valid",
+            "coalesce(legend, exp_name, experiment) AS condition_name",
+            "content",
+        )
     )

@@ -94,7 +94,9 @@ def discounted_returns(spark: SparkSession, data_dir: str, cap: int = EPISODE_CA
     )
 
 
-def timestep_batches(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS) -> DataFrame:
+def timestep_batches(
+    spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
+) -> DataFrame:
     """Every ended episode with its training batch and the size of that batch."""
     batched = _batched_totals(summarize_episodes(label_episodes(_steps(spark, data_dir), cap)), budget)
     sized = batched.selectExpr(*EPISODE, "n_steps", "batch", f"sum(n_steps) {IN_BATCH} AS batch_steps")
@@ -113,7 +115,9 @@ def policy_iteration_log(
 ) -> DataFrame:
     """Return and length statistics per batch, also written as ``runs/<run_id>/log.txt`` beside ``params.json``."""
     output, steps = JobOutput(spark, output_dir, "policy_iteration_log"), _steps(spark, data_dir)
-    progress = output.save("progress", _progress(_batched_totals(summarize_episodes(label_episodes(steps, cap)), budget)))
+    progress = output.save(
+        "progress", _progress(_batched_totals(summarize_episodes(label_episodes(steps, cap)), budget))
+    )
     _write_runs(progress, _run_settings(steps, cap, budget), output)
     return progress
 
@@ -125,19 +129,29 @@ def step_advantages(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP,
     labelled = label_episodes(_steps(spark, data_dir), cap).withColumn("baseline", baseline)
     episodes, _ = _batched_returns(labelled, ["step", "baseline"], _discounts(spark, data_dir), budget)
     return add_advantages(_by_step(episodes, ["batch"], ["step", "baseline"]), "reward_to_go", "baseline").select(
-        *STEP, "batch", "raw_advantage", "advantage", standardize_in_batch("episode_return", TARGET_EPSILON).alias("baseline_target")
+        *STEP,
+        "batch",
+        "raw_advantage",
+        "advantage",
+        standardize_in_batch("episode_return", TARGET_EPSILON).alias("baseline_target"),
     )
 
 
 def action_log_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlikely each logged action is under the saved categorical or Gaussian policy."""
-    scored = _score_actions(_steps(spark, data_dir).dropDuplicates(STEP), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN))
+    scored = _score_actions(
+        _steps(spark, data_dir).dropDuplicates(STEP), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
+    )
     return scored.select(*STEP, "kind", "neg_log_prob")
 
 
-def policy_batch_loss(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS) -> DataFrame:
+def policy_batch_loss(
+    spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
+) -> DataFrame:
     """The plain policy-gradient loss of the saved policies on every batch: no baseline and no elites."""
-    labelled = _score_actions(label_episodes(_steps(spark, data_dir), cap), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN))
+    labelled = _score_actions(
+        label_episodes(_steps(spark, data_dir), cap), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
+    )
     episodes, _ = _batched_returns(labelled, ["neg_log_prob"], _discounts(spark, data_dir), budget)
     return (
         _by_step(episodes, ["batch"], ["neg_log_prob"])
@@ -152,7 +166,9 @@ def policy_action_sampling(spark: SparkSession, data_dir: str, seed: int = 0) ->
     """A discrete and a continuous action drawn from the saved policies for every usable observation."""
     discrete, gaussian = latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
     draws = Draws(seed, *STEP)
-    outputs = {"logits": network_output(POLICY_NETWORK, discrete), "mean_vector": network_output(POLICY_NETWORK, gaussian)}
+    outputs = {
+        "logits": network_output(POLICY_NETWORK, discrete), "mean_vector": network_output(POLICY_NETWORK, gaussian)
+    }
     scored = _steps(spark, data_dir).where(has_observation()).dropDuplicates(STEP).withColumns(outputs)
     return scored.select(
         *STEP,
@@ -218,7 +234,10 @@ def _with_returns(episodes: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def _by_step(episodes: DataFrame, repeated: Sequence[str], arrays: Sequence[str]) -> DataFrame:
     return episodes.selectExpr(
-        "run_id", *repeated, "reward_to_go[0] AS episode_return", f"inline(arrays_zip({', '.join(arrays)}, reward_to_go))"
+        "run_id",
+        *repeated,
+        "reward_to_go[0] AS episode_return",
+        f"inline(arrays_zip({', '.join(arrays)}, reward_to_go))",
     )
 
 
@@ -235,7 +254,9 @@ def _batched_returns(labelled: DataFrame, collect: Sequence[str], discounts: Dat
 
 def _action_kind() -> Column:
     continuous = F.when(is_finite_vector("action_vector", ACTION_SIZE), "gaussian")
-    return F.when(has_observation(), F.when(F.col("action").between(0, ACTION_SIZE - 1), "categorical").otherwise(continuous))
+    return F.when(
+        has_observation(), F.when(F.col("action").between(0, ACTION_SIZE - 1), "categorical").otherwise(continuous)
+    )
 
 
 def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> DataFrame:
@@ -244,7 +265,8 @@ def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> Da
         "means": network_output(POLICY_NETWORK, gaussian, F.expr("kind = 'gaussian'")),
     }
     neg_log_prob = F.coalesce(
-        categorical_neg_log_prob("logits", "action"), gaussian_neg_log_prob("means", gaussian["scale"].item(), "action_vector")
+        categorical_neg_log_prob("logits", "action"),
+        gaussian_neg_log_prob("means", gaussian["scale"].item(), "action_vector"),
     )
     return steps.withColumn("kind", _action_kind()).withColumns(outputs).withColumn("neg_log_prob", neg_log_prob)
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lagline.arrow import iterate_rows, to_arrow
 from lagline.sources.named_files import write_named_files
@@ -69,7 +68,9 @@ def read_idx(spark: SparkSession, folder: str, side: int) -> DataFrame:
     images, labels, pair = files(IMAGE_SUFFIX), files(LABEL_SUFFIX), ["split", "shard"]
     if alone := images.union(labels).groupBy(*pair).count().where("count != 2").first():
         raise ValueError(f"Shard {alone['shard']} of split {alone['split']} needs one image and one label file")
-    ends = labels.selectExpr(*pair, f"sum(length - {LABEL_HEADER_BYTES}) OVER (PARTITION BY split ORDER BY shard) AS end")
+    ends = labels.selectExpr(
+        *pair, f"sum(length - {LABEL_HEADER_BYTES}) OVER (PARTITION BY split ORDER BY shard) AS end"
+    )
     paired = images.join(labels.selectExpr(*pair, "content AS labels"), pair, "left").join(ends, pair, "left")
     return paired.mapInArrow(decode, "split string, position bigint, label int, pixels array<float>")
 

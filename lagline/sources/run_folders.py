@@ -47,7 +47,9 @@ def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequenc
     """
     if legends is not None and len(legends) != len(roots):
         raise ValueError(f"Got {len(legends)} legend titles for {len(roots)} folders")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"{{{LOG_FILE},{SETTINGS_FILE}}}")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=f"{{{LOG_FILE},{SETTINGS_FILE}}}"
+    )
     found = union_all(
         reader.load(root).withColumn("legend", F.lit(legend).cast("string"))
         for root, legend in zip(roots, legends or [None] * len(roots))
@@ -72,7 +74,9 @@ def write_run_folders(files: DataFrame, root: str) -> int:
     encoded = f"replace(replace(url_encode({experiment}), '+', '%20'), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
     pieces = files.selectExpr(
-        f"concat_ws('/', {visible}, run_id, file_name) AS path", "0 AS piece", r"coalesce(nullif(content, ''), '\n') AS content"
+        f"concat_ws('/', {visible}, run_id, file_name) AS path",
+        "0 AS piece",
+        r"coalesce(nullif(content, ''), '\n') AS content",
     )
     return write_named_files(pieces, root)
 
@@ -99,7 +103,10 @@ def format_log(progress: DataFrame) -> DataFrame:
     present = {header: name for header, (name, _) in LOG_COLUMNS.items() if name in progress.columns}
     cells = ", ".join(f"coalesce(string({name}), '')" for name in present.values())
     return progress.select(
-        "run_id", "iteration", F.lit("\t".join(present)).alias("header"), F.expr(rf"concat_ws('\t', {cells}) AS log_line")
+        "run_id",
+        "iteration",
+        F.lit("\t".join(present)).alias("header"),
+        F.expr(rf"concat_ws('\t', {cells}) AS log_line"),
     )
 
 

@@ -66,7 +66,9 @@ def stream_item_means(sales: DataFrame, folder: str, season: Season = Season())
     means = season.sales(sales).groupBy(*PAIR).agg(
         F.count("*").alias("n_rows"), F.avg("unit_sales").alias("av_sales"), F.max("sale_date").alias("last_date")
     )
-    table = _table(sales, folder, "store_nbr bigint, item_nbr bigint, n_rows bigint, av_sales double, last_date date", PAIR)
+    table = _table(
+        sales, folder, "store_nbr bigint, item_nbr bigint, n_rows bigint, av_sales double, last_date date", PAIR
+    )
 
     def update(changed: DataFrame, batch: int) -> None:
         # The aggregate's state is saved only as its rows are read, which must happen on a replay too.
@@ -105,11 +107,16 @@ def unusable_observations(spark: SparkSession, folder: str) -> KeyedTable:
 def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> LiveTable:
     """Each meter reading with its previous values. A late reading also corrects the lags of those after it."""
     values, names = energy_values(readings), lag_names("lag", lags)
-    arrivals = _arrivals(values, folder, READINGS)
-    table = _table(values, folder, "reading_id bigint, meter_id bigint, ts timestamp_ntz, energy double, lags array<double>", ["reading_id"])
+    arrivals = _arrivals(values, folder, READINGS, behind=lags)
+    table = _table(
+        values,
+        folder,
+        "reading_id bigint, meter_id bigint, ts timestamp_ntz, energy double, lags array<double>",
+        ["reading_id"],
+    )
 
     def update(arrived: DataFrame, batch: int) -> None:
-        affected = arrivals.tails(arrivals.append(batch, arrived), behind=lags)
+        affected = arrivals.tails(arrivals.append(batch, arrived))
         table.merge(batch, lag_features(affected, READINGS, "energy", names).withColumn("lags", F.array(*names)))
 
     return LiveTable(values, folder, table, update)
@@ -118,12 +125,12 @@ def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> L
 def stream_transitions(steps: DataFrame, folder: str) -> LiveTable:
     """Each console-memory step with the next one's observation."""
     kept = memory_steps(steps)
-    arrivals = _arrivals(kept, folder, STEPS)
+    arrivals = _arrivals(kept, folder, STEPS, behind=1)
     schema = f"run_id bigint, step bigint, observation binary, {_OUTCOME}, next_step bigint, next_observation binary"
     table = _table(kept, folder, schema, STEP)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        table.merge(batch, transitions(arrivals.tails(arrivals.append(batch, arrived), behind=1), "ram"))
+        table.merge(batch, transitions(arrivals.tails(arrivals.append(batch, arrived)), "ram"))
 
     return LiveTable(kept, folder, table, update)
 
@@ -132,7 +139,8 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
     """Every ended episode with its length and total reward."""
     kept = steps.select(*STEP, "reward", "done")
     arrivals = _arrivals(kept, folder, STEPS)
-    schema = "run_id bigint, episode bigint, first_step bigint, last_step bigint, n_steps int, total_reward double, ending string"
+    schema = """run_id bigint, episode bigint, first_step bigint, last_step bigint, n_steps int, total_reward double,
+        ending string"""
     table = _table(kept, folder, schema, ["run_id", "episode"])
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -158,26 +166,43 @@ def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GA
         touched = arrivals.append(batch, arrived)
         age = "row_number() OVER (PARTITION BY run_id ORDER BY game DESC) AS age"
         recent = materialize(_settled(games, batch, touched, "end_step").selectExpr("*", age).where(f"age <= {window}"))
-        resume = _resume_points(touched, recent, "max(end_step) + 1", "max(game) + 1 AS settled", "max(best_mean) AS record")
-        played = finished_games(arrivals.tails(resume)).join(resume, RUN).withColumn("game", F.expr("game + coalesce(settled, 0)"))
+        resume = _resume_points(
+            touched, recent, "max(end_step) + 1", "max(game) + 1 AS settled", "max(best_mean) AS record"
+        )
+        played = finished_games(arrivals.tails(resume)).join(resume, RUN).withColumn(
+            "game", F.expr("game + coalesce(settled, 0)")
+        )
         in_context = played.unionByName(recent.select("run_id", "game", "game_return"), allowMissingColumns=True)
         rolled = best_mean(materialize(recent_mean(in_context, window).where("end_step IS NOT NULL")), window)
         games.merge(batch, rolled.withColumn("best_mean", F.greatest("best_mean", "record")))
 
         latest = games.read(among=touched.select(RUN)).selectExpr("run_id", "game", "mean_return", "best_mean")
-        steps_seen = progress.read(batch, touched.select(RUN)).select("run_id", "last_step").union(touched.select("run_id", "last.step"))
-        summary = ["max(last_step) last_step", "count(game) games", "max_by(mean_return, game) mean_return", "max(best_mean) best_mean"]
-        progress.merge(batch, latest.unionByName(steps_seen, allowMissingColumns=True).groupBy(RUN).agg(*map(F.expr, summary)))
+        steps_seen = progress.read(batch, touched.select(RUN)).select("run_id", "last_step").union(
+            touched.select("run_id", "last.step")
+        )
+        summary = [
+            "max(last_step) last_step",
+            "count(game) games",
+            "max_by(mean_return, game) mean_return",
+            "max(best_mean) best_mean",
+        ]
+        progress.merge(
+            batch, latest.unionByName(steps_seen, allowMissingColumns=True).groupBy(RUN).agg(*map(F.expr, summary))
+        )
 
     return LiveTable(kept, folder, progress, update)
 
 
-def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREEN_HISTORY, screen: Screen = Screen()) -> LiveTable:
+def stream_stacked_transitions(
+    steps: DataFrame, folder: str, depth: int = SCREEN_HISTORY, screen: Screen = Screen()
+) -> LiveTable:
     """Transitions between stacks of preprocessed screens.
 
     A late step shifts the blocks after it, so work resumes where its game began, as marked by ``opens_game``.
     """
-    kept = steps.where(has_bytes(screen.column, screen.size)).select(*STEP, screen.column, "action", "reward", "lives", "done")
+    kept = steps.where(has_bytes(screen.column, screen.size)).select(
+        *STEP, screen.column, "action", "reward", "lives", "done"
+    )
     arrivals = _arrivals(kept, folder, STEPS)
     schema = f"run_id bigint, step bigint, observation binary, {_OUTCOME}, next_observation binary, opens_game boolean"
     table = _table(kept, folder, schema, STEP)
@@ -186,7 +211,9 @@ def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREE
         touched = arrivals.append(batch, arrived)
         resume = _resume_points(touched, _settled(table, batch, touched, "step").where("opens_game"), "max(step)")
         outdated = table.read(batch, touched.select(RUN)).join(resume, RUN).where("first IS NULL OR step >= first.step")
-        table.merge(batch, stacked_transitions(materialize(agent_steps(arrivals.tails(resume), screen)), depth), outdated)
+        table.merge(
+            batch, stacked_transitions(materialize(agent_steps(arrivals.tails(resume), screen)), depth), outdated
+        )
 
     return LiveTable(kept, folder, table, update)
 
@@ -211,13 +238,18 @@ def _table(feed: DataFrame, folder: str, schema: str, key) -> KeyedTable:
     return KeyedTable(feed.sparkSession, f"{folder}/table", schema, key)
 
 
-def _arrivals(feed: DataFrame, folder: str, ordering: Ordering) -> ArrivalLog:
-    return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema, ordering)
+def _arrivals(feed: DataFrame, folder: str, ordering: Ordering, behind: int = 0) -> ArrivalLog:
+    return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema, ordering, behind)
 
 
 def _settled(table: KeyedTable, batch: int, touched: DataFrame, step: str) -> DataFrame:
     """The touched runs' earlier results whose ``step`` lies before all new rows."""
-    return table.read(batch, touched.select(RUN)).join(touched, RUN).where(f"{step} < first.step").select(*table.columns)
+    return (
+        table.read(batch, touched.select(RUN))
+        .join(touched, RUN)
+        .where(f"{step} < first.step")
+        .select(*table.columns)
+    )
 
 
 def _resume_points(touched: DataFrame, settled: DataFrame, step: str, *carried: str) -> DataFrame:

@@ -53,7 +53,9 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):
         self.key, self.columns = list(key), StructType.fromDDL(schema).names
         stored = StructType.fromDDL(f"{schema}, _deleted boolean")
-        self._changes, self._snapshots = (_Batches(spark, f"{folder}/{kind}", stored) for kind in ("changes", "snapshots"))
+        self._changes, self._snapshots = (
+            _Batches(spark, f"{folder}/{kind}", stored) for kind in ("changes", "snapshots")
+        )
         self._compact_every = compact_every
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:

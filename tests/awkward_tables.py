@@ -63,21 +63,32 @@ def _retail(rng: Random) -> dict[str, list[tuple]]:
     summer = [day for day in days if 6 <= day.month <= 9]
     places = [(rng.choice(summer if rng.random() < 0.9 else days), rng.choice([1, 1, 1, 2, 3, 9])) for _ in range(3000)]
     sales = [
-        (day, store, rng.randrange(300 if store == 1 else 12), _mostly(rng, rng.randrange(24) / 4, None, nan, inf, -3.0, 1e6))
+        (
+            day,
+            store,
+            rng.randrange(300 if store == 1 else 12),
+            _mostly(rng, rng.randrange(24) / 4, None, nan, inf, -3.0, 1e6),
+        )
         for day, store in places
     ]
     sales += [(date(2016, 8, 5), 4, 1, 2.0), (date(2017, 7, 1), 5, 1, 3.0)]
     sales += [(date(2017, 6, 1 + item), 6, item % 4, 2.5) for item in range(12)]
-    requests = [(date(2017, 8, 21) + timedelta(rng.randrange(16)), rng.randrange(1, 10), rng.randrange(320)) for _ in range(400)]
+    requests = [
+        (date(2017, 8, 21) + timedelta(rng.randrange(16)), rng.randrange(1, 10), rng.randrange(320)) for _ in range(400)
+    ]
     families = ["BREAD", "bread", "BREAD ", "", "CAFÉ", 'SOAP, "BAR"', "TWO\nLINES", "\\", "\U0001f34e", "Ａ", None]
     return {
         "daily_sales": [(number, *sale, rng.choice(FLAGS)) for number, sale in enumerate(sales)],
         "forecast_requests": [(number, *request, rng.choice(FLAGS)) for number, request in enumerate(requests)],
         "catalog_items": [
-            (item, rng.choice(families), rng.choice([7, None]), rng.choice([0, 1, 1, 2, None])) for item in range(5, 310)
+            (
+                item, rng.choice(families), rng.choice([7, None]), rng.choice([0, 1, 1, 2, None])
+            ) for item in range(5, 310)
         ],
         "store_sites": [(1, "Ayo", "North", "A", 3), (2, " ayo", None, "B", None), (3, "Égo, Alto", "North", None, 1)],
-        "holiday_events": [(rng.choice(summer[-40:] + [date(2017, 8, 24)] * 4), "town", "Fair", flag) for flag in FLAGS * 5],
+        "holiday_events": [
+            (rng.choice(summer[-40:] + [date(2017, 8, 24)] * 4), "town", "Fair", flag) for flag in FLAGS * 5
+        ],
     }
 
 
@@ -95,7 +106,9 @@ def _readings(rng: Random):
 
 
 def _policy(rng: Random):
-    runs = [(6000, 0.03), (1500, 0.002), (1250, 0.0), (1100, 0.9), (300, 0.02), (200, 0.0), (40, 0.0), (1, 1.0), (30, 0.2)]
+    runs = [
+        (6000, 0.03), (1500, 0.002), (1250, 0.0), (1100, 0.9), (300, 0.02), (200, 0.0), (40, 0.0), (1, 1.0), (30, 0.2)
+    ]
     for run, (length, ending) in enumerate(runs):
         step = rng.choice([-50, 0, 10**12])
         for _ in range(length):
@@ -109,13 +122,23 @@ def _policy(rng: Random):
 
 
 def _games(rng: Random):
-    runs = [(1500, 0.1, 999_500), (300, 0.02, 4_999_900), (120, 0.0, -20), (33, 0.1, 0), (1, 1.0, 5), (110, 0.06, 0), (9, 0.0, 7)]
+    runs = [
+        (1500, 0.1, 999_500),
+        (300, 0.02, 4_999_900),
+        (120, 0.0, -20),
+        (33, 0.1, 0),
+        (1, 1.0, 5),
+        (110, 0.06, 0),
+        (9, 0.0, 7),
+    ]
     for run, (length, ending, step) in enumerate(runs):
         lives = 3
         for _ in range(length):
             step += _mostly(rng, 1, 3)
             size = 100_800 if run >= 5 else 128
-            frame = bytes([137]) * size if run == 6 else _mostly(rng, rng.randbytes(size), None, b"", rng.randbytes(size - 1))
+            frame = bytes([137]) * size if run == 6 else _mostly(
+                rng, rng.randbytes(size), None, b"", rng.randbytes(size - 1)
+            )
             lives, done = max(lives - (rng.random() < 0.12), 0), rng.random() < ending
             moment = datetime(2018, 2, 6) + timedelta(seconds=rng.randrange(80_000))
             frames = (None, frame) if run >= 5 else (frame, None)
@@ -125,7 +148,9 @@ def _games(rng: Random):
 
 
 def _experts(rng: Random):
-    rollouts = [("strider", 1030), ("biped", 30), ("strider", 150), ("Strider", 5), ("biped", 20), ("a/b é", 4), ("", 1)]
+    rollouts = [
+        ("strider", 1030), ("biped", 30), ("strider", 150), ("Strider", 5), ("biped", 20), ("a/b é", 4), ("", 1)
+    ]
     for rollout, (task, length) in enumerate(rollouts):
         sizes = (376, 17) if task == "biped" else (17, 6)
         for step in range(length):
@@ -153,17 +178,25 @@ def _run_files(rng: Random):
     for run in range(100, 130):
         experiment = ["plain", "plain", "Plain", "größe 1+1", "_a/b:c*%41", ".."][run % 6]
         if run < 128:
-            settings = odd_settings[run - 100] if run - 100 < len(odd_settings) else json.dumps({"exp_name": "AB"[run % 2]})
+            settings = odd_settings[run - 100] if run - 100 < len(odd_settings) else json.dumps(
+                {"exp_name": "AB"[run % 2]}
+            )
             yield run, "params.json", experiment, settings
         headers = rng.sample(list(LOG_COLUMNS), rng.choice([10, 11, 11])) + rng.choice([[], ["AverageReturn", "time"]])
         lines = ["\t".join(headers)]
         for iteration in [0, 1, 2, 2, 3, 4]:
-            cells = [str(iteration) if name == "Iteration" else _mostly(rng, str(rng.randrange(90)), *odd_cells) for name in headers]
+            cells = [
+                str(iteration) if name == "Iteration" else _mostly(rng, str(rng.randrange(90)), *odd_cells)
+                for name in headers
+            ]
             lines += ["\t".join(cells)] + _mostly(rng, [], [""], [" "], ["1\t2"])
         ending = rng.choice(["\n", "\r\n"])
         text = rng.choice(["", ending]) + ending.join(lines) + rng.choice([ending, ending, ""])
         yield run, "log.txt", experiment, {120: None, 121: "", 122: lines[0]}.get(run, text)
-    calls = "1\tb\tx\n0\tb\t2\n0\ta\t[1]\r\n00\ta\t9\nstray\n1\tA\t3\n1\tA\t4\n-2\ta\t1\n2\ta\t\n3\ta\t1\t2\n10\tc\t5\n11\ta\t1"
+    calls = (
+        "1\tb\tx\n0\tb\t2\n0\ta\t[1]\r\n00\ta\t9\nstray\n1\tA\t3\n1\tA\t4\n"
+        "-2\ta\t1\n2\ta\t\n3\ta\t1\t2\n10\tc\t5\n11\ta\t1"
+    )
     for run, content in enumerate([calls, None, "", "5\t\t\n"], start=200):
         yield run, "calls.tsv", "plain", content
 
@@ -190,7 +223,9 @@ def _weights(rng: Random):
         "clone_strider": dense(17, 50, 50, 6),
         "energy_rnn": dense(1, 150, 1) | {"u1": (150, 150)},
         "digit_cnn": {"w1": (5, 5, 1, 4), "w2": (5, 5, 4, 12), "w3": (4, 4, 12, 26), "w4": (26, 10)},
-        "digit_coder": {"w1": (3, 3, 1, 10), "w2": (3, 3, 10, 10), "w3": (3, 3, 10, 10), "c1": (1,), "c2": (10,), "c3": (10,)},
+        "digit_coder": {
+            "w1": (3, 3, 1, 10), "w2": (3, 3, 10, 10), "w3": (3, 3, 10, 10), "c1": (1,), "c2": (10,), "c3": (10,)
+        },
     }
     draws = np.random.default_rng(rng.randrange(100))
     for model, shapes in models.items():

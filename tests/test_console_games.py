@@ -17,13 +17,16 @@ def test_preprocessing(spark, tables, tmp_path, column):
     found = getattr(console_games, f"{column}_preprocess")(spark, tables, str(tmp_path))
     expected = [step for steps in agent_runs(tables, column).values() for step in steps]
     assert_same(found.withColumnRenamed("observation", "frame"), expected)
-    wrong = sql_rows(tables, f"SELECT DISTINCT run_id, step FROM game_steps WHERE octet_length({column}) != {FRAME_BYTES[column]}")
+    wrong = sql_rows(
+        tables, f"SELECT DISTINCT run_id, step FROM game_steps WHERE octet_length({column}) != {FRAME_BYTES[column]}"
+    )
     assert json.loads((tmp_path / "wrong_size.json").read_text()) == {"rows": len(wrong)}
 
 
 def test_frame_stacks_stay_inside_their_episode(spark, tables):
     expected = [
-        {name: step[name] for name in ("run_id", "step", "episode")} | dict(zip(["real_frames", "frames"], stack(steps, at, 4)))
+        {name: step[name] for name in ("run_id", "step", "episode")}
+        | dict(zip(["real_frames", "frames"], stack(steps, at, 4)))
         for steps in agent_runs(tables, "screen").values()
         for at, step in enumerate(steps)
     ]
@@ -56,7 +59,9 @@ def test_bellman_errors(spark, tables, tmp_path):
             target = np.sign(row["reward"]) + 0.99 * later
             gap = abs(taken - target)
             errors = {"squared_error": gap**2, "huber": gap**2 / 2 if gap < 1 else gap - 0.5}
-            expected.append({"run_id": row["run_id"], "step": row["step"], "q_taken": taken, "target": target, **errors})
+            expected.append(
+                {"run_id": row["run_id"], "step": row["step"], "q_taken": taken, "target": target, **errors}
+            )
             totals[row["run_id"]] += gap**2
     assert_same(console_games.bellman_errors(spark, tables, str(tmp_path)), expected)
     assert dict(spark.read.parquet(f"{tmp_path}/run_errors").collect()) == pytest.approx(totals)
@@ -85,19 +90,27 @@ def test_without_a_model_every_action_is_uniform(spark, tables):
     assert all(abs(count - counts.total() / 6) < 1.5 * math.sqrt(counts.total()) for count in counts.values())
 
 
-@pytest.mark.parametrize("column, depth, model", [("ram", 1, console_games.MEMORY_Q), ("screen", 2, console_games.SCREEN_Q)])
+@pytest.mark.parametrize(
+    "column, depth, model", [("ram", 1, console_games.MEMORY_Q), ("screen", 2, console_games.SCREEN_Q)]
+)
 def test_q_learning_fits_and_its_weights_reproduce_the_values(spark, learning_tables, tmp_path, column, depth, model):
     found = rows_of(getattr(console_games, f"q_learning_{column}")(spark, learning_tables, str(tmp_path)))
-    final, frozen = (CheckpointStore(spark, f"{tmp_path}/weights").restore(name).weights for name in ("final", "frozen"))
+    final, frozen = (
+        CheckpointStore(spark, f"{tmp_path}/weights").restore(name).weights for name in ("final", "frozen")
+    )
 
     def values(weights, observation):
         return model.network.predict(weights, as_bytes(observation).reshape(1, *model.input_shape) / 255)[0]
 
     expected = [row for row in stacked_transitions(learning_tables, column, depth) if 0 <= row["action"] <= 5]
     for row in expected:
-        row["q_values"], row["next_value"] = values(final, row.pop("observation")), values(frozen, row.pop("next_observation")).max()
+        row["q_values"], row["next_value"] = values(final, row.pop("observation")), values(
+            frozen, row.pop("next_observation")
+        ).max()
         row["target"] = row["reward"] + (0 if row["done"] else 0.99 * row["next_value"])
     assert_same(found, expected)
-    assert sum((row["q_values"][row["action"]] - row["target"]) ** 2 for row in found) < sum(row["target"] ** 2 for row in found)
+    assert sum((row["q_values"][row["action"]] - row["target"]) ** 2 for row in found) < sum(
+        row["target"] ** 2 for row in found
+    )
     history = json.loads((tmp_path / "training.json").read_text())["history"]
     assert len(history) > 1 and history[0]["error_after"] < history[0]["error_before"]

@@ -36,13 +36,17 @@ def test_images_survive_the_trip_through_idx_files(spark, tables, tmp_path, imag
         for position, row in enumerate(labelled_by_split(tables)[split])
     ]
     assert_same(digits.image_file_load(spark, tables, str(tmp_path), images_per_file), expected, 0)
-    assert json.loads((tmp_path / "unusable.json").read_text())["rows"] == len(table_rows(tables, "digit_images")) - len(expected)
+    assert json.loads((tmp_path / "unusable.json").read_text())["rows"] == len(
+        table_rows(tables, "digit_images")
+    ) - len(expected)
 
 
 def test_centring(spark, tables):
     mean = mean_image(tables)
     expected = [
-        {"image_id": row["image_id"], "split": row["split"], "centered": (row["image"] - mean)[:, :, 0]} for row in whole_images(tables)
+        {
+            "image_id": row["image_id"], "split": row["split"], "centered": (row["image"] - mean)[:, :, 0]
+        } for row in whole_images(tables)
     ]
     assert_same(digits.image_mean_center(spark, tables), expected)
 
@@ -60,7 +64,9 @@ def test_every_epoch_is_an_independent_permutation(spark, tables):
 
 def test_saved_classifier_scores_every_image(spark, tables):
     weights = newest_weights(tables, "digit_cnn")
-    expected = {row["image_id"]: {"predicted": None, "probabilities": None} for row in table_rows(tables, "digit_images")}
+    expected = {
+        row["image_id"]: {"predicted": None, "probabilities": None} for row in table_rows(tables, "digit_images")
+    }
     for row in whole_images(tables):
         logits = digit_logits(weights, row["image"])
         expected[row["image_id"]] = {"predicted": logits.argmax(), "probabilities": softmax(logits)}
@@ -89,7 +95,9 @@ def test_saved_autoencoder_scores_every_image(spark, tables):
     weights, mean, expected = newest_weights(tables, "digit_coder"), mean_image(tables), []
     for row in whole_images(tables):
         code, decoded = encode_and_decode(weights, row["image"] - mean)
-        expected.append({"image_id": row["image_id"], "code": code, "sse": ((decoded + mean - row["image"]) ** 2).sum()})
+        expected.append(
+            {"image_id": row["image_id"], "code": code, "sse": ((decoded + mean - row["image"]) ** 2).sum()}
+        )
     assert_same(digits.autoencoder_scoring(spark, tables), expected)
 
 
@@ -99,12 +107,16 @@ def test_gradient_descent_is_exact(spark, tables):
     weights, expected = np.zeros((785, 10)), []
     for updates in range(51):
         chances = np.array([softmax(logits) for logits in x @ weights])
-        expected.append({"updates": updates, "loss": -np.log(chances[hot > 0]).mean(), "weight_norm": np.linalg.norm(weights)})
+        expected.append(
+            {"updates": updates, "loss": -np.log(chances[hot > 0]).mean(), "weight_norm": np.linalg.norm(weights)}
+        )
         weights -= 0.5 * x.T @ (chances - hot) / len(rows)
     assert_same(digits.softmax_gradient_descent(spark, tables, updates=12), expected[:13], 1e-7)
 
 
-@pytest.mark.parametrize("job, needed", [("digit_softmax_classifier", 0.8), ("digit_cnn_small", 0.8), ("digit_cnn_wide", 0.5)])
+@pytest.mark.parametrize(
+    "job, needed", [("digit_softmax_classifier", 0.8), ("digit_cnn_small", 0.8), ("digit_cnn_wide", 0.5)]
+)
 def test_classifiers_learn(spark, learning_tables, tmp_path, job, needed):
     found = rows_of(getattr(digits, job)(spark, learning_tables, str(tmp_path)))
     tested = {row["image_id"]: row["label"] for row in whole_images(learning_tables) if row["split"] == "test"}

@@ -59,7 +59,9 @@ def test_backtest_feeds_predictions_back_row_by_row(spark, tables):
                 mean, deviation, nearest = np.mean(train), np.std(train) if np.ptp(train) else 1, row["features"][80:82]
             output = dense(weights, row["features"][:80] + nearest + row["features"][82:], relu)[0]
             nearest = [output, nearest[0]]
-            walked.append({"reading_id": row["reading_id"], "actual": row["energy"], "predicted": output * deviation + mean})
+            walked.append(
+                {"reading_id": row["reading_id"], "actual": row["energy"], "predicted": output * deviation + mean}
+            )
         error = squared_error(walked, lambda row: row["predicted"])
         expected += [row | {"meter_id": meter, "mse": error / len(walked)} for row in walked]
     assert_same(energy_forecasts.walk_forward_backtest(spark, tables), expected)
@@ -73,7 +75,15 @@ def test_saved_recurrent_network_scores_every_chunk(spark, tables):
             state = relu(value * weights["w1"][0] + state @ weights["u1"] + weights["b1"])
             outputs.append((state @ weights["w2"] + weights["b2"]).item())
         sse = np.square(np.subtract(outputs, chunk["targets"])).sum()
-        expected.append({"meter_id": chunk["meter_id"], "chunk_no": chunk["chunk_no"], "predicted": outputs, "sse": sse, "mse": sse / 50})
+        expected.append(
+            {
+                "meter_id": chunk["meter_id"],
+                "chunk_no": chunk["chunk_no"],
+                "predicted": outputs,
+                "sse": sse,
+                "mse": sse / 50,
+            }
+        )
     assert_same(energy_forecasts.rnn_sequence_scoring(spark, tables), expected)
 
 
@@ -81,7 +91,9 @@ def test_feed_forward_forecaster_beats_the_train_mean(spark, learning_tables, tm
     found = rows_of(energy_forecasts.energy_mlp_forecast(spark, learning_tables, str(tmp_path)))
     lagged = {meter: [row["energy"] for row in series[7:]] for meter, series in all_series(learning_tables).items()}
     means = {meter: np.mean(values[: len(values) * 4 // 5]) for meter, values in lagged.items() if len(values) > 1}
-    assert squared_error(found, lambda row: row["one_step"]) < 0.6 * squared_error(found, lambda row: means[row["meter_id"]])
+    assert squared_error(found, lambda row: row["one_step"]) < 0.6 * squared_error(
+        found, lambda row: means[row["meter_id"]]
+    )
     reported = json.loads((tmp_path / "test.json").read_text())["mse"]
     assert reported == pytest.approx(squared_error(found, lambda row: row["predicted"]) / len(found))
 
@@ -102,7 +114,13 @@ def test_multistep_forecaster_beats_the_earlier_mean(spark, learning_tables):
     series = {meter: rows for meter, rows in all_series(learning_tables).items() if len(rows) >= 89}
     forecast = energy_forecasts.energy_rnn_multistep_forecast(spark, learning_tables)
     held_out = [
-        {"meter_id": meter, "window_no": window, "horizon": horizon, "reading_id": row["reading_id"], "actual": row["energy"]}
+        {
+            "meter_id": meter,
+            "window_no": window,
+            "horizon": horizon,
+            "reading_id": row["reading_id"],
+            "actual": row["energy"],
+        }
         for meter, rows in series.items()
         for window in range(20)
         for horizon, row in enumerate(rows[-50:][window + 15 : window + 20], start=1)
@@ -124,7 +142,13 @@ def test_lstm_learns_to_repeat_the_previous_value(spark, learning_tables):
             continue
         targets = np.roll((values - values.mean()) / values.std(), 1)
         expected += [
-            {"reading_id": series[place]["reading_id"], "meter_id": meter, "lane": lane, "slice_no": offset // 15, "target": targets[place]}
+            {
+                "reading_id": series[place]["reading_id"],
+                "meter_id": meter,
+                "lane": lane,
+                "slice_no": offset // 15,
+                "target": targets[place],
+            }
             for lane in range(5)
             for offset, place in enumerate(range(lane * lane_length, lane * lane_length + lane_length // 15 * 15))
         ]

@@ -1,4 +1,3 @@
-import json
 import math
 import re
 from collections import defaultdict
@@ -50,7 +49,9 @@ def test_scan_finds_and_types_every_log(spark, tables, log_lines, tmp_path):
     valid = {row["run_id"]: row["valid"] for row in defined_rows(tables, "run_params_table")}
     runs = [log["run_id"] for log in files_named(tables, "log.txt")]
     problems = spark.read.parquet(f"{tmp_path}/out/settings_problems").select("run_id", "problem")
-    assert dict(problems.collect()) == {run: "broken" if run in valid else "missing" for run in runs if not valid.get(run)}
+    assert dict(problems.collect()) == {
+        run: "broken" if run in valid else "missing" for run in runs if not valid.get(run)
+    }
 
 
 def test_learning_curves_and_their_bands(spark, tables, log_lines):
@@ -102,7 +103,9 @@ def test_metric_calls_become_logs(spark, tables, tmp_path):
             accepted = dict(reversed(known))
             text.append("\t".join(accepted.get(key, "") for key in columns))
             rejected = {"new_keys": len(made) - len(known), "repeated_keys": len(known) - len(accepted)}
-            expected.append({"run_id": file["run_id"], "iteration": iteration, "header": text[0], "log_line": text[-1], **rejected})
+            expected.append(
+                {"run_id": file["run_id"], "iteration": iteration, "header": text[0], "log_line": text[-1], **rejected}
+            )
         assert (tmp_path / f"runs/{file['run_id']}/log.txt").read_text() == "\n".join(text) + "\n"
     assert_same(found, expected)
     reported = spark.read.parquet(f"{tmp_path}/rejected_calls").groupBy("reason").sum("calls")

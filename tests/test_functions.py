@@ -17,7 +17,9 @@ from lagline.functions.values import clip, map_values
 @pytest.fixture
 def apply(spark):
     """The values of a column for each of some SQL expressions, which it sees as ``x``."""
-    return lambda column, values: [row[0] for row in spark.sql(f"SELECT explode(array({values})) x").select(column).collect()]
+    return lambda column, values: [
+        row[0] for row in spark.sql(f"SELECT explode(array({values})) x").select(column).collect()
+    ]
 
 
 def test_payday_distance_takes_every_month_to_have_31_days(apply):

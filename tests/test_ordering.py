@@ -44,7 +44,9 @@ def test_positions_and_shifts_cross_span_seams(table, series):
     for rows in series.values():
         x = [row["x"] for row in rows]
         for at, row in enumerate(rows):
-            shifted = {"far_back": ([None] * 9 + x)[at], "ahead": (x + [None] * 6)[at + 6], "round": x[(at - 5) % len(x)]}
+            shifted = {
+                "far_back": ([None] * 9 + x)[at], "ahead": (x + [None] * 6)[at + 6], "round": x[(at - 5) % len(x)]
+            }
             expected.append(row | shifted | {"position": at, "length": len(rows)})
     assert_same(number_rows(table, BY_TIME, shifts), expected)
 
@@ -85,7 +87,9 @@ def test_even_keys_get_one_shuffle_and_no_join(spark):
 def test_framing_worked_examples(spark):
     rows = spark.range(1, 11).selectExpr("'a' AS key", "id AS time", "double(id) AS x")
     framed = supervised_frame(rows.where("x <= 5"), BY_TIME, ["x"], lags=1, leads=1)
-    assert sorted(map(tuple, framed.select("var1_lag1", "var1_t", "var1_lead1").collect())) == [(1, 2, 3), (2, 3, 4), (3, 4, 5)]
+    assert sorted(map(tuple, framed.select("var1_lag1", "var1_t", "var1_lead1").collect())) == [
+        (1, 2, 3), (2, 3, 4), (3, 4, 5)
+    ]
     assert supervised_frame(rows, BY_TIME, ["x"], 1, 1, drop_missing=False).count() == 10
     assert sliding_windows(number_rows(rows, BY_TIME), ["key"], "x", 3, 2, skip_tail=2).count() == 4
     assert lag_features(rows, BY_TIME, "x", ["a", "b"], skip_head=1).agg(F.min("x")).first()[0] == 4
@@ -96,7 +100,9 @@ def test_moving_average_survives_long_series_and_huge_spikes(spark, decay):
     values = [1e300 if at == 5 else float(at % 17) for at in range(1500)]
     rows = [{"key": 1, "position": at, "x": x} for at, x in enumerate(values)]
     smoothed = list(accumulate(values, lambda state, x: decay * state + (1 - decay) * x, initial=3.0))[1:]
-    found = moving_average(local_table(spark, rows, "key int, position bigint, x double"), ["key"], {"s": ("x", 3.0)}, decay)
+    found = moving_average(
+        local_table(spark, rows, "key int, position bigint, x double"), ["key"], {"s": ("x", 3.0)}, decay
+    )
     assert_same(found, [row | {"s": value} for row, value in zip(rows, smoothed)])
 
 

@@ -44,7 +44,9 @@ def csv_dir(spark, tables, tmp_path):
 
 def test_prepare_reads_csv_and_a_rerun_replaces_its_tables(spark, tables, csv_dir, tmp_path):
     retail_features.retail_prepare(spark, csv_dir, f"{tmp_path}/out", retail_features.Season(first_year=2015))
-    assert_same(retail_features.retail_prepare(spark, csv_dir, f"{tmp_path}/out"), defined_rows(tables, "retail_prepare"))
+    assert_same(
+        retail_features.retail_prepare(spark, csv_dir, f"{tmp_path}/out"), defined_rows(tables, "retail_prepare")
+    )
 
 
 def test_prepare_fails_on_a_wrong_header(spark, tables, csv_dir):
@@ -80,7 +82,9 @@ def test_linear_submission_is_the_shortest_least_squares_fit(spark, tables, tmp_
     expected = []
     for own in sequences(rows, "store_nbr", "dataset", "id").values():
         train = [row for row in own if row["dataset"] == "train"]
-        fitted = np.linalg.lstsq(list(map(inputs, train)), [row["unit_sales"] for row in train])[0] if train else np.zeros(4)
+        fitted = np.linalg.lstsq(
+            list(map(inputs, train)), [row["unit_sales"] for row in train]
+        )[0] if train else np.zeros(4)
         expected += [
             {"id": row["id"], "unit_sales": abs(fitted @ inputs(row)), "modelled": bool(train)}
             for row in own
@@ -134,7 +138,9 @@ def test_forecast_reuses_prepared_tables_and_ignores_holdout_sales(spark, tables
     for name in ("prepared_train", "prepared_test"):
         saved = spark.read.parquet(f"{tmp_path}/first/{name}")
         held = (saved["yea"] == 2016) & (saved["mon"] == 8)
-        saved.withColumn("unit_sales", saved["unit_sales"] + held.cast("int")).write.parquet(f"{tmp_path}/second/{name}")
+        saved.withColumn("unit_sales", saved["unit_sales"] + held.cast("int")).write.parquet(
+            f"{tmp_path}/second/{name}"
+        )
     second = retail_forecasts.retail_forecast(spark, "nowhere", f"{tmp_path}/second", "bagged", reuse_prepared=True)
     assert_same(second.drop("actual", "score"), rows_of(first.drop("actual", "score")))
     assert second.first()["score"] != first.first()["score"]

@@ -64,7 +64,9 @@ def test_store_replaces_steps_and_passes_over_half_written_ones(spark, tmp_path)
 
 
 def test_tensors_must_fit_their_shape_and_the_loading_limit(spark, tmp_path, monkeypatch):
-    tensors = spark.sql("SELECT 'm' model_name, 1L train_step, 'w1' tensor, array(2, 2) shape, array(1F, 2F, 3F) weights")
+    tensors = spark.sql(
+        "SELECT 'm' model_name, 1L train_step, 'w1' tensor, array(2, 2) shape, array(1F, 2F, 3F) weights"
+    )
     with pytest.raises(Exception, match="Size does not match shape"):
         checkpoints.CheckpointStore(spark, str(tmp_path)).save(tensors)
     monkeypatch.setattr(checkpoints, "MAX_LOADED_VALUES", 2)

@@ -60,7 +60,9 @@ def test_stream_matches_its_statement(spark, tables, tmp_path, job, table, order
 
 
 def test_replay_store_evicts_by_step(spark, tables, tmp_path):
-    stored = replay(spark, tables, "game_steps", ["run_id", "step"], partial(jobs.stream_replay_store, capacity=110), tmp_path)
+    stored = replay(
+        spark, tables, "game_steps", ["run_id", "step"], partial(jobs.stream_replay_store, capacity=110), tmp_path
+    )
     assert_same(stored, rows_of(console_games.replay_retention(spark, tables, capacity=110).select(stored.columns)))
 
 
@@ -75,7 +77,9 @@ def test_policy_scoring_sets_unusable_observations_aside(spark, tables, tmp_path
     for row in acted:
         if all_finite(row["observation"], 4):
             chances = softmax(dense(weights, row["observation"], np.tanh))
-            verdict = {"probabilities": chances, "best_action": chances.argmax(), "agrees": chances.argmax() == row["action"]}
+            verdict = {
+                "probabilities": chances, "best_action": chances.argmax(), "agrees": chances.argmax() == row["action"]
+            }
             expected.append({"run_id": row["run_id"], "step": row["step"], **verdict})
     job = partial(jobs.stream_policy_scoring, weights=weights)
     assert_same(replay(spark, tables, "policy_steps", ["run_id", "step"], job, tmp_path), expected)
@@ -85,7 +89,9 @@ def test_policy_scoring_sets_unusable_observations_aside(spark, tables, tmp_path
 def test_keyed_table_compacts_and_ignores_unfinished_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"], compact_every=2)
     for batch in range(3):
-        table.merge(batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS version"), deletes=spark.range(2))
+        table.merge(
+            batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS version"), deletes=spark.range(2)
+        )
     spark.sql("SELECT 9L id, 9 version, false _deleted").write.parquet(f"{tmp_path}/changes/batch=3")
     assert dict(table.read().collect()) == {2: 2, 3: 2}
     assert dict(table.read(before=2).collect()) == {1: 1, 2: 1}
@@ -94,10 +100,10 @@ def test_keyed_table_compacts_and_ignores_unfinished_batches(spark, tmp_path):
 
 def test_arrival_log_reads_only_the_batches_that_reach_the_tail(spark, tmp_path):
     steps = spark.range(50).selectExpr("1L AS run_id", "id AS step")
-    arrivals = ArrivalLog(spark, str(tmp_path), steps.schema, STEPS)
+    arrivals = ArrivalLog(spark, str(tmp_path), steps.schema, STEPS, behind=2)
     for batch in range(5):
         touched = arrivals.append(batch, steps.where(f"if(step = 31, 4, step div 10) = {batch}"))
     for file in tmp_path.glob("rows/batch=[01]/*.parquet"):
         # Made unreadable for the test, to show that it is not opened.
         file.write_bytes(b"not parquet")
-    assert sorted(row["step"] for row in arrivals.tails(touched, behind=2).collect()) == list(range(29, 50))
+    assert sorted(row["step"] for row in arrivals.tails(touched).collect()) == list(range(29, 50))

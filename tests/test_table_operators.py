@@ -29,7 +29,9 @@ def test_quantile_bins_merge_equal_edges(spark):
 def test_equal_means_tie_although_their_float_sums_differ(spark):
     groups = "array(0.1D), array(0.1D, 0.1, 0.1), array(0.3D, -0.1), array(1e300, 3e300), array(NULL)"
     values = spark.sql(f"SELECT id, explode(xs) AS x FROM (SELECT posexplode(array({groups})) AS (id, xs))")
-    assert column(values.groupBy("id").agg(reproducible_mean("x").alias("mean")), "mean") == [0.1, 0.1, 0.1, 2e300, None]
+    assert column(values.groupBy("id").agg(reproducible_mean("x").alias("mean")), "mean") == [
+        0.1, 0.1, 0.1, 2e300, None
+    ]
 
 
 @pytest.mark.parametrize("max_inline", [512, 2], ids=["literal", "joined"])
@@ -68,7 +70,9 @@ def test_advantages_without_a_baseline_or_by_their_own_moments(spark):
 
 @pytest.mark.parametrize("shard_rows", [2048, 50], ids=["whole", "sharded"])
 def test_bootstrap_bands_hold_for_smooth_and_for_lopsided_groups(spark, shard_rows):
-    groups = {"smooth": np.random.default_rng(0).normal(size=400), "one outlier": [400.0] + [0.0] * 399, "flat": [0.1] * 3}
+    groups = {
+        "smooth": np.random.default_rng(0).normal(size=400), "one outlier": [400.0] + [0.0] * 399, "flat": [0.1] * 3
+    }
     rows = [{"name": name, "id": at, "x": x} for name, values in groups.items() for at, x in enumerate(values)]
     table = local_table(spark, rows, "name string, id int, x double")
     bands = bootstrap_means(table, ["name"], "id", "x", shard_rows=shard_rows)
