@@ -1 +1 @@
-"""Column-in, column-out expressions that run inside the JVM."""
+"""Column-in, column-out expressions. All but those of ``batched`` run inside the JVM."""

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.models.scoring import batch_function
+from lagline.functions.batched import batch_function
 
 # Directions of the scaled moment matrix below this are rounding noise from collinear inputs.
 RANK_TOLERANCE = 1e-11

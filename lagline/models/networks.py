@@ -32,13 +32,18 @@ class Network:
     def __init__(self, *layers: Callable):
         self.layers = layers
 
-    def initial_weights(self, seed: int) -> Weights:
-        """Zero biases, and weights that keep the signal's variance (He et al., 2015)."""
+    def initial_weights(self, seed: int, input_size: float = 1.0) -> Weights:
+        """Zero biases, and weights that keep the signal's variance (He et al., 2015).
+
+        The first layer also brings inputs whose root mean square is ``input_size`` to 1.
+        """
         rng, weights = np.random.default_rng(seed), {}
-        for layer, following in pairwise([*self.layers, None]):
+        for at, layer in enumerate(self.layers):
+            following = next((later for later in self.layers[at + 1 :] if later is not max_pool), None)
             for name, shape in getattr(layer, "shapes", {}).items():
                 gain = 0 if len(shape) == 1 else 2 if following is relu else 1
                 weights[name] = rng.normal(0, math.sqrt(gain / math.prod(shape[:-1])), shape).astype(np.float32)
+        weights["w1"] /= input_size
         return weights
 
     def forward(self, x: np.ndarray, run: Pass) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:

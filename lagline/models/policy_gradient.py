@@ -7,6 +7,7 @@ lost executor repeats one wave at most.
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +19,43 @@ from pyspark.sql.types import StructType
 from lagline.arrow import local_table, to_numpy
 from lagline.models.networks import Pass, Weights, dense_network, tanh
 from lagline.models.objectives import log_softmax, mean_squares
-from lagline.models.optimizers import GradientDescent, ModelState
-from lagline.operators.relational import union_all
+from lagline.models.optimizers import Adam, ModelState
 from lagline.operators.returns import ADVANTAGE_EPSILON, TARGET_EPSILON
 from lagline.session import shuffle_partitions
-from lagline.workspace import materialize
+from lagline.workspace import materialize, save_table, scratch_folder
 
 OBSERVATION_SIZE, ACTION_SIZE = 4, 2
 POLICY_NETWORK = dense_network([OBSERVATION_SIZE, 32, ACTION_SIZE], tanh)
 BASELINE_NETWORK = dense_network([OBSERVATION_SIZE, 32, 1], tanh)
 MODELS = BASELINE, DISCRETE, GAUSSIAN = "value_baseline", "policy_discrete", "policy_gaussian"
 
+# Where a task finds the parts of a step in its matrix of examples and returns.
+_OBSERVATION, _ACTION, _ACTION_VECTOR = slice(OBSERVATION_SIZE), OBSERVATION_SIZE, slice(OBSERVATION_SIZE + 1, -2)
+_REWARD_TO_GO, _EPISODE_RETURN = -2, -1
+
 LOSS_COLUMNS = ["run_id", "batch", "rows_used", "loss_before", "loss_after"]
-TENSOR_COLUMNS = ["run_id", "model_name", "train_step", "tensor", "shape", "weights"]
 _WAVE_SCHEMA = """run_id bigint, batch bigint, rows_used bigint, loss_before double, loss_after double,
     model_name string, train_step bigint, tensor string, shape array<int>, weights array<double>"""
 
 
+@dataclass(frozen=True)
+class Method:
+    """The variant of policy gradient.
+
+    Attributes:
+        reward_to_go: Credit a step with the rewards from it on, rather than with its whole episode's.
+        nn_baseline: Subtract a learnt value baseline.
+        normalize_advantages: Scale advantages by the batch's moments of the returns.
+    """
+
+    learning_rate: float = 0.005
+    reward_to_go: bool = True
+    nn_baseline: bool = True
+    normalize_advantages: bool = True
+
+
 def train_runs(
-    episodes: DataFrame, initial: Mapping[str, Weights], optimizer: GradientDescent, wave_batches: int = 512
+    episodes: DataFrame, initial: Mapping[str, Weights], method: Method = Method(), wave_batches: int = 512
 ) -> tuple[DataFrame, DataFrame]:
     """Train every run's own copies of the ``initial`` models. Returns the losses per batch and the final tensors.
 
@@ -44,31 +63,32 @@ def train_runs(
     ``reward_to_go`` and an ``example``: the observation, the discrete action or -1, and the continuous action.
     Steps that cannot be learnt from have a null example.
     """
-    schema = StructType.fromDDL(_WAVE_SCHEMA)
+    spark, schema = episodes.sparkSession, StructType.fromDDL(_WAVE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def train_wave(own: pa.Table, saved: pa.Table) -> pa.Table:
-        states = _restore(saved.to_pylist(), initial)
-        losses = list(_train_batches(own, states, optimizer, wave_batches)) if len(own) else []
-        run = {"run_id": (own if len(own) else saved)["run_id"][0].as_py()}
+        if not len(own):
+            return arrow_schema.empty_table()
+        run, states = {"run_id": own["run_id"][0].as_py()}, _restore(saved.to_pylist(), initial)
+        losses = list(_train_batches(own, states, method, wave_batches))
         return pa.Table.from_pylist([run | row for row in [*losses, *_tensor_rows(states)]], arrow_schema)
 
+    def by_run(rows: DataFrame):
+        return rows.repartition(shuffle_partitions(spark), "run_id").groupBy("run_id")
+
     spanned = f"sequence(batch div {wave_batches}, coalesce(elite_until, batch) div {wave_batches})"
     waves = materialize(episodes.selectExpr("*", f"explode({spanned}) AS wave"), partition_by=["wave"])
-    tensors = local_table(episodes.sparkSession, [], schema)
-    partitions, losses = shuffle_partitions(episodes.sparkSession), []
+    folder, result = scratch_folder(spark), local_table(spark, [], schema)
     for wave in range((waves.agg(F.max("wave")).first()[0] or 0) + 1):
-        sides = [
-            side.repartition(partitions, "run_id").groupBy("run_id")
-            for side in (waves.where(f"wave = {wave}"), tensors)
-        ]
-        result = materialize(sides[0].cogroup(sides[1]).applyInArrow(train_wave, schema))
-        losses.append(result.where("batch IS NOT NULL").select(*LOSS_COLUMNS))
-        tensors = result.where("batch IS NULL").select(*TENSOR_COLUMNS)
-    return union_all(losses), tensors.where("NOT contains(tensor, '/')")
+        paired = by_run(waves.where(f"wave = {wave}")).cogroup(by_run(result.where("batch IS NULL")))
+        result = save_table(paired.applyInArrow(train_wave, schema), f"{folder}/wave={wave}")
+    results = spark.read.schema(f"{_WAVE_SCHEMA}, wave bigint").parquet(folder)
+    newest = [F.max_by(name, "wave").alias(name) for name in ("train_step", "shape", "weights")]
+    tensors = results.where("NOT contains(tensor, '/')").groupBy("run_id", "model_name", "tensor").agg(*newest)
+    return results.where("batch IS NOT NULL").select(*LOSS_COLUMNS), tensors
 
 
-def _train_batches(episodes: pa.Table, states: dict[str, ModelState], optimizer: GradientDescent, wave_batches: int):
+def _train_batches(episodes: pa.Table, states: dict[str, ModelState], method: Method, wave_batches: int):
     episodes = episodes.sort_by("episode")
     examples, returns = (episodes[name].combine_chunks().flatten() for name in ("example", "reward_to_go"))
     if examples.null_count == len(examples):
@@ -82,19 +102,22 @@ def _train_batches(episodes: pa.Table, states: dict[str, ModelState], optimizer:
         chosen = [*np.flatnonzero(own == batch), *np.flatnonzero((own <= batch) & (batch <= until))]
         rows = np.concatenate([by_episode[episode] for episode in chosen])
         if len(rows):
-            yield {"batch": batch, "rows_used": len(rows), **_update(rows, states, optimizer)}
+            yield {"batch": batch, "rows_used": len(rows), **_update(rows, states, method)}
 
 
-def _update(rows: np.ndarray, states: dict[str, ModelState], optimizer: GradientDescent) -> dict[str, float]:
+def _update(rows: np.ndarray, states: dict[str, ModelState], method: Method) -> dict[str, float]:
     """One step for the baseline and one for the policies, with advantages from the baseline before its step."""
-    q, whole = rows[:, -2], rows[:, -1]
-    baseline, backward = BASELINE_NETWORK.forward(rows[:, :OBSERVATION_SIZE], Pass(states[BASELINE].weights))
-    raw_advantage = q - (baseline[:, 0] * q.std() + q.mean())
-    advantage = (raw_advantage - q.mean()) / (q.std() + ADVANTAGE_EPSILON)
-    target = (whole - whole.mean()) / (whole.std() + TARGET_EPSILON) * (whole.min() < whole.max())
-    optimizer.step(states[BASELINE], backward(mean_squares(baseline, target)[1]))
-
-    losses, discrete = {"loss_before": 0.0, "loss_after": 0.0}, rows[:, OBSERVATION_SIZE] >= 0
+    optimizer, whole = Adam(method.learning_rate), rows[:, _EPISODE_RETURN]
+    advantage = q = rows[:, _REWARD_TO_GO] if method.reward_to_go else whole
+    if method.nn_baseline:
+        baseline, backward = BASELINE_NETWORK.forward(rows[:, _OBSERVATION], Pass(states[BASELINE].weights))
+        advantage = q - (baseline[:, 0] * q.std() + q.mean())
+        target = (whole - whole.mean()) / (whole.std() + TARGET_EPSILON) * (whole.min() < whole.max())
+        optimizer.step(states[BASELINE], backward(mean_squares(baseline, target)[1]))
+    if method.normalize_advantages:
+        advantage = (advantage - q.mean()) / (q.std() + ADVANTAGE_EPSILON)
+
+    losses, discrete = {"loss_before": 0.0, "loss_after": 0.0}, rows[:, _ACTION] >= 0
     for name, part, chosen in ((DISCRETE, _categorical_loss, discrete), (GAUSSIAN, _gaussian_loss, ~discrete)):
         arguments = states[name].weights, rows[chosen], advantage[chosen, None] / len(rows)
         before, gradients = part(*arguments)
@@ -105,15 +128,15 @@ def _update(rows: np.ndarray, states: dict[str, ModelState], optimizer: Gradient
 
 
 def _categorical_loss(weights: Weights, rows: np.ndarray, share: np.ndarray):
-    logits, backward = POLICY_NETWORK.forward(rows[:, :OBSERVATION_SIZE], Pass(weights))
-    log_probabilities, taken = log_softmax(logits), np.eye(ACTION_SIZE)[rows[:, OBSERVATION_SIZE].astype(int)]
+    logits, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
+    log_probabilities, taken = log_softmax(logits), np.eye(ACTION_SIZE)[rows[:, _ACTION].astype(int)]
     return -(share * taken * log_probabilities).sum(), lambda: backward(share * (np.exp(log_probabilities) - taken))
 
 
 def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray):
-    means, backward = POLICY_NETWORK.forward(rows[:, :OBSERVATION_SIZE], Pass(weights))
+    means, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
     scale = weights["scale"]
-    z = (rows[:, OBSERVATION_SIZE + 1 :][:, :ACTION_SIZE] - means) / scale
+    z = (rows[:, _ACTION_VECTOR] - means) / scale
 
     def gradients() -> Weights:
         return {**backward(-share * z / scale), "scale": (share * (1 - z * z)).sum() / scale}

@@ -28,7 +28,7 @@ from lagline.models.networks import Weights
 from lagline.models.objectives import Objective
 from lagline.models.optimizers import GradientDescent, ModelState
 from lagline.sources.checkpoints import CheckpointStore
-from lagline.workspace import log, materialize
+from lagline.workspace import log, scratch_folder
 
 # No task, nor the application itself, receives more partial sums than fit in this many bytes.
 MERGE_BYTES = 256 * 2**20
@@ -67,10 +67,10 @@ class Schedule:
             1, math.ceil(batches / self.max_batches), *[count for count in even if count * self.min_batches <= batches]
         )
 
-    def plan(self, examples: "Examples") -> list[tuple[int, DataFrame]]:
+    def plan(self, examples: "Examples") -> list[tuple[int, int]]:
         """The epoch and the portion of every cycle."""
-        epochs = max(self.epochs, math.ceil(self.cycles / len(examples.portions))) if examples.count else 0
-        return [(epoch, portion) for epoch in range(epochs) for portion in examples.portions]
+        epochs = max(self.epochs, math.ceil(self.cycles / examples.portions)) if examples.count else 0
+        return list(itertools.product(range(epochs), range(examples.portions)))
 
 
 class Fit(NamedTuple):
@@ -81,22 +81,27 @@ class Fit(NamedTuple):
 
 
 class Examples:
-    """Training rows dealt at random into ``portions``, one per cycle, each with a shard for every core."""
+    """Training rows dealt at random into ``portions``, one per cycle, each with a shard for every core.
+
+    Without a schedule there is one portion, for full-batch descent.
+    """
 
     def __init__(self, rows: DataFrame, ids: Sequence[str], columns: Sequence[str], schedule: Schedule | None = None):
+        spark, settings = rows.sparkSession, schedule or Schedule(cycles=1, batch_size=1)
         self.count = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = min(max(self.count // (schedule or Schedule).min_shard_rows, 1), cores)
-        portions = schedule.portions(self.count / shards) if schedule else 1
+        shards = min(max(self.count // settings.min_shard_rows, 1), spark.sparkContext.defaultParallelism)
+        self.portions = schedule.portions(self.count / shards) if schedule else 1
+        self._reader, self._folder = spark.read.schema(rows.select(*columns).schema), f"{scratch_folder(spark)}/rows"
         dealt = (
-            rows.select(*columns, Draws((schedule or Schedule).seed, *ids).bits().alias("_lot"))
-            .repartition(portions * shards, "_lot")
-            .withColumn("_portion", F.spark_partition_id() % portions)
-            .sortWithinPartitions("_portion", "_lot")
+            rows.select(*columns, Draws(settings.seed, *ids).bits().alias("lot"))
+            .withColumn("portion", F.pmod("lot", F.lit(self.portions)))
+            .repartition(shards, "lot")
+            .sortWithinPartitions("portion", "lot")
         )
-        table = materialize(dealt, partition_by=["_portion"])
-        self.all = table.select(*columns)
-        self.portions = [table.where(f"_portion = {number}").select(*columns) for number in range(portions)]
+        dealt.write.partitionBy("portion").parquet(self._folder)
+
+    def portion(self, number: int) -> DataFrame:
+        return self._reader.parquet(f"{self._folder}/portion={number}")
 
 
 def sum_chunks(
@@ -148,8 +153,10 @@ def descend(
 
     Yields every optimizer's name, state and loss after 0, 1, ... ``updates`` updates.
     """
-    states = {name: ModelState(copy.deepcopy(weights)) for name in optimizers}
-    scale = 1 / max(examples.count, 1) if per_example else 1.0
+    if not examples.count:
+        return
+    rows, states = examples.portion(0), {name: ModelState(copy.deepcopy(weights)) for name in optimizers}
+    scale = 1 / examples.count if per_example else 1.0
 
     def measure(batch: list[np.ndarray]) -> Sums:
         sums = {}
@@ -158,8 +165,8 @@ def descend(
             sums |= {(name, tensor): gradient for tensor, gradient in gradients.items()}
         return sums
 
-    for done in range(updates + 1 if examples.count else 0):
-        sums = sum_chunks(examples.all, measure, len(states) * _size(weights))
+    for done in range(updates + 1):
+        sums = sum_chunks(rows, measure, len(states) * _size(weights))
         for name, optimizer in optimizers.items():
             yield name, states[name], scale * sums[name] + optimizer.penalty(states[name].weights)
             if done < updates:
@@ -210,7 +217,7 @@ def fit(
     state, done = (checkpoints and checkpoints.restore()) or (ModelState(weights), 0)
     cycles, history = schedule.plan(examples), []
     for cycle, (epoch, portion) in enumerate(cycles[done:], start=done + 1):
-        state, progress = train_cycle(portion, objective, state, optimizer, schedule)
+        state, progress = train_cycle(examples.portion(portion), objective, state, optimizer, schedule)
         history.append({"epoch": epoch, **progress})
         log.info("training: %s", history[-1])
         if checkpoints and (cycle % schedule.checkpoint_every == 0 or cycle == len(cycles)):

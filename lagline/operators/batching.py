@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.arrow import list_offsets
-from lagline.models.scoring import batch_function
+from lagline.functions.batched import batch_function
 from lagline.operators.episodes import RUN
 from lagline.operators.framing import gather_blocks
 from lagline.operators.ordering import fold_sections

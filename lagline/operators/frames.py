@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.batched import batch_function
 from lagline.functions.values import clip_reward, has_bytes
-from lagline.models.scoring import batch_function
 from lagline.operators.episodes import STEPS, label_lives
 from lagline.operators.ordering import Shift, number_rows
 from lagline.workspace import materialize
@@ -17,7 +17,7 @@ FRAME_SKIP = 4
 # Thousandths of red, green and blue in grey (ITU-R BT.601).
 LUMA = (299, 587, 114)
 # Up to this many blocks, of about 100 bytes each, are sent to the frames rather than the frames to them.
-MAX_BROADCAST_BLOCKS = 500_000
+MAX_BROADCAST_BLOCKS = 250_000
 
 
 @dataclass(frozen=True)

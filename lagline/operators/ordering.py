@@ -62,7 +62,7 @@ class Ordering:
 
 
 class Shift(NamedTuple):
-    """The value of ``column`` ``offset`` rows later; negative offsets look back and may ``wrap`` round."""
+    """The value of ``column`` ``offset`` rows later; negative offsets look back and may ``wrap`` to the end."""
 
     column: str
     offset: int

@@ -1,5 +1,7 @@
-"""Drawing training batches. Positions are drawn first and then joined to the rows, which are never sorted by lot
-once per batch. A seed always gives the same draws."""
+"""Drawing training batches. A seed always gives the same draws, however the rows are partitioned.
+
+Positions are drawn first and then joined to the rows, so a hundred batches cost one pass, not a hundred sorts.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.batched import batch_function
 from lagline.functions.draws import Draws
-from lagline.models.scoring import batch_function
 from lagline.operators.ordering import Ordering, number_rows
 
 
@@ -55,5 +57,5 @@ def epoch_batches(ids: DataFrame, epochs: int, batch_size: int, seed: int | None
 
 
 def _fetch(drawn: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spark does not see how much the draws were exploded, so the outer join keeps it from broadcasting them."""
-    return drawn.join(numbered.drop("length"), [*keys, "position"], "left")
+    """Neither exploded draws nor compressed rows are as small as Spark estimates, so neither may be broadcast."""
+    return drawn.hint("shuffle_hash").join(numbered.drop("length"), [*keys, "position"])

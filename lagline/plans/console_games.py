@@ -14,13 +14,13 @@ from lagline.functions.values import clip_reward, has_bytes
 from lagline.models.networks import Convolution, Dense, Network, dense_network, flatten, relu
 from lagline.models.optimizers import Adam, GradientDescent
 from lagline.models.q_learning import QNetwork, bellman_target
-from lagline.models.scoring import fill_cores
 from lagline.models.training import Schedule
 from lagline.operators.episodes import RECENT_GAMES, RUN, STEPS, best_mean, finished_games, label_lives, recent_mean
 from lagline.operators.frames import FRAME_SKIP, Memory, Screen, agent_steps, stack_frames, stacked_transitions
 from lagline.operators.ordering import Ordering, number_rows, running
 from lagline.operators.replay import REPLAY_CAPACITY, pair_with_next, retain_newest, transitions
 from lagline.operators.sampling import sample_distinct
+from lagline.session import fill_cores
 from lagline.sources.checkpoints import CheckpointStore, latest_weights, load_checkpoints
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
@@ -205,7 +205,7 @@ def q_learning_screen(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(rate_by_update(*SCREEN_LEARNING_RATE), clip_norm=10, epsilon=1e-4),
-    schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=24, max_batches=3000),
+    schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=16, max_batches=3000),
 ) -> DataFrame:
     """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them."""
     output = JobOutput(spark, output_dir, "q_learning_screen")

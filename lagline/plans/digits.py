@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from lagline.arrow import local_table
 from lagline.functions.arrays import argmax, one_hot, softmax
+from lagline.functions.batched import batch_function
 from lagline.functions.losses import accuracy, cross_entropy
 from lagline.functions.values import has_bytes
 from lagline.models.networks import Convolution, Dense, Mirror, Network, Weights, dropout, flatten, max_pool, relu
 from lagline.models.objectives import mean_cross_entropy, reconstruction, summed_cross_entropy, supervised
 from lagline.models.optimizers import Adam, GradientDescent
-from lagline.models.scoring import batch_function, fill_cores
 from lagline.models.training import Examples, Schedule, TrainingCheckpoints, descend, fit, sum_chunks
 from lagline.operators.ordering import Ordering, number_rows
 from lagline.operators.relational import union_all
 from lagline.operators.sampling import epoch_batches
+from lagline.session import fill_cores
 from lagline.sources.checkpoints import CheckpointStore, latest_weights, load_checkpoints
 from lagline.sources.idx import read_idx, write_idx
 from lagline.sources.tables import read_table
@@ -28,6 +29,8 @@ from lagline.workspace import JobOutput
 
 SIDE, CLASSES = 28, 10
 PIXELS = SIDE * SIDE
+# The root mean square of a typical digit's pixels, most of which are blank.
+PIXEL_SIZE = 0.3
 IS_LABELLED = f"label BETWEEN 0 AND {CLASSES - 1}"
 IMAGES_PER_CHUNK = 16
 CHECKPOINTS_PER_PASS = 32
@@ -181,12 +184,17 @@ def digit_cnn_small(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.01),
-    schedule: Schedule = Schedule(cycles=4, batch_size=8, min_batches=750),
+    schedule: Schedule = Schedule(cycles=4, batch_size=8, min_batches=400),
 ) -> DataFrame:
     """Fit three narrow convolutions and classify the test images. A rerun goes on from the latest checkpoint."""
     output = JobOutput(spark, output_dir, "digit_cnn_small")
     return _classify(
-        _whole_images(spark, data_dir), SMALL_CNN, SMALL_CNN.initial_weights(schedule.seed), optimizer, schedule, output
+        _whole_images(spark, data_dir),
+        SMALL_CNN,
+        SMALL_CNN.initial_weights(schedule.seed, PIXEL_SIZE),
+        optimizer,
+        schedule,
+        output,
     )
 
 
@@ -195,12 +203,17 @@ def digit_cnn_wide(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.001),
-    schedule: Schedule = Schedule(cycles=2, batch_size=4, min_batches=250, checkpoint_every=1),
+    schedule: Schedule = Schedule(cycles=4, batch_size=4, min_batches=100),
 ) -> DataFrame:
     """Fit two wide convolutions and a dense layer, and classify the test images. A rerun goes on likewise."""
     output = JobOutput(spark, output_dir, "digit_cnn_wide")
     return _classify(
-        _whole_images(spark, data_dir), WIDE_CNN, WIDE_CNN.initial_weights(schedule.seed), optimizer, schedule, output
+        _whole_images(spark, data_dir),
+        WIDE_CNN,
+        WIDE_CNN.initial_weights(schedule.seed, PIXEL_SIZE),
+        optimizer,
+        schedule,
+        output,
     )
 
 

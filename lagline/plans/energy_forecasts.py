@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.arrays import pad
+from lagline.functions.batched import batch_function
 from lagline.functions.calendar import CALENDAR_BLOCKS, calendar_slots
 from lagline.functions.losses import mean_squared_error, squared_distance
 from lagline.functions.values import is_finite
@@ -16,7 +17,6 @@ from lagline.models.networks import Dense, Network, Pass, Weights, dense_network
 from lagline.models.objectives import mean_squares, slice_by_slice, summed_squares, supervised
 from lagline.models.optimizers import Adagrad, Adam, GradientDescent
 from lagline.models.recurrent import Recurrent, lstm_cell, relu_cell
-from lagline.models.scoring import batch_function
 from lagline.models.training import Examples, Schedule, fit
 from lagline.operators.framing import assign_lanes, gather_blocks, gather_tail, sequence_chunks
 from lagline.operators.ordering import Shift, number_rows
@@ -195,7 +195,7 @@ def energy_lstm_delay_fit(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = Adagrad(0.3),
-    schedule: Schedule = Schedule(cycles=3, batch_size=32, min_batches=6, max_batches=64, min_shard_rows=64),
+    schedule: Schedule = Schedule(cycles=3, batch_size=32, min_batches=5, max_batches=64, min_shard_rows=64),
 ) -> DataFrame:
     """Fit a stacked, stateful LSTM to repeat each standardised value one step later, and run it on every lane."""
     output = JobOutput(spark, output_dir, "energy_lstm_delay_fit")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.bootstrap import bootstrap_means
-from lagline.operators.logs import parse_calls, parse_logs, tabulate_calls
+from lagline.operators.logs import LOG_COLUMNS, parse_calls, parse_logs, tabulate_calls
 from lagline.operators.ordering import Ordering, number_rows
 from lagline.sources.checkpoints import CheckpointStore
 from lagline.sources.run_folders import (
     CALLS_FILE,
-    LOG_COLUMNS,
     LOG_FILE,
     SETTINGS_FILE,
     parse_settings,

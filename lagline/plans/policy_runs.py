@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.arrays import is_finite_vector, length_mask, pad, softmax
+from lagline.functions.batched import batch_function
 from lagline.functions.draws import Draws, sample_categorical, sample_gaussian
 from lagline.functions.losses import categorical_neg_log_prob, gaussian_neg_log_prob, policy_loss
 from lagline.models.networks import Network, Weights
-from lagline.models.optimizers import Adam
 from lagline.models.policy_gradient import (
     ACTION_SIZE,
     BASELINE,
@@ -22,11 +22,12 @@ from lagline.models.policy_gradient import (
     MODELS,
     OBSERVATION_SIZE,
     POLICY_NETWORK,
+    Method,
     train_runs,
 )
-from lagline.models.scoring import batch_function
 from lagline.operators.batching import BATCH_STEPS, ELITE_EPISODES, pack_batches, rank_elites
 from lagline.operators.episodes import EPISODE_CAP, RUN, label_episodes, summarize_episodes
+from lagline.operators.logs import format_log
 from lagline.operators.ordering import Ordering, running
 from lagline.operators.relational import first_per_key
 from lagline.operators.returns import (
@@ -38,7 +39,7 @@ from lagline.operators.returns import (
     standardize_in_batch,
 )
 from lagline.sources.checkpoints import latest_weights
-from lagline.sources.run_folders import SETTINGS_FILE, format_log, parse_settings, write_run_logs
+from lagline.sources.run_folders import SETTINGS_FILE, parse_settings, write_run_logs
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
@@ -186,7 +187,7 @@ def policy_gradient_train(
     cap: int = EPISODE_CAP,
     budget: int = BATCH_STEPS,
     keep: int = ELITE_EPISODES,
-    learning_rate: float = 0.005,
+    method: Method = Method(),
     wave_batches: int = 512,
 ) -> DataFrame:
     """Train each run's own policy and baseline through its batches, replaying its elite episodes with each.
@@ -203,14 +204,12 @@ def policy_gradient_train(
     reigns = rank_elites(batched, keep).groupBy(*EPISODE).agg(F.max("batch").alias("elite_until"))
     training = episodes.select(*EPISODE, "batch", "n_steps", "example", "reward_to_go").join(reigns, EPISODE, "left")
     initial = dict(zip(MODELS, latest_weights(spark, data_dir, *MODELS)))
-    losses, tensors = train_runs(training, initial, Adam(learning_rate), wave_batches)
+    losses, tensors = train_runs(training, initial, method, wave_batches)
 
     output.save("weights", tensors)
     logged = losses.selectExpr("run_id", "batch AS iteration", "loss_before AS loss")
-    switches = dict.fromkeys(["reward_to_go", "nn_baseline", "normalize_advantages"], F.lit(True))
-    settings = _with_discount(_run_settings(steps, cap, budget), discounts).withColumns(
-        {"learning_rate": F.lit(learning_rate), "store_rewards": F.lit(keep > 0), **switches}
-    )
+    used = {name: F.lit(value) for name, value in {**vars(method), "store_rewards": keep > 0}.items()}
+    settings = _with_discount(_run_settings(steps, cap, budget), discounts).withColumns(used)
     _write_runs(_progress(batched).join(logged, ["run_id", "iteration"], "left"), settings, output)
     return losses
 

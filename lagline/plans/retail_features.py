@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,18 @@ from lagline.models.clustering import cluster_points
 from lagline.operators.binning import approximate_edges, quantile_bins, reproducible_mean
 from lagline.operators.encoding import fit_vocabularies, indicator_names, indicators, label_encode
 from lagline.operators.ordering import Ordering
-from lagline.operators.relational import feature_array, group_mean, join_back, new_keys, null_profile, union_all
+from lagline.operators.relational import (
+    distinct_keys,
+    feature_array,
+    first_per_key,
+    group_mean,
+    join_back,
+    new_keys,
+    null_profile,
+    union_all,
+)
 from lagline.operators.splits import in_month, split_by_date, split_by_month
+from lagline.session import run_together
 from lagline.sources.csv_files import check_header, read_csv
 from lagline.sources.tables import SCHEMAS, read_table
 from lagline.workspace import JobOutput, Storage, materialize
@@ -103,9 +114,7 @@ def prepare(tables: Mapping[str, DataFrame], season: Season = Season(), one_per_
     )
     if one_per_id:
         holidays = holidays.groupBy("sale_date").agg(F.min("transferred").alias("transferred"))
-    # Once their keys are known to be unique, Spark skips the dimensions in passes that use none of their columns.
-    items = label_encode(tables["catalog_items"]).dropDuplicates(["item_nbr"])
-    stores = label_encode(tables["store_sites"]).dropDuplicates(["store_nbr"])
+    items, stores = label_encode(tables["catalog_items"]), label_encode(tables["store_sites"])
     calendar = date_parts("sale_date")
     joined = (
         season.stack(tables)
@@ -132,9 +141,8 @@ def prepare(tables: Mapping[str, DataFrame], season: Season = Season(), one_per_
 
 def save_prepared(prepared: DataFrame, output: JobOutput) -> DataFrame:
     """Deliver ``prepared_train`` and ``prepared_test``, and return their rows as read back."""
-    return union_all(
-        output.save(f"prepared_{name}", prepared.where(F.col("dataset") == name)) for name in ("train", "test")
-    )
+    parts = {f"prepared_{name}": prepared.where(F.col("dataset") == name) for name in ("train", "test")}
+    return union_all(run_together(output.spark, [partial(output.save, *part) for part in parts.items()]))
 
 
 def load_prepared(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -166,7 +174,7 @@ def bin_pairs(rows: DataFrame, bins: int = SALES_BINS) -> DataFrame:
 
 
 def design_matrix(prepared: DataFrame, output: JobOutput, season: Season = Season()) -> DataFrame:
-    """Add ``features`` to prepared rows with unique ids, and deliver each store's ``feature_names``."""
+    """Add ``features`` to stored prepared rows with unique ids, and deliver each store's ``feature_names``."""
     rows = season.hold_out(prepared)
     names = F.concat(F.lit(list(NUMERIC_FEATURES)), indicator_names(INDICATOR_FEATURES))
     vocabularies = fit_vocabularies(rows, ["store_nbr"], INDICATOR_FEATURES)
@@ -193,7 +201,8 @@ def retail_design_matrix(
 ) -> DataFrame:
     """Each store's model inputs and labels, in one layout for its train, holdout and test rows."""
     output = JobOutput(spark, output_dir, "retail_design_matrix")
-    matrix = design_matrix(prepare(read_retail(spark, data_dir), season, one_per_id=True), output, season)
+    prepared = materialize(prepare(read_retail(spark, data_dir), season, one_per_id=True))
+    matrix = design_matrix(prepared, output, season)
     return matrix.select("dataset", "id", "store_nbr", F.col("unit_sales").alias("label"), "features")
 
 
@@ -236,6 +245,14 @@ def cold_start_bins(
     )
 
 
+def unseen_items(spark: SparkSession, data_dir: str, season: Season = Season()) -> DataFrame:
+    """The requested items that no store has training sales for, each with its first request and its category."""
+    tables = read_retail(spark, data_dir, (*FACT_TABLES, "catalog_items"))
+    first_requests = first_per_key(tables["forecast_requests"].drop("onpromotion"), ["item_nbr"], ["sale_date", "id"])
+    sold = distinct_keys(season.training_sales(tables["daily_sales"]), ["item_nbr"])
+    return first_requests.join(sold, "item_nbr", "left_anti").join(tables["catalog_items"], "item_nbr", "left")
+
+
 def item_weekday_mean_encoding(spark: SparkSession, data_dir: str, season: Season = Season()) -> DataFrame:
     """Every train, holdout and test row with its item's mean training sales on that weekday."""
     rows = _weekday_rows(spark, data_dir, season)

@@ -1,10 +1,10 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs (any other works too), and ways to keep its cores busy."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,3 +34,9 @@ def run_together(spark: SparkSession, work: Sequence[Callable], at_once: int = 8
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(function)) for function in work]
     return [call.result() for call in started]
+
+
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of a few large row groups over all cores. A scan that already fills them is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

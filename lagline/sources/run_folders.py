@@ -24,21 +24,6 @@ SETTINGS = {
     **dict.fromkeys(["reward_to_go", "animate", "normalize_advantages", "nn_baseline", "store_rewards"], pa.bool_()),
 }
 
-# The headers of a progress log, with the name and type of the column that each becomes.
-LOG_COLUMNS = {
-    "Time": ("elapsed", "double"),
-    "Iteration": ("iteration", "bigint"),
-    "Loss": ("loss", "double"),
-    "AverageReturn": ("average_return", "double"),
-    "StdReturn": ("std_return", "double"),
-    "MaxReturn": ("max_return", "double"),
-    "MinReturn": ("min_return", "double"),
-    "EpLenMean": ("ep_len_mean", "double"),
-    "EpLenStd": ("ep_len_std", "double"),
-    "TimestepsThisBatch": ("timesteps_this_batch", "bigint"),
-    "TimestepsSoFar": ("timesteps_so_far", "bigint"),
-}
-
 
 def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequence[str] | None = None) -> DataFrame:
     """The logs and settings at any depth under ``roots``.
@@ -98,18 +83,6 @@ def write_run_logs(lines: DataFrame, root: str, settings: DataFrame | None = Non
     return write_named_files(union_all(pieces), root)
 
 
-def format_log(progress: DataFrame) -> DataFrame:
-    """``header`` and ``log_line`` from those ``LOG_COLUMNS`` that ``progress`` has."""
-    present = {header: name for header, (name, _) in LOG_COLUMNS.items() if name in progress.columns}
-    cells = ", ".join(f"coalesce(string({name}), '')" for name in present.values())
-    return progress.select(
-        "run_id",
-        "iteration",
-        F.lit("\t".join(present)).alias("header"),
-        F.expr(rf"concat_ws('\t', {cells}) AS log_line"),
-    )
-
-
 def parse_settings(content: str, wanted: Sequence[str] = tuple(SETTINGS)) -> Column:
     """A struct of ``valid``, whether the text is one JSON object, and each wanted setting that has its type.
 

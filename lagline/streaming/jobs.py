@@ -36,7 +36,7 @@ from lagline.plans.energy_series import LAGS, READINGS, energy_values
 from lagline.plans.policy_runs import STEP, has_observation, network_output
 from lagline.plans.retail_features import PAIR, Season
 from lagline.streaming.tables import ArrivalLog, KeyedTable
-from lagline.workspace import log, materialize
+from lagline.workspace import log, materialize, scratch_scope
 
 _OUTCOME = "action int, reward double, done boolean"
 
@@ -53,13 +53,17 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, from wherever an earlier run in the same folder stopped."""
         writer = self.feed.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.update).start()
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._update_and_tidy).start()
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
         return self.table.read()
 
+    def _update_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.feed.sparkSession):
+            self.update(rows, batch)
+
 
 def stream_item_means(sales: DataFrame, folder: str, season: Season = Season()) -> LiveTable:
     """The number, mean and last date of each store's and item's season sales."""

@@ -7,12 +7,16 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("lagline")
 
+# The thread-local Spark property that names the folder of the current scratch scope.
+_SCOPE = "lagline.scratchScope"
+
 
 class Storage:
     """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
@@ -39,11 +43,17 @@ class Storage:
         finally:
             stream.close()
 
-    def scratch(self, parent: str) -> str:
-        """Make a new folder under ``parent`` that is removed when the application ends."""
-        path = self.make_folder(f"{parent}/scratch-{uuid.uuid4().hex}")
-        self._files.deleteOnExit(self._path(path))
-        return path
+    def make_scratch(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """A new folder under ``parent``, and a function that removes it before the application's end does."""
+        folder = self.make_folder(f"{parent}/scratch-{uuid.uuid4().hex}")
+        made = self._path(folder)
+        self._files.deleteOnExit(made)
+
+        def remove() -> None:
+            self._files.delete(made, True)
+            self._files.cancelDeleteOnExit(made)
+
+        return folder, remove
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +70,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return Storage(spark, scope).make_folder(f"{scope}/{uuid.uuid4().hex}")
     parent = shared_folder(spark)
-    return Storage(spark, parent).scratch(parent)
+    return Storage(spark, parent).make_scratch(parent)[0]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that a long-lived application stays tidy."""
+    context, parent = spark.sparkContext, shared_folder(spark)
+    outer, (folder, remove) = context.getLocalProperty(_SCOPE), Storage(spark, parent).make_scratch(parent)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        remove()
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lagline.sources.run_folders import LOG_COLUMNS
+from lagline.operators.logs import LOG_COLUMNS
 from lagline.sources.tables import SCHEMAS
 
 ARROW_TYPES = {

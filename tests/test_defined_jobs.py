@@ -18,6 +18,7 @@ JOBS = [
     retail_features.retail_design_matrix,
     retail_features.item_sales_bins,
     retail_features.cold_start_bins,
+    retail_features.unseen_items,
     retail_features.item_weekday_mean_encoding,
     retail_features.sales_time_splits,
     retail_features.sales_null_profile,

@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from lagline.operators.logs import LOG_COLUMNS
 from lagline.plans import experiments
-from lagline.sources.run_folders import LOG_COLUMNS, write_run_folders
+from lagline.sources.run_folders import write_run_folders
 from lagline.sources.tables import read_table
 from tests.support import assert_same, defined_rows, rows_of, sequences, table_rows
 

@@ -39,13 +39,13 @@ def table(spark, series):
 
 
 def test_positions_and_shifts_cross_span_seams(table, series):
-    shifts = {"far_back": Shift("x", -9), "ahead": Shift("x", 6), "round": Shift("x", -5, wrap=True)}
+    shifts = {"far_back": Shift("x", -9), "ahead": Shift("x", 6), "rotated": Shift("x", -5, wrap=True)}
     expected = []
     for rows in series.values():
         x = [row["x"] for row in rows]
         for at, row in enumerate(rows):
             shifted = {
-                "far_back": ([None] * 9 + x)[at], "ahead": (x + [None] * 6)[at + 6], "round": x[(at - 5) % len(x)]
+                "far_back": ([None] * 9 + x)[at], "ahead": (x + [None] * 6)[at + 6], "rotated": x[(at - 5) % len(x)]
             }
             expected.append(row | shifted | {"position": at, "length": len(rows)})
     assert_same(number_rows(table, BY_TIME, shifts), expected)
