@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lagline.operators.ordering import Ordering, Shift, cut_spans, number_rows, running, segment
 
-RUN = ["run_id"]
+RUN, STEP, EPISODE = ["run_id"], ["run_id", "step"], ["run_id", "episode"]
 STEPS = Ordering(("run_id",), ("step",))
 GAMES = Ordering(("run_id",), ("game",), has_copies=False)
 EPISODE_CAP = 200
@@ -77,7 +77,7 @@ def finished_games(steps: DataFrame) -> DataFrame:
 
 
 def recent_mean(games: DataFrame, window: int = RECENT_GAMES) -> DataFrame:
-    """Add ``mean_return`` over each game and the ``window - 1`` before it.
+    """Add the ``recent_returns`` of each game and the ``window - 1`` before it, and their ``mean_return``.
 
     Games are windowed in blocks, and the last few of each block are lent to the next.
     """
@@ -85,7 +85,11 @@ def recent_mean(games: DataFrame, window: int = RECENT_GAMES) -> DataFrame:
     frame = f"PARTITION BY run_id, _block ORDER BY game ROWS {window - 1} PRECEDING"
     return (
         games.selectExpr("*", f"explode(sequence(game div {size}, (game + {window - 1}) div {size})) AS _block")
-        .selectExpr("*", f"avg(game_return) OVER ({frame}) AS mean_return")
+        .selectExpr(
+            "*",
+            f"collect_list(game_return) OVER ({frame}) AS recent_returns",
+            f"avg(game_return) OVER ({frame}) AS mean_return",
+        )
         .where(f"_block = game div {size}")
         .drop("_block")
     )

@@ -7,7 +7,7 @@ join brings that back to the rows, which stay where they are. All other sequence
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from typing import NamedTuple
@@ -52,13 +52,14 @@ class Ordering:
     has_copies: bool = True
     span_rows: int = 8192
 
-    def inside(self, frame: str = "") -> str:
-        """The SQL window over the rows of one span."""
-        return f"OVER (PARTITION BY {_listed([*self.keys, SPAN, IS_CUT])} ORDER BY {_listed(self.order)} {frame})"
+    def window(self, spanned: DataFrame) -> str:
+        """The SQL window definition over the rows of one span."""
+        span = [SPAN, IS_CUT] if _has_cuts(spanned) else []
+        return f"PARTITION BY {_listed([*self.keys, *span])} ORDER BY {_listed(self.order)}"
 
-    def across(self, frame: str) -> str:
-        """The SQL window over the span summaries of one sequence."""
-        return f"OVER (PARTITION BY {_listed(self.keys)} ORDER BY {SPAN} {frame})"
+    def span_window(self) -> str:
+        """The SQL window definition over the span summaries of one sequence."""
+        return f"PARTITION BY {_listed(self.keys)} ORDER BY {SPAN}"
 
 
 class Shift(NamedTuple):
@@ -77,24 +78,20 @@ def cut_spans(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """
     if SPAN in rows.columns:
         return rows
-    identity = [*ordering.keys, *ordering.order]
+    identity, partitions = [*ordering.keys, *ordering.order], shuffle_partitions(rows.sparkSession)
     drawn = Counter(_sample_rows(rows.select(*identity), ordering.span_rows))
     if max(drawn.values(), default=0) >= HEAVY_DRAWS:
         # No cut can divide the copies of one row, so frequent ones are merged before they meet in a span.
         rows = rows.dropDuplicates(identity)
-    width, by_key = len(ordering.keys), defaultdict(list)
-    for row in drawn:
-        if None not in row:
-            by_key[row[:width]].append(row[width:])
-    partitions = shuffle_partitions(rows.sparkSession)
-    if cuts := {key: places for key, places in by_key.items() if len(places) >= HEAVY_DRAWS}:
-        spread = _locate_among_cuts(rows, ordering, cuts).repartition(partitions, *ordering.keys, SPAN)
+    if cuts := _choose_cuts(drawn, len(ordering.keys)):
+        spanned = _locate_among_cuts(rows, ordering, cuts).repartition(partitions, *ordering.keys, SPAN)
     else:
-        spread = rows.selectExpr("*", f"0 AS {SPAN}", f"false AS {IS_CUT}").repartition(partitions, *ordering.keys)
+        spanned = rows.selectExpr("*", f"0 AS {SPAN}").repartition(partitions, *ordering.keys)
     if not ordering.has_copies:
-        return spread
-    is_original = f"rank() {ordering.inside()} = row_number() {ordering.inside()} AS _is_original"
-    return spread.selectExpr("*", is_original).where("_is_original").drop("_is_original")
+        return spanned
+    inside = ordering.window(spanned)
+    marked = spanned.selectExpr("*", f"rank() OVER ({inside}) < row_number() OVER ({inside}) AS _is_copy")
+    return marked.where("NOT _is_copy").drop("_is_copy")
 
 
 def number_rows(rows: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift] | None = None) -> DataFrame:
@@ -102,28 +99,37 @@ def number_rows(rows: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]
 
     A shift that reaches beyond the sequence is null.
     """
-    shifts = shifts or {}
-    spanned = cut_spans(rows, ordering)
-    spans = _span_surroundings(spanned, ordering, shifts) if shifts else _summarize(spanned, ordering, "count(*) _size")
-    spans = spans.selectExpr(
-        "*", f"sum(_size) {ordering.across(_EARLIER)} AS _offset", f"sum(_size) {ordering.across(_ALL)} AS _length"
-    )
-    located = spanned.selectExpr(
+    shifts, spanned = shifts or {}, cut_spans(rows, ordering)
+    inside, across = ordering.window(spanned), ordering.span_window()
+    numbered = spanned.selectExpr(
         "*",
-        f"row_number() {ordering.inside()} - 1 AS _index",
-        f"count(*) {ordering.inside(_ALL)} AS _rows",
-        *[f"{_nearby(shift.column, shift.offset, ordering)} AS `{name}`" for name, shift in shifts.items()],
+        f"row_number() OVER ({inside}) - 1L AS position",
+        f"count(*) OVER ({inside} {_ALL}) AS length",
+        *[f"{_nearby(shift.column, shift.offset, inside)} AS {name}" for name, shift in shifts.items()],
     )
-    for name, shift in shifts.items():
-        if shift.wrap:
-            recent = ", ".join(_nearby(shift.column, offset, ordering) for offset in range(shift.offset + 1, 1))
-            located = located.withColumn("_recent", F.expr(f"array({recent})"))
-            located = located.selectExpr("*", f"last(_recent) {ordering.inside(_ALL)} AS `_last_{name}`")
-    placed = _rejoin(located, spans, ordering).selectExpr(
-        "*", "coalesce(_offset, 0) + _index AS position", "coalesce(_length, _rows) AS length"
-    )
-    shifted = [_shifted_value(name, shift) for name, shift in shifts.items()]
-    return placed.selectExpr(*map(_quoted, rows.columns), "position", "length", *shifted)
+    wrapping = {name: shift for name, shift in shifts.items() if shift.wrap}
+    for name, shift in wrapping.items():
+        recent = ", ".join(_nearby(shift.column, offset, inside) for offset in range(shift.offset + 1, 1))
+        numbered = numbered.withColumn(f"_end_{name}", F.expr(f"array({recent})"))
+        numbered = numbered.withColumn(f"_end_{name}", F.expr(f"last(_end_{name}) OVER ({inside} {_ALL})"))
+
+    if _has_cuts(spanned):
+        spans = _surroundings(spanned, ordering, shifts) if shifts else _summarize(spanned, ordering, "count(*) _size")
+        spans = spans.selectExpr(
+            "*", f"sum(_size) OVER ({across} {_EARLIER}) AS _offset", f"sum(_size) OVER ({across} {_ALL}) AS _total"
+        )
+        corrected = {"position": "position + coalesce(_offset, 0)", "length": "coalesce(_total, length)"}
+        corrected |= {name: _across_cuts(name, shift) for name, shift in shifts.items()}
+        corrected |= {
+            f"_end_{name}": f"coalesce(_end.`{shift.column}`, _end_{name})" for name, shift in wrapping.items()
+        }
+        numbered = _correct(numbered, spans, ordering, corrected)
+
+    for name, shift in wrapping.items():
+        at = f"position + {shift.offset}"
+        from_end = f"element_at(_end_{name}, int(pmod({at}, length) - length))"
+        numbered = numbered.withColumn(name, F.expr(f"if({at} < 0, {from_end}, {name})"))
+    return numbered.select(*map(_quoted, rows.columns), "position", "length", *shifts)
 
 
 def running(
@@ -133,66 +139,60 @@ def running(
     maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running sums and maxima, up to and including each row, of the given SQL expressions."""
-    sums, maxima = sums or {}, maxima or {}
-    totals = {name: f"sum({value})" for name, value in sums.items()}
-    totals |= {name: f"max({value})" for name, value in maxima.items()}
+    totals = {name: ("sum", value) for name, value in (sums or {}).items()}
+    totals |= {name: ("max", value) for name, value in (maxima or {}).items()}
     spanned = cut_spans(rows, ordering)
-    carried = _summarize(spanned, ordering, *[f"{total} AS {name}" for name, total in totals.items()]).selectExpr(
-        *ordering.keys,
-        SPAN,
-        *[f"sum({name}) {ordering.across(_EARLIER)} AS _before_{name}" for name in sums],
-        *[f"max({name}) {ordering.across(_EARLIER)} AS _before_{name}" for name in maxima],
-    )
-    inside = [f"{total} {ordering.inside(_SO_FAR)} AS {name}" for name, total in totals.items()]
-    return _rejoin(spanned.selectExpr("*", *inside), carried, ordering).selectExpr(
-        *map(_quoted, rows.columns),
-        *[f"coalesce(_before_{name} + {name}, _before_{name}, {name}) AS {name}" for name in sums],
-        *[f"greatest(_before_{name}, {name}) AS {name}" for name in maxima],
-    )
+    so_far, earlier = f"OVER ({ordering.window(spanned)} {_SO_FAR})", f"OVER ({ordering.span_window()} {_EARLIER})"
+    totalled = spanned.selectExpr("*", *[f"{how}({value}) {so_far} AS {name}" for name, (how, value) in totals.items()])
+    if _has_cuts(spanned):
+        spans = _summarize(spanned, ordering, *[f"{how}({value}) AS _{name}" for name, (how, value) in totals.items()])
+        carried = [f"{how}(_{name}) {earlier} AS _before_{name}" for name, (how, _) in totals.items()]
+        merge = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+        corrected = {name: merge[how].format(name, f"_before_{name}") for name, (how, _) in totals.items()}
+        totalled = _correct(totalled, spans.selectExpr("*", *carried), ordering, corrected)
+    return totalled.select(*map(_quoted, rows.columns), *totals)
 
 
 def segment(rows: DataFrame, ordering: Ordering, ends: Column, cap: int | None = None) -> DataFrame:
     """Cut sequences after every row where ``ends`` holds, and after ``cap`` rows without one.
 
     Adds ``segment``, counted from 0 per sequence, and ``t``, counted from 0 per segment. A stretch of n rows
-    up to an end holds ceil(n / cap) segments, so nothing has to be counted off row by row. Only a span's first
+    up to an end closes ceil(n / cap) segments, so nothing has to be counted off row by row. Only a span's first
     stretch depends on earlier spans, through the rows that they left ``_open``.
     """
-    cap = cap or _NO_CAP
-    earlier_rows, earlier_spans = ordering.inside(_EARLIER), ordering.across(_EARLIER)
-    located = (
-        cut_spans(rows, ordering)
-        .select("*", ends.alias("_ends"), F.expr(f"row_number() {ordering.inside()} - 1 AS _index"))
-        .selectExpr(
-            "*",
-            f"min(if(_ends, _index, NULL)) {earlier_rows} AS _first_end",
-            f"_index - 1 - max(if(_ends, _index, NULL)) {earlier_rows} AS _since_end",
-        )
+    cap, spanned = cap or _NO_CAP, cut_spans(rows, ordering)
+    inside = ordering.window(spanned)
+    earlier_rows, earlier_spans = f"OVER ({inside} {_EARLIER})", f"OVER ({ordering.span_window()} {_EARLIER})"
+    end_index = "if(_ends, _index, NULL)"
+    first_closes, later_closes = f"(_open + _first_end) div {cap} + 1", f"if(_ends, _since_end div {cap} + 1, 0)"
+    located = spanned.select(
+        "*", ends.alias("_ends"), F.expr(f"row_number() OVER ({inside}) - 1 AS _index")
+    ).selectExpr(
+        "*",
+        f"min({end_index}) {earlier_rows} AS _first_end",
+        f"_index - 1 - max({end_index}) {earlier_rows} AS _since_end",
     )
-    closes, first_closes = f"if(_ends, _since_end div {cap} + 1, NULL)", f"(_open + _first_end) div {cap} + 1"
-    spans = (
-        _summarize(
-            located,
-            ordering,
-            "count(*) AS _size",
-            "min(if(_ends, _index, NULL)) AS _first_end",
-            "max(if(_ends, _index, NULL)) AS _last_end",
-            f"coalesce(sum({closes}), 0) AS _closes",
-        )
-        .selectExpr("*", f"coalesce(sum(_size) {earlier_spans}, 0) AS _offset")
-        .selectExpr("*", f"_offset - coalesce(max(_offset + _last_end + 1) {earlier_spans}, 0) AS _open")
-        .selectExpr(*ordering.keys, SPAN, "_open", f"sum({first_closes} + _closes) {earlier_spans} AS _closed")
+    counted = located.selectExpr(
+        "*", f"coalesce(sum({later_closes}) {earlier_rows}, 0) _closes", "0L _open", "0L _closed"
     )
-    counted = located.selectExpr("*", f"coalesce(sum({closes}) {earlier_rows}, 0) AS _closes")
-    stretch = "coalesce(_since_end, _open + _index)"
-    return (
-        _rejoin(counted, spans, ordering)
-        .fillna({"_open": 0, "_closed": 0})
-        .selectExpr(
-            *map(_quoted, rows.columns),
-            f"_closed + coalesce({first_closes} + _closes, 0) + {stretch} div {cap} AS segment",
-            f"{stretch} % {cap} AS t",
+
+    if _has_cuts(spanned):
+        extent = ["count(*) AS _size", f"min({end_index}) AS _first_end", f"max({end_index}) AS _last_end"]
+        spans = (
+            _summarize(located, ordering, *extent, f"coalesce(sum({later_closes}), 0) AS _closes")
+            .selectExpr("*", f"coalesce(sum(_size) {earlier_spans}, 0) AS _offset")
+            .selectExpr("*", f"_offset - coalesce(max(_offset + _last_end + 1) {earlier_spans}, 0) AS _open")
+            .selectExpr(*ordering.keys, SPAN, "_open _rows", f"sum({first_closes} + _closes) {earlier_spans} _segments")
+        )
+        counted = _correct(
+            counted, spans, ordering, {"_open": "coalesce(_rows, 0)", "_closed": "coalesce(_segments, 0)"}
         )
+
+    in_stretch = "coalesce(_since_end, _open + _index)"
+    return counted.selectExpr(
+        *map(_quoted, rows.columns),
+        f"_closed + coalesce({first_closes} + _closes, 0) + {in_stretch} div {cap} AS segment",
+        f"{in_stretch} % {cap} AS t",
     )
 
 
@@ -235,13 +235,19 @@ def _listed(names: Sequence[str]) -> str:
     return ", ".join(map(_quoted, names))
 
 
+def _has_cuts(spanned: DataFrame) -> bool:
+    return IS_CUT in spanned.columns
+
+
 def _summarize(spanned: DataFrame, ordering: Ordering, *aggregates: str) -> DataFrame:
     """One row per span of the sequences that were cut, so never many more than were sampled."""
     return spanned.where(IS_CUT).groupBy(*ordering.keys, SPAN).agg(*map(F.expr, aggregates))
 
 
-def _rejoin(rows: DataFrame, spans: DataFrame, ordering: Ordering) -> DataFrame:
-    return rows.join(spans, [*ordering.keys, SPAN], "left")
+def _correct(rows: DataFrame, spans: DataFrame, ordering: Ordering, corrected: Mapping[str, str]) -> DataFrame:
+    """Replace columns that hold within a span by SQL expressions that also use its summary."""
+    joined = rows.join(spans, [*ordering.keys, SPAN], "left")
+    return joined.withColumns({name: F.expr(value) for name, value in corrected.items()})
 
 
 def _sample_rows(identities: DataFrame, span_rows: int) -> list[tuple]:
@@ -255,6 +261,14 @@ def _sample_rows(identities: DataFrame, span_rows: int) -> list[tuple]:
     return list(zip(*sample.to_pydict().values()))
 
 
+def _choose_cuts(drawn: Iterable[tuple], key_columns: int) -> dict[tuple, list[tuple]]:
+    """The sampled places of each key that was drawn often."""
+    places = defaultdict(list)
+    for row in drawn:
+        places[row[:key_columns]].append(row[key_columns:])
+    return {key: found for key, found in places.items() if len(found) >= HEAVY_DRAWS}
+
+
 def _locate_among_cuts(rows: DataFrame, ordering: Ordering, cuts: Mapping[tuple, list[tuple]]) -> DataFrame:
     """A row's span is the number of its key's cuts at or before it, found by binary search."""
     place = rows.select(*ordering.order).schema
@@ -269,42 +283,37 @@ def _locate_among_cuts(rows: DataFrame, ordering: Ordering, cuts: Mapping[tuple,
     return located.selectExpr("*", f"coalesce(if({IS_CUT}, {search}, NULL), 0) AS {SPAN}").drop("_cuts")
 
 
-def _nearby(column: str, offset: int, ordering: Ordering) -> str:
-    return f"{'lead' if offset > 0 else 'lag'}(`{column}`, {abs(offset)}) {ordering.inside()}"
+def _nearby(column: str, offset: int, window: str) -> str:
+    return f"{'lead' if offset > 0 else 'lag'}(`{column}`, {abs(offset)}) OVER ({window})"
 
 
-def _span_surroundings(spanned: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]) -> DataFrame:
-    """Per span: its size, the rows just ``_before`` and ``_after`` it, and the ``_last`` of its sequence."""
+def _surroundings(spanned: DataFrame, ordering: Ordering, shifts: Mapping[str, Shift]) -> DataFrame:
+    """Per span: its size, the rows just ``_before`` and ``_after`` it, and those at the ``_end`` of its sequence."""
+    inside, across = ordering.window(spanned), ordering.span_window()
     behind = max(1, *[-shift.offset for shift in shifts.values()])
     ahead = max(1, *[shift.offset for shift in shifts.values()])
     values = f"struct(_index, {_listed(sorted({shift.column for shift in shifts.values()}))})"
-    edges = spanned.selectExpr(
-        "*",
-        f"row_number() {ordering.inside()} - 1 AS _index",
-        f"lead(false, {behind}, true) {ordering.inside()} AS _near_end",
-    ).where(f"_near_end OR _index < {ahead}")
+    located = spanned.selectExpr(
+        "*", f"row_number() OVER ({inside}) - 1 AS _index", f"lead(false, {behind}, true) OVER ({inside}) AS _near_end"
+    )
     spans = _summarize(
-        edges,
+        located.where(f"_near_end OR _index < {ahead}"),
         ordering,
         "max(_index) + 1 AS _size",
         f"sort_array(collect_list(if(_index < {ahead}, {values}, NULL))) AS _head",
         f"sort_array(collect_list(if(_near_end, {values}, NULL))) AS _tail",
     )
-    earlier = ordering.across(f"ROWS BETWEEN {behind} PRECEDING AND 1 PRECEDING")
-    later = ordering.across(f"ROWS BETWEEN 1 FOLLOWING AND {ahead} FOLLOWING")
-    return spans.selectExpr(
-        "*", f"flatten(collect_list(_tail) {earlier}) AS _before", f"flatten(collect_list(_head) {later}) AS _after"
-    ).selectExpr("*", f"last(concat(_before, _tail)) {ordering.across(_ALL)} AS _last")
-
-
-def _shifted_value(name: str, shift: Shift) -> str:
-    """SQL that takes a shifted value from inside the span if it lies there, else from the surroundings."""
-    at, column = f"_index + {shift.offset}", _quoted(shift.column)
-    if shift.offset >= 0:
-        return f"if({at} >= _size, get(_after, {at} - _size).{column}, `{name}`) AS `{name}`"
-    value = f"if({at} < 0, try_element_at(_before, {at}).{column}, `{name}`)"
-    if shift.wrap:
-        from_end = f"int(pmod(position + {shift.offset}, length) - length)"
-        wrapped = f"element_at(coalesce(_last.{column}, `_last_{name}`), {from_end})"
-        value = f"if(position + {shift.offset} < 0, {wrapped}, {value})"
-    return f"{value} AS `{name}`"
+    surrounded = spans.selectExpr(
+        "*",
+        f"flatten(collect_list(_tail) OVER ({across} ROWS BETWEEN {behind} PRECEDING AND 1 PRECEDING)) AS _before",
+        f"flatten(collect_list(_head) OVER ({across} ROWS BETWEEN 1 FOLLOWING AND {ahead} FOLLOWING)) AS _after",
+    )
+    return surrounded.selectExpr("*", f"last(concat(_before, _tail)) OVER ({across} {_ALL}) AS _end")
+
+
+def _across_cuts(name: str, shift: Shift) -> str:
+    """SQL that keeps a shifted value that lies inside the span, and takes any other from its surroundings."""
+    at = f"position + {shift.offset}"
+    if shift.offset < 0:
+        return f"if({at} < 0, try_element_at(_before, int({at})).`{shift.column}`, {name})"
+    return f"if({at} >= _size, get(_after, int({at} - _size)).`{shift.column}`, {name})"

@@ -15,7 +15,16 @@ from lagline.models.networks import Convolution, Dense, Network, dense_network,
 from lagline.models.optimizers import Adam, GradientDescent
 from lagline.models.q_learning import QNetwork, bellman_target
 from lagline.models.training import Schedule
-from lagline.operators.episodes import RECENT_GAMES, RUN, STEPS, best_mean, finished_games, label_lives, recent_mean
+from lagline.operators.episodes import (
+    RECENT_GAMES,
+    RUN,
+    STEP,
+    STEPS,
+    best_mean,
+    finished_games,
+    label_lives,
+    recent_mean,
+)
 from lagline.operators.frames import FRAME_SKIP, Memory, Screen, agent_steps, stack_frames, stacked_transitions
 from lagline.operators.ordering import Ordering, number_rows, running
 from lagline.operators.replay import REPLAY_CAPACITY, pair_with_next, retain_newest, transitions
@@ -25,7 +34,6 @@ from lagline.sources.checkpoints import CheckpointStore, latest_weights, load_ch
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
-STEP = ["run_id", "step"]
 ACTIONS = 6
 BATCH_SIZE = 32
 SCREEN_HISTORY = 2
@@ -109,7 +117,8 @@ def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_game_reward(spark: SparkSession, data_dir: str, window: int = RECENT_GAMES) -> DataFrame:
     """After every finished game, the run's mean raw return over its recent games and the best such mean."""
-    return best_mean(materialize(recent_mean(finished_games(_steps(spark, data_dir)), window)), window)
+    averaged = recent_mean(finished_games(_steps(spark, data_dir)), window)
+    return best_mean(materialize(averaged.drop("recent_returns")), window)
 
 
 def replay_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from lagline.models.policy_gradient import (
     train_runs,
 )
 from lagline.operators.batching import BATCH_STEPS, ELITE_EPISODES, pack_batches, rank_elites
-from lagline.operators.episodes import EPISODE_CAP, RUN, label_episodes, summarize_episodes
+from lagline.operators.episodes import EPISODE, EPISODE_CAP, RUN, STEP, label_episodes, summarize_episodes
 from lagline.operators.logs import format_log
 from lagline.operators.ordering import Ordering, running
 from lagline.operators.relational import first_per_key
@@ -43,8 +43,6 @@ from lagline.sources.run_folders import SETTINGS_FILE, parse_settings, write_run
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
-STEP = ["run_id", "step"]
-EPISODE = ["run_id", "episode"]
 ITERATIONS = Ordering(("run_id",), ("iteration",), has_copies=False)
 
 

@@ -25,7 +25,7 @@ from lagline.operators.relational import (
     union_all,
 )
 from lagline.operators.splits import in_month, split_by_date, split_by_month
-from lagline.session import run_together
+from lagline.session import fill_cores, run_together
 from lagline.sources.csv_files import check_header, read_csv
 from lagline.sources.tables import SCHEMAS, read_table
 from lagline.workspace import JobOutput, Storage, materialize
@@ -117,7 +117,7 @@ def prepare(tables: Mapping[str, DataFrame], season: Season = Season(), one_per_
     items, stores = label_encode(tables["catalog_items"]), label_encode(tables["store_sites"])
     calendar = date_parts("sale_date")
     joined = (
-        season.stack(tables)
+        fill_cores(season.stack(tables))
         .join(items.withColumn("perishable", map_values("perishable", PERISHABLE_WEIGHTS)), "item_nbr", "left")
         .join(stores, "store_nbr", "left")
         .join(holidays, "sale_date", "left")

@@ -37,6 +37,6 @@ def run_together(spark: SparkSession, work: Sequence[Callable], at_once: int = 8
 
 
 def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of a few large row groups over all cores. A scan that already fills them is left alone."""
+    """Spread a scan of a few large row groups over all cores. A scan that fills most of them is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores // 2 else scan.repartition(cores)

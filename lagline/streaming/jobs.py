@@ -5,7 +5,7 @@ sequence to just before the earliest new row, and run the batch operator from th
 batch result however the feed is ordered, cut or restarted, and a hot run is split up just as it is in batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,11 @@ from lagline.functions.values import has_bytes
 from lagline.models.networks import Weights
 from lagline.models.policy_gradient import POLICY_NETWORK
 from lagline.operators.episodes import (
+    EPISODE,
     EPISODE_CAP,
     RECENT_GAMES,
     RUN,
+    STEP,
     STEPS,
     best_mean,
     finished_games,
@@ -30,15 +32,28 @@ from lagline.operators.episodes import (
 from lagline.operators.frames import Screen, agent_steps, stacked_transitions
 from lagline.operators.framing import lag_features, lag_names
 from lagline.operators.ordering import Ordering, number_rows
+from lagline.operators.relational import union_all
 from lagline.operators.replay import REPLAY_CAPACITY, transitions
 from lagline.plans.console_games import SCREEN_HISTORY, memory_steps
 from lagline.plans.energy_series import LAGS, READINGS, energy_values
-from lagline.plans.policy_runs import STEP, has_observation, network_output
+from lagline.plans.policy_runs import has_observation, network_output
 from lagline.plans.retail_features import PAIR, Season
-from lagline.streaming.tables import ArrivalLog, KeyedTable
+from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable
 from lagline.workspace import log, materialize, scratch_scope
 
-_OUTCOME = "action int, reward double, done boolean"
+# The columns of the live tables.
+ITEM_MEANS = "store_nbr bigint, item_nbr bigint, n_rows bigint, av_sales double, last_date date"
+POLICY_SCORES = "run_id bigint, step bigint, probabilities array<double>, best_action int, agrees boolean"
+UNUSABLE_OBSERVATIONS = "run_id bigint, step bigint, observation array<float>"
+LAG_FEATURES = "reading_id bigint, meter_id bigint, ts timestamp_ntz, energy double, lags array<double>"
+TRANSITIONS = """run_id bigint, step bigint, observation binary, action int, reward double, done boolean,
+    next_step bigint, next_observation binary"""
+STACKED_TRANSITIONS = """run_id bigint, step bigint, observation binary, action int, reward double, done boolean,
+    next_observation binary"""
+EPISODES = """run_id bigint, episode bigint, first_step bigint, last_step bigint, n_steps int, total_reward double,
+    ending string"""
+PROGRESS = "run_id bigint, last_step bigint, games bigint, mean_return double, best_mean double"
+REPLAY_STORE = "run_id bigint, step bigint, ram binary, action int, reward double, done boolean"
 
 
 @dataclass(frozen=True)
@@ -67,16 +82,15 @@ class LiveTable:
 
 def stream_item_means(sales: DataFrame, folder: str, season: Season = Season()) -> LiveTable:
     """The number, mean and last date of each store's and item's season sales."""
-    means = season.sales(sales).groupBy(*PAIR).agg(
-        F.count("*").alias("n_rows"), F.avg("unit_sales").alias("av_sales"), F.max("sale_date").alias("last_date")
-    )
-    table = _table(
-        sales, folder, "store_nbr bigint, item_nbr bigint, n_rows bigint, av_sales double, last_date date", PAIR
-    )
+    figures = ["count(*) AS n_rows", "avg(unit_sales) AS av_sales", "max(sale_date) AS last_date"]
+    means = season.sales(sales).groupBy(*PAIR).agg(*map(F.expr, figures))
+    table = _table(sales, folder, ITEM_MEANS, PAIR)
 
     def update(changed: DataFrame, batch: int) -> None:
-        # The aggregate's state is saved only as its rows are read, which must happen on a replay too.
-        table.merge(batch, materialize(changed))
+        if table.has(batch):
+            # The aggregate saves its state only as its rows are read, which must happen on a replay too.
+            changed.write.format("noop").mode("append").save()
+        table.merge(batch, changed)
 
     return LiveTable(means, folder, table, update)
 
@@ -86,13 +100,12 @@ def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> Li
 
     Steps whose observation cannot be scored go to :func:`unusable_observations`.
     """
-    scores = "run_id bigint, step bigint, probabilities array<double>, best_action int, agrees boolean"
-    table, unusable = _table(steps, folder, scores, STEP), unusable_observations(steps.sparkSession, folder)
+    feed = steps.where("action IS NOT NULL").select(*STEP, "observation", "action")
+    table, unusable = _table(feed, folder, POLICY_SCORES, STEP), unusable_observations(feed.sparkSession, folder)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        rejected = arrived.where(~has_observation())
-        unusable.merge(batch, rejected)
-        log.info("stream_policy_scoring set aside %d observations in batch %d", rejected.count(), batch)
+        unusable.merge(batch, arrived.where(~has_observation()))
+        log.info("batch %d: %d unusable observations set aside", batch, unusable.upserted_by(batch).count())
         scored = (
             arrived.where(has_observation())
             .withColumn("logits", network_output(POLICY_NETWORK, weights))
@@ -100,145 +113,117 @@ def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> Li
         )
         table.merge(batch, scored.selectExpr("*", "best_action = action AS agrees"))
 
-    return LiveTable(steps.where("action IS NOT NULL").select(*STEP, "observation", "action"), folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
 def unusable_observations(spark: SparkSession, folder: str) -> KeyedTable:
     """The steps that :func:`stream_policy_scoring` has set aside in ``folder``."""
-    return KeyedTable(spark, f"{folder}/unusable", "run_id bigint, step bigint, observation array<float>", STEP)
+    return KeyedTable(spark, f"{folder}/unusable", UNUSABLE_OBSERVATIONS, STEP)
 
 
 def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> LiveTable:
     """Each meter reading with its previous values. A late reading also corrects the lags of those after it."""
-    values, names = energy_values(readings), lag_names("lag", lags)
-    arrivals = _arrivals(values, folder, READINGS, behind=lags)
-    table = _table(
-        values,
-        folder,
-        "reading_id bigint, meter_id bigint, ts timestamp_ntz, energy double, lags array<double>",
-        ["reading_id"],
-    )
+    feed, names = energy_values(readings), lag_names("lag", lags)
+    table, arrivals = _table(feed, folder, LAG_FEATURES, ["reading_id"]), _arrivals(feed, folder, READINGS, lags)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        affected = arrivals.tails(arrivals.append(batch, arrived))
-        table.merge(batch, lag_features(affected, READINGS, "energy", names).withColumn("lags", F.array(*names)))
+        tails = arrivals.tails(arrivals.append(batch, arrived))
+        table.merge(batch, lag_features(tails, READINGS, "energy", names).withColumn("lags", F.array(*names)))
 
-    return LiveTable(values, folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
 def stream_transitions(steps: DataFrame, folder: str) -> LiveTable:
     """Each console-memory step with the next one's observation."""
-    kept = memory_steps(steps)
-    arrivals = _arrivals(kept, folder, STEPS, behind=1)
-    schema = f"run_id bigint, step bigint, observation binary, {_OUTCOME}, next_step bigint, next_observation binary"
-    table = _table(kept, folder, schema, STEP)
+    feed = memory_steps(steps)
+    table, arrivals = _table(feed, folder, TRANSITIONS, STEP), _arrivals(feed, folder, STEPS, behind=1)
 
     def update(arrived: DataFrame, batch: int) -> None:
         table.merge(batch, transitions(arrivals.tails(arrivals.append(batch, arrived)), "ram"))
 
-    return LiveTable(kept, folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
 def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> LiveTable:
-    """Every ended episode with its length and total reward."""
-    kept = steps.select(*STEP, "reward", "done")
-    arrivals = _arrivals(kept, folder, STEPS)
-    schema = """run_id bigint, episode bigint, first_step bigint, last_step bigint, n_steps int, total_reward double,
-        ending string"""
-    table = _table(kept, folder, schema, ["run_id", "episode"])
+    """Every ended episode with its length and total reward.
+
+    Late steps can move and add episodes but never lessen their number, so no row is ever deleted.
+    """
+    feed = steps.select(*STEP, "reward", "done")
+    table, arrivals = _table(feed, folder, EPISODES, EPISODE), _arrivals(feed, folder, STEPS)
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals, ["episodes bigint"])
 
     def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        settled = _settled(table, batch, touched, "last_step")
-        resume = _resume_points(touched, settled, "max(last_step) + 1", "max(episode) + 1 AS settled")
-        episodes = summarize_episodes(label_episodes(arrivals.tails(resume), cap)).where("ending IS NOT NULL")
-        table.merge(batch, episodes.join(resume, RUN).withColumn("episode", F.expr("episode + coalesce(settled, 0)")))
+        arrivals.append(batch, arrived)
+        resume = bookmarks.resume(batch)
+        ended = summarize_episodes(label_episodes(arrivals.tails(resume), cap)).where("ending IS NOT NULL")
+        table.merge(batch, ended.join(resume, RUN).withColumn("episode", F.expr("episode + coalesce(episodes, 0)")))
+        stored = table.upserted_by(batch)
+        bookmarks.add(batch, stored.selectExpr("run_id", "last_step + 1 AS step", "episode + 1 AS episodes"))
 
-    return LiveTable(kept, folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
 def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GAMES) -> LiveTable:
     """One progress row per run: its games, its recent mean return and its best mean so far."""
-    kept = steps.select(*STEP, "reward", "done")
-    arrivals = _arrivals(kept, folder, STEPS)
-    means = "mean_return double, best_mean double"
-    progress = _table(kept, folder, f"run_id bigint, last_step bigint, games bigint, {means}", RUN)
-    per_game = f"run_id bigint, game bigint, end_step bigint, game_return double, {means}"
-    games = KeyedTable(kept.sparkSession, f"{folder}/games", per_game, ["run_id", "game"])
+    feed = steps.select(*STEP, "reward", "done")
+    table, arrivals = _table(feed, folder, PROGRESS, RUN), _arrivals(feed, folder, STEPS)
+    state = ["games bigint", "recent_returns array<double>", "mean_return double", "record double"]
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals, state)
+    progress = [
+        "max(last_step) AS last_step",
+        "coalesce(max(games), 0) AS games",
+        "max_by(mean_return, games) AS mean_return",
+        "max(record) AS best_mean",
+    ]
 
     def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        age = "row_number() OVER (PARTITION BY run_id ORDER BY game DESC) AS age"
-        recent = materialize(_settled(games, batch, touched, "end_step").selectExpr("*", age).where(f"age <= {window}"))
-        resume = _resume_points(
-            touched, recent, "max(end_step) + 1", "max(game) + 1 AS settled", "max(best_mean) AS record"
-        )
-        played = finished_games(arrivals.tails(resume)).join(resume, RUN).withColumn(
-            "game", F.expr("game + coalesce(settled, 0)")
-        )
-        in_context = played.unionByName(recent.select("run_id", "game", "game_return"), allowMissingColumns=True)
-        rolled = best_mean(materialize(recent_mean(in_context, window).where("end_step IS NOT NULL")), window)
-        games.merge(batch, rolled.withColumn("best_mean", F.greatest("best_mean", "record")))
+        arrivals.append(batch, arrived)
+        resume = bookmarks.resume(batch)
+        tails = arrivals.tails(resume)
+        marks = bookmarks.add(batch, _states_after_games(finished_games(tails), resume, window))
+        facts = union_all([resume, marks, tails.selectExpr("run_id", "step AS last_step")])
+        table.merge(batch, facts.groupBy(*RUN).agg(*map(F.expr, progress)))
 
-        latest = games.read(among=touched.select(RUN)).selectExpr("run_id", "game", "mean_return", "best_mean")
-        steps_seen = progress.read(batch, touched.select(RUN)).select("run_id", "last_step").union(
-            touched.select("run_id", "last.step")
-        )
-        summary = [
-            "max(last_step) last_step",
-            "count(game) games",
-            "max_by(mean_return, game) mean_return",
-            "max(best_mean) best_mean",
-        ]
-        progress.merge(
-            batch, latest.unionByName(steps_seen, allowMissingColumns=True).groupBy(RUN).agg(*map(F.expr, summary))
-        )
-
-    return LiveTable(kept, folder, progress, update)
+    return LiveTable(feed, folder, table, update)
 
 
-def stream_stacked_transitions(
-    steps: DataFrame, folder: str, depth: int = SCREEN_HISTORY, screen: Screen = Screen()
-) -> LiveTable:
+def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREEN_HISTORY) -> LiveTable:
     """Transitions between stacks of preprocessed screens.
 
-    A late step shifts the blocks after it, so work resumes where its game began, as marked by ``opens_game``.
+    A late step shifts the blocks after it, so work resumes at the start of a game and replaces all from there.
     """
-    kept = steps.where(has_bytes(screen.column, screen.size)).select(
-        *STEP, screen.column, "action", "reward", "lives", "done"
-    )
-    arrivals = _arrivals(kept, folder, STEPS)
-    schema = f"run_id bigint, step bigint, observation binary, {_OUTCOME}, next_observation binary, opens_game boolean"
-    table = _table(kept, folder, schema, STEP)
+    feed = steps.where(has_bytes("screen", Screen().size)).select(*STEP, "screen", "action", "reward", "lives", "done")
+    table, arrivals = _table(feed, folder, STACKED_TRANSITIONS, STEP), _arrivals(feed, folder, STEPS)
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        resume = _resume_points(touched, _settled(table, batch, touched, "step").where("opens_game"), "max(step)")
-        outdated = table.read(batch, touched.select(RUN)).join(resume, RUN).where("first IS NULL OR step >= first.step")
-        table.merge(
-            batch, stacked_transitions(materialize(agent_steps(arrivals.tails(resume), screen)), depth), outdated
-        )
+        arrivals.append(batch, arrived)
+        tails = arrivals.tails(bookmarks.resume(batch))
+        agent = materialize(agent_steps(tails, Screen()))
+        table.merge(batch, stacked_transitions(agent, depth), deletes=tails)
+        bookmarks.add(batch, agent.where("opens_game"))
 
-    return LiveTable(kept, folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
 def stream_replay_store(steps: DataFrame, folder: str, capacity: int = REPLAY_CAPACITY) -> LiveTable:
     """Each run's ``capacity`` console-memory steps of greatest step. A late old step never displaces a newer one."""
-    kept = memory_steps(steps)
-    table = _table(kept, folder, f"run_id bigint, step bigint, ram binary, {_OUTCOME}", STEP)
+    feed = memory_steps(steps)
+    table = _table(feed, folder, REPLAY_STORE, STEP)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        arrived = materialize(arrived)
-        stored = table.read(batch, arrived.select(RUN).distinct()).select(*STEP)
-        numbered = number_rows(stored.union(arrived.select(*STEP)), STEPS)
-        oldest = materialize(numbered.where(f"position = length - {capacity}").selectExpr("run_id", "step AS oldest"))
-        admitted = arrived.join(oldest, RUN, "left").where("oldest IS NULL OR step >= oldest")
-        table.merge(batch, admitted, deletes=stored.join(oldest, RUN).where("step < oldest"))
+        stored = table.read(batch, among=arrived.select(*RUN).distinct()).selectExpr(*STEP, "true AS is_stored")
+        contenders = materialize(union_all([stored, arrived.select(*STEP)]))
+        at_limit = number_rows(contenders.select(*STEP), STEPS).where(f"position = length - {capacity}")
+        limits = materialize(at_limit.selectExpr("run_id", "step AS oldest"))
+        admitted = arrived.join(limits, RUN, "left").where("oldest IS NULL OR step >= oldest")
+        table.merge(batch, admitted, deletes=contenders.join(limits, RUN).where("is_stored AND step < oldest"))
 
-    return LiveTable(kept, folder, table, update)
+    return LiveTable(feed, folder, table, update)
 
 
-def _table(feed: DataFrame, folder: str, schema: str, key) -> KeyedTable:
+def _table(feed: DataFrame, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
     return KeyedTable(feed.sparkSession, f"{folder}/table", schema, key)
 
 
@@ -246,17 +231,19 @@ def _arrivals(feed: DataFrame, folder: str, ordering: Ordering, behind: int = 0)
     return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema, ordering, behind)
 
 
-def _settled(table: KeyedTable, batch: int, touched: DataFrame, step: str) -> DataFrame:
-    """The touched runs' earlier results whose ``step`` lies before all new rows."""
-    return (
-        table.read(batch, touched.select(RUN))
-        .join(touched, RUN)
-        .where(f"{step} < first.step")
-        .select(*table.columns)
+def _states_after_games(games: DataFrame, resume: DataFrame, window: int) -> DataFrame:
+    """The monitor's state after each of the ``games`` that were played since a run's ``resume`` point."""
+    played = games.join(resume, RUN).selectExpr(
+        "run_id", "game + coalesce(games, 0) AS game", "end_step", "game_return", "record"
+    )
+    remembered = resume.selectExpr("*", "posexplode(reverse(recent_returns)) AS (age, game_return)")
+    in_context = union_all([played, remembered.selectExpr("run_id", "games - 1 - age AS game", "game_return")])
+    averaged = materialize(recent_mean(in_context, window).where("end_step IS NOT NULL"))
+    return best_mean(averaged, window).selectExpr(
+        "run_id",
+        "end_step + 1 AS step",
+        "game + 1 AS games",
+        "recent_returns",
+        "mean_return",
+        "greatest(best_mean, record) AS record",
     )
-
-
-def _resume_points(touched: DataFrame, settled: DataFrame, step: str, *carried: str) -> DataFrame:
-    """Per touched run, the place ``first`` to go on from and other aggregates of its settled results, or nulls."""
-    points = settled.groupBy(RUN).agg(F.expr(f"struct({step} AS step) AS first"), *map(F.expr, carried))
-    return materialize(touched.select(RUN).join(points, RUN, "left"))

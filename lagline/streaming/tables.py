@@ -1,9 +1,10 @@
-"""The two kinds of Parquet table that streaming jobs write from ``foreachBatch``.
+"""The Parquet tables that streaming jobs write from ``foreachBatch``.
 
 Each micro-batch adds one numbered folder and then a marker file, and never touches earlier ones. A batch
 replayed after a failure finds its own work done or redoes it, so every row takes effect exactly once.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from lagline.arrow import local_table
 from lagline.operators.ordering import Ordering
+from lagline.operators.relational import union_all
 from lagline.workspace import Storage, materialize
 
 MARKER = "_COMMITTED"
@@ -24,17 +26,20 @@ class _Batches:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark, self._folder, self._storage = spark, folder, Storage(spark, folder)
-        self._schema = StructType(schema.fields + StructType.fromDDL("batch bigint").fields)
+        self._schema = StructType(list(schema)).add("batch", "long")
 
-    def committed(self) -> list[int]:
+    def committed(self, before: float = math.inf) -> list[int]:
         markers = self._storage.glob(f"{self._folder}/batch=*/{MARKER}")
-        return sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
+        batches = (int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
+        return sorted(batch for batch in batches if batch < before)
+
+    def has(self, batch: int) -> bool:
+        return self._storage.exists(f"{self._folder}/batch={batch}/{MARKER}")
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        path = f"{self._folder}/batch={batch}"
-        if not self._storage.exists(f"{path}/{MARKER}"):
-            rows.write.mode("overwrite").parquet(path)
-            self._storage.write_text(f"{path}/{MARKER}", "")
+        if not self.has(batch):
+            rows.write.mode("overwrite").parquet(f"{self._folder}/batch={batch}")
+            self._storage.write_text(f"{self._folder}/batch={batch}/{MARKER}", "")
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
@@ -51,73 +56,83 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):
-        self.key, self.columns = list(key), StructType.fromDDL(schema).names
+        self._key, self._columns, self._compact_every = key, StructType.fromDDL(schema).names, compact_every
         stored = StructType.fromDDL(f"{schema}, _deleted boolean")
-        self._changes, self._snapshots = (
-            _Batches(spark, f"{folder}/{kind}", stored) for kind in ("changes", "snapshots")
-        )
-        self._compact_every = compact_every
+        self._changes = _Batches(spark, f"{folder}/changes", stored)
+        self._snapshots = _Batches(spark, f"{folder}/snapshots", stored)
+
+    def has(self, batch: int) -> bool:
+        return self._changes.has(batch)
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the keys in ``deletes``, then insert or replace the ``upserts``."""
-        changes = upserts.selectExpr(*self.columns, "false AS _deleted")
+        changes = [upserts.selectExpr(*self._columns, "false AS _deleted")]
         if deletes is not None:
-            changes = changes.unionByName(deletes.selectExpr(*self.key, "true AS _deleted"), allowMissingColumns=True)
-        self._changes.write(batch, changes)
+            changes.append(deletes.selectExpr(*self._key, "true AS _deleted"))
+        self._changes.write(batch, union_all(changes))
         if (batch + 1) % self._compact_every == 0:
             self._snapshots.write(batch, self.read().selectExpr("*", "false AS _deleted"))
 
-    def read(self, before: float = float("inf"), among: DataFrame | None = None) -> DataFrame:
-        """The rows as they were ``before`` a batch, by default now. ``among`` keeps only some values of key columns."""
-        snapshot = [batch for batch in self._snapshots.committed() if batch < before][-1:]
-        later = [batch for batch in self._changes.committed() if max(snapshot, default=-1) < batch < before]
-        rows = self._changes.read(later)
+    def upserted_by(self, batch: int) -> DataFrame:
+        return self._changes.read([batch]).where("NOT _deleted").select(*self._columns)
+
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The rows as they were ``before`` a batch, by default now, and only those whose keys match ``among``."""
+        snapshot = self._snapshots.committed(before)[-1:]
+        since = max(snapshot, default=-1)
+        rows = self._changes.read([batch for batch in self._changes.committed(before) if batch > since])
         if snapshot:
             rows = rows.union(self._snapshots.read(snapshot))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY batch DESC, _deleted) AS _age"
-        return rows.selectExpr("*", age).where("_age = 1 AND NOT _deleted").select(*self.columns)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY batch DESC, _deleted) AS _age"
+        return rows.selectExpr("*", age).where("_age = 1 AND NOT _deleted").select(*self._columns)
 
 
 class ArrivalLog:
     """Every row that has arrived, so that a row of any lateness can be put in its place.
 
-    A small index holds the last places that each batch has in each sequence. Rereading the end of a sequence,
-    with ``behind`` rows of context, therefore opens only the batches that reach that far, however long the
-    history is.
+    A *place* is a struct of the order columns. A small index holds the first and the last few places that each
+    batch has in each sequence. Rereading the end of a sequence, with ``behind`` rows of context, therefore
+    opens only the batches that reach that far, however long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, ordering: Ordering, behind: int = 0):
-        self._keys, self._columns, self._behind = list(ordering.keys), schema.names, behind
+        self.keys, self._columns, self._behind = list(ordering.keys), schema.names, behind
         self._place = f"struct({', '.join(ordering.order)})"
         place = StructType([schema[name] for name in ordering.order])
         index = StructType([schema[name] for name in ordering.keys]).add("first", place).add("last", place)
         self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Batches(spark, f"{folder}/index", index)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Log a batch. Returns its sequences with the ``first`` and ``last`` of their new places, as structs."""
+        """Log a batch. Returns the sequences that it touched, with the ``first`` of their new places."""
         self._rows.write(batch, rows)
-        places = self._rows.read([batch]).selectExpr(*self._keys, f"{self._place} AS last")
-        entries = places.groupBy(*self._keys).agg(F.min("last").alias("first"), F.max("last").alias("last"))
+        places = self._rows.read([batch]).selectExpr(*self.keys, f"{self._place} AS last")
+        entries = [places.groupBy(*self.keys).agg(F.min("last").alias("first"), F.max("last").alias("last"))]
         if self._behind > 1:
-            entries = entries.unionByName(self._latest(places, "last"), allowMissingColumns=True)
-        self._index.write(batch, entries)
-        return self._index.read([batch]).where("first IS NOT NULL").drop("batch")
+            entries.append(self._latest(places, "last"))
+        self._index.write(batch, union_all(entries))
+        return self.first_places([batch]).drop("batch")
+
+    def first_places(self, batches: Sequence[int]) -> DataFrame:
+        """Per sequence and ``batch``, the ``first`` place that arrived."""
+        return self._index.read(batches).where("first IS NOT NULL").drop("last")
 
     def tails(self, starts: DataFrame) -> DataFrame:
         """The sequences in ``starts`` from their place ``first`` on, and the context before it.
 
         A null place stands for the beginning. Rows that arrived twice are there twice.
         """
-        starts = starts.selectExpr(*self._keys, "first AS _start")
+        starts = starts.selectExpr(*self.keys, "first AS _start")
 
         def from_start(rows: DataFrame, place: str) -> DataFrame:
-            rows, is_early = rows.join(starts, self._keys), F.expr(f"({place} < _start) <=> true")
+            rows, is_early = rows.join(starts, self.keys), F.expr(f"({place} < _start) <=> true")
             tail = rows.where(~is_early)
             return tail.union(self._latest(rows.where(is_early), place)) if self._behind else tail
 
         batches = self._index.committed()
+        if len(batches) == 1:
+            return self._rows.read(batches).select(*self._columns)
         if len(batches) > FEW_BATCHES:
             reaching = from_start(self._index.read(batches), "last").select("batch").distinct()
             batches = [row["batch"] for row in reaching.collect()]
@@ -125,5 +140,39 @@ class ArrivalLog:
 
     def _latest(self, rows: DataFrame, place: str) -> DataFrame:
         """Each sequence's rows at its last ``behind`` places. Spark applies the limit before the shuffle too."""
-        age = f"dense_rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {place} DESC) AS _age"
+        age = f"dense_rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {place} DESC) AS _age"
         return rows.selectExpr("*", age).where(f"_age <= {self._behind}").drop("_age")
+
+
+class Bookmarks:
+    """Steps from which a run can be recomputed, each with the ``state`` that the steps before it leave.
+
+    A batch keeps a few per run, ever sparser towards the past, so that a late step is rarely much further from
+    a bookmark than from the end of its run. A bookmark is void once an earlier step arrives after it was made.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, arrivals: ArrivalLog, state: Sequence[str] = ()):
+        schema = StructType.fromDDL(", ".join(["run_id bigint", "step bigint", *state]))
+        self._marks, self._arrivals, self._state = _Batches(spark, folder, schema), arrivals, schema.names[2:]
+        self._mark = f"struct({', '.join(schema.names[1:])})"
+
+    def add(self, batch: int, candidates: DataFrame) -> DataFrame:
+        """Keep some of the ``candidates``, always including each run's last, and return those."""
+        rarity = F.expr("bigint(hash(step)) & -bigint(hash(step))")
+        kept = candidates.groupBy("run_id", rarity).agg(F.expr(f"max_by({self._mark}, step) AS mark"))
+        self._marks.write(batch, kept.select("run_id", "mark.*"))
+        return self._marks.read([batch])
+
+    def resume(self, batch: int) -> DataFrame:
+        """For the runs that a logged batch touched, the place ``first`` to go on from and its state, or nulls."""
+        earlier = self._marks.committed(batch)
+        events = union_all([self._marks.read(earlier), self._arrivals.first_places([*earlier, batch])])
+        afterwards = "PARTITION BY run_id ORDER BY batch DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        latest = (
+            events.selectExpr("*", f"step <= min(first.step) OVER ({afterwards}) AS holds")
+            .groupBy("run_id")
+            .agg(F.max("batch").alias("batch"), F.expr(f"max_by({self._mark}, if(holds, step, NULL)) AS mark"))
+            .where(f"batch = {batch}")
+        )
+        place = "if(mark IS NULL, NULL, struct(mark.step)) AS first"
+        return materialize(latest.selectExpr("run_id", place, *[f"mark.{name}" for name in self._state]))

@@ -68,7 +68,7 @@ def test_replay_store_evicts_by_step(spark, tables, tmp_path):
 
 def test_late_screens_shift_the_stored_transitions(spark, tables, tmp_path):
     found = replay(spark, tables, "game_steps", ["run_id", "step"], jobs.stream_stacked_transitions, tmp_path)
-    assert_same(found.drop("opens_game"), stacked_transitions(tables, "screen", 2))
+    assert_same(found, stacked_transitions(tables, "screen", 2))
 
 
 def test_policy_scoring_sets_unusable_observations_aside(spark, tables, tmp_path):
