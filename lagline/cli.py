@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagline.plans import (
     console_games,
+    demonstrations,
     digits,
     energy_forecasts,
     energy_series,
@@ -32,6 +33,7 @@ _BATCH_MODULES = (
     energy_forecasts,
     policy_runs,
     console_games,
+    demonstrations,
     imitation,
     digits,
     experiments,

@@ -27,10 +27,10 @@ class Pass:
 
 
 class Network:
-    """Layers applied in turn."""
+    """Layers applied in turn. They may be given in lists, to show which belong together."""
 
-    def __init__(self, *layers: Callable):
-        self.layers = layers
+    def __init__(self, *parts: Callable | list[Callable]):
+        self.layers = [layer for part in parts for layer in (part if isinstance(part, list) else [part])]
 
     def initial_weights(self, seed: int, input_size: float = 1.0) -> Weights:
         """Zero biases, and weights that keep the signal's variance (He et al., 2015).

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,14 +54,23 @@ class Method:
     normalize_advantages: bool = True
 
 
+def step_example() -> Column:
+    """A step as one array: its observation, its discrete action or -1, and its continuous action or zeros.
+
+    Null for a step whose ``kind`` is neither categorical nor Gaussian.
+    """
+    return F.expr(f"""CASE kind
+        WHEN 'categorical' THEN concat(observation, array(float(action)), array_repeat(0F, {ACTION_SIZE}))
+        WHEN 'gaussian' THEN concat(observation, array(-1F), action_vector) END""")
+
+
 def train_runs(
     episodes: DataFrame, initial: Mapping[str, Weights], method: Method = Method(), wave_batches: int = 512
 ) -> tuple[DataFrame, DataFrame]:
     """Train every run's own copies of the ``initial`` models. Returns the losses per batch and the final tensors.
 
     An episode has its ``batch``, the last batch ``elite_until`` that replays it (or null), and per step its
-    ``reward_to_go`` and an ``example``: the observation, the discrete action or -1, and the continuous action.
-    Steps that cannot be learnt from have a null example.
+    ``reward_to_go`` and its ``example`` from :func:`step_example`.
     """
     spark, schema = episodes.sparkSession, StructType.fromDDL(_WAVE_SCHEMA)
     arrow_schema = to_arrow_schema(schema)

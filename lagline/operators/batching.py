@@ -5,6 +5,7 @@ sections: each is reduced to its effect on the state, the effects are chained, a
 finished in parallel from the state they start in.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from lagline.arrow import list_offsets
 from lagline.functions.batched import batch_function
 from lagline.operators.episodes import RUN
 from lagline.operators.framing import gather_blocks
-from lagline.operators.ordering import fold_sections
+from lagline.operators.ordering import Ordering, fold_sections, running
 from lagline.workspace import materialize
 
 BATCH_STEPS = 1000
@@ -81,7 +82,22 @@ def rank_elites(batched: DataFrame, keep: int = ELITE_EPISODES, section_batches:
     )
 
 
-def _with_entry_state(sections: DataFrame, effects: DataFrame, advance, state_schema: str) -> DataFrame:
+def batch_progress(batched: DataFrame) -> DataFrame:
+    """Per run and ``iteration``, that is batch: its episodes' returns and lengths, and the steps up to it."""
+    by_batch = batched.groupBy("run_id", F.col("batch").alias("iteration")).agg(
+        F.avg("total_reward").alias("average_return"),
+        F.stddev_pop("total_reward").alias("std_return"),
+        F.max("total_reward").alias("max_return"),
+        F.min("total_reward").alias("min_return"),
+        F.avg("n_steps").alias("ep_len_mean"),
+        F.stddev_pop("n_steps").alias("ep_len_std"),
+        F.sum("n_steps").alias("timesteps_this_batch"),
+    )
+    iterations = Ordering(("run_id",), ("iteration",), has_copies=False)
+    return running(materialize(by_batch), iterations, sums={"timesteps_so_far": "timesteps_this_batch"})
+
+
+def _with_entry_state(sections: DataFrame, effects: DataFrame, advance: Callable, state_schema: str) -> DataFrame:
     """Give each section the state after the one before it, and nulls to the first."""
     after = fold_sections(effects, RUN, "block", advance, state_schema)
     return sections.join(after.withColumn("block", F.col("block") + 1), [*RUN, "block"], "left")

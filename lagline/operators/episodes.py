@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.operators.ordering import Ordering, Shift, cut_spans, number_rows, running, segment
+from lagline.workspace import materialize
 
 RUN, STEP, EPISODE = ["run_id"], ["run_id", "step"], ["run_id", "episode"]
 STEPS = Ordering(("run_id",), ("step",))
@@ -66,6 +67,21 @@ def label_lives(steps: DataFrame) -> DataFrame:
     )
 
 
+def summarize_lives(labelled: DataFrame) -> DataFrame:
+    """One row per life, with its ``game`` and an ``ending`` of game_over, life_lost or open."""
+    lives = labelled.groupBy(*EPISODE).agg(
+        F.min("step").alias("first_step"),
+        F.count("*").alias("n_steps"),
+        F.sum("reward").alias("total_reward"),
+        F.expr("CASE WHEN any(done) THEN 'game_over' WHEN any(ends_episode) THEN 'life_lost' ELSE 'open' END ending"),
+    )
+    in_order, ends_game = Ordering(("run_id",), ("episode",), has_copies=False), "int(ending = 'game_over')"
+    counted = running(materialize(lives), in_order, sums={"ended": ends_game})
+    return counted.selectExpr(
+        *EPISODE, f"ended - {ends_game} AS game", "first_step", "n_steps", "total_reward", "ending"
+    )
+
+
 def finished_games(steps: DataFrame) -> DataFrame:
     """One row per game that reached a done row: its number, its ``end_step`` and its ``game_return``."""
     counted = running(steps.select("run_id", "step", "reward", "done"), STEPS, sums={"ends": "int(done)"})

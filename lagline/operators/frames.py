@@ -12,7 +12,7 @@ from lagline.operators.episodes import STEPS, label_lives
 from lagline.operators.ordering import Shift, number_rows
 from lagline.workspace import materialize
 
-AGENT_STEPS = replace(STEPS, has_copies=False)
+AGENT_STEPS = replace(STEPS, has_copies=False, span_rows=1024)
 FRAME_SKIP = 4
 # Thousandths of red, green and blue in grey (ITU-R BT.601).
 LUMA = (299, 587, 114)

@@ -78,8 +78,10 @@ def cut_spans(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """
     if SPAN in rows.columns:
         return rows
-    identity, partitions = [*ordering.keys, *ordering.order], shuffle_partitions(rows.sparkSession)
-    drawn = Counter(_sample_rows(rows.select(*identity), ordering.span_rows))
+    spark, identity, total = rows.sparkSession, [*ordering.keys, *ordering.order], rows.count()
+    most_spans = total // int(spark.conf.get(SPAN_ROWS_SETTING, str(ordering.span_rows)))
+    partitions = min(most_spans + 1, shuffle_partitions(spark))
+    drawn = _draw_rows(rows.select(*identity), total, min(most_spans, SPANS_PER_PARTITION * partitions))
     if max(drawn.values(), default=0) >= HEAVY_DRAWS:
         # No cut can divide the copies of one row, so frequent ones are merged before they meet in a span.
         rows = rows.dropDuplicates(identity)
@@ -250,15 +252,12 @@ def _correct(rows: DataFrame, spans: DataFrame, ordering: Ordering, corrected: M
     return joined.withColumns({name: F.expr(value) for name, value in corrected.items()})
 
 
-def _sample_rows(identities: DataFrame, span_rows: int) -> list[tuple]:
-    """About one row for every span that the table would have if all of it were cut."""
-    spark, total = identities.sparkSession, identities.count()
-    span_rows = int(spark.conf.get(SPAN_ROWS_SETTING, str(span_rows)))
-    wanted = min(total // span_rows, SPANS_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS // 2)
+def _draw_rows(identities: DataFrame, total: int, wanted: int) -> Counter[tuple]:
+    """How often each row is drawn in a sample of about ``wanted``, and never more than ``MAX_SAMPLE_ROWS``."""
     if wanted < HEAVY_DRAWS:
-        return []
-    sample = identities.sample(wanted / total, seed=0).toArrow().slice(0, MAX_SAMPLE_ROWS)
-    return list(zip(*sample.to_pydict().values()))
+        return Counter()
+    sample = identities.sample(min(wanted, MAX_SAMPLE_ROWS / 2) / total, seed=0).toArrow()
+    return Counter(zip(*sample.slice(0, MAX_SAMPLE_ROWS).to_pydict().values()))
 
 
 def _choose_cuts(drawn: Iterable[tuple], key_columns: int) -> dict[tuple, list[tuple]]:

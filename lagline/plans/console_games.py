@@ -24,13 +24,14 @@ from lagline.operators.episodes import (
     finished_games,
     label_lives,
     recent_mean,
+    summarize_lives,
 )
 from lagline.operators.frames import FRAME_SKIP, Memory, Screen, agent_steps, stack_frames, stacked_transitions
-from lagline.operators.ordering import Ordering, number_rows, running
+from lagline.operators.ordering import number_rows
 from lagline.operators.replay import REPLAY_CAPACITY, pair_with_next, retain_newest, transitions
 from lagline.operators.sampling import sample_distinct
 from lagline.session import fill_cores
-from lagline.sources.checkpoints import CheckpointStore, latest_weights, load_checkpoints
+from lagline.sources.checkpoints import export_weights, latest_weights, load_checkpoints
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
@@ -48,10 +49,10 @@ STEPS_PER_UPDATE = 4
 MEMORY_Q = QNetwork(dense_network([Memory().size, 128, 64, 32, ACTIONS], relu), (Memory().size,))
 SCREEN_Q = QNetwork(
     Network(
-        *(Convolution(1, side=84, inputs=SCREEN_HISTORY, filters=32, size=8, stride=4), relu),
-        *(Convolution(2, side=20, inputs=32, filters=64, size=4, stride=2), relu),
-        *(Convolution(3, side=9, inputs=64, filters=64, size=3), relu, flatten),
-        *(Dense(4, 7 * 7 * 64, 512), relu),
+        [Convolution(1, side=84, inputs=SCREEN_HISTORY, filters=32, size=8, stride=4), relu],
+        [Convolution(2, side=20, inputs=32, filters=64, size=4, stride=2), relu],
+        [Convolution(3, side=9, inputs=64, filters=64, size=3), relu, flatten],
+        [Dense(4, 7 * 7 * 64, 512), relu],
         Dense(5, 512, ACTIONS),
     ),
     (84, 84, SCREEN_HISTORY),
@@ -94,25 +95,7 @@ def frame_stacks(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFram
 
 def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One episode per life, with the game it belongs to and whether it ended the game, a life or nothing."""
-    lives = label_lives(_steps(spark, data_dir).select(*STEP, "reward", "lives", "done"))
-    totals = [
-        "min(step) first_step",
-        "count(*) n_steps",
-        "sum(reward) total_reward",
-        "any(done) lost",
-        "any(ends_episode) ended",
-    ]
-    episodes = materialize(lives.groupBy("run_id", "episode").agg(*map(F.expr, totals)))
-    in_order = Ordering(("run_id",), ("episode",), has_copies=False)
-    return running(episodes, in_order, sums={"games_over": "int(lost)"}).selectExpr(
-        "run_id",
-        "episode",
-        "games_over - int(lost) AS game",
-        "first_step",
-        "n_steps",
-        "total_reward",
-        "CASE WHEN lost THEN 'game_over' WHEN ended THEN 'life_lost' ELSE 'open' END AS ending",
-    )
+    return summarize_lives(label_lives(_steps(spark, data_dir).select(*STEP, "reward", "lives", "done")))
 
 
 def rolling_game_reward(spark: SparkSession, data_dir: str, window: int = RECENT_GAMES) -> DataFrame:
@@ -169,9 +152,9 @@ def epsilon_greedy_actions(spark: SparkSession, data_dir: str, model: str | None
         greedy = F.lit(None).cast("int")
     else:
         greedy = argmax(MEMORY_Q.action_values(*latest_weights(spark, data_dir, model), "ram"))
-    scored = memory_steps(_steps(spark, data_dir)).dropDuplicates(STEP).select(
-        *STEP, piecewise_schedule("step", *MEMORY_EXPLORATION).alias("epsilon"), greedy.alias("greedy")
-    )
+    epsilon = piecewise_schedule("step", *MEMORY_EXPLORATION)
+    steps = memory_steps(_steps(spark, data_dir)).dropDuplicates(STEP)
+    scored = steps.select(*STEP, epsilon.alias("epsilon"), greedy.alias("greedy"))
     return scored.withColumns(epsilon_greedy("greedy", "epsilon", ACTIONS, Draws(seed, *STEP)))
 
 
@@ -231,22 +214,24 @@ def _playable(rows: DataFrame) -> DataFrame:
 
 
 def _preprocess(
-    spark: SparkSession, data_dir: str, kind: Memory | Screen, output: JobOutput, skip=FRAME_SKIP
+    spark: SparkSession, data_dir: str, kind: Memory | Screen, output: JobOutput, skip: int = FRAME_SKIP
 ) -> DataFrame:
+    """Delivers the ``agent_steps``, and the steps whose frame has the ``wrong_size``."""
     steps = _steps(spark, data_dir)
     sized = steps.selectExpr(*STEP, f"length({kind.column}) AS frame_bytes")
     output.set_aside("wrong_size", sized.where(f"frame_bytes != {kind.size}").distinct())
     return output.save("agent_steps", agent_steps(steps, kind, skip))
 
 
-def _learn(logged: DataFrame, model: QNetwork, optimizer, schedule: Schedule, output: JobOutput) -> DataFrame:
+def _learn(
+    logged: DataFrame, model: QNetwork, optimizer: GradientDescent, schedule: Schedule, output: JobOutput
+) -> DataFrame:
     """Delivers the errors around every frozen copy as ``training``, and both last networks as ``weights``."""
     playable = materialize(_playable(logged))
     fitted = model.fit(playable, optimizer, schedule)
     output.report("training", history=fitted.history)
     updates = fitted.history[-1]["updates"] if fitted.history else 0
-    store = CheckpointStore(output.spark, output.path("weights"))
-    store.save_weights({"final": fitted.weights, "frozen": fitted.frozen}, updates)
+    export_weights(output.spark, output.path("weights"), {"final": fitted.weights, "frozen": fitted.frozen}, updates)
     valued = fill_cores(playable).select(
         *STEP,
         "action",

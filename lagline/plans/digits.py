@@ -22,7 +22,7 @@ from lagline.operators.ordering import Ordering, number_rows
 from lagline.operators.relational import union_all
 from lagline.operators.sampling import epoch_batches
 from lagline.session import fill_cores
-from lagline.sources.checkpoints import CheckpointStore, latest_weights, load_checkpoints
+from lagline.sources.checkpoints import CheckpointStore, export_weights, latest_weights, load_checkpoints
 from lagline.sources.idx import read_idx, write_idx
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput
@@ -38,15 +38,15 @@ CHECKPOINTS_PER_PASS = 32
 LINEAR_NETWORK = Network(flatten, Dense(1, PIXELS, CLASSES))
 # Pooling before the ReLU gives the same values as after it, for a quarter of the work.
 SMALL_CNN = Network(
-    *(Convolution(1, side=28, inputs=1, filters=4, size=5), max_pool, relu),
-    *(Convolution(2, side=12, inputs=4, filters=12, size=5), max_pool, relu),
-    *(Convolution(3, side=4, inputs=12, filters=26, size=4), relu, flatten, dropout(0.4)),
+    [Convolution(1, side=28, inputs=1, filters=4, size=5), max_pool, relu],
+    [Convolution(2, side=12, inputs=4, filters=12, size=5), max_pool, relu],
+    [Convolution(3, side=4, inputs=12, filters=26, size=4), relu, flatten, dropout(0.4)],
     Dense(4, 26, CLASSES),
 )
 WIDE_CNN = Network(
-    *(Convolution(1, side=28, inputs=1, filters=32, size=5, padded=True), max_pool, relu),
-    *(Convolution(2, side=14, inputs=32, filters=64, size=5, padded=True), max_pool, relu, flatten),
-    *(Dense(3, 7 * 7 * 64, 100), relu, dropout(0.4)),
+    [Convolution(1, side=28, inputs=1, filters=32, size=5, padded=True), max_pool, relu],
+    [Convolution(2, side=14, inputs=32, filters=64, size=5, padded=True), max_pool, relu, flatten],
+    [Dense(3, 7 * 7 * 64, 100), relu, dropout(0.4)],
     Dense(4, 100, CLASSES),
 )
 _CODER_LAYERS = [
@@ -54,9 +54,9 @@ _CODER_LAYERS = [
     Convolution(2, side=14, inputs=10, filters=10, size=3, stride=2, padded=True),
     Convolution(3, side=7, inputs=10, filters=10, size=3, stride=2, padded=True),
 ]
-ENCODER = Network(*[part for layer in _CODER_LAYERS for part in (layer, relu)])
-DECODER = Network(*[part for layer in reversed(_CODER_LAYERS) for part in (Mirror(layer), relu)])
-AUTOENCODER = Network(*ENCODER.layers, *DECODER.layers)
+ENCODER = Network(*[[layer, relu] for layer in _CODER_LAYERS])
+DECODER = Network(*[[Mirror(layer), relu] for layer in reversed(_CODER_LAYERS)])
+AUTOENCODER = Network(ENCODER.layers, DECODER.layers)
 
 
 def as_images(pixels: np.ndarray) -> np.ndarray:
@@ -231,7 +231,7 @@ def softmax_gradient_descent(
         norm = math.hypot(*map(np.linalg.norm, state.weights.values()))
         history.append({"updates": state.updates, "loss": loss, "weight_norm": norm})
         if state.updates == updates:
-            CheckpointStore(spark, output.path("weights")).save_weights({name: state.weights}, updates)
+            export_weights(spark, output.path("weights"), {name: state.weights}, updates)
     return local_table(spark, history, "updates int, loss double, weight_norm double")
 
 

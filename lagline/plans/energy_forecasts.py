@@ -54,11 +54,8 @@ LAG_NETWORK = dense_network([sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1], relu)
 NEXT_VALUE_NETWORK = Network(Recurrent(1, 1, 150, relu_cell), Dense(2, 150, 1))
 WINDOW_NETWORK = Network(Recurrent(1, WINDOW_INPUTS, 100, relu_cell), Dense(2, 100, WINDOW_TARGETS))
 DELAY_NETWORK = Network(
-    *[
-        layer
-        for index in range(1, LSTM_LAYERS + 1)
-        for layer in (Recurrent(index, LSTM_UNITS if index > 1 else 1, LSTM_UNITS, lstm_cell), dropout(0.5))
-    ],
+    [Recurrent(1, 1, LSTM_UNITS, lstm_cell), dropout(0.5)],
+    *[[Recurrent(index, LSTM_UNITS, LSTM_UNITS, lstm_cell), dropout(0.5)] for index in range(2, LSTM_LAYERS + 1)],
     Dense(LSTM_LAYERS + 1, LSTM_UNITS, 1),
 )
 

@@ -4,6 +4,8 @@ An episode ends at a done step or at the cap. A batch takes a run's ended episod
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,13 @@ from lagline.models.policy_gradient import (
     OBSERVATION_SIZE,
     POLICY_NETWORK,
     Method,
+    step_example,
     train_runs,
 )
-from lagline.operators.batching import BATCH_STEPS, ELITE_EPISODES, pack_batches, rank_elites
+from lagline.operators.batching import BATCH_STEPS, ELITE_EPISODES, batch_progress, pack_batches, rank_elites
 from lagline.operators.episodes import EPISODE, EPISODE_CAP, RUN, STEP, label_episodes, summarize_episodes
 from lagline.operators.logs import format_log
-from lagline.operators.ordering import Ordering, running
-from lagline.operators.relational import first_per_key
+from lagline.operators.relational import first_per_key, union_all
 from lagline.operators.returns import (
     ADVANTAGE_EPSILON,
     IN_BATCH,
@@ -43,7 +45,54 @@ from lagline.sources.run_folders import SETTINGS_FILE, parse_settings, write_run
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
-ITERATIONS = Ordering(("run_id",), ("iteration",), has_copies=False)
+
+@dataclass(frozen=True)
+class PolicyLog:
+    """The logged steps in a data folder, and the stages that the jobs below share."""
+
+    spark: SparkSession
+    data_dir: str
+    cap: int = EPISODE_CAP
+    budget: int = BATCH_STEPS
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "policy_steps")
+
+    @cached_property
+    def labelled_steps(self) -> DataFrame:
+        return label_episodes(self.steps, self.cap)
+
+    @cached_property
+    def discounts(self) -> DataFrame:
+        files = read_table(self.spark, self.data_dir, "run_files").where(F.col("file_name") == SETTINGS_FILE)
+        return materialize(files.select("run_id", parse_settings("content", ["gamma"])["gamma"].alias("gamma")))
+
+    def with_discount(self, rows: DataFrame) -> DataFrame:
+        """Add the ``gamma`` of each row's run, which is 1 unless its settings hold a valid one."""
+        joined = rows.join(self.discounts, RUN, "left")
+        return joined.withColumn("gamma", F.expr("if(gamma BETWEEN 0 AND 1, gamma, 1D)"))
+
+    def with_returns(self, episodes: DataFrame) -> DataFrame:
+        return self.with_discount(episodes).withColumn("reward_to_go", rewards_to_go("reward", "gamma"))
+
+    def batches(self, episodes: DataFrame | None = None) -> DataFrame:
+        """The length, total reward and batch of every ended episode."""
+        episodes = summarize_episodes(self.labelled_steps) if episodes is None else episodes
+        ended = episodes.where("ending IS NOT NULL").select(*EPISODE, "n_steps", "total_reward")
+        return pack_batches(ended, self.budget)
+
+    def batched_episodes(self, labelled: DataFrame, collect: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ended episodes with their batch, returns and ``collect`` arrays; and the stored :meth:`batches`."""
+        episodes = materialize(summarize_episodes(labelled, [*collect, "reward"]).where("ending IS NOT NULL"))
+        batches = materialize(self.batches(episodes))
+        return self.with_returns(episodes.join(batches.select(*EPISODE, "batch"), EPISODE, "left")), batches
+
+    def run_settings(self) -> DataFrame:
+        """Per run, its environment and the settings that shape its batches."""
+        return first_per_key(self.steps.select(*STEP, "env_name"), RUN, ["step"]).selectExpr(
+            "run_id", "env_name", f"{self.cap}D AS max_path_length", f"{self.budget}L AS min_timesteps_per_batch"
+        )
 
 
 def has_observation() -> Column:
@@ -58,13 +107,13 @@ def network_output(network: Network, weights: Weights, wanted: Column | None = N
 
 def episode_segments(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
     """Every step with its episode, its place in it, and how the episode ends if it ends there."""
-    return label_episodes(_steps(spark, data_dir), cap).select(*STEP, "episode", "t", "ending")
+    return PolicyLog(spark, data_dir, cap).labelled_steps.select(*STEP, "episode", "t", "ending")
 
 
 def episode_records(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
     """One record per episode, with its length, total reward and steps in order."""
     collected = ["observation", "action", "action_vector", "reward"]
-    return summarize_episodes(label_episodes(_steps(spark, data_dir), cap), collected).selectExpr(
+    return summarize_episodes(PolicyLog(spark, data_dir, cap).labelled_steps, collected).selectExpr(
         *EPISODE,
         "first_step",
         "n_steps",
@@ -76,7 +125,7 @@ def episode_records(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP)
 
 def padded_episodes(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
     """Each episode's rewards padded with zeros to the cap, with a mask of the real steps."""
-    return summarize_episodes(label_episodes(_steps(spark, data_dir), cap), ["reward"]).select(
+    return summarize_episodes(PolicyLog(spark, data_dir, cap).labelled_steps, ["reward"]).select(
         *EPISODE,
         "n_steps",
         pad("reward", cap).alias("rewards"),
@@ -87,18 +136,17 @@ def padded_episodes(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP)
 
 def discounted_returns(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
     """Each step's reward-to-go and its episode's return, under the discount in the run's own settings."""
-    episodes = summarize_episodes(label_episodes(_steps(spark, data_dir), cap), ["step", "reward"])
-    return _by_step(_with_returns(episodes, _discounts(spark, data_dir)), ["gamma"], ["step"]).select(
-        *STEP, "gamma", "reward_to_go", "episode_return"
-    )
+    log = PolicyLog(spark, data_dir, cap)
+    episodes = log.with_returns(summarize_episodes(log.labelled_steps, ["step", "reward"]))
+    return _back_to_steps(episodes, "gamma", ["step"]).select(*STEP, "gamma", "reward_to_go", "episode_return")
 
 
 def timestep_batches(
     spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
 ) -> DataFrame:
     """Every ended episode with its training batch and the size of that batch."""
-    batched = _batched_totals(summarize_episodes(label_episodes(_steps(spark, data_dir), cap)), budget)
-    sized = batched.selectExpr(*EPISODE, "n_steps", "batch", f"sum(n_steps) {IN_BATCH} AS batch_steps")
+    batches = PolicyLog(spark, data_dir, cap, budget).batches()
+    sized = batches.selectExpr(*EPISODE, "n_steps", "batch", f"sum(n_steps) {IN_BATCH} AS batch_steps")
     return sized.withColumn("complete", F.col("batch_steps") > budget)
 
 
@@ -106,54 +154,47 @@ def elite_episodes(
     spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS, keep: int = ELITE_EPISODES
 ) -> DataFrame:
     """For every batch, the run's best episodes so far, which are replayed along with it."""
-    return rank_elites(_batched_totals(summarize_episodes(label_episodes(_steps(spark, data_dir), cap)), budget), keep)
+    return rank_elites(PolicyLog(spark, data_dir, cap, budget).batches(), keep)
 
 
 def policy_iteration_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
 ) -> DataFrame:
     """Return and length statistics per batch, also written as ``runs/<run_id>/log.txt`` beside ``params.json``."""
-    output, steps = JobOutput(spark, output_dir, "policy_iteration_log"), _steps(spark, data_dir)
-    progress = output.save(
-        "progress", _progress(_batched_totals(summarize_episodes(label_episodes(steps, cap)), budget))
-    )
-    _write_runs(progress, _run_settings(steps, cap, budget), output)
+    output = JobOutput(spark, output_dir, "policy_iteration_log")
+    log = PolicyLog(spark, data_dir, cap, budget)
+    progress = output.save("progress", batch_progress(log.batches()))
+    _write_runs(progress, log.run_settings(), output)
     return progress
 
 
 def step_advantages(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS) -> DataFrame:
     """Each batched step's advantage over the saved value baseline, and the target for refitting that baseline."""
+    log = PolicyLog(spark, data_dir, cap, budget)
     (weights,) = latest_weights(spark, data_dir, BASELINE)
     baseline = F.coalesce(network_output(BASELINE_NETWORK, weights, has_observation())[0], F.lit(0.0))
-    labelled = label_episodes(_steps(spark, data_dir), cap).withColumn("baseline", baseline)
-    episodes, _ = _batched_returns(labelled, ["step", "baseline"], _discounts(spark, data_dir), budget)
-    return add_advantages(_by_step(episodes, ["batch"], ["step", "baseline"]), "reward_to_go", "baseline").select(
-        *STEP,
-        "batch",
-        "raw_advantage",
-        "advantage",
-        standardize_in_batch("episode_return", TARGET_EPSILON).alias("baseline_target"),
-    )
+    episodes, _ = log.batched_episodes(log.labelled_steps.withColumn("baseline", baseline), ["step", "baseline"])
+    steps = add_advantages(_back_to_steps(episodes, "batch", ["step", "baseline"]), "reward_to_go", "baseline")
+    target = standardize_in_batch("episode_return", TARGET_EPSILON)
+    return steps.select(*STEP, "batch", "raw_advantage", "advantage", target.alias("baseline_target"))
 
 
 def action_log_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlikely each logged action is under the saved categorical or Gaussian policy."""
-    scored = _score_actions(
-        _steps(spark, data_dir).dropDuplicates(STEP), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
-    )
-    return scored.select(*STEP, "kind", "neg_log_prob")
+    discrete, gaussian = latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
+    steps = PolicyLog(spark, data_dir).steps.dropDuplicates(STEP)
+    return _score_actions(steps, discrete, gaussian).select(*STEP, "kind", "neg_log_prob")
 
 
 def policy_batch_loss(
     spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
 ) -> DataFrame:
     """The plain policy-gradient loss of the saved policies on every batch: no baseline and no elites."""
-    labelled = _score_actions(
-        label_episodes(_steps(spark, data_dir), cap), *latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
-    )
-    episodes, _ = _batched_returns(labelled, ["neg_log_prob"], _discounts(spark, data_dir), budget)
+    log = PolicyLog(spark, data_dir, cap, budget)
+    discrete, gaussian = latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
+    episodes, _ = log.batched_episodes(_score_actions(log.labelled_steps, discrete, gaussian), ["neg_log_prob"])
     return (
-        _by_step(episodes, ["batch"], ["neg_log_prob"])
+        _back_to_steps(episodes, "batch", ["neg_log_prob"])
         .where("neg_log_prob IS NOT NULL")
         .withColumn("advantage", standardize_in_batch("episode_return", ADVANTAGE_EPSILON))
         .groupBy("run_id", "batch")
@@ -164,11 +205,13 @@ def policy_batch_loss(
 def policy_action_sampling(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A discrete and a continuous action drawn from the saved policies for every usable observation."""
     discrete, gaussian = latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
+    steps = PolicyLog(spark, data_dir).steps.where(has_observation()).dropDuplicates(STEP)
+    scored = steps.select(
+        *STEP,
+        network_output(POLICY_NETWORK, discrete).alias("logits"),
+        network_output(POLICY_NETWORK, gaussian).alias("mean_vector"),
+    )
     draws = Draws(seed, *STEP)
-    outputs = {
-        "logits": network_output(POLICY_NETWORK, discrete), "mean_vector": network_output(POLICY_NETWORK, gaussian)
-    }
-    scored = _steps(spark, data_dir).where(has_observation()).dropDuplicates(STEP).withColumns(outputs)
     return scored.select(
         *STEP,
         softmax("logits")[1].alias("p_one"),
@@ -192,71 +235,38 @@ def policy_gradient_train(
 
     Returns the policy loss around every update. Delivers the ``runs`` folders and the runs' final ``weights``.
     """
-    output, steps = JobOutput(spark, output_dir, "policy_gradient_train"), _steps(spark, data_dir)
-    discounts = _discounts(spark, data_dir)
-    example = f"""CASE kind
-        WHEN 'categorical' THEN concat(observation, array(float(action)), array_repeat(0F, {ACTION_SIZE}))
-        WHEN 'gaussian' THEN concat(observation, array(-1F), action_vector) END"""
-    labelled = label_episodes(steps, cap).withColumn("kind", _action_kind()).withColumn("example", F.expr(example))
-    episodes, batched = _batched_returns(labelled, ["example"], discounts, budget)
-    reigns = rank_elites(batched, keep).groupBy(*EPISODE).agg(F.max("batch").alias("elite_until"))
+    output = JobOutput(spark, output_dir, "policy_gradient_train")
+    log = PolicyLog(spark, data_dir, cap, budget)
+    labelled = log.labelled_steps.withColumn("kind", _action_kind()).withColumn("example", step_example())
+    episodes, batches = log.batched_episodes(labelled, ["example"])
+    reigns = rank_elites(batches, keep).groupBy(*EPISODE).agg(F.max("batch").alias("elite_until"))
     training = episodes.select(*EPISODE, "batch", "n_steps", "example", "reward_to_go").join(reigns, EPISODE, "left")
     initial = dict(zip(MODELS, latest_weights(spark, data_dir, *MODELS)))
     losses, tensors = train_runs(training, initial, method, wave_batches)
 
     output.save("weights", tensors)
-    logged = losses.selectExpr("run_id", "batch AS iteration", "loss_before AS loss")
+    logged_loss = losses.selectExpr("run_id", "batch AS iteration", "loss_after AS loss")
     used = {name: F.lit(value) for name, value in {**vars(method), "store_rewards": keep > 0}.items()}
-    settings = _with_discount(_run_settings(steps, cap, budget), discounts).withColumns(used)
-    _write_runs(_progress(batched).join(logged, ["run_id", "iteration"], "left"), settings, output)
+    settings = log.with_discount(log.run_settings()).withColumns(used)
+    _write_runs(batch_progress(batches).join(logged_loss, ["run_id", "iteration"], "left"), settings, output)
     return losses
 
 
-def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "policy_steps")
-
-
-def _discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = read_table(spark, data_dir, "run_files").where(F.col("file_name") == SETTINGS_FILE)
-    return materialize(files.select("run_id", parse_settings("content", ["gamma"])["gamma"].alias("gamma")))
-
-
-def _with_discount(rows: DataFrame, discounts: DataFrame) -> DataFrame:
-    return rows.join(discounts, RUN, "left").withColumn("gamma", F.expr("if(gamma BETWEEN 0 AND 1, gamma, 1D)"))
-
-
-def _with_returns(episodes: DataFrame, discounts: DataFrame) -> DataFrame:
-    return _with_discount(episodes, discounts).withColumn("reward_to_go", rewards_to_go("reward", "gamma"))
-
-
-def _by_step(episodes: DataFrame, repeated: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    return episodes.selectExpr(
-        "run_id",
-        *repeated,
-        "reward_to_go[0] AS episode_return",
-        f"inline(arrays_zip({', '.join(arrays)}, reward_to_go))",
-    )
-
-
-def _batched_totals(episodes: DataFrame, budget: int) -> DataFrame:
-    return pack_batches(episodes.where("ending IS NOT NULL").select(*EPISODE, "n_steps", "total_reward"), budget)
-
-
-def _batched_returns(labelled: DataFrame, collect: Sequence[str], discounts: DataFrame, budget: int):
-    """The ended episodes with their arrays, returns and batch; and the same without the arrays."""
-    episodes = materialize(summarize_episodes(labelled, [*collect, "reward"]).where("ending IS NOT NULL"))
-    batched = materialize(_batched_totals(episodes, budget))
-    return _with_returns(episodes.join(batched.select(*EPISODE, "batch"), EPISODE, "left"), discounts), batched
+def _back_to_steps(episodes: DataFrame, repeated: str, arrays: Sequence[str]) -> DataFrame:
+    """One row per step, with its values of the ``arrays``, its returns and its episode's ``repeated`` column."""
+    steps = f"inline(arrays_zip({', '.join(arrays)}, reward_to_go))"
+    return episodes.selectExpr("run_id", repeated, "reward_to_go[0] AS episode_return", steps)
 
 
 def _action_kind() -> Column:
-    continuous = F.when(is_finite_vector("action_vector", ACTION_SIZE), "gaussian")
-    return F.when(
-        has_observation(), F.when(F.col("action").between(0, ACTION_SIZE - 1), "categorical").otherwise(continuous)
-    )
+    """Which policy can score the step, or null if neither."""
+    is_discrete = F.col("action").between(0, ACTION_SIZE - 1)
+    kind = F.when(is_discrete, "categorical").when(is_finite_vector("action_vector", ACTION_SIZE), "gaussian")
+    return F.when(has_observation(), kind)
 
 
 def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> DataFrame:
+    """Add each step's ``kind`` and ``neg_log_prob``."""
     outputs = {
         "logits": network_output(POLICY_NETWORK, discrete, F.expr("kind = 'categorical'")),
         "means": network_output(POLICY_NETWORK, gaussian, F.expr("kind = 'gaussian'")),
@@ -268,27 +278,7 @@ def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> Da
     return steps.withColumn("kind", _action_kind()).withColumns(outputs).withColumn("neg_log_prob", neg_log_prob)
 
 
-def _progress(batched: DataFrame) -> DataFrame:
-    statistics = [
-        "avg(total_reward) AS average_return",
-        "stddev_pop(total_reward) AS std_return",
-        "max(total_reward) AS max_return",
-        "min(total_reward) AS min_return",
-        "avg(n_steps) AS ep_len_mean",
-        "stddev_pop(n_steps) AS ep_len_std",
-        "sum(n_steps) AS timesteps_this_batch",
-    ]
-    by_batch = batched.groupBy("run_id", F.col("batch").alias("iteration")).agg(*map(F.expr, statistics))
-    return running(materialize(by_batch), ITERATIONS, sums={"timesteps_so_far": "timesteps_this_batch"})
-
-
-def _run_settings(steps: DataFrame, cap: int, budget: int) -> DataFrame:
-    return first_per_key(steps.select(*STEP, "env_name"), RUN, ["step"]).selectExpr(
-        "run_id", "env_name", f"{cap}D AS max_path_length", f"{budget}L AS min_timesteps_per_batch"
-    )
-
-
 def _write_runs(progress: DataFrame, settings: DataFrame, output: JobOutput) -> None:
     """A run without a single ended episode still gets its folder, with a log of only the header."""
-    every_run = progress.unionByName(settings.select("run_id"), allowMissingColumns=True)
-    write_run_logs(format_log(every_run), output.path("runs"), settings)
+    settings = materialize(settings)
+    write_run_logs(format_log(union_all([progress, settings.select("run_id")])), output.path("runs"), settings)

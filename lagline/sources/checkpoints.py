@@ -61,7 +61,7 @@ class CheckpointStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
 
-    def save(self, tensors: DataFrame) -> None:
+    def save(self, tensors: DataFrame, keep_others: bool = True) -> None:
         """Add whole checkpoints, replacing any of the same model and step. Fails on a tensor of wrong size."""
         fits = "size(weights) <=> aggregate(shape, 1L, (values, side) -> values * side)"
         misfit = "raise_error(concat_ws(' ', 'Size does not match shape:', model_name, train_step, tensor))"
@@ -73,10 +73,12 @@ class CheckpointStore:
             "count(*) OVER (PARTITION BY model_name, train_step) AS tensors",
             "url_encode(model_name) AS model",
         )
-        writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = checked.write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if keep_others else "static"
+        )
         writer.partitionBy("model", "train_step").parquet(self._folder)
 
-    def save_weights(self, models: Mapping[str, Mapping[str, np.ndarray]], step: int) -> None:
+    def save_weights(self, models: Mapping[str, Mapping[str, np.ndarray]], step: int, keep_others: bool = True) -> None:
         """Add one checkpoint for each named model."""
         rows = [
             (model, step, name, np.array(tensor.shape, np.int32), tensor.astype(np.float32).ravel())
@@ -84,7 +86,7 @@ class CheckpointStore:
             for name, tensor in weights.items()
         ]
         table = pa.table(list(map(list, zip(*rows))), [*CHECKPOINT, "tensor", "shape", "weights"])
-        self.save(self._spark.createDataFrame(table).coalesce(1))
+        self.save(self._spark.createDataFrame(table).coalesce(1), keep_others)
 
     def complete(self) -> DataFrame:
         """The tensors of all complete checkpoints."""
@@ -106,3 +108,8 @@ class CheckpointStore:
         if not Storage(self._spark, self._folder).exists(self._folder):
             return None
         return next(iter(load_checkpoints(self.complete(), [model])[model]), None)
+
+
+def export_weights(spark: SparkSession, folder: str, models: Mapping[str, Mapping[str, np.ndarray]], step: int) -> None:
+    """Make ``folder`` a store of just these models, so that no checkpoint of an earlier run can pass for the latest."""
+    CheckpointStore(spark, folder).save_weights(models, step, keep_others=False)

@@ -43,7 +43,7 @@ def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequenc
         "regexp_replace(path, '/[^/]*$', '') AS run",
         "try_cast(parts[1] AS bigint) AS run_id",
         "parts[0] AS file_name",
-        "coalesce(try_url_decode(replace(parts[2], '+', '%2B')), parts[2]) AS experiment",
+        "coalesce(try_url_decode(replace(parts[2], '+', '%2B')), nullif(parts[2], '%'), '') AS experiment",
         "make_valid_utf8(string(content)) AS content",
         "legend",
     )
@@ -53,12 +53,13 @@ def write_run_folders(files: DataFrame, root: str) -> int:
     """Lay a table of files out under ``root``. Experiment names are percent-encoded, so any text will do.
 
     Spark lists neither empty files nor folders that start with a dot or an underscore, so a file without
-    content gets a blank line and those first characters are encoded too.
+    content gets a blank line and those first characters are encoded too. An empty name becomes a lone ``%``.
+    All files of a run go beside its log.
     """
     experiment = f"first(experiment) OVER (PARTITION BY run_id ORDER BY file_name != '{LOG_FILE}', file_name)"
-    encoded = f"replace(replace(url_encode({experiment}), '+', '%20'), '*', '%2A')"
+    encoded = f"replace(replace(coalesce(url_encode(nullif(experiment, '')), '%'), '+', '%20'), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
-    pieces = files.selectExpr(
+    pieces = files.withColumn("experiment", F.expr(experiment)).selectExpr(
         f"concat_ws('/', {visible}, run_id, file_name) AS path",
         "0 AS piece",
         r"coalesce(nullif(content, ''), '\n') AS content",

@@ -176,7 +176,7 @@ def _run_files(rng: Random):
         yield run, "params.json", "live", json.dumps({"exp_name": "live", "gamma": gamma}, indent=1)
     odd_cells = ["", "nan", "inf", "1e999", " 2.5 ", "1e2", "-3", "0x1f", "1d", ".5", "[7]", "99999999999999999999"]
     for run in range(100, 130):
-        experiment = ["plain", "plain", "Plain", "größe 1+1", "_a/b:c*%41", ".."][run % 6]
+        experiment = ["plain", "plain", "Plain", "größe 1+1", "_a/b:c*%41", "..", ""][run % 7]
         if run < 128:
             settings = odd_settings[run - 100] if run - 100 < len(odd_settings) else json.dumps(
                 {"exp_name": "AB"[run % 2]}

@@ -4,10 +4,10 @@ import pytest
 
 from lagline.plans import (
     console_games,
+    demonstrations,
     energy_forecasts,
     energy_series,
     experiments,
-    imitation,
     policy_runs,
     retail_features,
     retail_forecasts,
@@ -44,10 +44,10 @@ JOBS = [
     console_games.replay_transitions,
     console_games.replay_retention,
     console_games.training_schedules,
-    imitation.expert_dataset_export,
-    imitation.observation_stats,
-    imitation.observation_vector_stats,
-    imitation.observation_standardize,
+    demonstrations.expert_dataset_export,
+    demonstrations.observation_stats,
+    demonstrations.observation_vector_stats,
+    demonstrations.observation_standardize,
     experiments.run_params_table,
     experiments.checkpoint_restore,
 ]
