@@ -12,6 +12,7 @@ import copy
 import itertools
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,8 +28,8 @@ from lagline.functions.draws import Draws
 from lagline.models.networks import Weights
 from lagline.models.objectives import Objective
 from lagline.models.optimizers import GradientDescent, ModelState
-from lagline.sources.checkpoints import CheckpointStore
-from lagline.workspace import log, scratch_folder
+from lagline.sources.checkpoints import CheckpointStore, export_weights
+from lagline.workspace import JobOutput, log, scratch_folder
 
 # No task, nor the application itself, receives more partial sums than fit in this many bytes.
 MERGE_BYTES = 256 * 2**20
@@ -60,46 +61,56 @@ class Schedule:
     seed: int = 0
 
     def portions(self, rows_per_core: float) -> int:
-        """Into how many cycles to divide an epoch."""
+        """Into how many cycles to divide an epoch: as many as it fills, such that whole epochs make up ``cycles``."""
         batches = rows_per_core / self.batch_size
-        even = [count for count in range(1, self.cycles + 1) if self.cycles % count == 0]
-        return max(
-            1, math.ceil(batches / self.max_batches), *[count for count in even if count * self.min_batches <= batches]
-        )
+        full = [count for count in range(1, self.cycles + 1) if count * self.min_batches <= batches]
+        even = max((count for count in full if self.cycles % count == 0), default=1)
+        return max(even, math.ceil(batches / self.max_batches))
+
 
-    def plan(self, examples: "Examples") -> list[tuple[int, int]]:
-        """The epoch and the portion of every cycle."""
-        epochs = max(self.epochs, math.ceil(self.cycles / examples.portions)) if examples.count else 0
-        return list(itertools.product(range(epochs), range(examples.portions)))
+# One portion of any size, for exact descent.
+FULL_BATCH = Schedule(cycles=1, batch_size=sys.maxsize)
 
 
 class Fit(NamedTuple):
     """Fitted weights in double precision, and one entry per cycle trained with its mean and total loss."""
 
     weights: Weights
+    updates: int
     history: list[dict]
 
+    def deliver(self, output: JobOutput, model: str, fixed: Weights | None = None) -> Weights:
+        """Report the history as ``training``, and export the weights and any ``fixed`` tensors to ``model``."""
+        tensors = self.weights | (fixed or {})
+        output.report("training", history=self.history)
+        export_weights(output.spark, output.path("model"), {model: tensors}, self.updates)
+        return tensors
+
 
 class Examples:
     """Training rows dealt at random into ``portions``, one per cycle, each with a shard for every core.
 
-    Without a schedule there is one portion, for full-batch descent.
+    ``ids`` identify a row and so fix its lot; the ``columns`` are what objectives are given.
     """
 
-    def __init__(self, rows: DataFrame, ids: Sequence[str], columns: Sequence[str], schedule: Schedule | None = None):
-        spark, settings = rows.sparkSession, schedule or Schedule(cycles=1, batch_size=1)
-        self.count = rows.count()
-        shards = min(max(self.count // settings.min_shard_rows, 1), spark.sparkContext.defaultParallelism)
-        self.portions = schedule.portions(self.count / shards) if schedule else 1
+    def __init__(self, rows: DataFrame, ids: Sequence[str], columns: Sequence[str], schedule: Schedule = FULL_BATCH):
+        spark, self.schedule, self.count = rows.sparkSession, schedule, rows.count()
+        shards = min(max(self.count // schedule.min_shard_rows, 1), spark.sparkContext.defaultParallelism)
+        self.portions = schedule.portions(self.count / shards)
         self._reader, self._folder = spark.read.schema(rows.select(*columns).schema), f"{scratch_folder(spark)}/rows"
         dealt = (
-            rows.select(*columns, Draws(settings.seed, *ids).bits().alias("lot"))
+            rows.select(*columns, Draws(schedule.seed, *ids).bits().alias("lot"))
             .withColumn("portion", F.pmod("lot", F.lit(self.portions)))
             .repartition(shards, "lot")
             .sortWithinPartitions("portion", "lot")
         )
         dealt.write.partitionBy("portion").parquet(self._folder)
 
+    def cycles(self) -> list[tuple[int, int]]:
+        """The epoch and the portion of every cycle in the schedule."""
+        epochs = max(self.schedule.epochs, math.ceil(self.schedule.cycles / self.portions)) if self.count else 0
+        return list(itertools.product(range(epochs), range(self.portions)))
+
     def portion(self, number: int) -> DataFrame:
         return self._reader.parquet(f"{self._folder}/portion={number}")
 
@@ -210,19 +221,23 @@ def fit(
     objective: Objective,
     weights: Weights,
     optimizer: GradientDescent,
-    schedule: Schedule,
     checkpoints: "TrainingCheckpoints | None" = None,
 ) -> Fit:
-    """Train from ``weights``, or from the latest of ``checkpoints``, to the end of the schedule."""
+    """Train from ``weights`` through the examples' schedule.
+
+    With ``checkpoints``, training goes on from the latest: it finishes a schedule that was cut short, and goes
+    through a finished one once more.
+    """
     state, done = (checkpoints and checkpoints.restore()) or (ModelState(weights), 0)
-    cycles, history = schedule.plan(examples), []
+    schedule, cycles, history = examples.schedule, examples.cycles(), []
+    done = done if done < len(cycles) else 0
     for cycle, (epoch, portion) in enumerate(cycles[done:], start=done + 1):
         state, progress = train_cycle(examples.portion(portion), objective, state, optimizer, schedule)
         history.append({"epoch": epoch, **progress})
         log.info("training: %s", history[-1])
         if checkpoints and (cycle % schedule.checkpoint_every == 0 or cycle == len(cycles)):
             checkpoints.save(state, cycle, progress["mean_loss"])
-    return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, history)
+    return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, state.updates, history)
 
 
 @dataclass(frozen=True)
@@ -239,9 +254,8 @@ class TrainingCheckpoints:
     def save(self, state: ModelState, cycles: int, loss: float) -> None:
         slots = {f"optimizer/{name}": tensor for name, tensor in state.slots.items()}
         progress = {"progress/cycles": np.array([cycles]), "progress/loss": np.array([loss])}
-        self.store.save_weights(
-            {self.model: {**state.weights, **slots, **progress, **(self.fixed or {})}}, state.updates
-        )
+        tensors = state.weights | slots | progress | (self.fixed or {})
+        self.store.save_weights({self.model: tensors}, state.updates)
 
     def restore(self) -> tuple[ModelState, int] | None:
         """The latest state and the number of cycles that led to it."""

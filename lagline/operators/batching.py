@@ -6,6 +6,7 @@ finished in parallel from the state they start in.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -37,9 +38,7 @@ def pack_batches(episodes: DataFrame, budget: int = BATCH_STEPS, section_episode
         fill, batch = (before["_fill"], before["_batch"]) if before else (0, 0)
         return {"_fill": section["fills"][fill], "_batch": batch + section["closed"][fill]}
 
-    effect = batch_function(
-        lambda lengths: _effects(lengths[0], budget), "fills array<bigint>, closed array<bigint>", 1
-    )
+    effect = batch_function(partial(_effects, budget=budget), "fills array<bigint>, closed array<bigint>", chunk_rows=1)
     full = sections.where(f"size(n_steps) = {section_episodes}")
     effects = full.select("run_id", "block", effect("n_steps").alias("effect")).select("run_id", "block", "effect.*")
     entered = _with_entry_state(sections, effects, advance, "_fill bigint, _batch bigint")
@@ -68,9 +67,7 @@ def rank_elites(batched: DataFrame, keep: int = ELITE_EPISODES, section_batches:
         _with_entry_state(sections, effects, advance, state)
         .withColumn("ranking", F.expr("coalesce(sort_array(concat(earlier, ranking)), ranking)"))
         .selectExpr("run_id", "ranking", "explode(batches) AS batch")
-        .selectExpr(
-            "run_id", "batch", f"posexplode(slice(filter(ranking, it -> it.batch <= batch), 1, {keep})) AS (at, elite)"
-        )
+        .selectExpr("*", f"posexplode(slice(filter(ranking, it -> it.batch <= batch), 1, {keep})) AS (at, elite)")
         .selectExpr(
             "run_id",
             "batch",
@@ -105,7 +102,7 @@ def _with_entry_state(sections: DataFrame, effects: DataFrame, advance: Callable
 
 def _effects(lengths: np.ndarray, budget: int) -> dict[str, np.ndarray]:
     """For every possible fill of the open batch on entering a section: the fill on leaving, and batches closed."""
-    ends = np.cumsum(lengths, dtype=np.int64)
+    ends = np.cumsum(lengths[0], dtype=np.int64)
     opened_at, closed = -np.arange(budget + 1), np.zeros(budget + 1, dtype=np.int64)
     while (closing := opened_at + budget < ends[-1]).any():
         opened_at[closing] = ends[np.searchsorted(ends, opened_at[closing] + budget, side="right")]

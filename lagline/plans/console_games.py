@@ -230,8 +230,8 @@ def _learn(
     playable = materialize(_playable(logged))
     fitted = model.fit(playable, optimizer, schedule)
     output.report("training", history=fitted.history)
-    updates = fitted.history[-1]["updates"] if fitted.history else 0
-    export_weights(output.spark, output.path("weights"), {"final": fitted.weights, "frozen": fitted.frozen}, updates)
+    networks = {"final": fitted.weights, "frozen": fitted.frozen}
+    export_weights(output.spark, output.path("weights"), networks, fitted.updates)
     valued = fill_cores(playable).select(
         *STEP,
         "action",

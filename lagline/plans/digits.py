@@ -17,12 +17,12 @@ from lagline.functions.values import has_bytes
 from lagline.models.networks import Convolution, Dense, Mirror, Network, Weights, dropout, flatten, max_pool, relu
 from lagline.models.objectives import mean_cross_entropy, reconstruction, summed_cross_entropy, supervised
 from lagline.models.optimizers import Adam, GradientDescent
-from lagline.models.training import Examples, Schedule, TrainingCheckpoints, descend, fit, sum_chunks
+from lagline.models.training import FULL_BATCH, Examples, Schedule, TrainingCheckpoints, descend, fit, sum_chunks
 from lagline.operators.ordering import Ordering, number_rows
 from lagline.operators.relational import union_all
 from lagline.operators.sampling import epoch_batches
 from lagline.session import fill_cores
-from lagline.sources.checkpoints import CheckpointStore, export_weights, latest_weights, load_checkpoints
+from lagline.sources.checkpoints import Checkpoint, CheckpointStore, export_weights, latest_weights, load_checkpoints
 from lagline.sources.idx import read_idx, write_idx
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput
@@ -97,9 +97,8 @@ def image_epoch_batches(
     spark: SparkSession, data_dir: str, epochs: int = 10, batch_size: int = 100, seed: int = 0
 ) -> DataFrame:
     """The training images shuffled into mini-batches, anew for each epoch."""
-    return epoch_batches(
-        _whole_images(spark, data_dir).where("split = 'train'").select("image_id"), epochs, batch_size, seed
-    )
+    training = _whole_images(spark, data_dir).where("split = 'train'")
+    return epoch_batches(training.select("image_id"), epochs, batch_size, seed)
 
 
 def digit_cnn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def digit_cnn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     (weights,) = latest_weights(spark, data_dir, "digit_cnn")
     images = read_table(spark, data_dir, "digit_images")
     whole = fill_cores(images.select("image_id", F.when(has_bytes("pixels", PIXELS), F.col("pixels")).alias("pixels")))
-    return whole.select("image_id", _logits(SMALL_CNN, weights)).select("image_id", *_verdict())
+    return whole.select("image_id", _logits(SMALL_CNN, weights)).select("image_id", *_class_columns())
 
 
 def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str = "digit_cnn") -> DataFrame:
@@ -115,7 +114,7 @@ def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str =
     tensors = read_table(spark, data_dir, "model_weights").where(F.col("model_name") == model)
     images = fill_cores(_whole_images(spark, data_dir).where(IS_LABELLED))
 
-    def evaluate(checkpoints) -> DataFrame:
+    def evaluate(checkpoints: list[Checkpoint]) -> DataFrame:
         def all_logits(pixels: np.ndarray) -> np.ndarray:
             return np.stack([SMALL_CNN.predict(weights, as_images(pixels)) for _, weights in checkpoints], axis=1)
 
@@ -159,8 +158,8 @@ def digit_autoencoder(
     images, mean = _with_mean_image(_whole_images(spark, data_dir, output))
     examples = Examples(images.where("split = 'train'"), ["image_id"], ["pixels"], schedule)
     objective = reconstruction(AUTOENCODER, lambda pixels: as_images(pixels) - mean)
-    weights, history = fit(examples, objective, AUTOENCODER.initial_weights(schedule.seed), optimizer, schedule)
-    output.report("training", history=history)
+    fitted = fit(examples, objective, AUTOENCODER.initial_weights(schedule.seed), optimizer)
+    weights = fitted.deliver(output, "digit_coder")
     fields = {"code": "array<double>", "reconstruction": "array<double>", "sse": "double", "baseline_sse": "double"}
     return _autoencode(images.where("split = 'test'"), weights, mean, fields)
 
@@ -170,13 +169,13 @@ def digit_softmax_classifier(
     data_dir: str,
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(0.5),
-    schedule: Schedule = Schedule(cycles=4, batch_size=100, min_batches=250, checkpoint_every=4),
+    schedule: Schedule = Schedule(cycles=4, batch_size=100, min_batches=250),
 ) -> DataFrame:
     """Fit multinomial logistic regression from zero weights, and classify the test images."""
     output = JobOutput(spark, output_dir, "digit_softmax_classifier")
-    return _classify(
-        _whole_images(spark, data_dir), LINEAR_NETWORK, _zero_weights(np.float32), optimizer, schedule, output
-    )
+    images, objective = _whole_images(spark, data_dir), supervised(LINEAR_NETWORK, mean_cross_entropy, as_images)
+    fitted = fit(_labelled_examples(images, schedule), objective, _zero_weights(np.float32), optimizer)
+    return _classify_test_split(images, LINEAR_NETWORK, fitted.deliver(output, "digit_softmax"), output)
 
 
 def digit_cnn_small(
@@ -188,14 +187,7 @@ def digit_cnn_small(
 ) -> DataFrame:
     """Fit three narrow convolutions and classify the test images. A rerun goes on from the latest checkpoint."""
     output = JobOutput(spark, output_dir, "digit_cnn_small")
-    return _classify(
-        _whole_images(spark, data_dir),
-        SMALL_CNN,
-        SMALL_CNN.initial_weights(schedule.seed, PIXEL_SIZE),
-        optimizer,
-        schedule,
-        output,
-    )
+    return _train_and_classify(_whole_images(spark, data_dir), SMALL_CNN, optimizer, schedule, output)
 
 
 def digit_cnn_wide(
@@ -205,16 +197,9 @@ def digit_cnn_wide(
     optimizer: GradientDescent = GradientDescent(0.001),
     schedule: Schedule = Schedule(cycles=4, batch_size=4, min_batches=100),
 ) -> DataFrame:
-    """Fit two wide convolutions and a dense layer, and classify the test images. A rerun goes on likewise."""
+    """Fit two wide convolutions and a dense layer, and classify the test images. A rerun goes on training."""
     output = JobOutput(spark, output_dir, "digit_cnn_wide")
-    return _classify(
-        _whole_images(spark, data_dir),
-        WIDE_CNN,
-        WIDE_CNN.initial_weights(schedule.seed, PIXEL_SIZE),
-        optimizer,
-        schedule,
-        output,
-    )
+    return _train_and_classify(_whole_images(spark, data_dir), WIDE_CNN, optimizer, schedule, output)
 
 
 def softmax_gradient_descent(
@@ -222,12 +207,10 @@ def softmax_gradient_descent(
 ) -> DataFrame:
     """The loss history of exact full-batch gradient descent for a softmax classifier. Delivers its ``weights``."""
     output = JobOutput(spark, output_dir, "softmax_gradient_descent")
-    examples = _labelled_examples(_whole_images(spark, data_dir), None)
+    examples = _labelled_examples(_whole_images(spark, data_dir), FULL_BATCH)
     objective = supervised(LINEAR_NETWORK, summed_cross_entropy, as_images)
-    optimizers, history = {"softmax": GradientDescent(rate)}, []
-    for name, state, loss in descend(
-        examples, objective, _zero_weights(np.float64), optimizers, updates, per_example=True
-    ):
+    start, optimizers, history = _zero_weights(np.float64), {"digit_softmax": GradientDescent(rate)}, []
+    for name, state, loss in descend(examples, objective, start, optimizers, updates, per_example=True):
         norm = math.hypot(*map(np.linalg.norm, state.weights.values()))
         history.append({"updates": state.updates, "loss": loss, "weight_norm": norm})
         if state.updates == updates:
@@ -254,38 +237,47 @@ def _with_mean_image(images: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return images, as_images(sums["pixels"] / sums["images"])
 
 
-def _zero_weights(precision) -> Weights:
+def _zero_weights(precision: type) -> Weights:
     return {name: np.zeros_like(tensor, precision) for name, tensor in LINEAR_NETWORK.initial_weights(0).items()}
 
 
-def _labelled_examples(images: DataFrame, schedule: Schedule | None) -> Examples:
+def _labelled_examples(images: DataFrame, schedule: Schedule) -> Examples:
     return Examples(images.where(f"split = 'train' AND {IS_LABELLED}"), ["image_id"], ["pixels", "label"], schedule)
 
 
 def _logits(network: Network, weights: Weights) -> Column:
-    score = batch_function(
-        lambda pixels: network.predict(weights, as_images(pixels)), "array<double>", IMAGES_PER_CHUNK
-    )
-    return score("pixels").alias("logits")
+    def score(pixels: np.ndarray) -> np.ndarray:
+        return network.predict(weights, as_images(pixels))
+
+    return batch_function(score, "array<double>", IMAGES_PER_CHUNK)("pixels").alias("logits")
 
 
-def _verdict() -> list[Column]:
+def _class_columns() -> list[Column]:
     return [argmax("logits").alias("predicted"), softmax("logits").alias("probabilities")]
 
 
-def _classify(
-    images: DataFrame, network: Network, initial: Weights, optimizer, schedule, output: JobOutput
+def _train_and_classify(
+    images: DataFrame, network: Network, optimizer: GradientDescent, schedule: Schedule, output: JobOutput
 ) -> DataFrame:
-    """Train with checkpoints in ``model``, score the test split and report how well that went."""
-    checkpoints = TrainingCheckpoints(CheckpointStore(output.spark, output.path("model")), "classifier")
-    objective = supervised(network, mean_cross_entropy, as_images)
-    weights, history = fit(_labelled_examples(images, schedule), objective, initial, optimizer, schedule, checkpoints)
-    output.report("training", history=history)
+    """Train a convolutional network with checkpoints in ``model``, and apply it to the test split."""
+    fitted = fit(
+        _labelled_examples(images, schedule),
+        supervised(network, mean_cross_entropy, as_images),
+        network.initial_weights(schedule.seed, PIXEL_SIZE),
+        optimizer,
+        TrainingCheckpoints(CheckpointStore(output.spark, output.path("model")), "digit_cnn"),
+    )
+    output.report("training", history=fitted.history)
+    return _classify_test_split(images, network, fitted.weights, output)
+
+
+def _classify_test_split(images: DataFrame, network: Network, weights: Weights, output: JobOutput) -> DataFrame:
+    """Also reports the accuracy and cross-entropy on the labelled test images, as ``test``."""
     test = fill_cores(images.where("split = 'test'"))
-    scored = output.save("test_logits", test.select("image_id", "label", _logits(network, weights)))
+    scored = materialize(test.select("image_id", "label", _logits(network, weights)))
     quality = scored.where(IS_LABELLED).agg(accuracy("logits", "label"), cross_entropy("logits", "label")).first()
     output.report("test", accuracy=quality[0], cross_entropy=quality[1])
-    return scored.select("image_id", "label", *_verdict())
+    return scored.select("image_id", "label", *_class_columns())
 
 
 def _autoencode(images: DataFrame, weights: Weights, mean: np.ndarray, fields: dict[str, str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fitting forecasters to meter series, and backtesting them. One network serves all meters."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +42,7 @@ from lagline.plans.energy_series import (
 from lagline.session import shuffle_partitions
 from lagline.sources.checkpoints import latest_weights
 from lagline.sources.tables import read_table
-from lagline.workspace import JobOutput, Storage, materialize
+from lagline.workspace import JobOutput, materialize
 
 ENERGY = Scale("energy", keep_constant=True)
 HOLDOUT = 50
@@ -106,9 +107,8 @@ class DelayRecall:
 def energy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's line of energy on temperature, fitted to its first 80% of readings and tested on the rest."""
     readings = read_table(spark, data_dir, "meter_readings").where(is_finite("appliances") & is_finite("temperature"))
-    return fit_lines(
-        number_rows(readings, READINGS), METER, "temperature", "appliances", split_by_position() == "train"
-    )
+    numbered = number_rows(readings, READINGS)
+    return fit_lines(numbered, METER, x="temperature", y="appliances", is_train=split_by_position() == "train")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, fed_back: int = 2) -> DataFrame:
@@ -130,15 +130,14 @@ def energy_mlp_forecast(
     The lag table is taken from ``output_dir`` if ``energy_lag_table`` or an earlier run left it there.
     """
     output = JobOutput(spark, output_dir, "energy_mlp_forecast")
-    if Storage(spark, output.folder).exists(output.path(f"{lag_table_name()}/_SUCCESS")):
-        lagged = spark.read.parquet(output.path(lag_table_name()))
-    else:
+    lagged = output.load(lag_table_name())
+    if lagged is None:
         lagged = output.save(lag_table_name(), lag_table(read_table(spark, data_dir, "meter_readings")))
     rows, statistics = _lag_examples(lagged)
     examples = Examples(rows.where("split = 'train'"), ["reading_id"], ["inputs", "label"], schedule)
     objective = supervised(LAG_NETWORK, mean_squares, expand_inputs)
-    weights, history = fit(examples, objective, LAG_NETWORK.initial_weights(schedule.seed), optimizer, schedule)
-    output.report("training", history=history)
+    fitted = fit(examples, objective, LAG_NETWORK.initial_weights(schedule.seed), optimizer)
+    weights = fitted.deliver(output, "energy_mlp")
 
     predict = batch_function(lambda compact: LAG_NETWORK.predict(weights, expand_inputs(compact))[:, 0], "double")
     test = rows.where("split = 'test'").withColumn("one_step", predict("inputs"))
@@ -170,7 +169,7 @@ def energy_rnn_forecast(
     """Fit a recurrent network to forecast the next value, and test it on each series' last 50 values."""
     output = JobOutput(spark, output_dir, "energy_rnn_forecast")
     framing = _WindowedSequences(NEXT_VALUE_NETWORK, windows=CHUNK_LENGTH, inputs=1, targets=1)
-    forecasts = _forecast_tails(spark, data_dir, framing, HOLDOUT + 1, optimizer, schedule, output)
+    forecasts = _forecast_tails(read_series(spark, data_dir), framing, HOLDOUT + 1, optimizer, schedule, output)
     return forecasts.selectExpr("reading_id", "meter_id", "window_no AS position", "actual", "predicted")
 
 
@@ -184,7 +183,7 @@ def energy_rnn_multistep_forecast(
     """Fit a recurrent network that forecasts five values from fifteen, and test it inside each series' last 50."""
     output = JobOutput(spark, output_dir, "energy_rnn_multistep_forecast")
     framing = _WindowedSequences(WINDOW_NETWORK, WINDOWS_PER_SEQUENCE, WINDOW_INPUTS, WINDOW_TARGETS)
-    return _forecast_tails(spark, data_dir, framing, HOLDOUT, optimizer, schedule, output)
+    return _forecast_tails(read_series(spark, data_dir), framing, HOLDOUT, optimizer, schedule, output)
 
 
 def energy_lstm_delay_fit(
@@ -207,8 +206,8 @@ def energy_lstm_delay_fit(
     )
     examples = Examples(stretches, [*lane, "block"], ["length", "value", "target"], schedule)
     objective = slice_by_slice(DELAY_NETWORK, SLICE_LENGTH)
-    weights, history = fit(examples, objective, DELAY_NETWORK.initial_weights(schedule.seed), optimizer, schedule)
-    output.report("training", history=history)
+    fitted = fit(examples, objective, DELAY_NETWORK.initial_weights(schedule.seed), optimizer)
+    weights = fitted.deliver(output, "energy_lstm")
 
     rows = lanes.selectExpr(*lane, "position", "array(value) AS inputs", "reading_id", "slice_no", "target")
     recalled = unroll(rows, lane, "inputs", DelayRecall(weights))
@@ -216,17 +215,19 @@ def energy_lstm_delay_fit(
 
 
 def _lag_examples(lagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standardised rows with their compact ``inputs``, and the meters' statistics."""
     rows, statistics = standardize_lags(lagged)
     slots = F.array(*calendar_slots("ts")).cast("array<double>")
     return rows.withColumn("inputs", F.concat(slots, "lags")), statistics
 
 
-def _backtest(test: DataFrame, statistics: DataFrame, model: FedBackForecast, also_scaled=()) -> DataFrame:
+def _backtest(
+    test: DataFrame, statistics: DataFrame, model: FedBackForecast, also_scaled: Sequence[str] = ()
+) -> DataFrame:
     """Walk through the test rows, return to watt-hours and add each meter's mean squared error."""
     from_zero = (F.col("position") - train_count()).alias("position")
-    walked = unroll(
-        test.select("meter_id", from_zero, "inputs", "reading_id", "energy", *also_scaled), METER, "inputs", model
-    )
+    rows = test.select("meter_id", from_zero, "inputs", "reading_id", "energy", *also_scaled)
+    walked = unroll(rows, METER, "inputs", model)
     results = walked.join(statistics, METER, "left").select(
         "reading_id",
         "meter_id",
@@ -258,22 +259,27 @@ class _WindowedSequences:
         return supervised(self.network, summed_squares)(weights, self.cut(*batch), rng)
 
 
-def _forecast_tails(spark, data_dir, framing: _WindowedSequences, tail: int, optimizer, schedule, output) -> DataFrame:
+def _forecast_tails(
+    numbered: DataFrame,
+    framing: _WindowedSequences,
+    tail: int,
+    optimizer: GradientDescent,
+    schedule: Schedule,
+    output: JobOutput,
+) -> DataFrame:
     """Train on all but each series' holdout; then run one sequence that starts ``tail`` values before its end.
 
     Values are standardised per meter by what precedes the holdout, so nothing held out reaches the model early.
     """
-    long_enough = read_series(spark, data_dir).where(f"length >= {framing.span + HOLDOUT}")
+    long_enough = numbered.where(f"length >= {framing.span + HOLDOUT}")
     series = materialize(long_enough.drop("ts")).withColumn("split", split_off_tail(HOLDOUT))
     statistics = materialize(fit_scaling(series.where("split = 'train'"), METER, ["energy"]))
     scaled = series.join(statistics, METER, "left").withColumn("value", ENERGY.zscore())
 
     blocks = gather_blocks(scaled.where("split = 'train'"), METER, ["value"], framing.span, framing.windows)
     examples = Examples(blocks.where(f"size(value) = {framing.span}"), [*METER, "block"], ["value"], schedule)
-    weights, history = fit(
-        examples, framing.objective, framing.network.initial_weights(schedule.seed), optimizer, schedule
-    )
-    output.report("training", history=history)
+    fitted = fit(examples, framing.objective, framing.network.initial_weights(schedule.seed), optimizer)
+    weights = fitted.deliver(output, "energy_rnn")
 
     def forecast(values: np.ndarray) -> np.ndarray:
         return framing.network.predict(weights, framing.cut(values)[0])

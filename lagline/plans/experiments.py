@@ -39,10 +39,8 @@ def experiment_log_scan(
     """
     output = JobOutput(spark, output_dir, "experiment_log_scan")
     logs = materialize(_logs_with_conditions(_read_roots(spark, roots, legends)))
-    problems = logs.where("NOT valid <=> true").selectExpr(
-        "run", "run_id", "if(valid IS NULL, 'missing', 'broken') AS problem"
-    )
-    output.set_aside("settings_problems", problems)
+    problem = "CASE WHEN valid IS NULL THEN 'missing' WHEN NOT valid THEN 'broken' END AS problem"
+    output.set_aside("settings_problems", logs.selectExpr("run", "run_id", problem).where("problem IS NOT NULL"))
     units = number_rows(logs.select("experiment", "run_id", "run"), UNITS).selectExpr("run", "position AS unit")
     lines = parse_logs(logs.join(units, "run", "left"))
     return lines.select(
@@ -110,18 +108,8 @@ def _files_named(files: DataFrame, name: str) -> DataFrame:
 
 
 def _logs_with_conditions(files: DataFrame) -> DataFrame:
-    settings = _files_named(files, SETTINGS_FILE).select(
-        "run", parse_settings("content", ["exp_name"]).alias("settings")
-    )
-    return (
-        _files_named(files, LOG_FILE)
-        .join(settings.select("run", "settings.*"), "run", "left")
-        .selectExpr(
-            "run",
-            "run_id",
-            "experiment",
-            "valid",
-            "coalesce(legend, exp_name, experiment) AS condition_name",
-            "content",
-        )
-    )
+    """Each log with its ``condition_name``, and whether its settings are ``valid`` (null if there are none)."""
+    settings = _files_named(files, SETTINGS_FILE).withColumn("settings", parse_settings("content", ["exp_name"]))
+    logs = _files_named(files, LOG_FILE).join(settings.select("run", "settings.*"), "run", "left")
+    condition = F.coalesce("legend", "exp_name", "experiment").alias("condition_name")
+    return logs.select("run", "run_id", "experiment", "valid", condition, "content")

@@ -28,7 +28,7 @@ from lagline.operators.splits import in_month, split_by_date, split_by_month
 from lagline.session import fill_cores, run_together
 from lagline.sources.csv_files import check_header, read_csv
 from lagline.sources.tables import SCHEMAS, read_table
-from lagline.workspace import JobOutput, Storage, materialize
+from lagline.workspace import JobOutput, materialize
 
 FACT_TABLES = ("daily_sales", "forecast_requests")
 RETAIL_TABLES = (*FACT_TABLES, "catalog_items", "store_sites", "holiday_events")
@@ -145,11 +145,10 @@ def save_prepared(prepared: DataFrame, output: JobOutput) -> DataFrame:
     return union_all(run_together(output.spark, [partial(output.save, *part) for part in parts.items()]))
 
 
-def load_prepared(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The tables that :func:`save_prepared` left in ``folder``, or None unless both are complete."""
-    paths = [f"{folder}/prepared_train", f"{folder}/prepared_test"]
-    complete = all(Storage(spark, folder).exists(f"{path}/_SUCCESS") for path in paths)
-    return spark.read.parquet(*paths) if complete else None
+def load_prepared(output: JobOutput) -> DataFrame | None:
+    """The rows that :func:`save_prepared` delivered earlier, or None unless both tables are complete."""
+    train, test = output.load("prepared_train"), output.load("prepared_test")
+    return None if train is None or test is None else train.union(test)
 
 
 def one_row_per_id(prepared: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def write_run_folders(files: DataFrame, root: str) -> int:
     All files of a run go beside its log.
     """
     experiment = f"first(experiment) OVER (PARTITION BY run_id ORDER BY file_name != '{LOG_FILE}', file_name)"
-    encoded = f"replace(replace(coalesce(url_encode(nullif(experiment, '')), '%'), '+', '%20'), '*', '%2A')"
+    encoded = "replace(replace(coalesce(url_encode(nullif(experiment, '')), '%'), '+', '%20'), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
     pieces = files.withColumn("experiment", F.expr(experiment)).selectExpr(
         f"concat_ws('/', {visible}, run_id, file_name) AS path",

@@ -92,7 +92,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as the Parquet table ``path``, replacing an earlier one, and read it back."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     saved = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return saved.select(*frame.columns) if partition_by else saved
 
@@ -126,6 +126,11 @@ class JobOutput:
         """Deliver a table and return it as read back."""
         return save_table(frame, self.path(name), partition_by)
 
+    def load(self, name: str) -> DataFrame | None:
+        """A table that an earlier run delivered here, or None unless it is complete."""
+        complete = Storage(self.spark, self.folder).exists(self.path(f"{name}/_SUCCESS"))
+        return self.spark.read.parquet(self.path(name)) if complete else None
+
     def report(self, name: str, **figures) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
         text = json.dumps(figures, sort_keys=True)

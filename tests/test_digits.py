@@ -71,7 +71,7 @@ def test_saved_classifier_scores_every_image(spark, tables):
         logits = digit_logits(weights, row["image"])
         expected[row["image_id"]] = {"predicted": logits.argmax(), "probabilities": softmax(logits)}
     found = rows_of(digits.digit_cnn_scoring(spark, tables))
-    assert_same(found, [{"image_id": image, **verdict} for image, verdict in expected.items()])
+    assert_same(found, [{"image_id": image, **outcome} for image, outcome in expected.items()])
     chances = {row["image_id"]: row["probabilities"] for row in found}
     outcomes = {(row["pixels"], tuple(chances[row["image_id"]])) for row in whole_images(tables)}
     assert len(outcomes) == len(dict(outcomes))

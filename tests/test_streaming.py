@@ -77,10 +77,10 @@ def test_policy_scoring_sets_unusable_observations_aside(spark, tables, tmp_path
     for row in acted:
         if all_finite(row["observation"], 4):
             chances = softmax(dense(weights, row["observation"], np.tanh))
-            verdict = {
+            outcome = {
                 "probabilities": chances, "best_action": chances.argmax(), "agrees": chances.argmax() == row["action"]
             }
-            expected.append({"run_id": row["run_id"], "step": row["step"], **verdict})
+            expected.append({"run_id": row["run_id"], "step": row["step"], **outcome})
     job = partial(jobs.stream_policy_scoring, weights=weights)
     assert_same(replay(spark, tables, "policy_steps", ["run_id", "step"], job, tmp_path), expected)
     assert jobs.unusable_observations(spark, f"{tmp_path}/job").read().count() == len(acted) - len(expected)
