@@ -29,26 +29,23 @@ def moving_average(
     def faded(steps: str) -> str:
         return f"pow({decay!r}D, {steps})"
 
-    to_block_end = faded(f"{size - 1} - _index")
-    so_far = f"OVER (PARTITION BY {', '.join(keys)}, _block ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    summed = numbered.selectExpr("*", f"position div {size} AS _block", f"position % {size} AS _index").selectExpr(
-        "*",
-        *[
-            f"sum({1 - decay!r}D * {to_block_end} * {value}) {so_far} AS {name}"
-            for name, (value, _) in averages.items()
-        ],
-    )
+    block, to_block_end = [*keys, "_block"], faded(f"{size - 1} - _index")
+    totals = {name: f"sum({1 - decay!r}D * {to_block_end} * {value})" for name, (value, _) in averages.items()}
+    placed = numbered.selectExpr("*", f"position div {size} AS _block", f"position % {size} AS _index")
     carried = (
-        summed.where(f"_index = {size - 1}")
+        placed.groupBy(*block)
+        .agg(F.count("*").alias("_rows"), *[F.expr(total).alias(name) for name, total in totals.items()])
+        .where(f"_rows = {size}")
         .selectExpr("*", f"explode(sequence(0L, {reach - 1})) AS _skipped")
         .groupBy(*keys, F.expr("_block + 1 + _skipped").alias("_block"))
-        .agg(*[F.expr(f"sum({name} * {faded(f'_skipped * {size}')}) AS _carried_{name}") for name in averages])
-    )
-    return summed.join(carried, [*keys, "_block"], "left").selectExpr(
-        *numbered.columns,
-        *[
-            f"""{name} / {to_block_end} + coalesce(_carried_{name}, 0D) * {faded("_index + 1")}
-                + {float(start)!r}D * {faded("position + 1")} AS {name}"""
-            for name, (_, start) in averages.items()
-        ],
+        .agg(*[F.expr(f"sum({name} * {faded(f'_skipped * {size}')}) AS _carried_{name}") for name in totals])
     )
+    so_far = f"OVER (PARTITION BY {', '.join(block)} ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    summed = placed.selectExpr("*", *[f"{total} {so_far} AS {name}" for name, total in totals.items()])
+
+    def average(name: str, start: float) -> str:
+        from_earlier_blocks = f"coalesce(_carried_{name}, 0D) * {faded('_index + 1')}"
+        return f"{name} / {to_block_end} + {from_earlier_blocks} + {float(start)!r}D * {faded('position + 1')} {name}"
+
+    finished = [average(name, start) for name, (_, start) in averages.items()]
+    return summed.join(carried, block, "left").selectExpr(*numbered.columns, *finished)

@@ -218,8 +218,8 @@ def _preprocess(
 ) -> DataFrame:
     """Delivers the ``agent_steps``, and the steps whose frame has the ``wrong_size``."""
     steps = _steps(spark, data_dir)
-    sized = steps.selectExpr(*STEP, f"length({kind.column}) AS frame_bytes")
-    output.set_aside("wrong_size", sized.where(f"frame_bytes != {kind.size}").distinct())
+    misfits = steps.where(F.length(kind.column) != kind.size).dropDuplicates(STEP)
+    output.set_aside("wrong_size", misfits.select(*STEP, "ts", kind.column, "action", "reward", "lives", "done"))
     return output.save("agent_steps", agent_steps(steps, kind, skip))
 
 

@@ -176,5 +176,5 @@ def series_splits(spark: SparkSession, data_dir: str, share: float = TRAIN_SHARE
 
 def series_moving_average(spark: SparkSession, data_dir: str, decay: float = 0.96) -> DataFrame:
     """Each series smoothed exponentially over its whole history, starting from 0."""
-    smoothed = moving_average(read_series(spark, data_dir), METER, {"smoothed": ("energy", 0.0)}, decay)
+    smoothed = moving_average(materialize(read_series(spark, data_dir)), METER, {"smoothed": ("energy", 0.0)}, decay)
     return smoothed.select("reading_id", "meter_id", "energy", "smoothed")

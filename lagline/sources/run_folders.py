@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lagline.operators.relational import union_all
+from lagline.operators.relational import join_back, union_all
 from lagline.sources.named_files import write_named_files
 
 LOG_FILE, SETTINGS_FILE, CALLS_FILE = "log.txt", "params.json", "calls.tsv"
@@ -56,10 +56,10 @@ def write_run_folders(files: DataFrame, root: str) -> int:
     content gets a blank line and those first characters are encoded too. An empty name becomes a lone ``%``.
     All files of a run go beside its log.
     """
-    experiment = f"first(experiment) OVER (PARTITION BY run_id ORDER BY file_name != '{LOG_FILE}', file_name)"
+    home = F.min_by("experiment", F.struct(F.col("file_name") != LOG_FILE, "file_name")).alias("experiment")
     encoded = "replace(replace(coalesce(url_encode(nullif(experiment, '')), '%'), '+', '%20'), '*', '%2A')"
     visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
-    pieces = files.withColumn("experiment", F.expr(experiment)).selectExpr(
+    pieces = join_back(files.drop("experiment"), files.groupBy("run_id").agg(home), ["run_id"]).selectExpr(
         f"concat_ws('/', {visible}, run_id, file_name) AS path",
         "0 AS piece",
         r"coalesce(nullif(content, ''), '\n') AS content",

@@ -1,8 +1,10 @@
 """Reading tables without Spark, and comparing results."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,12 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def sequences(rows: Iterable[dict], key: str, *order: str) -> dict[object, list[dict]]:
     """Each key's distinct rows in order."""
     grouped = defaultdict(dict)

@@ -12,8 +12,9 @@ from tests.plain_networks import dense, relu
 from tests.support import assert_same, defined_rows, newest_weights, rows_of, saved_weights, sequences, sql_rows
 
 
-@pytest.mark.parametrize("column", ["ram", "screen"])
-def test_preprocessing(spark, tables, tmp_path, column):
+@pytest.mark.parametrize("column, broadcast_blocks", [("ram", 0), ("screen", 10**6)])
+def test_preprocessing(spark, tables, tmp_path, monkeypatch, column, broadcast_blocks):
+    monkeypatch.setattr("lagline.operators.frames.MAX_BROADCAST_BLOCKS", broadcast_blocks)
     found = getattr(console_games, f"{column}_preprocess")(spark, tables, str(tmp_path))
     expected = [step for steps in agent_runs(tables, column).values() for step in steps]
     assert_same(found.withColumnRenamed("observation", "frame"), expected)

@@ -1,10 +1,14 @@
 """Every batch job that SQL can state returns exactly what its statement does."""
 
+import re
+import shutil
+
 import pytest
 
 from lagline.plans import (
     console_games,
     demonstrations,
+    digits,
     energy_forecasts,
     energy_series,
     experiments,
@@ -12,7 +16,9 @@ from lagline.plans import (
     retail_features,
     retail_forecasts,
 )
-from tests.support import assert_same, defined_rows
+from lagline.sources.tables import SCHEMAS
+from tests.awkward_tables import write_table
+from tests.support import assert_same, defined_rows, physical_plan
 
 JOBS = [
     retail_features.retail_design_matrix,
@@ -55,4 +61,32 @@ JOBS = [
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(spark, tables, job):
-    assert_same(job(spark, tables), defined_rows(tables, job.__name__))
+    result = job(spark, tables)
+    assert_same(result, defined_rows(tables, job.__name__))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+def test_season_filters_and_column_choice_reach_the_scan(spark, tables):
+    plan = physical_plan(retail_features.item_bin_edges_approx(spark, tables))
+    assert "GreaterThanOrEqual(sale_date,2016-06-01)" in plan and "GreaterThanOrEqual(unit_sales,0.0)" in plan
+    assert "onpromotion" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        retail_forecasts.retail_forecast,
+        energy_forecasts.energy_rnn_forecast,
+        policy_runs.policy_gradient_train,
+        console_games.q_learning_ram,
+        digits.digit_autoencoder,
+        digits.softmax_gradient_descent,
+        experiments.learning_curves,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_empty_tables_give_an_empty_result(spark, tables, tmp_path, job):
+    for name in SCHEMAS:
+        write_table(tmp_path, name, [])
+    shutil.copyfile(f"{tables}/model_weights.parquet", tmp_path / "model_weights.parquet")
+    assert job(spark, str(tmp_path)).collect() == []

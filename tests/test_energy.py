@@ -3,12 +3,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lagline.models.training import Schedule
 from lagline.plans import energy_forecasts, energy_series
 from lagline.sources.csv_files import write_csv
 from lagline.sources.tables import read_table
+from tests.awkward_tables import write_table
 from tests.plain_networks import dense, relu
-from tests.support import assert_same, defined_rows, newest_weights, rows_of, sequences
+from tests.support import assert_same, defined_rows, newest_weights, rows_of, sequences, table_rows
 
 
 def all_series(folder: str) -> dict[int, list[dict]]:
@@ -155,3 +158,14 @@ def test_lstm_learns_to_repeat_the_previous_value(spark, learning_tables):
     fitted = energy_forecasts.energy_lstm_delay_fit(spark, learning_tables)
     assert_same(fitted.drop("predicted"), expected)
     assert fitted.selectExpr("sum(pow(predicted - target, 2)) / sum(target * target)").first()[0] < 0.8
+
+
+def test_a_held_out_value_reaches_only_later_forecasts(spark, tables, tmp_path):
+    changed = max(all_series(tables).values(), key=len)[-20]
+    readings = table_rows(tables, "meter_readings")
+    edited = [row | {"appliances": 9000.0} if row["reading_id"] == changed["reading_id"] else row for row in readings]
+    write_table(tmp_path, "meter_readings", [tuple(row.values()) for row in edited])
+    brief = Schedule(cycles=1, batch_size=8)
+    before, after = (energy_forecasts.energy_rnn_forecast(spark, str(at), schedule=brief) for at in (tables, tmp_path))
+    moved = before.join(after, ["meter_id", "position"]).where(F.abs(before["predicted"] - after["predicted"]) > 1e-6)
+    assert tuple(moved.selectExpr("collect_set(meter_id)", "min(position)").first()) == ([changed["meter_id"]], 31)

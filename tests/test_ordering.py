@@ -11,10 +11,19 @@ from lagline.arrow import local_table
 from lagline.operators import episodes
 from lagline.operators.batching import pack_batches, rank_elites
 from lagline.operators.framing import lag_features, sliding_windows, supervised_frame
-from lagline.operators.ordering import SPAN, Ordering, Shift, cut_spans, number_rows, running, segment
+from lagline.operators.ordering import (
+    SPAN,
+    SPAN_ROWS_SETTING,
+    Ordering,
+    Shift,
+    cut_spans,
+    number_rows,
+    running,
+    segment,
+)
 from lagline.operators.recurrence import unroll
 from lagline.operators.smoothing import moving_average
-from tests.support import assert_same, rows_of, sequences
+from tests.support import assert_same, physical_plan, rows_of, sequences
 
 BY_TIME = Ordering(("key",), ("time",))
 SCHEMA = "key string, time bigint, x double"
@@ -32,10 +41,12 @@ def series():
     return sequences(rows, "key", "time")
 
 
-@pytest.fixture(scope="module")
-def table(spark, series):
-    rows = [row for own in series.values() for row in own]
-    return local_table(spark, rows[::-1] + rows[::7], SCHEMA)
+@pytest.fixture(params=[4, 10_000], ids=["cut", "whole"])
+def table(request, spark, series):
+    rows, usual = [row for own in series.values() for row in own], spark.conf.get(SPAN_ROWS_SETTING)
+    spark.conf.set(SPAN_ROWS_SETTING, request.param)
+    yield local_table(spark, rows[::-1] + rows[::7], SCHEMA)
+    spark.conf.set(SPAN_ROWS_SETTING, usual)
 
 
 def test_positions_and_shifts_cross_span_seams(table, series):
@@ -80,7 +91,7 @@ def test_neither_a_hot_key_nor_a_flood_of_copies_meets_in_one_task(spark):
 
 def test_even_keys_get_one_shuffle_and_no_join(spark):
     rows = spark.range(100_000).selectExpr("id div 3 AS key", "id AS time", "rand() AS x")
-    plan = number_rows(rows, BY_TIME, {"before": Shift("x", -1)})._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(number_rows(rows, BY_TIME, {"before": Shift("x", -1)})).split("\n\n")[0]
     assert (plan.count("Exchange"), plan.count("Join"), plan.count("Python")) == (1, 0, 0)
 
 
@@ -158,6 +169,6 @@ def test_recent_mean_borrows_from_the_block_before(spark, monkeypatch):
     monkeypatch.setattr(episodes, "GAMES_PER_BLOCK", 8)
     games = spark.range(50).selectExpr("1 AS run_id", "id AS game", "double(id * id % 11) AS game_return")
     rows = rows_of(games)
-    returns = [row["game_return"] for row in rows]
-    expected = [row | {"mean_return": np.mean(returns[max(at - 4, 0) : at + 1])} for at, row in enumerate(rows)]
+    windows = [[row["game_return"] for row in rows[: at + 1][-5:]] for at in range(50)]
+    expected = [row | {"recent_returns": recent, "mean_return": np.mean(recent)} for row, recent in zip(rows, windows)]
     assert_same(episodes.recent_mean(games, window=5), expected)

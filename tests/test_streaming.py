@@ -13,7 +13,7 @@ from lagline.operators.episodes import STEPS
 from lagline.plans import console_games
 from lagline.sources.tables import read_feed
 from lagline.streaming import jobs
-from lagline.streaming.tables import ArrivalLog, KeyedTable
+from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable
 from tests.plain_games import stacked_transitions
 from tests.plain_networks import dense, softmax
 from tests.support import all_finite, assert_same, defined_rows, newest_weights, rows_of
@@ -107,3 +107,15 @@ def test_arrival_log_reads_only_the_batches_that_reach_the_tail(spark, tmp_path)
         # Made unreadable for the test, to show that it is not opened.
         file.write_bytes(b"not parquet")
     assert sorted(row["step"] for row in arrivals.tails(touched).collect()) == list(range(29, 50))
+
+
+def test_a_late_step_voids_only_the_bookmarks_after_it(spark, tmp_path):
+    steps = spark.range(1000).selectExpr("1L AS run_id", "id AS step")
+    arrivals = ArrivalLog(spark, f"{tmp_path}/arrivals", steps.schema, STEPS)
+    bookmarks, resumed = Bookmarks(spark, f"{tmp_path}/marks", arrivals), []
+    deliveries = [("step < 900 AND step NOT IN (0, 500)", "100, 800"), ("step = 500", "200"), ("step >= 900", "950")]
+    for batch, (arrived, marked) in enumerate([*deliveries, ("step = 0", "0")]):
+        arrivals.append(batch, steps.where(arrived))
+        resumed.append(bookmarks.resume(batch).select("first.step").first()[0])
+        bookmarks.add(batch, steps.where(f"step IN ({marked})"))
+    assert resumed in ([None, 100, 200, None], [None, None, 200, None])
