@@ -6,7 +6,7 @@ lost executor repeats one wave at most.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,9 @@ POLICY_NETWORK = dense_network([OBSERVATION_SIZE, 32, ACTION_SIZE], tanh)
 BASELINE_NETWORK = dense_network([OBSERVATION_SIZE, 32, 1], tanh)
 MODELS = BASELINE, DISCRETE, GAUSSIAN = "value_baseline", "policy_discrete", "policy_gaussian"
 
+# One run's models by name.
+States = dict[str, ModelState]
+
 # Where a task finds the parts of a step in its matrix of examples and returns.
 _OBSERVATION, _ACTION, _ACTION_VECTOR = slice(OBSERVATION_SIZE), OBSERVATION_SIZE, slice(OBSERVATION_SIZE + 1, -2)
 _REWARD_TO_GO, _EPISODE_RETURN = -2, -1
@@ -97,24 +100,31 @@ def train_runs(
     return results.where("batch IS NOT NULL").select(*LOSS_COLUMNS), tensors
 
 
-def _train_batches(episodes: pa.Table, states: dict[str, ModelState], method: Method, wave_batches: int):
+def _train_batches(episodes: pa.Table, states: States, method: Method, wave_batches: int) -> Iterator[dict]:
+    """Update ``states`` with each batch of one run's wave in turn, and yield its losses."""
     episodes = episodes.sort_by("episode")
-    examples, returns = (episodes[name].combine_chunks().flatten() for name in ("example", "reward_to_go"))
-    if examples.null_count == len(examples):
-        return
-    lengths, used, returns = to_numpy(episodes["n_steps"]), to_numpy(examples.is_valid()), to_numpy(returns)
-    starts = np.cumsum(lengths) - lengths
-    table = np.column_stack([to_numpy(examples.drop_null()), returns[used], np.repeat(returns[starts], lengths)[used]])
-    by_episode = np.split(table, np.cumsum(used)[starts[1:] - 1])
+    steps = _usable_steps(episodes)
     own, until = to_numpy(episodes["batch"]), to_numpy(episodes["elite_until"].fill_null(-1))
     for batch in range(episodes["wave"][0].as_py() * wave_batches, own.max() + 1):
-        chosen = [*np.flatnonzero(own == batch), *np.flatnonzero((own <= batch) & (batch <= until))]
-        rows = np.concatenate([by_episode[episode] for episode in chosen])
+        played, replayed = np.flatnonzero(own == batch), np.flatnonzero((own <= batch) & (batch <= until))
+        rows = np.concatenate([steps[episode] for episode in (*played, *replayed)])
         if len(rows):
             yield {"batch": batch, "rows_used": len(rows), **_update(rows, states, method)}
 
 
-def _update(rows: np.ndarray, states: dict[str, ModelState], method: Method) -> dict[str, float]:
+def _usable_steps(episodes: pa.Table) -> list[np.ndarray]:
+    """Per episode, a matrix of the steps that have an example, each followed by its two returns."""
+    examples, returns = (episodes[name].combine_chunks().flatten() for name in ("example", "reward_to_go"))
+    lengths, usable, returns = to_numpy(episodes["n_steps"]), to_numpy(examples.is_valid()), to_numpy(returns)
+    if not usable.any():
+        return [np.empty(0)] * len(episodes)
+    starts = np.cumsum(lengths) - lengths
+    episode_returns = np.repeat(returns[starts], lengths)
+    steps = np.column_stack([to_numpy(examples.drop_null()), returns[usable], episode_returns[usable]])
+    return np.split(steps, np.cumsum(usable)[starts[1:] - 1])
+
+
+def _update(rows: np.ndarray, states: States, method: Method) -> dict[str, float]:
     """One step for the baseline and one for the policies, with advantages from the baseline before its step."""
     optimizer, whole = Adam(method.learning_rate), rows[:, _EPISODE_RETURN]
     advantage = q = rows[:, _REWARD_TO_GO] if method.reward_to_go else whole
@@ -136,13 +146,15 @@ def _update(rows: np.ndarray, states: dict[str, ModelState], method: Method) ->
     return losses
 
 
-def _categorical_loss(weights: Weights, rows: np.ndarray, share: np.ndarray):
+def _categorical_loss(weights: Weights, rows: np.ndarray, share: np.ndarray) -> tuple[float, Callable]:
+    """The sum of ``share`` times the negative log-probability, and a function that gives its gradients."""
     logits, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
     log_probabilities, taken = log_softmax(logits), np.eye(ACTION_SIZE)[rows[:, _ACTION].astype(int)]
     return -(share * taken * log_probabilities).sum(), lambda: backward(share * (np.exp(log_probabilities) - taken))
 
 
-def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray):
+def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray) -> tuple[float, Callable]:
+    """The same for continuous actions, whose ``scale`` learns too."""
     means, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
     scale = weights["scale"]
     z = (rows[:, _ACTION_VECTOR] - means) / scale
@@ -153,18 +165,18 @@ def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray):
     return (share * (z * z + np.log(2 * math.pi * scale * scale)) / 2).sum(), gradients
 
 
-def _restore(saved: list[dict], initial: Mapping[str, Weights]) -> dict[str, ModelState]:
+def _restore(saved: list[dict], initial: Mapping[str, Weights]) -> States:
+    """The initial models, overlaid with the weights and optimizer slots that the wave before saved."""
     states = {model: ModelState({name: tensor.copy() for name, tensor in initial[model].items()}) for model in MODELS}
     for row in saved:
         state = states[row["model_name"]]
         state.updates = row["train_step"]
-        (state.slots if "/" in row["tensor"] else state.weights)[row["tensor"]] = np.reshape(
-            row["weights"], row["shape"]
-        )
+        tensors = state.slots if "/" in row["tensor"] else state.weights
+        tensors[row["tensor"]] = np.reshape(row["weights"], row["shape"])
     return states
 
 
-def _tensor_rows(states: dict[str, ModelState]) -> list[dict]:
+def _tensor_rows(states: States) -> list[dict]:
     return [
         {
             "model_name": model,

@@ -113,7 +113,8 @@ class JobOutput:
         self.spark = spark
         self.folder = (folder or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}").rstrip("/")
         self._job = job
-        log.info("%s delivers to %s", job, self.folder)
+        if not folder:
+            log.info("%s delivers to %s", job, self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -101,8 +101,8 @@ def test_saved_autoencoder_scores_every_image(spark, tables):
     assert_same(digits.autoencoder_scoring(spark, tables), expected)
 
 
-def test_gradient_descent_is_exact(spark, tables):
-    rows = labelled_by_split(tables)["train"]
+def test_gradient_descent_is_exact(spark, learning_tables):
+    rows = labelled_by_split(learning_tables)["train"]
     x, hot = np.array([[*row["image"].ravel(), 1] for row in rows]), np.eye(10)[[row["label"] for row in rows]]
     weights, expected = np.zeros((785, 10)), []
     for updates in range(51):
@@ -111,7 +111,7 @@ def test_gradient_descent_is_exact(spark, tables):
             {"updates": updates, "loss": -np.log(chances[hot > 0]).mean(), "weight_norm": np.linalg.norm(weights)}
         )
         weights -= 0.5 * x.T @ (chances - hot) / len(rows)
-    assert_same(digits.softmax_gradient_descent(spark, tables, updates=12), expected[:13], 1e-7)
+    assert_same(digits.softmax_gradient_descent(spark, learning_tables), expected)
 
 
 @pytest.mark.parametrize(
