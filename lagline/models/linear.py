@@ -57,7 +57,7 @@ def fit_lines(rows: DataFrame, keys: Sequence[str], x: str, y: str, is_train: Co
 
 
 def _solve(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """Rank is judged with all inputs at one scale; the free directions are then removed at their own."""
+    """Rank is decided with all inputs at one scale; the free directions are then removed at their own."""
     scale = np.sqrt(np.diagonal(gram, axis1=1, axis2=2))[:, :, None]
     scale = np.where(scale > 0, scale, 1.0)
     strengths, directions = np.linalg.eigh(gram / scale / scale.mT)

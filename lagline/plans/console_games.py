@@ -74,7 +74,11 @@ def memory_steps(steps: DataFrame) -> DataFrame:
 def ram_preprocess(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP
 ) -> DataFrame:
-    """Console-memory steps as agent steps: an episode per life, merged steps, pooled frames, clipped rewards."""
+    """Console-memory steps as agent steps: an episode per life, merged steps, pooled frames, clipped rewards.
+
+    A life as an episode tells the agent that losing one is bad, while ``game_over`` keeps the true end. Delivers
+    ``agent_steps``, and sets steps with a memory of the ``wrong_size`` aside.
+    """
     agent = _preprocess(spark, data_dir, Memory(), JobOutput(spark, output_dir, "ram_preprocess"), skip)
     return agent.drop("t", "opens_game").withColumnRenamed("frame", "observation")
 
@@ -82,7 +86,10 @@ def ram_preprocess(
 def screen_preprocess(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, skip: int = FRAME_SKIP
 ) -> DataFrame:
-    """Screen steps as agent steps, with pooled grey frames of 84 by 84 pixels."""
+    """Screen steps as agent steps, with pooled grey frames of 84 by 84 pixels.
+
+    Steps are merged as in :func:`ram_preprocess`. Each frame is stored once, and stacked only when it is used.
+    """
     agent = _preprocess(spark, data_dir, Screen(), JobOutput(spark, output_dir, "screen_preprocess"), skip)
     return agent.drop("t", "opens_game")
 
@@ -99,7 +106,10 @@ def life_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_game_reward(spark: SparkSession, data_dir: str, window: int = RECENT_GAMES) -> DataFrame:
-    """After every finished game, the run's mean raw return over its recent games and the best such mean."""
+    """After every finished game, the run's mean raw return over its recent games and the best such mean.
+
+    Whole games and unclipped rewards count here, because this measures play and not the learning signal.
+    """
     averaged = recent_mean(finished_games(_steps(spark, data_dir)), window)
     return best_mean(materialize(averaged.drop("recent_returns")), window)
 
@@ -125,7 +135,11 @@ def replay_sample(
     batch_size: int = BATCH_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Uniform mini-batches of distinct transitions from each run's replay store."""
+    """Uniform mini-batches of distinct transitions from each run's replay store.
+
+    A run's newest step has no successor and is never drawn. Runs with too few transitions for a batch give
+    nothing.
+    """
     store = retain_newest(pair_with_next(memory_steps(_steps(spark, data_dir)), "ram"), capacity)
     transition = ["step", "observation", "action", "reward", "done", "next_observation"]
     candidates = materialize(
@@ -186,7 +200,11 @@ def q_learning_ram(
     optimizer: GradientDescent = GradientDescent(rate_by_update(*MEMORY_LEARNING_RATE), clip_norm=10),
     schedule: Schedule = Schedule(cycles=3, batch_size=BATCH_SIZE, min_batches=500, max_batches=500),
 ) -> DataFrame:
-    """Fit a dense Q network to all runs' console-memory transitions, and give its values and targets on them."""
+    """Fit a dense Q network to all runs' console-memory transitions, and give its values and targets on them.
+
+    Each row has the final network's ``q_values``, and the ``next_value`` and ``target`` from the last frozen
+    copy. Both networks are delivered as ``weights`` and reproduce those values.
+    """
     output = JobOutput(spark, output_dir, "q_learning_ram")
     agent = _preprocess(spark, data_dir, Memory(), output)
     return _learn(stacked_transitions(agent, 1), MEMORY_Q, optimizer, schedule, output)
@@ -199,7 +217,11 @@ def q_learning_screen(
     optimizer: GradientDescent = Adam(rate_by_update(*SCREEN_LEARNING_RATE), clip_norm=10, epsilon=1e-4),
     schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=16, max_batches=3000),
 ) -> DataFrame:
-    """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them."""
+    """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them.
+
+    The input is the episode's previous frame and the current one, so that the network can see motion. The result
+    is as in :func:`q_learning_ram`.
+    """
     output = JobOutput(spark, output_dir, "q_learning_screen")
     agent = _preprocess(spark, data_dir, Screen(), output)
     return _learn(stacked_transitions(agent, SCREEN_HISTORY), SCREEN_Q, optimizer, schedule, output)

@@ -66,7 +66,11 @@ def as_images(pixels: np.ndarray) -> np.ndarray:
 def image_file_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, images_per_file: int = 4096
 ) -> DataFrame:
-    """Export the labelled train and test images as IDX files, and load those as scaled pixels and one-hot labels."""
+    """Export the labelled train and test images as IDX files, and load those as scaled pixels and one-hot labels.
+
+    Images keep the order of their ids across files. Rows with broken pixels, no valid label or another split are
+    set aside as ``unusable``.
+    """
     output = JobOutput(spark, output_dir, "image_file_load")
     images = read_table(spark, data_dir, "digit_images")
     usable = has_bytes("pixels", PIXELS) & F.expr(f"({IS_LABELLED} AND split IN ('train', 'test')) <=> true")
@@ -153,7 +157,11 @@ def digit_autoencoder(
     optimizer: GradientDescent = Adam(0.01),
     schedule: Schedule = Schedule(cycles=4, batch_size=16, min_batches=100),
 ) -> DataFrame:
-    """Fit a convolutional autoencoder with tied weights, then encode and reconstruct the test images."""
+    """Fit a convolutional autoencoder with tied weights, then encode and reconstruct the test images.
+
+    ``baseline_sse`` is the error of answering with the mean training image, the figure for ``sse`` to beat.
+    Delivers the ``model`` and its cost per cycle and epoch as ``training``.
+    """
     output = JobOutput(spark, output_dir, "digit_autoencoder")
     images, mean = _with_mean_image(_whole_images(spark, data_dir, output))
     examples = Examples(images.where("split = 'train'"), ["image_id"], ["pixels"], schedule)
@@ -205,7 +213,10 @@ def digit_cnn_wide(
 def softmax_gradient_descent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, updates: int = 50, rate: float = 0.5
 ) -> DataFrame:
-    """The loss history of exact full-batch gradient descent for a softmax classifier. Delivers its ``weights``."""
+    """The loss history of exact full-batch gradient descent for a softmax classifier. Delivers its ``weights``.
+
+    Every update sums the gradient over all training images, so the history does not depend on the partitioning.
+    """
     output = JobOutput(spark, output_dir, "softmax_gradient_descent")
     examples = _labelled_examples(_whole_images(spark, data_dir), FULL_BATCH)
     objective = supervised(LINEAR_NETWORK, summed_cross_entropy, as_images)

@@ -105,14 +105,21 @@ class DelayRecall:
 
 
 def energy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's line of energy on temperature, fitted to its first 80% of readings and tested on the rest."""
+    """Each meter's line of energy on temperature, fitted to its first 80% of readings and tested on the rest.
+
+    The line and both errors are null for a meter whose training rows have fewer than two temperatures.
+    """
     readings = read_table(spark, data_dir, "meter_readings").where(is_finite("appliances") & is_finite("temperature"))
     numbered = number_rows(readings, READINGS)
     return fit_lines(numbered, METER, x="temperature", y="appliances", is_train=split_by_position() == "train")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, fed_back: int = 2) -> DataFrame:
-    """Backtest the saved ``energy_mlp`` on every meter's test rows, feeding its predictions back as lags."""
+    """Backtest the saved ``energy_mlp`` on every meter's test rows, feeding its predictions back as lags.
+
+    The ``fed_back`` nearest lags of each row are the model's own earlier outputs, which shows how errors build up
+    when the latest readings are not in yet. Values are in watt-hours, and ``mse`` is per meter.
+    """
     (weights,) = latest_weights(spark, data_dir, "energy_mlp")
     rows, statistics = _lag_examples(materialize(lag_table(read_table(spark, data_dir, "meter_readings"))))
     return _backtest(rows.where("split = 'test'"), statistics, FedBackForecast(weights, fed_back))
@@ -147,7 +154,10 @@ def energy_mlp_forecast(
 
 
 def rnn_sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved ``energy_rnn``'s predictions and squared error on every chunk of every series."""
+    """The saved ``energy_rnn``'s predictions and squared error on every chunk of every series.
+
+    Inputs are not scaled, and the state starts from zero in every chunk.
+    """
     (weights,) = latest_weights(spark, data_dir, "energy_rnn")
     predict = batch_function(lambda x: NEXT_VALUE_NETWORK.predict(weights, x[:, :, None])[:, :, 0], "array<double>", 64)
     chunks = sequence_chunks(read_series(spark, data_dir), METER, "energy", CHUNK_LENGTH)
@@ -166,7 +176,11 @@ def energy_rnn_forecast(
     optimizer: GradientDescent = Adam(0.001),
     schedule: Schedule = Schedule(cycles=3, batch_size=8, min_batches=64, min_shard_rows=64),
 ) -> DataFrame:
-    """Fit a recurrent network to forecast the next value, and test it on each series' last 50 values."""
+    """Fit a recurrent network to forecast the next value, and test it on each series' last 50 values.
+
+    One row per held-out reading, predicted from earlier readings only. Meters too short for a training chunk
+    besides their holdout are left out. Delivers the ``model`` and its ``training`` history.
+    """
     output = JobOutput(spark, output_dir, "energy_rnn_forecast")
     framing = _WindowedSequences(NEXT_VALUE_NETWORK, windows=CHUNK_LENGTH, inputs=1, targets=1)
     forecasts = _forecast_tails(read_series(spark, data_dir), framing, HOLDOUT + 1, optimizer, schedule, output)
@@ -180,7 +194,11 @@ def energy_rnn_multistep_forecast(
     optimizer: GradientDescent = Adam(0.001),
     schedule: Schedule = Schedule(cycles=3, batch_size=16, min_batches=150, min_shard_rows=128),
 ) -> DataFrame:
-    """Fit a recurrent network that forecasts five values from fifteen, and test it inside each series' last 50."""
+    """Fit a recurrent network that forecasts five values from fifteen, and test it inside each series' last 50.
+
+    One row per meter, window and ``horizon``, for the first twenty windows of the holdout. Delivers the ``model``
+    and its ``training`` history.
+    """
     output = JobOutput(spark, output_dir, "energy_rnn_multistep_forecast")
     framing = _WindowedSequences(WINDOW_NETWORK, WINDOWS_PER_SEQUENCE, WINDOW_INPUTS, WINDOW_TARGETS)
     return _forecast_tails(read_series(spark, data_dir), framing, HOLDOUT, optimizer, schedule, output)
@@ -193,7 +211,11 @@ def energy_lstm_delay_fit(
     optimizer: GradientDescent = Adagrad(0.3),
     schedule: Schedule = Schedule(cycles=3, batch_size=32, min_batches=5, max_batches=64, min_shard_rows=64),
 ) -> DataFrame:
-    """Fit a stacked, stateful LSTM to repeat each standardised value one step later, and run it on every lane."""
+    """Fit a stacked, stateful LSTM to repeat each standardised value one step later, and run it on every lane.
+
+    The task has a known answer, which makes it a check that state really is carried from slice to slice. Constant
+    series are skipped. Delivers the ``model`` and its ``training`` history.
+    """
     output = JobOutput(spark, output_dir, "energy_lstm_delay_fit")
     series = materialize(read_series(spark, data_dir, {"previous": Shift("energy", -1, wrap=True)}).drop("ts"))
     varying = join_back(series, fit_scaling(series, METER, ["energy"]), METER).where("energy_deviation > 0")

@@ -88,7 +88,11 @@ def standardize_lags(lagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def energy_lag_table(spark: SparkSession, csv_path: str, output_dir: str | None = None, lags: int = LAGS) -> DataFrame:
-    """Read raw meter CSV files and save each reading with its calendar fields and previous values."""
+    """Read raw meter CSV files and save each reading with its calendar fields and previous values.
+
+    ``prev_energy1`` is the nearest lag, and readings without all their lags are left out. The table is delivered
+    as ``energy_lags_<lags>``, where ``energy_mlp_forecast`` looks for it.
+    """
     readings = read_csv(spark, csv_path, SCHEMAS["meter_readings"])
     check_header(spark, csv_path, readings.columns)
     output = JobOutput(spark, output_dir, "energy_lag_table")
@@ -96,7 +100,11 @@ def energy_lag_table(spark: SparkSession, csv_path: str, output_dir: str | None
 
 
 def series_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inputs for next-value forecasting: 80 calendar one-hots and 7 standardised lags, with the label."""
+    """Inputs for next-value forecasting: 80 calendar one-hots and 7 standardised lags, with the label.
+
+    The first 80% of a meter's rows are train. Only they set the means and deviations, so the test rows stay
+    unseen; a meter without train rows is left out.
+    """
     rows, _ = standardize_lags(materialize(lag_table(read_table(spark, data_dir, "meter_readings"))))
     return rows.select(
         "reading_id", "meter_id", "split", "label", F.concat(calendar_vector("ts"), "lags").alias("features")
@@ -104,7 +112,10 @@ def series_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_supervised_frame(spark: SparkSession, data_dir: str, lags: int = 1, leads: int = 2) -> DataFrame:
-    """Energy (``var1``) and temperature (``var2``) around each reading, where none of them is missing."""
+    """Energy (``var1``) and temperature (``var2``) around each reading, where none of them is missing.
+
+    Readings with missing values keep their place in the order, so no frame silently closes up over a hole.
+    """
     readings = read_table(spark, data_dir, "meter_readings")
     return supervised_frame(readings, READINGS, ["appliances", "temperature"], lags, leads).drop("ts")
 
@@ -147,7 +158,10 @@ def series_lanes(spark: SparkSession, data_dir: str, lanes: int = LANES, slice_l
 
 
 def series_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each value by z-score and by range, and mapped back. The meters' ``statistics`` are delivered for reuse."""
+    """Each value by z-score and by range, and mapped back. The meters' ``statistics`` are delivered for reuse.
+
+    Statistics are per meter. A meter stuck at one value has no spread to scale by, and gets nulls.
+    """
     values = energy_values(read_table(spark, data_dir, "meter_readings")).dropDuplicates(["reading_id"])
     statistics = JobOutput(spark, output_dir, "series_scaling").save(
         "statistics", fit_scaling(values, METER, ["energy"])

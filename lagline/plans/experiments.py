@@ -24,7 +24,10 @@ UNITS = Ordering(("experiment",), ("run_id", "run"))
 
 
 def run_params_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's settings as typed columns, and whether its file was valid JSON at all."""
+    """Every run's settings as typed columns, and whether its file was valid JSON at all.
+
+    A setting that is absent, or has another JSON type than its column, is null without spoiling the others.
+    """
     files = _files_named(read_table(spark, data_dir, "run_files"), SETTINGS_FILE)
     return files.select("run_id", parse_settings("content").alias("settings")).select("run_id", "settings.*")
 
@@ -59,7 +62,11 @@ def compare_experiments(
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each condition's mean return per iteration over the runs in ``run_files``, with a 68% bootstrap band."""
+    """Each condition's mean return per iteration over the runs in ``run_files``, with a 68% bootstrap band.
+
+    A condition is a run's ``exp_name``, or its experiment where that is missing. The band shows how much the mean
+    owes to the luck of the seeds.
+    """
     files = read_table(spark, data_dir, "run_files").selectExpr("*", "run_id AS run", "string(NULL) AS legend")
     return metric_curves(files, ["AverageReturn"]).drop("metric").withColumnRenamed("mean", "mean_return")
 
@@ -83,7 +90,11 @@ def metric_curves(files: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def metrics_log_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each run's metric calls into log lines. Delivers ``runs/<run_id>/log.txt`` and ``rejected_calls``."""
+    """Turn each run's metric calls into log lines. Delivers ``runs/<run_id>/log.txt`` and ``rejected_calls``.
+
+    The first iteration fixes a run's columns. Later keys and repeated ones are counted and left out, and missing
+    ones leave an empty field.
+    """
     output = JobOutput(spark, output_dir, "metrics_log_write")
     lines, rejected = tabulate_calls(parse_calls(_files_named(read_table(spark, data_dir, "run_files"), CALLS_FILE)))
     write_run_logs(lines, output.path("runs"))
@@ -92,7 +103,10 @@ def metrics_log_write(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put all of ``model_weights`` into a checkpoint store, and restore every model's latest checkpoint from it."""
+    """Put all of ``model_weights`` into a checkpoint store, and restore every model's latest checkpoint from it.
+
+    Saving a step again replaces it, and a half-written checkpoint is never restored.
+    """
     store = CheckpointStore(spark, JobOutput(spark, output_dir, "checkpoint_restore").path("checkpoints"))
     store.save(read_table(spark, data_dir, "model_weights"))
     return store.latest().select("model_name", "tensor", "train_step", "checkpoints", "shape", "weights")

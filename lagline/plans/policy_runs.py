@@ -111,7 +111,10 @@ def episode_segments(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP)
 
 
 def episode_records(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
-    """One record per episode, with its length, total reward and steps in order."""
+    """One record per episode, with its length, total reward and steps in order.
+
+    Null values keep their places in the arrays. Only a run's last episode can have ``finished`` false.
+    """
     collected = ["observation", "action", "action_vector", "reward"]
     return summarize_episodes(PolicyLog(spark, data_dir, cap).labelled_steps, collected).selectExpr(
         *EPISODE,
@@ -135,7 +138,11 @@ def padded_episodes(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP)
 
 
 def discounted_returns(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP) -> DataFrame:
-    """Each step's reward-to-go and its episode's return, under the discount in the run's own settings."""
+    """Each step's reward-to-go and its episode's return, under the discount in the run's own settings.
+
+    A run whose ``params.json`` has no ``gamma`` from 0 to 1 is not discounted. An unfinished last episode counts
+    as it stands.
+    """
     log = PolicyLog(spark, data_dir, cap)
     episodes = log.with_returns(summarize_episodes(log.labelled_steps, ["step", "reward"]))
     return _back_to_steps(episodes, "gamma", ["step"]).select(*STEP, "gamma", "reward_to_go", "episode_return")
@@ -144,7 +151,10 @@ def discounted_returns(spark: SparkSession, data_dir: str, cap: int = EPISODE_CA
 def timestep_batches(
     spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS
 ) -> DataFrame:
-    """Every ended episode with its training batch and the size of that batch."""
+    """Every ended episode with its training batch and the size of that batch.
+
+    Episodes are never divided and no surplus is carried over, so only a run's last batch can be not ``complete``.
+    """
     batches = PolicyLog(spark, data_dir, cap, budget).batches()
     sized = batches.selectExpr(*EPISODE, "n_steps", "batch", f"sum(n_steps) {IN_BATCH} AS batch_steps")
     return sized.withColumn("complete", F.col("batch_steps") > budget)
@@ -153,7 +163,10 @@ def timestep_batches(
 def elite_episodes(
     spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS, keep: int = ELITE_EPISODES
 ) -> DataFrame:
-    """For every batch, the run's best episodes so far, which are replayed along with it."""
+    """For every batch, the run's best episodes so far, which are replayed along with it.
+
+    ``place`` counts from 1. An episode that ``is_new`` belongs to the batch itself, and so is used twice in it.
+    """
     return rank_elites(PolicyLog(spark, data_dir, cap, budget).batches(), keep)
 
 
@@ -169,7 +182,11 @@ def policy_iteration_log(
 
 
 def step_advantages(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP, budget: int = BATCH_STEPS) -> DataFrame:
-    """Each batched step's advantage over the saved value baseline, and the target for refitting that baseline."""
+    """Each batched step's advantage over the saved value baseline, and the target for refitting that baseline.
+
+    The advantage compares the step's reward-to-go with the baseline, which is 0 for a broken observation. The
+    target is the episode's return, standardised within the batch.
+    """
     log = PolicyLog(spark, data_dir, cap, budget)
     (weights,) = latest_weights(spark, data_dir, BASELINE)
     baseline = F.coalesce(network_output(BASELINE_NETWORK, weights, has_observation())[0], F.lit(0.0))
@@ -180,7 +197,11 @@ def step_advantages(spark: SparkSession, data_dir: str, cap: int = EPISODE_CAP,
 
 
 def action_log_probs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlikely each logged action is under the saved categorical or Gaussian policy."""
+    """How unlikely each logged action is under the saved categorical or Gaussian policy.
+
+    A valid discrete action takes precedence over an action vector. Steps with neither, or with a broken
+    observation, get nulls.
+    """
     discrete, gaussian = latest_weights(spark, data_dir, DISCRETE, GAUSSIAN)
     steps = PolicyLog(spark, data_dir).steps.dropDuplicates(STEP)
     return _score_actions(steps, discrete, gaussian).select(*STEP, "kind", "neg_log_prob")

@@ -190,7 +190,12 @@ def retail_prepare(
     season: Season = Season(),
     multi_line: bool = False,
 ) -> DataFrame:
-    """Turn the five raw CSV inputs into saved numeric train and test tables."""
+    """Turn the five raw CSV inputs into saved numeric train and test tables.
+
+    Train holds the season's sales without returns, and test all requests. A row appears once per holiday entry of
+    its date. The tables are delivered as ``prepared_train`` and ``prepared_test``, and the result is their rows
+    as read back, so that what is checked is what later jobs will load.
+    """
     output = JobOutput(spark, output_dir, "retail_prepare")
     return save_prepared(prepare(read_retail_csv(spark, csv_dir, multi_line), season), output)
 
@@ -198,7 +203,11 @@ def retail_prepare(
 def retail_design_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: Season = Season()
 ) -> DataFrame:
-    """Each store's model inputs and labels, in one layout for its train, holdout and test rows."""
+    """Each store's model inputs and labels, in one layout for its train, holdout and test rows.
+
+    ``features`` holds the ``NUMERIC_FEATURES`` and then an indicator for every weekday, month and year that the
+    store has. Mean sales and bins come from train rows only, so the held-out month cannot leak into them.
+    """
     output = JobOutput(spark, output_dir, "retail_design_matrix")
     prepared = materialize(prepare(read_retail(spark, data_dir), season, one_per_id=True))
     matrix = design_matrix(prepared, output, season)
@@ -208,7 +217,11 @@ def retail_design_matrix(
 def item_sales_bins(
     spark: SparkSession, data_dir: str, bins: int = SALES_BINS, season: Season = Season()
 ) -> DataFrame:
-    """Each store's items in equal-frequency bins of their mean training sales."""
+    """Each store's items in equal-frequency bins of their mean training sales.
+
+    A bin tells a model how well an item sells in its store without naming the item. Equal means share a bin, and
+    an item that the store has no training sales for gets the middle one.
+    """
     rows = season.hold_out(season.stack(read_retail(spark, data_dir, FACT_TABLES)))
     return bin_pairs(rows, bins).select(*PAIR, "av_sales", "bin")
 
@@ -216,7 +229,10 @@ def item_sales_bins(
 def item_bin_edges_approx(
     spark: SparkSession, data_dir: str, bins: int = SALES_BINS, season: Season = Season()
 ) -> DataFrame:
-    """Each store's bin edges from quantile sketches, which spares a huge catalog the sort."""
+    """Each store's bin edges from quantile sketches, which spares a huge catalog the sort.
+
+    One row per store and quantile ``k``. The first and last edges are exact, and equal edges are kept.
+    """
     training = season.training_sales(read_table(spark, data_dir, "daily_sales"))
     return approximate_edges(group_mean(training, PAIR, "unit_sales", "av_sales"), ["store_nbr"], "av_sales", bins)
 
@@ -224,7 +240,11 @@ def item_bin_edges_approx(
 def cold_start_bins(
     spark: SparkSession, data_dir: str, bins: int = SALES_BINS, season: Season = Season()
 ) -> DataFrame:
-    """For requested items that a store never sold, the mean bin of its training rows in the same category."""
+    """For requested items that a store never sold, the mean bin of its training rows in the same category.
+
+    A category is an item's family, class and perishability. The mean is rounded half to even, and is null where
+    the store has sold nothing in that category.
+    """
     tables = read_retail(spark, data_dir, (*FACT_TABLES, "catalog_items"))
     training = season.training_sales(tables["daily_sales"]).withColumn("dataset", F.lit("train"))
     known = bin_pairs(training, bins)
@@ -253,7 +273,10 @@ def unseen_items(spark: SparkSession, data_dir: str, season: Season = Season())
 
 
 def item_weekday_mean_encoding(spark: SparkSession, data_dir: str, season: Season = Season()) -> DataFrame:
-    """Every train, holdout and test row with its item's mean training sales on that weekday."""
+    """Every train, holdout and test row with its item's mean training sales on that weekday.
+
+    The mean is over all stores. ``support`` counts the training rows behind it; without any, it is null.
+    """
     rows = _weekday_rows(spark, data_dir, season)
     encoded = join_back(rows, _weekday_means(rows), ["item_nbr", "weekday"]).fillna({"support": 0})
     return encoded.select("dataset", "id", "item_nbr", "weekday", "av_sales", "support")
@@ -268,7 +291,11 @@ def item_weekday_clusters(
     seed: int = 0,
     season: Season = Season(),
 ) -> DataFrame:
-    """K-means clusters of item and weekday demand. Sales and requests get them in ``clustered_rows``."""
+    """K-means clusters of item and weekday demand. Sales and requests get them in ``clustered_rows``.
+
+    One point per item and weekday with training sales. The ``coordinates`` are not scaled, so the widest of them
+    dominates. The same ``seed`` gives the same clusters.
+    """
     output = JobOutput(spark, output_dir, "item_weekday_clusters")
     rows = _weekday_rows(spark, data_dir, season)
     points = output.save("clusters", cluster_points(_weekday_means(rows).drop("support"), coordinates, clusters, seed))
