@@ -52,11 +52,16 @@ def policy_loss(neg_log_prob: ColumnOrName, advantage: ColumnOrName) -> Column:
     return F.avg(as_column(neg_log_prob) * as_column(advantage))
 
 
-def weighted_log_error(actual: ColumnOrName, predicted: ColumnOrName, weight: ColumnOrName) -> Column:
+def weighted_log_error(
+    actual: ColumnOrName, predicted: ColumnOrName, weight: ColumnOrName, skip_first_by: ColumnOrName | None = None
+) -> Column:
     """Aggregate: the normalised weighted root mean squared logarithmic error.
 
-    Negative values and missing predictions count as 0. Rows without an actual value are left out.
+    Negative values and missing predictions count as 0. Rows without an actual value are left out. With
+    ``skip_first_by``, the first row in that order keeps its weight but counts as free of error.
     """
     gap = F.log1p(F.greatest(actual, F.lit(0.0))) - F.log1p(F.greatest(predicted, F.lit(0.0)))
     counted = F.when(as_column(actual).isNotNull(), as_column(weight))
-    return F.sqrt(F.try_divide(F.sum(counted * gap * gap), F.sum(counted)))
+    error = F.coalesce(counted * gap * gap, F.lit(0.0))
+    total = F.sum(error) if skip_first_by is None else F.sum(error) - F.min_by(error, skip_first_by)
+    return F.sqrt(F.try_divide(total, F.sum(counted)))

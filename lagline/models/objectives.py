@@ -62,17 +62,19 @@ def reconstruction(network: Network, inputs: Callable[..., np.ndarray]) -> Objec
 def slice_by_slice(network: Network, slice_length: int) -> Objective:
     """Mean squared error over padded sequences, with one update per slice and the state carried on.
 
-    The columns are each sequence's true length, its inputs and its targets.
+    The columns are each sequence's true length, how many of its first values only warm the state up, its
+    inputs and its targets. Every value weighs the same, so a slice that few sequences reach takes a small step.
     """
 
     def objective(weights, batch, rng):
-        lengths, inputs, targets = (column[np.argsort(-batch[0], kind="stable")] for column in batch)
+        lengths, warm_ups, inputs, targets = (column[np.argsort(-batch[0], kind="stable")] for column in batch)
         run = Pass(weights, rng)
         for start in range(0, lengths[0], slice_length):
-            part = np.s_[: (lengths > start).sum(), start : start + slice_length, None]
-            run.state = {layer: state[part[0]] for layer, state in run.state.items()}
-            output, backward = network.forward(inputs[part], run)
-            total, gradient = summed_squares(output, targets[part])
-            yield total, backward(gradient / output.size)
+            going, times = np.s_[: (lengths > start).sum()], np.s_[start : start + slice_length]
+            run.state = {layer: state[going] for layer, state in run.state.items()}
+            output, backward = network.forward(inputs[going, times, None], run)
+            if (counts := warm_ups[going, None, None] <= start).any():
+                total, gradient = summed_squares(output, np.where(counts, targets[going, times, None], output))
+                yield total, backward(gradient / (len(lengths) * slice_length))
 
     return objective

@@ -48,8 +48,9 @@ ENERGY = Scale("energy", keep_constant=True)
 HOLDOUT = 50
 WINDOWS_PER_SEQUENCE = 20
 LSTM_LAYERS, LSTM_UNITS = 4, 4
-# Training cuts lanes longer than this many slices, so that one long series still makes many examples.
-TRAINING_SLICES = 32
+# Training cuts long lanes into stretches of this many slices, so that one long series still makes many examples.
+# A stretch takes over the lane's state by first running through the last few slices before it.
+TRAINING_SLICES, WARM_UP_SLICES = 32, 4
 
 LAG_NETWORK = dense_network([sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1], relu)
 NEXT_VALUE_NETWORK = Network(Recurrent(1, 1, 150, relu_cell), Dense(2, 150, 1))
@@ -222,11 +223,14 @@ def energy_lstm_delay_fit(
     scaled = varying.withColumns({"value": ENERGY.zscore(), "target": ENERGY.zscore("previous")})
     lanes, lane = assign_lanes(scaled, LANES, SLICE_LENGTH), ["meter_id", "lane"]
 
-    size = TRAINING_SLICES * SLICE_LENGTH
-    stretches = gather_blocks(lanes, lane, ["value", "target"], size, size).withColumns(
-        {"length": F.size("value"), "value": pad("value", size), "target": pad("target", size)}
+    stride, warm_up = TRAINING_SLICES * SLICE_LENGTH, WARM_UP_SLICES * SLICE_LENGTH
+    stretches = (
+        gather_blocks(lanes, lane, ["value", "target"], warm_up + stride, stride)
+        .selectExpr("*", "size(value) AS length", f"if(block = 0, 0, {warm_up}) AS warm_up")
+        .where("length > warm_up")
+        .withColumns({name: pad(name, warm_up + stride) for name in ("value", "target")})
     )
-    examples = Examples(stretches, [*lane, "block"], ["length", "value", "target"], schedule)
+    examples = Examples(materialize(stretches), [*lane, "block"], ["length", "warm_up", "value", "target"], schedule)
     objective = slice_by_slice(DELAY_NETWORK, SLICE_LENGTH)
     fitted = fit(examples, objective, DELAY_NETWORK.initial_weights(schedule.seed), optimizer)
     weights = fitted.deliver(output, "energy_lstm")

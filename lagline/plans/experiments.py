@@ -20,6 +20,7 @@ from lagline.sources.run_folders import (
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize
 
+DIAGNOSTICS = ("AverageReturn", "StdReturn", "EpLenMean", "Loss")
 UNITS = Ordering(("experiment",), ("run_id", "run"))
 
 
@@ -67,8 +68,14 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     A condition is a run's ``exp_name``, or its experiment where that is missing. The band shows how much the mean
     owes to the luck of the seeds.
     """
+    curves = run_metric_curves(spark, data_dir, ["AverageReturn"])
+    return curves.drop("metric").withColumnRenamed("mean", "mean_return")
+
+
+def run_metric_curves(spark: SparkSession, data_dir: str, metrics: Sequence[str] = DIAGNOSTICS) -> DataFrame:
+    """Curves with bands of several logged metrics in one pass, to see why one condition learns faster than another."""
     files = read_table(spark, data_dir, "run_files").selectExpr("*", "run_id AS run", "string(NULL) AS legend")
-    return metric_curves(files, ["AverageReturn"]).drop("metric").withColumnRenamed("mean", "mean_return")
+    return metric_curves(files, metrics)
 
 
 def metric_curves(files: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -153,7 +153,7 @@ def timestep_batches(
 ) -> DataFrame:
     """Every ended episode with its training batch and the size of that batch.
 
-    Episodes are never divided and no surplus is carried over, so only a run's last batch can be not ``complete``.
+    Episodes are never divided and no surplus is carried over, so all but a run's last batch are ``complete``.
     """
     batches = PolicyLog(spark, data_dir, cap, budget).batches()
     sized = batches.selectExpr(*EPISODE, "n_steps", "batch", f"sum(n_steps) {IN_BATCH} AS batch_steps")

@@ -4,7 +4,9 @@ import math
 import numpy as np
 import pytest
 
+from lagline.models.training import Schedule
 from lagline.plans import digits
+from lagline.sources.checkpoints import CheckpointStore
 from tests.plain_networks import digit_logits, encode_and_decode, softmax
 from tests.support import assert_same, newest_weights, rows_of, saved_weights, sequences, table_rows
 
@@ -136,3 +138,11 @@ def test_autoencoder_beats_the_mean_image(spark, learning_tables):
         assert row["sse"] == pytest.approx(((row["reconstruction"] - images[row["image_id"]]) ** 2).sum())
         assert row["baseline_sse"] == pytest.approx(((mean - images[row["image_id"]]) ** 2).sum())
     assert sum(row["sse"] for row in found) < 0.8 * sum(row["baseline_sse"] for row in found)
+
+
+def test_a_rerun_trains_on_from_the_latest_checkpoint(spark, tables, tmp_path):
+    brief, steps = Schedule(cycles=1, batch_size=8), []
+    for _ in range(2):
+        digits.digit_cnn_small(spark, tables, str(tmp_path), schedule=brief)
+        steps.append(CheckpointStore(spark, f"{tmp_path}/model").restore("digit_cnn").step)
+    assert steps[1] == 2 * steps[0] > 0

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -71,6 +72,18 @@ def test_learning_curves_and_their_bands(spark, tables, log_lines):
         assert limits[2] - 1e-9 <= row["band_high"] <= limits[3] + 1e-9
 
 
+def test_every_diagnostic_metric_gets_its_own_curve(spark, tables, log_lines):
+    points = defaultdict(dict)
+    for line, metric in product(log_lines, experiments.DIAGNOSTICS):
+        if None not in (line["iteration"], value := line[LOG_COLUMNS[metric][0]]):
+            points[line["condition_name"], line["iteration"], metric][line["run_id"]] = value
+    expected = [
+        dict(zip(["condition_name", "iteration", "metric"], key), runs=len(runs), mean=np.mean(list(runs.values())))
+        for key, runs in points.items()
+    ]
+    assert_same(experiments.run_metric_curves(spark, tables).drop("band_low", "band_high"), expected)
+
+
 def test_folders_are_compared_under_their_legend_titles(spark, tmp_path):
     for root, seed, value in [("old", 1, 10), ("old", 11, 20), ("new", 1, 50)]:
         (tmp_path / root / str(seed)).mkdir(parents=True)

@@ -71,6 +71,8 @@ def test_schedules(apply):
 def test_weighted_log_error_clamps_negatives_and_skips_unlabelled_rows(spark):
     rows = spark.sql(f"VALUES (3D, 0D, 1D), (0, {math.e - 1}, 1.25), (-2, 0, 1), (NULL, 5, 9) AS rows(y, p, w)")
     assert rows.agg(weighted_log_error("y", "p", "w")).first()[0] == pytest.approx(0.987898, abs=1e-6)
+    without_first = weighted_log_error("y", "p", "w", skip_first_by=-F.col("y"))
+    assert rows.agg(without_first).first()[0] == pytest.approx(0.620174, abs=1e-6)
 
 
 def test_draws_depend_on_seed_and_key_but_not_on_partitioning(spark):

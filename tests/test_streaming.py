@@ -118,4 +118,4 @@ def test_a_late_step_voids_only_the_bookmarks_after_it(spark, tmp_path):
         arrivals.append(batch, steps.where(arrived))
         resumed.append(bookmarks.resume(batch).select("first.step").first()[0])
         bookmarks.add(batch, steps.where(f"step IN ({marked})"))
-    assert resumed in ([None, 100, 200, None], [None, None, 200, None])
+    assert resumed == [None, 100, 200, None]

@@ -15,6 +15,7 @@ from lagline.operators.relational import first_per_key, new_keys, union_all
 from lagline.operators.returns import add_advantages
 from lagline.operators.sampling import epoch_batches
 from lagline.operators.splits import split_by_date, split_by_ids, split_by_position
+from lagline.operators.vectors import batch_normalize
 
 
 def column(frame, name, order="id"):
@@ -57,6 +58,12 @@ def test_keys_and_unions(spark):
     assert union_all([rows, rows.select("note", "id")]).where("at IS NULL").count() == 4
 
 
+def test_batch_normalisation_can_scale_shift_and_use_the_mean_square(spark):
+    rows = spark.sql("SELECT 'a' AS key, posexplode(array(array(1F), array(7F))) AS (position, x)")
+    normalized = batch_normalize(rows, ["key"], "x", batch_size=2, scale=10.0, shift=1.0, centered=False)
+    assert np.allclose(column(normalized, "by_batch", "position"), [[-5], [7]])
+
+
 def test_epochs_without_a_seed_keep_the_order(spark):
     batches = epoch_batches(spark.range(5), epochs=2, batch_size=2, seed=None)
     assert column(batches, "batch", ["epoch", "id"]) == [0, 0, 1, 1, 2] * 2
