@@ -23,7 +23,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> int:
     root = Storage(pieces.sparkSession, folder).make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open_folder(root)
+        files, base = open_folder(root)
         written = 0
         for path, rows in groupby(iterate_rows(batches), lambda row: row["path"]):
             if ".." in path.split("/"):
@@ -43,7 +43,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> int:
     return sum(row["files"] for row in counts.collect())
 
 
-def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
+def open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a folder that is spelt the Hadoop way."""
     scheme, _, rest = qualified.partition(":")
     if scheme == "file":

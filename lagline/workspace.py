@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ log = logging.getLogger("lagline")
 
 # The thread-local Spark property that names the folder of the current scratch scope.
 _SCOPE = "lagline.scratchScope"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Storage:
@@ -106,6 +108,27 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return save_table(frame, f"{scratch_folder(frame.sparkSession)}/rows", partition_by)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of several steps run at once and leave nothing on disk but its result.
+
+    Each step's shuffle files go when the step ends, and the tables between the steps when the job does. The
+    job's first argument must be the session or a DataFrame.
+    """
+
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        path, cleanup = f"{scratch_folder(spark)}/rows", spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            with scratch_scope(spark):
+                return save_table(job(first, *arguments, **options), path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+
+    return run
+
+
 class JobOutput:
     """The folder that receives a job's tables and reports: the one given, or a new shared one."""
 
