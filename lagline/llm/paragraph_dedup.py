@@ -201,4 +201,5 @@ def _excerpts(words: Ragged, rules: ParagraphRules) -> tuple[np.ndarray, np.ndar
     chosen = chosen[run_heads(chosen)]
     opens = run_heads(hashes[chosen]) | (np.diff(chosen, prepend=0) >= rules.excerpt_words)
     firsts, lasts = chosen[opens], chosen[np.roll(opens, -1)]
-    return firsts, lasts - firsts + rules.excerpt_words, hashes[firsts]
+    # The chosen hashes are small ones, and would crowd the first buckets.
+    return firsts, lasts - firsts + rules.excerpt_words, scramble(hashes[firsts])
