@@ -135,6 +135,8 @@ def test_forecasts_learn_and_submit_every_request(spark, learning_tables, tmp_pa
 
 def test_forecast_reuses_prepared_tables_and_ignores_holdout_sales(spark, tables, tmp_path):
     first = retail_forecasts.retail_forecast(spark, tables, f"{tmp_path}/first", model="bagged")
+    both = spark.read.parquet(f"{tmp_path}/first/prepared_train", f"{tmp_path}/first/prepared_test")
+    assert_same(both, defined_rows(tables, "retail_prepare"))
     for name in ("prepared_train", "prepared_test"):
         saved = spark.read.parquet(f"{tmp_path}/first/{name}")
         held = (saved["yea"] == 2016) & (saved["mon"] == 8)
