@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 
 from lagline.models.networks import Network, Pass, Weights
+from lagline.models.recurrent import Recurrent
 
 Objective = Callable[[Weights, Sequence[np.ndarray], np.random.Generator | None], Iterator[tuple[float, Weights]]]
 
@@ -59,22 +60,23 @@ def reconstruction(network: Network, inputs: Callable[..., np.ndarray]) -> Objec
     return objective
 
 
-def slice_by_slice(network: Network, slice_length: int) -> Objective:
+def slice_by_slice(network: Network, slice_length: int, batch_size: int) -> Objective:
     """Mean squared error over padded sequences, with one update per slice and the state carried on.
 
-    The columns are each sequence's true length, how many of its first values only warm the state up, its
-    inputs and its targets. Every value weighs the same, so a slice that few sequences reach takes a small step.
+    The columns are each sequence's true length, the state it enters with (that of layers 1, 2 and so on side by
+    side), its inputs and its targets. Every value weighs as in a full batch, so a slice that few sequences reach
+    takes a small step.
     """
+    layers = [layer.index for layer in network.layers if isinstance(layer, Recurrent)]
 
     def objective(weights, batch, rng):
-        lengths, warm_ups, inputs, targets = (column[np.argsort(-batch[0], kind="stable")] for column in batch)
-        run = Pass(weights, rng)
+        lengths, entering, inputs, targets = (column[np.argsort(-batch[0], kind="stable")] for column in batch)
+        run = Pass(weights, rng, dict(zip(layers, np.hsplit(entering.astype(weights["w1"].dtype), len(layers)))))
         for start in range(0, lengths[0], slice_length):
             going, times = np.s_[: (lengths > start).sum()], np.s_[start : start + slice_length]
             run.state = {layer: state[going] for layer, state in run.state.items()}
             output, backward = network.forward(inputs[going, times, None], run)
-            if (counts := warm_ups[going, None, None] <= start).any():
-                total, gradient = summed_squares(output, np.where(counts, targets[going, times, None], output))
-                yield total, backward(gradient / (len(lengths) * slice_length))
+            total, gradient = summed_squares(output, targets[going, times, None])
+            yield total, backward(gradient / (batch_size * slice_length))
 
     return objective

@@ -14,13 +14,14 @@ import math
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.arrow import to_numpy
@@ -29,7 +30,7 @@ from lagline.models.networks import Weights
 from lagline.models.objectives import Objective
 from lagline.models.optimizers import GradientDescent, ModelState
 from lagline.sources.checkpoints import CheckpointStore, export_weights
-from lagline.workspace import JobOutput, log, scratch_folder
+from lagline.workspace import JobOutput, log, scratch_folder, scratch_scope
 
 # No task, nor the application itself, receives more partial sums than fit in this many bytes.
 MERGE_BYTES = 256 * 2**20
@@ -37,17 +38,26 @@ MERGE_BYTES = 256 * 2**20
 Sums = dict[object, np.ndarray | float]
 
 
+class Layout(NamedTuple):
+    """How examples are dealt: into ``portions``, one per cycle, of ``shards`` that each make ``batches`` batches."""
+
+    portions: int
+    shards: int
+    batches: int
+
+
 @dataclass(frozen=True)
 class Schedule:
-    """How long and in what portions to train.
+    """How long and in what portions to train. Nothing here depends on the cluster, so neither does a fit.
 
     Attributes:
         cycles: The least number of cycles. A table too small to fill them is passed over several times.
-        batch_size: Examples per batch.
+        batch_size: Examples per batch, on average.
         min_batches: The least number of batches that a shard takes in a cycle, if need be by repeating itself.
-        max_batches: About the most. Larger tables get more cycles.
+        max_batches: The most. Larger tables get more cycles per epoch, up to ``max_portions``, and then more shards.
         epochs: The least number of passes over all examples.
-        min_shard_rows: Smaller tables use fewer shards rather than shards too small to learn from.
+        min_shard_rows: Smaller tables use fewer than ``shards`` rather than shards too small to learn from.
+        shard_bytes: About the most that a shard, which a task holds in memory, may take up.
         checkpoint_every: Cycles between checkpoints, where there is a store for them.
     """
 
@@ -56,29 +66,39 @@ class Schedule:
     min_batches: int = 1
     max_batches: int = 2000
     epochs: int = 1
+    shards: int = 8
     min_shard_rows: int = 256
+    shard_bytes: int = 2**26
+    max_portions: int = 64
     checkpoint_every: int = 2
     seed: int = 0
 
-    def portions(self, rows_per_core: float) -> int:
-        """Into how many cycles to divide an epoch: as many as it fills, such that whole epochs make up ``cycles``."""
-        batches = rows_per_core / self.batch_size
-        full = [count for count in range(1, self.cycles + 1) if count * self.min_batches <= batches]
-        even = max((count for count in full if self.cycles % count == 0), default=1)
-        return max(even, math.ceil(batches / self.max_batches))
+    def layout(self, rows: int, row_bytes: float) -> Layout:
+        """An epoch gets as many cycles as it fills, such that whole epochs make up ``cycles``, or as its size needs."""
+        shards = min(max(rows // self.min_shard_rows, 1), self.shards)
+        filled = min(self.cycles, rows // (shards * self.batch_size * self.min_batches))
+        even = max((count for count in range(1, filled + 1) if self.cycles % count == 0), default=1)
+        pieces = rows / min(self.max_batches * self.batch_size, self.shard_bytes / max(row_bytes, 1))
+        portions = max(even, min(math.ceil(pieces / shards), self.max_portions))
+        shards = max(shards, math.ceil(pieces / portions))
+        return Layout(portions, shards, max(math.ceil(rows / (portions * shards * self.batch_size)), 1))
 
 
 # One portion of any size, for exact descent.
-FULL_BATCH = Schedule(cycles=1, batch_size=sys.maxsize)
+FULL_BATCH = Schedule(cycles=1, batch_size=sys.maxsize, max_portions=1)
 
 
 class Fit(NamedTuple):
-    """Fitted weights in double precision, and one entry per cycle trained with its mean and total loss."""
+    """Fitted weights in double precision, and one entry per epoch trained with its mean and total loss."""
 
     weights: Weights
     updates: int
     history: list[dict]
 
+    @staticmethod
+    def of(state: ModelState, history: list[dict]) -> "Fit":
+        return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, state.updates, history)
+
     def deliver(self, output: JobOutput, model: str, fixed: Weights | None = None) -> Weights:
         """Report the history as ``training``, and export the weights and any ``fixed`` tensors to ``model``."""
         tensors = self.weights | (fixed or {})
@@ -88,31 +108,39 @@ class Fit(NamedTuple):
 
 
 class Examples:
-    """Training rows dealt at random into ``portions``, one per cycle, each with a shard for every core.
+    """Training rows, to be dealt at random by a :class:`Layout` that follows from their number and size.
 
     ``ids`` identify a row and so fix its lot; the ``columns`` are what objectives are given.
     """
 
     def __init__(self, rows: DataFrame, ids: Sequence[str], columns: Sequence[str], schedule: Schedule = FULL_BATCH):
-        spark, self.schedule, self.count = rows.sparkSession, schedule, rows.count()
-        shards = min(max(self.count // schedule.min_shard_rows, 1), spark.sparkContext.defaultParallelism)
-        self.portions = schedule.portions(self.count / shards)
-        self._reader, self._folder = spark.read.schema(rows.select(*columns).schema), f"{scratch_folder(spark)}/rows"
-        dealt = (
-            rows.select(*columns, Draws(schedule.seed, *ids).bits().alias("lot"))
-            .withColumn("portion", F.pmod("lot", F.lit(self.portions)))
-            .repartition(shards, "lot")
-            .sortWithinPartitions("portion", "lot")
-        )
-        dealt.write.partitionBy("portion").parquet(self._folder)
-
-    def cycles(self) -> list[tuple[int, int]]:
-        """The epoch and the portion of every cycle in the schedule."""
-        epochs = max(self.schedule.epochs, math.ceil(self.schedule.cycles / self.portions)) if self.count else 0
-        return list(itertools.product(range(epochs), range(self.portions)))
-
-    def portion(self, number: int) -> DataFrame:
-        return self._reader.parquet(f"{self._folder}/portion={number}")
+        self._rows, self.schedule = rows.select(*columns, Draws(schedule.seed, *ids).bits().alias("lot")), schedule
+        self.count, row_bytes = rows.agg(F.count("*"), F.max(_row_bytes(rows.select(*columns)))).first()
+        self.layout = schedule.layout(self.count, row_bytes or 0)
+
+    @property
+    def cycle_batches(self) -> int:
+        """How many batches every shard takes in a cycle."""
+        return max(self.layout.batches, self.schedule.min_batches)
+
+    def cycles(self) -> list[int]:
+        """The portion of every cycle in the schedule."""
+        sweeps = max(self.schedule.epochs, math.ceil(self.schedule.cycles / self.layout.portions)) if self.count else 0
+        return list(range(self.layout.portions)) * sweeps
+
+    @contextmanager
+    def dealt(self) -> Iterator[Callable[[int], DataFrame]]:
+        """Write the shards, which last until the block ends. Gives a function from a number to that portion's rows."""
+        spark, (portions, shards, _) = self._rows.sparkSession, self.layout
+        placed = self._rows.withColumn("shard", F.pmod("lot", F.lit(portions * shards)).cast("int"))
+        spread = placed.repartitionById(portions * shards, "shard").withColumn("portion", F.col("shard") % portions)
+        with scratch_scope(spark):
+            folder = f"{scratch_folder(spark)}/rows"
+            # A file holds one shard as one row group, so no reader can divide a shard between tasks.
+            writer = spread.sortWithinPartitions("portion", "shard", "lot").write.partitionBy("portion")
+            writer.option("parquet.block.size", 2**31 - 1).parquet(folder)
+            stored = spark.read.schema(spread.drop("lot").schema).parquet(folder)
+            yield lambda number: stored.where(F.col("portion") == number).drop("portion")
 
 
 def sum_chunks(
@@ -166,7 +194,7 @@ def descend(
     """
     if not examples.count:
         return
-    rows, states = examples.portion(0), {name: ModelState(copy.deepcopy(weights)) for name in optimizers}
+    states = {name: ModelState(copy.deepcopy(weights)) for name in optimizers}
     scale = 1 / examples.count if per_example else 1.0
 
     def measure(batch: list[np.ndarray]) -> Sums:
@@ -176,44 +204,58 @@ def descend(
             sums |= {(name, tensor): gradient for tensor, gradient in gradients.items()}
         return sums
 
-    for done in range(updates + 1):
-        sums = sum_chunks(rows, measure, len(states) * _size(weights))
-        for name, optimizer in optimizers.items():
-            yield name, states[name], scale * sums[name] + optimizer.penalty(states[name].weights)
-            if done < updates:
-                optimizer.step(states[name], {tensor: scale * sums[name, tensor] for tensor in weights})
+    with examples.dealt() as portion:
+        for done in range(updates + 1):
+            sums = sum_chunks(portion(0).drop("shard"), measure, len(states) * _size(weights))
+            for name, optimizer in optimizers.items():
+                yield name, states[name], scale * sums[name] + optimizer.penalty(states[name].weights)
+                if done < updates:
+                    optimizer.step(states[name], {tensor: scale * sums[name, tensor] for tensor in weights})
 
 
 def train_cycle(
-    portion: DataFrame, objective: Objective, start: ModelState, optimizer: GradientDescent, schedule: Schedule
-) -> tuple[ModelState, dict]:
-    """Train a copy of ``start`` on every shard, and average the copies by the size of their shards."""
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Sums:
-        if not (batches := list(batches)):
-            return {}
-        columns = [to_numpy(column) for column in pa.Table.from_batches(batches).columns]
-        rng = np.random.default_rng([schedule.seed, start.updates, TaskContext.get().partitionId()])
-        state, rows, seen, loss = copy.deepcopy(start), len(columns[0]), 0, 0.0
-        for chosen in _mini_batches(rows, schedule, rng):
-            for value, gradients in objective(state.weights, [column[chosen] for column in columns], rng):
-                optimizer.step(state, gradients)
-                loss += value
-            seen += len(chosen)
-        sums = {("weights", name): tensor for name, tensor in state.weights.items()}
-        sums |= {("slots", name): tensor for name, tensor in state.slots.items()}
-        sums |= {"rows": 1, "updates": state.updates, "loss": loss / seen}
-        return {key: value * rows for key, value in sums.items()}
-
-    sums = sum_partitions(portion, train_shard, 3 * _size(start.weights))
-    if not math.isfinite(sums["loss"]):
+    examples: Examples,
+    portion: DataFrame,
+    objective: Objective,
+    start: ModelState,
+    optimizer: GradientDescent,
+    steps: range | None = None,
+) -> tuple[ModelState, np.ndarray]:
+    """Train a copy of ``start`` on every shard of a portion, and average the copies by the size of their shards.
+
+    Also returns the loss summed over each whole pass. A cycle may be taken in parts, each a range of its ``steps``.
+    """
+    per_pass, seed, cycle_batches = examples.layout.batches, examples.schedule.seed, examples.cycle_batches
+    steps = steps or range(cycle_batches)
+
+    def train_shard(shard: int, columns: list[np.ndarray]) -> Sums:
+        shuffler = np.random.default_rng([seed, shard, start.updates - steps.start])
+        rng = np.random.default_rng([seed, shard, start.updates, 1])
+        state, rows, losses = copy.deepcopy(start), len(columns[0]), np.zeros(cycle_batches // per_pass + 1)
+        passes = (np.array_split(shuffler.permutation(rows), per_pass) for _ in itertools.count())
+        for step, chosen in zip(steps, itertools.islice(itertools.chain.from_iterable(passes), steps.start, None)):
+            if len(chosen):
+                for value, gradients in objective(state.weights, [column[chosen] for column in columns], rng):
+                    optimizer.step(state, gradients)
+                    losses[step // per_pass] += value
+        # Summed in double precision and rounded back, the average does not show how the shards were grouped in tasks.
+        tensors = {"weights": state.weights, "slots": state.slots}
+        sums = {(kind, name): np.float64(rows) * tensor for kind in tensors for name, tensor in tensors[kind].items()}
+        return sums | {"rows": rows, "updates": rows * state.updates, "losses": losses}
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Sums:
+        return _add(itertools.starmap(train_shard, _whole_shards(batches)))
+
+    sums = sum_partitions(portion, train_shards, 6 * _size(start.weights))
+    if not np.isfinite(sums["losses"]).all():
         raise FloatingPointError(f"Training diverged after update {start.updates}")
 
     def averaged(kind: str) -> Weights:
-        return {key[1]: value / sums["rows"] for key, value in sums.items() if key[0] == kind}
+        precision = start.weights["w1"].dtype
+        return {key[1]: (value / sums["rows"]).astype(precision) for key, value in sums.items() if key[0] == kind}
 
-    state = ModelState(averaged("weights"), averaged("slots"), round(sums["updates"] / sums["rows"]))
-    return state, {"updates": state.updates, "mean_loss": sums["loss"] / sums["rows"], "total_loss": sums["loss"]}
+    updates = max(round(sums["updates"] / sums["rows"]), start.updates + len(steps))
+    return ModelState(averaged("weights"), averaged("slots"), updates), sums["losses"][:-1]
 
 
 def fit(
@@ -225,19 +267,43 @@ def fit(
 ) -> Fit:
     """Train from ``weights`` through the examples' schedule.
 
-    With ``checkpoints``, training goes on from the latest: it finishes a schedule that was cut short, and goes
-    through a finished one once more.
+    With ``checkpoints``, training goes on from the latest. It finishes a schedule that was cut short, in the layout
+    that it was begun with, and goes through a finished one once more.
     """
-    state, done = (checkpoints and checkpoints.restore()) or (ModelState(weights), 0)
-    schedule, cycles, history = examples.schedule, examples.cycles(), []
-    done = done if done < len(cycles) else 0
-    for cycle, (epoch, portion) in enumerate(cycles[done:], start=done + 1):
-        state, progress = train_cycle(examples.portion(portion), objective, state, optimizer, schedule)
-        history.append({"epoch": epoch, **progress})
-        log.info("training: %s", history[-1])
-        if checkpoints and (cycle % schedule.checkpoint_every == 0 or cycle == len(cycles)):
-            checkpoints.save(state, cycle, progress["mean_loss"])
-    return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, state.updates, history)
+    state, progress = (checkpoints and checkpoints.restore()) or (ModelState(weights), Progress(examples.layout))
+    if progress.cycles % progress.layout.portions:
+        examples.layout = progress.layout
+    if progress.layout != examples.layout or progress.cycles >= len(examples.cycles()):
+        progress = Progress(examples.layout)
+    cycles, portions, history = examples.cycles(), examples.layout.portions, []
+    with examples.dealt() as portion:
+        for number in cycles[progress.cycles :]:
+            state, losses = train_cycle(examples, portion(number), objective, state, optimizer)
+            progress = Progress(examples.layout, progress.cycles + 1, (progress.loss if number else 0) + losses[0])
+            if number == portions - 1:
+                # Only a table that is one portion is passed over whole more than once in a cycle.
+                totals = losses if portions == 1 else [progress.loss]
+                first = (progress.cycles // portions - 1) * len(totals)
+                history += [epoch_entry(epoch, total, examples.count) for epoch, total in enumerate(totals, first)]
+            is_due = progress.cycles % examples.schedule.checkpoint_every == 0 or progress.cycles == len(cycles)
+            if checkpoints and is_due:
+                checkpoints.save(state, progress, losses[-1] * portions / examples.count)
+    return Fit.of(state, history)
+
+
+def epoch_entry(epoch: int, total_loss: float, count: int) -> dict:
+    """Log the cost of an epoch over ``count`` examples, and return it for a history."""
+    entry = {"epoch": epoch, "mean_loss": float(total_loss) / count, "total_loss": float(total_loss)}
+    log.info("training: %s", entry)
+    return entry
+
+
+class Progress(NamedTuple):
+    """How far a fit has come: the ``cycles`` done in ``layout``, and the ``loss`` summed over the epoch so far."""
+
+    layout: Layout
+    cycles: int = 0
+    loss: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -251,14 +317,14 @@ class TrainingCheckpoints:
     model: str
     fixed: Weights | None = None
 
-    def save(self, state: ModelState, cycles: int, loss: float) -> None:
+    def save(self, state: ModelState, progress: Progress, mean_loss: float) -> None:
         slots = {f"optimizer/{name}": tensor for name, tensor in state.slots.items()}
-        progress = {"progress/cycles": np.array([cycles]), "progress/loss": np.array([loss])}
-        tensors = state.weights | slots | progress | (self.fixed or {})
-        self.store.save_weights({self.model: tensors}, state.updates)
+        facts = {"layout": progress.layout, "cycles": progress.cycles, "epoch_loss": progress.loss, "loss": mean_loss}
+        noted = {f"progress/{name}": np.atleast_1d(value) for name, value in facts.items()}
+        self.store.save_weights({self.model: state.weights | slots | noted | (self.fixed or {})}, state.updates)
 
-    def restore(self) -> tuple[ModelState, int] | None:
-        """The latest state and the number of cycles that led to it."""
+    def restore(self) -> tuple[ModelState, Progress] | None:
+        """The latest state and the progress that led to it."""
         latest = self.store.restore(self.model)
         if latest is None:
             return None
@@ -267,14 +333,26 @@ class TrainingCheckpoints:
         slots = {
             name.removeprefix("optimizer/"): tensor for name, tensor in tensors.items() if name.startswith("optimizer/")
         }
-        return ModelState(weights, slots, latest.step), int(tensors["progress/cycles"][0])
+        layout, (cycles,), (loss,) = (tensors[f"progress/{name}"] for name in ("layout", "cycles", "epoch_loss"))
+        return ModelState(weights, slots, latest.step), Progress(Layout(*map(int, layout)), int(cycles), float(loss))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """A task's shards, one at a time: the number, and the other columns."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bounds = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:stop] for start, stop in itertools.pairwise(bounds))
+
+    parts = itertools.chain.from_iterable(map(runs, batches))
+    for shard, own in itertools.groupby(parts, lambda part: part["shard"][0].as_py()):
+        yield shard, [to_numpy(column) for column in pa.Table.from_batches(own).drop_columns("shard").columns]
 
 
-def _mini_batches(rows: int, schedule: Schedule, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """The row indexes of one shuffled pass, and of as much of further passes as the schedule asks for."""
-    per_pass = math.ceil(rows / schedule.batch_size)
-    passes = (np.array_split(rng.permutation(rows), per_pass) for _ in itertools.count())
-    return itertools.islice(itertools.chain.from_iterable(passes), max(per_pass, schedule.min_batches))
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row of numbers, flat arrays and binary values takes up in a task."""
+    sizes = {"binary": F.length, "array": lambda name: 8 * F.size(name)}
+    return sum(sizes.get(field.dataType.typeName(), lambda _: F.lit(8))(field.name) for field in rows.schema)
 
 
 def _add(parts: Iterable[Sums]) -> Sums:

@@ -34,6 +34,7 @@ PIXEL_SIZE = 0.3
 IS_LABELLED = f"label BETWEEN 0 AND {CLASSES - 1}"
 IMAGES_PER_CHUNK = 16
 CHECKPOINTS_PER_PASS = 32
+MEAN_IMAGE = "scaling/mean_image"
 
 LINEAR_NETWORK = Network(flatten, Dense(1, PIXELS, CLASSES))
 # Pooling before the ReLU gives the same values as after it, for a quarter of the work.
@@ -105,12 +106,16 @@ def image_epoch_batches(
     return epoch_batches(training.select("image_id"), epochs, batch_size, seed)
 
 
-def digit_cnn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved ``digit_cnn``'s class and probabilities for every image, null where the image is broken."""
-    (weights,) = latest_weights(spark, data_dir, "digit_cnn")
+def digit_cnn_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The saved ``digit_cnn``'s class and probabilities for every image, null where the image is broken.
+
+    ``model_dir`` may name the ``model`` folder of :func:`digit_cnn_small` or :func:`digit_cnn_wide` to use instead.
+    """
+    (weights,) = latest_weights(spark, data_dir, "digit_cnn", model_dir=model_dir)
+    network = SMALL_CNN if weights["w3"].ndim == 4 else WIDE_CNN
     images = read_table(spark, data_dir, "digit_images")
     whole = fill_cores(images.select("image_id", F.when(has_bytes("pixels", PIXELS), F.col("pixels")).alias("pixels")))
-    return whole.select("image_id", _logits(SMALL_CNN, weights)).select("image_id", *_class_columns())
+    return whole.select("image_id", _logits(network, weights)).select("image_id", *_class_columns())
 
 
 def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str = "digit_cnn") -> DataFrame:
@@ -143,10 +148,14 @@ def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str =
     return union_all(passes)
 
 
-def autoencoder_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved ``digit_coder``'s code for every centred image, and the squared error of its reconstruction."""
-    (weights,) = latest_weights(spark, data_dir, "digit_coder")
-    images, mean = _with_mean_image(_whole_images(spark, data_dir))
+def autoencoder_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The saved ``digit_coder``'s code for every centred image, and the squared error of its reconstruction.
+
+    ``model_dir`` may name the ``model`` folder of :func:`digit_autoencoder`, which brings its own mean image.
+    """
+    (weights,) = latest_weights(spark, data_dir, "digit_coder", model_dir=model_dir)
+    images = _whole_images(spark, data_dir)
+    images, mean = (images, weights[MEAN_IMAGE]) if MEAN_IMAGE in weights else _with_mean_image(images)
     return _autoencode(images, weights, mean, {"code": "array<double>", "sse": "double"})
 
 
@@ -160,14 +169,14 @@ def digit_autoencoder(
     """Fit a convolutional autoencoder with tied weights, then encode and reconstruct the test images.
 
     ``baseline_sse`` is the error of answering with the mean training image, the figure for ``sse`` to beat.
-    Delivers the ``model`` and its cost per cycle and epoch as ``training``.
+    Delivers the ``model`` with its mean image, and its cost after each epoch as ``training``.
     """
     output = JobOutput(spark, output_dir, "digit_autoencoder")
     images, mean = _with_mean_image(_whole_images(spark, data_dir, output))
     examples = Examples(images.where("split = 'train'"), ["image_id"], ["pixels"], schedule)
     objective = reconstruction(AUTOENCODER, lambda pixels: as_images(pixels) - mean)
     fitted = fit(examples, objective, AUTOENCODER.initial_weights(schedule.seed), optimizer)
-    weights = fitted.deliver(output, "digit_coder")
+    weights = fitted.deliver(output, "digit_coder", {MEAN_IMAGE: mean})
     fields = {"code": "array<double>", "reconstruction": "array<double>", "sse": "double", "baseline_sse": "double"}
     return _autoencode(images.where("split = 'test'"), weights, mean, fields)
 

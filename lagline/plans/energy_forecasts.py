@@ -1,7 +1,8 @@
 """Fitting forecasters to meter series, and backtesting them. One network serves all meters."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,10 +17,10 @@ from lagline.functions.values import is_finite
 from lagline.models.linear import fit_lines
 from lagline.models.networks import Dense, Network, Pass, Weights, dense_network, dropout, relu
 from lagline.models.objectives import mean_squares, slice_by_slice, summed_squares, supervised
-from lagline.models.optimizers import Adagrad, Adam, GradientDescent
+from lagline.models.optimizers import Adagrad, Adam, GradientDescent, ModelState
 from lagline.models.recurrent import Recurrent, lstm_cell, relu_cell
-from lagline.models.training import Examples, Schedule, fit
-from lagline.operators.framing import assign_lanes, gather_blocks, gather_tail, sequence_chunks
+from lagline.models.training import Examples, Fit, Schedule, epoch_entry, fit, train_cycle
+from lagline.operators.framing import assign_lanes, gather_blocks, gather_tail, lag_names, sequence_chunks
 from lagline.operators.ordering import Shift, number_rows
 from lagline.operators.recurrence import unroll
 from lagline.operators.relational import join_back
@@ -34,6 +35,7 @@ from lagline.plans.energy_series import (
     SLICE_LENGTH,
     WINDOW_INPUTS,
     WINDOW_TARGETS,
+    energy_values,
     lag_table,
     lag_table_name,
     read_series,
@@ -41,25 +43,32 @@ from lagline.plans.energy_series import (
 )
 from lagline.session import shuffle_partitions
 from lagline.sources.checkpoints import latest_weights
+from lagline.sources.exports import ModelExport
 from lagline.sources.tables import read_table
-from lagline.workspace import JobOutput, materialize
+from lagline.workspace import JobOutput, materialize, scratch_scope
 
 ENERGY = Scale("energy", keep_constant=True)
+LANE = ["meter_id", "lane"]
 HOLDOUT = 50
 WINDOWS_PER_SEQUENCE = 20
 LSTM_LAYERS, LSTM_UNITS = 4, 4
-# Training cuts long lanes into stretches of this many slices, so that one long series still makes many examples.
-# A stretch takes over the lane's state by first running through the last few slices before it.
-TRAINING_SLICES, WARM_UP_SLICES = 32, 4
+# Training takes lanes in stretches of this many slices: a short first one, as most lanes are short, then longer ones.
+FIRST_STRETCH, LATER_STRETCHES = 32, 256
+READING_MINUTES = 10
 
-LAG_NETWORK = dense_network([sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1], relu)
+LAG_LAYERS = [sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1]
+LAG_NETWORK = dense_network(LAG_LAYERS, relu)
 NEXT_VALUE_NETWORK = Network(Recurrent(1, 1, 150, relu_cell), Dense(2, 150, 1))
 WINDOW_NETWORK = Network(Recurrent(1, WINDOW_INPUTS, 100, relu_cell), Dense(2, 100, WINDOW_TARGETS))
-DELAY_NETWORK = Network(
-    [Recurrent(1, 1, LSTM_UNITS, lstm_cell), dropout(0.5)],
-    *[[Recurrent(index, LSTM_UNITS, LSTM_UNITS, lstm_cell), dropout(0.5)] for index in range(2, LSTM_LAYERS + 1)],
-    Dense(LSTM_LAYERS + 1, LSTM_UNITS, 1),
-)
+
+
+def delay_network(dropout_rate: float) -> Network:
+    inputs = [1] + [LSTM_UNITS] * (LSTM_LAYERS - 1)
+    layers = [Recurrent(index, width, LSTM_UNITS, lstm_cell) for index, width in enumerate(inputs, start=1)]
+    return Network(*[[layer, dropout(dropout_rate)] for layer in layers], Dense(LSTM_LAYERS + 1, LSTM_UNITS, 1))
+
+
+DELAY_NETWORK = delay_network(0.5)
 
 
 def expand_inputs(compact: np.ndarray) -> np.ndarray:
@@ -115,13 +124,16 @@ def energy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_lines(numbered, METER, x="temperature", y="appliances", is_train=split_by_position() == "train")
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, fed_back: int = 2) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, fed_back: int = 2, model_dir: str | None = None
+) -> DataFrame:
     """Backtest the saved ``energy_mlp`` on every meter's test rows, feeding its predictions back as lags.
 
     The ``fed_back`` nearest lags of each row are the model's own earlier outputs, which shows how errors build up
-    when the latest readings are not in yet. Values are in watt-hours, and ``mse`` is per meter.
+    when the latest readings are not in yet. Values are in watt-hours, and ``mse`` is per meter. The weights come from
+    ``model_dir``, the ``model`` folder of a training job, or else from the data folder.
     """
-    (weights,) = latest_weights(spark, data_dir, "energy_mlp")
+    (weights,) = latest_weights(spark, data_dir, "energy_mlp", model_dir=model_dir)
     rows, statistics = _lag_examples(materialize(lag_table(read_table(spark, data_dir, "meter_readings"))))
     return _backtest(rows.where("split = 'test'"), statistics, FedBackForecast(weights, fed_back))
 
@@ -142,11 +154,10 @@ def energy_mlp_forecast(
     if lagged is None:
         lagged = output.save(lag_table_name(), lag_table(read_table(spark, data_dir, "meter_readings")))
     rows, statistics = _lag_examples(lagged)
-    examples = Examples(rows.where("split = 'train'"), ["reading_id"], ["inputs", "label"], schedule)
-    objective = supervised(LAG_NETWORK, mean_squares, expand_inputs)
-    fitted = fit(examples, objective, LAG_NETWORK.initial_weights(schedule.seed), optimizer)
-    weights = fitted.deliver(output, "energy_mlp")
+    fitted = _fit_lag_network(rows, optimizer, schedule)
+    _export_lag_network(fitted, rows, statistics, output)
 
+    weights = fitted.weights
     predict = batch_function(lambda compact: LAG_NETWORK.predict(weights, expand_inputs(compact))[:, 0], "double")
     test = rows.where("split = 'test'").withColumn("one_step", predict("inputs"))
     result = _backtest(test, statistics, FedBackForecast(weights), also_scaled=["one_step"])
@@ -154,6 +165,68 @@ def energy_mlp_forecast(
     return result
 
 
+def energy_forecast_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = 5,
+    optimizer: GradientDescent = Adam(0.001),
+    schedule: Schedule = Schedule(cycles=3, batch_size=50, min_batches=400),
+) -> DataFrame:
+    """Train and export the feed-forward forecaster, then forecast ahead from every later reading with the export.
+
+    It is fitted to the first 80% of each meter's rows. The rest arrive as new readings at :func:`forecast_from_export`.
+    """
+    output = JobOutput(spark, output_dir, "energy_forecast_ahead")
+    readings = read_table(spark, data_dir, "meter_readings")
+    with scratch_scope(spark):
+        rows, statistics = _lag_examples(materialize(lag_table(readings)))
+        _export_lag_network(_fit_lag_network(rows, optimizer, schedule), rows, statistics, output)
+    return forecast_from_export(output.path("model"), readings, horizon)
+
+
+def forecast_from_export(model_dir: str, readings: DataFrame, horizon: int) -> DataFrame:
+    """Forecast 1 to ``horizon`` ten-minute steps ahead from each raw reading that is newer than the model's training.
+
+    Nothing is fitted: the network, and each meter's scaling and last training reading, come from ``model_dir``.
+    A reading needs the six before it, and its meter must be known to the model. Each step takes the reading's own
+    earlier forecasts as its nearest lags, so no later value is used. ``predicted`` is in watt-hours, and ``actual``
+    is the series' value that many readings later, or null if there is none yet.
+    """
+    _, layer_sizes, weights, scaling = ModelExport.load(readings.sparkSession, model_dir)
+    network, names, steps = dense_network(layer_sizes, relu), lag_names("prev_energy", LAGS), range(1, horizon + 1)
+    shifts = {name: Shift("energy", -back) for back, name in enumerate(names)}
+    actuals = {f"actual{step}": Shift("energy", step) for step in steps}
+
+    def forecast(slots: np.ndarray, lags: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+        deviations, forecasts = np.where(deviations > 0, deviations, 1), []
+        for calendar in slots.swapaxes(0, 1):
+            inputs = expand_inputs(np.hstack([calendar, (lags - means[:, 1:]) / deviations[:, 1:]]))
+            forecasts.append(network.predict(weights, inputs) * deviations[:, :1] + means[:, :1])
+            lags = np.hstack([forecasts[-1], lags[:, :-1]])
+        return np.hstack(forecasts)
+
+    times = {f"ts{step}": F.expr(f"ts + INTERVAL {READING_MINUTES * step} MINUTES") for step in steps}
+    moments = [F.array(*[f"{name}_{moment}" for name in ("energy", *names)]) for moment in ("mean", "deviation")]
+    slots = F.array(*[F.array(*calendar_slots(time)) for time in times]).cast("array<array<int>>")
+    predicted = batch_function(forecast, "array<double>", forbid_nan=True)(slots, F.array(*names), *moments)
+    return (
+        number_rows(energy_values(readings), READINGS, shifts | actuals)
+        .join(scaling, METER)
+        .where(f"position >= {LAGS - 1} AND (ts, reading_id) > trained_until")
+        .withColumns(times)
+        .select("*", F.posexplode(predicted).alias("ahead", "predicted"))
+        .selectExpr(
+            "reading_id",
+            "ahead + 1 AS horizon",
+            "meter_id",
+            f"array({', '.join(times)})[ahead] AS forecast_ts",
+            "predicted",
+            f"array({', '.join(actuals)})[ahead] AS actual",
+        )
+    )
+
+
 def rnn_sequence_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ``energy_rnn``'s predictions and squared error on every chunk of every series.
 
@@ -211,33 +284,86 @@ def energy_lstm_delay_fit(
     output_dir: str | None = None,
     optimizer: GradientDescent = Adagrad(0.3),
     schedule: Schedule = Schedule(cycles=3, batch_size=32, min_batches=5, max_batches=64, min_shard_rows=64),
+    dropout_rate: float = 0.5,
 ) -> DataFrame:
     """Fit a stacked, stateful LSTM to repeat each standardised value one step later, and run it on every lane.
 
-    The task has a known answer, which makes it a check that state really is carried from slice to slice. Constant
-    series are skipped. Delivers the ``model`` and its ``training`` history.
+    The task has a known answer, which makes it a check that state really is carried from slice to slice, over the
+    whole of each lane, in training and in prediction. Constant series are skipped.
+    Delivers the ``model`` and its ``training`` history.
     """
     output = JobOutput(spark, output_dir, "energy_lstm_delay_fit")
     series = materialize(read_series(spark, data_dir, {"previous": Shift("energy", -1, wrap=True)}).drop("ts"))
     varying = join_back(series, fit_scaling(series, METER, ["energy"]), METER).where("energy_deviation > 0")
     scaled = varying.withColumns({"value": ENERGY.zscore(), "target": ENERGY.zscore("previous")})
-    lanes, lane = assign_lanes(scaled, LANES, SLICE_LENGTH), ["meter_id", "lane"]
-
-    stride, warm_up = TRAINING_SLICES * SLICE_LENGTH, WARM_UP_SLICES * SLICE_LENGTH
-    stretches = (
-        gather_blocks(lanes, lane, ["value", "target"], warm_up + stride, stride)
-        .selectExpr("*", "size(value) AS length", f"if(block = 0, 0, {warm_up}) AS warm_up")
-        .where("length > warm_up")
-        .withColumns({name: pad(name, warm_up + stride) for name in ("value", "target")})
-    )
-    examples = Examples(materialize(stretches), [*lane, "block"], ["length", "warm_up", "value", "target"], schedule)
-    objective = slice_by_slice(DELAY_NETWORK, SLICE_LENGTH)
-    fitted = fit(examples, objective, DELAY_NETWORK.initial_weights(schedule.seed), optimizer)
-    weights = fitted.deliver(output, "energy_lstm")
-
-    rows = lanes.selectExpr(*lane, "position", "array(value) AS inputs", "reading_id", "slice_no", "target")
-    recalled = unroll(rows, lane, "inputs", DelayRecall(weights))
-    return recalled.selectExpr("reading_id", *lane, "slice_no", "target", "output AS predicted")
+    lanes = assign_lanes(scaled, LANES, SLICE_LENGTH)
+    weights = _fit_lanes(lanes, delay_network(dropout_rate), optimizer, schedule).deliver(output, "energy_lstm")
+    rows = lanes.selectExpr(*LANE, "position", "array(value) AS inputs", "reading_id", "slice_no", "target")
+    recalled = unroll(rows, LANE, "inputs", DelayRecall(weights))
+    return recalled.selectExpr("reading_id", *LANE, "slice_no", "target", "output AS predicted")
+
+
+def _fit_lanes(lanes: DataFrame, network: Network, optimizer: GradientDescent, schedule: Schedule) -> Fit:
+    """In each epoch, train on stretch k of all lanes at once, each from the state that its stretch k - 1 left.
+
+    A lane therefore never has to fit in a task. Where there are too few lanes for the schedule's ``min_batches``,
+    their first stretches are repeated; an epoch's loss counts every value once.
+    """
+    number = F.expr(f"(slice_no + {LATER_STRETCHES - FIRST_STRETCH}) div {LATER_STRETCHES}").alias("stretch")
+    gathered = lanes.groupBy(*LANE, number).agg(F.expr("sort_array(collect_list((position, value, target))) AS rows"))
+    stretches = gathered.selectExpr(*LANE, "stretch", "size(rows) AS length", "rows.value", "rows.target")
+    objective = slice_by_slice(network, SLICE_LENGTH, schedule.batch_size)
+    state, history = ModelState(network.initial_weights(schedule.seed)), []
+    with scratch_scope(lanes.sparkSession):
+        stretches = materialize(stretches, partition_by=["stretch"])
+        last, values = stretches.agg(F.max("stretch"), F.sum("length")).first()
+
+        def stretch(number: int) -> DataFrame:
+            size = SLICE_LENGTH * (LATER_STRETCHES if number else FIRST_STRETCH)
+            padded = {name: pad(name, size) for name in ("value", "target")}
+            return stretches.where(f"stretch = {number}").withColumns(padded)
+
+        def examples_of(rows: DataFrame, min_batches: int) -> Examples:
+            once = replace(schedule, cycles=1, epochs=1, min_batches=min_batches)
+            return Examples(rows, LANE, ["length", "state", "value", "target"], once)
+
+        opening = stretch(0).withColumn("state", F.array_repeat(F.lit(0.0), LSTM_LAYERS * 2 * LSTM_UNITS))
+        first = examples_of(opening, schedule.min_batches)
+        with first.dealt() as first_portion:
+            for epoch in range(max(schedule.cycles, schedule.epochs) if values else 0):
+                rows, total = opening, 0.0
+                for number in range(last + 1):
+                    if number:
+                        rows = stretch(number).join(_exit_states(rows, stretch(number), state.weights), LANE)
+                    examples = examples_of(rows, 1) if number else first
+                    with examples.dealt() if number else nullcontext(first_portion) as portion:
+                        for part in examples.cycles():
+                            state, losses = train_cycle(examples, portion(part), objective, state, optimizer)
+                            total += losses[-1]
+                history.append(epoch_entry(epoch, total, values))
+    return Fit.of(state, history)
+
+
+def _exit_states(stretches: DataFrame, following: DataFrame, weights: Weights) -> DataFrame:
+    """A table of the ``state`` after each of the ``stretches`` whose lane goes on in ``following``."""
+    recall = DelayRecall(weights)
+    leave = batch_function(lambda values, state: recall.run(values[:, :, None], state)[1], "array<double>", 16)
+    going_on = stretches.join(following, LANE, "left_semi")
+    return materialize(going_on.select(*LANE, leave("value", "state").alias("state")))
+
+
+def _fit_lag_network(rows: DataFrame, optimizer: GradientDescent, schedule: Schedule) -> Fit:
+    examples = Examples(rows.where("split = 'train'"), ["reading_id"], ["inputs", "label"], schedule)
+    objective = supervised(LAG_NETWORK, mean_squares, expand_inputs)
+    return fit(examples, objective, LAG_NETWORK.initial_weights(schedule.seed), optimizer)
+
+
+def _export_lag_network(fitted: Fit, rows: DataFrame, statistics: DataFrame, output: JobOutput) -> None:
+    """Deliver the ``training`` history, and the ``model`` with each meter's scaling and last training reading."""
+    last = rows.where(F.col("position") == train_count() - 1).selectExpr(*METER, "(ts, reading_id) AS trained_until")
+    output.report("training", history=fitted.history)
+    model = ModelExport("energy_mlp", LAG_LAYERS, fitted.weights, statistics.join(last, METER))
+    model.save(output.path("model"), fitted.updates)
 
 
 def _lag_examples(lagged: DataFrame) -> tuple[DataFrame, DataFrame]:

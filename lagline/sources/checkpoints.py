@@ -43,11 +43,14 @@ def load_checkpoints(tensors: DataFrame, models: Sequence[str], newest: int = 1)
     }
 
 
-def latest_weights(spark: SparkSession, data_dir: str, *models: str) -> list[dict[str, np.ndarray]]:
-    """The latest weights of each named model in the ``model_weights`` table."""
-    loaded = load_checkpoints(read_table(spark, data_dir, "model_weights"), models)
+def latest_weights(
+    spark: SparkSession, data_dir: str, *models: str, model_dir: str | None = None
+) -> list[dict[str, np.ndarray]]:
+    """The latest weights of each named model: in the store ``model_dir`` if given, else in ``model_weights``."""
+    saved = CheckpointStore(spark, model_dir).complete() if model_dir else read_table(spark, data_dir, "model_weights")
+    loaded = load_checkpoints(saved, models)
     if absent := [model for model in models if not loaded[model]]:
-        raise LookupError(f"model_weights has no checkpoint of {absent}")
+        raise LookupError(f"{model_dir or 'model_weights'} has no checkpoint of {absent}")
     return [loaded[model][0].weights for model in models]
 
 

@@ -1,3 +1,4 @@
+import datetime
 import json
 import math
 
@@ -5,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lagline.models.optimizers import Adagrad
 from lagline.models.training import Schedule
 from lagline.plans import energy_forecasts, energy_series
 from lagline.sources.csv_files import write_csv
+from lagline.sources.exports import ModelExport
 from lagline.sources.tables import read_table
 from tests.awkward_tables import write_table
 from tests.plain_networks import dense, relu
@@ -169,3 +172,42 @@ def test_a_held_out_value_reaches_only_later_forecasts(spark, tables, tmp_path):
     before, after = (energy_forecasts.energy_rnn_forecast(spark, str(at), schedule=brief) for at in (tables, tmp_path))
     moved = before.join(after, ["meter_id", "position"]).where(F.abs(before["predicted"] - after["predicted"]) > 1e-6)
     assert tuple(moved.selectExpr("collect_set(meter_id)", "min(position)").first()) == ([changed["meter_id"]], 31)
+
+
+def test_lstm_training_carries_the_state_over_whole_lanes(spark, tmp_path):
+    """With rate 0 and no dropout, the training loss is that of one unbroken pass, here over lanes of 300 slices."""
+    values, start = np.sin(np.arange(22_500) / 40) * 50 + 80, datetime.datetime(2016, 3, 1)
+    readings = [(at, 1, start + datetime.timedelta(minutes=at), value, 0.0) for at, value in enumerate(values)]
+    write_table(tmp_path, "meter_readings", readings)
+    once = Schedule(cycles=1, batch_size=8)
+    energy_forecasts.energy_lstm_delay_fit(spark, str(tmp_path), f"{tmp_path}/out", Adagrad(0.0), once, dropout_rate=0)
+    scaled, network = (values - values.mean()) / values.std(), energy_forecasts.DELAY_NETWORK
+    unbroken = network.predict(network.initial_weights(once.seed), scaled.reshape(5, -1, 1)).ravel()
+    (epoch,) = json.loads((tmp_path / "out/training.json").read_text())["history"]
+    assert epoch["total_loss"] == pytest.approx(((unbroken - np.roll(scaled, 1)) ** 2).sum(), rel=1e-7)
+
+
+def test_forecasts_ahead_come_from_the_export_and_their_own_earlier_steps(spark, tables, tmp_path):
+    brief = Schedule(cycles=1, batch_size=50, min_batches=50)
+    found = energy_forecasts.energy_forecast_ahead(spark, tables, str(tmp_path), horizon=3, schedule=brief)
+    weights, expected = ModelExport.load(spark, f"{tmp_path}/model").weights, []
+    for meter, series in all_series(tables).items():
+        values, trained = [row["energy"] for row in series], 7 + (len(series) - 7) * 4 // 5
+        columns = np.array([values[7 - back : trained - back] for back in range(8)]) if trained > 7 else None
+        for at in range(trained, len(series)) if trained > 7 else ():
+            means, deviations = columns.mean(axis=1), np.where(np.ptp(columns, axis=1), columns.std(axis=1), 1)
+            lags = values[at::-1][:7]
+            for step in (1, 2, 3):
+                ts = series[at]["ts"] + datetime.timedelta(minutes=10 * step)
+                slots = zip((ts.month - 1, ts.day - 1, ts.weekday(), ts.hour, ts.minute // 10), (12, 31, 7, 24, 6))
+                inputs = [*(np.eye(size)[slot] for slot, size in slots), (lags - means[1:]) / deviations[1:]]
+                lags = [dense(weights, np.concatenate(inputs), relu)[0] * deviations[0] + means[0], *lags[:6]]
+                forecast = {"forecast_ts": ts, "predicted": lags[0], "actual": (values[at + step :] or [None])[0]}
+                expected.append(dict(forecast, reading_id=series[at]["reading_id"], horizon=step, meter_id=meter))
+    assert_same(found, expected, 1e-8)
+
+
+def test_a_restored_forecaster_reproduces_the_trained_one(spark, tables, tmp_path):
+    trained = energy_forecasts.energy_mlp_forecast(spark, tables, str(tmp_path), schedule=Schedule(1, batch_size=50))
+    restored = energy_forecasts.walk_forward_backtest(spark, tables, model_dir=f"{tmp_path}/model")
+    assert_same(restored, rows_of(trained.drop("one_step")))
