@@ -1,11 +1,17 @@
 """Console frames as network inputs: skipping, pooling, shrinking and stacking."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lagline.arrow import to_arrow, to_numpy
 from lagline.functions.batched import batch_function
 from lagline.functions.values import clip_reward, has_bytes
 from lagline.operators.episodes import STEPS, label_lives
@@ -18,6 +24,9 @@ FRAME_SKIP = 4
 LUMA = (299, 587, 114)
 # Up to this many blocks, of about 100 bytes each, are sent to the frames rather than the frames to them.
 MAX_BROADCAST_BLOCKS = 250_000
+SIGHTING = ["run_id", "seen_at"]
+# A task keeps this much of the frames whose partner it may still come to.
+_WAITING_BYTES = 2**26
 
 
 @dataclass(frozen=True)
@@ -52,15 +61,25 @@ class Screen:
         return (cells.astype(np.int64) // (sum(LUMA) * 2 * self.resized[0] * 2 * self.resized[1])).astype(np.uint8)
 
 
-def agent_steps(steps: DataFrame, kind: Memory | Screen, skip: int = FRAME_SKIP) -> DataFrame:
+def measure_frames(steps: DataFrame, kind: Memory | Screen) -> DataFrame:
+    """The steps that logged a frame, as a table in which only the frames of the wrong size are not null."""
+    logged = steps.where(F.col(kind.column).isNotNull())
+    return materialize(logged.withColumn(kind.column, F.when(~has_bytes(kind.column, kind.size), F.col(kind.column))))
+
+
+def agent_steps(
+    steps: DataFrame, kind: Memory | Screen, skip: int = FRAME_SKIP, measured: DataFrame | None = None
+) -> DataFrame:
     """Merge every ``skip`` logged steps of a life into one, with the sign of their summed rewards.
 
     Its ``frame`` is the processed bytewise maximum of the last two frames seen before acting, which undoes
-    flicker. Steps whose frame has the wrong size are left out. The blocks are worked out without the frames,
-    and then fetch only those that they need.
+    flicker. Steps whose frame has the wrong size are left out. The blocks are worked out without the frames, from
+    :func:`measure_frames`. The frames are then pooled and shrunk by the tasks that read them, and only those whose
+    partner lies elsewhere are shuffled raw.
     """
-    usable = steps.where(has_bytes(kind.column, kind.size))
-    lives = label_lives(materialize(usable.select("run_id", "step", "action", "reward", "lives", "done")))
+    facts = ["run_id", "step", "action", "reward", "lives", "done"]
+    measured = measure_frames(steps.select(*facts, kind.column), kind) if measured is None else measured
+    lives = label_lives(measured.where(F.col(kind.column).isNull()).select(*facts))
     blocks = materialize(
         lives.groupBy("run_id", "episode", F.expr(f"t div {skip}").alias("t")).agg(
             F.expr("min(step) AS step"),
@@ -73,19 +92,77 @@ def agent_steps(steps: DataFrame, kind: Memory | Screen, skip: int = FRAME_SKIP)
         )
     )
     needs = blocks.selectExpr("*", "explode(array(step, previous_step)) AS seen_at").where("seen_at IS NOT NULL")
+    seen = steps.where(has_bytes(kind.column, kind.size)).selectExpr(
+        "run_id", "step AS seen_at", f"{kind.column} AS seen", "done AS ends_game"
+    )
     # Frames compress so well that their size on disk says nothing, so the join side is never left to Spark.
-    needs = needs.hint("broadcast" if blocks.count() <= MAX_BROADCAST_BLOCKS else "shuffle_hash")
-    seen = usable.selectExpr("run_id", "step AS seen_at", f"{kind.column} AS seen").join(needs, ["run_id", "seen_at"])
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        roles = needs.groupBy(*SIGHTING).agg(
+            F.expr("max(if(seen_at = step, coalesce(previous_step, step), NULL)) AS partner"),
+            F.expr("bool_or(seen_at != step) AS is_awaited"),
+        )
+        seen, needs = seen.join(F.broadcast(roles), SIGHTING), F.broadcast(needs)
+    else:
+        # Shrinking every frame costs less than shuffling them all to learn which are needed.
+        seen = seen.selectExpr("*", "seen_at - 1 AS partner", "NOT ends_game AS is_awaited")
+        needs = needs.hint("shuffle_hash")
     # The least and the greatest are both frames of a block, however often either was logged.
-    pairs = seen.groupBy(*blocks.columns).agg(F.min("seen").alias("one"), F.max("seen").alias("other"))
-    pool = batch_function(lambda one, other: kind.process(np.maximum(one, other)), "binary", max(2**20 // kind.size, 1))
+    pairs = pool_in_place(seen, kind).join(needs, SIGHTING).groupBy(*blocks.columns)
+    pairs = pairs.agg(F.expr("max(if(seen_at = step, pooled, NULL)) AS pooled"), F.min("seen"), F.max("seen"))
+    pool = batch_function(partial(_pool, kind), "binary", _frames_at_once(kind))
     return pairs.select(
         *["run_id", "step", "episode", "t", "n_steps", "action", "reward", "done", "game_over"],
         F.expr("previous_step IS NULL AS opens_game"),
-        pool("one", "other").alias("frame"),
+        F.coalesce("pooled", pool(F.expr("if(pooled IS NULL, `min(seen)`, NULL)"), "max(seen)")).alias("frame"),
     )
 
 
+def pool_in_place(seen: DataFrame, kind: Memory | Screen) -> DataFrame:
+    """Pool each frame with that of its ``partner`` step, where the same task reads both. There is no shuffle.
+
+    A result row has either the ``pooled`` frame of a step, or else its raw ``seen`` one because its partner, or a
+    step for which it ``is_awaited``, did not turn up. A frame after the end of a game is its own partner.
+    """
+    schema = StructType.fromDDL("run_id bigint, seen_at bigint, pooled binary, seen binary")
+    empty = to_arrow_schema(schema).empty_table()
+
+    def emit(rows: pa.Table) -> list[pa.RecordBatch]:
+        return pa.concat_tables([empty, rows], promote_options="default").to_batches()
+
+    def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.table(batch.columns, batch.column_names)
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            order = np.lexsort([to_numpy(rows[name]) for name in reversed(SIGHTING)])
+            run, step, ends_game, is_awaited = (
+                to_numpy(rows[name])[order] for name in (*SIGHTING, "ends_game", "is_awaited")
+            )
+            is_first = np.append(True, (run[1:] != run[:-1]) | (step[1:] != step[:-1]))
+            order, run, step, ends_game, is_awaited = (a[is_first] for a in (order, run, step, ends_game, is_awaited))
+            wants = to_numpy(rows["partner"].is_valid())[order]
+            partner = to_numpy(rows["partner"].fill_null(0))[order]
+            follows = wants & np.append(False, (run[1:] == run[:-1]) & (partner[1:] == step[:-1]))
+            is_met = follows | (wants & (partner == step))
+            other, frames = np.where(follows & ~np.roll(ends_game, 1), np.roll(order, 1), order), to_numpy(rows["seen"])
+            for some in np.array_split(np.flatnonzero(is_met), is_met.sum() // _frames_at_once(kind) + 1):
+                if len(some):
+                    pooled = to_arrow(_pool(kind, frames[order[some]], frames[other[some]]))
+                    yield from emit(rows.select(SIGHTING).take(order[some]).append_column("pooled", pooled))
+            wants, is_awaited = wants & ~is_met, is_awaited & ~np.roll(follows, -1)
+            stays = wants | is_awaited
+            waiting = rows.drop_columns(["partner", "is_awaited"]).take(order[stays])
+            waiting = waiting.append_column("partner", pa.array(partner[stays], mask=~wants[stays]))
+            waiting = waiting.append_column("is_awaited", pa.array(is_awaited[stays]))
+            if len(waiting) * kind.size > _WAITING_BYTES:
+                yield from emit(waiting.select([*SIGHTING, "seen"]))
+                waiting = None
+        if waiting is not None:
+            yield from emit(waiting.select([*SIGHTING, "seen"]))
+
+    return seen.select(*SIGHTING, "seen", "ends_game", "partner", "is_awaited").mapInArrow(pool_batches, schema)
+
+
 def stack_frames(agent: DataFrame, depth: int) -> DataFrame:
     """Add ``frames``: the episode's last ``depth`` frames, oldest first and zeros before, interleaved by pixel."""
     shifted = number_rows(agent, AGENT_STEPS, _frame_shifts(range(1 - depth, 1)))
@@ -103,6 +180,14 @@ def stacked_transitions(agent: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _pool(kind: Memory | Screen, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return kind.process(np.maximum(one, other))
+
+
+def _frames_at_once(kind: Memory | Screen) -> int:
+    return max(2**20 // kind.size, 1)
+
+
 def _frame_name(offset: int) -> str:
     return f"_frame_{'back' if offset < 0 else 'ahead'}{abs(offset)}"
 

@@ -26,7 +26,15 @@ from lagline.operators.episodes import (
     recent_mean,
     summarize_lives,
 )
-from lagline.operators.frames import FRAME_SKIP, Memory, Screen, agent_steps, stack_frames, stacked_transitions
+from lagline.operators.frames import (
+    FRAME_SKIP,
+    Memory,
+    Screen,
+    agent_steps,
+    measure_frames,
+    stack_frames,
+    stacked_transitions,
+)
 from lagline.operators.ordering import number_rows
 from lagline.operators.replay import REPLAY_CAPACITY, pair_with_next, retain_newest, transitions
 from lagline.operators.sampling import sample_distinct
@@ -199,6 +207,7 @@ def q_learning_ram(
     output_dir: str | None = None,
     optimizer: GradientDescent = GradientDescent(rate_by_update(*MEMORY_LEARNING_RATE), clip_norm=10),
     schedule: Schedule = Schedule(cycles=3, batch_size=BATCH_SIZE, min_batches=500, max_batches=500),
+    refresh_every: int = 500,
 ) -> DataFrame:
     """Fit a dense Q network to all runs' console-memory transitions, and give its values and targets on them.
 
@@ -207,7 +216,7 @@ def q_learning_ram(
     """
     output = JobOutput(spark, output_dir, "q_learning_ram")
     agent = _preprocess(spark, data_dir, Memory(), output)
-    return _learn(stacked_transitions(agent, 1), MEMORY_Q, optimizer, schedule, output)
+    return _learn(stacked_transitions(agent, 1), MEMORY_Q, optimizer, schedule, refresh_every, output)
 
 
 def q_learning_screen(
@@ -216,6 +225,7 @@ def q_learning_screen(
     output_dir: str | None = None,
     optimizer: GradientDescent = Adam(rate_by_update(*SCREEN_LEARNING_RATE), clip_norm=10, epsilon=1e-4),
     schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=16, max_batches=3000),
+    refresh_every: int = 3000,
 ) -> DataFrame:
     """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them.
 
@@ -224,7 +234,7 @@ def q_learning_screen(
     """
     output = JobOutput(spark, output_dir, "q_learning_screen")
     agent = _preprocess(spark, data_dir, Screen(), output)
-    return _learn(stacked_transitions(agent, SCREEN_HISTORY), SCREEN_Q, optimizer, schedule, output)
+    return _learn(stacked_transitions(agent, SCREEN_HISTORY), SCREEN_Q, optimizer, schedule, refresh_every, output)
 
 
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,17 +250,22 @@ def _preprocess(
 ) -> DataFrame:
     """Delivers the ``agent_steps``, and the steps whose frame has the ``wrong_size``."""
     steps = _steps(spark, data_dir)
-    misfits = steps.where(F.length(kind.column) != kind.size).dropDuplicates(STEP)
-    output.set_aside("wrong_size", misfits.select(*STEP, "ts", kind.column, "action", "reward", "lives", "done"))
-    return output.save("agent_steps", agent_steps(steps, kind, skip))
+    measured = measure_frames(steps.select(*STEP, "ts", kind.column, "action", "reward", "lives", "done"), kind)
+    output.set_aside("wrong_size", measured.where(F.col(kind.column).isNotNull()).dropDuplicates(STEP))
+    return output.save("agent_steps", agent_steps(steps, kind, skip, measured))
 
 
 def _learn(
-    logged: DataFrame, model: QNetwork, optimizer: GradientDescent, schedule: Schedule, output: JobOutput
+    logged: DataFrame,
+    model: QNetwork,
+    optimizer: GradientDescent,
+    schedule: Schedule,
+    refresh_every: int,
+    output: JobOutput,
 ) -> DataFrame:
     """Delivers the errors around every frozen copy as ``training``, and both last networks as ``weights``."""
     playable = materialize(_playable(logged))
-    fitted = model.fit(playable, optimizer, schedule)
+    fitted = model.fit(playable, optimizer, schedule, refresh_every)
     output.report("training", history=fitted.history)
     networks = {"final": fitted.weights, "frozen": fitted.frozen}
     export_weights(output.spark, output.path("weights"), networks, fitted.updates)

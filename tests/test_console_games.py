@@ -5,11 +5,23 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lagline.models.optimizers import GradientDescent
+from lagline.models.training import Schedule
+from lagline.operators.frames import Memory, pool_in_place
 from lagline.plans import console_games
 from lagline.sources.checkpoints import CheckpointStore
 from tests.plain_games import FRAME_BYTES, agent_runs, as_bytes, stack, stacked_transitions
 from tests.plain_networks import dense, relu
-from tests.support import assert_same, defined_rows, newest_weights, rows_of, saved_weights, sequences, sql_rows
+from tests.support import (
+    assert_same,
+    defined_rows,
+    newest_weights,
+    physical_plan,
+    rows_of,
+    saved_weights,
+    sequences,
+    sql_rows,
+)
 
 
 @pytest.mark.parametrize("column, broadcast_blocks", [("ram", 0), ("screen", 10**6)])
@@ -115,3 +127,41 @@ def test_q_learning_fits_and_its_weights_reproduce_the_values(spark, learning_ta
     )
     history = json.loads((tmp_path / "training.json").read_text())["history"]
     assert len(history) > 1 and history[0]["error_after"] < history[0]["error_before"]
+
+
+def test_the_frozen_copy_is_refreshed_at_the_same_updates_whatever_the_table_size(spark):
+    def refreshes(count: int) -> list[int]:
+        frame = "unhex(repeat(md5(string(id)), 8))"
+        logged = spark.range(count).selectExpr("id", "0L run_id", "id step", "1 action", "1D reward", "false done")
+        logged = logged.selectExpr("*", f"{frame} AS observation", f"{frame} AS next_observation")
+        schedule = Schedule(cycles=2, batch_size=4, min_batches=16, shards=2)
+        fitted = console_games.MEMORY_Q.fit(logged, GradientDescent(1e-4), schedule, refresh_every=25)
+        return [entry["updates"] for entry in fitted.history]
+
+    assert refreshes(40) == [16, 25, 32]
+    assert refreshes(560) == [16, 25, 50, 70]
+
+
+@pytest.mark.parametrize("rows_per_batch", [5, 10_000])
+def test_only_frames_whose_partner_is_in_another_task_stay_raw(spark, rows_per_batch):
+    seen = spark.range(0, 120, 1, 3).selectExpr(
+        "id % 2 AS run_id",
+        "id div 2 AS seen_at",
+        "unhex(repeat(lpad(hex(id * 37 % 256), 2, '0'), 128)) AS seen",
+        "id div 2 = 7 AS ends_game",
+        "greatest(id div 2 - 1, 0) AS partner",
+        "id < 118 AS is_awaited",
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    try:
+        pooled = pool_in_place(seen, Memory())
+        found = rows_of(pooled)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Exchange" not in physical_plan(pooled)
+    assert sorted(row["seen_at"] for row in found if row["seen"]) == [19, 19, 20, 20, 39, 39, 40, 40]
+    assert {2 * row["seen_at"] + row["run_id"]: row["pooled"][0] for row in found if row["pooled"]} == {
+        at: max(at * 37 % 256, 0 if at // 2 in (0, 8) else (at - 2) * 37 % 256)
+        for at in range(120)
+        if at // 2 not in (20, 40)
+    }
