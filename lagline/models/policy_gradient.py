@@ -6,8 +6,10 @@ lost executor repeats one wave at most.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,11 @@ MODELS = BASELINE, DISCRETE, GAUSSIAN = "value_baseline", "policy_discrete", "po
 # One run's models by name.
 States = dict[str, ModelState]
 
-# Where a task finds the parts of a step in its matrix of examples and returns.
-_OBSERVATION, _ACTION, _ACTION_VECTOR = slice(OBSERVATION_SIZE), OBSERVATION_SIZE, slice(OBSERVATION_SIZE + 1, -2)
-_REWARD_TO_GO, _EPISODE_RETURN = -2, -1
-
-LOSS_COLUMNS = ["run_id", "batch", "rows_used", "loss_before", "loss_after"]
-_WAVE_SCHEMA = """run_id bigint, batch bigint, rows_used bigint, loss_before double, loss_after double,
-    model_name string, train_step bigint, tensor string, shape array<int>, weights array<double>"""
+SWITCHES = ("reward_to_go", "nn_baseline", "normalize_advantages")
+LOSS_COLUMNS = ["batch", "rows_used", "loss_before", "loss_after"]
+TRAINEE = ["run_id", "variant"]
+_WAVE_SCHEMA = """run_id bigint, variant int, batch bigint, rows_used bigint, loss_before double, loss_after double,
+    elapsed double, model_name string, train_step bigint, tensor string, shape array<int>, weights array<double>"""
 
 
 @dataclass(frozen=True)
@@ -56,60 +56,99 @@ class Method:
     nn_baseline: bool = True
     normalize_advantages: bool = True
 
+    @property
+    def name(self) -> str:
+        """What the method is called as an experiment, such as ``togo_baseline_normalized``."""
+        words = (("whole", "togo"), ("nobaseline", "baseline"), ("raw", "normalized"))
+        return "_".join(pair[getattr(self, switch)] for pair, switch in zip(words, SWITCHES))
+
+
+def layer_sizes(weights: Weights) -> list[int]:
+    """The sizes of a dense network, inputs first, as its weights show them."""
+    layers = sum(name.startswith("w") for name in weights)
+    return [len(weights["w1"]), *(weights[f"w{index}"].shape[1] for index in range(1, layers + 1))]
+
 
-def step_example() -> Column:
+def fresh_models(observations: int, actions: int, hidden: Sequence[int] = (32,), seed: int = 0) -> dict[str, Weights]:
+    """Untrained baseline and policy networks of any sizes, to start runs from in place of saved ones."""
+    outputs = {BASELINE: 1, DISCRETE: actions, GAUSSIAN: actions}
+    networks = {name: dense_network([observations, *hidden, outputs[name]], tanh) for name in MODELS}
+    models = {name: network.initial_weights(seed) for name, network in networks.items()}
+    models[GAUSSIAN]["scale"] = np.ones(1)
+    return {model: {name: tensor.astype(float) for name, tensor in models[model].items()} for model in MODELS}
+
+
+def step_example(vector_size: int) -> Column:
     """A step as one array: its observation, its discrete action or -1, and its continuous action or zeros.
 
     Null for a step whose ``kind`` is neither categorical nor Gaussian.
     """
     return F.expr(f"""CASE kind
-        WHEN 'categorical' THEN concat(observation, array(float(action)), array_repeat(0F, {ACTION_SIZE}))
+        WHEN 'categorical' THEN concat(observation, array(float(action)), array_repeat(0F, {vector_size}))
         WHEN 'gaussian' THEN concat(observation, array(-1F), action_vector) END""")
 
 
 def train_runs(
-    episodes: DataFrame, initial: Mapping[str, Weights], method: Method = Method(), wave_batches: int = 512
+    episodes: DataFrame, last_batch: int, initial: Mapping[str, Weights], methods: Sequence[Method], wave_batches: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Train every run's own copies of the ``initial`` models. Returns the losses per batch and the final tensors.
+    """Train every run's own copies of the ``initial`` models, once for each method, whose place is the ``variant``.
 
-    An episode has its ``batch``, the last batch ``elite_until`` that replays it (or null), and per step its
-    ``reward_to_go`` and its ``example`` from :func:`step_example`.
+    Returns the losses per batch, with the seconds ``elapsed`` since training began, and the final tensors. An
+    episode has its ``batch``, at most ``last_batch``; the last batch ``elite_until`` that replays it (or null); and per
+    step its ``reward_to_go`` and its ``example`` from :func:`step_example`.
     """
-    spark, schema = episodes.sparkSession, StructType.fromDDL(_WAVE_SCHEMA)
+    spark, schema, began = episodes.sparkSession, StructType.fromDDL(_WAVE_SCHEMA), time.time()
     arrow_schema = to_arrow_schema(schema)
 
     def train_wave(own: pa.Table, saved: pa.Table) -> pa.Table:
         if not len(own):
             return arrow_schema.empty_table()
-        run, states = {"run_id": own["run_id"][0].as_py()}, _restore(saved.to_pylist(), initial)
-        losses = list(_train_batches(own, states, method, wave_batches))
-        return pa.Table.from_pylist([run | row for row in [*losses, *_tensor_rows(states)]], arrow_schema)
+        (trainee,) = own.select(TRAINEE)[:1].to_pylist()
+        method = methods[trainee["variant"]]
+        used = {model: weights for model, weights in initial.items() if model != BASELINE or method.nn_baseline}
+        states = _restore(saved.to_pylist(), used)
+        losses = [row | {"elapsed": time.time() - began} for row in _train_batches(own, states, method, wave_batches)]
+        return pa.Table.from_pylist([trainee | row for row in [*losses, *_tensor_rows(states)]], arrow_schema)
 
-    def by_run(rows: DataFrame):
-        return rows.repartition(shuffle_partitions(spark), "run_id").groupBy("run_id")
+    def by_trainee(rows: DataFrame):
+        return rows.repartition(shuffle_partitions(spark), *TRAINEE).groupBy(*TRAINEE)
 
     spanned = f"sequence(batch div {wave_batches}, coalesce(elite_until, batch) div {wave_batches})"
-    waves = materialize(episodes.selectExpr("*", f"explode({spanned}) AS wave"), partition_by=["wave"])
+    waves = episodes.selectExpr("*", f"explode({spanned}) AS wave")
+    if last_batch >= wave_batches:
+        waves = materialize(waves, partition_by=["wave"])
     folder, result = scratch_folder(spark), local_table(spark, [], schema)
-    for wave in range((waves.agg(F.max("wave")).first()[0] or 0) + 1):
-        paired = by_run(waves.where(f"wave = {wave}")).cogroup(by_run(result.where("batch IS NULL")))
+    for wave in range(last_batch // wave_batches + 1):
+        own = waves.where(f"wave = {wave}").selectExpr("*", f"explode(sequence(0, {len(methods) - 1})) AS variant")
+        paired = by_trainee(own).cogroup(by_trainee(result.where("batch IS NULL")))
         result = save_table(paired.applyInArrow(train_wave, schema), f"{folder}/wave={wave}")
     results = spark.read.schema(f"{_WAVE_SCHEMA}, wave bigint").parquet(folder)
     newest = [F.max_by(name, "wave").alias(name) for name in ("train_step", "shape", "weights")]
-    tensors = results.where("NOT contains(tensor, '/')").groupBy("run_id", "model_name", "tensor").agg(*newest)
-    return results.where("batch IS NOT NULL").select(*LOSS_COLUMNS), tensors
+    tensors = results.where("NOT contains(tensor, '/')").groupBy(*TRAINEE, "model_name", "tensor").agg(*newest)
+    return results.where("batch IS NOT NULL").select(*TRAINEE, *LOSS_COLUMNS, "elapsed"), tensors
+
+
+class _Steps(NamedTuple):
+    """The columns of a matrix of examples and returns."""
+
+    observation: np.ndarray
+    action: np.ndarray
+    action_vector: np.ndarray
+    reward_to_go: np.ndarray
+    episode_return: np.ndarray
 
 
 def _train_batches(episodes: pa.Table, states: States, method: Method, wave_batches: int) -> Iterator[dict]:
     """Update ``states`` with each batch of one run's wave in turn, and yield its losses."""
-    episodes = episodes.sort_by("episode")
+    episodes, seen = episodes.sort_by("episode"), layer_sizes(states[DISCRETE].weights)[0]
     steps = _usable_steps(episodes)
     own, until = to_numpy(episodes["batch"]), to_numpy(episodes["elite_until"].fill_null(-1))
     for batch in range(episodes["wave"][0].as_py() * wave_batches, own.max() + 1):
         played, replayed = np.flatnonzero(own == batch), np.flatnonzero((own <= batch) & (batch <= until))
         rows = np.concatenate([steps[episode] for episode in (*played, *replayed)])
         if len(rows):
-            yield {"batch": batch, "rows_used": len(rows), **_update(rows, states, method)}
+            used = _Steps(rows[:, :seen], rows[:, seen].astype(int), rows[:, seen + 1 : -2], rows[:, -2], rows[:, -1])
+            yield {"batch": batch, "rows_used": len(rows), **_update(used, states, method)}
 
 
 def _usable_steps(episodes: pa.Table) -> list[np.ndarray]:
@@ -124,21 +163,24 @@ def _usable_steps(episodes: pa.Table) -> list[np.ndarray]:
     return np.split(steps, np.cumsum(usable)[starts[1:] - 1])
 
 
-def _update(rows: np.ndarray, states: States, method: Method) -> dict[str, float]:
+def _update(steps: _Steps, states: States, method: Method) -> dict[str, float]:
     """One step for the baseline and one for the policies, with advantages from the baseline before its step."""
-    optimizer, whole = Adam(method.learning_rate), rows[:, _EPISODE_RETURN]
-    advantage = q = rows[:, _REWARD_TO_GO] if method.reward_to_go else whole
+    optimizer = Adam(method.learning_rate)
+    advantage = q = steps.reward_to_go if method.reward_to_go else steps.episode_return
+    mean, deviation = _moments(q)
     if method.nn_baseline:
-        baseline, backward = BASELINE_NETWORK.forward(rows[:, _OBSERVATION], Pass(states[BASELINE].weights))
-        advantage = q - (baseline[:, 0] * q.std() + q.mean())
-        target = (whole - whole.mean()) / (whole.std() + TARGET_EPSILON) * (whole.min() < whole.max())
+        baseline, backward = _forward(states[BASELINE].weights, steps.observation)
+        advantage = q - (baseline[:, 0] * deviation + mean)
+        center, spread = _moments(steps.episode_return)
+        target = (steps.episode_return - center) / (spread + TARGET_EPSILON)
         optimizer.step(states[BASELINE], backward(mean_squares(baseline, target)[1]))
     if method.normalize_advantages:
-        advantage = (advantage - q.mean()) / (q.std() + ADVANTAGE_EPSILON)
+        advantage = (advantage - mean) / (deviation + ADVANTAGE_EPSILON)
 
-    losses, discrete = {"loss_before": 0.0, "loss_after": 0.0}, rows[:, _ACTION] >= 0
+    losses, discrete = {"loss_before": 0.0, "loss_after": 0.0}, steps.action >= 0
     for name, part, chosen in ((DISCRETE, _categorical_loss, discrete), (GAUSSIAN, _gaussian_loss, ~discrete)):
-        arguments = states[name].weights, rows[chosen], advantage[chosen, None] / len(rows)
+        own = _Steps(*(column[chosen] for column in steps))
+        arguments = states[name].weights, own, advantage[chosen, None] / len(q)
         before, gradients = part(*arguments)
         optimizer.step(states[name], gradients())
         losses["loss_before"] += before
@@ -146,18 +188,27 @@ def _update(rows: np.ndarray, states: States, method: Method) -> dict[str, float
     return losses
 
 
-def _categorical_loss(weights: Weights, rows: np.ndarray, share: np.ndarray) -> tuple[float, Callable]:
+def _moments(values: np.ndarray) -> tuple[float, float]:
+    """The mean and deviation, free of rounding where all values are equal."""
+    return (values.mean(), values.std()) if values.min() < values.max() else (values[0], 0.0)
+
+
+def _forward(weights: Weights, observations: np.ndarray) -> tuple[np.ndarray, Callable]:
+    return dense_network(layer_sizes(weights), tanh).forward(observations, Pass(weights))
+
+
+def _categorical_loss(weights: Weights, steps: _Steps, share: np.ndarray) -> tuple[float, Callable]:
     """The sum of ``share`` times the negative log-probability, and a function that gives its gradients."""
-    logits, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
-    log_probabilities, taken = log_softmax(logits), np.eye(ACTION_SIZE)[rows[:, _ACTION].astype(int)]
+    logits, backward = _forward(weights, steps.observation)
+    log_probabilities, taken = log_softmax(logits), np.eye(logits.shape[1])[steps.action]
     return -(share * taken * log_probabilities).sum(), lambda: backward(share * (np.exp(log_probabilities) - taken))
 
 
-def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray) -> tuple[float, Callable]:
+def _gaussian_loss(weights: Weights, steps: _Steps, share: np.ndarray) -> tuple[float, Callable]:
     """The same for continuous actions, whose ``scale`` learns too."""
-    means, backward = POLICY_NETWORK.forward(rows[:, _OBSERVATION], Pass(weights))
+    means, backward = _forward(weights, steps.observation)
     scale = weights["scale"]
-    z = (rows[:, _ACTION_VECTOR] - means) / scale
+    z = (steps.action_vector - means) / scale
 
     def gradients() -> Weights:
         return {**backward(-share * z / scale), "scale": (share * (1 - z * z)).sum() / scale}
@@ -167,7 +218,7 @@ def _gaussian_loss(weights: Weights, rows: np.ndarray, share: np.ndarray) -> tup
 
 def _restore(saved: list[dict], initial: Mapping[str, Weights]) -> States:
     """The initial models, overlaid with the weights and optimizer slots that the wave before saved."""
-    states = {model: ModelState({name: tensor.copy() for name, tensor in initial[model].items()}) for model in MODELS}
+    states = {model: ModelState({name: tensor.copy() for name, tensor in initial[model].items()}) for model in initial}
     for row in saved:
         state = states[row["model_name"]]
         state.updates = row["train_step"]

@@ -7,14 +7,11 @@ finished in parallel from the state they start in.
 
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.arrow import list_offsets
 from lagline.functions.batched import batch_function
 from lagline.operators.episodes import RUN
 from lagline.operators.framing import gather_blocks
@@ -25,7 +22,7 @@ BATCH_STEPS = 1000
 ELITE_EPISODES = 40
 
 
-def pack_batches(episodes: DataFrame, budget: int = BATCH_STEPS, section_episodes: int = 4096) -> DataFrame:
+def pack_batches(episodes: DataFrame, budget: int = BATCH_STEPS, section_episodes: int = 1024) -> DataFrame:
     """Add the ``batch`` of each episode: one closes as soon as its ``n_steps`` add up to more than ``budget``.
 
     A run's episodes must be numbered from 0 without gaps.
@@ -42,8 +39,7 @@ def pack_batches(episodes: DataFrame, budget: int = BATCH_STEPS, section_episode
     full = sections.where(f"size(n_steps) = {section_episodes}")
     effects = full.select("run_id", "block", effect("n_steps").alias("effect")).select("run_id", "block", "effect.*")
     entered = _with_entry_state(sections, effects, advance, "_fill bigint, _batch bigint")
-    assign = F.arrow_udf(lambda lengths, fill, batch: _assign(lengths, fill, batch, budget), "array<bigint>")
-    assigned = entered.withColumn("batch", assign("n_steps", "_fill", "_batch"))
+    assigned = entered.withColumn("batch", F.expr(_batch_numbers(budget)))
     return assigned.selectExpr("run_id", f"inline(arrays_zip({', '.join(carried)}, batch))")
 
 
@@ -110,11 +106,11 @@ def _effects(lengths: np.ndarray, budget: int) -> dict[str, np.ndarray]:
     return {"fills": (ends[-1] - opened_at)[None], "closed": closed[None]}
 
 
-def _assign(sections: pa.Array, fills: pa.Array, first_batches: pa.Array, budget: int) -> pa.Array:
-    offsets, lengths, batches = list_offsets(sections), sections.flatten().to_numpy().tolist(), []
-    entries = zip(fills.fill_null(0).to_pylist(), first_batches.fill_null(0).to_pylist())
-    for (start, end), (fill, batch) in zip(pairwise(offsets), entries):
-        for length in lengths[start:end]:
-            batches.append(batch)
-            fill, batch = (0, batch + 1) if fill + length > budget else (fill + length, batch)
-    return pa.ListArray.from_arrays(offsets, pa.array(batches, pa.int64()))
+def _batch_numbers(budget: int) -> str:
+    """SQL for the batch of each episode of a section, from the state that the section is entered in."""
+    closes = f"open.fill + length > {budget}"
+    return f"""aggregate(
+        n_steps,
+        struct(coalesce(_fill, 0L) AS fill, coalesce(_batch, 0L) AS batch, cast(array() AS array<bigint>) AS numbers),
+        (open, length) -> struct(if({closes}, 0L, open.fill + length) AS fill, open.batch + int({closes}) AS batch,
+                                 concat(open.numbers, array(open.batch)) AS numbers)).numbers"""

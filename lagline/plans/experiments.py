@@ -58,8 +58,14 @@ def compare_experiments(
     legends: Sequence[str] | None = None,
     metrics: Sequence[str] = ("AverageReturn",),
 ) -> DataFrame:
-    """Curves of the ``metrics``, named as in the log headers, from the run folders under ``roots``."""
-    return metric_curves(_read_roots(spark, roots, legends), metrics)
+    """Compare folders of experiments: per ``legend``, metric and iteration, the mean over runs with a 68% band.
+
+    Logs are found at any depth under ``roots``, and ``metrics`` are named as in their headers. ``legends`` must give
+    each root a title; without them, each run is labelled by its ``exp_name``.
+    """
+    return metric_curves(_read_roots(spark, roots, legends), metrics).selectExpr(
+        "condition_name AS legend", "metric", "iteration", "runs", "mean AS mean_value", "band_low", "band_high"
+    )
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 An episode ends at a done step or at the cap. A batch takes a run's ended episodes until it exceeds its budget.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,14 @@ from lagline.models.policy_gradient import (
     BASELINE_NETWORK,
     DISCRETE,
     GAUSSIAN,
+    LOSS_COLUMNS,
     MODELS,
     OBSERVATION_SIZE,
     POLICY_NETWORK,
+    SWITCHES,
+    TRAINEE,
     Method,
+    layer_sizes,
     step_example,
     train_runs,
 )
@@ -40,10 +45,11 @@ from lagline.operators.returns import (
     rewards_to_go,
     standardize_in_batch,
 )
+from lagline.session import run_together
 from lagline.sources.checkpoints import latest_weights
-from lagline.sources.run_folders import SETTINGS_FILE, parse_settings, write_run_logs
+from lagline.sources.run_folders import SETTINGS_FILE, WEIGHTS_FILE, parse_settings, write_run_logs
 from lagline.sources.tables import read_table
-from lagline.workspace import JobOutput, materialize
+from lagline.workspace import JobOutput, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -251,26 +257,87 @@ def policy_gradient_train(
     keep: int = ELITE_EPISODES,
     method: Method = Method(),
     wave_batches: int = 512,
+    initial: Mapping[str, Weights] | None = None,
 ) -> DataFrame:
     """Train each run's own policy and baseline through its batches, replaying its elite episodes with each.
 
     Returns the policy loss around every update. Delivers the ``runs`` folders and the runs' final ``weights``.
+    Training starts from the saved models, or from ``initial`` ones of any sizes, such as those of ``fresh_models``.
     """
     output = JobOutput(spark, output_dir, "policy_gradient_train")
-    log = PolicyLog(spark, data_dir, cap, budget)
-    labelled = log.labelled_steps.withColumn("kind", _action_kind()).withColumn("example", step_example())
-    episodes, batches = log.batched_episodes(labelled, ["example"])
-    reigns = rank_elites(batches, keep).groupBy(*EPISODE).agg(F.max("batch").alias("elite_until"))
-    training = episodes.select(*EPISODE, "batch", "n_steps", "example", "reward_to_go").join(reigns, EPISODE, "left")
-    initial = dict(zip(MODELS, latest_weights(spark, data_dir, *MODELS)))
-    losses, tensors = train_runs(training, initial, method, wave_batches)
+    losses = _train(PolicyLog(spark, data_dir, cap, budget), [method], initial, keep, wave_batches, "run_id", output)
+    return losses.select("run_id", *LOSS_COLUMNS)
+
+
+def policy_gradient_variants(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reward_to_go: bool | None = None,
+    nn_baseline: bool | None = None,
+    normalize_advantages: bool | None = None,
+    initial: Mapping[str, Weights] | None = None,
+    wave_batches: int = 512,
+) -> DataFrame:
+    """Train every run with and without reward-to-go, a value baseline and normalised advantages, to compare them.
+
+    A switch that is given is held fixed, and the others take both values. Each combination is otherwise trained as in
+    :func:`policy_gradient_train`, and logged as an experiment: ``runs/<exp_name>/<run_id>`` gets the settings, the log
+    and the newest weights, ready for ``compare_experiments``. Returns the policy loss around every update.
+    """
+    output = JobOutput(spark, output_dir, "policy_gradient_variants")
+    given = (reward_to_go, nn_baseline, normalize_advantages)
+    values = [(True, False) if value is None else (value,) for value in given]
+    methods = [Method(**dict(zip(SWITCHES, chosen))) for chosen in product(*values)]
+    folder = "exp_name || '/' || run_id"
+    losses = _train(PolicyLog(spark, data_dir), methods, initial, ELITE_EPISODES, wave_batches, folder, output)
+    return losses.select("run_id", *SWITCHES, *LOSS_COLUMNS)
+
+
+def _train(
+    log: PolicyLog,
+    methods: Sequence[Method],
+    initial: Mapping[str, Weights] | None,
+    keep: int,
+    wave_batches: int,
+    folder: str,
+    output: JobOutput,
+) -> DataFrame:
+    """Train under every method, deliver ``losses``, ``weights`` and ``runs``, and return the first.
 
-    output.save("weights", tensors)
-    logged_loss = losses.selectExpr("run_id", "batch AS iteration", "loss_after AS loss")
-    used = {name: F.lit(value) for name, value in {**vars(method), "store_rewards": keep > 0}.items()}
-    settings = log.with_discount(log.run_settings()).withColumns(used)
-    _write_runs(batch_progress(batches).join(logged_loss, ["run_id", "iteration"], "left"), settings, output)
-    return losses
+    ``folder`` is SQL for the place of a run's folder.
+    """
+    initial = initial or dict(zip(MODELS, latest_weights(log.spark, log.data_dir, *MODELS)))
+    (seen, *hidden, choices), vector_size = layer_sizes(initial[DISCRETE]), layer_sizes(initial[GAUSSIAN])[-1]
+    fixed = {"store_rewards": keep > 0, "n_layers": len(hidden), "size": max(hidden, default=0)}
+    used = [vars(method) | fixed | {"exp_name": method.name, "variant": at} for at, method in enumerate(methods)]
+    variants = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in own.items()]) for own in used])
+
+    def described(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: variants[F.col("variant")][name] for name in ("exp_name", *SWITCHES)})
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.expr(folder))
+
+    with scratch_scope(log.spark):
+        labelled = log.labelled_steps.withColumn("kind", _action_kind(seen, choices, vector_size))
+        episodes, batches = log.batched_episodes(labelled.withColumn("example", step_example(vector_size)), ["example"])
+        reigns = rank_elites(batches, keep).groupBy(*EPISODE).agg(F.max("batch").alias("elite_until"))
+        training = episodes.select(*EPISODE, "batch", "n_steps", "example", "reward_to_go")
+        training = training.join(reigns, EPISODE, "left")
+        last_batch = batches.agg(F.max("batch")).first()[0] or 0
+        losses, tensors = map(described, train_runs(training, last_batch, initial, methods, wave_batches))
+
+        def write_runs() -> None:
+            progress = batch_progress(batches).select("*", F.inline(variants))
+            timed = losses.selectExpr(*TRAINEE, "batch AS iteration", "loss_after AS loss", "elapsed")
+            settings = log.with_discount(log.run_settings()).select("*", F.inline(variants)).drop("variant")
+            named = "map_from_entries(sort_array(collect_list((model_name || '/' || tensor, (shape, weights)))))"
+            weights = filed(tensors).groupBy("run_id").agg(F.expr(f"{named} AS tensors"))
+            _write_runs(filed(progress.join(timed, [*TRAINEE, "iteration"], "left")), filed(settings), output, weights)
+
+        deliveries = [partial(output.save, "losses", losses), partial(output.save, "weights", tensors), write_runs]
+        return run_together(log.spark, deliveries)[0]
 
 
 def _back_to_steps(episodes: DataFrame, repeated: str, arrays: Sequence[str]) -> DataFrame:
@@ -279,11 +346,11 @@ def _back_to_steps(episodes: DataFrame, repeated: str, arrays: Sequence[str]) ->
     return episodes.selectExpr("run_id", repeated, "reward_to_go[0] AS episode_return", steps)
 
 
-def _action_kind() -> Column:
-    """Which policy can score the step, or null if neither."""
-    is_discrete = F.col("action").between(0, ACTION_SIZE - 1)
-    kind = F.when(is_discrete, "categorical").when(is_finite_vector("action_vector", ACTION_SIZE), "gaussian")
-    return F.when(has_observation(), kind)
+def _action_kind(seen: int = OBSERVATION_SIZE, choices: int = ACTION_SIZE, vector_size: int = ACTION_SIZE) -> Column:
+    """Which policy of these sizes can score the step, or null if neither."""
+    is_discrete = F.col("action").between(0, choices - 1)
+    kind = F.when(is_discrete, "categorical").when(is_finite_vector("action_vector", vector_size), "gaussian")
+    return F.when(is_finite_vector("observation", seen), kind)
 
 
 def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> DataFrame:
@@ -299,7 +366,8 @@ def _score_actions(steps: DataFrame, discrete: Weights, gaussian: Weights) -> Da
     return steps.withColumn("kind", _action_kind()).withColumns(outputs).withColumn("neg_log_prob", neg_log_prob)
 
 
-def _write_runs(progress: DataFrame, settings: DataFrame, output: JobOutput) -> None:
+def _write_runs(progress: DataFrame, settings: DataFrame, output: JobOutput, weights: DataFrame | None = None) -> None:
     """A run without a single ended episode still gets its folder, with a log of only the header."""
     settings = materialize(settings)
-    write_run_logs(format_log(union_all([progress, settings.select("run_id")])), output.path("runs"), settings)
+    documents = {SETTINGS_FILE: settings} | ({} if weights is None else {WEIGHTS_FILE: weights})
+    write_run_logs(format_log(union_all([progress, settings.select("run_id")])), output.path("runs"), documents)

@@ -14,32 +14,39 @@ from lagline.arrow import iterate_rows
 from lagline.workspace import Storage
 
 
-def write_named_files(pieces: DataFrame, folder: str) -> int:
+def write_named_files(pieces: DataFrame, folder: str, whole_folders: bool = False) -> int:
     """Write one file per relative ``path``, of its ``content`` values in ``piece`` order. Returns their number.
 
     Executors stream each file to a hidden name and then move it into place, so a reader never sees part of
-    one, and a repeated task or a rerun simply replaces it.
+    one, and a repeated task or a rerun simply replaces it. With ``whole_folders``, the same goes for each folder
+    that holds files: one task writes it and moves it into place as a unit. An earlier folder of that name is not
+    deleted, but kept under ``_superseded``, where Spark's readers do not look.
     """
     root = Storage(pieces.sparkSession, folder).make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = open_folder(root)
         written = 0
-        for path, rows in groupby(iterate_rows(batches), lambda row: row["path"]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path} leads out of {root}")
-            parent = posixpath.dirname(f"{base}/{path}")
-            files.create_dir(parent)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished, buffer_size=2**20) as stream:
-                for row in rows:
-                    stream.write(row["content"])
-            files.move(unfinished, f"{base}/{path}")
-            written += 1
+        for unit, rows in groupby(iterate_rows(batches), lambda row: row["unit"]):
+            final, attempt = f"{base}/{unit}", uuid.uuid4().hex
+            unfinished = f"{posixpath.dirname(final)}/.{attempt}"
+            for path, parts in groupby(rows, lambda row: row["path"]):
+                if ".." in path.split("/"):
+                    raise ValueError(f"{path} leads out of {root}")
+                files.create_dir(posixpath.dirname(target := unfinished + path.removeprefix(unit)))
+                with files.open_output_stream(target, compression=None, buffer_size=2**20) as stream:
+                    for part in parts:
+                        stream.write(part["content"])
+                written += 1
+            if whole_folders and files.get_file_info(final).type == fs.FileType.Directory:
+                files.create_dir(f"{base}/_superseded/{unit}")
+                _move(files, final, f"{base}/_superseded/{unit}/{attempt}")
+            _move(files, unfinished, final)
         yield pa.record_batch({"files": [written]})
 
-    in_order = pieces.repartition("path").sortWithinPartitions("path", "piece")
-    counts = in_order.select("path", F.col("content").cast("binary")).mapInArrow(write, "files bigint")
+    units = pieces.withColumn("unit", F.regexp_replace("path", "/[^/]*$", "") if whole_folders else F.col("path"))
+    in_order = units.repartition("unit").sortWithinPartitions("unit", "path", "piece")
+    counts = in_order.select("unit", "path", F.col("content").cast("binary")).mapInArrow(write, "files bigint")
     return sum(row["files"] for row in counts.collect())
 
 
@@ -49,3 +56,13 @@ def open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def _move(files: fs.FileSystem, source: str, target: str) -> None:
+    """Object stores cannot rename a folder, so there its files move one by one."""
+    if files.type_name in ("local", "hdfs") or files.get_file_info(source).is_file:
+        files.move(source, target)
+        return
+    for found in files.get_file_info(fs.FileSelector(source, recursive=True)):
+        if found.is_file:
+            files.move(found.path, target + found.path.removeprefix(source))

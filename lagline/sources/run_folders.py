@@ -3,26 +3,26 @@
 In memory they are a table of ``run_id``, ``file_name``, ``experiment`` and ``content``.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from lagline.operators.relational import join_back, union_all
 from lagline.sources.named_files import write_named_files
 
-LOG_FILE, SETTINGS_FILE, CALLS_FILE = "log.txt", "params.json", "calls.tsv"
+LOG_FILE, SETTINGS_FILE, CALLS_FILE, WEIGHTS_FILE = "log.txt", "params.json", "calls.tsv", "weights.json"
 
 # The settings of a policy-gradient run, with their types.
 SETTINGS = {
-    **dict.fromkeys(["exp_name", "env_name", "logdir"], pa.string()),
-    **dict.fromkeys(["n_iter", "min_timesteps_per_batch", "seed", "n_layers", "size"], pa.int64()),
-    **dict.fromkeys(["gamma", "learning_rate", "max_path_length"], pa.float64()),
-    **dict.fromkeys(["reward_to_go", "animate", "normalize_advantages", "nn_baseline", "store_rewards"], pa.bool_()),
+    **dict.fromkeys(["exp_name", "env_name", "logdir"], "string"),
+    **dict.fromkeys(["n_iter", "min_timesteps_per_batch", "seed", "n_layers", "size"], "bigint"),
+    **dict.fromkeys(["gamma", "learning_rate", "max_path_length"], "double"),
+    **dict.fromkeys(["reward_to_go", "animate", "normalize_advantages", "nn_baseline", "store_rewards"], "boolean"),
 }
+# For each type of setting, the kinds of JSON value that it takes, as ``schema_of_variant`` names them.
+_JSON_KINDS = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN"}
+_END_MARK = "end_of_settings_7f3c9a"
 
 
 def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequence[str] | None = None) -> DataFrame:
@@ -49,28 +49,35 @@ def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequenc
     )
 
 
-def write_run_folders(files: DataFrame, root: str) -> int:
-    """Lay a table of files out under ``root``. Experiment names are percent-encoded, so any text will do.
+def folder_name(text: str) -> str:
+    """SQL that makes a folder's name of any text, by percent-encoding it.
 
-    Spark lists neither empty files nor folders that start with a dot or an underscore, so a file without
-    content gets a blank line and those first characters are encoded too. An empty name becomes a lone ``%``.
-    All files of a run go beside its log.
+    Spark does not list folders that start with a dot or an underscore, so those first characters are encoded too.
+    An empty name becomes a lone ``%``.
+    """
+    encoded = f"replace(replace(coalesce(url_encode(nullif({text}, '')), '%'), '+', '%20'), '*', '%2A')"
+    return f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
+
+
+def write_run_folders(files: DataFrame, root: str, levels: Sequence[str] = ("experiment",)) -> int:
+    """Lay a table of files out under ``root``: a folder for each of ``levels`` (SQL on ``experiment``), then runs.
+
+    Spark does not list empty files, so a file without content gets a blank line. All files of a run go beside its log.
     """
     home = F.min_by("experiment", F.struct(F.col("file_name") != LOG_FILE, "file_name")).alias("experiment")
-    encoded = "replace(replace(coalesce(url_encode(nullif(experiment, '')), '%'), '+', '%20'), '*', '%2A')"
-    visible = f"regexp_replace(regexp_replace({encoded}, '^[.]', '%2E'), '^_', '%5F')"
     pieces = join_back(files.drop("experiment"), files.groupBy("run_id").agg(home), ["run_id"]).selectExpr(
-        f"concat_ws('/', {visible}, run_id, file_name) AS path",
+        f"concat_ws('/', {', '.join(map(folder_name, levels))}, run_id, file_name) AS path",
         "0 AS piece",
         r"coalesce(nullif(content, ''), '\n') AS content",
     )
     return write_named_files(pieces, root)
 
 
-def write_run_logs(lines: DataFrame, root: str, settings: DataFrame | None = None) -> int:
-    """Write ``<run_id>/log.txt`` from rows of ``iteration``, ``header`` and ``log_line``.
+def write_run_logs(lines: DataFrame, root: str, documents: Mapping[str, DataFrame] | None = None) -> int:
+    """Write a folder per ``run_id``, with ``log.txt`` from rows of ``iteration``, ``header`` and ``log_line``.
 
-    ``settings`` has one row per run, whose other columns become its key-sorted ``params.json``.
+    ``run_id`` may be any relative path. ``documents`` names further files, each with a table of one row per run whose
+    other columns become a key-sorted JSON object. A run's folder is replaced as a whole.
     """
 
     def piece(rows: DataFrame, file_name: str, place: str, text: str) -> DataFrame:
@@ -78,45 +85,26 @@ def write_run_logs(lines: DataFrame, root: str, settings: DataFrame | None = Non
 
     headers = lines.select("run_id", "header").distinct()
     pieces = [piece(headers, LOG_FILE, "-1L", "header"), piece(lines.dropna(), LOG_FILE, "iteration", "log_line")]
-    if settings is not None:
-        fields = ", ".join(sorted(settings.drop("run_id").columns))
-        pieces.append(piece(settings, SETTINGS_FILE, "0L", f"to_json(struct({fields}), map('pretty', 'true'))"))
-    return write_named_files(union_all(pieces), root)
+    for file_name, rows in (documents or {}).items():
+        fields = ", ".join(sorted(rows.drop("run_id").columns))
+        pieces.append(piece(rows, file_name, "0L", f"to_json(struct({fields}), map('pretty', 'true'))"))
+    return write_named_files(union_all(pieces), root, whole_folders=True)
 
 
 def parse_settings(content: str, wanted: Sequence[str] = tuple(SETTINGS)) -> Column:
     """A struct of ``valid``, whether the text is one JSON object, and each wanted setting that has its type.
 
-    ``from_json`` will not do: it accepts trailing text and reads numbers, arrays and objects as strings.
+    ``from_json`` ignores trailing text, so the object is parsed as the first of two in an array whose second is a
+    known mark. Settings are read as variants, which keep their kind. Of a repeated key, the last value counts.
     """
-    kinds = {name: SETTINGS[name] for name in wanted}
-    result = pa.struct({"valid": pa.bool_(), **kinds})
-
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([_typed_settings(text, kinds) for text in texts.to_pylist()], result)
-
-    return F.arrow_udf(parse, from_arrow_type(result))(content)
-
-
-def _typed_settings(text: str | None, kinds: Mapping[str, pa.DataType]) -> dict:
-    try:
-        found = json.loads(text or "", parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        found = None
-    if not isinstance(found, dict):
-        return {"valid": False}
-    return {"valid": True, **{name: _of_type(found.get(name), kind) for name, kind in kinds.items()}}
-
-
-def _of_type(value, kind: pa.DataType):
-    if isinstance(value, bool):
-        return value if kind == pa.bool_() else None
-    if isinstance(value, str) and kind == pa.string():
-        return value.encode(errors="replace").decode()
-    if isinstance(value, int) and kind == pa.int64():
-        return value if -(2**63) <= value < 2**63 else None
-    return float(str(value)) if isinstance(value, int | float) and kind == pa.float64() else None
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+    fields = ", ".join(f"{name}: variant" for name in (*wanted, _END_MARK))
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    parsed = f"""from_json('[' || {content} || ',{{"{_END_MARK}":0}}]', 'array<struct<{fields}>>', {strictly})"""
+    is_valid = f"array_size(pair) = 2 AND get(pair, 1).{_END_MARK} IS NOT NULL"
+    typed = [
+        f"if(schema_of_variant(it.{name}) RLIKE '^({_JSON_KINDS[SETTINGS[name]]})', it.{name}::{SETTINGS[name]}, NULL)"
+        f" AS {name}"
+        for name in wanted
+    ]
+    found = f"transform(array({parsed}), pair -> if({is_valid}, pair[0], NULL))"
+    return F.expr(f"transform({found}, it -> struct(it IS NOT NULL AS valid, {', '.join(typed)}))[0]")

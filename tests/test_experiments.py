@@ -90,7 +90,7 @@ def test_folders_are_compared_under_their_legend_titles(spark, tmp_path):
         (tmp_path / root / str(seed) / "log.txt").write_text(f"Iteration\tLoss\tEpLenMean\n0\t[{value}]\t7\n")
     roots = [f"{tmp_path}/old", f"{tmp_path}/new"]
     curves = experiments.compare_experiments(spark, roots, ["Before", "After"], ["Loss", "EpLenMean"])
-    assert sorted(map(tuple, curves.select("condition_name", "metric", "runs", "mean").collect())) == [
+    assert sorted(map(tuple, curves.select("legend", "metric", "runs", "mean_value").collect())) == [
         ("After", "EpLenMean", 1, 7),
         ("After", "Loss", 1, 50),
         ("Before", "EpLenMean", 2, 7),
