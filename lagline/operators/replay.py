@@ -1,5 +1,7 @@
 """Transitions and bounded replay stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,15 @@ from lagline.operators.ordering import Shift, number_rows
 REPLAY_CAPACITY = 50_000
 
 
-def pair_with_next(steps: DataFrame, observation: str) -> DataFrame:
-    """Number the steps, and give each the ``next_step`` and ``next_observation`` of its run, if any."""
-    following = {"next_step": Shift("step", 1), "next_observation": Shift("observation", 1)}
+def pair_with_next(steps: DataFrame, observation: str, also: Sequence[str] = ()) -> DataFrame:
+    """Number the steps, and give each its run's ``next_step``, ``next_observation`` and next of ``also``, if any."""
+    following = {f"next_{name}": Shift(name, 1) for name in ("step", "observation", *also)}
     return number_rows(steps.withColumnRenamed(observation, "observation"), STEPS, following)
 
 
-def transitions(steps: DataFrame, observation: str) -> DataFrame:
+def transitions(steps: DataFrame, observation: str, also: Sequence[str] = ()) -> DataFrame:
     """Every step but a run's newest, with the next one's observation, even where that opens a new game."""
-    return pair_with_next(steps, observation).where("next_step IS NOT NULL").drop("position", "length")
+    return pair_with_next(steps, observation, also).where("next_step IS NOT NULL").drop("position", "length")
 
 
 def retain_newest(numbered: DataFrame, capacity: int = REPLAY_CAPACITY) -> DataFrame:

@@ -84,7 +84,7 @@ def stream_item_means(sales: DataFrame, folder: str, season: Season = Season())
     """The number, mean and last date of each store's and item's season sales."""
     figures = ["count(*) AS n_rows", "avg(unit_sales) AS av_sales", "max(sale_date) AS last_date"]
     means = season.sales(sales).groupBy(*PAIR).agg(*map(F.expr, figures))
-    table = _table(sales, folder, ITEM_MEANS, PAIR)
+    table = _table(sales, folder, ITEM_MEANS, PAIR, grows=False)
 
     def update(changed: DataFrame, batch: int) -> None:
         if table.has(batch):
@@ -118,7 +118,7 @@ def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> Li
 
 def unusable_observations(spark: SparkSession, folder: str) -> KeyedTable:
     """The steps that :func:`stream_policy_scoring` has set aside in ``folder``."""
-    return KeyedTable(spark, f"{folder}/unusable", UNUSABLE_OBSERVATIONS, STEP)
+    return KeyedTable(spark, f"{folder}/unusable", UNUSABLE_OBSERVATIONS, STEP, grows=True)
 
 
 def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> LiveTable:
@@ -127,8 +127,10 @@ def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> L
     table, arrivals = _table(feed, folder, LAG_FEATURES, ["reading_id"]), _arrivals(feed, folder, READINGS, lags)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        tails = arrivals.tails(arrivals.append(batch, arrived))
-        table.merge(batch, lag_features(tails, READINGS, "energy", names).withColumn("lags", F.array(*names)))
+        tails = _marked_tails(arrivals, batch, arrived, ["reading_id"]).withColumn("seen", F.struct("energy", "is_new"))
+        lagged = lag_features(tails, READINGS, "seen", names).withColumn("earlier", F.array(*names))
+        changed = lagged.where("is_new OR array_contains(earlier.is_new, true)")
+        table.merge(batch, changed.withColumn("lags", F.col("earlier.energy")))
 
     return LiveTable(feed, folder, table, update)
 
@@ -139,7 +141,8 @@ def stream_transitions(steps: DataFrame, folder: str) -> LiveTable:
     table, arrivals = _table(feed, folder, TRANSITIONS, STEP), _arrivals(feed, folder, STEPS, behind=1)
 
     def update(arrived: DataFrame, batch: int) -> None:
-        table.merge(batch, transitions(arrivals.tails(arrivals.append(batch, arrived)), "ram"))
+        paired = transitions(_marked_tails(arrivals, batch, arrived, STEP), "ram", also=["is_new"])
+        table.merge(batch, paired.where("is_new OR next_is_new"))
 
     return LiveTable(feed, folder, table, update)
 
@@ -151,15 +154,15 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
     """
     feed = steps.select(*STEP, "reward", "done")
     table, arrivals = _table(feed, folder, EPISODES, EPISODE), _arrivals(feed, folder, STEPS)
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals, ["episodes bigint"])
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", ["episodes bigint"])
 
     def update(arrived: DataFrame, batch: int) -> None:
-        arrivals.append(batch, arrived)
-        resume = bookmarks.resume(batch)
-        ended = summarize_episodes(label_episodes(arrivals.tails(resume), cap)).where("ending IS NOT NULL")
+        touched = arrivals.append(batch, arrived)
+        resume = bookmarks.resume(batch, touched)
+        ended = summarize_episodes(label_episodes(arrivals.tails(batch, resume), cap)).where("ending IS NOT NULL")
         table.merge(batch, ended.join(resume, RUN).withColumn("episode", F.expr("episode + coalesce(episodes, 0)")))
         stored = table.upserted_by(batch)
-        bookmarks.add(batch, stored.selectExpr("run_id", "last_step + 1 AS step", "episode + 1 AS episodes"))
+        bookmarks.add(batch, touched, stored.selectExpr("run_id", "last_step + 1 AS step", "episode + 1 AS episodes"))
 
     return LiveTable(feed, folder, table, update)
 
@@ -167,9 +170,9 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
 def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GAMES) -> LiveTable:
     """One progress row per run: its games, its recent mean return and its best mean so far."""
     feed = steps.select(*STEP, "reward", "done")
-    table, arrivals = _table(feed, folder, PROGRESS, RUN), _arrivals(feed, folder, STEPS)
+    table, arrivals = _table(feed, folder, PROGRESS, RUN, grows=False), _arrivals(feed, folder, STEPS)
     state = ["games bigint", "recent_returns array<double>", "mean_return double", "record double"]
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals, state)
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", state)
     progress = [
         "max(last_step) AS last_step",
         "coalesce(max(games), 0) AS games",
@@ -178,10 +181,10 @@ def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GA
     ]
 
     def update(arrived: DataFrame, batch: int) -> None:
-        arrivals.append(batch, arrived)
-        resume = bookmarks.resume(batch)
-        tails = arrivals.tails(resume)
-        marks = bookmarks.add(batch, _states_after_games(finished_games(tails), resume, window))
+        touched = arrivals.append(batch, arrived)
+        resume = bookmarks.resume(batch, touched)
+        tails = arrivals.tails(batch, resume)
+        marks = bookmarks.add(batch, touched, _states_after_games(finished_games(tails), resume, window))
         facts = union_all([resume, marks, tails.selectExpr("run_id", "step AS last_step")])
         table.merge(batch, facts.groupBy(*RUN).agg(*map(F.expr, progress)))
 
@@ -195,14 +198,14 @@ def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREE
     """
     feed = steps.where(has_bytes("screen", Screen().size)).select(*STEP, "screen", "action", "reward", "lives", "done")
     table, arrivals = _table(feed, folder, STACKED_TRANSITIONS, STEP), _arrivals(feed, folder, STEPS)
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", arrivals)
+    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks")
 
     def update(arrived: DataFrame, batch: int) -> None:
-        arrivals.append(batch, arrived)
-        tails = arrivals.tails(bookmarks.resume(batch))
+        touched = arrivals.append(batch, arrived)
+        tails = arrivals.tails(batch, bookmarks.resume(batch, touched))
         agent = materialize(agent_steps(tails, Screen()))
         table.merge(batch, stacked_transitions(agent, depth), deletes=tails)
-        bookmarks.add(batch, agent.where("opens_game"))
+        bookmarks.add(batch, touched, agent.where("opens_game"))
 
     return LiveTable(feed, folder, table, update)
 
@@ -210,7 +213,7 @@ def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREE
 def stream_replay_store(steps: DataFrame, folder: str, capacity: int = REPLAY_CAPACITY) -> LiveTable:
     """Each run's ``capacity`` console-memory steps of greatest step. A late old step never displaces a newer one."""
     feed = memory_steps(steps)
-    table = _table(feed, folder, REPLAY_STORE, STEP)
+    table = _table(feed, folder, REPLAY_STORE, STEP, grows=False)
 
     def update(arrived: DataFrame, batch: int) -> None:
         stored = table.read(batch, among=arrived.select(*RUN).distinct()).selectExpr(*STEP, "true AS is_stored")
@@ -223,8 +226,16 @@ def stream_replay_store(steps: DataFrame, folder: str, capacity: int = REPLAY_CA
     return LiveTable(feed, folder, table, update)
 
 
-def _table(feed: DataFrame, folder: str, schema: str, key: Sequence[str]) -> KeyedTable:
-    return KeyedTable(feed.sparkSession, f"{folder}/table", schema, key)
+def _table(feed: DataFrame, folder: str, schema: str, key: Sequence[str], grows: bool = True) -> KeyedTable:
+    return KeyedTable(feed.sparkSession, f"{folder}/table", schema, key, grows=grows)
+
+
+def _marked_tails(arrivals: ArrivalLog, batch: int, arrived: DataFrame, key: list[str]) -> DataFrame:
+    """Log a batch, and give the tails that it touches, in which its own rows are marked ``is_new``."""
+    tails = arrivals.tails(batch, arrivals.append(batch, arrived))
+    if not batch:
+        return tails.withColumn("is_new", F.lit(True))
+    return tails.join(arrivals.arrived(batch).selectExpr(*key, "true AS is_new").distinct(), key, "left")
 
 
 def _arrivals(feed: DataFrame, folder: str, ordering: Ordering, behind: int = 0) -> ArrivalLog:

@@ -1,13 +1,16 @@
 """The Parquet tables that streaming jobs write from ``foreachBatch``.
 
-Each micro-batch adds one numbered folder and then a marker file, and never touches earlier ones. A batch
-replayed after a failure finds its own work done or redoes it, so every row takes effect exactly once.
+Each micro-batch adds one numbered folder and then a marker file, and never changes earlier ones. A batch
+replayed after a failure finds its own work done or redoes it, so every row takes effect exactly once. What a
+trigger lists and reads depends on how late its rows are, not on how many triggers came before it.
+
+Replaced versions are removed by the run that wrote them. The few that a stopped run leaves are never read again.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +20,8 @@ from lagline.operators.relational import union_all
 from lagline.workspace import Storage, materialize
 
 MARKER = "_COMMITTED"
-# Up to this many batches, reading them all is quicker than asking the index.
-FEW_BATCHES = 3
+# The arrival index merges the entries of batches that are about this many times older than they are apart.
+_INDEX_DETAIL = 4
 
 
 class _Batches:
@@ -27,6 +30,7 @@ class _Batches:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark, self._folder, self._storage = spark, folder, Storage(spark, folder)
         self._schema = StructType(list(schema)).add("batch", "long")
+        self._removers: dict[int, Callable[[], None]] = {}
 
     def committed(self, before: float = math.inf) -> list[int]:
         markers = self._storage.glob(f"{self._folder}/batch=*/{MARKER}")
@@ -38,9 +42,15 @@ class _Batches:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         if not self.has(batch):
+            self._removers[batch] = self._storage.claim(f"{self._folder}/batch={batch}")
             rows.write.mode("overwrite").parquet(f"{self._folder}/batch={batch}")
             self._storage.write_text(f"{self._folder}/batch={batch}/{MARKER}", "")
 
+    def expire(self, before: int, keep: Sequence[int] = ()) -> None:
+        """Remove the folders that this object made for earlier batches, but for those to ``keep``."""
+        for batch in [batch for batch in self._removers if batch < before and batch not in keep]:
+            self._removers.pop(batch)()
+
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:
             return local_table(self._spark, [], self._schema)
@@ -48,15 +58,42 @@ class _Batches:
         return reader.parquet(*[f"{self._folder}/batch={batch}" for batch in batches])
 
 
+class _Carried:
+    """A table with a few rows per sequence, of which each batch writes a new version from the one before."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._versions, self._columns = _Batches(spark, folder, schema), schema.names
+
+    def after(self, batch: int) -> DataFrame:
+        """The version that ``batch`` left. Batches count from 0, and the table is empty before the first."""
+        return self._versions.read([batch] if batch >= 0 else []).drop("batch")
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        self._versions.write(batch, rows.select(*self._columns))
+        self._versions.expire(batch - 1)
+        return self.after(batch)
+
+
 class KeyedTable:
     """One current row per key. A micro-batch writes only what it changes, and reading keeps the latest.
 
-    Every ``compact_every`` batches, the current rows are written as a snapshot, without the replaced and the
-    deleted ones. Folders older than the last two snapshots are never read again and may be expired.
+    Every ``compact_every`` batches, the changes are merged into a snapshot without the replaced rows, and what the
+    snapshot before that one replaced is removed. A table that only ``grows`` would be rewritten over and over, so
+    its snapshots take in older ones like the digits of a binary counter: each row is rewritten a logarithmic number
+    of times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], compact_every: int = 32):
-        self._key, self._columns, self._compact_every = key, StructType.fromDDL(schema).names, compact_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 32,
+        grows: bool = False,
+    ):
+        self._key, self._columns = key, StructType.fromDDL(schema).names
+        self._compact_every, self._grows = compact_every, grows
         stored = StructType.fromDDL(f"{schema}, _deleted boolean")
         self._changes = _Batches(spark, f"{folder}/changes", stored)
         self._snapshots = _Batches(spark, f"{folder}/snapshots", stored)
@@ -71,108 +108,128 @@ class KeyedTable:
             changes.append(deletes.selectExpr(*self._key, "true AS _deleted"))
         self._changes.write(batch, union_all(changes))
         if (batch + 1) % self._compact_every == 0:
-            self._snapshots.write(batch, self.read().selectExpr("*", "false AS _deleted"))
+            base, previous = self._base_of(batch), batch - self._compact_every
+            merged = self._latest_versions(self._versions(batch + 1, after=base))
+            self._snapshots.write(batch, merged if base >= 0 else merged.where("NOT _deleted"))
+            self._changes.expire(previous + 1)
+            self._snapshots.expire(previous, keep=self._chain(previous))
 
     def upserted_by(self, batch: int) -> DataFrame:
         return self._changes.read([batch]).where("NOT _deleted").select(*self._columns)
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they were ``before`` a batch, by default now, and only those whose keys match ``among``."""
-        snapshot = self._snapshots.committed(before)[-1:]
-        since = max(snapshot, default=-1)
-        rows = self._changes.read([batch for batch in self._changes.committed(before) if batch > since])
-        if snapshot:
-            rows = rows.union(self._snapshots.read(snapshot))
+        """The rows as they were ``before`` a recent batch, by default now; only those whose keys match ``among``."""
+        rows = self._versions(before)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
+        return self._latest_versions(rows).where("NOT _deleted").drop("_deleted")
+
+    def _base_of(self, snapshot: int) -> int:
+        """The earlier snapshot that this one builds on, or -1."""
+        number = (snapshot + 1) // self._compact_every
+        return snapshot - self._compact_every * (number & -number) if self._grows else -1
+
+    def _chain(self, snapshot: int) -> list[int]:
+        return [snapshot, *self._chain(self._base_of(snapshot))] if snapshot >= 0 else []
+
+    def _versions(self, before: float, after: int = -1) -> DataFrame:
+        newest = max(self._snapshots.committed(before), default=-1)
+        rows = self._changes.read([batch for batch in self._changes.committed(before) if batch > newest])
+        snapshots = [snapshot for snapshot in self._chain(newest) if snapshot > after]
+        return rows.union(self._snapshots.read(snapshots)) if snapshots else rows
+
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY batch DESC, _deleted) AS _age"
-        return rows.selectExpr("*", age).where("_age = 1 AND NOT _deleted").select(*self._columns)
+        return rows.selectExpr("*", age).where("_age = 1").select(*self._columns, "_deleted")
 
 
 class ArrivalLog:
     """Every row that has arrived, so that a row of any lateness can be put in its place.
 
-    A *place* is a struct of the order columns. A small index holds the first and the last few places that each
-    batch has in each sequence. Rereading the end of a sequence, with ``behind`` rows of context, therefore
-    opens only the batches that reach that far, however long the history is.
+    A *place* is a struct of the order columns. An index keyed by sequence and range of batches holds the last few
+    places that each range has. Ranges widen with age, so a sequence has a logarithmic number of entries, and
+    rereading its end, with ``behind`` rows of context, opens little more than the batches that reach that far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, ordering: Ordering, behind: int = 0):
         self.keys, self._columns, self._behind = list(ordering.keys), schema.names, behind
         self._place = f"struct({', '.join(ordering.order)})"
-        place = StructType([schema[name] for name in ordering.order])
-        index = StructType([schema[name] for name in ordering.keys]).add("first", place).add("last", place)
-        self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Batches(spark, f"{folder}/index", index)
+        index = StructType([schema[name] for name in ordering.keys])
+        index.add("last", StructType([schema[name] for name in ordering.order]))
+        index = StructType([*index, *StructType.fromDDL("held_in bigint, oldest bigint, newest bigint")])
+        self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Carried(spark, f"{folder}/index", index)
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Log a batch. Returns the sequences that it touched, with the ``first`` of their new places."""
         self._rows.write(batch, rows)
-        places = self._rows.read([batch]).selectExpr(*self.keys, f"{self._place} AS last")
-        entries = [places.groupBy(*self.keys).agg(F.min("last").alias("first"), F.max("last").alias("last"))]
-        if self._behind > 1:
-            entries.append(self._latest(places, "last"))
-        self._index.write(batch, union_all(entries))
-        return self.first_places([batch]).drop("batch")
-
-    def first_places(self, batches: Sequence[int]) -> DataFrame:
-        """Per sequence and ``batch``, the ``first`` place that arrived."""
-        return self._index.read(batches).where("first IS NOT NULL").drop("last")
-
-    def tails(self, starts: DataFrame) -> DataFrame:
-        """The sequences in ``starts`` from their place ``first`` on, and the context before it.
+        places, kept = self.arrived(batch).selectExpr(*self.keys, f"{self._place} AS last"), max(self._behind, 1)
+        new = self._latest(places, "last", self.keys, kept).distinct().select("*", *[F.lit(batch).cast("long")] * 3)
+        entries = self._index.after(batch - 1).union(new).repartition(*self.keys)
+        width = f"int(log2(1 + ({batch} - newest) div {_INDEX_DETAIL}))"
+        era = [*self.keys, "_era"]
+        ranged = entries.selectExpr("*", f"shiftleft(shiftright(newest, {width}), {width}) AS _era")
+        of_era = Window.partitionBy(*era)
+        merged = ranged.withColumns({"oldest": F.min("oldest").over(of_era), "newest": F.max("newest").over(of_era)})
+        self._index.write(batch, self._latest(merged, "last", era, kept).dropDuplicates([*era, "last"]))
+        return places.groupBy(*self.keys).agg(F.min("last").alias("first"))
+
+    def arrived(self, batch: int) -> DataFrame:
+        return self._rows.read([batch]).drop("batch")
+
+    def tails(self, batch: int, starts: DataFrame) -> DataFrame:
+        """The sequences in ``starts``, as logged up to ``batch``, from their place ``first`` on, with the context.
 
         A null place stands for the beginning. Rows that arrived twice are there twice.
         """
+        if not batch:
+            return self.arrived(batch)
         starts = starts.selectExpr(*self.keys, "first AS _start")
 
         def from_start(rows: DataFrame, place: str) -> DataFrame:
-            rows, is_early = rows.join(starts, self.keys), F.expr(f"({place} < _start) <=> true")
-            tail = rows.where(~is_early)
-            return tail.union(self._latest(rows.where(is_early), place)) if self._behind else tail
-
-        batches = self._index.committed()
-        if len(batches) == 1:
-            return self._rows.read(batches).select(*self._columns)
-        if len(batches) > FEW_BATCHES:
-            reaching = from_start(self._index.read(batches), "last").select("batch").distinct()
-            batches = [row["batch"] for row in reaching.collect()]
+            rows = rows.join(starts, self.keys).withColumn("_is_early", F.expr(f"({place} < _start) <=> true"))
+            tail, early = rows.where("NOT _is_early"), rows.where("_is_early")
+            return tail.union(self._latest(early, place, self.keys, self._behind)) if self._behind else tail
+
+        batches = range(batch + 1)
+        if batch >= _INDEX_DETAIL:
+            needed = "explode(if(_is_early, array(held_in), sequence(oldest, newest)))"
+            reaching = from_start(self._index.after(batch), "last").selectExpr(needed).distinct()
+            batches = [number for (number,) in reaching.collect()]
         return materialize(from_start(self._rows.read(batches), self._place).select(*self._columns))
 
-    def _latest(self, rows: DataFrame, place: str) -> DataFrame:
-        """Each sequence's rows at its last ``behind`` places. Spark applies the limit before the shuffle too."""
-        age = f"dense_rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {place} DESC) AS _age"
-        return rows.selectExpr("*", age).where(f"_age <= {self._behind}").drop("_age")
+    @staticmethod
+    def _latest(rows: DataFrame, place: str, keys: Sequence[str], count: int) -> DataFrame:
+        """Each key's rows at its last ``count`` places. Spark applies the limit before the shuffle too."""
+        age = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {place} DESC) AS _age"
+        return rows.selectExpr("*", age).where(f"_age <= {count}").drop("_age")
 
 
 class Bookmarks:
     """Steps from which a run can be recomputed, each with the ``state`` that the steps before it leave.
 
-    A batch keeps a few per run, ever sparser towards the past, so that a late step is rarely much further from
-    a bookmark than from the end of its run. A bookmark is void once an earlier step arrives after it was made.
+    A run keeps at most 33, ever sparser towards the past, so that a late step is rarely much further from a bookmark
+    than from the end of its run. A bookmark is dropped when an earlier step arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, arrivals: ArrivalLog, state: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, state: Sequence[str] = ()):
         schema = StructType.fromDDL(", ".join(["run_id bigint", "step bigint", *state]))
-        self._marks, self._arrivals, self._state = _Batches(spark, folder, schema), arrivals, schema.names[2:]
-        self._mark = f"struct({', '.join(schema.names[1:])})"
-
-    def add(self, batch: int, candidates: DataFrame) -> DataFrame:
-        """Keep some of the ``candidates``, always including each run's last, and return those."""
-        rarity = F.expr("bigint(hash(step)) & -bigint(hash(step))")
-        kept = candidates.groupBy("run_id", rarity).agg(F.expr(f"max_by({self._mark}, step) AS mark"))
-        self._marks.write(batch, kept.select("run_id", "mark.*"))
-        return self._marks.read([batch])
-
-    def resume(self, batch: int) -> DataFrame:
-        """For the runs that a logged batch touched, the place ``first`` to go on from and its state, or nulls."""
-        earlier = self._marks.committed(batch)
-        events = union_all([self._marks.read(earlier), self._arrivals.first_places([*earlier, batch])])
-        afterwards = "PARTITION BY run_id ORDER BY batch DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        latest = (
-            events.selectExpr("*", f"step <= min(first.step) OVER ({afterwards}) AS holds")
-            .groupBy("run_id")
-            .agg(F.max("batch").alias("batch"), F.expr(f"max_by({self._mark}, if(holds, step, NULL)) AS mark"))
-            .where(f"batch = {batch}")
-        )
+        self._marks, self._state = _Carried(spark, folder, schema), schema.names[2:]
+        self._latest = F.expr(f"max_by(struct({', '.join(schema.names[1:])}), if(holds, step, NULL)) AS mark")
+
+    def resume(self, batch: int, touched: DataFrame) -> DataFrame:
+        """For the runs that a batch ``touched``, the place ``first`` to go on from and its state, or nulls."""
+        marks = touched.join(self._marks.after(batch - 1), "run_id", "left")
+        latest = marks.selectExpr("*", "step <= first.step AS holds").groupBy("run_id").agg(self._latest)
         place = "if(mark IS NULL, NULL, struct(mark.step)) AS first"
         return materialize(latest.selectExpr("run_id", place, *[f"mark.{name}" for name in self._state]))
+
+    def add(self, batch: int, touched: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Keep some of the ``candidates`` and of the bookmarks that still hold, always including each run's last.
+
+        Returns those of the ``touched`` runs.
+        """
+        earlier = self._marks.after(batch - 1).join(touched, "run_id", "left")
+        marks = union_all([earlier, candidates.select("run_id", "step", *self._state)])
+        holding = marks.selectExpr("*", "first IS NULL OR step <= first.step AS holds").where("holds")
+        kept = holding.groupBy("run_id", F.expr("bigint(hash(step)) & -bigint(hash(step))")).agg(self._latest)
+        return self._marks.write(batch, kept.select("run_id", "mark.*")).join(touched, "run_id", "left_semi")

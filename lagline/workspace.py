@@ -45,6 +45,13 @@ class Storage:
         finally:
             stream.close()
 
+    def claim(self, path: str) -> Callable[[], None]:
+        """Make the folder ``path``, and return a function that removes it, or that does nothing if it was there."""
+        if self.exists(path):
+            return lambda: None
+        made = self._path(self.make_folder(path))
+        return lambda: self._files.delete(made, True)
+
     def make_scratch(self, parent: str) -> tuple[str, Callable[[], None]]:
         """A new folder under ``parent``, and a function that removes it before the application's end does."""
         folder = self.make_folder(f"{parent}/scratch-{uuid.uuid4().hex}")

@@ -13,7 +13,7 @@ from lagline.operators.episodes import STEPS
 from lagline.plans import console_games
 from lagline.sources.tables import read_feed
 from lagline.streaming import jobs
-from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable
+from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable, _Batches
 from tests.plain_games import stacked_transitions
 from tests.plain_networks import dense, softmax
 from tests.support import all_finite, assert_same, defined_rows, newest_weights, rows_of
@@ -98,24 +98,52 @@ def test_keyed_table_compacts_and_ignores_unfinished_batches(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/snapshots").count() == 2
 
 
-def test_arrival_log_reads_only_the_batches_that_reach_the_tail(spark, tmp_path):
-    steps = spark.range(50).selectExpr("1L AS run_id", "id AS step")
-    arrivals = ArrivalLog(spark, str(tmp_path), steps.schema, STEPS, behind=2)
-    for batch in range(5):
-        touched = arrivals.append(batch, steps.where(f"if(step = 31, 4, step div 10) = {batch}"))
-    for file in tmp_path.glob("rows/batch=[01]/*.parquet"):
-        # Made unreadable for the test, to show that it is not opened.
-        file.write_bytes(b"not parquet")
-    assert sorted(row["step"] for row in arrivals.tails(touched).collect()) == list(range(29, 50))
+@pytest.mark.parametrize("grows", [False, True])
+def test_keyed_table_removes_the_versions_that_it_has_replaced(spark, tmp_path, grows):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_every=2, grows=grows)
+    for batch in range(14):
+        table.merge(batch, spark.range(batch, batch + 1, 1, 1), deletes=spark.range(batch - 5, batch - 4, 1, 1))
+    assert sorted(row["id"] for row in table.read().collect()) == [9, 10, 11, 12, 13]
+    assert sorted(folder.name for folder in tmp_path.glob("changes/*")) == ["batch=12", "batch=13"]
+    assert len(list(tmp_path.glob("snapshots/*"))) == (3 if grows else 2)
+
+
+def test_trigger_100_reads_about_as_much_as_trigger_10(spark, tmp_path, monkeypatch):
+    """Every trigger brings ten steps, one of which is two triggers late."""
+    steps, read, opened = spark.range(0, 1010, 1, 1).selectExpr("1L AS run_id", "id AS step"), _Batches.read, []
+    arrivals, work = ArrivalLog(spark, str(tmp_path), steps.schema, STEPS, behind=2), {}
+    monkeypatch.setattr(_Batches, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
+    monkeypatch.delattr(_Batches, "committed")
+    for batch in range(101):
+        opened.clear()
+        touched = arrivals.append(batch, steps.where(f"step div 10 + if(step % 10 = 5, 2, 0) = {batch}"))
+        if batch in (10, 100):
+            tail = sorted(row["step"] - 10 * batch for row in arrivals.tails(batch, touched).collect())
+            assert tail == [step for step in range(-17, 10) if step not in (-5, 5)]
+            work[batch] = np.sum([(len(frame.inputFiles()), frame.count()) for frame in opened], axis=0)
+    assert work[100][0] <= work[10][0] and work[100][1] < 2 * work[10][1]
+    assert len(list(tmp_path.glob("index/*"))) == 2
+    very_late = arrivals.tails(101, arrivals.append(101, steps.where("step = 333")))
+    assert {row["step"] for row in very_late.collect()} == set(range(331, 1010)) - {995, 1005}
+
+
+def test_a_late_step_rewrites_only_the_transitions_beside_it(spark, tmp_path):
+    steps = spark.range(50).selectExpr(
+        "1L run_id", "id step", "unhex(repeat('00', 128)) ram", "0 action", "0D reward", "false done"
+    )
+    live = jobs.stream_transitions(steps, str(tmp_path))
+    live.update(steps.where("step != 20"), 0)
+    live.update(steps.where("step = 20"), 1)
+    assert sorted(map(tuple, live.table.upserted_by(1).select("step", "next_step").collect())) == [(19, 20), (20, 21)]
 
 
 def test_a_late_step_voids_only_the_bookmarks_after_it(spark, tmp_path):
     steps = spark.range(1000).selectExpr("1L AS run_id", "id AS step")
     arrivals = ArrivalLog(spark, f"{tmp_path}/arrivals", steps.schema, STEPS)
-    bookmarks, resumed = Bookmarks(spark, f"{tmp_path}/marks", arrivals), []
+    bookmarks, resumed = Bookmarks(spark, f"{tmp_path}/marks"), []
     deliveries = [("step < 900 AND step NOT IN (0, 500)", "100, 800"), ("step = 500", "200"), ("step >= 900", "950")]
     for batch, (arrived, marked) in enumerate([*deliveries, ("step = 0", "0")]):
-        arrivals.append(batch, steps.where(arrived))
-        resumed.append(bookmarks.resume(batch).select("first.step").first()[0])
-        bookmarks.add(batch, steps.where(f"step IN ({marked})"))
+        touched = arrivals.append(batch, steps.where(arrived))
+        resumed.append(bookmarks.resume(batch, touched).select("first.step").first()[0])
+        bookmarks.add(batch, touched, steps.where(f"step IN ({marked})"))
     assert resumed == [None, 100, 200, None]
