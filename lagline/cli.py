@@ -24,7 +24,7 @@ from lagline.session import create_session
 from lagline.sources.checkpoints import latest_weights
 from lagline.sources.tables import read_feed
 from lagline.streaming import jobs as live
-from lagline.workspace import JobOutput
+from lagline.workspace import JobOutput, scratch_scope
 
 _BATCH_MODULES = (
     retail_features,
@@ -82,7 +82,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if "output_dir" in inspect.signature(job).parameters:
             settings["output_dir"] = output.folder
         source = _literal(options.input) if options.input.startswith("[") else options.input
-        result = output.save("result", job(spark, source, **settings))
+        with scratch_scope(spark):
+            result = output.save("result", job(spark, source, **settings))
     result.show(options.show, truncate=40)
 
 

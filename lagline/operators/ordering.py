@@ -26,6 +26,8 @@ SPAN, IS_CUT = "_span", "_is_cut"
 # A session setting that replaces every ordering's ``span_rows``.
 SPAN_ROWS_SETTING = "spark.lagline.spanRows"
 SPANS_PER_PARTITION = 16
+# However few partitions the session is sized for, one gets no more than about this many times ``span_rows`` rows.
+PARTITION_SPAN_ROWS = 256
 MAX_SAMPLE_ROWS = 65_536
 # A sequence, or the copies of one row, drawn this often are a noticeable share of a partition.
 HEAVY_DRAWS = 3
@@ -80,7 +82,8 @@ def cut_spans(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return rows
     spark, identity, total = rows.sparkSession, [*ordering.keys, *ordering.order], rows.count()
     most_spans = total // int(spark.conf.get(SPAN_ROWS_SETTING, str(ordering.span_rows)))
-    partitions = min(most_spans + 1, shuffle_partitions(spark))
+    needed = total // (ordering.span_rows * PARTITION_SPAN_ROWS)
+    partitions = min(most_spans + 1, max(shuffle_partitions(spark), needed))
     drawn = _draw_rows(rows.select(*identity), total, min(most_spans, SPANS_PER_PARTITION * partitions))
     if max(drawn.values(), default=0) >= HEAVY_DRAWS:
         # No cut can divide the copies of one row, so frequent ones are merged before they meet in a span.

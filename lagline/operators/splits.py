@@ -57,7 +57,10 @@ def split_at_random(draws: Draws, share: float = TRAIN_SHARE) -> Column:
     return split_label(draws.uniform() < share)
 
 
-def split_by_ids(rows: DataFrame, held_out: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Add ``split``, which is test for the rows whose ids occur in ``held_out``."""
-    marked = distinct_keys(held_out, ids).withColumn("split", F.lit("test"))
+def split_by_ids(rows: DataFrame, held_out: DataFrame, ids: Sequence[str], label: str = "test") -> DataFrame:
+    """Add ``split``: ``label`` for the rows whose ids occur in ``held_out``, else train.
+
+    ``held_out`` may be of any size. Its repeated, null and unmatched entries change nothing.
+    """
+    marked = distinct_keys(held_out, ids).withColumn("split", F.lit(label))
     return rows.join(marked, list(ids), "left").fillna({"split": "train"})

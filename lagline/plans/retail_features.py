@@ -24,7 +24,7 @@ from lagline.operators.relational import (
     null_profile,
     union_all,
 )
-from lagline.operators.splits import in_month, split_by_date, split_by_month
+from lagline.operators.splits import in_month, split_by_date, split_by_ids, split_by_month
 from lagline.session import fill_cores, run_together
 from lagline.sources.csv_files import check_header, read_csv
 from lagline.sources.tables import SCHEMAS, read_table
@@ -314,6 +314,20 @@ def sales_time_splits(spark: SparkSession, data_dir: str, share: float = 0.95, s
     )
 
 
+def sales_holdout_by_ids(
+    spark: SparkSession, data_dir: str, ids_path: str | None = None, season: Season = Season()
+) -> DataFrame:
+    """The prepared sales labelled train or holdout by a table of ids, by default those of the held-out month.
+
+    ``ids_path`` may name any Parquet table with an ``id`` column. Membership alone decides, so the rows that several
+    holiday entries make of one sale stay on one side.
+    """
+    tables = read_retail(spark, data_dir)
+    held_out = spark.read.parquet(ids_path) if ids_path else tables["daily_sales"].where(season.is_holdout())
+    sales = prepare(tables, season).where("dataset = 'train'").drop("dataset")
+    return split_by_ids(sales, held_out, ["id"], "holdout").select("id", "split", *sales.drop("id").columns)
+
+
 def sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the sales and the requests, once item and store attributes are attached."""
     tables = read_retail(spark, data_dir)

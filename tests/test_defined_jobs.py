@@ -12,6 +12,7 @@ from lagline.plans import (
     energy_forecasts,
     energy_series,
     experiments,
+    imitation,
     policy_runs,
     retail_features,
     retail_forecasts,
@@ -27,6 +28,7 @@ JOBS = [
     retail_features.unseen_items,
     retail_features.item_weekday_mean_encoding,
     retail_features.sales_time_splits,
+    retail_features.sales_holdout_by_ids,
     retail_features.sales_null_profile,
     retail_forecasts.holdout_baseline_score,
     energy_series.series_feature_vectors,
@@ -77,6 +79,9 @@ def test_season_filters_and_column_choice_reach_the_scan(spark, tables):
     [
         retail_forecasts.retail_forecast,
         energy_forecasts.energy_rnn_forecast,
+        energy_forecasts.energy_lstm_delay_fit,
+        energy_forecasts.energy_forecast_ahead,
+        imitation.clone_export_scoring,
         policy_runs.policy_gradient_train,
         console_games.q_learning_ram,
         digits.digit_autoencoder,

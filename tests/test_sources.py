@@ -12,7 +12,7 @@ from lagline.sources import checkpoints
 from lagline.sources.csv_files import read_csv
 from lagline.sources.idx import read_idx
 from lagline.sources.named_files import write_named_files
-from lagline.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from lagline.workspace import materialize, releases_scratch, scratch_folder, scratch_scope, shared_folder
 
 IMAGES = struct.pack(">4I", 2051, 2, 2, 2) + bytes([0, 51, 102, 255] * 2)
 LABELS = struct.pack(">2I", 2049, 2) + bytes([7, 0])
@@ -94,6 +94,18 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+def test_a_job_that_releases_its_scratch_leaves_only_its_result(spark):
+    between = []
+
+    @releases_scratch
+    def job(rows):
+        between.extend((stored := materialize(rows)).inputFiles())
+        return stored.where("id > 0")
+
+    assert job(spark.range(3)).count() == 2
+    assert between and not any(Path(file.removeprefix("file:")).exists() for file in between)
+
+
 def test_command_line_runs_batch_and_streaming_jobs(spark, tables, tmp_path):
     cli.main(["series_chunks", tables, "--output", f"{tmp_path}/batch", "--set", "length=7"], spark)
     assert len(spark.read.parquet(f"{tmp_path}/batch/result").first()["inputs"]) == 7
