@@ -33,12 +33,13 @@ LOOKALIKES = (
     "N ### ### ###", "N###.####", "0.##########", "N#.######", "N.#.####.###", "N.N##.9##.7##", "978-#-###-#####-#",
     "978##########", "N######", "N#######", "1#########", "1############", "20############", "N####-####",
     "N# N# N# N# N# N# N#", "N N# N N## N# N", "19## 19## 20## 20##", "XXXX", "XXXXX", "X-H-H-H-X", "W at W.W",
-    "W at W.T", "W#########W", "N#######################", "W@N.#.#",
+    "W at W.T", "W#########W", "N#######################", "W@N.#.#", "################", "##################",
 )
 # Numbers that look like identifiers, and that only the word before them gives away.
 REFERENCE_NUMBERS = ("################", "####-####-####-####", "N##-###-####", "###############", "N.#.#.O")
 # Bare digits that are identifiers only if the word before them says so.
 ANNOUNCED_PHONES = ("N#########", "0##########", "N## ### ###", "N##-####")
+# A number that fails the checksum is taken for a card only where a word announces one.
 _MISTYPED_CARDS = 0.3
 
 
@@ -69,10 +70,10 @@ def _invent(chance: random.Random) -> tuple[int | None, str, str]:
     else:
         kind, formats, cues, announced = None, LOOKALIKES, OTHER_CUES, 0.2
     text = "".join(_fill(symbol, chance) for symbol in chance.choice(formats))
-    if kind == CARD and chance.random() > _MISTYPED_CARDS:
+    cue = chance.choice(cues) + chance.choice((" ", ": ", " is ", " no. ")) if chance.random() < announced else ""
+    if kind == CARD and not (cue and chance.random() < _MISTYPED_CARDS):
         digits = "".join(filter(str.isdigit, text[:-1]))
         text = text[:-1] + next(last for last in string.digits if passes_luhn(digits + last))
-    cue = chance.choice(cues) + chance.choice((" ", ": ", " is ", " no. ")) if chance.random() < announced else ""
     return kind, cue, text
 
 
