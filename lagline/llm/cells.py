@@ -1,9 +1,9 @@
 """Comparing token sets that share a key, in tasks of bounded size and without ever listing the pairs.
 
 Sets that share keys are laid into tiles of bounded load, near ones together. A cell is a pair of tiles, and gets
-those sets of each tile that share a key with the other. So two sets that share a key meet in exactly one cell,
-however many keys they share, and a key that a great many sets have is spread over many cells. A cell reports one
-row per set, never one per link.
+those sets of each tile that share a key with the other's group. So two sets that share a key meet in exactly one
+cell, however many keys they share, and a key that a great many sets have is spread over many cells. A cell reports
+one row per set, never one per link.
 """
 
 import math
@@ -14,12 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.llm.components import join_roots
+from lagline.llm.components import connected_components, join_roots
 from lagline.llm.ragged import Ragged
-from lagline.operators.relational import join_back
+from lagline.operators.relational import join_back, union_all
 from lagline.session import shuffle_partitions
 from lagline.workspace import materialize
 
@@ -29,6 +29,9 @@ TILE_LOAD = 2**19
 # Small groups of near sets are pooled into tiles of this share of the load.
 _POOL_SHARE = 1 / 4
 _CELLS_PER_TASK = 16
+# For a group of up to this many tiles, all their pairs are cheaper than a further pass.
+_FEW_TILES = 8
+_OWN_TILE = "pmod(xxhash64(set_id), group.tiles)"
 
 
 class Cell(NamedTuple):
@@ -79,62 +82,93 @@ def common_bits(bitmaps: np.ndarray, rows: np.ndarray, other_bitmaps: np.ndarray
     return counts
 
 
-def link_sets(sets: DataFrame, find_links: LinkFinder, tile_load: int = TILE_LOAD) -> DataFrame:
+def link_sets(sets: DataFrame, find_links: LinkFinder, tile_load: int, every_link: bool) -> DataFrame:
     """Bring together all sets that share a key, and let ``find_links`` give each cell's links, once each.
 
     ``sets`` has a unique ``set_id``, ``keys``, ``size``, ``copies``, and as ``tokens`` at least those that another
     set may hold. The result has a row for each cell in which a set is linked: ``set_id``, ``root`` (the least set it
     reaches there) and ``links`` (the total copies of the sets it is directly linked to there).
+
+    A crowd of near copies has quadratically many links. Unless ``every_link`` is wanted, its tiles first meet only
+    the first of them, and sets that turn out to be connected are not compared again. The components are the same, but
+    ``links`` then means nothing.
     """
-    tiled, tiles = _lay_tiles(sets, tile_load)
-    postings = tiled.select("set_id", "home", "tile", F.explode("keys").alias("key"))
-    key_tiles = postings.groupBy("key").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+    homed = _find_homes(sets)
+    pool_load = tile_load * _POOL_SHARE
+    pools = math.ceil((homed.agg(F.sum("load")).first()[0] or 1) / pool_load)
+    tasks = max(shuffle_partitions(sets.sparkSession), pools // _CELLS_PER_TASK)
+
+    def group(name: Column, load: str, is_connected: bool = False) -> Column:
+        """Sets that are dealt over as many tiles as their ``load`` needs."""
+        tiles = F.ceil(F.col(load) / tile_load)
+        return F.struct(name.alias("name"), tiles.alias("tiles"), F.lit(is_connected).alias("is_connected"))
+
+    def grouped_by_home(rows: DataFrame) -> DataFrame:
+        name = F.when(F.col("home_load") <= pool_load, F.pmod(F.xxhash64("home"), F.lit(pools)))
+        return _with_load(rows, "home").withColumn("group", group(name.otherwise(F.xxhash64("home")), "home_load"))
+
+    grouped, found = grouped_by_home(homed), []
+    if not every_link and not (crowds := grouped.where(f"group.tiles > {_FEW_TILES}")).isEmpty():
+        others = f"explode(sequence(0, if({_OWN_TILE} = 0, group.tiles - 1, 0))) AS other_tile"
+        found.append(_link_cells(crowds.selectExpr("*", "group AS other", others), sets, find_links, tasks))
+        roots = connected_components(found[0].select("set_id", "root")).withColumnRenamed("node", "set_id")
+        rooted = homed.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        rooted, is_large = materialize(_with_load(rooted, "root")), F.col("root_load") > tile_load
+        connected = rooted.where(is_large).withColumn("group", group(F.xxhash64("root", F.lit(1)), "root_load", True))
+        grouped = union_all([connected, grouped_by_home(rooted.where(~is_large))])
+
+    postings = grouped.select("set_id", "home", "group", F.explode("keys").alias("key"))
+    key_groups = postings.groupBy("key").agg(F.sort_array(F.collect_set("group")).alias("groups"))
     visits = (
-        join_back(postings, key_tiles, ["key"])
-        .groupBy("set_id", "home", "tile")
-        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("tiles")))).alias("other"))
+        join_back(postings, key_groups, ["key"])
+        .groupBy("set_id", "home", "group")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("groups")))).alias("other"))
+        .where("NOT (other = group AND group.is_connected)")
+        .selectExpr("*", "explode(sequence(0, other.tiles - 1)) AS other_tile")
+    )
+    return union_all([*found, _link_cells(visits, sets, find_links, tasks)])
+
+
+def _find_homes(sets: DataFrame) -> DataFrame:
+    """The sets that share a key, with their ``load``, ``home`` (the least set they share one with) and ``keys``."""
+    postings = sets.select("set_id", (F.col("size") + _SET_LOAD).alias("load"), F.explode("keys").alias("key"))
+    holders = postings.groupBy("key").agg(
+        F.min("set_id").alias("first"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which")
     )
-    members = visits.join(sets, "set_id").withColumns(
-        {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
+    # Near copies share most of their keys. One of the keys that the same sets hold is enough to bring them together.
+    needed = holders.where("sets > 1").groupBy("first", "sets", "which").agg(F.min("key").alias("key"))
+    return materialize(
+        postings.join(materialize(needed.select("key", "first")), "key")
+        .groupBy("set_id", "load")
+        .agg(F.min("first").alias("home"), F.collect_list("key").alias("keys"))
     )
 
+
+def _with_load(rows: DataFrame, column: str) -> DataFrame:
+    return join_back(rows, rows.groupBy(column).agg(F.sum("load").alias(f"{column}_load")), [column])
+
+
+def _link_cells(visits: DataFrame, sets: DataFrame, find_links: LinkFinder, tasks: int) -> DataFrame:
+    """Send each set to the cell of its own tile and each ``other_tile`` of an ``other`` group that it visits."""
+    own, other = F.xxhash64("group.name", F.expr(_OWN_TILE)), F.xxhash64("other.name", "other_tile")
+    pair = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
+    members = visits.select("set_id", "home", own.alias("tile"), *pair).join(sets, "set_id")
+
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("home", "ascending"), ("size", "ascending"), ("set_id", "ascending")])
         ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
         ordered_ids, ranks = np.unique(ids, return_inverse=True)
-        roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for left, right in find_links(_cell_of(rows)):
+        roots, links, cell = np.arange(len(ids)), np.zeros(len(ids), np.int64), _cell_of(rows)
+        for left, right in find_links(cell) if len(cell.left) and len(cell.right) else ():
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             roots = join_roots(roots, ranks[left], ranks[right])
         return pa.table({"set_id": ids, "root": ordered_ids[roots[ranks]], "links": links}).filter(links > 0)
 
-    tasks = max(shuffle_partitions(sets.sparkSession), tiles // _CELLS_PER_TASK)
     cells = members.repartition(tasks, "low", "high").groupBy("low", "high")
     return materialize(cells.applyInArrow(link, "set_id long, root long, links long"))
 
 
-def _lay_tiles(sets: DataFrame, tile_load: int) -> tuple[DataFrame, int]:
-    """The sets that share a key, each with its ``home`` (the least set it shares one with), ``tile`` and ``keys``."""
-    postings = sets.select("set_id", (F.col("size") + _SET_LOAD).alias("load"), F.explode("keys").alias("key"))
-    holders = postings.groupBy("key").agg(
-        F.min("set_id").alias("first"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which")
-    )
-    # Near copies share most of their keys. One of the keys that the same sets hold is enough to bring them together.
-    needed = holders.where("sets > 1").groupBy("first", "sets", "which").agg(F.min("key").alias("key"))
-    homed = materialize(
-        postings.join(materialize(needed.select("key", "first")), "key")
-        .groupBy("set_id", "load")
-        .agg(F.min("first").alias("home"), F.collect_list("key").alias("keys"))
-    )
-    pool_load = tile_load * _POOL_SHARE
-    pools = math.ceil((homed.agg(F.sum("load")).first()[0] or 1) / pool_load)
-    pooled = F.pmod(F.xxhash64("home"), F.lit(pools))
-    own = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("home_load") / tile_load)))
-    loaded = join_back(homed, homed.groupBy("home").agg(F.sum("load").alias("home_load")), ["home"])
-    return loaded.withColumn("tile", F.when(F.col("home_load") <= pool_load, pooled).otherwise(own)), pools
-
-
 def _cell_of(rows: pa.Table) -> Cell:
     tokens = Ragged.of(rows["tokens"])
     _, kinds, holders = np.unique(tokens.values, return_inverse=True, return_counts=True)

@@ -26,6 +26,7 @@ def jaccard_join(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_bytes: int = BLOCK_BYTES,
     tile_load: int = TILE_LOAD,
 ) -> DataFrame:
@@ -40,6 +41,9 @@ def jaccard_join(
     With shingles ranked from rare to common over the whole corpus, two linked sets must share one of their first
     few. Those decide which sets meet in a task, after equal sets have been merged. There, signature trees find the
     links. ``block_bytes`` and ``tile_load`` bound the tasks' memory and have no effect on the result.
+
+    To count them, every link among near copies that differ has to be looked at. Without ``count_links`` there is no
+    ``n_links``, and the work on such a crowd grows only in proportion to its size.
     """
     similar = Jaccard(threshold)
 
@@ -59,15 +63,13 @@ def jaccard_join(
     linkable = sets.where(F.size("keys") > 0)
     equal = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
     distinct = linkable.selectExpr("doc_id AS set_id", "size", "tokens", "keys").join(equal.drop("digest"), "set_id")
-    linked = link_sets(distinct, partial(signature_tree_links, similar=similar), tile_load)
+    linked = link_sets(distinct, partial(signature_tree_links, similar=similar), tile_load, every_link=count_links)
     roots = connected_components(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
     degrees = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     classes = materialize(equal.join(roots, "set_id", "left").join(degrees, "set_id", "left"))
+    counted = ["coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"] if count_links else []
     return sets.join(classes, "digest", "left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(root, set_id, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "doc_id", "size AS n_shingles", "coalesce(root, set_id, doc_id) AS component_id", *counted
     )
 
 

@@ -114,7 +114,8 @@ def _repeated_paragraphs(texts: DataFrame, rules: ParagraphRules, block_bytes: i
     carried = [F.any_value(name).alias(name) for name in ("size", "tokens", "keys")]
     distinct = lines.agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), *carried)
     distinct = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-    linked = link_sets(distinct.drop("digest", "first_doc"), partial(verified_collisions, similar=similar), tile_load)
+    verify = partial(verified_collisions, similar=similar)
+    linked = link_sets(distinct.drop("digest", "first_doc"), verify, tile_load, every_link=False)
     roots = connected_components(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
     members = distinct.join(roots, "set_id", "left").selectExpr("digest", "first_doc", "coalesce(root, set_id) AS root")
     owners = join_back(members, members.groupBy("root").agg(F.min("first_doc").alias("owner")), ["root"])

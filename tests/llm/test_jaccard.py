@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from lagline.llm import jaccard
-from lagline.llm.cells import Cell, Jaccard
+from lagline.llm.cells import Cell, Jaccard, link_sets
 from lagline.llm.jaccard import jaccard_join, signature_tree_links
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, numbered, words
@@ -46,6 +47,20 @@ def test_a_crowd_spread_over_many_small_tiles_loses_no_link(spark, texts):
     assert by_id(found) == all_pairs(texts, 3, 55)
 
 
+def test_components_stay_exact_when_connected_crowds_are_not_compared_again(spark, texts):
+    found = jaccard_join(corpus.documents(spark, texts), count_links=False, tile_load=1500)
+    expected = {i: {name: row[name] for name in ("n_shingles", "component_id")} for i, row in all_pairs(texts).items()}
+    assert by_id(found) == expected
+
+
+def test_the_work_on_a_crowd_grows_only_with_its_size(spark):
+    crowd = spark.range(600).selectExpr(
+        "id AS set_id", "array(0L) AS keys", "51L AS size", "1L AS copies", "sequence(0L, 49L) AS tokens"
+    )
+    find_links = partial(signature_tree_links, similar=Jaccard(0.8))
+    assert link_sets(crowd, find_links, tile_load=10 * 307, every_link=False).count() < 3 * 600
+
+
 @pytest.mark.parametrize("few", [{}, {1: None, 2: " "}])
 def test_tables_without_words(spark, few):
     assert by_id(jaccard_join(corpus.documents(spark, few))) == all_pairs(few)

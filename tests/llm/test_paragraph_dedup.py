@@ -18,7 +18,7 @@ def by_all_pairs(texts: dict) -> dict[int, str]:
     return {i: "\n".join(line for (owner, _), line in lines.items() if owner == i) for i in texts}
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 5000, "tile_load": 3000}])
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 5000, "tile_load": 700}])
 def test_near_copies_of_lines_go_as_all_pairs_say(spark, sizes):
     chance = random.Random(6)
     originals, chain = [words(chance, size) for size in (19, 20, 45, 70, 110, 110)], words(chance, 200)
