@@ -19,9 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. Large-star and small-star rounds (Kiveris et al., 2014) shorten all paths in a
     logarithmic number of steps without adding links, and each task contracts the links that it holds in between.
     """
-    stars = materialize(_contract(links.toDF("node", "root")))
+    links = links.toDF("node", "root")
+    # The more links a task holds, the more of them it can contract, so tasks are filled up to their bound.
+    tasks = links.count() // _LINKS_AT_ONCE + 1
+    stars = materialize(_contract(links, tasks))
     while not _are_disjoint(stars):
-        stars = materialize(_contract(_small_star(materialize(_large_star(stars)))))
+        stars = materialize(_contract(_small_star(materialize(_large_star(stars))).distinct(), tasks))
     return stars
 
 
@@ -38,24 +41,17 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
             roots = jumped
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    def as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([batch[name].to_numpy() for name in ("node", "root") for batch in batches])
-        nodes, places = np.unique(ends, return_inverse=True)
-        roots = nodes[join_roots(np.arange(len(nodes)), *np.split(places, 2))]
-        return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+def _contract(links: DataFrame, tasks: int) -> DataFrame:
+    """Deal the links evenly over ``tasks``, each of which replaces its own by stars that connect the same nodes."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _LINKS_AT_ONCE:
-                yield as_stars(held)
-                held = []
-        if held:
-            yield as_stars(held)
-
-    return links.where("node != root").distinct().mapInArrow(contract, "node long, root long")
+        if held := list(batches):
+            ends = np.concatenate([batch[name].to_numpy() for name in ("node", "root") for batch in held])
+            nodes, places = np.unique(ends, return_inverse=True)
+            roots = nodes[join_roots(np.arange(len(nodes)), *np.split(places, 2))]
+            yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    return links.where("node != root").repartition(tasks).mapInArrow(contract, "node long, root long")
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

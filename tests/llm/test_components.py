@@ -20,12 +20,8 @@ def test_components_of_paths_and_a_hub_that_no_task_sees_whole(spark, monkeypatc
     nodes = chance.sample(range(-500, 5000), 260)
     links = [*pairwise(nodes[:70]), *pairwise(sorted(nodes[70:110])), *((nodes[110], node) for node in nodes[111:200])]
     links += [tuple(chance.choices(nodes[200:], k=2)) for _ in range(40)] + links[:5] + [(nodes[0], nodes[0])]
-    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 8)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
-    try:
-        found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 30)
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = [(node, root) for node, root in least_reachable(nodes, links).items() if node != root]
     assert sorted(map(tuple, found)) == sorted(expected)
 
