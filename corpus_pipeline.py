@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the least id."""
-    return keep_documents(docs, jaccard_join(docs).where("doc_id = component_id"))
+    return keep_documents(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
