@@ -1,10 +1,7 @@
 """Each corpus operator applied to its whole table in a data folder, with compact results that are easy to compare."""
 
-import zlib
 from importlib import resources
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +15,6 @@ from lagline.llm.paragraph_dedup import paragraph_dedup
 from lagline.llm.pii import bootstrap_detector, find_personal_data
 from lagline.llm.pii_candidates import KINDS
 from lagline.llm.quality import QualityModel, classify_quality, fit_quality
-from lagline.llm.ragged import Ragged
 from lagline.llm.suffix_dedup import suffix_dedup
 from lagline.llm.token_files import read_token_files, write_token_files
 from lagline.session import fill_cores
@@ -64,12 +60,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the documents' token files, and give each document's place, length and checksum as read back."""
     folder = JobOutput(spark, output_dir, "stored_tokens").path("tokens")
     write_token_files(_documents(spark, data_dir), folder)
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(row, "<i4")) for row in Ragged.of(ids).rows()], pa.int64())
-
-    crc = F.arrow_udf(checksums, "long")("token_ids").alias("ids_crc32")
-    return read_token_files(spark, folder).select("doc_id", "start", _count("token_ids", "n_tokens"), crc)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from lagline.llm.ragged import Ragged
+from lagline.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_PIECES = 2**19
-_REMEMBERED_PIECE_BYTES = 48
+_REMEMBERED_BYTES = 2**26
+_PIECES_AT_ONCE = 2**12
 _UNSURE, _BLANK, _LETTER, _MARK, _OTHER = range(5)
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -62,7 +64,7 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer: dict, encode: Callable[[list[str]], list[bytes]]):
-        self._encode, self._known = encode, {}
+        self._encode, self._memory = encode, _Memory()
         reserved = set("".join(added["content"] for added in tokenizer["added_tokens"]).encode())
         kinds = np.full(256, _OTHER, np.uint8)
         kinds[[*range(0x21), *_WIDE_BLANK_LEADS]] = _UNSURE
@@ -83,16 +85,40 @@ class PieceEncoder:
         is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = Ragged(text.values, cuts).as_binary().dictionary_encode()
-        packed = Ragged.of(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices))
+        packed = Ragged.of(self._ids_of(pieces.dictionary).take(pieces.indices))
         return Ragged(packed.values.view(np.int32), packed.offsets[np.searchsorted(cuts, text.offsets)] // 4)
 
-    def _ids_of(self, pieces: np.ndarray) -> pa.Array:
-        ids = list(map(self._known.get, pieces))
-        new = [place for place, found in enumerate(ids) if found is None]
-        if len(self._known) + len(new) > _REMEMBERED_PIECES:
-            self._known = {piece: found for piece, found in zip(pieces, ids) if found is not None}
-        for place, found in zip(new, self._encode([pieces[place].decode() for place in new])):
-            ids[place] = found
-            if len(pieces[place]) <= _REMEMBERED_PIECE_BYTES:
-                self._known[pieces[place]] = found
-        return pa.array(ids, pa.large_binary())
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        if self._memory.nbytes > _REMEMBERED_BYTES:
+            self._memory = _Memory()
+        return self._memory.look_up(pieces, self._encode)
+
+
+class _Memory:
+    """Pieces and their ids in flat arrays, which take a third of a dictionary's space, with an index by hash."""
+
+    def __init__(self):
+        self._pieces, self._ids = pa.array([b""]), pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._pieces, self._ids, self._hashes, self._places))
+
+    def look_up(self, pieces: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of distinct ``pieces``. Those that are new, by their bytes, are encoded and kept."""
+        spelt = Ragged.of(pieces)
+        hashes = hash_spans(spelt.values, spelt.offsets[:-1], spelt.lengths)
+        order, places = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._pieces.take(places), pieces).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[is_new], slots[is_new]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        fresh = pieces.take(new)
+        texts = (fresh[at : at + _PIECES_AT_ONCE].view(pa.string()) for at in range(0, len(fresh), _PIECES_AT_ONCE))
+        encoded = [pa.array(encode(some.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()) for some in texts]
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, fresh]), pa.concat_arrays([self._ids, *encoded])
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        return self._ids.take(places)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import uuid
 from array import array
 from collections.abc import Callable, Iterator
@@ -49,18 +50,19 @@ def write_token_files(
     encoder = once_per_worker(spark, read_tokenizer(tokenizer_path), _build_encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
+        if (batch := next(batches, None)) is None:
             return
         files, base = open_folder(root)
         files.create_dir(f"{base}/{shards}")
-        name = f"{shards}/from{first['doc_id'][0].as_py()}-{uuid.uuid4().hex[:8]}.tokens"
+        name = f"{shards}/from{batch['doc_id'][0].as_py()}-{uuid.uuid4().hex[:8]}.tokens"
         with files.open_output_stream(f"{base}/{name}", buffer_size=2**20) as stream:
             shard = ShardWriter(stream, block_ids, planes, level)
-            for batch in chain([first], batches):
+            while batch is not None:
                 for rows in portions(Ragged.of(batch["text"]).offsets, 2**22):
                     ids, offsets = encoder()(batch["text"][rows])
                     ended = Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
                     shard.add(batch["doc_id"][rows].to_numpy(), ended)
+                batch = next(batches, None)
             summary = shard.finish()
         yield pa.RecordBatch.from_pylist([{"file": name, **summary}])
 
@@ -75,8 +77,11 @@ def write_token_files(
     return save_table(written.withColumn("start", so_far - F.col("n_tokens")), f"{root}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, its ``start`` in the whole stream, and its ``token_ids`` with the end id."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each stored document's ``doc_id``, its ``start`` in the whole stream, and its ``token_ids`` with the end id.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     root = Storage(spark, folder).make_folder(folder)
 
@@ -88,21 +93,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for rows in portions(shard.starts, 2**21):
                     bounds = shard.starts[rows.start : rows.stop + 1]
                     ids = Ragged(shard.tokens(bounds[0], bounds[-1]).view(np.int32), bounds - bounds[0])
-                    starts = bounds[:-1] + listed["start"]
-                    yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": starts, "token_ids": ids.as_lists()})
+                    starts, ids = bounds[:-1] + listed["start"], ids.as_binary() if packed else ids.as_lists()
+                    yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": starts, "token_ids": ids})
 
     spread = manifest.repartition(max(manifest.count(), shuffle_partitions(spark)))
-    return spread.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return spread.mapInArrow(read, f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}")
 
 
 def _build_encoder(text: str) -> Callable[[pa.Array], Ragged]:
+    # Otherwise the library starts threads beyond the task's own core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     settings, tokenizer = json.loads(text), Tokenizer.from_str(text)
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
     def encode(texts: list[str]) -> list[bytes]:
-        # One text at a time, because the library's batch calls start threads beyond the task's own core.
-        return [array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     def encode_whole(texts: pa.Array) -> Ragged:
         packed = Ragged.of(pa.array(encode(texts.to_pylist()), pa.large_binary()))

@@ -59,7 +59,7 @@ def test_decoding_of_any_ids_equals_the_library(spark, library):
 
 
 def test_cutting_into_pieces_and_forgetting_them_changes_no_ids(library, monkeypatch):
-    monkeypatch.setattr(pieces, "_REMEMBERED_PIECES", 20)
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 60_000)
     encode = bpe._build_encoder(pieces.read_tokenizer(tokenizer_file()))
     for first in FRAGMENTS:
         batch = ["".join((first, *rest)) for rest in product([*FRAGMENTS, ""], repeat=2)]
