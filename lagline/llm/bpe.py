@@ -57,14 +57,27 @@ def bpe_decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
         for ids in map(Ragged.of, columns):
             for rows in portions(ids.offsets, 2**20):
                 some = ids.part(rows)
-                some = some.where((some.values >= 0) & (some.values < len(spellings())))
-                tokens = Ragged.of(spellings().take(some.values.astype(np.int32)))
-                texts = Ragged(tokens.values, tokens.offsets[some.offsets])
-                yield pa.array([str(text, "utf-8", "replace") for text in texts.rows()], pa.string())
+                yield _spell(some.where((some.values >= 0) & (some.values < len(spellings()))), spellings())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
+def bpe_round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """:func:`bpe_encode` and then :func:`bpe_decode`, in one Python worker per task in place of two."""
+    tokenizer = _checked(tokenizer_path)
+    coders = once_per_worker(documents.sparkSession, tokenizer, lambda it: (_build_encoder(it), _build_spellings(it)))
+
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(columns):
+            encoder, spellings = coders()
+            ids = encoder(texts)
+            yield pa.StructArray.from_arrays([ids.as_lists(), _spell(ids, spellings)], ["ids", "text"])
+
+    both = F.arrow_udf(there_and_back, "struct<ids: array<int>, text: string>")(unicode_text())
+    fields = {"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")}
+    return documents.withColumn("decoded", both).withColumns(fields)
+
+
 def merge_short_word(word: bytes, ranks: Ranks) -> list[bytes]:
     """A word's tokens, from two flat arrays: where its parts start, and the rank of merging each with the next.
 
@@ -159,6 +172,12 @@ def _build_encoder(text: str) -> PieceEncoder:
     return PieceEncoder(tokenizer, lambda pieces: [encode(piece) for piece in pieces])
 
 
+def _spell(ids: Ragged, spellings: pa.Array) -> pa.Array:
+    tokens = Ragged.of(spellings.take(ids.values.astype(np.int32, copy=False)))
+    texts = Ragged(tokens.values, tokens.offsets[ids.offsets])
+    return pa.array([str(text, "utf-8", "replace") for text in texts.rows()], pa.string())
+
+
 def _build_spellings(text: str) -> pa.Array:
     tokenizer = json.loads(text)
     vocabulary = tokenizer["model"]["vocab"]

@@ -5,7 +5,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.llm.bpe import bpe_decode, bpe_encode
+from lagline.llm.bpe import bpe_round_trip
 from lagline.llm.documents import identified_texts, read_corpus_table
 from lagline.llm.embedding_dedup import embedding_dedup
 from lagline.llm.exact_dedup import exact_dedup
@@ -78,7 +78,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, digests of its ids and of their decoded text, and its ``token_ids``."""
-    return bpe_decode(bpe_encode(documents.select("doc_id", "text"))).select(
+    return bpe_round_trip(documents.select("doc_id", "text")).select(
         "doc_id",
         _count("token_ids", "n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

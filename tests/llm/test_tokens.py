@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from lagline.arrow import local_table
 from lagline.llm import bpe, pieces
-from lagline.llm.bpe import bpe_decode, bpe_encode, merge_long_word, merge_short_word
+from lagline.llm.bpe import bpe_decode, bpe_encode, bpe_round_trip, merge_long_word, merge_short_word
 from lagline.llm.ragged import Ragged
 from lagline.llm.token_files import read_token_files, write_token_files
 from lagline.llm.token_shards import ShardReader, ShardWriter
@@ -40,9 +40,10 @@ def texts() -> dict:
     return numbered(made + ODD_TEXTS)
 
 
-def test_encoding_and_decoding_equal_the_library_on_untidy_rows(spark, library, texts):
+@pytest.mark.parametrize("code", [lambda rows: bpe_decode(bpe_encode(rows)), bpe_round_trip], ids=["apart", "at once"])
+def test_encoding_and_decoding_equal_the_library_on_untidy_rows(spark, library, texts, code):
     untidy = untidy_documents(spark, texts)
-    found = bpe_decode(bpe_encode(untidy))
+    found = code(untidy)
     assert found.columns == untidy.columns and found.count() == untidy.count()
     for row in rows_of(found):
         assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
