@@ -19,7 +19,7 @@ from lagline.llm.blocks import BLOCK_BYTES, MANY, Blocks, addressed, bucket_of,
 from lagline.llm.documents import cut_into_chunks, identified_texts
 from lagline.llm.ragged import Ragged, least_per_group, offsets_of, portions, ranges, run_heads, run_offsets
 from lagline.llm.spans import merge_spans, remove_spans
-from lagline.llm.words import hash_windows, least_in_windows
+from lagline.llm.words import hash_windows, least_in_windows, scramble
 from lagline.workspace import releases_scratch
 
 _INITIAL_GRAM = 7
@@ -111,7 +111,9 @@ class Windows:
             starts = ranges(part.offsets[:-1], np.maximum(part.lengths - self.length + 1, 0))
             anchors = least_in_windows(grams, self.choices)[starts]
             runs = run_offsets(anchors)
-            found.append((starts[runs[:-1]] + texts.offsets[rows.start], np.diff(runs), grams[anchors[runs[:-1]]]))
+            # The anchors' own hashes are small ones, and would crowd the first buckets.
+            hashes = scramble(grams[anchors[runs[:-1]]])
+            found.append((starts[runs[:-1]] + texts.offsets[rows.start], np.diff(runs), hashes))
         return Fragments(*map(np.concatenate, zip(*found)))
 
     def triage(self, rows: pa.Table, counts: np.ndarray) -> tuple[Fragments, Fragments]:
