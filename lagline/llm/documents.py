@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lagline.functions.draws import Draws
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with all the columns it has."""
@@ -43,6 +45,12 @@ def keep_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return unique.join(wanted, unique["doc_id"] == wanted["wanted"], "left_semi")
 
 
+def draw_rows(rows: DataFrame, draws: Draws, count: int) -> DataFrame:
+    """Up to ``count`` rows at random. All but a few are dropped where they lie, before the rest meet to be ranked."""
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(draws.uniform() < share).orderBy(draws.uniform(), *rows.columns).limit(count)
+
+
 def cut_into_chunks(texts: DataFrame, size: int, overlap: int = 0) -> DataFrame:
     """One row for every ``size`` bytes of each binary ``text``, which reaches ``overlap`` bytes into the next.
 

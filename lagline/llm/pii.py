@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lagline.functions.draws import Draws
-from lagline.llm.documents import unicode_text
+from lagline.llm.documents import draw_rows, unicode_text
 from lagline.llm.pii_candidates import KINDS, WORTH_READING, Span, base_spans, candidates, features
 from lagline.llm.pii_examples import plant
 from lagline.llm.ragged import Ragged, offsets_of, text_portions
@@ -68,7 +68,7 @@ def fit_detector(annotated: DataFrame, max_lines: int = 20_000, seed: int = 0) -
 
     At most ``max_lines`` of them, drawn at random, are collected. Null spans mean that a line has none.
     """
-    rows = annotated.select(unicode_text().alias("text"), "spans").orderBy(Draws(seed, "text").bits()).limit(max_lines)
+    rows = draw_rows(annotated.select(unicode_text().alias("text"), "spans"), Draws(seed, "text"), max_lines)
     return Detector.fit(
         [(text, [Span(KINDS.index(s.kind), s.start, s.end) for s in spans or []]) for text, spans in rows.collect()]
     )
@@ -80,8 +80,7 @@ def bootstrap_detector(documents: DataFrame, lines: int = 6000, max_contexts: in
     A dozen words each are collected from at most ``max_contexts`` documents drawn at random.
     """
     words = F.split(F.substring(F.substring_index(unicode_text(), " ", _CONTEXT_WORDS), 1, 200), r"\s+")
-    drawn = documents.select(Draws(seed, "doc_id").bits().alias("draw"), words.alias("words"))
-    sample = drawn.orderBy("draw", "words").limit(max_contexts)
+    sample = draw_rows(documents.select("doc_id", words.alias("words")), Draws(seed, "doc_id"), max_contexts)
     # Words that could be identifiers themselves would be examples with a wrong label.
     plain = sample.select(F.filter("words", lambda word: (word != "") & ~word.rlike("[0-9@]")))
     contexts, chance = [row[0] for row in plain.collect()] or [[]], random.Random(seed)
