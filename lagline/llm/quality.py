@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.draws import Draws
-from lagline.llm.documents import identified_texts, text_or_empty
+from lagline.llm.documents import draw_rows, identified_texts, text_or_empty
 from lagline.llm.ragged import Ragged, text_portions
 from lagline.llm.words import hash_windows, scramble, split_words
 from lagline.workspace import materialize
@@ -40,8 +40,8 @@ def fit_quality(
     """
     usable = labels.where(F.col("quality").cast("double").isin(0, 1))
     marks = usable.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    known = marks.join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(known.orderBy(Draws(seed, "doc_id").bits(), "doc_id").limit(max_examples))
+    known = materialize(marks.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    chosen = materialize(draw_rows(known, Draws(seed, "doc_id"), max_examples))
 
     def packed_terms(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for weights in _term_weights_in_blocks(columns):
