@@ -31,6 +31,7 @@ from lagline.plans.energy_series import (
     LAGS,
     LANES,
     METER,
+    READING_MINUTES,
     READINGS,
     SLICE_LENGTH,
     WINDOW_INPUTS,
@@ -54,7 +55,6 @@ WINDOWS_PER_SEQUENCE = 20
 LSTM_LAYERS, LSTM_UNITS = 4, 4
 # Training takes lanes in stretches of this many slices: a short first one, as most lanes are short, then longer ones.
 FIRST_STRETCH, LATER_STRETCHES = 32, 256
-READING_MINUTES = 10
 
 LAG_LAYERS = [sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1]
 LAG_NETWORK = dense_network(LAG_LAYERS, relu)

@@ -1,8 +1,10 @@
 """Live counterparts of the batch jobs. Each takes a streaming DataFrame and a folder for its tables.
 
-No job sets a watermark, because none may drop a late row. Sequence jobs log what arrives, go back in each
-sequence to just before the earliest new row, and run the batch operator from there. The result equals the
-batch result however the feed is ordered, cut or restarted, and a hot run is split up just as it is in batch.
+No job sets a watermark, because none may drop a late row. Where a late row changes only its neighbours, as with
+lags and transitions, a job keeps ranges of rows in Spark's state store. Where it shifts all that follows, as with
+episodes and games, the job logs what arrives, goes back in each run to just before the earliest new row, and runs the
+batch operator from there. Either way, the result equals the batch result however the feed is ordered, cut or
+restarted, and a hot run is split up.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,14 +32,15 @@ from lagline.operators.episodes import (
     summarize_episodes,
 )
 from lagline.operators.frames import Screen, agent_steps, stacked_transitions
-from lagline.operators.framing import lag_features, lag_names
-from lagline.operators.ordering import Ordering, number_rows
+from lagline.operators.framing import lag_names
+from lagline.operators.ordering import Shift, number_rows
 from lagline.operators.relational import union_all
-from lagline.operators.replay import REPLAY_CAPACITY, transitions
+from lagline.operators.replay import REPLAY_CAPACITY
 from lagline.plans.console_games import SCREEN_HISTORY, memory_steps
-from lagline.plans.energy_series import LAGS, READINGS, energy_values
+from lagline.plans.energy_series import LAGS, READING_MINUTES, READINGS, energy_values
 from lagline.plans.policy_runs import has_observation, network_output
 from lagline.plans.retail_features import PAIR, Season
+from lagline.streaming.neighbours import shift_stream
 from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable
 from lagline.workspace import log, materialize, scratch_scope
 
@@ -84,15 +87,7 @@ def stream_item_means(sales: DataFrame, folder: str, season: Season = Season())
     """The number, mean and last date of each store's and item's season sales."""
     figures = ["count(*) AS n_rows", "avg(unit_sales) AS av_sales", "max(sale_date) AS last_date"]
     means = season.sales(sales).groupBy(*PAIR).agg(*map(F.expr, figures))
-    table = _table(sales, folder, ITEM_MEANS, PAIR, grows=False)
-
-    def update(changed: DataFrame, batch: int) -> None:
-        if table.has(batch):
-            # The aggregate saves its state only as its rows are read, which must happen on a replay too.
-            changed.write.format("noop").mode("append").save()
-        table.merge(batch, changed)
-
-    return LiveTable(means, folder, table, update)
+    return _upserting(means, folder, ITEM_MEANS, PAIR, grows=False)
 
 
 def stream_policy_scoring(steps: DataFrame, folder: str, weights: Weights) -> LiveTable:
@@ -123,28 +118,17 @@ def unusable_observations(spark: SparkSession, folder: str) -> KeyedTable:
 
 def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> LiveTable:
     """Each meter reading with its previous values. A late reading also corrects the lags of those after it."""
-    feed, names = energy_values(readings), lag_names("lag", lags)
-    table, arrivals = _table(feed, folder, LAG_FEATURES, ["reading_id"]), _arrivals(feed, folder, READINGS, lags)
-
-    def update(arrived: DataFrame, batch: int) -> None:
-        tails = _marked_tails(arrivals, batch, arrived, ["reading_id"]).withColumn("seen", F.struct("energy", "is_new"))
-        lagged = lag_features(tails, READINGS, "seen", names).withColumn("earlier", F.array(*names))
-        changed = lagged.where("is_new OR array_contains(earlier.is_new, true)")
-        table.merge(batch, changed.withColumn("lags", F.col("earlier.energy")))
-
-    return LiveTable(feed, folder, table, update)
+    shifts = {name: Shift("energy", -lag) for lag, name in enumerate(lag_names("lag", lags), start=1)}
+    minutes = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', ts)")
+    lagged = shift_stream(energy_values(readings), READINGS, F.floor(minutes / READING_MINUTES), shifts)
+    return _upserting(lagged.withColumn("lags", F.array(*shifts)), folder, LAG_FEATURES, ["reading_id"])
 
 
 def stream_transitions(steps: DataFrame, folder: str) -> LiveTable:
-    """Each console-memory step with the next one's observation."""
-    feed = memory_steps(steps)
-    table, arrivals = _table(feed, folder, TRANSITIONS, STEP), _arrivals(feed, folder, STEPS, behind=1)
-
-    def update(arrived: DataFrame, batch: int) -> None:
-        paired = transitions(_marked_tails(arrivals, batch, arrived, STEP), "ram", also=["is_new"])
-        table.merge(batch, paired.where("is_new OR next_is_new"))
-
-    return LiveTable(feed, folder, table, update)
+    """Each console-memory step with the next one's observation. A late step also corrects the one before it."""
+    following = {f"next_{name}": Shift(name, 1) for name in ("step", "observation")}
+    paired = shift_stream(memory_steps(steps).withColumnRenamed("ram", "observation"), STEPS, F.col("step"), following)
+    return _upserting(paired, folder, TRANSITIONS, STEP)
 
 
 def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> LiveTable:
@@ -153,7 +137,7 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
     Late steps can move and add episodes but never lessen their number, so no row is ever deleted.
     """
     feed = steps.select(*STEP, "reward", "done")
-    table, arrivals = _table(feed, folder, EPISODES, EPISODE), _arrivals(feed, folder, STEPS)
+    table, arrivals = _table(feed, folder, EPISODES, EPISODE), _arrivals(feed, folder)
     bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", ["episodes bigint"])
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -170,7 +154,7 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
 def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GAMES) -> LiveTable:
     """One progress row per run: its games, its recent mean return and its best mean so far."""
     feed = steps.select(*STEP, "reward", "done")
-    table, arrivals = _table(feed, folder, PROGRESS, RUN, grows=False), _arrivals(feed, folder, STEPS)
+    table, arrivals = _table(feed, folder, PROGRESS, RUN, grows=False), _arrivals(feed, folder)
     state = ["games bigint", "recent_returns array<double>", "mean_return double", "record double"]
     bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", state)
     progress = [
@@ -197,7 +181,7 @@ def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREE
     A late step shifts the blocks after it, so work resumes at the start of a game and replaces all from there.
     """
     feed = steps.where(has_bytes("screen", Screen().size)).select(*STEP, "screen", "action", "reward", "lives", "done")
-    table, arrivals = _table(feed, folder, STACKED_TRANSITIONS, STEP), _arrivals(feed, folder, STEPS)
+    table, arrivals = _table(feed, folder, STACKED_TRANSITIONS, STEP), _arrivals(feed, folder)
     bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks")
 
     def update(arrived: DataFrame, batch: int) -> None:
@@ -230,16 +214,21 @@ def _table(feed: DataFrame, folder: str, schema: str, key: Sequence[str], grows:
     return KeyedTable(feed.sparkSession, f"{folder}/table", schema, key, grows=grows)
 
 
-def _marked_tails(arrivals: ArrivalLog, batch: int, arrived: DataFrame, key: list[str]) -> DataFrame:
-    """Log a batch, and give the tails that it touches, in which its own rows are marked ``is_new``."""
-    tails = arrivals.tails(batch, arrivals.append(batch, arrived))
-    if not batch:
-        return tails.withColumn("is_new", F.lit(True))
-    return tails.join(arrivals.arrived(batch).selectExpr(*key, "true AS is_new").distinct(), key, "left")
+def _upserting(changes: DataFrame, folder: str, schema: str, key: Sequence[str], grows: bool = True) -> LiveTable:
+    """Keep a table current with the update stream of a stateful operator."""
+    table = _table(changes, folder, schema, key, grows)
+
+    def update(changed: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # The operator saves its state only as its rows are read, which must happen on a replay too.
+            changed.write.format("noop").mode("append").save()
+        table.merge(batch, changed)
+
+    return LiveTable(changes, folder, table, update)
 
 
-def _arrivals(feed: DataFrame, folder: str, ordering: Ordering, behind: int = 0) -> ArrivalLog:
-    return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema, ordering, behind)
+def _arrivals(feed: DataFrame, folder: str) -> ArrivalLog:
+    return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema)
 
 
 def _states_after_games(games: DataFrame, resume: DataFrame, window: int) -> DataFrame:

@@ -10,12 +10,11 @@ Replaced versions are removed by the run that wrote them. The few that a stopped
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagline.arrow import local_table
-from lagline.operators.ordering import Ordering
 from lagline.operators.relational import union_all
 from lagline.workspace import Storage, materialize
 
@@ -144,64 +143,43 @@ class KeyedTable:
 
 
 class ArrivalLog:
-    """Every row that has arrived, so that a row of any lateness can be put in its place.
+    """Every step that has arrived, so that a run can be recomputed from a step of any lateness.
 
-    A *place* is a struct of the order columns. An index keyed by sequence and range of batches holds the last few
-    places that each range has. Ranges widen with age, so a sequence has a logarithmic number of entries, and
-    rereading its end, with ``behind`` rows of context, opens little more than the batches that reach that far.
+    An index keyed by run and range of batches holds the last step that each range has. Ranges widen with age, so a
+    run has a logarithmic number of entries, and rereading its end opens little more than the batches that reach it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, ordering: Ordering, behind: int = 0):
-        self.keys, self._columns, self._behind = list(ordering.keys), schema.names, behind
-        self._place = f"struct({', '.join(ordering.order)})"
-        index = StructType([schema[name] for name in ordering.keys])
-        index.add("last", StructType([schema[name] for name in ordering.order]))
-        index = StructType([*index, *StructType.fromDDL("held_in bigint, oldest bigint, newest bigint")])
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        index = StructType.fromDDL("run_id bigint, last bigint, oldest bigint, newest bigint")
         self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Carried(spark, f"{folder}/index", index)
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Log a batch. Returns the sequences that it touched, with the ``first`` of their new places."""
-        self._rows.write(batch, rows)
-        places, kept = self.arrived(batch).selectExpr(*self.keys, f"{self._place} AS last"), max(self._behind, 1)
-        new = self._latest(places, "last", self.keys, kept).distinct().select("*", *[F.lit(batch).cast("long")] * 3)
-        entries = self._index.after(batch - 1).union(new).repartition(*self.keys)
+    def append(self, batch: int, steps: DataFrame) -> DataFrame:
+        """Log a batch. Returns the runs that it touched, with the ``first`` of their new steps."""
+        self._rows.write(batch, steps)
+        arrived = self._rows.read([batch])
         width = f"int(log2(1 + ({batch} - newest) div {_INDEX_DETAIL}))"
-        era = [*self.keys, "_era"]
-        ranged = entries.selectExpr("*", f"shiftleft(shiftright(newest, {width}), {width}) AS _era")
-        of_era = Window.partitionBy(*era)
-        merged = ranged.withColumns({"oldest": F.min("oldest").over(of_era), "newest": F.max("newest").over(of_era)})
-        self._index.write(batch, self._latest(merged, "last", era, kept).dropDuplicates([*era, "last"]))
-        return places.groupBy(*self.keys).agg(F.min("last").alias("first"))
-
-    def arrived(self, batch: int) -> DataFrame:
-        return self._rows.read([batch]).drop("batch")
+        entries = self._index.after(batch - 1).union(arrived.select("run_id", "step", "batch", "batch"))
+        ranges = entries.groupBy("run_id", F.expr(f"shiftleft(shiftright(newest, {width}), {width})"))
+        extent = ["max(last) AS last", "min(oldest) AS oldest", "max(newest) AS newest"]
+        self._index.write(batch, ranges.agg(*map(F.expr, extent)))
+        return arrived.groupBy("run_id").agg(F.min("step").alias("first"))
 
     def tails(self, batch: int, starts: DataFrame) -> DataFrame:
-        """The sequences in ``starts``, as logged up to ``batch``, from their place ``first`` on, with the context.
+        """The runs in ``starts``, as logged up to ``batch``, from their step ``first`` on.
 
-        A null place stands for the beginning. Rows that arrived twice are there twice.
+        Null stands for the beginning. Steps that arrived twice are there twice.
         """
-        if not batch:
-            return self.arrived(batch)
-        starts = starts.selectExpr(*self.keys, "first AS _start")
 
-        def from_start(rows: DataFrame, place: str) -> DataFrame:
-            rows = rows.join(starts, self.keys).withColumn("_is_early", F.expr(f"({place} < _start) <=> true"))
-            tail, early = rows.where("NOT _is_early"), rows.where("_is_early")
-            return tail.union(self._latest(early, place, self.keys, self._behind)) if self._behind else tail
+        def reached(rows: DataFrame, step: str) -> DataFrame:
+            return rows.join(starts.select("run_id", "first"), "run_id").where(f"first IS NULL OR {step} >= first")
 
         batches = range(batch + 1)
+        if not batch:
+            return self._rows.read(batches).drop("batch")
         if batch >= _INDEX_DETAIL:
-            needed = "explode(if(_is_early, array(held_in), sequence(oldest, newest)))"
-            reaching = from_start(self._index.after(batch), "last").selectExpr(needed).distinct()
-            batches = [number for (number,) in reaching.collect()]
-        return materialize(from_start(self._rows.read(batches), self._place).select(*self._columns))
-
-    @staticmethod
-    def _latest(rows: DataFrame, place: str, keys: Sequence[str], count: int) -> DataFrame:
-        """Each key's rows at its last ``count`` places. Spark applies the limit before the shuffle too."""
-        age = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {place} DESC) AS _age"
-        return rows.selectExpr("*", age).where(f"_age <= {count}").drop("_age")
+            needed = reached(self._index.after(batch), "last").selectExpr("explode(sequence(oldest, newest))")
+            batches = [number for (number,) in needed.distinct().collect()]
+        return materialize(reached(self._rows.read(batches), "step").drop("batch", "first"))
 
 
 class Bookmarks:
@@ -217,11 +195,10 @@ class Bookmarks:
         self._latest = F.expr(f"max_by(struct({', '.join(schema.names[1:])}), if(holds, step, NULL)) AS mark")
 
     def resume(self, batch: int, touched: DataFrame) -> DataFrame:
-        """For the runs that a batch ``touched``, the place ``first`` to go on from and its state, or nulls."""
+        """For the runs that a batch ``touched``, the step ``first`` to go on from and its state, or nulls."""
         marks = touched.join(self._marks.after(batch - 1), "run_id", "left")
-        latest = marks.selectExpr("*", "step <= first.step AS holds").groupBy("run_id").agg(self._latest)
-        place = "if(mark IS NULL, NULL, struct(mark.step)) AS first"
-        return materialize(latest.selectExpr("run_id", place, *[f"mark.{name}" for name in self._state]))
+        latest = marks.selectExpr("*", "step <= first AS holds").groupBy("run_id").agg(self._latest)
+        return materialize(latest.selectExpr("run_id", "mark.step AS first", *[f"mark.{name}" for name in self._state]))
 
     def add(self, batch: int, touched: DataFrame, candidates: DataFrame) -> DataFrame:
         """Keep some of the ``candidates`` and of the bookmarks that still hold, always including each run's last.
@@ -230,6 +207,6 @@ class Bookmarks:
         """
         earlier = self._marks.after(batch - 1).join(touched, "run_id", "left")
         marks = union_all([earlier, candidates.select("run_id", "step", *self._state)])
-        holding = marks.selectExpr("*", "first IS NULL OR step <= first.step AS holds").where("holds")
+        holding = marks.selectExpr("*", "first IS NULL OR step <= first AS holds").where("holds")
         kept = holding.groupBy("run_id", F.expr("bigint(hash(step)) & -bigint(hash(step))")).agg(self._latest)
         return self._marks.write(batch, kept.select("run_id", "mark.*")).join(touched, "run_id", "left_semi")

@@ -1,18 +1,23 @@
 """Streams end up equal to their batch definitions, although rows come late and twice and the job crashes."""
 
+import os
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lagline.operators.episodes import STEPS
+from lagline.operators.ordering import Shift
 from lagline.plans import console_games
 from lagline.sources.tables import read_feed
 from lagline.streaming import jobs
+from lagline.streaming.neighbours import shift_stream
 from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable, _Batches
 from tests.plain_games import stacked_transitions
 from tests.plain_networks import dense, softmax
@@ -111,7 +116,7 @@ def test_keyed_table_removes_the_versions_that_it_has_replaced(spark, tmp_path,
 def test_trigger_100_reads_about_as_much_as_trigger_10(spark, tmp_path, monkeypatch):
     """Every trigger brings ten steps, one of which is two triggers late."""
     steps, read, opened = spark.range(0, 1010, 1, 1).selectExpr("1L AS run_id", "id AS step"), _Batches.read, []
-    arrivals, work = ArrivalLog(spark, str(tmp_path), steps.schema, STEPS, behind=2), {}
+    arrivals, work = ArrivalLog(spark, str(tmp_path), steps.schema), {}
     monkeypatch.setattr(_Batches, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
     monkeypatch.delattr(_Batches, "committed")
     for batch in range(101):
@@ -119,31 +124,41 @@ def test_trigger_100_reads_about_as_much_as_trigger_10(spark, tmp_path, monkeypa
         touched = arrivals.append(batch, steps.where(f"step div 10 + if(step % 10 = 5, 2, 0) = {batch}"))
         if batch in (10, 100):
             tail = sorted(row["step"] - 10 * batch for row in arrivals.tails(batch, touched).collect())
-            assert tail == [step for step in range(-17, 10) if step not in (-5, 5)]
+            assert tail == [step for step in range(-15, 10) if step not in (-5, 5)]
             work[batch] = np.sum([(len(frame.inputFiles()), frame.count()) for frame in opened], axis=0)
     assert work[100][0] <= work[10][0] and work[100][1] < 2 * work[10][1]
     assert len(list(tmp_path.glob("index/*"))) == 2
     very_late = arrivals.tails(101, arrivals.append(101, steps.where("step = 333")))
-    assert {row["step"] for row in very_late.collect()} == set(range(331, 1010)) - {995, 1005}
-
-
-def test_a_late_step_rewrites_only_the_transitions_beside_it(spark, tmp_path):
-    steps = spark.range(50).selectExpr(
-        "1L run_id", "id step", "unhex(repeat('00', 128)) ram", "0 action", "0D reward", "false done"
-    )
-    live = jobs.stream_transitions(steps, str(tmp_path))
-    live.update(steps.where("step != 20"), 0)
-    live.update(steps.where("step = 20"), 1)
-    assert sorted(map(tuple, live.table.upserted_by(1).select("step", "next_step").collect())) == [(19, 20), (20, 21)]
+    assert {row["step"] for row in very_late.collect()} == set(range(333, 1010)) - {995, 1005}
+
+
+def test_a_late_row_of_any_age_changes_only_its_neighbours_across_any_gap(spark, tmp_path):
+    steps = sorted({sign * 7**power + near for sign in (-1, 1) for power in range(22) for near in range(power % 5)})
+    steps = sorted({*steps, *range(900, 3000)})
+    deliveries = [steps[1::3], steps[::3] + steps[3:9], steps[5::3], [steps[2]], [steps[700]]]
+    (tmp_path / "inbox").mkdir()
+    feed = spark.readStream.schema("run_id bigint, step bigint").option("maxFilesPerTrigger", 1)
+    shifts = {"earlier": Shift("step", -2), "later": Shift("step", 1)}
+    for number, delivery in enumerate(deliveries):
+        file = tmp_path / f"inbox/{number}.parquet"
+        pq.write_table(pa.table({"run_id": [1] * len(delivery), "step": delivery}), file)
+        os.utime(file, (number + 1, number + 1))
+    changes, emitted = shift_stream(feed.parquet(f"{tmp_path}/inbox"), STEPS, F.col("step"), shifts), []
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/progress")
+    writer = writer.foreachBatch(lambda rows, _: emitted.append(rows.collect()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    final = {row["step"]: (row["earlier"], row["later"]) for rows in emitted for row in rows}
+    assert final == dict(zip(steps[2:], zip(steps, steps[3:])))
+    assert sorted(row["step"] for row in emitted[3]) == steps[2:5] and not emitted[4]
 
 
 def test_a_late_step_voids_only_the_bookmarks_after_it(spark, tmp_path):
     steps = spark.range(1000).selectExpr("1L AS run_id", "id AS step")
-    arrivals = ArrivalLog(spark, f"{tmp_path}/arrivals", steps.schema, STEPS)
+    arrivals = ArrivalLog(spark, f"{tmp_path}/arrivals", steps.schema)
     bookmarks, resumed = Bookmarks(spark, f"{tmp_path}/marks"), []
     deliveries = [("step < 900 AND step NOT IN (0, 500)", "100, 800"), ("step = 500", "200"), ("step >= 900", "950")]
     for batch, (arrived, marked) in enumerate([*deliveries, ("step = 0", "0")]):
         touched = arrivals.append(batch, steps.where(arrived))
-        resumed.append(bookmarks.resume(batch, touched).select("first.step").first()[0])
+        resumed.append(bookmarks.resume(batch, touched).select("first").first()[0])
         bookmarks.add(batch, touched, steps.where(f"step IN ({marked})"))
     assert resumed == [None, 100, 200, None]
