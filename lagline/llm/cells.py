@@ -93,7 +93,7 @@ def link_sets(sets: DataFrame, find_links: LinkFinder, tile_load: int, every_lin
     the first of them, and sets that turn out to be connected are not compared again. The components are the same, but
     ``links`` then means nothing.
     """
-    homed = _find_homes(sets)
+    homed = _find_homes(sets, tile_load)
     pool_load = tile_load * _POOL_SHARE
     pools = math.ceil((homed.agg(F.sum("load")).first()[0] or 1) / pool_load)
     tasks = max(shuffle_partitions(sets.sparkSession), pools // _CELLS_PER_TASK)
@@ -129,9 +129,11 @@ def link_sets(sets: DataFrame, find_links: LinkFinder, tile_load: int, every_lin
     return union_all([*found, _link_cells(visits, sets, find_links, tasks)])
 
 
-def _find_homes(sets: DataFrame) -> DataFrame:
+def _find_homes(sets: DataFrame, tile_load: int) -> DataFrame:
     """The sets that share a key, with their ``load``, ``home`` (the least set they share one with) and ``keys``."""
-    postings = sets.select("set_id", (F.col("size") + _SET_LOAD).alias("load"), F.explode("keys").alias("key"))
+    # A set cannot be divided, so however large it is, it asks for no more than one tile.
+    load = F.least(F.col("size") + _SET_LOAD, F.lit(tile_load)).alias("load")
+    postings = sets.select("set_id", load, F.explode("keys").alias("key"))
     holders = postings.groupBy("key").agg(
         F.min("set_id").alias("first"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("which")
     )
