@@ -1,7 +1,6 @@
 """Fitting forecasters to meter series, and backtesting them. One network serves all meters."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -323,24 +322,18 @@ def _fit_lanes(lanes: DataFrame, network: Network, optimizer: GradientDescent, s
             padded = {name: pad(name, size) for name in ("value", "target")}
             return stretches.where(f"stretch = {number}").withColumns(padded)
 
-        def examples_of(rows: DataFrame, min_batches: int) -> Examples:
-            once = replace(schedule, cycles=1, epochs=1, min_batches=min_batches)
-            return Examples(rows, LANE, ["length", "state", "value", "target"], once)
-
-        opening = stretch(0).withColumn("state", F.array_repeat(F.lit(0.0), LSTM_LAYERS * 2 * LSTM_UNITS))
-        first = examples_of(opening, schedule.min_batches)
-        with first.dealt() as first_portion:
-            for epoch in range(max(schedule.cycles, schedule.epochs) if values else 0):
-                rows, total = opening, 0.0
-                for number in range(last + 1):
-                    if number:
-                        rows = stretch(number).join(_exit_states(rows, stretch(number), state.weights), LANE)
-                    examples = examples_of(rows, 1) if number else first
-                    with examples.dealt() if number else nullcontext(first_portion) as portion:
-                        for part in examples.cycles():
-                            state, losses = train_cycle(examples, portion(part), objective, state, optimizer)
-                            total += losses[-1]
-                history.append(epoch_entry(epoch, total, values))
+        for epoch in range(max(schedule.cycles, schedule.epochs) if values else 0):
+            rows, total = stretch(0).withColumn("state", F.array_repeat(F.lit(0.0), LSTM_LAYERS * 2 * LSTM_UNITS)), 0.0
+            for number in range(last + 1):
+                if number:
+                    rows = stretch(number).join(_exit_states(rows, stretch(number), state.weights), LANE)
+                once = replace(schedule, cycles=1, epochs=1, min_batches=1 if number else schedule.min_batches)
+                examples = Examples(rows, LANE, ["length", "state", "value", "target"], once)
+                with examples.dealt() as portion:
+                    for part in examples.cycles():
+                        state, losses = train_cycle(examples, portion(part), objective, state, optimizer)
+                        total += losses[-1]
+            history.append(epoch_entry(epoch, total, values))
     return Fit.of(state, history)
 
 
@@ -387,6 +380,7 @@ def _backtest(
         ENERGY.from_zscore("output").alias("predicted"),
         *[ENERGY.from_zscore(name).alias(name) for name in also_scaled],
     )
+    results = materialize(results)
     errors = results.groupBy(*METER).agg(mean_squared_error("actual", "predicted").alias("mse"))
     return join_back(results, errors, METER).select(*results.columns, "mse")
 

@@ -17,6 +17,7 @@ from lagline.sources.named_files import write_named_files
 IMAGE_MAGIC, LABEL_MAGIC = 2051, 2049
 IMAGE_SUFFIX, LABEL_SUFFIX = "-images-idx3-ubyte", "-labels-idx1-ubyte"
 LABEL_HEADER_BYTES = 8
+IMAGES_PER_BATCH = 4096
 
 
 def write_idx(numbered: DataFrame, folder: str, side: int, images_per_file: int = 4096) -> int:
@@ -56,14 +57,17 @@ def read_idx(spark: SparkSession, folder: str, side: int) -> DataFrame:
             labels = _unpack(pair["labels"], LABEL_MAGIC, (), f"The label file for {name}")
             if len(images) != len(labels):
                 raise ValueError(f"There are {len(images)} images but {len(labels)} labels in {name}")
-            yield pa.record_batch(
-                {
-                    "split": pa.repeat(pair["split"], len(labels)),
-                    "position": pair["end"] - len(labels) + np.arange(len(labels)),
-                    "label": labels.astype(np.int32),
-                    "pixels": to_arrow(images.reshape(-1, side * side) / np.float32(255)),
-                }
-            )
+            positions = pair["end"] - len(labels) + np.arange(len(labels))
+            for start in range(0, len(labels), IMAGES_PER_BATCH):
+                some = slice(start, start + IMAGES_PER_BATCH)
+                yield pa.record_batch(
+                    {
+                        "split": pa.repeat(pair["split"], len(labels[some])),
+                        "position": positions[some],
+                        "label": labels[some].astype(np.int32),
+                        "pixels": to_arrow(images[some].reshape(-1, side * side) / np.float32(255)),
+                    }
+                )
 
     images, labels, pair = files(IMAGE_SUFFIX), files(LABEL_SUFFIX), ["split", "shard"]
     if alone := images.union(labels).groupBy(*pair).count().where("count != 2").first():

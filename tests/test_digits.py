@@ -146,3 +146,22 @@ def test_a_rerun_trains_on_from_the_latest_checkpoint(spark, tables, tmp_path):
         digits.digit_cnn_small(spark, tables, str(tmp_path), schedule=brief)
         steps.append(CheckpointStore(spark, f"{tmp_path}/model").restore("digit_cnn").step)
     assert steps[1] == 2 * steps[0] > 0
+
+
+def test_scoring_with_a_trained_model_folder_reproduces_its_results(spark, tables, tmp_path):
+    brief = Schedule(cycles=2, batch_size=8, min_batches=30)
+    for train, score in (
+        (digits.digit_cnn_wide, digits.digit_cnn_scoring),
+        (digits.digit_autoencoder, digits.autoencoder_scoring),
+    ):
+        trained = train(spark, tables, f"{tmp_path}/{train.__name__}", schedule=brief)
+        scored = score(spark, tables, f"{tmp_path}/{train.__name__}/model")
+        assert_same(scored.join(trained, "image_id", "left_semi"), rows_of(trained.select(scored.columns)), 1e-5)
+
+
+def test_the_autoencoder_reports_one_cost_for_every_pass_over_its_images(spark, tables, tmp_path):
+    count = sum(row["split"] == "train" for row in whole_images(tables))
+    digits.digit_autoencoder(spark, tables, str(tmp_path), schedule=Schedule(2, batch_size=count, min_batches=3))
+    history = json.loads((tmp_path / "training.json").read_text())["history"]
+    assert [entry["epoch"] for entry in history] == list(range(6))
+    assert all(entry["total_loss"] == pytest.approx(count * entry["mean_loss"]) for entry in history)
