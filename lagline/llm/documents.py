@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.functions.draws import Draws
+from lagline.workspace import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,10 +40,13 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents).select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
 
 
-def keep_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of ``documents``, with all its columns, for each ``doc_id`` in ``ids``."""
-    unique, wanted = one_row_per_id(documents), ids.select(F.col("doc_id").alias("wanted"))
-    return unique.join(wanted, unique["doc_id"] == wanted["wanted"], "left_semi")
+def drop_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per id of ``documents``, with all its columns, but for each ``doc_id`` in ``ids``.
+
+    The ids are written out first. Spark then knows their size, and leaves the texts where they are if they are few.
+    """
+    unique, unwanted = one_row_per_id(documents), materialize(ids.select(F.col("doc_id").alias("unwanted")))
+    return unique.join(unwanted, unique["doc_id"] == unwanted["unwanted"], "left_anti")
 
 
 def draw_rows(rows: DataFrame, draws: Draws, count: int) -> DataFrame:
