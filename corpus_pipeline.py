@@ -8,7 +8,7 @@ none out.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.llm.documents import keep_documents, read_corpus_table
+from lagline.llm.documents import drop_documents, read_corpus_table
 from lagline.llm.exact_dedup import exact_dedup
 from lagline.llm.jaccard import jaccard_join
 from lagline.llm.jobs import quality_model, round_trip
@@ -25,12 +25,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the greatest id."""
-    return keep_documents(docs, exact_dedup(docs).where("kept"))
+    return drop_documents(docs, exact_dedup(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the least id."""
-    return keep_documents(docs, jaccard_join(docs, count_links=False).where("doc_id = component_id"))
+    return drop_documents(docs, jaccard_join(docs, count_links=False).where("doc_id != component_id"))
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
