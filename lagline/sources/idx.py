@@ -4,6 +4,7 @@ A split is ``<split>-images-idx3-ubyte`` with ``<split>-labels-idx1-ubyte``, or
 ``<split>-<shard>-...``. A file holds a big-endian magic number, its dimensions, and then unsigned bytes.
 """
 
+import math
 import struct
 from collections.abc import Iterator
 
@@ -12,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lagline.arrow import iterate_rows, to_arrow
-from lagline.sources.named_files import write_named_files
+from lagline.sources.named_files import open_folder, write_named_files
 
 IMAGE_MAGIC, LABEL_MAGIC = 2051, 2049
 IMAGE_SUFFIX, LABEL_SUFFIX = "-images-idx3-ubyte", "-labels-idx1-ubyte"
 LABEL_HEADER_BYTES = 8
-IMAGES_PER_BATCH = 4096
+_RANGES_PER_TASK = 16
 
 
 def write_idx(numbered: DataFrame, folder: str, side: int, images_per_file: int = 4096) -> int:
@@ -35,9 +36,10 @@ def write_idx(numbered: DataFrame, folder: str, side: int, images_per_file: int
     return write_named_files(numbered.selectExpr(f"inline(array({images}, {labels}))"), folder)
 
 
-def read_idx(spark: SparkSession, folder: str, side: int) -> DataFrame:
+def read_idx(spark: SparkSession, folder: str, side: int, images_per_range: int = 4096) -> DataFrame:
     """One row per image: ``split``, ``position`` in it across files, ``label`` and ``pixels`` from 0 to 1.
 
+    Images have a fixed size, so tasks read ranges of them straight from their place in a file, however large it is.
     Fails on a file without its partner, a wrong magic number or size, or partners that differ in count.
     """
 
@@ -46,44 +48,50 @@ def read_idx(spark: SparkSession, folder: str, side: int) -> DataFrame:
         return spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}").selectExpr(
             f"regexp_extract(path, {name}, 1) AS split",
             f"coalesce(-try_cast(regexp_extract(path, {name}, 2) AS bigint), 0) AS shard",
+            "path",
             "length",
-            "content",
         )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in iterate_rows(batches):
-            name = f"shard {pair['shard']} of split {pair['split']}"
-            images = _unpack(pair["content"], IMAGE_MAGIC, (side, side), f"The image file for {name}")
-            labels = _unpack(pair["labels"], LABEL_MAGIC, (), f"The label file for {name}")
-            if len(images) != len(labels):
-                raise ValueError(f"There are {len(images)} images but {len(labels)} labels in {name}")
-            positions = pair["end"] - len(labels) + np.arange(len(labels))
-            for start in range(0, len(labels), IMAGES_PER_BATCH):
-                some = slice(start, start + IMAGES_PER_BATCH)
+        for part in iterate_rows(batches):
+            name = f"shard {part['shard']} of split {part['split']}"
+            wanted = slice(part["start"], part["start"] + images_per_range)
+            count, images = _read_items(part["path"], IMAGE_MAGIC, (side, side), wanted, f"The image file for {name}")
+            labelled, labels = _read_items(part["label_path"], LABEL_MAGIC, (), wanted, f"The label file for {name}")
+            if count != labelled:
+                raise ValueError(f"There are {count} images but {labelled} labels in {name}")
+            if count:
                 yield pa.record_batch(
                     {
-                        "split": pa.repeat(pair["split"], len(labels[some])),
-                        "position": positions[some],
-                        "label": labels[some].astype(np.int32),
-                        "pixels": to_arrow(images[some].reshape(-1, side * side) / np.float32(255)),
+                        "split": pa.repeat(part["split"], len(labels)),
+                        "position": part["end"] - count + part["start"] + np.arange(len(labels)),
+                        "label": labels.ravel().astype(np.int32),
+                        "pixels": to_arrow(images / np.float32(255)),
                     }
                 )
 
     images, labels, pair = files(IMAGE_SUFFIX), files(LABEL_SUFFIX), ["split", "shard"]
     if alone := images.union(labels).groupBy(*pair).count().where("count != 2").first():
         raise ValueError(f"Shard {alone['shard']} of split {alone['split']} needs one image and one label file")
-    ends = labels.selectExpr(
-        *pair, f"sum(length - {LABEL_HEADER_BYTES}) OVER (PARTITION BY split ORDER BY shard) AS end"
-    )
-    paired = images.join(labels.selectExpr(*pair, "content AS labels"), pair, "left").join(ends, pair, "left")
-    return paired.mapInArrow(decode, "split string, position bigint, label int, pixels array<float>")
-
-
-def _unpack(content: bytes, magic: int, item_shape: tuple[int, ...], name: str) -> np.ndarray:
-    header = struct.Struct(f">{2 + len(item_shape)}I")
-    if len(content) < header.size or header.unpack_from(content)[0] != magic:
-        raise ValueError(f"{name} does not start with the magic number {magic} and a whole header")
-    _, count, *shape = header.unpack_from(content)
-    if tuple(shape) != item_shape or len(content) != header.size + count * int(np.prod(item_shape)):
-        raise ValueError(f"{name} has the wrong size for {count} items of shape {item_shape}")
-    return np.frombuffer(content, np.uint8, offset=header.size).reshape(count, *item_shape)
+    items = f"length - {LABEL_HEADER_BYTES}"
+    ends = labels.selectExpr("*", f"sum({items}) OVER (PARTITION BY split ORDER BY shard) AS end")
+    starts = f"explode(sequence(0, greatest({items} - 1, 0), {images_per_range})) AS start"
+    ranges = images.join(ends.selectExpr(*pair, "path AS label_path", "end", starts), pair)
+    tasks = max(labels.selectExpr(starts).count() // _RANGES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return ranges.repartition(tasks).mapInArrow(decode, "split string, position bigint, label int, pixels array<float>")
+
+
+def _read_items(path: str, magic: int, item_shape: tuple[int, ...], wanted: slice, name: str) -> tuple[int, np.ndarray]:
+    """How many items the file has, and a row of bytes for each of those ``wanted``."""
+    header, item_bytes = struct.Struct(f">{2 + len(item_shape)}I"), math.prod(item_shape)
+    files, path = open_folder(path)
+    with files.open_input_file(path) as stream:
+        opening = stream.read(header.size)
+        if len(opening) < header.size or header.unpack(opening)[0] != magic:
+            raise ValueError(f"{name} does not start with the magic number {magic} and a whole header")
+        _, count, *shape = header.unpack(opening)
+        if tuple(shape) != item_shape or stream.size() != header.size + count * item_bytes:
+            raise ValueError(f"{name} has the wrong size for {count} items of shape {item_shape}")
+        start, stop, _ = wanted.indices(count)
+        content = stream.read_at((stop - start) * item_bytes, header.size + start * item_bytes)
+    return count, np.frombuffer(content, np.uint8).reshape(-1, item_bytes)

@@ -26,6 +26,20 @@ def test_plain_idx_pairs_need_no_shard_number(spark, tmp_path):
     assert found[0]["pixels"] == pytest.approx([0, 0.2, 0.4, 1])
 
 
+def test_one_idx_file_is_read_by_many_tasks(spark, tmp_path):
+    pixels = np.random.default_rng(0).integers(0, 256, (130, 4), np.uint8)
+    (folder := tmp_path / "hand writing").mkdir()
+    for shard, part in enumerate((pixels[:101], pixels[:0], pixels[101:])):
+        images, labels = struct.pack(">4I", 2051, len(part), 2, 2), struct.pack(">2I", 2049, len(part))
+        (folder / f"train-{shard}-images-idx3-ubyte").write_bytes(images + part.tobytes())
+        (folder / f"train-{shard}-labels-idx1-ubyte").write_bytes(labels + (part[:, 0] % 10).tobytes())
+    read = read_idx(spark, str(folder), side=2, images_per_range=10)
+    found = sorted(read.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert [row[:3] for row in found] == [("train", at, image[0] % 10) for at, image in enumerate(pixels)]
+    assert np.array([row["pixels"] for row in found]) == pytest.approx(pixels / 255)
+    assert len({row["task"] for row in found[:101]}) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 @pytest.mark.parametrize(
     "images, labels, complaint",
     [
