@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagline.arrow import to_arrow, to_numpy
@@ -24,9 +24,10 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per key: ``members``, their ``mean``, and the ``band_low`` and ``band_high`` quantiles of resampled means.
 
-    A group of more than ``shard_rows`` is split into shards by ``member``. From a common seed, all of them
-    work out the same multinomial division of each resample's draws, so their sums add up to an exact resample.
+    Null values are left out. A group's values are ranked by a hash of ``member`` and cut into shards of about
+    ``shard_rows``. How often a resample draws a rank does not depend on the cuts, so neither do the bands.
     """
+    rows = rows.where(F.col(value).isNotNull())
     groups = materialize(
         rows.groupBy(*keys).agg(
             F.expr("count(*) AS members"),
@@ -34,11 +35,11 @@ def bootstrap_means(
             F.expr(f"min({value}) < max({value}) AS _varies"),
         )
     )
-    shard = Draws(seed, member).integer(F.ceil(F.col("members") / shard_rows)).alias("_shard")
+    lot = Draws(seed, member).uniform()
     shards = (
         rows.join(groups.where("_varies"), list(keys))
-        .groupBy(*keys, "members", shard)
-        .agg(F.expr(f"sort_array(collect_list({value})) AS _values"))
+        .groupBy(*keys, "members", F.floor(lot * F.ceil(F.col("members") / shard_rows)).alias("_shard"))
+        .agg(F.sort_array(F.collect_list(F.struct(lot, F.col(value).alias("value"))))["value"].alias("_values"))
     )
     whole = F.arrow_udf(lambda values: _whole_bands(values, band, resamples, seed), "array<double>")
     bands = shards.where(f"members <= {shard_rows}").select(*keys, whole("_values").alias("_band"))
@@ -49,38 +50,52 @@ def bootstrap_means(
     )
 
 
+def _resample_shares(members: int, ranks: range, resamples: int, seed: int) -> np.ndarray:
+    """A row for each of ``ranks``, with the share of every resample's ``members`` draws that fall on it.
+
+    The draws are divided down a binary tree over all ranks. Each node has a seed of its own, so any stretch of ranks
+    can be worked out without the others.
+    """
+
+    def divide(low: int, high: int, draws: np.ndarray) -> list[np.ndarray]:
+        if high <= ranks.start or low >= ranks.stop:
+            return []
+        if high - low == 1:
+            return [draws]
+        middle = (low + high) // 2
+        below = np.random.default_rng([seed, low, high]).binomial(draws, (middle - low) / (high - low))
+        return divide(low, middle, below) + divide(middle, high, draws - below)
+
+    return np.array(divide(0, members, np.full(resamples, members))) / members
+
+
 def _whole_bands(groups: pa.Array, band: tuple[float, float], resamples: int, seed: int) -> pa.Array:
-    """Groups of one size share their resamples, which turns the work into a matrix product."""
+    """Groups of one shard need no exchange. Those of one size share their resamples, which makes a matrix product."""
     sizes, bands = to_numpy(groups.value_lengths()), np.empty((len(groups), 2))
-    for size in np.unique(sizes):
-        shares = np.random.default_rng([seed, size]).multinomial(size, np.full(size, 1 / size), resamples) / size
-        alike = np.flatnonzero(sizes == size)
+    for size in np.unique(sizes).tolist():
+        shares, alike = _resample_shares(size, range(size), resamples, seed), np.flatnonzero(sizes == size)
         for some in np.array_split(alike, len(alike) // 512 + 1):
-            bands[some] = np.quantile(to_numpy(groups.take(some)) @ shares.T, band, axis=1, method="inverted_cdf").T
+            bands[some] = np.quantile(to_numpy(groups.take(some)) @ shares, band, axis=1, method="inverted_cdf").T
     return to_arrow(bands)
 
 
 def _sharded_bands(shards: DataFrame, keys: Sequence[str], band: tuple[float, float], resamples: int, seed: int):
-    def resampled_sums(values: np.ndarray, sizes: np.ndarray, place: int) -> np.ndarray:
-        common, own = np.random.default_rng(seed), np.random.default_rng([seed, place])
-        draws = (common.multinomial(sizes.sum(), sizes / sizes.sum())[place - 1] for _ in range(resamples))
-        return np.array([own.choice(values, count).sum() for count in draws])
+    """Each shard gives its part of every resampled mean, and Spark adds the parts up."""
+
+    def part_of_means(values: list[float], members: int, end: int) -> np.ndarray:
+        return values @ _resample_shares(members, range(end - len(values), end), resamples, seed)
 
     @F.arrow_udf("array<double>")
-    def shard_sums(values: pa.Array, sizes: pa.Array, places: pa.Array) -> pa.Array:
-        unpacked = [column.to_numpy(zero_copy_only=False) for column in (values, sizes, places)]
-        return to_arrow(np.array([resampled_sums(*shard) for shard in zip(*unpacked)]))
+    def parts(values: pa.Array, members: pa.Array, ends: pa.Array) -> pa.Array:
+        return to_arrow(np.array(list(map(part_of_means, values.to_pylist(), members.to_pylist(), ends.to_pylist()))))
 
     shards = materialize(shards)
-    layouts = shards.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(struct(_shard, size(_values) AS size))) AS _all")
-    )
-    sums = shard_sums("_values", "_all.size", F.expr("array_position(_all._shard, _shard)"))
+    so_far = F.sum(F.size("_values")).over(Window.partitionBy(*keys).orderBy("_shard"))
     return (
-        shards.join(materialize(layouts), list(keys))
-        .select(*keys, "members", F.posexplode(sums).alias("_resample", "_sum"))
+        shards.join(shards.select(*keys, "_shard", so_far.alias("_end")), [*keys, "_shard"])
+        .select(*keys, F.posexplode(parts("_values", "members", "_end")).alias("_resample", "_part"))
         .groupBy(*keys, "_resample")
-        .agg(F.expr("sum(_sum / members) AS _mean"))
+        .agg(F.sum("_part").alias("_mean"))
         .groupBy(*keys)
         .agg(F.array(*[F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY _mean)") for share in band]))
     )

@@ -87,3 +87,12 @@ def test_bootstrap_bands_hold_for_smooth_and_for_lopsided_groups(spark, shard_ro
     mean, error = groups["smooth"].mean(), groups["smooth"].std() / 20
     assert found["smooth"] == pytest.approx((mean - error, mean + error), abs=0.12 * error)
     assert (found["one outlier"], found["flat"]) == (pytest.approx((0, 2)), (0.1, 0.1))
+
+
+def test_bootstrap_bands_are_the_same_however_a_group_is_divided(spark):
+    table = spark.range(330).selectExpr("id", "id < 300 AS is_large", "exp(sin(id) * 3) AS x")
+    whole, divided = (
+        np.array(sorted(bootstrap_means(table, ["is_large"], "id", "x", shard_rows=shard_rows).collect()))
+        for shard_rows in (2048, 7)
+    )
+    assert divided == pytest.approx(whole, rel=1e-12)
