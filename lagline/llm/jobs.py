@@ -1,5 +1,6 @@
 """Each corpus operator applied to its whole table in a data folder, with compact results that are easy to compare."""
 
+from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +27,20 @@ def corpus_sql(name: str) -> str:
     return (resources.files("lagline.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def domain_mix(spark: SparkSession, data_dir: str, domain_column: str = "lang") -> DataFrame:
-    """How often to use each document for the same number of tokens in all, shared equally between the domains.
+def domain_mix(
+    spark: SparkSession,
+    data_dir: str,
+    domain_column: str = "lang",
+    targets: Mapping[str, float] | None = None,
+    trust: float = 0.0,
+) -> DataFrame:
+    """How often to use each document for the same number of tokens in all, shared by ``targets`` or else equally.
 
-    The classifier learns from the documents whose ``domain_column`` is filled in.
+    The classifier learns from the documents whose ``domain_column`` is filled in. To mix by a column that the words do
+    not give away, as is often so with ``source``, give it some ``trust`` (see :func:`fit_domains`).
     """
     documents = _documents(spark, data_dir)
-    return mix_domains(documents, fit_domains(documents, domain_column))
+    return mix_domains(documents, fit_domains(documents, domain_column, trust=trust), targets)
 
 
 def is_held_out() -> Column:

@@ -24,15 +24,26 @@ _STEPS_PER_TABLE = 10
 
 
 class DomainModel(NamedTuple):
-    """Multinomial naive Bayes. ``weights`` has, per ``feature``, its log-likelihood ``w<i>`` in each domain."""
+    """Multinomial naive Bayes. ``weights`` has, per ``feature``, its log-likelihood ``w<i>`` in each domain.
+
+    ``trust`` is the share of a document's membership that its own entry in ``column`` decides.
+    """
 
     domains: list[str]
     log_priors: list[float]
     weights: DataFrame
+    column: str
+    trust: float
 
 
-def fit_domains(labelled: DataFrame, domain_column: str, smoothing: float = 0.5) -> DomainModel:
-    """Learn to tell domains apart from all words of all rows that have both a ``text`` and a domain."""
+def fit_domains(labelled: DataFrame, domain_column: str, smoothing: float = 0.5, trust: float = 0.0) -> DomainModel:
+    """Learn to tell domains apart from all words of all rows that have both a ``text`` and a domain.
+
+    By default documents are then placed by their words alone. Domains that read alike, as two crawls of the same sites
+    do, can be mixed only with some ``trust`` in what the documents' own ``domain_column`` says, up to 1.
+    """
+    if not 0 <= trust <= 1:
+        raise ValueError(f"Trust must lie between 0 and 1, got {trust}")
     domain = F.col(domain_column).cast("string")
     words = labelled.where(domain.isNotNull()).select(domain.alias("domain"), _words().alias("word"))
     counts = materialize(words.where("word != ''").groupBy("domain", _feature().alias("feature")).count())
@@ -43,7 +54,8 @@ def fit_domains(labelled: DataFrame, domain_column: str, smoothing: float = 0.5)
     likelihoods = [(seen[name] + smoothing) / (total + smoothing * FEATURES) for name, total in totals.items()]
     weights = [F.log(likelihood).alias(f"w{place}") for place, likelihood in enumerate(likelihoods)]
     log_priors = [math.log(total / sum(totals.values())) for total in totals.values()]
-    return DomainModel(list(totals), log_priors, counts.groupBy("feature").agg(F.count("*").alias("domains"), *weights))
+    by_feature = counts.groupBy("feature").agg(F.count("*").alias("domains"), *weights)
+    return DomainModel(list(totals), log_priors, by_feature, domain_column, trust)
 
 
 def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
@@ -51,19 +63,27 @@ def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
 
     Words are far from independent, so their joint log-likelihood is divided by the root of their number, which keeps
     a short or mixed text shared between domains. A text without known words gets the domains' prior shares.
+    Where the recorded domain is null or new to the model, the words decide alone, whatever the model's trust.
     """
-    words = one_row_per_id(documents).select("doc_id", _words().alias("word"))
-    features = words.select("doc_id", F.when(F.col("word") != "", _feature()).alias("feature"))
+    recorded = F.col(model.column) if model.trust else F.lit(None)
+    own_place = F.array_position(_names(model), recorded.cast("string")) - 1
+    words = one_row_per_id(documents).select("doc_id", own_place.alias("recorded"), "text").withColumn("word", _words())
+    features = words.select("doc_id", "recorded", F.when(F.col("word") != "", _feature()).alias("feature"))
     sums = [F.sum(F.coalesce(f"w{place}", F.lit(0.0))).alias(f"w{place}") for place in range(len(model.domains))]
-    evidence = features.join(F.broadcast(model.weights), "feature", "left").groupBy("doc_id")
+    evidence = features.join(F.broadcast(model.weights), "feature", "left").groupBy("doc_id", "recorded")
     damping = F.sqrt(F.greatest("n_tokens", F.lit(1)))
     logits = _doubles([F.col(f"w{place}") / damping + prior for place, prior in enumerate(model.log_priors)])
+    trust = F.when(F.col("recorded") >= 0, model.trust).otherwise(0.0)
+
+    def posterior(odds: Column, place: Column) -> Column:
+        return (1 - trust) * odds / F.col("total") + F.when(place == F.col("recorded"), trust).otherwise(0.0)
+
     return (
         evidence.agg(F.count("feature").alias("n_tokens"), *sums)
-        .select("doc_id", "n_tokens", logits.alias("logits"))
-        .selectExpr("doc_id", "n_tokens", "transform(logits, x -> exp(x - array_max(logits))) AS odds")
+        .select("doc_id", "n_tokens", "recorded", logits.alias("logits"))
+        .selectExpr("*", "transform(logits, x -> exp(x - array_max(logits))) AS odds")
         .selectExpr("*", "aggregate(odds, 0D, (sum, x) -> sum + x) AS total")
-        .selectExpr("doc_id", "n_tokens", "transform(odds, x -> x / total) AS posteriors")
+        .select("doc_id", "n_tokens", F.transform("odds", posterior).alias("posteriors"))
     )
 
 
@@ -129,8 +149,7 @@ def mix_domains(
     if shares and (min(shares) < 0 or not sum(shares)):
         raise ValueError("Target weights must not be negative, and one must be positive")
     rates = fit_rates(materialize(domain_posteriors(documents, model)), shares, budget, max_rate)
-    names = F.array(*map(F.lit, model.domains)).cast("array<string>")
-    likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
+    likeliest = F.get(_names(model), F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
     # Rounding hides the last bits of the totals, which depend on the order in which tasks end.
     rate = F.round("rate", 9)
     copies = F.floor(rate + Draws(seed, "doc_id").uniform()).cast("int")
@@ -146,6 +165,10 @@ def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
     return used.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _names(model: DomainModel) -> Column:
+    return F.array(*map(F.lit, model.domains)).cast("array<string>")
+
+
 def _words() -> Column:
     """One row per word, among which there may be empty ones."""
     return F.explode_outer(F.split(text_or_empty(), r"\s+"))

@@ -52,6 +52,21 @@ def test_expected_totals_meet_the_targets_and_copies_follow_the_rates(documents,
     assert Counter(row["doc_id"] for row in rows_of(mixed)) == +Counter({i: row["copies"] for i, row in found.items()})
 
 
+def test_sources_that_read_alike_are_mixed_by_trusting_the_recorded_one(spark):
+    sources = ["hot"] * 60 + ["rare"] * 20 + [None, "new"]
+    rows = [{"doc_id": i, "text": "all the same words", "topic": source} for i, source in enumerate(sources)]
+    alike = with_clashing_columns(local_table(spark, rows, SCHEMA)).selectExpr("*", "'theirs' AS recorded")
+    labelled = alike.where("topic != 'new'")
+    halfway = by_id(domain_posteriors(alike, fit_domains(labelled, "topic", trust=0.5)))
+    by_words = np.array(halfway[80]["posteriors"])
+    assert halfway[81]["posteriors"] == pytest.approx(by_words) and by_words.sum() == pytest.approx(1)
+    assert halfway[60]["posteriors"] == pytest.approx((by_words + [0, 1]) / 2)
+    found = by_id(mix_domains(labelled, fit_domains(labelled, "topic", trust=1)))
+    assert [found[i]["rate"] for i in range(80)] == pytest.approx([2 / 3] * 60 + [2] * 20)
+    with pytest.raises(ValueError, match="Trust"):
+        fit_domains(labelled, "topic", trust=2)
+
+
 def test_descent_equals_plain_projected_gradients_when_bounds_bind(spark):
     chance = np.random.default_rng(12)
     tokens, posteriors = chance.integers(1, 100, 50), chance.dirichlet([0.6, 0.6, 0.6], 50)
