@@ -87,6 +87,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     result.show(options.show, truncate=40)
 
 
+def accept_settings(parser: argparse.ArgumentParser) -> None:
+    """Add ``--set``, which may be given for each of a job's parameters."""
+    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+
+
 def _parser() -> argparse.ArgumentParser:
     jobs = BATCH_JOBS | {name: job for name, (job, _) in STREAM_JOBS.items()}
     listing = "\n".join(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
@@ -96,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
     parser.add_argument("input", help="the data folder, or for a streaming job the folder that files arrive in")
     parser.add_argument("--output", help="where to deliver; by default a new folder under spark.checkpoint.dir")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
+    accept_settings(parser)
     parser.add_argument("--follow", action="store_true", help="keep a streaming job running once it has caught up")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=10, help="how many result rows to print")
