@@ -2,6 +2,7 @@
 
 import argparse
 
+from lagline.cli import accept_settings
 from lagline.llm import jobs
 from lagline.session import create_session
 from lagline.workspace import JobOutput, scratch_scope
@@ -28,11 +29,12 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("input", help="the folder that holds documents.parquet and the other tables")
     parser.add_argument("output", help="where to deliver the table result")
+    accept_settings(parser)
     options = parser.parse_args(arguments)
     spark, job = create_session(), JOBS[options.job]
-    delivered = {"output_dir": options.output} if job is jobs.stored_tokens else {}
+    settings = dict(options.set) | ({"output_dir": options.output} if job is jobs.stored_tokens else {})
     with scratch_scope(spark):
-        JobOutput(spark, options.output, options.job).save("result", job(spark, options.input, **delivered)).show(10)
+        JobOutput(spark, options.output, options.job).save("result", job(spark, options.input, **settings)).show(10)
 
 
 if __name__ == "__main__":
