@@ -79,6 +79,11 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragge
     return Ragged(values[ranges(starts, lengths)], offsets_of(lengths))
 
 
+def character_starts(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 bytes at which a code point begins."""
+    return np.flatnonzero(data & 0xC0 != 0x80)
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Marks the first position and each one at which any column differs from the position before."""
     heads = np.ones(len(columns[0]), bool)

@@ -25,7 +25,8 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "block bucket start rank row count copies rate score predicted spans redacted token_ids decoded kept unwanted size "
-    "keys tokens word feature domain n_bytes node root group vector"
+    "keys tokens word feature domain n_bytes node root group vector n form output restored lang_pred margin language "
+    "part words digest n_words is_copy"
 ).split()
 
 
