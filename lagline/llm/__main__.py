@@ -10,7 +10,9 @@ from lagline.workspace import JobOutput, scratch_scope
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.document_languages,
         jobs.quality_scores,
+        jobs.filter_interactions,
         jobs.exact_duplicates,
         jobs.near_duplicate_documents,
         jobs.near_duplicate_embeddings,
@@ -18,6 +20,7 @@ JOBS = {
         jobs.repeated_strings,
         jobs.personal_data,
         jobs.domain_mix,
+        jobs.infilling_round_trip,
         jobs.token_round_trip,
         jobs.stored_tokens,
     )

@@ -10,7 +10,10 @@ from lagline.llm.bpe import bpe_round_trip
 from lagline.llm.documents import identified_texts, read_corpus_table
 from lagline.llm.embedding_dedup import embedding_dedup
 from lagline.llm.exact_dedup import exact_dedup
+from lagline.llm.filter_audit import audit_filters, text_statistics
+from lagline.llm.infilling import fill_in_middle, restore_order
 from lagline.llm.jaccard import jaccard_join
+from lagline.llm.language_id import fit_languages, identify_languages
 from lagline.llm.mixing import fit_domains, mix_domains
 from lagline.llm.paragraph_dedup import paragraph_dedup
 from lagline.llm.pii import bootstrap_detector, find_personal_data
@@ -21,6 +24,15 @@ from lagline.llm.token_files import read_token_files, write_token_files
 from lagline.session import fill_cores
 from lagline.workspace import JobOutput
 
+# When a document is too short, repetitive, shouted, marked up or a copy, in terms of its text statistics.
+HEURISTIC_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 3 * n_chars",
+    "D": "has_symbol",
+    "E": "is_copy",
+}
+
 
 def corpus_sql(name: str) -> str:
     """What the job ``name`` returns, in DuckDB's SQL. The tests compare the job with it."""
@@ -127,6 +139,35 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", _count("spans", "n_spans"), digest)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, as learnt from the ``lang`` of the documents that are not held out."""
+    documents = fill_cores(_documents(spark, data_dir))
+    judged = identify_languages(documents, fit_languages(documents.where(~is_held_out())))
+    return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "margin")
+
+
+def filter_interactions(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, str] = HEURISTIC_FILTERS
+) -> DataFrame:
+    """Per language, what the heuristic filters remove in every order, and how many good and toxic documents with it.
+
+    ``filters`` are SQL conditions on the columns of :func:`text_statistics`. A document is good, or toxic, if any of
+    its labels says so.
+    """
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    marks = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    measured = text_statistics(_documents(spark, data_dir), "lang").join(marks, "doc_id", "left")
+    failures = {name: F.expr(condition) for name, condition in filters.items()}
+    return audit_filters(measured, failures, "part", {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for infilling and put it back in order, and give its cuts and digests of both texts."""
+    restored = restore_order(fill_in_middle(_documents(spark, data_dir)))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

@@ -15,6 +15,8 @@ JOBS = [
     jobs.repeated_paragraphs,
     jobs.personal_data,
     jobs.repeated_strings,
+    jobs.document_languages,
+    jobs.filter_interactions,
 ]
 
 
