@@ -45,6 +45,13 @@ class Storage:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def claim(self, path: str) -> Callable[[], None]:
         """Make the folder ``path``, and return a function that removes it, or that does nothing if it was there."""
         if self.exists(path):
@@ -157,10 +164,13 @@ class JobOutput:
         """Deliver a table and return it as read back."""
         return save_table(frame, self.path(name), partition_by)
 
+    def has(self, name: str) -> bool:
+        """Whether an earlier run delivered this table completely."""
+        return Storage(self.spark, self.folder).exists(self.path(f"{name}/_SUCCESS"))
+
     def load(self, name: str) -> DataFrame | None:
         """A table that an earlier run delivered here, or None unless it is complete."""
-        complete = Storage(self.spark, self.folder).exists(self.path(f"{name}/_SUCCESS"))
-        return self.spark.read.parquet(self.path(name)) if complete else None
+        return self.spark.read.parquet(self.path(name)) if self.has(name) else None
 
     def report(self, name: str, **figures) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
