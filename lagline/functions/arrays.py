@@ -18,10 +18,10 @@ def is_finite_vector(vector: ColumnOrName, size: int | None = None) -> Column:
 
 
 def one_hot(index: Column, size: Column | int, value_type: str = "double") -> Column:
-    """``size`` zeros with a one at the 0-based ``index``."""
-    zeros = F.array_repeat(F.lit(0).cast(value_type), size - 1)
+    """``size`` zeros with a one at the 0-based ``index``, or with none for an index of -1."""
+    zeros = F.array_repeat(F.lit(0).cast(value_type), size)
     # For a fixed size, the array to slice from is folded into a constant.
-    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), (size - index).cast("int"), size)
+    return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), (size + 1 - index).cast("int"), size)
 
 
 def argmax(vector: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lagline.functions.calendar import date_parts, payday_distance
 from lagline.functions.values import is_finite, map_values
 from lagline.models.clustering import cluster_points
-from lagline.operators.binning import approximate_edges, quantile_bins, reproducible_mean
+from lagline.operators.binning import approximate_edges, exact_means, quantile_bins
 from lagline.operators.encoding import fit_vocabularies, indicator_names, indicators, label_encode
 from lagline.operators.ordering import Ordering
 from lagline.operators.relational import (
@@ -25,7 +26,8 @@ from lagline.operators.relational import (
     union_all,
 )
 from lagline.operators.splits import in_month, split_by_date, split_by_ids, split_by_month
-from lagline.session import fill_cores, run_together
+from lagline.session import fill_cores, run_together, shuffle_partitions
+from lagline.sources.buckets import bucket_count, read_bucketed, save_bucketed
 from lagline.sources.csv_files import check_header, read_csv
 from lagline.sources.tables import SCHEMAS, read_table
 from lagline.workspace import JobOutput, materialize
@@ -34,11 +36,13 @@ FACT_TABLES = ("daily_sales", "forecast_requests")
 RETAIL_TABLES = (*FACT_TABLES, "catalog_items", "store_sites", "holiday_events")
 PAIR = ("store_nbr", "item_nbr")
 CATEGORY = ("family", "item_class", "perishable")
+ATTRIBUTES = (*CATEGORY, "city", "province", "store_type", "store_cluster", "transferred")
 
 MISSING = -1
 FLAG_CODES = {"False": 0, "True": 1}
 PERISHABLE_WEIGHTS = {0: 1.0, 1: 1.25}
 SALES_BINS = 150
+_PAGE_ROWS = 2048
 
 # The numeric model inputs in order, and the calendar columns that follow them as indicators.
 NUMERIC_FEATURES = (
@@ -103,58 +107,77 @@ def read_retail_csv(spark: SparkSession, csv_dir: str, multi_line: bool = False)
     return tables
 
 
+class Dimensions(NamedTuple):
+    """The items, stores and holiday flags as numbers.
+
+    They are encoded before they meet the facts: they are small, and their codes must not depend on the facts.
+    """
+
+    items: DataFrame
+    stores: DataFrame
+    holidays: DataFrame
+
+    @staticmethod
+    def encode(tables: Mapping[str, DataFrame], one_per_date: bool = False) -> "Dimensions":
+        """With ``one_per_date``, a date with several holiday entries keeps only its least flag."""
+        holidays = tables["holiday_events"].select(
+            F.col("holiday_date").alias("sale_date"), flag_code("transferred").alias("transferred")
+        )
+        if one_per_date:
+            holidays = holidays.groupBy("sale_date").agg(F.min("transferred").alias("transferred"))
+        encodings = [partial(label_encode, tables[name]) for name in ("catalog_items", "store_sites")]
+        items, stores = run_together(holidays.sparkSession, encodings)
+        items = items.withColumn("perishable", map_values("perishable", PERISHABLE_WEIGHTS))
+        return Dimensions(items, stores, holidays)
+
+    def attach(self, facts: DataFrame) -> DataFrame:
+        """Give raw facts their ``ATTRIBUTES``, calendar columns and a numeric flag, with -1 for missing."""
+        joined = (
+            facts.withColumn("onpromotion", flag_code("onpromotion"))
+            .join(self.items, "item_nbr", "left")
+            .join(self.stores, "store_nbr", "left")
+            .join(self.holidays, "sale_date", "left")
+        )
+        return joined.fillna(MISSING, list(ATTRIBUTES)).select(*facts.columns, *ATTRIBUTES).withColumns(_calendar())
+
+
 def prepare(tables: Mapping[str, DataFrame], season: Season = Season(), one_per_id: bool = False) -> DataFrame:
     """Join the dimensions to the sales and requests and make every column a number, with -1 for missing.
 
     A date with several holiday entries repeats its rows, unless ``one_per_id`` keeps only the least flag.
-    Dimensions are encoded before the join: they are small, and their codes must not depend on the facts.
     """
-    holidays = tables["holiday_events"].select(
-        F.col("holiday_date").alias("sale_date"), flag_code("transferred").alias("transferred")
-    )
-    if one_per_id:
-        holidays = holidays.groupBy("sale_date").agg(F.min("transferred").alias("transferred"))
-    items, stores = label_encode(tables["catalog_items"]), label_encode(tables["store_sites"])
-    calendar = date_parts("sale_date")
-    joined = (
-        fill_cores(season.stack(tables))
-        .join(items.withColumn("perishable", map_values("perishable", PERISHABLE_WEIGHTS)), "item_nbr", "left")
-        .join(stores, "store_nbr", "left")
-        .join(holidays, "sale_date", "left")
-    )
-    attributes = [*CATEGORY, "city", "province", "store_type", "store_cluster", "transferred"]
-    return joined.fillna(MISSING, attributes).select(
-        "dataset",
-        "id",
-        "sale_date",
-        *PAIR,
-        "unit_sales",
-        flag_code("onpromotion").alias("onpromotion"),
-        *attributes,
-        calendar["year"].alias("yea"),
-        calendar["month"].alias("mon"),
-        calendar["day"].alias("day"),
-        calendar["weekday"].alias("weekday"),
-        payday_distance("sale_date").alias("payday"),
-    )
+    facts = season.stack(tables).select("dataset", "id", "sale_date", *PAIR, "unit_sales", "onpromotion")
+    return Dimensions.encode(tables, one_per_id).attach(facts)
 
 
 def save_prepared(prepared: DataFrame, output: JobOutput) -> DataFrame:
-    """Deliver ``prepared_train`` and ``prepared_test``, and return their rows as read back."""
-    parts = {f"prepared_{name}": prepared.where(F.col("dataset") == name) for name in ("train", "test")}
-    return union_all(run_together(output.spark, [partial(output.save, *part) for part in parts.items()]))
+    """Deliver ``prepared_train`` and ``prepared_test``, and return their rows as read back.
+
+    Both are bucketed by store and item, so grouping or joining by the two needs no shuffle, and the largest store is
+    still spread over all buckets. Each bucket is sorted by store, so reading one store skips the pages of the others.
+    """
+    buckets = bucket_count(output.spark, shuffle_partitions(output.spark))
+
+    def save(dataset: str) -> DataFrame:
+        rows = prepared.where(F.col("dataset") == dataset).repartition(buckets, *PAIR)
+        pages = {"parquet.page.row.count.limit": _PAGE_ROWS}
+        return save_bucketed(rows, output.path(f"prepared_{dataset}"), PAIR, buckets, **pages)
+
+    return union_all(run_together(output.spark, [partial(save, "train"), partial(save, "test")]))
 
 
 def load_prepared(output: JobOutput) -> DataFrame | None:
     """The rows that :func:`save_prepared` delivered earlier, or None unless both tables are complete."""
-    train, test = output.load("prepared_train"), output.load("prepared_test")
-    return None if train is None or test is None else train.union(test)
+    names = ["prepared_train", "prepared_test"]
+    if not all(map(output.has, names)):
+        return None
+    return union_all(read_bucketed(output.spark, output.path(name)) for name in names)
 
 
 def one_row_per_id(prepared: DataFrame) -> DataFrame:
-    """Undo the repeats from holiday entries in saved tables, keeping the least flag."""
-    others = prepared.drop("transferred").columns
-    return prepared.groupBy(*others).agg(F.min("transferred").alias("transferred"))
+    """Undo the repeats from holiday entries in saved tables, keeping the least flag. They lie in one bucket."""
+    copy = f"row_number() OVER (PARTITION BY {', '.join(PAIR)}, id, dataset, sale_date ORDER BY transferred)"
+    return prepared.withColumn("_copy", F.expr(copy)).where("_copy = 1").drop("_copy")
 
 
 def bin_pairs(rows: DataFrame, bins: int = SALES_BINS) -> DataFrame:
@@ -163,24 +186,37 @@ def bin_pairs(rows: DataFrame, bins: int = SALES_BINS) -> DataFrame:
     Pairs without training rows get -1 and the middle bin.
     """
     training = rows.withColumn("unit_sales", F.expr("if(dataset = 'train', unit_sales, NULL)"))
-    means = materialize(
-        training.groupBy(*PAIR).agg(
-            reproducible_mean("unit_sales").alias("av_sales"), F.count("unit_sales").alias("support")
-        )
-    )
-    seen = quantile_bins(means.where("support > 0"), Ordering(("store_nbr",), ("av_sales", "item_nbr")), bins)
-    return union_all([seen, means.where("support = 0")]).fillna({"av_sales": MISSING, "bin": bins // 2})
+    means = materialize(exact_means(training, PAIR, "unit_sales"))
+    by_mean = Ordering(("store_nbr",), ("mean", "remainder", "item_nbr"), has_copies=False)
+    pairs = union_all([quantile_bins(means.where("support > 0"), by_mean, bins), means.where("support = 0")])
+    return pairs.selectExpr(*PAIR, "mean AS av_sales", "support", "bin").fillna({"av_sales": MISSING, "bin": bins // 2})
+
+
+def feature_layouts(rows: DataFrame) -> DataFrame:
+    """Per store: the weekdays, months and years of its ``rows``, and the ``feature_names`` that follow from them."""
+    vocabularies = fit_vocabularies(rows.withColumns(_calendar()), ["store_nbr"], INDICATOR_FEATURES)
+    names = F.concat(F.lit(list(NUMERIC_FEATURES)), indicator_names(INDICATOR_FEATURES))
+    return vocabularies.withColumn("feature_names", names)
+
+
+def add_features(prepared: DataFrame, item_bins: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add ``features`` from stored :func:`bin_pairs` and :func:`feature_layouts`. They are null without a layout."""
+    binned = prepared.join(item_bins, list(PAIR), "left").fillna({"av_sales": MISSING, "bin": SALES_BINS // 2})
+    features = F.concat(feature_array(NUMERIC_FEATURES), indicators(INDICATOR_FEATURES))
+    return binned.join(layouts, "store_nbr", "left").select(*prepared.columns, features.alias("features"))
 
 
 def design_matrix(prepared: DataFrame, output: JobOutput, season: Season = Season()) -> DataFrame:
     """Add ``features`` to stored prepared rows with unique ids, and deliver each store's ``feature_names``."""
     rows = season.hold_out(prepared)
-    names = F.concat(F.lit(list(NUMERIC_FEATURES)), indicator_names(INDICATOR_FEATURES))
-    vocabularies = fit_vocabularies(rows, ["store_nbr"], INDICATOR_FEATURES)
-    layouts = output.save("feature_names", vocabularies.withColumn("feature_names", names))
-    binned = join_back(rows, bin_pairs(rows), PAIR).join(layouts, "store_nbr", "left")
-    features = F.concat(feature_array(NUMERIC_FEATURES), indicators(INDICATOR_FEATURES))
-    return binned.select(*rows.columns, features.alias("features"))
+    item_bins, layouts = run_together(
+        output.spark,
+        [
+            lambda: materialize(bin_pairs(rows.where("dataset = 'train'"))),
+            lambda: output.save("feature_names", feature_layouts(rows)),
+        ],
+    )
+    return add_features(rows, item_bins, layouts)
 
 
 def retail_prepare(
@@ -209,7 +245,7 @@ def retail_design_matrix(
     store has. Mean sales and bins come from train rows only, so the held-out month cannot leak into them.
     """
     output = JobOutput(spark, output_dir, "retail_design_matrix")
-    prepared = materialize(prepare(read_retail(spark, data_dir), season, one_per_id=True))
+    prepared = materialize(fill_cores(prepare(read_retail(spark, data_dir), season, one_per_id=True)))
     matrix = design_matrix(prepared, output, season)
     return matrix.select("dataset", "id", "store_nbr", F.col("unit_sales").alias("label"), "features")
 
@@ -340,6 +376,12 @@ def sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile("train", "daily_sales").union(profile("test", "forecast_requests"))
 
 
+def _calendar() -> dict[str, Column]:
+    parts = date_parts("sale_date")
+    named = {"yea": parts["year"], "mon": parts["month"], "day": parts["day"], "weekday": parts["weekday"]}
+    return named | {"payday": payday_distance("sale_date")}
+
+
 def _weekday_rows(spark: SparkSession, data_dir: str, season: Season) -> DataFrame:
     rows = season.hold_out(season.stack(read_retail(spark, data_dir, FACT_TABLES)))
     return rows.withColumn("weekday", date_parts("sale_date")["weekday"])

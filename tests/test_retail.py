@@ -2,15 +2,21 @@ import csv
 import json
 import math
 from collections import defaultdict
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lagline.arrow import local_table
+from lagline.operators.binning import exact_means
 from lagline.plans import retail_features, retail_forecasts
+from lagline.sources.buckets import read_bucketed
 from lagline.sources.csv_files import write_csv
 from lagline.sources.tables import read_table
-from tests.support import assert_same, defined_rows, rows_of, sequences
+from lagline.workspace import JobOutput
+from tests.support import assert_same, defined_rows, physical_plan, rows_of, sequences
 
 
 def submitted(folder: Path) -> list[dict]:
@@ -56,6 +62,56 @@ def test_prepare_fails_on_a_wrong_header(spark, tables, csv_dir):
         retail_features.retail_prepare(spark, csv_dir)
 
 
+def test_saved_tables_lose_their_repeats_without_a_shuffle_and_one_store_is_read_alone(spark, tables, tmp_path):
+    prepared = retail_features.prepare(retail_features.read_retail(spark, tables)).limit(1000)
+    many = prepared.withColumn("store_nbr", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(300))))
+    output = JobOutput(spark, str(tmp_path), "test")
+    retail_features.save_prepared(many.withColumn("item_nbr", F.col("id")), output)
+    loaded = retail_features.load_prepared(output)
+    per_pair = retail_features.one_row_per_id(loaded).groupBy(*retail_features.PAIR).count()
+    assert "Exchange" not in physical_plan(per_pair)
+    one_store = read_bucketed(spark, output.path("prepared_train")).where("store_nbr = 150")
+    spread = one_store.select(F.input_file_name(), "unit_sales")
+    assert len({row[0] for row in spread.collect()}) == 8
+    scan = spread._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.15 * loaded.count()
+    assert not spark.catalog.listTables()
+
+
+def rational_bins(means: dict[int, Fraction], bins: int) -> dict[int, int]:
+    ranked, edges = sorted(means.values()), set()
+    for place in (Fraction(k * (len(means) - 1), bins) for k in range(bins + 1)):
+        edges.add(ranked[math.floor(place)] + place % 1 * (ranked[math.ceil(place)] - ranked[math.floor(place)]))
+    return {item: max(sum(edge < mean for edge in edges) - 1, 0) for item, mean in means.items()}
+
+
+def test_bins_equal_those_of_rational_arithmetic_at_any_magnitude(spark):
+    stores = {
+        "a trillionth apart": [[1 + 1e-12 * (item % 9), 1.0, 1 + 2e-12 * (item % 9)] for item in range(14)],
+        "beyond whole doubles": [[1e17, 1.0 * item, 3e16] for item in range(12)],
+        "extremes": [[1.7e308, 1.7e308], [1.7e308, 1.6e308], [5e-324], [1e-323, 0.0], [0.0], [3e-310, 1e-300]],
+        "same means": [[2**53 + 2.0, 0.5, 0.5], [2**53 + 2.0, 1.0, 0.0], [2.0**53, 3.0, 0.0], [1 / 3] * 7, [1 / 3]],
+    }
+    rows = [
+        {"dataset": "train", "store_nbr": store, "item_nbr": item, "unit_sales": value}
+        for store, items in stores.items()
+        for item, sales in enumerate(items)
+        for value in sales
+    ]
+    table = local_table(spark, rows, "dataset string, store_nbr string, item_nbr int, unit_sales double")
+    found = sequences(rows_of(retail_features.bin_pairs(table.repartition(5), bins=10)), "store_nbr", "item_nbr")
+    for store, items in stores.items():
+        means = {item: sum(map(Fraction, sales)) / len(sales) for item, sales in enumerate(items)}
+        assert [row["bin"] for row in found[store]] == list(rational_bins(means, 10).values())
+        assert [row["av_sales"] for row in found[store]] == list(map(float, means.values()))
+
+
+def test_weighed_sales_tie_where_their_written_figures_do(spark):
+    rows = spark.sql("VALUES (1, 0.1D), (1, 0.2), (2, 0.15), (3, NULL), (3, double('NaN')) AS t(item, sales)")
+    first, second, third = (row[1:] for row in exact_means(rows, ["item"], "sales").orderBy("item").collect())
+    assert first[:2] == second[:2] and first[0] == 0.15 and third == (None, None, 0)
+
+
 def test_approximate_edges_lie_near_their_ranks(spark, tables):
     means = defaultdict(list)
     for (store, _), mean in mean_sales(defined_rows(tables, "season_sales"), pair).items():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagline.arrow import local_table
-from lagline.operators.binning import quantile_bins, reproducible_mean
+from lagline.operators.binning import exact_means, quantile_bins
 from lagline.operators.bootstrap import bootstrap_means
 from lagline.operators.encoding import label_encode
 from lagline.operators.ordering import Ordering
@@ -30,9 +30,7 @@ def test_quantile_bins_merge_equal_edges(spark):
 def test_equal_means_tie_although_their_float_sums_differ(spark):
     groups = "array(0.1D), array(0.1D, 0.1, 0.1), array(0.3D, -0.1), array(1e300, 3e300), array(NULL)"
     values = spark.sql(f"SELECT id, explode(xs) AS x FROM (SELECT posexplode(array({groups})) AS (id, xs))")
-    assert column(values.groupBy("id").agg(reproducible_mean("x").alias("mean")), "mean") == [
-        0.1, 0.1, 0.1, 2e300, None
-    ]
+    assert column(exact_means(values, ["id"], "x"), "mean") == [0.1, 0.1, 0.1, 2e300, None]
 
 
 @pytest.mark.parametrize("max_inline", [512, 2], ids=["literal", "joined"])
