@@ -66,6 +66,10 @@ class Network:
         return self.forward(x, Pass(weights))[0]
 
 
+def in_double_precision(weights: Weights) -> Weights:
+    return {name: tensor.astype(np.float64) for name, tensor in weights.items()}
+
+
 def dense_network(sizes: Sequence[int], activation: Callable, *after_hidden: Callable) -> Network:
     """Dense layers of the given sizes, inputs first, with a linear output."""
     layers = []
@@ -130,32 +134,33 @@ class Dense:
 
 
 class Convolution:
-    """A square convolution over square, channels-last images of ``side`` pixels.
+    """A square convolution over channels-last images whose ``side`` is one number of pixels, or rows and columns.
 
-    If ``padded``, the output side is ceil(side / stride); an odd amount of padding has more at the far edge.
+    If ``padded``, the output's sides are ceil(side / stride); an odd amount of padding has more at the far edge.
     """
 
     def __init__(self, index, side, inputs, filters, size, stride=1, padded=False):
         self.index, self.w, self.b = index, f"w{index}", f"b{index}"
         self.shapes = {self.w: (size, size, inputs, filters), self.b: (filters,)}
         self.size, self.stride, self.inputs, self.filters = size, stride, inputs, filters
-        self.out = math.ceil(side / stride) if padded else (side - size) // stride + 1
-        self.canvas = max((self.out - 1) * stride + size, side)
-        margin = (self.canvas - side) // 2
-        self.image = np.s_[:, margin : margin + side, margin : margin + side]
+        sides = np.broadcast_to(side, 2)
+        self.out = -(-sides // stride) if padded else (sides - size) // stride + 1
+        self.canvas = np.maximum((self.out - 1) * stride + size, sides)
+        margins = (self.canvas - sides) // 2
+        self.image = (slice(None), *map(slice, margins, margins + sides))
 
     def patches(self, x):
         """One row per output pixel, holding the input values under the kernel."""
-        canvas = np.zeros((len(x), self.canvas, self.canvas, self.inputs), x.dtype)
+        canvas = np.zeros((len(x), *self.canvas, self.inputs), x.dtype)
         canvas[self.image] = x
         windows = sliding_window_view(canvas, (self.size, self.size, self.inputs), (1, 2, 3))
-        return windows[:, :: self.stride, :: self.stride].reshape(len(x) * self.out**2, -1)
+        return windows[:, :: self.stride, :: self.stride].reshape(-1, self.size**2 * self.inputs)
 
     def scatter(self, rows, w):
         """The transpose of the convolution, applied to one row of filter values per output pixel."""
-        canvas = np.zeros((len(rows) // self.out**2, self.canvas, self.canvas, self.inputs), rows.dtype)
+        canvas = np.zeros((len(rows) // math.prod(self.out), *self.canvas, self.inputs), rows.dtype)
         for row, column in product(range(self.size), repeat=2):
-            covered = canvas[:, row :: self.stride, column :: self.stride][:, : self.out, : self.out]
+            covered = canvas[:, row :: self.stride, column :: self.stride][:, : self.out[0], : self.out[1]]
             covered += (rows @ w[row, column].T).reshape(covered.shape)
         return canvas[self.image]
 
@@ -169,7 +174,7 @@ class Convolution:
             return self.scatter(dy, w) if self.index > 1 else None
 
         y = patches @ w.reshape(-1, self.filters) + run.weights[self.b]
-        return y.reshape(len(x), self.out, self.out, self.filters), back
+        return y.reshape(len(x), *self.out, self.filters), back
 
 
 class Mirror:

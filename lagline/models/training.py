@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lagline.arrow import to_numpy
 from lagline.functions.draws import Draws
-from lagline.models.networks import Weights
+from lagline.models.networks import Weights, in_double_precision
 from lagline.models.objectives import Objective
 from lagline.models.optimizers import GradientDescent, ModelState
 from lagline.sources.checkpoints import CheckpointStore, export_weights
@@ -97,7 +97,7 @@ class Fit(NamedTuple):
 
     @staticmethod
     def of(state: ModelState, history: list[dict]) -> "Fit":
-        return Fit({name: tensor.astype(np.float64) for name, tensor in state.weights.items()}, state.updates, history)
+        return Fit(in_double_precision(state.weights), state.updates, history)
 
     def deliver(self, output: JobOutput, model: str, fixed: Weights | None = None) -> Weights:
         """Report the history as ``training``, and export the weights and any ``fixed`` tensors to ``model``."""
@@ -116,7 +116,7 @@ class Examples:
     def __init__(self, rows: DataFrame, ids: Sequence[str], columns: Sequence[str], schedule: Schedule = FULL_BATCH):
         self._rows, self.schedule = rows.select(*columns, Draws(schedule.seed, *ids).bits().alias("lot")), schedule
         self.count, row_bytes = rows.agg(F.count("*"), F.max(_row_bytes(rows.select(*columns)))).first()
-        self.layout = schedule.layout(self.count, row_bytes or 0)
+        self.layout, self._portion = schedule.layout(self.count, row_bytes or 0), None
 
     @property
     def cycle_batches(self) -> int:
@@ -130,7 +130,13 @@ class Examples:
 
     @contextmanager
     def dealt(self) -> Iterator[Callable[[int], DataFrame]]:
-        """Write the shards, which last until the block ends. Gives a function from a number to that portion's rows."""
+        """Write the shards, which last until the block ends. Gives a function from a number to that portion's rows.
+
+        Fits that run inside such a block share its shards.
+        """
+        if self._portion:
+            yield self._portion
+            return
         spark, (portions, shards, _) = self._rows.sparkSession, self.layout
         placed = self._rows.withColumn("shard", F.pmod("lot", F.lit(portions * shards)).cast("int"))
         spread = placed.repartitionById(portions * shards, "shard").withColumn("portion", F.col("shard") % portions)
@@ -140,7 +146,11 @@ class Examples:
             writer = spread.sortWithinPartitions("portion", "shard", "lot").write.partitionBy("portion")
             writer.option("parquet.block.size", 2**31 - 1).parquet(folder)
             stored = spark.read.schema(spread.drop("lot").schema).parquet(folder)
-            yield lambda number: stored.where(F.col("portion") == number).drop("portion")
+            self._portion = lambda number: stored.where(F.col("portion") == number).drop("portion")
+            try:
+                yield self._portion
+            finally:
+                self._portion = None
 
 
 def sum_chunks(

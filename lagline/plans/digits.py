@@ -4,6 +4,8 @@ Images travel as their 784 bytes, and become values from 0 to 1 only inside the
 """
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,14 +16,16 @@ from lagline.functions.arrays import argmax, one_hot, softmax
 from lagline.functions.batched import batch_function
 from lagline.functions.losses import accuracy, cross_entropy
 from lagline.functions.values import has_bytes
-from lagline.models.networks import Convolution, Dense, Mirror, Network, Weights, dropout, flatten, max_pool, relu
-from lagline.models.objectives import mean_cross_entropy, reconstruction, summed_cross_entropy, supervised
+from lagline.models.autoencoders import RESULTS, Autoencoder, Design, image_shape_of
+from lagline.models.networks import Convolution, Dense, Network, Weights, dropout, flatten, max_pool, relu
+from lagline.models.objectives import mean_cross_entropy, summed_cross_entropy, supervised
 from lagline.models.optimizers import Adam, GradientDescent
+from lagline.models.stopping import EpochCheckpoints, Patience, StopRule, ValidatedFit, fit_until
 from lagline.models.training import FULL_BATCH, Examples, Schedule, TrainingCheckpoints, descend, fit, sum_chunks
 from lagline.operators.ordering import Ordering, number_rows
 from lagline.operators.relational import union_all
 from lagline.operators.sampling import epoch_batches
-from lagline.session import fill_cores
+from lagline.session import fill_cores, run_together
 from lagline.sources.checkpoints import Checkpoint, CheckpointStore, export_weights, latest_weights, load_checkpoints
 from lagline.sources.idx import read_idx, write_idx
 from lagline.sources.tables import read_table
@@ -50,14 +54,7 @@ WIDE_CNN = Network(
     [Dense(3, 7 * 7 * 64, 100), relu, dropout(0.4)],
     Dense(4, 100, CLASSES),
 )
-_CODER_LAYERS = [
-    Convolution(1, side=28, inputs=1, filters=10, size=3, stride=2, padded=True),
-    Convolution(2, side=14, inputs=10, filters=10, size=3, stride=2, padded=True),
-    Convolution(3, side=7, inputs=10, filters=10, size=3, stride=2, padded=True),
-]
-ENCODER = Network(*[[layer, relu] for layer in _CODER_LAYERS])
-DECODER = Network(*[[Mirror(layer), relu] for layer in reversed(_CODER_LAYERS)])
-AUTOENCODER = Network(ENCODER.layers, DECODER.layers)
+CODER_DESIGNS = ("10/3 10/3 10/3", "8/5 3/5", "6/5 12/3 10/3")
 
 
 def as_images(pixels: np.ndarray) -> np.ndarray:
@@ -151,12 +148,15 @@ def digit_checkpoint_evaluation(spark: SparkSession, data_dir: str, model: str =
 def autoencoder_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The saved ``digit_coder``'s code for every centred image, and the squared error of its reconstruction.
 
-    ``model_dir`` may name the ``model`` folder of :func:`digit_autoencoder`, which brings its own mean image.
+    ``model_dir`` may name the ``model`` folder of :func:`digit_autoencoder` or :func:`autoencoder_design_search`, which
+    brings its own design and mean image.
     """
     (weights,) = latest_weights(spark, data_dir, "digit_coder", model_dir=model_dir)
-    images = _whole_images(spark, data_dir)
-    images, mean = (images, weights[MEAN_IMAGE]) if MEAN_IMAGE in weights else _with_mean_image(images)
-    return _autoencode(images, weights, mean, {"code": "array<double>", "sse": "double"})
+    if (mean := weights.get(MEAN_IMAGE)) is None:
+        images, mean = _with_mean_image(_whole_images(spark, data_dir))
+    else:
+        images = _whole_images(spark, data_dir, size=mean.size)
+    return Autoencoder(Design.of(weights), mean).apply(fill_cores(images), weights, ["code", "sse"])
 
 
 def digit_autoencoder(
@@ -174,11 +174,57 @@ def digit_autoencoder(
     output = JobOutput(spark, output_dir, "digit_autoencoder")
     images, mean = _with_mean_image(_whole_images(spark, data_dir, output))
     examples = Examples(images.where("split = 'train'"), ["image_id"], ["pixels"], schedule)
-    objective = reconstruction(AUTOENCODER, lambda pixels: as_images(pixels) - mean)
-    fitted = fit(examples, objective, AUTOENCODER.initial_weights(schedule.seed), optimizer)
+    coder = Autoencoder(Design.named(CODER_DESIGNS[0]), mean)
+    fitted = fit(examples, coder.objective(), coder.network.initial_weights(schedule.seed), optimizer)
     weights = fitted.deliver(output, "digit_coder", {MEAN_IMAGE: mean})
-    fields = {"code": "array<double>", "reconstruction": "array<double>", "sse": "double", "baseline_sse": "double"}
-    return _autoencode(images.where("split = 'test'"), weights, mean, fields)
+    return coder.apply(fill_cores(images.where("split = 'test'")), weights)
+
+
+def autoencoder_design_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    designs: Sequence[Design | str] = CODER_DESIGNS,
+    image_shape: int | Sequence[int] = PIXELS,
+    stop: StopRule = Patience(),
+    optimizer: GradientDescent = Adam(0.01),
+    schedule: Schedule = Schedule(cycles=1, batch_size=16, min_shard_rows=1024),
+) -> DataFrame:
+    """Train autoencoders of several designs, each until its validation cost stops it, and choose the best.
+
+    After every epoch a design's cost is its mean ``sse`` on the test images, which ``stop`` sees along with the earlier
+    ones. There is a row per design and test image, from the checkpoint of the design's ``best_epoch``, and the design
+    of the least cost is ``chosen``, the first on ties. Without training or test images there is nothing to choose.
+
+    Delivers the chosen ``model`` with its mean image, and all costs as ``search``. The designs train side by side and
+    keep their ``checkpoints``, so a rerun into the same folder goes on where this one stopped.
+    """
+    output, shape = JobOutput(spark, output_dir, "autoencoder_design_search"), image_shape_of(image_shape)
+    images, mean = _with_mean_image(_whole_images(spark, data_dir, output, math.prod(shape)), shape)
+    named = [Design.named(design) if isinstance(design, str) else design for design in designs]
+    coders = {design.name: Autoencoder(design, mean) for design in named}
+    examples = Examples(images.where("split = 'train'"), ["image_id"], ["pixels"], schedule)
+    test = materialize(fill_cores(images.where("split = 'test'").select("image_id", "pixels")))
+
+    def train(name: str) -> ValidatedFit:
+        coder, folder = coders[name], output.path(f"checkpoints/{name.replace('/', 'x').replace(' ', '-')}")
+        start, checkpoints = coder.network.initial_weights(schedule.seed), EpochCheckpoints(spark, folder)
+        return fit_until(stop, partial(coder.cost, test), examples, coder.objective(), start, optimizer, checkpoints)
+
+    def scored(name: str, fitted: ValidatedFit, is_chosen: bool) -> DataFrame:
+        facts = {"costs": F.lit(fitted.costs).cast("array<double>"), "best_epoch": F.lit(fitted.best_epoch)}
+        rows = coders[name].apply(test, fitted.weights).withColumns(facts | {"chosen": F.lit(is_chosen)})
+        return rows.select(F.lit(name).alias("design"), "image_id", *facts, "chosen", *RESULTS)
+
+    if test.isEmpty():
+        return scored(named[0].name, ValidatedFit([], 0, {}), False)
+    with examples.dealt():
+        fits = dict(zip(coders, run_together(spark, [partial(train, name) for name in coders])))
+    chosen = min(fits, key=lambda name: min(fits[name].costs))
+    output.report("search", chosen=chosen, costs={name: fitted.costs for name, fitted in fits.items()})
+    tensors = fits[chosen].weights | {MEAN_IMAGE: mean}
+    export_weights(spark, output.path("model"), {"digit_coder": tensors}, fits[chosen].best_epoch)
+    return union_all(scored(name, fitted, name == chosen) for name, fitted in fits.items())
 
 
 def digit_softmax_classifier(
@@ -238,23 +284,23 @@ def softmax_gradient_descent(
     return local_table(spark, history, "updates int, loss double, weight_norm double")
 
 
-def _whole_images(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
+def _whole_images(spark: SparkSession, data_dir: str, output: JobOutput | None = None, size: int = PIXELS) -> DataFrame:
     images = read_table(spark, data_dir, "digit_images")
     if output:
-        output.set_aside("wrong_size", images.where(~has_bytes("pixels", PIXELS)))
-    return images.where(has_bytes("pixels", PIXELS))
+        output.set_aside("wrong_size", images.where(~has_bytes("pixels", size)))
+    return images.where(has_bytes("pixels", size))
 
 
-def _with_mean_image(images: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def _with_mean_image(images: DataFrame, shape: Sequence[int] = (SIDE, SIDE, 1)) -> tuple[DataFrame, np.ndarray]:
     """The images that can be centred, which is none without training images, and the mean of those."""
     sums = sum_chunks(
         images.where("split = 'train'").select("pixels"),
         lambda batch: {"images": len(batch[0]), "pixels": batch[0].sum(axis=0, dtype=np.int64)},
-        8 * PIXELS,
+        8 * math.prod(shape),
     )
     if not sums:
-        return images.where(F.lit(False)), as_images(np.zeros(PIXELS))
-    return images, as_images(sums["pixels"] / sums["images"])
+        return images.where(F.lit(False)), np.zeros((1, *shape))
+    return images, (sums["pixels"] / sums["images"]).reshape(1, *shape) / 255
 
 
 def _zero_weights(precision: type) -> Weights:
@@ -298,21 +344,3 @@ def _classify_test_split(images: DataFrame, network: Network, weights: Weights,
     quality = scored.where(IS_LABELLED).agg(accuracy("logits", "label"), cross_entropy("logits", "label")).first()
     output.report("test", accuracy=quality[0], cross_entropy=quality[1])
     return scored.select("image_id", "label", *_class_columns())
-
-
-def _autoencode(images: DataFrame, weights: Weights, mean: np.ndarray, fields: dict[str, str]) -> DataFrame:
-    def autoencode(pixels: np.ndarray) -> dict[str, np.ndarray]:
-        centered = as_images(pixels) - mean
-        code = ENCODER.predict(weights, centered)
-        decoded = DECODER.predict(weights, code)
-        results = {
-            "code": code.reshape(len(pixels), -1),
-            "reconstruction": (decoded + mean).reshape(len(pixels), -1),
-            "sse": ((decoded - centered) ** 2).sum(axis=(1, 2, 3)),
-            "baseline_sse": (centered**2).sum(axis=(1, 2, 3)),
-        }
-        return {name: results[name] for name in fields}
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    coded = batch_function(autoencode, schema, IMAGES_PER_CHUNK)("pixels").alias("coded")
-    return fill_cores(images).select("image_id", coded).select("image_id", "coded.*")

@@ -106,11 +106,12 @@ class CheckpointStore:
         )
         return complete.join(newest, CHECKPOINT)
 
-    def restore(self, model: str) -> Checkpoint | None:
-        """The latest complete checkpoint of ``model``, if there is one."""
+    def restore(self, model: str, step: int | None = None) -> Checkpoint | None:
+        """The complete checkpoint of ``model`` at ``step``, by default its latest, if there is one."""
         if not Storage(self._spark, self._folder).exists(self._folder):
             return None
-        return next(iter(load_checkpoints(self.complete(), [model])[model]), None)
+        saved = self.complete() if step is None else self.complete().where(F.col("train_step") == step)
+        return next(iter(load_checkpoints(saved, [model])[model]), None)
 
 
 def export_weights(spark: SparkSession, folder: str, models: Mapping[str, Mapping[str, np.ndarray]], step: int) -> None:
