@@ -3,7 +3,6 @@
 Unlike ``rand()``, they come out the same however the rows are ordered, partitioned or recomputed.
 """
 
-import itertools
 import math
 
 from pyspark.sql import Column
@@ -39,12 +38,14 @@ class Draws:
         radius = F.sqrt(-2 * F.log(self.fork("radius").uniform()))
         return radius * F.cos(2 * math.pi * self.fork("angle").uniform())
 
-    def bootstrap_count(self) -> Column:
-        """Poisson with mean 1: how often a row occurs in a bootstrap resample of a large table."""
-        steps = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-        uniform = self.uniform()
-        counts = [F.when(uniform < step, count) for count, step in enumerate(steps)]
-        return F.coalesce(*counts, F.lit(len(counts)))
+    def distinct_integers(self, count: int, choices: Column) -> Column:
+        """A uniform choice of ``count`` different numbers from 0 to ``choices - 1``, by Floyd's algorithm."""
+
+        def draw(chosen: Column, greatest: Column) -> Column:
+            number = self.fork(greatest).integer(greatest + 1)
+            return F.array_append(chosen, F.when(F.array_contains(chosen, number), greatest).otherwise(number))
+
+        return F.aggregate(F.sequence(choices - count, choices - 1), F.array().cast("array<bigint>"), draw)
 
 
 def sample_categorical(logits: ColumnOrName, draws: Draws) -> Column:

@@ -1,13 +1,44 @@
 """Transitions and bounded replay stores."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.operators.episodes import STEPS
-from lagline.operators.ordering import Shift, number_rows
+from lagline.functions.draws import Draws
+from lagline.operators.episodes import RUN, STEP, STEPS
+from lagline.operators.frames import AGENT_STEPS, FRAME_SKIP
+from lagline.operators.ordering import Shift, number_rows, running
+from lagline.operators.relational import join_back
+from lagline.workspace import materialize
 
 REPLAY_CAPACITY = 50_000
 
+# Given an agent's clock ``t`` and the console's ``step`` before a row, whether the run ends there.
+RunStop = Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class ReplayWindow:
+    """When an agent learns, and from what.
+
+    Attributes:
+        capacity: The rows that it remembers. The current one is among them, but is no transition yet.
+        warm_up: It learns only once its clock is beyond this.
+        update_every: It learns when its clock is a multiple of this.
+        batch_size: How many distinct transitions it draws each time. With fewer to draw from, it waits.
+    """
+
+    capacity: int = REPLAY_CAPACITY
+    warm_up: int = 50_000
+    update_every: int = 4
+    batch_size: int = 32
+
+
+def step_limit(limit: int) -> RunStop:
+    return lambda t, step: step >= limit
+
 
 def pair_with_next(steps: DataFrame, observation: str) -> DataFrame:
     """Number the steps, and give each the ``next_step`` and ``next_observation`` of its run, if any."""
@@ -26,3 +57,39 @@ def retain_newest(numbered: DataFrame, capacity: int = REPLAY_CAPACITY) -> DataF
         {"age": F.expr("length - 1 - position"), "stored": F.expr(f"least(length, {capacity})")}
     )
     return aged.where(f"age < {capacity}").drop("position", "length")
+
+
+def clock_rows(agent: DataFrame, is_usable: str, skip: int = FRAME_SKIP) -> DataFrame:
+    """Each agent step's ``position`` and clock ``t``, whether it is ``usable``, and how many ``earlier`` ones are.
+
+    The clock goes on from the agent steps that the console's step count implies before the log begins.
+    """
+    marked = agent.selectExpr(*STEP, f"coalesce({is_usable}, false) AS usable")
+    counted = running(marked, AGENT_STEPS, sums={"rows": "1", "stored": "int(usable)"}, maxima={"before": "-step"})
+    clock = f"(-before - pmod(-before, {skip})) div {skip} + rows - 1 AS t"
+    return counted.selectExpr(*STEP, "rows - 1 AS position", clock, "usable", "stored - int(usable) AS earlier")
+
+
+def plan_updates(clocked: DataFrame, window: ReplayWindow, stop: RunStop, seed: int = 0) -> DataFrame:
+    """The stored rows of :func:`clock_rows` at which the agent learns, up to the first at which ``stop`` holds.
+
+    ``updates`` numbers them from 1 to each run's ``last_update``. ``candidates`` counts the usable rows in the window,
+    and ``draws`` names the drawn ones by how many usable rows are ``earlier``. Those in a window are consecutive in
+    that count, so the window is never built: its two ends are found by one join.
+    """
+    ends = clocked.where(stop(F.col("t"), F.col("step"))).groupBy(*RUN).agg(F.min("position").alias("stopped_at"))
+    is_due = f"t > {window.warm_up} AND t % {window.update_every} = 0 AND (position >= stopped_at) IS NOT TRUE"
+    oldest = clocked.selectExpr(*RUN, f"position + {window.capacity - 1} AS position", "earlier AS evicted")
+    due = join_back(clocked, ends, RUN).where(is_due).join(oldest, [*RUN, "position"], "left").fillna({"evicted": 0})
+    ready = due.selectExpr(*STEP, "t", "evicted", "earlier - evicted AS candidates")
+    numbered = number_rows(materialize(ready.where(f"candidates >= {window.batch_size}")), AGENT_STEPS)
+    places = Draws(seed, *STEP).distinct_integers(window.batch_size, F.col("candidates"))
+    drawn = numbered.withColumn("draws", F.transform(places, lambda place: place + F.col("evicted")))
+    return drawn.selectExpr(*STEP, "t", "position + 1 AS updates", "length AS last_update", "candidates", "draws")
+
+
+def drawn_steps(updates: DataFrame, clocked: DataFrame) -> DataFrame:
+    """One row per planned update and ``slot`` of its batch, in which ``step`` is that of the drawn row."""
+    slots = updates.select(*updates.drop("step", "draws").columns, F.posexplode("draws").alias("slot", "earlier"))
+    # The exploded draws are not as small as Spark estimates, so they must not be broadcast.
+    return slots.join(clocked.where("usable").select(*STEP, "earlier").hint("shuffle_hash"), [*RUN, "earlier"])

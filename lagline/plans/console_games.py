@@ -1,6 +1,9 @@
 """Logged console games: preprocessing, replay stores, progress, exploration and Q learning."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +14,10 @@ from lagline.functions.draws import Draws, epsilon_greedy
 from lagline.functions.losses import huber
 from lagline.functions.schedules import linear_schedule, piecewise_schedule
 from lagline.functions.values import clip_reward, has_bytes
-from lagline.models.networks import Convolution, Dense, Network, dense_network, flatten, relu
+from lagline.models.networks import in_double_precision
+from lagline.models.online_q import replay_updates
 from lagline.models.optimizers import Adam, GradientDescent
-from lagline.models.q_learning import QNetwork, bellman_target
+from lagline.models.q_learning import TRANSITION, QLayers, QNetwork, bellman_target
 from lagline.models.training import Schedule
 from lagline.operators.episodes import (
     RECENT_GAMES,
@@ -36,12 +40,23 @@ from lagline.operators.frames import (
     stacked_transitions,
 )
 from lagline.operators.ordering import number_rows
-from lagline.operators.replay import REPLAY_CAPACITY, pair_with_next, retain_newest, transitions
+from lagline.operators.replay import (
+    REPLAY_CAPACITY,
+    ReplayWindow,
+    RunStop,
+    clock_rows,
+    drawn_steps,
+    pair_with_next,
+    plan_updates,
+    retain_newest,
+    step_limit,
+    transitions,
+)
 from lagline.operators.sampling import sample_distinct
 from lagline.session import fill_cores
 from lagline.sources.checkpoints import export_weights, latest_weights, load_checkpoints
 from lagline.sources.tables import read_table
-from lagline.workspace import JobOutput, materialize
+from lagline.workspace import JobOutput, materialize, scratch_scope
 
 ACTIONS = 6
 BATCH_SIZE = 32
@@ -53,19 +68,13 @@ MEMORY_EXPLORATION = [(0, 0.2), (1_000_000, 0.1), (5_000_000, 0.01)], 0.01
 SCREEN_LEARNING_RATE = [(0, 1e-3), (1_000_000, 1e-3), (5_000_000, 5e-4)], 5e-5
 MEMORY_LEARNING_RATE = [(0, 1e-4), (1_000_000, 1e-4), (5_000_000, 5e-3)], 5e-5
 STEPS_PER_UPDATE = 4
+STEP_LIMIT = 40_000_000
+# About how many bytes of batches a task takes in one wave of a run's updates.
+WAVE_BYTES = 2**26
 
-MEMORY_Q = QNetwork(dense_network([Memory().size, 128, 64, 32, ACTIONS], relu), (Memory().size,))
-SCREEN_Q = QNetwork(
-    Network(
-        [Convolution(1, side=84, inputs=SCREEN_HISTORY, filters=32, size=8, stride=4), relu],
-        [Convolution(2, side=20, inputs=32, filters=64, size=4, stride=2), relu],
-        [Convolution(3, side=9, inputs=64, filters=64, size=3), relu, flatten],
-        [Dense(4, 7 * 7 * 64, 512), relu],
-        Dense(5, 512, ACTIONS),
-    ),
-    (84, 84, SCREEN_HISTORY),
-    chunk_rows=16,
-)
+MEMORY_Q = QLayers(hidden=(128, 64, 32)).network([Memory().size], ACTIONS)
+SCREEN_LAYERS = QLayers(hidden=(512,), convolutions=((32, 8, 4), (64, 4, 2), (64, 3, 1)), padded=False)
+SCREEN_Q = SCREEN_LAYERS.network([84, 84, SCREEN_HISTORY], ACTIONS)
 
 
 def rate_by_update(knots: Sequence[tuple[int, float]], outside: float) -> Callable[[int], float]:
@@ -190,7 +199,7 @@ def bellman_errors(
     output = JobOutput(spark, output_dir, "bellman_errors")
     latest, previous = load_checkpoints(read_table(spark, data_dir, "model_weights"), [model], newest=2)[model]
     next_value = F.array_max(MEMORY_Q.action_values(previous.weights, "next_observation"))
-    valued = _playable(replay_transitions(spark, data_dir)).select(
+    valued = replay_transitions(spark, data_dir).where(_is_playable(MEMORY_Q)).select(
         *STEP,
         F.get(MEMORY_Q.action_values(latest.weights, "observation"), "action").alias("q_taken"),
         bellman_target(clip_reward("reward"), "done", next_value).alias("target"),
@@ -208,6 +217,7 @@ def q_learning_ram(
     optimizer: GradientDescent = GradientDescent(rate_by_update(*MEMORY_LEARNING_RATE), clip_norm=10),
     schedule: Schedule = Schedule(cycles=3, batch_size=BATCH_SIZE, min_batches=500, max_batches=500),
     refresh_every: int = 500,
+    network: QNetwork = MEMORY_Q,
 ) -> DataFrame:
     """Fit a dense Q network to all runs' console-memory transitions, and give its values and targets on them.
 
@@ -216,7 +226,7 @@ def q_learning_ram(
     """
     output = JobOutput(spark, output_dir, "q_learning_ram")
     agent = _preprocess(spark, data_dir, Memory(), output)
-    return _learn(stacked_transitions(agent, 1), MEMORY_Q, optimizer, schedule, refresh_every, output)
+    return _learn(stacked_transitions(agent, 1), network, optimizer, schedule, refresh_every, output)
 
 
 def q_learning_screen(
@@ -226,23 +236,73 @@ def q_learning_screen(
     optimizer: GradientDescent = Adam(rate_by_update(*SCREEN_LEARNING_RATE), clip_norm=10, epsilon=1e-4),
     schedule: Schedule = Schedule(cycles=2, batch_size=BATCH_SIZE, min_batches=16, max_batches=3000),
     refresh_every: int = 3000,
+    network: QNetwork = SCREEN_Q,
 ) -> DataFrame:
     """Fit a convolutional Q network to all runs' screen transitions, and give its values and targets on them.
 
-    The input is the episode's previous frame and the current one, so that the network can see motion. The result
-    is as in :func:`q_learning_ram`.
+    The input is the episode's previous frame and the current one, so that the network can see motion; a ``network``
+    of more channels gets more frames. The result is as in :func:`q_learning_ram`.
     """
     output = JobOutput(spark, output_dir, "q_learning_screen")
     agent = _preprocess(spark, data_dir, Screen(), output)
-    return _learn(stacked_transitions(agent, SCREEN_HISTORY), SCREEN_Q, optimizer, schedule, refresh_every, output)
+    logged = stacked_transitions(agent, network.input_shape[-1])
+    return _learn(logged, network, optimizer, schedule, refresh_every, output)
+
+
+def q_learning_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    network: QNetwork = MEMORY_Q,
+    model: str | None = "q_ram",
+    optimizer: Callable[[float], GradientDescent] = partial(GradientDescent, clip_norm=10),
+    rates: tuple[Sequence[tuple[int, float]], float] = MEMORY_LEARNING_RATE,
+    discount: float | None = None,
+    window: ReplayWindow = ReplayWindow(),
+    refresh_every: int = 500,
+    stop: RunStop = step_limit(STEP_LIMIT),
+    seed: int = 0,
+) -> DataFrame:
+    """Replay every logged run as online Q learning, in which no update sees a later or a forgotten transition.
+
+    Each run trains its own copy of the saved ``model``, or of random weights without one. A ``network`` for images
+    learns from the screens, any other from the console's memory. The ``window`` says when to update and from what,
+    ``optimizer`` is made anew for each of the ``rates`` along the agent's clock ``t``, and ``stop`` ends a run.
+
+    One row per update, with the ``drawn`` steps and their summed squared error before and after it. Delivers those as
+    ``updates``, the ones after which the frozen copy was replaced as ``refreshes``, and every run's ``final`` and
+    ``frozen`` network as ``weights``. A run that never updates has no rows: both its networks are the initial one.
+    """
+    output = JobOutput(spark, output_dir, "q_learning_replay")
+    network = network if discount is None else replace(network, discount=discount)
+    kind, history = (Screen(), network.input_shape[-1]) if len(network.input_shape) == 3 else (Memory(), 1)
+    (initial,) = latest_weights(spark, data_dir, model) if model else [network.network.initial_weights(seed)]
+    wave_updates = max(WAVE_BYTES // (2 * window.batch_size * math.prod(network.input_shape)), 1)
+    with scratch_scope(spark):
+        agent = _preprocess(spark, data_dir, kind, output)
+        clocked = materialize(clock_rows(agent, _is_playable(network)))
+        planned = plan_updates(clocked, window, stop, seed).withColumn("learning_rate", piecewise_schedule("t", *rates))
+        planned = materialize(planned)
+        slots = materialize(drawn_steps(planned.drop("t", "candidates"), clocked))
+        batches = slots.hint("shuffle_hash").join(stacked_transitions(agent, history).select(*STEP, *TRANSITION), STEP)
+        (most,) = planned.selectExpr("coalesce(max(updates), 0)").first()
+        start = in_double_precision(initial)
+        errors, tensors = replay_updates(batches, most, wave_updates, network, start, optimizer, refresh_every)
+        output.save("weights", tensors)
+        drawn = slots.groupBy(*RUN, "updates").agg(F.expr("sort_array(collect_list(struct(slot, step))).step AS drawn"))
+        described = planned.drop("last_update", "draws")
+        joined = described.join(drawn, [*RUN, "updates"]).join(errors, [*RUN, "updates"])
+        updates = output.save("updates", joined.select(*described.columns, "drawn", "error_before", "error_after"))
+    output.save("refreshes", updates.where(f"updates % {refresh_every} = 0").drop("drawn"))
+    return updates
 
 
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_steps")
 
 
-def _playable(rows: DataFrame) -> DataFrame:
-    return rows.where(f"action BETWEEN 0 AND {ACTIONS - 1}")
+def _is_playable(network: QNetwork) -> str:
+    return f"action BETWEEN 0 AND {network.actions - 1}"
 
 
 def _preprocess(
@@ -264,7 +324,7 @@ def _learn(
     output: JobOutput,
 ) -> DataFrame:
     """Delivers the errors around every frozen copy as ``training``, and both last networks as ``weights``."""
-    playable = materialize(_playable(logged))
+    playable = materialize(logged.where(_is_playable(model)))
     fitted = model.fit(playable, optimizer, schedule, refresh_every)
     output.report("training", history=fitted.history)
     networks = {"final": fitted.weights, "frozen": fitted.frozen}
@@ -277,4 +337,4 @@ def _learn(
         model.action_values(fitted.weights, "observation").alias("q_values"),
         F.array_max(model.action_values(fitted.frozen, "next_observation")).alias("next_value"),
     )
-    return valued.withColumn("target", bellman_target("reward", "done", "next_value"))
+    return valued.withColumn("target", bellman_target("reward", "done", "next_value", model.discount))

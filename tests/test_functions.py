@@ -1,6 +1,7 @@
 """Column functions on worked examples."""
 
 import math
+from itertools import combinations
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -80,5 +81,9 @@ def test_draws_depend_on_seed_and_key_but_not_on_partitioning(spark):
         return sorted(spark.range(0, 100, 1, partitions).select("id", Draws(seed, "id").uniform()).collect())
 
     assert drawn(1, 1) == drawn(1, 7) != drawn(2, 7)
-    counts = Draws(0, "id").bootstrap_count()
-    assert tuple(spark.range(50_000).agg(F.avg(counts), F.var_pop(counts)).first()) == pytest.approx((1, 1), abs=0.03)
+
+
+def test_every_choice_of_distinct_integers_is_equally_likely(spark):
+    chosen = F.sort_array(Draws(0, "id").distinct_integers(3, F.lit(5).cast("long")))
+    counts = {tuple(numbers): count for numbers, count in spark.range(20_000).groupBy(chosen).count().collect()}
+    assert counts == pytest.approx(dict.fromkeys(combinations(range(5), 3), 2000), rel=0.1)
