@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lagline.plans import (
+    action_values,
     console_games,
     demonstrations,
     digits,
@@ -17,6 +18,7 @@ from lagline.plans import (
     experiments,
     imitation,
     policy_runs,
+    retail_exports,
     retail_features,
     retail_forecasts,
 )
@@ -29,9 +31,11 @@ from lagline.workspace import JobOutput, scratch_scope
 _BATCH_MODULES = (
     retail_features,
     retail_forecasts,
+    retail_exports,
     energy_series,
     energy_forecasts,
     policy_runs,
+    action_values,
     console_games,
     demonstrations,
     imitation,

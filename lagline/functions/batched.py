@@ -1,6 +1,6 @@
 """Applying NumPy functions, such as fitted models, to the rows of a table or a stream."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,32 @@ def batch_function(
     memory and makes equal rows round equally wherever they fall. With ``forbid_nan``, NaN fails the job.
     """
     result_type = DataType.fromDDL(return_type)
+    return F.arrow_udf(_in_chunks(function, to_arrow_type(result_type), chunk_rows, forbid_nan), result_type)
+
+
+def choice_of_functions(
+    functions: Sequence[Callable], return_type: str, chunk_rows: int = 1024
+) -> Callable[..., Column]:
+    """As :func:`batch_function`, with a first argument that numbers each row's function. Other numbers give null.
+
+    The functions share one pass over the rows, and each may take arrays of its own sizes.
+    """
+    result_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(result_type)
+    appliers = [_in_chunks(function, arrow_type, chunk_rows, False) for function in functions]
 
+    def apply(numbers: pa.Array, *columns: pa.Array) -> pa.Array:
+        numbers = to_numpy(numbers.fill_null(-1))
+        chosen = np.where(numbers < len(appliers), numbers, -1)
+        parts = [pa.nulls((chosen < 0).sum(), arrow_type)]
+        for number in np.unique(chosen[chosen >= 0]):
+            parts.append(appliers[number](*(column.filter(chosen == number) for column in columns)).cast(arrow_type))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(chosen, kind="stable")))
+
+    return F.arrow_udf(apply, result_type)
+
+
+def _in_chunks(function: Callable, arrow_type: pa.DataType, chunk_rows: int, forbid_nan: bool) -> Callable:
     def chunks(arguments: list[np.ndarray]) -> Iterator[pa.Array]:
         rows = len(arguments[0])
         for start in range(0, rows, chunk_rows):
@@ -43,4 +67,4 @@ def batch_function(
         results = pa.concat_arrays(chunks([to_numpy(column.filter(present)) for column in columns]))
         return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
-    return F.arrow_udf(apply, result_type)
+    return apply

@@ -6,6 +6,7 @@ import shutil
 import pytest
 
 from lagline.plans import (
+    action_values,
     console_games,
     demonstrations,
     digits,
@@ -14,6 +15,7 @@ from lagline.plans import (
     experiments,
     imitation,
     policy_runs,
+    retail_exports,
     retail_features,
     retail_forecasts,
 )
@@ -78,13 +80,17 @@ def test_season_filters_and_column_choice_reach_the_scan(spark, tables):
     "job",
     [
         retail_forecasts.retail_forecast,
+        retail_exports.retail_export_scoring,
         energy_forecasts.energy_rnn_forecast,
         energy_forecasts.energy_lstm_delay_fit,
         energy_forecasts.energy_forecast_ahead,
         imitation.clone_export_scoring,
         policy_runs.policy_gradient_train,
         console_games.q_learning_ram,
+        console_games.q_learning_replay,
+        action_values.q_export_scoring,
         digits.digit_autoencoder,
+        digits.autoencoder_design_search,
         digits.softmax_gradient_descent,
         experiments.learning_curves,
     ],
