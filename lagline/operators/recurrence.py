@@ -45,6 +45,21 @@ def unroll(
     warm_up: int = 512,
 ) -> DataFrame:
     """Replace the array column ``inputs``, and ``position``, by the model's ``output`` at each row."""
+    blocks = _settled_blocks(numbered, keys, inputs, model, block_rows, warm_up)
+    rows = f"arrays_zip({', '.join([*numbered.drop(*keys, inputs, 'position').columns, 'output'])})"
+    return blocks.selectExpr(*keys, f"inline(slice({rows}, if(block = 0, 1, {warm_up + 1}), size(output)))")
+
+
+def entry_states(numbered: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, every: int) -> DataFrame:
+    """The model's ``state`` before each ``stretch`` of ``every`` rows but the first, found in parallel."""
+    blocks = _settled_blocks(numbered.select(*keys, "position", inputs), keys, inputs, model, every, every)
+    return blocks.selectExpr(*keys, "block + 1 AS stretch", "entry AS state")
+
+
+def _settled_blocks(
+    numbered: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, block_rows: int, warm_up: int
+) -> DataFrame:
+    """A table of blocks, with their ``output`` and the true states after the warm-up and at the end."""
     carried, block = numbered.drop(*keys, inputs, "position").columns, [*keys, "block"]
     run_blocks = F.arrow_udf(lambda blocks, entries: _run_blocks(model, blocks, entries, warm_up), _RESULT)
 
@@ -64,8 +79,7 @@ def unroll(
         else:
             blocks = _rerun_in_order(blocks, unsettled, keys, inputs, model, warm_up)
         blocks = materialize(blocks)
-    rows = f"arrays_zip({', '.join([*carried, 'output'])})"
-    return blocks.selectExpr(*keys, f"inline(slice({rows}, if(block = 0, 1, {warm_up + 1}), size(output)))")
+    return blocks
 
 
 def _unsettled(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,14 +14,14 @@ from lagline.functions.calendar import CALENDAR_BLOCKS, calendar_slots
 from lagline.functions.losses import mean_squared_error, squared_distance
 from lagline.functions.values import is_finite
 from lagline.models.linear import fit_lines
-from lagline.models.networks import Dense, Network, Pass, Weights, dense_network, dropout, relu
+from lagline.models.networks import Dense, Network, Pass, Weights, dense_network, dropout, in_double_precision, relu
 from lagline.models.objectives import mean_squares, slice_by_slice, summed_squares, supervised
 from lagline.models.optimizers import Adagrad, Adam, GradientDescent, ModelState
 from lagline.models.recurrent import Recurrent, lstm_cell, relu_cell
 from lagline.models.training import Examples, Fit, Schedule, epoch_entry, fit, train_cycle
 from lagline.operators.framing import assign_lanes, gather_blocks, gather_tail, lag_names, sequence_chunks
 from lagline.operators.ordering import Shift, number_rows
-from lagline.operators.recurrence import unroll
+from lagline.operators.recurrence import entry_states, unroll
 from lagline.operators.relational import join_back
 from lagline.operators.scaling import Scale, fit_scaling
 from lagline.operators.splits import split_by_position, split_off_tail, train_count
@@ -52,8 +52,8 @@ LANE = ["meter_id", "lane"]
 HOLDOUT = 50
 WINDOWS_PER_SEQUENCE = 20
 LSTM_LAYERS, LSTM_UNITS = 4, 4
-# Training takes lanes in stretches of this many slices: a short first one, as most lanes are short, then longer ones.
-FIRST_STRETCH, LATER_STRETCHES = 32, 256
+# Training takes lanes in stretches of this many values.
+STRETCH = 32 * SLICE_LENGTH
 
 LAG_LAYERS = [sum(CALENDAR_BLOCKS) + LAGS, 30, 30, 20, 1]
 LAG_NETWORK = dense_network(LAG_LAYERS, relu)
@@ -303,48 +303,39 @@ def energy_lstm_delay_fit(
 
 
 def _fit_lanes(lanes: DataFrame, network: Network, optimizer: GradientDescent, schedule: Schedule) -> Fit:
-    """In each epoch, train on stretch k of all lanes at once, each from the state that its stretch k - 1 left.
+    """In each epoch, find the state in which every stretch of every lane is entered, and train on all side by side.
 
-    A lane therefore never has to fit in a task. Where there are too few lanes for the schedule's ``min_batches``,
-    their first stretches are repeated; an epoch's loss counts every value once.
+    A lane therefore never has to fit in a task, and a long one takes no more jobs than a short one. Where there are too
+    few stretches for the schedule's ``min_batches``, they are repeated; an epoch's loss counts every value once.
     """
-    number = F.expr(f"(slice_no + {LATER_STRETCHES - FIRST_STRETCH}) div {LATER_STRETCHES}").alias("stretch")
-    gathered = lanes.groupBy(*LANE, number).agg(F.expr("sort_array(collect_list((position, value, target))) AS rows"))
-    stretches = gathered.selectExpr(*LANE, "stretch", "size(rows) AS length", "rows.value", "rows.target")
+    stretch, fresh = [*LANE, "stretch"], F.array_repeat(F.lit(0.0), LSTM_LAYERS * 2 * LSTM_UNITS)
+    gathered = lanes.groupBy(*LANE, F.expr(f"position div {STRETCH} AS stretch")).agg(
+        F.expr("sort_array(collect_list((position, value, target))) AS rows")
+    )
     objective = slice_by_slice(network, SLICE_LENGTH, schedule.batch_size)
     state, history = ModelState(network.initial_weights(schedule.seed)), []
     with scratch_scope(lanes.sparkSession):
-        stretches = materialize(stretches, partition_by=["stretch"])
+        stretches = materialize(gathered.selectExpr(*stretch, "size(rows) AS length", "rows.value", "rows.target"))
         last, values = stretches.agg(F.max("stretch"), F.sum("length")).first()
-
-        def stretch(number: int) -> DataFrame:
-            size = SLICE_LENGTH * (LATER_STRETCHES if number else FIRST_STRETCH)
-            padded = {name: pad(name, size) for name in ("value", "target")}
-            return stretches.where(f"stretch = {number}").withColumns(padded)
-
+        inputs = stretches.selectExpr(*stretch, "posexplode(value)").selectExpr(
+            *LANE, f"stretch * {STRETCH} + pos AS position", "array(col) AS inputs"
+        )
+        padded = stretches.withColumns({name: pad(name, STRETCH) for name in ("value", "target")})
         for epoch in range(max(schedule.cycles, schedule.epochs) if values else 0):
-            rows, total = stretch(0).withColumn("state", F.array_repeat(F.lit(0.0), LSTM_LAYERS * 2 * LSTM_UNITS)), 0.0
-            for number in range(last + 1):
-                if number:
-                    rows = stretch(number).join(_exit_states(rows, stretch(number), state.weights), LANE)
-                once = replace(schedule, cycles=1, epochs=1, min_batches=1 if number else schedule.min_batches)
-                examples = Examples(rows, LANE, ["length", "state", "value", "target"], once)
-                with examples.dealt() as portion:
-                    for part in examples.cycles():
-                        state, losses = train_cycle(examples, portion(part), objective, state, optimizer)
-                        total += losses[-1]
+            rows = padded.withColumn("state", fresh)
+            if last:
+                entered = entry_states(inputs, LANE, "inputs", DelayRecall(in_double_precision(state.weights)), STRETCH)
+                rows = padded.join(entered, stretch, "left").withColumn("state", F.coalesce("state", fresh))
+            once = replace(schedule, cycles=1, epochs=1)
+            examples, total = Examples(rows, stretch, ["length", "state", "value", "target"], once), 0.0
+            with examples.dealt() as portion:
+                for part in examples.cycles():
+                    state, losses = train_cycle(examples, portion(part), objective, state, optimizer)
+                    total += losses[-1]
             history.append(epoch_entry(epoch, total, values))
     return Fit.of(state, history)
 
 
-def _exit_states(stretches: DataFrame, following: DataFrame, weights: Weights) -> DataFrame:
-    """A table of the ``state`` after each of the ``stretches`` whose lane goes on in ``following``."""
-    recall = DelayRecall(weights)
-    leave = batch_function(lambda values, state: recall.run(values[:, :, None], state)[1], "array<double>", 16)
-    going_on = stretches.join(following, LANE, "left_semi")
-    return materialize(going_on.select(*LANE, leave("value", "state").alias("state")))
-
-
 def _fit_lag_network(rows: DataFrame, optimizer: GradientDescent, schedule: Schedule) -> Fit:
     examples = Examples(rows.where("split = 'train'"), ["reading_id"], ["inputs", "label"], schedule)
     objective = supervised(LAG_NETWORK, mean_squares, expand_inputs)

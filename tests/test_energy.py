@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lagline.models.optimizers import Adagrad
@@ -187,6 +188,19 @@ def test_lstm_training_carries_the_state_over_whole_lanes(spark, tmp_path):
     assert epoch["total_loss"] == pytest.approx(((unbroken - np.roll(scaled, 1)) ** 2).sum(), rel=1e-7)
 
 
+def test_a_lane_ten_times_as_long_takes_no_more_passes_to_train(spark, monkeypatch):
+    written, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda *both: written.append(both[1]) or start_writing(*both))
+
+    def passes(length: int) -> int:
+        written.clear()
+        lane = spark.range(length).selectExpr("1 meter_id", "0 lane", "id position", "sin(id) value", "cos(id) target")
+        energy_forecasts._fit_lanes(lane, energy_forecasts.DELAY_NETWORK, Adagrad(0.1), Schedule(1, batch_size=32))
+        return len(written)
+
+    assert passes(4500) == passes(45_000)
+
+
 def test_forecasts_ahead_come_from_the_export_and_their_own_earlier_steps(spark, tables, tmp_path):
     brief = Schedule(cycles=1, batch_size=50, min_batches=50)
     found = energy_forecasts.energy_forecast_ahead(spark, tables, str(tmp_path), horizon=3, schedule=brief)
