@@ -1,9 +1,10 @@
 """Tab-separated progress logs: reading them by column name, and building them from single metric calls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.operators.relational import join_back
+from lagline.operators.ordering import Ordering, number_rows
+from lagline.operators.relational import first_per_key, join_back
 from lagline.workspace import materialize
 
 # The headers of a progress log, with the name and type of the column that each becomes.
@@ -28,26 +29,17 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 
     Every log is read by its own header. A cell that is absent or no finite number is null; brackets are ignored.
     """
-    carried = logs.drop("content").columns
-    places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header in LOG_COLUMNS)
+    whole = _with_lines(logs).withColumn("lines", F.array_remove("lines", ""))
+    placed = whole.withColumn("places", _places("get(lines, 0)"))
+    return _typed(placed.selectExpr(*logs.drop("content").columns, "places", "posexplode(lines) AS (line_no, line)"))
 
-    def number(index: int, name: str, kind: str) -> str:
-        cell = f"btrim(get(cells, places[{index}]), '[] ')"
-        return f"try_cast(regexp_substr({cell}, r'{NUMBER_PATTERNS[kind]}') AS {kind}) AS {name}"
 
-    return (
-        _with_lines(logs)
-        .selectExpr(*carried, "array_remove(lines, '') AS lines")
-        .selectExpr("*", r"split(get(lines, 0), '\t') AS header")
-        .selectExpr(*carried, "lines", f"array({places}) AS places")
-        .selectExpr(*carried, "places", "posexplode(lines) AS (line_no, line)")
-        .where("line_no > 0")
-        .selectExpr("*", r"split(line, '\t') AS cells")
-        .selectExpr(
-            *carried, "bigint(line_no)", *[number(at, *column) for at, column in enumerate(LOG_COLUMNS.values())]
-        )
-        .replace([float("inf"), float("-inf")], None, [name for name, kind in LOG_COLUMNS.values() if kind == "double"])
-    )
+def parse_log_lines(lines: DataFrame, ordering: Ordering) -> DataFrame:
+    """The same as :func:`parse_logs` for logs of any size, stored as one row per ended ``line``."""
+    kept = lines.withColumn("line", F.regexp_replace("line", r"\r\z", "")).where("line != ''")
+    headers = first_per_key(kept, ordering.keys, ordering.order).select(*ordering.keys, _places("line").alias("places"))
+    numbered = number_rows(kept, ordering).selectExpr(*ordering.keys, "position AS line_no", "line")
+    return _typed(join_back(numbered, headers, ordering.keys))
 
 
 def format_log(progress: DataFrame) -> DataFrame:
@@ -115,6 +107,28 @@ def tabulate_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, rejected.where("calls > 0")
 
 
+def _places(header: str) -> Column:
+    """Where a header line has each of the ``LOG_COLUMNS``, or -1."""
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in LOG_COLUMNS)
+    return F.expr(rf"transform(array(split({header}, '\t')), names -> array({places}))[0]")
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` after the header, and the ``places`` of its cells, by the ``LOG_COLUMNS``."""
+
+    def number(index: int, name: str, kind: str) -> str:
+        cell = f"btrim(get(cells, places[{index}]), '[] ')"
+        return f"try_cast(regexp_substr({cell}, r'{NUMBER_PATTERNS[kind]}') AS {kind}) AS {name}"
+
+    numbers = [number(at, *column) for at, column in enumerate(LOG_COLUMNS.values())]
+    return (
+        lines.where("line_no > 0")
+        .selectExpr("*", r"split(line, '\t') AS cells")
+        .selectExpr(*lines.drop("places", "line_no", "line").columns, "bigint(line_no)", *numbers)
+        .replace([float("inf"), float("-inf")], None, [name for name, kind in LOG_COLUMNS.values() if kind == "double"])
+    )
+
+
 def _with_lines(files: DataFrame) -> DataFrame:
     """Only terminated lines count, since a run that is still going may have written half of its last one."""
     pieces = files.withColumn("lines", F.split("content", r"\r?\n"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.bootstrap import bootstrap_means
-from lagline.operators.logs import LOG_COLUMNS, parse_calls, parse_logs, tabulate_calls
+from lagline.operators.logs import LOG_COLUMNS, parse_calls, parse_log_lines, parse_logs, tabulate_calls
 from lagline.operators.ordering import Ordering, number_rows
+from lagline.operators.relational import join_back
 from lagline.sources.checkpoints import CheckpointStore
 from lagline.sources.run_folders import (
     CALLS_FILE,
     LOG_FILE,
+    LOG_LINES,
     SETTINGS_FILE,
     parse_settings,
     read_run_folders,
@@ -42,12 +44,11 @@ def experiment_log_scan(
     broken are listed in ``settings_problems``.
     """
     output = JobOutput(spark, output_dir, "experiment_log_scan")
-    logs = materialize(_logs_with_conditions(_read_roots(spark, roots, legends)))
+    logs, lines = _read_roots(spark, roots, legends)
     problem = "CASE WHEN valid IS NULL THEN 'missing' WHEN NOT valid THEN 'broken' END AS problem"
-    output.set_aside("settings_problems", logs.selectExpr("run", "run_id", problem).where("problem IS NOT NULL"))
+    output.set_aside("settings_problems", logs.selectExpr("folder", "run_id", problem).where("problem IS NOT NULL"))
     units = number_rows(logs.select("experiment", "run_id", "run"), UNITS).selectExpr("run", "position AS unit")
-    lines = parse_logs(logs.join(units, "run", "left"))
-    return lines.select(
+    return join_back(lines, logs.join(units, "run"), ["run"]).select(
         "run_id", "line_no", "experiment", "unit", "condition_name", *[name for name, _ in LOG_COLUMNS.values()]
     )
 
@@ -63,7 +64,8 @@ def compare_experiments(
     Logs are found at any depth under ``roots``, and ``metrics`` are named as in their headers. ``legends`` must give
     each root a title; without them, each run is labelled by its ``exp_name``.
     """
-    return metric_curves(_read_roots(spark, roots, legends), metrics).selectExpr(
+    logs, lines = _read_roots(spark, roots, legends)
+    return metric_curves(lines.join(logs, "run"), metrics).selectExpr(
         "condition_name AS legend", "metric", "iteration", "runs", "mean AS mean_value", "band_low", "band_high"
     )
 
@@ -81,14 +83,13 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metric_curves(spark: SparkSession, data_dir: str, metrics: Sequence[str] = DIAGNOSTICS) -> DataFrame:
     """Curves with bands of several logged metrics in one pass, to see why one condition learns faster than another."""
     files = read_table(spark, data_dir, "run_files").selectExpr("*", "run_id AS run", "string(NULL) AS legend")
-    return metric_curves(files, metrics)
+    return metric_curves(parse_logs(_logs_with_conditions(files)), metrics)
 
 
-def metric_curves(files: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def metric_curves(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per condition, iteration and metric: the mean over runs and its band. A repeated iteration counts last."""
     if unknown := set(metrics) - set(LOG_COLUMNS):
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {list(LOG_COLUMNS)}")
-    lines = parse_logs(_logs_with_conditions(files))
     keys = ["condition_name", "iteration", "metric"]
     values = ", ".join(f"'{metric}', double({LOG_COLUMNS[metric][0]})" for metric in metrics)
     points = (
@@ -125,9 +126,12 @@ def checkpoint_restore(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.latest().select("model_name", "tensor", "train_step", "checkpoints", "shape", "weights")
 
 
-def _read_roots(spark: SparkSession, roots: str | Sequence[str], legends: Sequence[str] | None) -> DataFrame:
-    """The many small files are opened once and kept as a table."""
-    return materialize(read_run_folders(spark, [roots] if isinstance(roots, str) else roots, legends))
+def _read_roots(
+    spark: SparkSession, roots: str | Sequence[str], legends: Sequence[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """A table of the logs with their conditions, and their typed lines."""
+    files, lines = read_run_folders(spark, [roots] if isinstance(roots, str) else roots, legends)
+    return materialize(_logs_with_conditions(files).drop("content")), parse_log_lines(lines, LOG_LINES)
 
 
 def _files_named(files: DataFrame, name: str) -> DataFrame:
@@ -138,5 +142,4 @@ def _logs_with_conditions(files: DataFrame) -> DataFrame:
     """Each log with its ``condition_name``, and whether its settings are ``valid`` (null if there are none)."""
     settings = _files_named(files, SETTINGS_FILE).withColumn("settings", parse_settings("content", ["exp_name"]))
     logs = _files_named(files, LOG_FILE).join(settings.select("run", "settings.*"), "run", "left")
-    condition = F.coalesce("legend", "exp_name", "experiment").alias("condition_name")
-    return logs.select("run", "run_id", "experiment", "valid", condition, "content")
+    return logs.select(*files.columns, "valid", F.coalesce("legend", "exp_name", "experiment").alias("condition_name"))

@@ -3,13 +3,17 @@
 In memory they are a table of ``run_id``, ``file_name``, ``experiment`` and ``content``.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagline.operators.ordering import Ordering
 from lagline.operators.relational import join_back, union_all
 from lagline.sources.named_files import write_named_files
+from lagline.sources.text_lines import LINE_ORDER, read_lines
 
 LOG_FILE, SETTINGS_FILE, CALLS_FILE, WEIGHTS_FILE = "log.txt", "params.json", "calls.tsv", "weights.json"
 
@@ -22,31 +26,44 @@ SETTINGS = {
 }
 # For each type of setting, the kinds of JSON value that it takes, as ``schema_of_variant`` names them.
 _JSON_KINDS = {"string": "STRING", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE", "boolean": "BOOLEAN"}
-_END_MARK = "end_of_settings_7f3c9a"
+LOG_LINES = Ordering(("run",), LINE_ORDER, has_copies=False)
 
 
-def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequence[str] | None = None) -> DataFrame:
-    """The logs and settings at any depth under ``roots``.
+class RunFolders(NamedTuple):
+    """The ``files`` that were found, in which only settings have their ``content``, and the logs' ended ``lines``."""
 
-    Also gives each file's ``run`` folder, since run numbers may repeat, and its root's title as ``legend``.
+    files: DataFrame
+    lines: DataFrame
+
+
+def read_run_folders(spark: SparkSession, roots: Sequence[str], legends: Sequence[str] | None = None) -> RunFolders:
+    """The logs and settings at any depth under ``roots``. A log may be of any size: it is never one value.
+
+    Run numbers may repeat, so each file also has its ``folder``, a ``run`` that tells apart even one folder under two
+    roots, and its root's title as ``legend``.
     """
     if legends is not None and len(legends) != len(roots):
         raise ValueError(f"Got {len(legends)} legend titles for {len(roots)} folders")
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=f"{{{LOG_FILE},{SETTINGS_FILE}}}"
+    lines = read_lines(spark, roots, f"{{{LOG_FILE},{SETTINGS_FILE}}}").selectExpr(
+        "*",
+        "substring_index(path, '/', -1) AS file_name",
+        "left(path, length(path) - length(file_name) - 1) AS folder",
+        "root || ':' || folder AS run",
     )
-    found = union_all(
-        reader.load(root).withColumn("legend", F.lit(legend).cast("string"))
-        for root, legend in zip(roots, legends or [None] * len(roots))
+    settings = f"collect_list(if(file_name = '{SETTINGS_FILE}', struct({', '.join(LINE_ORDER)}, line), NULL))"
+    found = lines.groupBy("root", "folder", "run", "file_name").agg(
+        F.expr(rf"array_join(sort_array({settings}).line, '\n') AS content")
     )
-    return found.withColumn("parts", F.reverse(F.split("path", "/"))).selectExpr(
-        "regexp_replace(path, '/[^/]*$', '') AS run",
-        "try_cast(parts[1] AS bigint) AS run_id",
-        "parts[0] AS file_name",
-        "coalesce(try_url_decode(replace(parts[2], '+', '%2B')), nullif(parts[2], '%'), '') AS experiment",
-        "make_valid_utf8(string(content)) AS content",
-        "legend",
+    # Spark reports paths as URLs, so a folder's name is decoded once to what is on disk and once more to its text.
+    files = found.withColumn("folder", F.expr("url_decode(replace(folder, '+', '%2B'))")).select(
+        "*",
+        F.expr("reverse(split(folder, '/')) AS parts"),
+        F.get(F.lit(list(legends or [])).cast("array<string>"), "root").alias("legend"),
     )
+    experiment = "coalesce(try_url_decode(replace(parts[1], '+', '%2B')), nullif(parts[1], '%'), '') AS experiment"
+    described = ["run", "folder", "try_cast(parts[0] AS bigint) run_id", "file_name", experiment, "content", "legend"]
+    logged = lines.where(f"file_name = '{LOG_FILE}' AND is_ended")
+    return RunFolders(files.selectExpr(*described), logged.select("run", *LINE_ORDER, "line"))
 
 
 def folder_name(text: str) -> str:
@@ -95,12 +112,14 @@ def parse_settings(content: str, wanted: Sequence[str] = tuple(SETTINGS)) -> Col
     """A struct of ``valid``, whether the text is one JSON object, and each wanted setting that has its type.
 
     ``from_json`` ignores trailing text, so the object is parsed as the first of two in an array whose second is a
-    known mark. Settings are read as variants, which keep their kind. Of a repeated key, the last value counts.
+    mark that no text can foresee. Settings are read as variants, which keep their kind. Of a repeated key, the last
+    value counts.
     """
-    fields = ", ".join(f"{name}: variant" for name in (*wanted, _END_MARK))
+    mark = f"end_{uuid.uuid4().hex}"
+    fields = ", ".join(f"{name}: variant" for name in (*wanted, mark))
     strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"""from_json('[' || {content} || ',{{"{_END_MARK}":0}}]', 'array<struct<{fields}>>', {strictly})"""
-    is_valid = f"array_size(pair) = 2 AND get(pair, 1).{_END_MARK} IS NOT NULL"
+    parsed = f"""from_json('[' || {content} || ',{{"{mark}":0}}]', 'array<struct<{fields}>>', {strictly})"""
+    is_valid = f"array_size(pair) = 2 AND get(pair, 1).{mark} IS NOT NULL"
     typed = [
         f"if(schema_of_variant(it.{name}) RLIKE '^({_JSON_KINDS[SETTINGS[name]]})', it.{name}::{SETTINGS[name]}, NULL)"
         f" AS {name}"

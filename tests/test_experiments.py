@@ -5,11 +5,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lagline.operators.logs import LOG_COLUMNS
+from lagline.arrow import local_table
+from lagline.operators.logs import LOG_COLUMNS, parse_logs
 from lagline.plans import experiments
 from lagline.sources.run_folders import write_run_folders
 from lagline.sources.tables import read_table
+from lagline.sources.text_lines import read_lines
 from tests.support import assert_same, defined_rows, rows_of, sequences, table_rows
 
 
@@ -56,6 +59,25 @@ def test_scan_finds_and_types_every_log(spark, tables, log_lines, tmp_path):
     }
 
 
+def test_several_tasks_read_one_log_and_give_the_rows_of_its_whole_text(spark, tmp_path):
+    """The logs are made up, with every kind of line end, blank lines and marks that a reader might trip over."""
+    body = "".join(f"{at}\té\r{at}\t[{at / 8}]" + ["\n", "\r\n", "\n\r\n\n"][at % 3] for at in range(3000))
+    header = "Iteration\tNote\tLoss\n"
+    texts = [f"\n{header}{body}3000\tcut", header + body, f"\ufeff{header}{body}", f"\ufeff{header}1\t\t2\n3", "\n"]
+    for run, text in enumerate(texts):
+        (tmp_path / f"a b+c%25/{run}").mkdir(parents=True)
+        (tmp_path / f"a b+c%25/{run}/log.txt").write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 9001)
+    try:
+        ranges = read_lines(spark, [str(tmp_path)], "log.txt").groupBy("path").agg(F.count_distinct("offset")).collect()
+        found = rows_of(experiments.experiment_log_scan(spark, str(tmp_path)).drop("unit", "condition_name"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = [{"run_id": run, "experiment": "a b+c%", "content": text} for run, text in enumerate(texts)]
+    assert max(count for _, count in ranges) > 5 and len(found) == 9001
+    assert_same(parse_logs(local_table(spark, whole, "run_id bigint, experiment string, content string")), found)
+
+
 def test_learning_curves_and_their_bands(spark, tables, log_lines):
     points = defaultdict(dict)
     for line in log_lines:
