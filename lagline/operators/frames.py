@@ -79,19 +79,8 @@ def agent_steps(
     """
     facts = ["run_id", "step", "action", "reward", "lives", "done"]
     measured = measure_frames(steps.select(*facts, kind.column), kind) if measured is None else measured
-    lives = label_lives(measured.where(F.col(kind.column).isNull()).select(*facts))
-    blocks = materialize(
-        lives.groupBy("run_id", "episode", F.expr(f"t div {skip}").alias("t")).agg(
-            F.expr("min(step) AS step"),
-            F.expr("min_by(previous_step, step) AS previous_step"),
-            F.expr("int(count(*)) AS n_steps"),
-            F.expr("min_by(action, step) AS action"),
-            clip_reward(F.sum("reward")).alias("reward"),
-            F.expr("bool_or(ends_episode) AS done"),
-            F.expr("bool_or(done) AS game_over"),
-        )
-    )
-    needs = blocks.selectExpr("*", "explode(array(step, previous_step)) AS seen_at").where("seen_at IS NOT NULL")
+    blocks = merge_into_blocks(measured.where(F.col(kind.column).isNull()).select(*facts), skip)
+    needs = needed_frames(blocks)
     seen = steps.where(has_bytes(kind.column, kind.size)).selectExpr(
         "run_id", "step AS seen_at", f"{kind.column} AS seen", "done AS ends_game"
     )
@@ -106,8 +95,35 @@ def agent_steps(
         # Shrinking every frame costs less than shuffling them all to learn which are needed.
         seen = seen.selectExpr("*", "seen_at - 1 AS partner", "NOT ends_game AS is_awaited")
         needs = needs.hint("shuffle_hash")
+    return attach_frames(needs, pool_in_place(seen, kind), kind)
+
+
+def merge_into_blocks(steps: DataFrame, skip: int = FRAME_SKIP) -> DataFrame:
+    """A table of the agent steps without their frames."""
+    return materialize(
+        label_lives(steps)
+        .groupBy("run_id", "episode", F.expr(f"t div {skip}").alias("t"))
+        .agg(
+            F.expr("min(step) AS step"),
+            F.expr("min_by(previous_step, step) AS previous_step"),
+            F.expr("int(count(*)) AS n_steps"),
+            F.expr("min_by(action, step) AS action"),
+            clip_reward(F.sum("reward")).alias("reward"),
+            F.expr("bool_or(ends_episode) AS done"),
+            F.expr("bool_or(done) AS game_over"),
+        )
+    )
+
+
+def needed_frames(blocks: DataFrame) -> DataFrame:
+    """Each block once for every step whose frame it pools, which is ``seen_at``."""
+    return blocks.selectExpr("*", "explode(array(step, previous_step)) AS seen_at").where("seen_at IS NOT NULL")
+
+
+def attach_frames(needs: DataFrame, sightings: DataFrame, kind: Memory | Screen) -> DataFrame:
+    """Give each block its ``frame``: its step's ``pooled`` sighting, or else one made of those that were ``seen``."""
     # The least and the greatest are both frames of a block, however often either was logged.
-    pairs = pool_in_place(seen, kind).join(needs, SIGHTING).groupBy(*blocks.columns)
+    pairs = sightings.join(needs, SIGHTING).groupBy(*needs.drop("seen_at").columns)
     pairs = pairs.agg(F.expr("max(if(seen_at = step, pooled, NULL)) AS pooled"), F.min("seen"), F.max("seen"))
     pool = batch_function(partial(_pool, kind), "binary", _frames_at_once(kind))
     return pairs.select(

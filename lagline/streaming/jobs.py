@@ -1,14 +1,14 @@
 """Live counterparts of the batch jobs. Each takes a streaming DataFrame and a folder for its tables.
 
-No job sets a watermark, because none may drop a late row. Where a late row changes only its neighbours, as with
-lags and transitions, a job keeps ranges of rows in Spark's state store. Where it shifts all that follows, as with
-episodes and games, the job logs what arrives, goes back in each run to just before the earliest new row, and runs the
-batch operator from there. Either way, the result equals the batch result however the feed is ordered, cut or
-restarted, and a hot run is split up.
+No job sets a watermark, because none may drop a late row. Rows are put in order in Spark's state store, which is
+keyed by sequence and range, so a hot run is split up. A late row changes only its neighbours' lags and transitions. It
+can shift all episodes and frames after it, so those are joined up again from what the ranges have made of their rows.
+Either way, the result equals the batch result however the feed is ordered, cut or restarted.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +18,8 @@ from lagline.functions.arrays import argmax, softmax
 from lagline.functions.values import has_bytes
 from lagline.models.networks import Weights
 from lagline.models.policy_gradient import POLICY_NETWORK
-from lagline.operators.episodes import (
-    EPISODE,
-    EPISODE_CAP,
-    RECENT_GAMES,
-    RUN,
-    STEP,
-    STEPS,
-    best_mean,
-    finished_games,
-    label_episodes,
-    recent_mean,
-    summarize_episodes,
-)
-from lagline.operators.frames import Screen, agent_steps, stacked_transitions
+from lagline.operators.episodes import EPISODE, EPISODE_CAP, RECENT_GAMES, RUN, STEP, STEPS, finished_games, recent_mean
+from lagline.operators.frames import Screen, attach_frames, merge_into_blocks, needed_frames, stacked_transitions
 from lagline.operators.framing import lag_names
 from lagline.operators.ordering import Shift, number_rows
 from lagline.operators.relational import union_all
@@ -40,10 +28,24 @@ from lagline.plans.console_games import SCREEN_HISTORY, memory_steps
 from lagline.plans.energy_series import LAGS, READING_MINUTES, READINGS, energy_values
 from lagline.plans.policy_runs import has_observation, network_output
 from lagline.plans.retail_features import PAIR, Season
+from lagline.session import default_settings
+from lagline.streaming import digests
 from lagline.streaming.neighbours import shift_stream
-from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable
+from lagline.streaming.ranges import RANGE, digest_ranges
+from lagline.streaming.tables import KeyedTable
 from lagline.workspace import log, materialize, scratch_scope
 
+# No state expires, so unless the session says otherwise it is kept off the heap, with a bound on its memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A range of state spans two to the power of this many steps.
+STEP_RANGE_BITS, SCREEN_RANGE_BITS = 12, 7
+
 # The columns of the live tables.
 ITEM_MEANS = "store_nbr bigint, item_nbr bigint, n_rows bigint, av_sales double, last_date date"
 POLICY_SCORES = "run_id bigint, step bigint, probabilities array<double>, best_action int, agrees boolean"
@@ -71,7 +73,8 @@ class LiveTable:
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, from wherever an earlier run in the same folder stopped."""
         writer = self.feed.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._update_and_tidy).start()
+        with default_settings(self.feed.sparkSession, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._update_and_tidy).start()
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived, stop, and return the table."""
@@ -127,7 +130,7 @@ def stream_lag_features(readings: DataFrame, folder: str, lags: int = LAGS) -> L
 def stream_transitions(steps: DataFrame, folder: str) -> LiveTable:
     """Each console-memory step with the next one's observation. A late step also corrects the one before it."""
     following = {f"next_{name}": Shift(name, 1) for name in ("step", "observation")}
-    paired = shift_stream(memory_steps(steps).withColumnRenamed("ram", "observation"), STEPS, F.col("step"), following)
+    paired = shift_stream(memory_steps(steps).withColumnRenamed("ram", "observation"), STEPS, None, following)
     return _upserting(paired, folder, TRANSITIONS, STEP)
 
 
@@ -136,62 +139,62 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
 
     Late steps can move and add episodes but never lessen their number, so no row is ever deleted.
     """
-    feed = steps.select(*STEP, "reward", "done")
-    table, arrivals = _table(feed, folder, EPISODES, EPISODE), _arrivals(feed, folder)
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", ["episodes bigint"])
+    rewards, digest = steps.select(*STEP, "reward", "done"), partial(digests.digest_episodes, cap=cap)
+    changes = digest_ranges(rewards, STEP_RANGE_BITS, digest, digests.EPISODE_DIGEST)
+    table, ranges = _table(changes, folder, EPISODES, EPISODE), _digest_table(changes, folder, RANGE)
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        resume = bookmarks.resume(batch, touched)
-        ended = summarize_episodes(label_episodes(arrivals.tails(batch, resume), cap)).where("ending IS NOT NULL")
-        table.merge(batch, ended.join(resume, RUN).withColumn("episode", F.expr("episode + coalesce(episodes, 0)")))
-        stored = table.upserted_by(batch)
-        bookmarks.add(batch, touched, stored.selectExpr("run_id", "last_step + 1 AS step", "episode + 1 AS episodes"))
+    def update(changed: DataFrame, batch: int) -> None:
+        outlines = _of_touched_runs(ranges, changed, batch).select(*RANGE, "changed_in", *digests.OUTLINE)
+        unsettled = digests.unsettled_ranges(outlines, f"changed_in = {batch}", cap)
+        table.merge(batch, digests.ended_episodes(_in_full(ranges, unsettled, batch), cap))
 
-    return LiveTable(feed, folder, table, update)
+    return LiveTable(changes, folder, table, update)
 
 
 def stream_reward_monitor(steps: DataFrame, folder: str, window: int = RECENT_GAMES) -> LiveTable:
-    """One progress row per run: its games, its recent mean return and its best mean so far."""
-    feed = steps.select(*STEP, "reward", "done")
-    table, arrivals = _table(feed, folder, PROGRESS, RUN, grows=False), _arrivals(feed, folder)
-    state = ["games bigint", "recent_returns array<double>", "mean_return double", "record double"]
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks", state)
+    """One progress row per run: its games, its recent mean return and its best mean so far.
+
+    A late step can lower the best mean, so a run's row is worked out again from one number for each of its games.
+    """
+    rewards = steps.select(*STEP, "reward", "done")
+    changes = digest_ranges(rewards, STEP_RANGE_BITS, digests.digest_games, digests.GAME_DIGEST)
+    table, ranges = _table(changes, folder, PROGRESS, RUN, grows=False), _digest_table(changes, folder, RANGE)
     progress = [
-        "max(last_step) AS last_step",
-        "coalesce(max(games), 0) AS games",
-        "max_by(mean_return, games) AS mean_return",
-        "max(record) AS best_mean",
+        "max(step) AS last_step",
+        "count(game) AS games",
+        "max_by(mean_return, game) AS mean_return",
+        f"max(if(game >= {window}, mean_return, NULL)) AS best_mean",
     ]
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        resume = bookmarks.resume(batch, touched)
-        tails = arrivals.tails(batch, resume)
-        marks = bookmarks.add(batch, touched, _states_after_games(finished_games(tails), resume, window))
-        facts = union_all([resume, marks, tails.selectExpr("run_id", "step AS last_step")])
+    def update(changed: DataFrame, batch: int) -> None:
+        pieces = digests.pieces_of(_of_touched_runs(ranges, changed, batch))
+        pieces = materialize(pieces.selectExpr(*RUN, "last_step AS step", "reward", "done"))
+        facts = union_all([recent_mean(finished_games(pieces), window), pieces.select(*STEP)])
         table.merge(batch, facts.groupBy(*RUN).agg(*map(F.expr, progress)))
 
-    return LiveTable(feed, folder, table, update)
+    return LiveTable(changes, folder, table, update)
 
 
 def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREEN_HISTORY) -> LiveTable:
     """Transitions between stacks of preprocessed screens.
 
-    A late step shifts the blocks after it, so work resumes at the start of a game and replaces all from there.
+    Screens are pooled and shrunk as they arrive, and stay raw only beside a gap or at the end of a range. A late step
+    shifts the blocks after it, so the transitions are replaced from the start of a game.
     """
-    feed = steps.where(has_bytes("screen", Screen().size)).select(*STEP, "screen", "action", "reward", "lives", "done")
-    table, arrivals = _table(feed, folder, STACKED_TRANSITIONS, STEP), _arrivals(feed, folder)
-    bookmarks = Bookmarks(feed.sparkSession, f"{folder}/bookmarks")
+    facts, kind = [*STEP, "action", "reward", "lives", "done"], Screen()
+    screens = steps.where(has_bytes(kind.column, kind.size)).select(*facts, kind.column)
+    digest = partial(digests.digest_frames, kind=kind)
+    changes = digest_ranges(screens, SCREEN_RANGE_BITS, digest, digests.FRAME_DIGEST, bulky=[kind.column])
+    table, frames = _table(changes, folder, STACKED_TRANSITIONS, STEP), _digest_table(changes, folder, STEP)
 
-    def update(arrived: DataFrame, batch: int) -> None:
-        touched = arrivals.append(batch, arrived)
-        tails = arrivals.tails(batch, bookmarks.resume(batch, touched))
-        agent = materialize(agent_steps(tails, Screen()))
+    def update(changed: DataFrame, batch: int) -> None:
+        known = _of_touched_runs(frames, changed, batch).select(*STEP, "changed_in", "done")
+        tails = materialize(_in_full(frames, digests.unsettled_games(known, frames.upserted_by(batch)), batch))
+        sightings = tails.selectExpr(*RUN, "step AS seen_at", "pooled", "seen").hint("merge")
+        agent = materialize(attach_frames(needed_frames(merge_into_blocks(tails.select(*facts))), sightings, kind))
         table.merge(batch, stacked_transitions(agent, depth), deletes=tails)
-        bookmarks.add(batch, touched, agent.where("opens_game"))
 
-    return LiveTable(feed, folder, table, update)
+    return LiveTable(changes, folder, table, update)
 
 
 def stream_replay_store(steps: DataFrame, folder: str, capacity: int = REPLAY_CAPACITY) -> LiveTable:
@@ -217,33 +220,30 @@ def _table(feed: DataFrame, folder: str, schema: str, key: Sequence[str], grows:
 def _upserting(changes: DataFrame, folder: str, schema: str, key: Sequence[str], grows: bool = True) -> LiveTable:
     """Keep a table current with the update stream of a stateful operator."""
     table = _table(changes, folder, schema, key, grows)
+    return LiveTable(changes, folder, table, partial(_upsert, table))
 
-    def update(changed: DataFrame, batch: int) -> None:
-        if table.has(batch):
-            # The operator saves its state only as its rows are read, which must happen on a replay too.
-            changed.write.format("noop").mode("append").save()
-        table.merge(batch, changed)
 
-    return LiveTable(changes, folder, table, update)
+def _upsert(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    if table.has(batch):
+        # A stateful operator saves its state only as its rows are read, which must happen on a replay too.
+        changed.write.format("noop").mode("append").save()
+    table.merge(batch, changed)
+
+
+def _digest_table(changes: DataFrame, folder: str, key: Sequence[str]) -> KeyedTable:
+    schema = f"{changes.schema.toDDL()}, changed_in bigint"
+    return KeyedTable(changes.sparkSession, f"{folder}/digests", schema, key, grows=True)
+
+
+def _of_touched_runs(table: KeyedTable, changed: DataFrame, batch: int) -> DataFrame:
+    """Upsert the ``changed`` digests, and return all digests of their runs."""
+    _upsert(table, changed.withColumn("changed_in", F.lit(batch).cast("long")), batch)
+    return table.read(batch + 1, among=table.upserted_by(batch).select(*RUN).distinct())
 
 
-def _arrivals(feed: DataFrame, folder: str) -> ArrivalLog:
-    return ArrivalLog(feed.sparkSession, f"{folder}/arrivals", feed.schema)
-
-
-def _states_after_games(games: DataFrame, resume: DataFrame, window: int) -> DataFrame:
-    """The monitor's state after each of the ``games`` that were played since a run's ``resume`` point."""
-    played = games.join(resume, RUN).selectExpr(
-        "run_id", "game + coalesce(games, 0) AS game", "end_step", "game_return", "record"
-    )
-    remembered = resume.selectExpr("*", "posexplode(reverse(recent_returns)) AS (age, game_return)")
-    in_context = union_all([played, remembered.selectExpr("run_id", "games - 1 - age AS game", "game_return")])
-    averaged = materialize(recent_mean(in_context, window).where("end_step IS NOT NULL"))
-    return best_mean(averaged, window).selectExpr(
-        "run_id",
-        "end_step + 1 AS step",
-        "game + 1 AS games",
-        "recent_returns",
-        "mean_return",
-        "greatest(best_mean, record) AS record",
-    )
+def _in_full(table: KeyedTable, chosen: DataFrame, batch: int) -> DataFrame:
+    """Add their other columns to digests that were chosen by a few. Files older than all of them are not opened."""
+    chosen = materialize(chosen)
+    (since,) = chosen.selectExpr(f"coalesce(min(changed_in), {batch})").first()
+    recent = table.read(batch + 1, since=since)
+    return recent.join(chosen.hint("shuffle_hash"), [name for name in chosen.columns if name in recent.columns])

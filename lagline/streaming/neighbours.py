@@ -16,44 +16,53 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lagline.operators.ordering import Ordering, Shift
+from lagline.streaming.ranges import (
+    IS_NEW,
+    STATE_SCHEMA,
+    distinct_in_order,
+    merge_arrivals,
+    number_runs,
+    pack,
+    without_settled,
+)
 
 # How many low bits of a position the ranges of each level ignore. The last level is the whole sequence.
 _RANGE_BITS = (10, 21, 32, 43, 54, 64)
 _RANGE = ("_level", "_range")
 
 
-def shift_stream(feed: DataFrame, ordering: Ordering, position: Column, shifts: Mapping[str, Shift]) -> DataFrame:
+def shift_stream(
+    feed: DataFrame, ordering: Ordering, position: Column | None, shifts: Mapping[str, Shift]
+) -> DataFrame:
     """An update stream of the distinct rows that have all their ``shifts``, given again whenever one of those changes.
 
     ``position`` is an integer that never falls along the order, and that about a thousand rows take to rise by a
-    thousand. No state expires, since a row may be late by any amount; for long feeds, keep it in RocksDB.
+    thousand. No state expires, since a row may be late by any amount. Give None where the order is itself one such
+    integer: no row can then come between consecutive ones, so the state keeps values only for the rows near a gap.
     """
     offsets = [0, *(shift.offset for shift in shifts.values())]
     back, reach = -min(offsets), max(offsets) - min(offsets)
-    placed = feed.withColumn("_position", position.cast("long"))
-    stored, identity = to_arrow_schema(placed.schema), ordering.keys + ordering.order
+    placed = feed.withColumn("_position", (F.col(*ordering.order) if position is None else position).cast("long"))
+    stored, identity = to_arrow_schema(placed.schema.toNullable()), ordering.keys + ordering.order
+    values = feed.drop(*identity).columns if position is None else []
 
     def to_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only the rows that could be at the end of a range go on to the next level, so no level has a hot key."""
         for rows in batches:
-            rows = _distinct_in_order(rows, identity)
+            rows = distinct_in_order(rows, identity)
             for level in range(len(_RANGE_BITS)):
                 ranges = _range_of(rows, level)
                 yield pa.record_batch([*rows.columns, np.full(len(rows), level), ranges], [*stored.names, *_RANGE])
-                rows = rows.filter(_near_an_end(_runs(*(rows[name] for name in ordering.keys), ranges), reach))
+                rows = rows.filter(_near_an_end(number_runs(*(rows[name] for name in ordering.keys), ranges), reach))
 
     def update(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        level, known = key[-2], [pa.ipc.read_record_batch(state.get[0], stored)] if state.exists else []
-        new = [pa.record_batch([frame[name] for name in stored.names], schema=stored) for frame in arrivals]
-        rows = pa.concat_batches(known + new)
-        rows = rows.append_column("_is_new", pa.array(np.arange(len(rows)) >= sum(map(len, known))))
-        rows = _distinct_in_order(rows, identity)
+        level, rows = key[-2], merge_arrivals(state, arrivals, stored, identity)
         if level:
-            rows = rows.filter(_near_an_end(_runs(_range_of(rows, level - 1)), reach))
-        state.update((rows.drop_columns("_is_new").serialize().to_pybytes(),))
+            rows = rows.filter(_near_an_end(number_runs(_range_of(rows, level - 1)), reach))
+        state.update(pack(without_settled(rows, "_position", values, reach)))
         # A run of rows that lies within one range of the level below is that level's concern.
         parts = _range_of(rows, level - 1) if level else np.arange(len(rows))
-        firsts, news = np.arange(len(rows) - reach), np.append(0, np.cumsum(rows["_is_new"]))
+        firsts, news = np.arange(len(rows) - reach), np.append(0, np.cumsum(rows[IS_NEW]))
         changed = firsts[(parts[firsts] != parts[firsts + reach]) & (news[firsts] < news[firsts + reach + 1])] + back
         if len(changed):
             shifted = {name: rows[shift.column].take(changed + shift.offset) for name, shift in shifts.items()}
@@ -63,25 +72,13 @@ def shift_stream(feed: DataFrame, ordering: Ordering, position: Column, shifts:
     levels = placed.mapInArrow(to_levels, placed.selectExpr("*", "0L AS _level", "0L AS _range").schema.toNullable())
     result = feed.withColumns({name: F.col(shift.column) for name, shift in shifts.items()}).schema
     ranges = levels.groupBy(*ordering.keys, *_RANGE)
-    return ranges.applyInPandasWithState(update, result, "rows binary", "update", GroupStateTimeout.NoTimeout)
-
-
-def _distinct_in_order(rows: pa.RecordBatch, identity: tuple[str, ...]) -> pa.RecordBatch:
-    """Of copies, the one that was given first stays."""
-    rows = rows.sort_by([(name, "ascending") for name in identity])
-    return rows.filter(np.diff(_runs(*(rows[name] for name in identity)), prepend=-1) > 0)
+    return ranges.applyInPandasWithState(update, result, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def _range_of(rows: pa.RecordBatch, level: int) -> np.ndarray:
     return (np.asarray(rows["_position"]).view(np.uint64) >> _RANGE_BITS[level]).view(np.int64)
 
 
-def _runs(*columns: pa.Array | np.ndarray) -> np.ndarray:
-    """Numbers the runs of rows that are equal in all the sorted columns."""
-    changes = np.logical_or.reduce([values[1:] != values[:-1] for values in map(np.asarray, columns)])
-    return np.append(0, np.cumsum(changes))
-
-
 def _near_an_end(runs: np.ndarray, reach: int) -> np.ndarray:
     """Marks the first and the last ``reach`` rows of each run."""
     padded = np.pad(runs, reach, constant_values=-1)

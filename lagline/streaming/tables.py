@@ -1,8 +1,7 @@
 """The Parquet tables that streaming jobs write from ``foreachBatch``.
 
 Each micro-batch adds one numbered folder and then a marker file, and never changes earlier ones. A batch
-replayed after a failure finds its own work done or redoes it, so every row takes effect exactly once. What a
-trigger lists and reads depends on how late its rows are, not on how many triggers came before it.
+replayed after a failure finds its own work done or redoes it, so every row takes effect exactly once.
 
 Replaced versions are removed by the run that wrote them. The few that a stopped run leaves are never read again.
 """
@@ -11,16 +10,13 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagline.arrow import local_table
 from lagline.operators.relational import union_all
-from lagline.workspace import Storage, materialize
+from lagline.workspace import Storage
 
 MARKER = "_COMMITTED"
-# The arrival index merges the entries of batches that are about this many times older than they are apart.
-_INDEX_DETAIL = 4
 
 
 class _Batches:
@@ -57,22 +53,6 @@ class _Batches:
         return reader.parquet(*[f"{self._folder}/batch={batch}" for batch in batches])
 
 
-class _Carried:
-    """A table with a few rows per sequence, of which each batch writes a new version from the one before."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._versions, self._columns = _Batches(spark, folder, schema), schema.names
-
-    def after(self, batch: int) -> DataFrame:
-        """The version that ``batch`` left. Batches count from 0, and the table is empty before the first."""
-        return self._versions.read([batch] if batch >= 0 else []).drop("batch")
-
-    def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        self._versions.write(batch, rows.select(*self._columns))
-        self._versions.expire(batch - 1)
-        return self.after(batch)
-
-
 class KeyedTable:
     """One current row per key. A micro-batch writes only what it changes, and reading keeps the latest.
 
@@ -116,9 +96,12 @@ class KeyedTable:
     def upserted_by(self, batch: int) -> DataFrame:
         return self._changes.read([batch]).where("NOT _deleted").select(*self._columns)
 
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they were ``before`` a recent batch, by default now; only those whose keys match ``among``."""
-        rows = self._versions(before)
+    def read(self, before: float = math.inf, among: DataFrame | None = None, since: int = 0) -> DataFrame:
+        """The rows as they were ``before`` a recent batch, by default now; only those whose keys match ``among``.
+
+        Rows that have not changed ``since`` a given batch may be left out.
+        """
+        rows = self._versions(before, after=since - 1)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         return self._latest_versions(rows).where("NOT _deleted").drop("_deleted")
@@ -133,80 +116,10 @@ class KeyedTable:
 
     def _versions(self, before: float, after: int = -1) -> DataFrame:
         newest = max(self._snapshots.committed(before), default=-1)
-        rows = self._changes.read([batch for batch in self._changes.committed(before) if batch > newest])
+        rows = self._changes.read([batch for batch in self._changes.committed(before) if batch > max(newest, after)])
         snapshots = [snapshot for snapshot in self._chain(newest) if snapshot > after]
         return rows.union(self._snapshots.read(snapshots)) if snapshots else rows
 
     def _latest_versions(self, rows: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY batch DESC, _deleted) AS _age"
         return rows.selectExpr("*", age).where("_age = 1").select(*self._columns, "_deleted")
-
-
-class ArrivalLog:
-    """Every step that has arrived, so that a run can be recomputed from a step of any lateness.
-
-    An index keyed by run and range of batches holds the last step that each range has. Ranges widen with age, so a
-    run has a logarithmic number of entries, and rereading its end opens little more than the batches that reach it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        index = StructType.fromDDL("run_id bigint, last bigint, oldest bigint, newest bigint")
-        self._rows, self._index = _Batches(spark, f"{folder}/rows", schema), _Carried(spark, f"{folder}/index", index)
-
-    def append(self, batch: int, steps: DataFrame) -> DataFrame:
-        """Log a batch. Returns the runs that it touched, with the ``first`` of their new steps."""
-        self._rows.write(batch, steps)
-        arrived = self._rows.read([batch])
-        width = f"int(log2(1 + ({batch} - newest) div {_INDEX_DETAIL}))"
-        entries = self._index.after(batch - 1).union(arrived.select("run_id", "step", "batch", "batch"))
-        ranges = entries.groupBy("run_id", F.expr(f"shiftleft(shiftright(newest, {width}), {width})"))
-        extent = ["max(last) AS last", "min(oldest) AS oldest", "max(newest) AS newest"]
-        self._index.write(batch, ranges.agg(*map(F.expr, extent)))
-        return arrived.groupBy("run_id").agg(F.min("step").alias("first"))
-
-    def tails(self, batch: int, starts: DataFrame) -> DataFrame:
-        """The runs in ``starts``, as logged up to ``batch``, from their step ``first`` on.
-
-        Null stands for the beginning. Steps that arrived twice are there twice.
-        """
-
-        def reached(rows: DataFrame, step: str) -> DataFrame:
-            return rows.join(starts.select("run_id", "first"), "run_id").where(f"first IS NULL OR {step} >= first")
-
-        batches = range(batch + 1)
-        if not batch:
-            return self._rows.read(batches).drop("batch")
-        if batch >= _INDEX_DETAIL:
-            needed = reached(self._index.after(batch), "last").selectExpr("explode(sequence(oldest, newest))")
-            batches = [number for (number,) in needed.distinct().collect()]
-        return materialize(reached(self._rows.read(batches), "step").drop("batch", "first"))
-
-
-class Bookmarks:
-    """Steps from which a run can be recomputed, each with the ``state`` that the steps before it leave.
-
-    A run keeps at most 33, ever sparser towards the past, so that a late step is rarely much further from a bookmark
-    than from the end of its run. A bookmark is dropped when an earlier step arrives.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, state: Sequence[str] = ()):
-        schema = StructType.fromDDL(", ".join(["run_id bigint", "step bigint", *state]))
-        self._marks, self._state = _Carried(spark, folder, schema), schema.names[2:]
-        self._latest = F.expr(f"max_by(struct({', '.join(schema.names[1:])}), if(holds, step, NULL)) AS mark")
-
-    def resume(self, batch: int, touched: DataFrame) -> DataFrame:
-        """For the runs that a batch ``touched``, the step ``first`` to go on from and its state, or nulls."""
-        marks = touched.join(self._marks.after(batch - 1), "run_id", "left")
-        latest = marks.selectExpr("*", "step <= first AS holds").groupBy("run_id").agg(self._latest)
-        return materialize(latest.selectExpr("run_id", "mark.step AS first", *[f"mark.{name}" for name in self._state]))
-
-    def add(self, batch: int, touched: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Keep some of the ``candidates`` and of the bookmarks that still hold, always including each run's last.
-
-        Returns those of the ``touched`` runs.
-        """
-        earlier = self._marks.after(batch - 1).join(touched, "run_id", "left")
-        marks = union_all([earlier, candidates.select("run_id", "step", *self._state)])
-        holding = marks.selectExpr("*", "first IS NULL OR step <= first AS holds").where("holds")
-        kept = holding.groupBy("run_id", F.expr("bigint(hash(step)) & -bigint(hash(step))")).agg(self._latest)
-        return self._marks.write(batch, kept.select("run_id", "mark.*")).join(touched, "run_id", "left_semi")

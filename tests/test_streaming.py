@@ -18,12 +18,28 @@ from lagline.plans import console_games
 from lagline.sources.tables import read_feed
 from lagline.streaming import jobs
 from lagline.streaming.neighbours import shift_stream
-from lagline.streaming.tables import ArrivalLog, Bookmarks, KeyedTable, _Batches
+from lagline.streaming.tables import KeyedTable
 from tests.plain_games import stacked_transitions
 from tests.plain_networks import dense, softmax
 from tests.support import all_finite, assert_same, defined_rows, newest_weights, rows_of
 
 
+@pytest.fixture(autouse=True)
+def short_ranges(monkeypatch):
+    """Episodes, games and blocks all cross the bounds of such ranges, and many ranges fill up."""
+    monkeypatch.setattr(jobs, "STEP_RANGE_BITS", 5)
+    monkeypatch.setattr(jobs, "SCREEN_RANGE_BITS", 3)
+
+
+def deliver(folder: Path, deliveries: list[list[dict]]) -> str:
+    """An inbox with a file for each delivery, in their order."""
+    (folder / "inbox").mkdir()
+    for number, rows in enumerate(deliveries, start=1):
+        pq.write_table(pa.Table.from_pylist(rows), folder / f"inbox/{number}.parquet")
+        os.utime(folder / f"inbox/{number}.parquet", (number, number))
+    return f"{folder}/inbox"
+
+
 def replay(spark, tables: str, table: str, order: list[str], job, folder: Path):
     """Deliver every sequence in thirds, a tenth of its rows at the wrong time, with a crash in the second."""
     rows = pq.read_table(f"{tables}/{table}.parquet").sort_by([(name, "ascending") for name in order])
@@ -113,52 +129,48 @@ def test_keyed_table_removes_the_versions_that_it_has_replaced(spark, tmp_path,
     assert len(list(tmp_path.glob("snapshots/*"))) == (3 if grows else 2)
 
 
-def test_trigger_100_reads_about_as_much_as_trigger_10(spark, tmp_path, monkeypatch):
-    """Every trigger brings ten steps, one of which is two triggers late."""
-    steps, read, opened = spark.range(0, 1010, 1, 1).selectExpr("1L AS run_id", "id AS step"), _Batches.read, []
-    arrivals, work = ArrivalLog(spark, str(tmp_path), steps.schema), {}
-    monkeypatch.setattr(_Batches, "read", lambda *arguments: opened.append(read(*arguments)) or opened[-1])
-    monkeypatch.delattr(_Batches, "committed")
-    for batch in range(101):
-        opened.clear()
-        touched = arrivals.append(batch, steps.where(f"step div 10 + if(step % 10 = 5, 2, 0) = {batch}"))
-        if batch in (10, 100):
-            tail = sorted(row["step"] - 10 * batch for row in arrivals.tails(batch, touched).collect())
-            assert tail == [step for step in range(-15, 10) if step not in (-5, 5)]
-            work[batch] = np.sum([(len(frame.inputFiles()), frame.count()) for frame in opened], axis=0)
-    assert work[100][0] <= work[10][0] and work[100][1] < 2 * work[10][1]
-    assert len(list(tmp_path.glob("index/*"))) == 2
-    very_late = arrivals.tails(101, arrivals.append(101, steps.where("step = 333")))
-    assert {row["step"] for row in very_late.collect()} == set(range(333, 1010)) - {995, 1005}
-
-
-def test_a_late_row_of_any_age_changes_only_its_neighbours_across_any_gap(spark, tmp_path):
+def test_a_late_step_rewrites_only_the_episodes_from_its_range_on(spark, tmp_path):
+    """The run ends an episode only now and then, so that most are cut by the cap, across the bounds of ranges."""
+    steps = [{"run_id": 1, "step": at, "reward": at / 4, "done": at in (-40, 3, 4, 95, 200)} for at in range(-70, 330)]
+    del steps[150:200]
+    deliveries = [[row for row in steps if row["step"] not in (-69, 291)], [steps[-39], steps[0]], [steps[1]]]
+    live = jobs.stream_episodes(read_feed(spark, deliver(tmp_path, deliveries), "policy_steps", 1), str(tmp_path), 7)
+    expected, own = [], []
+    for row in steps:
+        own.append(row["step"])
+        if row["done"] or len(own) == 7:
+            extent = {"first_step": own[0], "last_step": own[-1], "n_steps": len(own), "total_reward": sum(own) / 4}
+            expected.append(dict(extent, run_id=1, episode=len(expected), ending="done" if row["done"] else "cap"))
+            own = []
+    assert_same(live.catch_up(), expected)
+    assert 288 <= min(row["last_step"] for row in live.table.upserted_by(1).collect()) < 295
+
+
+def test_state_is_in_rocksdb_and_keeps_values_only_beside_gaps(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    steps = [dict(run_id=1, step=at, ram=rng.bytes(128), reward=0.0, done=False) for at in range(20_000) if at % 5000]
+    live = jobs.stream_transitions(read_feed(spark, deliver(tmp_path, [steps]), "game_steps"), str(tmp_path))
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert all(spark.conf.get(name, None) is None for name in jobs.STATE_SETTINGS)
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress")
+    assert 0 < state.selectExpr("sum(length(value.groupState.rows))").first()[0] < 128 * len(steps) / 10
+    assert live.table.read().count() == len(steps) - 1
+
+
+@pytest.mark.parametrize("is_dense", [False, True])
+def test_a_late_row_of_any_age_changes_only_its_neighbours_across_any_gap(spark, tmp_path, is_dense):
     steps = sorted({sign * 7**power + near for sign in (-1, 1) for power in range(22) for near in range(power % 5)})
     steps = sorted({*steps, *range(900, 3000)})
     deliveries = [steps[1::3], steps[::3] + steps[3:9], steps[5::3], [steps[2]], [steps[700]]]
-    (tmp_path / "inbox").mkdir()
-    feed = spark.readStream.schema("run_id bigint, step bigint").option("maxFilesPerTrigger", 1)
-    shifts = {"earlier": Shift("step", -2), "later": Shift("step", 1)}
-    for number, delivery in enumerate(deliveries):
-        file = tmp_path / f"inbox/{number}.parquet"
-        pq.write_table(pa.table({"run_id": [1] * len(delivery), "step": delivery}), file)
-        os.utime(file, (number + 1, number + 1))
-    changes, emitted = shift_stream(feed.parquet(f"{tmp_path}/inbox"), STEPS, F.col("step"), shifts), []
+    inbox = deliver(tmp_path, [[{"run_id": 1, "step": step} for step in delivery] for delivery in deliveries])
+    feed = read_feed(spark, inbox, "game_steps", files_per_trigger=1).selectExpr("run_id", "step", "string(step) label")
+    shifts = {"earlier": Shift("label", -2), "later": Shift("label", 1)}
+    changes, emitted = shift_stream(feed, STEPS, None if is_dense else F.col("step"), shifts), []
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/progress")
     writer = writer.foreachBatch(lambda rows, _: emitted.append(rows.collect()))
     writer.trigger(availableNow=True).start().awaitTermination()
-    final = {row["step"]: (row["earlier"], row["later"]) for rows in emitted for row in rows}
+    final = {row["step"]: (int(row["earlier"]), int(row["later"])) for rows in emitted for row in rows}
     assert final == dict(zip(steps[2:], zip(steps, steps[3:])))
     assert sorted(row["step"] for row in emitted[3]) == steps[2:5] and not emitted[4]
-
-
-def test_a_late_step_voids_only_the_bookmarks_after_it(spark, tmp_path):
-    steps = spark.range(1000).selectExpr("1L AS run_id", "id AS step")
-    arrivals = ArrivalLog(spark, f"{tmp_path}/arrivals", steps.schema)
-    bookmarks, resumed = Bookmarks(spark, f"{tmp_path}/marks"), []
-    deliveries = [("step < 900 AND step NOT IN (0, 500)", "100, 800"), ("step = 500", "200"), ("step >= 900", "950")]
-    for batch, (arrived, marked) in enumerate([*deliveries, ("step = 0", "0")]):
-        touched = arrivals.append(batch, steps.where(arrived))
-        resumed.append(bookmarks.resume(batch, touched).select("first").first()[0])
-        bookmarks.add(batch, touched, steps.where(f"step IN ({marked})"))
-    assert resumed == [None, 100, 200, None]
