@@ -1,5 +1,6 @@
 """Each corpus operator applied to its whole table in a data folder, with compact results that are easy to compare."""
 
+import math
 from collections.abc import Mapping
 from importlib import resources
 
@@ -45,14 +46,16 @@ def domain_mix(
     domain_column: str = "lang",
     targets: Mapping[str, float] | None = None,
     trust: float = 0.0,
+    max_rate: float = math.inf,
 ) -> DataFrame:
     """How often to use each document for the same number of tokens in all, shared by ``targets`` or else equally.
 
     The classifier learns from the documents whose ``domain_column`` is filled in. To mix by a column that the words do
-    not give away, as is often so with ``source``, give it some ``trust`` (see :func:`fit_domains`).
+    not give away, as is often so with ``source``, give it some ``trust`` (see :func:`fit_domains`). A document is
+    repeated as often as the targets need, unless ``max_rate`` limits that.
     """
     documents = _documents(spark, data_dir)
-    return mix_domains(documents, fit_domains(documents, domain_column, trust=trust), targets)
+    return mix_domains(documents, fit_domains(documents, domain_column, trust=trust), targets, max_rate=max_rate)
 
 
 def is_held_out() -> Column:
@@ -96,10 +99,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup(documents).join(digests, "doc_id")
 
 
-def round_trip(documents: DataFrame) -> DataFrame:
+def round_trip(documents: DataFrame, *carried: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, digests of its ids and of their decoded text, and its ``token_ids``."""
-    return bpe_round_trip(documents.select("doc_id", "text")).select(
+    return bpe_round_trip(documents.select("doc_id", "text", *carried)).select(
         "doc_id",
+        *carried,
         _count("token_ids", "n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

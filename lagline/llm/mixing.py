@@ -3,16 +3,20 @@
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagline.functions.arrays import argmax, array_sum
 from lagline.functions.draws import Draws
 from lagline.llm.documents import one_row_per_id, text_or_empty
+from lagline.session import shuffle_partitions
 from lagline.workspace import materialize, releases_scratch
 
 log = logging.getLogger("lagline")
@@ -21,6 +25,7 @@ log = logging.getLogger("lagline")
 FEATURES = 2**16
 MAX_DOMAINS = 128
 _STEPS_PER_TABLE = 10
+_COPIES_PER_LOT = 256
 
 
 class DomainModel(NamedTuple):
@@ -87,42 +92,59 @@ def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
+class Rates(NamedTuple):
+    """``rows`` with their ``rate``, and each domain's expected number of tokens under them beside its target."""
+
+    rows: DataFrame
+    totals: np.ndarray
+    targets: np.ndarray
+
+
 def fit_rates(
     memberships: DataFrame,
     shares: Sequence[float],
     budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 200,
-) -> DataFrame:
-    """Add a ``rate`` from 0 to ``max_rate`` to rows of ``n_tokens`` and ``posteriors``, by projected gradient descent.
+    max_steps: int = 2000,
+) -> Rates:
+    """Add a nonnegative ``rate`` to rows of ``n_tokens`` and ``posteriors``, by projected gradient descent.
 
     A domain's expected total is the sum of rate times tokens times posterior. The loss is the squared gap between
     each total and its share of ``budget`` (by default all tokens), relative to the domain's size. Gradients are
-    taken per token, which makes 1 a safe step size. All rates start equal, every step is one aggregation that
-    collects a number per domain, and the descent ends when no total moves by ``tolerance`` of the budget. Targets
-    that cannot be met are approached as closely as the bounds allow, with a warning. Rows without tokens get 0.
+    taken per token, which makes 1 a safe step size, and momentum builds up while the loss falls (O'Donoghue and
+    Candes, 2015). All rates start equal, and every step is one aggregation that collects a number per domain.
+
+    The descent ends when every total is within ``tolerance`` of its target. Where no rates up to ``max_rate`` can do
+    that, it ends with a warning at the least squares, when a plain step gains less than that share of the loss. If
+    neither happens in ``max_steps`` steps, it fails. Rows without tokens get 0.
     """
-    rates = memberships.withColumn("rate", (F.col("n_tokens") > 0).cast("double"))
-    sizes = _domain_totals(rates, len(shares))
-    if not sum(sizes):
-        return rates
-    budget = sum(sizes) if budget is None else budget
-    targets = [budget * share / sum(shares) for share in shares]
-    even = min(budget / sum(sizes), max_rate)
-    rates = saved = rates.withColumn("rate", F.col("rate") * even)
-    totals, steps = [size * even for size in sizes], []
-    for _ in range(max_steps):
+    worded = (F.col("n_tokens") > 0).cast("double")
+    sizes = _domain_totals(memberships.withColumn("rate", worded), len(shares))
+    if not sizes.sum():
+        return Rates(memberships.withColumn("rate", worded), sizes, sizes)
+    budget = sizes.sum() if budget is None else budget
+    targets, even = budget * np.array(shares) / sum(shares), float(min(budget / sizes.sum(), max_rate))
+    per_token = np.divide(1, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
+    rates = saved = memberships.withColumns(dict.fromkeys(["rate", "previous"], worded * even))
+    totals, before, steps, streak = sizes * even, sizes * even, [], 0
+    for taken in itertools.count():
+        if (abs(totals - targets) <= tolerance * np.where(targets > 0, targets, budget)).all():
+            break
+        if taken == max_steps:
+            raise ArithmeticError(f"After {taken} steps the mix has {totals.round()} tokens for {targets.round()}")
         if len(steps) == _STEPS_PER_TABLE:
             saved, steps = materialize(rates), []
-        steps.append([(total - target) / size if size else 0.0 for total, target, size in zip(totals, targets, sizes)])
-        rates = saved.withColumn("rate", _descend(steps, max_rate))
+        momentum = streak / (streak + 3)
+        steps.append((momentum, (totals + momentum * (totals - before) - targets) * per_token))
+        rates = saved.select(*memberships.columns, F.inline(F.array(_descend(steps, max_rate))))
         before, totals = totals, _domain_totals(rates, len(shares))
-        if max(abs(new - old) for new, old in zip(totals, before)) <= tolerance * budget:
+        gains = per_token @ (totals - targets) ** 2 < (1 - tolerance) * per_token @ (before - targets) ** 2
+        if not (gains or streak):
+            log.warning("The nearest possible mix has %s tokens for %s", totals.round(), targets.round())
             break
-    if (gap := max(abs(total - target) for total, target in zip(totals, targets))) > 0.01 * budget:
-        log.warning("The mix misses a domain's target by %.0f of %.0f tokens", gap, budget)
-    return rates
+        streak = streak + 1 if gains else 0
+    return Rates(rates.drop("previous"), totals, targets)
 
 
 @releases_scratch
@@ -131,16 +153,18 @@ def mix_domains(
     model: DomainModel,
     targets: Mapping[str, float] | None = None,
     budget: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often to use each document, so that the domains' expected token totals match ``targets``.
 
     ``targets`` gives the domains relative weights: by default equal ones, otherwise 0 to those it leaves out. Returns
     per document ``doc_id``, ``n_tokens``, ``domain`` (the likeliest, the first by name on ties), ``posteriors``,
-    ``rate`` (see :func:`fit_rates`) and ``copies``, the rate rounded up or down at random by the id. Null and
-    wordless texts get rate 0; with a model of no domains all others get 1. Rows without an id are left out, and of
-    rows that share one the greatest text counts.
+    ``rate`` (see :func:`fit_rates`), ``copies`` (the rate rounded up or down at random by the id), and that domain's
+    ``expected_tokens`` and ``target_tokens``, which differ only where no rates can meet the targets.
+
+    Null and wordless texts get rate 0; with a model of no domains all others get 1. Rows without an id are left out,
+    and of rows that share one the greatest text counts. The task that reads a text holds about 100 bytes a word.
     """
     targets = dict.fromkeys(model.domains, 1.0) if targets is None else targets
     if unknown := set(targets) - set(model.domains):
@@ -148,21 +172,34 @@ def mix_domains(
     shares = [targets.get(name, 0.0) for name in model.domains]
     if shares and (min(shares) < 0 or not sum(shares)):
         raise ValueError("Target weights must not be negative, and one must be positive")
-    rates = fit_rates(materialize(domain_posteriors(documents, model)), shares, budget, max_rate)
-    likeliest = F.get(_names(model), F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
+    fitted = fit_rates(materialize(domain_posteriors(documents, model)), shares, budget, max_rate)
+    likeliest = argmax("posteriors")
     # Rounding hides the last bits of the totals, which depend on the order in which tasks end.
     rate = F.round("rate", 9)
-    copies = F.floor(rate + Draws(seed, "doc_id").uniform()).cast("int")
-    return rates.select(
-        "doc_id", "n_tokens", likeliest.alias("domain"), "posteriors", rate.alias("rate"), copies.alias("copies")
+    return fitted.rows.select(
+        "doc_id",
+        "n_tokens",
+        F.get(_names(model), likeliest).alias("domain"),
+        "posteriors",
+        rate.alias("rate"),
+        F.floor(rate + Draws(seed, "doc_id").uniform()).alias("copies"),
+        F.get(_doubles(fitted.totals.round(2)), likeliest).alias("expected_tokens"),
+        F.get(_doubles(fitted.targets.round(2)), likeliest).alias("target_tokens"),
     )
 
 
 def apply_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as many times as ``copies`` in ``mix`` says."""
+    """Each document, with all its columns, as many times as ``copies`` in ``mix`` says.
+
+    A scarce domain's documents may be wanted a great many times. Their copies are then made by many tasks.
+    """
     rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
     used = rows.join(mix.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return used.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    lots = used.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_LOT))))
+    if not mix.where(F.col("copies") > _COPIES_PER_LOT).isEmpty():
+        lots = lots.repartition(shuffle_partitions(documents.sparkSession), "doc_id", "first")
+    own = F.sequence("first", F.least("copies", F.col("first") + _COPIES_PER_LOT - 1))
+    return lots.select("row", F.explode(own)).select("row.*")
 
 
 def _names(model: DomainModel) -> Column:
@@ -182,17 +219,20 @@ def _doubles(values: Sequence[Column | float]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<double>")
 
 
-def _domain_totals(rates: DataFrame, domains: int) -> list[float]:
+def _domain_totals(rates: DataFrame, domains: int) -> np.ndarray:
     tokens = F.col("rate") * F.col("n_tokens")
     totals = rates.agg(_doubles([F.sum(tokens * F.col("posteriors")[place]) for place in range(domains)])).first()[0]
-    return [total or 0.0 for total in totals]
+    return np.array([total or 0.0 for total in totals])
 
 
-def _descend(steps: list[list[float]], max_rate: float) -> Column:
-    """A row's rate after the given steps, each the domains' relative excess, with a projection after every one."""
+def _descend(steps: list[tuple[float, np.ndarray]], max_rate: float) -> Column:
+    """A row's ``rate`` and ``previous`` one after some steps, each a momentum and the domains' relative excess."""
 
-    def step(rate: Column, excess: Column) -> Column:
-        gradient = F.aggregate(F.zip_with("posteriors", excess, lambda p, e: p * e), F.lit(0.0), lambda a, b: a + b)
-        return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+    def step(own: Column, taken: Column) -> Column:
+        gradient = array_sum(F.zip_with("posteriors", taken["excess"], lambda posterior, excess: posterior * excess))
+        moved = own["rate"] + taken["momentum"] * (own["rate"] - own["previous"]) - gradient
+        projected = F.least(F.greatest(moved, F.lit(0.0)), F.when(F.col("n_tokens") > 0, max_rate).otherwise(0.0))
+        return F.struct(projected.alias("rate"), own["rate"].alias("previous"))
 
-    return F.when(F.col("n_tokens") > 0, F.aggregate(F.array(*map(_doubles, steps)), "rate", step)).otherwise(0.0)
+    listed = [F.struct(F.lit(pace).alias("momentum"), _doubles(excess).alias("excess")) for pace, excess in steps]
+    return F.aggregate(F.array(*listed), F.struct("rate", "previous"), step)
