@@ -3,10 +3,12 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of their input with its columns unchanged, whatever further columns it has. Null and wordless texts go in the
 first stage; rows without an id, and all but one of the rows that share an id, in the second. No documents in give
-none out.
+none out. A very long text is processed whole; the stage that needs most for it, that of near copies, takes about twenty
+times its size in one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lagline.llm.documents import drop_documents, read_corpus_table
 from lagline.llm.exact_dedup import exact_dedup
@@ -34,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to four times, so that each ``lang`` can expect as many tokens as the others.
+    """Leave out or repeat documents, as often as it takes for each ``lang`` to expect as many tokens as the others.
 
     Documents of unknown language are placed by their words. If none has a language, all that have words stay once.
     """
@@ -42,8 +44,12 @@ def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of the text that they decode to."""
-    return round_trip(fill_cores(docs))
+    """Each row's token ids, with digests of them and of the text that they decode to.
+
+    A repeated document is encoded once, and ``copy`` numbers its rows from 1.
+    """
+    encoded = round_trip(docs.groupBy("doc_id", "text").agg(F.count("*").alias("copy")), "copy")
+    return encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
 
 
 STAGES = [
