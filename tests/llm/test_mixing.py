@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lagline.arrow import local_table
+from lagline.llm import mixing
 from lagline.llm.mixing import apply_mix, domain_posteriors, fit_domains, fit_rates, mix_domains
 from tests.llm.corpus import by_id, with_clashing_columns, words
 from tests.support import physical_plan, rows_of
@@ -72,13 +74,43 @@ def test_descent_equals_plain_projected_gradients_when_bounds_bind(spark):
     tokens, posteriors = chance.integers(1, 100, 50), chance.dirichlet([0.6, 0.6, 0.6], 50)
     rows = [{"doc_id": i, "n_tokens": int(tokens[i]), "posteriors": posteriors[i].tolist()} for i in range(50)]
     frame = local_table(spark, rows, "doc_id long, n_tokens long, posteriors array<double>")
-    found = by_id(fit_rates(frame, [0.75, 0.2, 0.05], max_rate=2.5, tolerance=0, max_steps=13))
-    rates, targets = np.ones(50), tokens.sum() * np.array([0.75, 0.2, 0.05])
-    for _ in range(13):
+    fitted, targets = fit_rates(frame, [0.75, 0.2, 0.05], max_rate=2.5), tokens.sum() * np.array([0.75, 0.2, 0.05])
+    found, rates = np.array([row["rate"] for _, row in sorted(by_id(fitted.rows).items())]), np.ones(50)
+    for _ in range(5000):
         excess = ((rates * tokens) @ posteriors - targets) / (tokens @ posteriors)
         rates = np.clip(rates - posteriors @ excess, 0, 2.5)
-    assert rates.min() == 0 and rates.max() == 2.5
-    assert [found[i]["rate"] for i in range(50)] == pytest.approx(rates)
+    assert rates.min() == found.min() == 0 and rates.max() == found.max() == 2.5
+    assert fitted.targets == pytest.approx(targets) and fitted.totals == pytest.approx((found * tokens) @ posteriors)
+    assert fitted.totals == pytest.approx((rates * tokens) @ posteriors, abs=1e-3 * tokens.sum())
+    with pytest.raises(ArithmeticError, match="After 2 steps"):
+        fit_rates(frame, [0.75, 0.2, 0.05], max_steps=2)
+
+
+def test_a_domain_of_one_token_in_a_hundred_reaches_a_quarter(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_LOT", 8)
+    chance, syllables = random.Random(13), SYLLABLES | {"tiny": "xy qw"}
+    topics = ["big"] * 200 + ["mid"] * 120 + ["small"] * 76 + ["tiny"] * 4
+    rows = [dict(doc_id=i, text=" ".join(words(chance, 60, syllables[own])), lang=own) for i, own in enumerate(topics)]
+    corpus = local_table(spark, rows, "doc_id long, text string, lang string")
+    found = rows_of(mix_domains(corpus, fit_domains(corpus, "lang")))
+    assert expected_totals(found) == pytest.approx([6000] * 4, rel=1e-3)
+    assert all(row["expected_tokens"] == pytest.approx(row["target_tokens"], rel=1e-3) for row in found)
+    mixed = rows_of(corpus_pipeline.balance_languages(spark, corpus, "unused"))
+    assert Counter(row["doc_id"] for row in mixed) == +Counter({row["doc_id"]: row["copies"] for row in found})
+    assert 96 <= sum(row["lang"] == "tiny" for row in mixed) <= 104
+
+
+def test_posteriors_equal_plain_naive_bayes_and_ties_go_to_the_first_name(spark):
+    texts = {1: ("b", "x x y"), 2: ("a", "z z y"), 3: (None, "x z y y"), 4: (None, "x x x z new"), 5: (None, None)}
+    rows = [{"doc_id": doc_id, "topic": topic, "text": text} for doc_id, (topic, text) in texts.items()]
+    few = local_table(spark, rows, SCHEMA)
+    found = by_id(mix_domains(few, fit_domains(few, "topic")))
+    for doc_id, (_, text) in texts.items():
+        own = (text or "").split()
+        likelihoods = [np.prod([seen.count(word) + 0.5 for word in own]) for seen in ("z z y", "x x y")]
+        odds = np.power(likelihoods, 1 / np.sqrt(max(len(own), 1)))
+        assert found[doc_id]["posteriors"] == pytest.approx(odds / odds.sum())
+    assert found[5]["domain"] == "a"
 
 
 def test_no_python_runs_on_the_executors(documents, model):
