@@ -17,7 +17,7 @@ from lagline.workspace import materialize
 KEEP_FROM = 0.7
 # How many terms each family has. Besides its words, a text is described by how they are written and how they recur.
 TERM_FAMILIES = {"words": 384, "bytes": 256, "shapes": 256, "lengths": 24, "word_gaps": 16, "phrase_repeats": 2}
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _BYTES_AT_ONCE = 256, 2**20
 _TIE = 1e-9
 
 
@@ -65,7 +65,10 @@ def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = 15
 
     Cosines with all examples are computed exactly, a block of rows at a time. The nearest ``neighbours`` vote, along
     with any that tie with the last of them, each weighted by its cosine to the power ``sharpness``. A null or
-    wordless text scores 0. A text that resembles no example, as with a model fitted on none, scores 1.
+    wordless text scores 0. A text that resembles no example gets the examples' mean label, or 1 if there are none.
+
+    A very long text's terms are counted a mebibyte at a time, so it needs little memory beyond its own bytes. A word
+    counts as recurring only within such a stretch.
     """
     shared = spark.sparkContext.broadcast(tuple(model))
 
@@ -88,18 +91,34 @@ def classify_quality(documents: DataFrame, model: QualityModel, keep_from: float
 
 
 def vote(cosines: np.ndarray, labels: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
-    """The weighted mean label of each row's nearest examples, or 1 if none has a positive cosine."""
+    """The weighted mean label of each row's nearest examples, or the plain mean of all if no cosine is positive."""
     count, examples = cosines.shape
     cutoffs = np.partition(cosines, -neighbours, axis=1)[:, [-neighbours]] - _TIE if examples > neighbours else 0
     rows, voters = np.divmod(np.flatnonzero(cosines > np.maximum(cutoffs, 0)), max(examples, 1))
     weights = cosines[rows, voters] ** sharpness
     good, cast = np.bincount(rows, weights * labels[voters], count), np.bincount(rows, weights, count)
     # Rounding hides the last bits, which depend on the other rows of the block.
-    return np.divide(good, cast, out=np.ones(count), where=cast > 0).round(9)
+    return np.divide(good, cast, out=np.full(count, labels.mean() if examples else 1.0), where=cast > 0).round(9)
 
 
 def term_weights(texts: Ragged) -> np.ndarray:
     """One row per text: for each family of terms, the square roots of the terms' shares. All zero without words."""
+    families = [sum(counts) for counts in zip(*map(_term_counts, _stretches(texts)))]
+    roots = [np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) for counts in families]
+    return np.hstack(roots) * families[0].any(axis=1, keepdims=True)
+
+
+def _stretches(texts: Ragged) -> Iterator[Ragged]:
+    """Several texts as they are, or a single one in stretches. One ends after white space if any is near its end."""
+    rest = texts.values
+    while len(texts.lengths) == 1 and len(rest) > _BYTES_AT_ONCE:
+        cut = _BYTES_AT_ONCE - np.argmax(rest[:_BYTES_AT_ONCE][:-256:-1] <= ord(" "))
+        yield Ragged(rest[:cut], np.array([0, cut]))
+        rest = rest[cut:]
+    yield Ragged(rest, np.minimum(texts.offsets, len(rest)))
+
+
+def _term_counts(texts: Ragged) -> list[np.ndarray]:
     words = split_words(texts)
     hashes, owners, lengths = words.hashes.values, words.hashes.owners(), words.ends - words.starts
     first, last = _byte_classes()[texts.values[words.starts]], _byte_classes()[texts.values[words.ends - 1]]
@@ -117,13 +136,12 @@ def term_weights(texts: Ragged) -> np.ndarray:
     for family, (rows, columns) in terms.items():
         size, count = TERM_FAMILIES[family], len(texts.lengths)
         cells = rows * size + np.minimum(columns.astype(np.int64), size - 1)
-        counts = np.bincount(cells, minlength=count * size).reshape(count, size)
-        families.append(np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
-    return np.hstack(families) * (words.hashes.lengths > 0)[:, None]
+        families.append(np.bincount(cells, minlength=count * size).reshape(count, size))
+    return families
 
 
 def _term_weights_in_blocks(columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    for texts in text_portions(columns, 2**20):
+    for texts in text_portions(columns, _BYTES_AT_ONCE):
         for start in range(0, len(texts), _ROWS_AT_ONCE):
             yield term_weights(Ragged.of(texts[start : start + _ROWS_AT_ONCE]))
 
