@@ -23,7 +23,6 @@ from lagline.llm.span_classifier import BoostedTrees, best_threshold, fit_calibr
 _FINDINGS = """struct<
     spans: array<struct<kind: string, start: long, end: long, base: boolean, probability: double>>, redacted: string>"""
 _CANDIDATES_AT_ONCE = 2**14
-_CONTEXT_WORDS = 12
 
 AnnotatedLine = tuple[str, list[Span]]
 
@@ -74,13 +73,18 @@ def fit_detector(annotated: DataFrame, max_lines: int = 20_000, seed: int = 0) -
     )
 
 
-def bootstrap_detector(documents: DataFrame, lines: int = 6000, max_contexts: int = 500, seed: int = 0) -> Detector:
+def bootstrap_detector(
+    documents: DataFrame, lines: int = 6000, max_contexts: int = 500, context_chars: int = 120, seed: int = 0
+) -> Detector:
     """Learn without annotations, from ``lines`` lines in which made-up identifiers stand among the corpus's words.
 
-    A dozen words each are collected from at most ``max_contexts`` documents drawn at random.
+    The words are those of ``context_chars`` characters from a random place in each of at most ``max_contexts``
+    documents drawn at random, which bounds what is collected.
     """
-    words = F.split(F.substring(F.substring_index(unicode_text(), " ", _CONTEXT_WORDS), 1, 200), r"\s+")
-    sample = draw_rows(documents.select("doc_id", words.alias("words")), Draws(seed, "doc_id"), max_contexts)
+    draws, text = Draws(seed, "doc_id"), unicode_text()
+    start = draws.fork("start").integer(F.greatest(F.length(text) - context_chars, F.lit(0)) + 1).cast("int")
+    words = F.split(F.substring(text, start + 1, context_chars), r"\s+")
+    sample = draw_rows(documents.select("doc_id", words.alias("words")), draws, max_contexts)
     # Words that could be identifiers themselves would be examples with a wrong label.
     plain = sample.select(F.filter("words", lambda word: (word != "") & ~word.rlike("[0-9@]")))
     contexts, chance = [row[0] for row in plain.collect()] or [[]], random.Random(seed)
@@ -94,7 +98,8 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     exclusive ``end`` in code points, ``base`` and ``probability``. Base spans match a fixed pattern and pass its
     check; they always stay, even where two kinds overlap. Accepted candidates are added unless they overlap a span
     already there: the likelier first, then the longer, then the earlier. Null texts are empty. Every row is read on
-    its own, so ids may be null or repeat. Columns of the two names are replaced.
+    its own, so ids may be null or repeat. Columns of the two names are replaced. One task reads a very long text, and
+    holds a few copies of it.
     """
     result_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(result_type)

@@ -27,7 +27,8 @@ _SPELT_EMAIL = regex.compile(
 _COLON_ADDRESS = regex.compile(r"(?ia)(?<![0-9a-z])[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}")
 _DIGIT_GROUPS = regex.compile(r"([0-9]+)(?:[ ().-]{1,2}([0-9]+))*")
 _DIGITS, _LETTERS = regex.compile(r"[0-9]+"), regex.compile(r"\p{L}+")
-_MOST_GROUPS = 7
+# How many digits a phone number and a card number can have.
+_PHONE_DIGITS, _CARD_DIGITS = range(7, 16), range(13, 20)
 _CONTEXT_CHARACTERS = 32
 
 # Words that announce each kind of personal data, and words that announce other numbers.
@@ -70,11 +71,11 @@ def candidates(line: str) -> Iterator[Span]:
         groups = match.spans(1) + match.spans(2)
         for first, (start, _) in enumerate(groups):
             digits = 0
-            for count, (group_start, end) in enumerate(groups[first : first + _MOST_GROUPS], 1):
+            for count, (group_start, end) in enumerate(groups[first : first + _CARD_DIGITS[-1]], 1):
                 digits += end - group_start
-                if 7 <= digits <= 15:
+                if digits in _PHONE_DIGITS:
                     yield Span(PHONE, start - line.endswith(("+", "("), 0, start), end)
-                if 13 <= digits <= 19:
+                if digits in _CARD_DIGITS:
                     yield Span(CARD, start, end)
                 if count == 4 and line.count(".", start, end) == 3:
                     yield Span(IP, start, end)

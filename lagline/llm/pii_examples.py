@@ -38,7 +38,7 @@ LOOKALIKES = (
 # Numbers that look like identifiers, and that only the word before them gives away.
 REFERENCE_NUMBERS = ("################", "####-####-####-####", "N##-###-####", "###############", "N.#.#.O")
 # Bare digits that are identifiers only if the word before them says so.
-ANNOUNCED_PHONES = ("N#########", "0##########", "N## ### ###", "N##-####")
+ANNOUNCED_PHONES = ("N#########", "0##########", "N## ### ###", "N##-####", "N # # # # # # # # #")
 # A number that fails the checksum is taken for a card only where a word announces one.
 _MISTYPED_CARDS = 0.3
 
