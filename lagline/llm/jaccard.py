@@ -40,7 +40,8 @@ def jaccard_join(
 
     With shingles ranked from rare to common over the whole corpus, two linked sets must share one of their first
     few. Those decide which sets meet in a task, after equal sets have been merged. There, signature trees find the
-    links. ``block_bytes`` and ``tile_load`` bound the tasks' memory and have no effect on the result.
+    links. ``block_bytes`` and ``tile_load`` size the tasks and have no effect on the result. A text is never divided,
+    so one that is larger than a block costs its task about twenty times its size.
 
     To count them, every link among near copies that differ has to be looked at. Without ``count_links`` there is no
     ``n_links``, and the work on such a crowd grows only in proportion to its size.

@@ -90,7 +90,8 @@ def paragraph_dedup(
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the removed runs of UTF-8 bytes) and the
     remaining ``text``. Null texts are empty. Rows without an id are left out, and of rows that share one the
-    greatest text counts. ``block_bytes`` and ``tile_load`` bound the tasks' memory and have no effect on the result.
+    greatest text counts. ``block_bytes`` and ``tile_load`` size the tasks and have no effect on the result. A text is
+    never divided, so one that is larger than a block costs its task about twenty times its size.
     """
     texts = identified_texts(documents)
     cut = remove_spans(texts, _repeated_paragraphs(texts, rules, block_bytes, tile_load))
