@@ -1,10 +1,11 @@
 """Tiny cases whose answers were worked out by hand, as a check that does not lean on the jobs' SQL."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from lagline.plans import energy_forecasts, experiments, retail_features
+from lagline.plans import console_games, energy_forecasts, experiments, retail_features, retail_forecasts
 from tests.awkward_tables import write_table
 from tests.support import assert_same, rows_of
 
@@ -26,6 +27,34 @@ def shop(tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_the_baseline_falls_back_from_the_item_to_the_store_to_zero(spark, tmp_path):
+    """Store 1 predicts 3 for item 1 and its mean of 7 for perishable item 3. Store 2 has only held-out sales."""
+    sold = [(MONDAY, 1, 1, 2.0), (MONDAY, 1, 1, 4.0), (MONDAY, 1, 2, 15.0), (MONDAY, 1, 1, -50.0)]
+    sold += [(HELD_OUT, 1, 1, 7.0), (HELD_OUT, 1, 3, 1.0), (HELD_OUT, 2, 1, 7.0), (date(2015, 8, 3), 2, 1, 9.0)]
+    write_table(tmp_path, "daily_sales", [(at, *sale, None) for at, sale in enumerate(sold)])
+    write_table(tmp_path, "catalog_items", [(1, "tea", 8, 0), (3, "milk", 2, 1)])
+    # The logarithms are off by ln 2, 2 ln 2 and 3 ln 2, with weights of 1, 1.25 and 1.
+    chain, first, second = (math.log(2) * math.sqrt(squares) for squares in (15 / 3.25, 6 / 2.25, 9))
+    found = sorted(map(tuple, retail_forecasts.holdout_baseline_score(spark, str(tmp_path)).collect()))
+    assert found == [pytest.approx((1, 2, first, chain)), pytest.approx((2, 1, second, chain))]
+
+
+def test_weekday_means_reach_requests_of_the_same_weekday_only(spark, shop):
+    found = {row["id"]: tuple(row)[2:] for row in retail_features.item_weekday_mean_encoding(spark, shop).collect()}
+    assert [found[at] for at in (2, 4, 10, 12)] == [(3, 0, 4, 1), (5, 1, None, 0), (1, 0, 1, 1), (5, 0, None, 0)]
+
+
+def test_a_life_ends_where_lives_fall_but_not_to_zero_or_after_a_game(spark, tmp_path):
+    played = [(3, False), (2, False), (2, False), (0, False), (5, True), (3, False), (None, False), (1, False)]
+    steps = [(1, 10 * at, datetime(2020, 1, 1), None, None, 0, 2.0**at, *end) for at, end in enumerate(played)]
+    write_table(tmp_path, "game_steps", steps + steps[:2])
+    assert sorted(map(tuple, console_games.life_episodes(spark, str(tmp_path)).collect())) == [
+        (1, 0, 0, 0, 2, 3, "life_lost"),
+        (1, 1, 0, 20, 3, 28, "game_over"),
+        (1, 2, 1, 50, 3, 224, "open"),
+    ]
+
+
 def test_cold_start_bins(spark, shop):
     """Tea has rows in bins 0 and 149, and 74.5 rounds to even. Unlisted item 2 lends its bin to 6 and unlisted 7."""
     found = sorted(map(tuple, retail_features.cold_start_bins(spark, shop).collect()))
