@@ -207,8 +207,11 @@ def _names(model: DomainModel) -> Column:
 
 
 def _words() -> Column:
-    """One row per word, among which there may be empty ones."""
-    return F.explode_outer(F.split(text_or_empty(), r"\s+"))
+    """One row per word, among which there may be empty ones. Splitting at one plain character needs no regex."""
+    text, rare = text_or_empty(), "\t\v\f\r"
+    has_rare = F.greatest(*map(text.contains, rare))
+    blanked = F.when(has_rare, F.translate(text, rare, " " * len(rare))).otherwise(text)
+    return F.explode_outer(F.split(F.replace(blanked, F.lit("\n"), F.lit(" ")), " "))
 
 
 def _feature() -> Column:

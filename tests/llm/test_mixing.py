@@ -101,7 +101,8 @@ def test_a_domain_of_one_token_in_a_hundred_reaches_a_quarter(spark, monkeypatch
 
 
 def test_posteriors_equal_plain_naive_bayes_and_ties_go_to_the_first_name(spark):
-    texts = {1: ("b", "x x y"), 2: ("a", "z z y"), 3: (None, "x z y y"), 4: (None, "x x x z new"), 5: (None, None)}
+    texts = {1: ("b", "x x y"), 2: ("a", "z z y"), 3: (None, " x\nz  y\n\ny"), 5: (None, None)}
+    texts[4] = None, "x\tx\vx\fz\r\nnew"
     rows = [{"doc_id": doc_id, "topic": topic, "text": text} for doc_id, (topic, text) in texts.items()]
     few = local_table(spark, rows, SCHEMA)
     found = by_id(mix_domains(few, fit_domains(few, "topic")))
