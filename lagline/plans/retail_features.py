@@ -245,7 +245,7 @@ def retail_design_matrix(
     store has. Mean sales and bins come from train rows only, so the held-out month cannot leak into them.
     """
     output = JobOutput(spark, output_dir, "retail_design_matrix")
-    prepared = materialize(fill_cores(prepare(read_retail(spark, data_dir), season, one_per_id=True)))
+    prepared = fill_cores(materialize(prepare(read_retail(spark, data_dir), season, one_per_id=True)))
     matrix = design_matrix(prepared, output, season)
     return matrix.select("dataset", "id", "store_nbr", F.col("unit_sales").alias("label"), "features")
 
