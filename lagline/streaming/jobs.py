@@ -145,8 +145,9 @@ def stream_episodes(steps: DataFrame, folder: str, cap: int = EPISODE_CAP) -> Li
 
     def update(changed: DataFrame, batch: int) -> None:
         outlines = _of_touched_runs(ranges, changed, batch).select(*RANGE, "changed_in", *digests.OUTLINE)
-        unsettled = digests.unsettled_ranges(outlines, f"changed_in = {batch}", cap)
-        table.merge(batch, digests.ended_episodes(_in_full(ranges, unsettled, batch), cap))
+        unsettled = materialize(digests.unsettled_ranges(outlines, f"changed_in = {batch}", cap))
+        in_full = _as_recent_as(unsettled, ranges, batch).join(unsettled.hint("shuffle_hash"), [*RANGE, "changed_in"])
+        table.merge(batch, digests.ended_episodes(in_full, cap))
 
     return LiveTable(changes, folder, table, update)
 
@@ -188,10 +189,11 @@ def stream_stacked_transitions(steps: DataFrame, folder: str, depth: int = SCREE
     table, frames = _table(changes, folder, STACKED_TRANSITIONS, STEP), _digest_table(changes, folder, STEP)
 
     def update(changed: DataFrame, batch: int) -> None:
-        known = _of_touched_runs(frames, changed, batch).select(*STEP, "changed_in", "done")
-        tails = materialize(_in_full(frames, digests.unsettled_games(known, frames.upserted_by(batch)), batch))
-        sightings = tails.selectExpr(*RUN, "step AS seen_at", "pooled", "seen").hint("merge")
-        agent = materialize(attach_frames(needed_frames(merge_into_blocks(tails.select(*facts))), sightings, kind))
+        known = _of_touched_runs(frames, changed, batch).select(*facts, "changed_in")
+        tails = materialize(digests.unsettled_games(known, frames.upserted_by(batch)))
+        needs = needed_frames(merge_into_blocks(tails.select(*facts))).hint("shuffle_hash")
+        sightings = _as_recent_as(tails, frames, batch).selectExpr(*RUN, "step AS seen_at", "pooled", "seen")
+        agent = materialize(attach_frames(needs, sightings, kind))
         table.merge(batch, stacked_transitions(agent, depth), deletes=tails)
 
     return LiveTable(changes, folder, table, update)
@@ -241,9 +243,7 @@ def _of_touched_runs(table: KeyedTable, changed: DataFrame, batch: int) -> DataF
     return table.read(batch + 1, among=table.upserted_by(batch).select(*RUN).distinct())
 
 
-def _in_full(table: KeyedTable, chosen: DataFrame, batch: int) -> DataFrame:
-    """Add their other columns to digests that were chosen by a few. Files older than all of them are not opened."""
-    chosen = materialize(chosen)
+def _as_recent_as(chosen: DataFrame, table: KeyedTable, batch: int) -> DataFrame:
+    """The digests of the ``chosen`` ones' runs, without opening the files that are older than all of those."""
     (since,) = chosen.selectExpr(f"coalesce(min(changed_in), {batch})").first()
-    recent = table.read(batch + 1, since=since)
-    return recent.join(chosen.hint("shuffle_hash"), [name for name in chosen.columns if name in recent.columns])
+    return table.read(batch + 1, among=chosen.select(*RUN).distinct(), since=since)
