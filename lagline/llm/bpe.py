@@ -34,7 +34,8 @@ def bpe_encode(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
     """Add ``token_ids``, the ids of each row's whole ``text``, replacing a column of that name.
 
     No special tokens are added, but those that a text spells out get their ids. Null and empty texts get no ids.
-    Every row is encoded on its own, so ids may be null or repeat. Among equal pairs, the leftmost merges first.
+    Every row is encoded on its own, so ids may be null or repeat. Among equal pairs, the leftmost merges first. A very
+    long text is encoded by one task, which holds all its words and ids at once.
     """
     encoder = once_per_worker(documents.sparkSession, _checked(tokenizer_path), _build_encoder)
 

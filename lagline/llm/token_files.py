@@ -38,7 +38,8 @@ def write_token_files(
     ``folder`` gets shards (see :mod:`lagline.llm.token_shards`) with ``"byte"`` or ``"bit"`` planes, and the table
     ``manifest``, which is returned: per shard its ``file``, ``first_id``, ``last_id``, ``n_documents``, ``n_tokens``
     and ``start`` in the whole stream. A null or empty text is the end id alone. Rows without an id are left out, and
-    of rows that share one the greatest text counts. No documents give an empty manifest.
+    of rows that share one the greatest text counts. No documents give an empty manifest. A very long text is encoded by
+    one task, which holds all its words and ids at once.
 
     Each attempt of a task writes a file of its own, and only the manifest says which files count. So lost executors
     and reruns never mix two versions; a rerun replaces the manifest and leaves the earlier shards' folder alone.
