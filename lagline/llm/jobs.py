@@ -16,7 +16,7 @@ from lagline.llm.infilling import fill_in_middle, restore_order
 from lagline.llm.jaccard import jaccard_join
 from lagline.llm.language_id import fit_languages, identify_languages
 from lagline.llm.mixing import fit_domains, mix_domains
-from lagline.llm.paragraph_dedup import paragraph_dedup
+from lagline.llm.paragraph_dedup import ParagraphRules, paragraph_dedup
 from lagline.llm.pii import bootstrap_detector, find_personal_data
 from lagline.llm.pii_candidates import KINDS
 from lagline.llm.quality import QualityModel, classify_quality, fit_quality
@@ -116,9 +116,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip(fill_cores(_documents(spark, data_dir))).drop("token_ids")
 
 
-def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the paragraphs and pasted passages that an earlier one has, and what it lost."""
-    cut = paragraph_dedup(_documents(spark, data_dir))
+def repeated_paragraphs(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:
+    """Every document without the paragraphs and pasted passages that an earlier one has, and what it lost.
+
+    Lines of fewer than ``min_words`` words are taken for headings and notices, and go only as part of a passage.
+    """
+    cut = paragraph_dedup(_documents(spark, data_dir), ParagraphRules(min_words))
     return cut.select("doc_id", "n_bytes", "n_removed", _count("spans", "n_spans"), "spans", "text")
 
 

@@ -16,7 +16,7 @@ from lagline.llm.components import connected_components
 from lagline.llm.documents import identified_texts
 from lagline.llm.ragged import Ragged, gather, offsets_of, portions, ranges, run_heads
 from lagline.llm.spans import remove_spans
-from lagline.llm.words import Words, as_sets, hash_windows, least_in_windows, scramble, shingles, split_words
+from lagline.llm.words import Words, as_sets, scramble, shingles, split_words, window_minima
 from lagline.operators.relational import join_back
 from lagline.workspace import materialize, releases_scratch
 
@@ -56,14 +56,17 @@ class Banding(NamedTuple):
 class ParagraphRules:
     """What counts as a paragraph, and when two are near copies.
 
-    A paragraph is a line of at least ``min_words`` words; shorter lines, such as headings, repeat innocently.
-    Passages are also pasted into the middle of lines. So stretches of ``excerpt_words`` words at places chosen by
-    their content are paragraphs too, densely enough for every repeated run of ``passage_words`` words to hold one.
-    These excerpts overlap their neighbours, so they get a single band that only equal excerpts share.
+    Every line of at least ``min_words`` words is a paragraph. Raise that to spare lines that repeat innocently, such
+    as headings. A line that is shorter than a shingle is one shingle.
+
+    A passage that was pasted into a line, or that runs over several, has no line breaks to mark its ends, but the
+    corpus shows them: there the shingles become rarer. So a run of at least ``passage_words`` words is a paragraph too
+    if each of its shingles occurs more than once, and more often than the shingle before the run and the one after it.
+    Such runs nest. Of nested ones whose numbers of shingles have equally many binary digits, the innermost and the
+    outermost stand for all, so that a word lies in only logarithmically many paragraphs.
     """
 
-    min_words: int = 20
-    excerpt_words: int = 40
+    min_words: int = 1
     passage_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
@@ -71,8 +74,8 @@ class ParagraphRules:
     max_hashes: int = 64
 
     def __post_init__(self):
-        if min(self.min_words, self.shingle_words, self.excerpt_words) < 1 or self.passage_words < self.excerpt_words:
-            raise ValueError("Numbers of words must be positive, and a passage at least as long as an excerpt")
+        if min(self.min_words, self.shingle_words) < 1 or self.passage_words <= self.shingle_words:
+            raise ValueError("Numbers of words must be positive, and a passage longer than a shingle")
 
 
 def paragraph_dedup(
@@ -83,15 +86,16 @@ def paragraph_dedup(
 ) -> DataFrame:
     """Remove each paragraph that a chain of near copies connects with one in a document of smaller id.
 
-    Paragraphs whose bands collide are linked if the exact Jaccard similarity of their shingles reaches the
-    threshold. In each connected component the earliest document keeps its paragraphs, repeats included, and all
-    others lose theirs, from the first word to the last. Words are split at ASCII white space, ignoring the case of
-    A to Z.
+    Lines and passages alike are linked if their bands collide and the exact Jaccard similarity of their shingles
+    reaches the threshold, a tie included. In each connected component the earliest document keeps its paragraphs,
+    repeats included, and all others lose theirs, from the first word to the last. Words are split at ASCII white
+    space, ignoring the case of A to Z.
 
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the removed runs of UTF-8 bytes) and the
     remaining ``text``. Null texts are empty. Rows without an id are left out, and of rows that share one the
-    greatest text counts. ``block_bytes`` and ``tile_load`` size the tasks and have no effect on the result. A text is
-    never divided, so one that is larger than a block costs its task about twenty times its size.
+    greatest text counts. ``block_bytes`` and ``tile_load`` size the tasks. About one shingle in several thousand is
+    counted too high (see :meth:`Blocks.count_hashes`), which can move the end of a passage but never links unlike
+    paragraphs. A text is never divided, so one that is larger than a block costs its task about twenty times its size.
     """
     texts = identified_texts(documents)
     cut = remove_spans(texts, _repeated_paragraphs(texts, rules, block_bytes, tile_load))
@@ -102,26 +106,25 @@ def paragraph_dedup(
 def _repeated_paragraphs(texts: DataFrame, rules: ParagraphRules, block_bytes: int, tile_load: int) -> DataFrame:
     similar, banding = Jaccard(rules.threshold), Banding.tuned(rules.threshold, rules.recall, rules.max_hashes)
     blocks = Blocks(texts, ["doc_id"], block_bytes)
-    counts = blocks.count_hashes(lambda rows: _Paragraphs(rows, rules, banding).all_keys)
-    colliding = materialize(
+    counts = blocks.count_hashes(lambda rows: _Block(rows, rules).shingles.values)
+    paragraphs = materialize(
         blocks.apply(
-            lambda rows, answer: _Paragraphs(rows, rules, banding).colliding(answer),
+            lambda rows, answer: _Block(rows, rules).banded_paragraphs(answer, banding),
             "doc_id long, start long, end long, digest binary, size long, tokens array<long>, keys array<long>",
             counts,
         )
     )
     # Equal paragraphs are one node. The ids are written once before use, so recomputing a task cannot mix them up.
-    lines = colliding.where("size > 0").groupBy("digest")
+    equal = paragraphs.groupBy("digest")
     carried = [F.any_value(name).alias(name) for name in ("size", "tokens", "keys")]
-    distinct = lines.agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), *carried)
+    distinct = equal.agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), *carried)
     distinct = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     verify = partial(verified_collisions, similar=similar)
     linked = link_sets(distinct.drop("digest", "first_doc"), verify, tile_load, every_link=False)
     roots = connected_components(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
     members = distinct.join(roots, "set_id", "left").selectExpr("digest", "first_doc", "coalesce(root, set_id) AS root")
     owners = join_back(members, members.groupBy("root").agg(F.min("first_doc").alias("owner")), ["root"])
-    excerpt_owners = colliding.where("size = 0").groupBy("digest").agg(F.min("doc_id").alias("owner"))
-    owned = join_back(colliding, owners.select("digest", "owner").unionByName(excerpt_owners), ["digest"])
+    owned = paragraphs.join(owners.select("digest", "owner"), "digest")
     return owned.where("doc_id > owner").select("doc_id", "start", "end")
 
 
@@ -143,50 +146,43 @@ def verified_collisions(cell: Cell, similar: Jaccard) -> Iterator[tuple[np.ndarr
         yield left[linked], right[linked]
 
 
-class _Paragraphs:
-    """The lines and excerpts of one block, each as its first word and its number of words, and their band keys."""
+class _Block:
+    """The words and shingles of one block's texts. A paragraph is given by its first word and its number of words."""
 
-    def __init__(self, rows: pa.Table, rules: ParagraphRules, banding: Banding):
-        self._rows, self._rules = rows, rules
+    def __init__(self, rows: pa.Table, rules: ParagraphRules):
+        self._ids, self._rules = rows["doc_id"], rules
         self._texts = Ragged.of(rows["text"])
         self._words = split_words(self._texts)
-        self._lines = _lines(self._texts, self._words, rules.min_words)
-        self._shingles = shingles(gather(self._words.hashes.values, *self._lines), rules.shingle_words)
-        self._line_keys = banding.keys(self._shingles)
-        *self._excerpts, self._excerpt_keys = _excerpts(self._words.hashes, rules)
-        self.all_keys = np.concatenate((self._line_keys.values, self._excerpt_keys))
-
-    def colliding(self, counts: np.ndarray) -> pa.Table:
-        """The paragraphs that share a band with any other. Excerpts need no shingles, and have size 0."""
-        in_lines, in_excerpts = np.split(occurrences(self.all_keys, counts) > 1, [len(self._line_keys.values)])
-        keys = self._line_keys.where(in_lines)
-        chosen = np.flatnonzero(keys.lengths)
-        sets = as_sets(self._shingles.take(chosen))
-        lines = self._table(*(column[chosen] for column in self._lines), set_digests(sets), sets, keys.take(chosen))
-
-        firsts, lengths = (column[in_excerpts] for column in self._excerpts)
-        second_hashes = hash_windows(scramble(self._words.hashes.values), self._rules.excerpt_words)[firsts]
-        halves = np.column_stack((self._excerpt_keys[in_excerpts], second_hashes)).ravel()
-        digests = Ragged(halves, np.arange(len(firsts) + 1) * 2).as_binary()
-        nothing = Ragged(halves[:0], np.zeros(len(firsts) + 1, np.int64))
-        return pa.concat_tables([lines, self._table(firsts, lengths, digests, nothing, nothing)])
-
-    def _table(
-        self, firsts: np.ndarray, lengths: np.ndarray, digests: pa.Array, sets: Ragged, keys: Ragged
-    ) -> pa.Table:
-        owners = np.searchsorted(self._words.hashes.offsets, firsts, "right") - 1
+        self.shingles = shingles(self._words.hashes, rules.shingle_words)
+
+    def banded_paragraphs(self, answer: np.ndarray, banding: Banding) -> pa.Table:
+        """The place, shingles and band keys of each paragraph that has enough repeated shingles to be linked."""
+        words, rules = self._words.hashes, self._rules
+        counts = np.zeros(len(words.values), np.uint16)
+        counts[ranges(words.offsets[:-1], self.shingles.lengths)] = occurrences(self.shingles.values, answer)
+        firsts, lengths = np.hstack((self._linkable_lines(counts), _passages(Ragged(counts, words.offsets), rules)))
+        sets = as_sets(shingles(gather(words.values, firsts, lengths), rules.shingle_words))
+        owners = np.searchsorted(words.offsets, firsts, "right") - 1
         return pa.table(
             {
-                "doc_id": self._rows["doc_id"].take(owners),
+                "doc_id": self._ids.take(owners),
                 "start": self._words.starts[firsts] - self._texts.offsets[owners],
                 "end": self._words.ends[firsts + lengths - 1] - self._texts.offsets[owners],
-                "digest": digests,
+                "digest": set_digests(sets),
                 "size": sets.lengths,
                 "tokens": sets.as_lists(),
-                "keys": keys.as_lists(),
+                "keys": banding.keys(sets).as_lists(),
             }
         )
 
+    def _linkable_lines(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All lines but those with so many shingles of their own that no other paragraph can be similar enough."""
+        firsts, lengths = _lines(self._texts, self._words, self._rules.min_words)
+        sizes, repeated_before = np.maximum(lengths - self._rules.shingle_words + 1, 0), offsets_of(counts > 1)
+        repeated = repeated_before[firsts + sizes] - repeated_before[firsts]
+        linkable = repeated >= Jaccard(self._rules.threshold).least_overlap(sizes)
+        return firsts[linkable], lengths[linkable]
+
 
 def _lines(texts: Ragged, words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.searchsorted(words.starts, np.flatnonzero(texts.values == ord("\n")))
@@ -195,13 +191,27 @@ def _lines(texts: Ragged, words: Words, min_words: int) -> tuple[np.ndarray, np.
     return bounds[:-1][lengths >= min_words], lengths[lengths >= min_words]
 
 
-def _excerpts(words: Ragged, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every passage the excerpt of least hash. Equal ones that overlap, as in a chant, are joined."""
-    hashes = hash_windows(words.values, rules.excerpt_words)
-    passages = ranges(words.offsets[:-1], np.maximum(words.lengths - rules.passage_words + 1, 0))
-    chosen = least_in_windows(hashes, rules.passage_words - rules.excerpt_words + 1)[passages]
-    chosen = chosen[run_heads(chosen)]
-    opens = run_heads(hashes[chosen]) | (np.diff(chosen, prepend=0) >= rules.excerpt_words)
-    firsts, lasts = chosen[opens], chosen[np.roll(opens, -1)]
-    # The chosen hashes are small ones, and would crowd the first buckets.
-    return firsts, lasts - firsts + rules.excerpt_words, scramble(hashes[firsts])
+def _passages(counts: Ragged, rules: ParagraphRules) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of texts, given for each word how often the shingle that it begins occurs in the corpus."""
+    starts = ranges(counts.offsets[:-1], np.maximum(counts.lengths - rules.passage_words + 1, 0))
+    rarest = np.ones(len(counts.values), counts.values.dtype)
+    rarest[starts] = window_minima(counts.values, rules.passage_words - rules.shingle_words + 1)[starts]
+    firsts, stops = np.array(list(_plateaus(rarest)), np.int64).reshape(-1, 2).T
+    lengths = stops - firsts + rules.passage_words - 1
+    digits = np.frexp(lengths - rules.shingle_words + 1)[1]
+    order = np.argsort(digits, kind="stable")
+    innermost = run_heads(digits[order]) | (np.diff(firsts[order], prepend=0) > 0)
+    chosen = order[innermost | np.roll(innermost, -1)]
+    return firsts[chosen], lengths[chosen]
+
+
+def _plateaus(levels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each range of levels above 1 that lies higher than both its neighbours, inner ones first. The last level is 1."""
+    rising, steps = [(1, 0)], np.flatnonzero(run_heads(levels))
+    for place, level in zip(steps.tolist(), levels[steps].tolist()):
+        start = place
+        while rising[-1][0] > level:
+            _, start = rising.pop()
+            yield start, place
+        if rising[-1][0] < level:
+            rising.append((level, start))

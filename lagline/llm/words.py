@@ -67,9 +67,14 @@ def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     The choice depends on nothing outside the window, so equal stretches of two texts choose the same place.
     """
     ranked = (hashes & 0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
+    return (window_minima(ranked, width) & 0xFFFFFFFF).view(np.int64)
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
     for shift in _doublings(width):
-        ranked = np.minimum(ranked[:-shift], ranked[shift:])
-    return (ranked & 0xFFFFFFFF).view(np.int64)
+        values = np.minimum(values[:-shift], values[shift:])
+    return values
 
 
 def shingles(words: Ragged, width: int) -> Ragged:

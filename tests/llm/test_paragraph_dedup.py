@@ -1,7 +1,9 @@
-"""Paragraph removal against a comparison of all pairs of lines, and on pasted passages."""
+"""Paragraph removal against a comparison of all pairs of lines and passages."""
 
 import random
-from itertools import combinations
+import re
+from collections import Counter
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -10,26 +12,56 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, numbered, untidy_documents, words
 
 
-def by_all_pairs(texts: dict) -> dict[int, str]:
-    lines = {(i, place): line for i, text in texts.items() for place, line in enumerate((text or "").split("\n"))}
-    sets = {key: corpus.shingle_set(line) for key, line in lines.items() if len(line.split()) >= 20}
+def plain_passages(counts: list[int]) -> list[range]:
+    """The words of each passage, by trying every run of a text's shingles, which occur ``counts`` times."""
+    beside = [*counts, 1]
+    runs = [
+        range(start, stop)
+        for start in range(len(counts))
+        for stop, rarest in enumerate(accumulate(counts[start:], min), start + 1)
+        if stop - start >= 46 and rarest > max(beside[start - 1], beside[stop])
+    ]
+
+    def is_between_its_like(run: range) -> bool:
+        alike = [len(other) for other in runs if len(other).bit_length() == len(run).bit_length() and {*other} & {*run}]
+        return min(alike) < len(run) < max(alike)
+
+    return [range(run.start, run.stop + 4) for run in runs if not is_between_its_like(run)]
+
+
+def by_all_pairs(texts: dict, min_words: int = 1) -> dict[int, str]:
+    data = {i: (text or "").encode() for i, text in texts.items()}
+    found = {i: list(re.finditer(rb"\S+", text.lower())) for i, text in data.items()}
+    shingles = {i: list(zip(*([word[0] for word in found[i][at:]] for at in range(5)))) for i in data}
+    counts, places = Counter(shingle for i in data for shingle in shingles[i]), set()
+    for i, text in data.items():
+        lines = [line for line in re.finditer(rb"\S(.*\S)?", text) if len(line[0].split()) >= min_words]
+        passages = plain_passages([counts[shingle] for shingle in shingles[i]])
+        places |= {(i, *line.span()) for line in lines}
+        places |= {(i, found[i][run[0]].start(), found[i][run[-1]].end()) for run in passages}
+    sets = {(i, start, end): corpus.shingle_set(data[i][start:end].decode()) for i, start, end in places}
     links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
-    lines |= {key: "" for key, root in corpus.least_reachable(sets, links).items() if root[0] < key[0]}
-    return {i: "\n".join(line for (owner, _), line in lines.items() if owner == i) for i in texts}
+    roots = corpus.least_reachable(sets, links)
+    gone = {(i, at) for (i, start, end), root in roots.items() if root[0] < i for at in range(start, end)}
+    return {i: bytes(byte for at, byte in enumerate(data[i]) if (i, at) not in gone).decode() for i in data}
+
 
+def remaining(spark, texts: dict, rules: ParagraphRules = ParagraphRules()) -> dict[int, str]:
+    return {i: row["text"] for i, row in by_id(paragraph_dedup(documents(spark, texts), rules)).items()}
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 5000, "tile_load": 700}])
-def test_near_copies_of_lines_go_as_all_pairs_say(spark, sizes):
+
+@pytest.mark.parametrize("min_words, sizes", [(1, {}), (20, {"block_bytes": 5000, "tile_load": 700})])
+def test_near_copies_of_lines_and_passages_go_as_all_pairs_say(spark, min_words, sizes):
     chance = random.Random(6)
-    originals, chain = [words(chance, size) for size in (19, 20, 45, 70, 110, 110)], words(chance, 200)
+    originals, chain = [words(chance, size) for size in (2, 19, 20, 45, 70, 110, 110)], words(chance, 200)
     lines = [edited(chance, chance.choice(originals), chance.randint(0, 2)) for _ in range(200)]
     lines += [words(chance, chance.randint(1, 60)) for _ in range(80)]
     lines += [chain[at : at + 90] for at in range(0, 100, 6)]
+    lines += [words(chance, 30) + edited(chance, originals[-1], n) + words(chance, 30) for n in (0, 0, 1, 1, 2)]
     chance.shuffle(lines)
     texts = numbered(["\n".join(map(" ".join, lines[at : at + 3])) for at in range(0, len(lines), 3)] + ODD_TEXTS * 2)
-    lines_only = ParagraphRules(excerpt_words=1000, passage_words=1000)
-    found = by_id(paragraph_dedup(untidy_documents(spark, texts), lines_only, **sizes))
-    assert {doc_id: row["text"] for doc_id, row in found.items()} == by_all_pairs(texts)
+    found = by_id(paragraph_dedup(untidy_documents(spark, texts), ParagraphRules(min_words), **sizes))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == by_all_pairs(texts, min_words)
     assert all(row["n_removed"] == row["n_bytes"] - len(row["text"].encode()) for row in found.values())
 
 
@@ -39,16 +71,36 @@ def test_passages_pasted_into_lines_go_and_nothing_else(spark):
     for doc_id in range(40):
         before, after = words(chance, 30_000 if doc_id == 7 else 80), words(chance, 80)
         texts[doc_id] = " ".join(before + passages[doc_id % 5] * (doc_id < 30) + after) + "\nAll rights reserved."
-    for doc_id, row in by_id(paragraph_dedup(documents(spark, texts))).items():
+    for doc_id, row in by_id(paragraph_dedup(documents(spark, texts), ParagraphRules(min_words=20))).items():
         removed = [texts[doc_id].encode()[span["start"] : span["end"]].decode() for span in row["spans"]]
         passage = passages[doc_id % 5]
         if 5 <= doc_id < 30:
-            assert len(removed) == 1 and len(removed[0].split()) >= max(40, len(passage) - 20)
+            assert len(removed) == 1 and " ".join(passage) in removed[0]
             assert " ".join(removed[0].split()[1:-1]) in " ".join(passage)
         else:
             assert row["text"] == texts[doc_id]
 
 
+def test_a_passage_is_found_in_a_text_that_has_a_whole_copy_and_links_with_an_edited_line(spark):
+    chance = random.Random(8)
+    passage, before, after = words(chance, 60), words(chance, 70, "ba de fi"), words(chance, 70, "go hu ji")
+    source = " ".join(words(chance, 100) + passage + words(chance, 100))
+    line = " ".join(passage[:30] + ["edited"] + passage[31:])
+    texts = {1: source, 2: source, 3: " ".join(before + passage + after), 4: line}
+    assert remaining(spark, texts) == {1: source, 2: "", 3: " ".join([*before, "", *after]), 4: ""}
+
+
+def test_versions_of_a_growing_text_and_ties(spark):
+    chance = random.Random(9)
+    thread, line = words(chance, 400), words(chance, 14, "ba de fi go")
+    texts = {size: " ".join(thread[:size]) for size in range(49, 400, 9)}
+    # Eight of ten shingles are exactly on the threshold; six of eight are below it.
+    texts |= {1: " ".join(line), 2: " ".join(line[:12]), 3: " ".join(line[:10]), 4: "Home\nOne", 5: "HOME\nTwo"}
+    found = remaining(spark, texts)
+    assert found == by_all_pairs(texts)
+    assert [found[i] for i in range(1, 6)] == [texts[1], "", texts[3], texts[4], "\nTwo"]
+
+
 def test_bands_are_tuned_to_the_recall():
     banding = Banding.tuned(0.8, 0.999, 64)
     assert banding == (14, 4)
@@ -58,5 +110,5 @@ def test_bands_are_tuned_to_the_recall():
 
 
 @pytest.mark.parametrize("few", [{}, {1: None, 2: "short"}])
-def test_tables_without_a_paragraph(spark, few):
-    assert {i: row["text"] for i, row in by_id(paragraph_dedup(documents(spark, few))).items()} == by_all_pairs(few)
+def test_tables_without_a_repeat(spark, few):
+    assert remaining(spark, few) == by_all_pairs(few)
