@@ -21,6 +21,7 @@ from lagline.operators.relational import join_back
 from lagline.workspace import materialize, releases_scratch
 
 _COLLISIONS_AT_ONCE = 2**20
+_BYTES_AT_ONCE = 2**20
 
 
 class Banding(NamedTuple):
@@ -104,30 +105,41 @@ def paragraph_dedup(
 
 @releases_scratch
 def _repeated_paragraphs(texts: DataFrame, rules: ParagraphRules, block_bytes: int, tile_load: int) -> DataFrame:
-    similar, banding = Jaccard(rules.threshold), Banding.tuned(rules.threshold, rules.recall, rules.max_hashes)
-    blocks = Blocks(texts, ["doc_id"], block_bytes)
+    banding = Banding.tuned(rules.threshold, rules.recall, rules.max_hashes)
+    blocks, schema = Blocks(texts, ["doc_id"], block_bytes), "doc_id long, start long, end long, digest binary"
     counts = blocks.count_hashes(lambda rows: _Block(rows, rules).shingles.values)
-    paragraphs = materialize(
-        blocks.apply(
-            lambda rows, answer: _Block(rows, rules).banded_paragraphs(answer, banding),
-            "doc_id long, start long, end long, digest binary, size long, tokens array<long>, keys array<long>",
-            counts,
-        )
-    )
+    places = materialize(blocks.apply(lambda rows, answer: _Block(rows, rules).paragraphs(answer), schema, counts))
     # Equal paragraphs are one node. The ids are written once before use, so recomputing a task cannot mix them up.
-    equal = paragraphs.groupBy("digest")
-    carried = [F.any_value(name).alias(name) for name in ("size", "tokens", "keys")]
-    distinct = equal.agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), *carried)
-    distinct = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-    verify = partial(verified_collisions, similar=similar)
-    linked = link_sets(distinct.drop("digest", "first_doc"), verify, tile_load, every_link=False)
+    first = F.min(F.struct("doc_id", "start", "end")).alias("first")
+    equal = places.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    distinct = materialize(equal.select("digest", "first.*", "copies", F.monotonically_increasing_id().alias("set_id")))
+    sets = materialize(_banded_sets(texts, distinct, rules.shingle_words, banding))
+    verify = partial(verified_collisions, similar=Jaccard(rules.threshold))
+    linked = link_sets(sets, verify, tile_load, every_link=False)
     roots = connected_components(linked.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    members = distinct.join(roots, "set_id", "left").selectExpr("digest", "first_doc", "coalesce(root, set_id) AS root")
-    owners = join_back(members, members.groupBy("root").agg(F.min("first_doc").alias("owner")), ["root"])
-    owned = paragraphs.join(owners.select("digest", "owner"), "digest")
+    members = distinct.join(roots, "set_id", "left").selectExpr("digest", "doc_id", "coalesce(root, set_id) AS root")
+    owners = join_back(members, members.groupBy("root").agg(F.min("doc_id").alias("owner")), ["root"])
+    owned = join_back(places, owners.select("digest", "owner"), ["digest"])
     return owned.where("doc_id > owner").select("doc_id", "start", "end")
 
 
+def _banded_sets(texts: DataFrame, distinct: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
+    """Cut each distinct paragraph out of its text, and give its shingles as ``tokens`` and its bands as ``keys``."""
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = Ragged.of(batch["text"])
+            for rows in portions(cut.offsets, _BYTES_AT_ONCE):
+                sets = as_sets(shingles(split_words(cut.part(rows)).hashes, shingle_words))
+                banded = {"size": sets.lengths, "tokens": sets.as_lists(), "keys": banding.keys(sets).as_lists()}
+                yield pa.record_batch({"set_id": batch["set_id"][rows], "copies": batch["copies"][rows], **banded})
+
+    wanted = distinct.groupBy("doc_id").agg(F.expr("collect_list(struct(set_id, copies, start, end)) AS parts"))
+    part = "struct(p.set_id, p.copies, substring(text, int(p.start) + 1, int(p.end - p.start)) AS text)"
+    parts = texts.join(wanted, "doc_id").selectExpr(f"inline(transform(parts, p -> {part})) AS (set_id, copies, text)")
+    return parts.mapInArrow(band, "set_id long, copies long, size long, tokens array<long>, keys array<long>")
+
+
 def verified_collisions(cell: Cell, similar: Jaccard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The cell's pairs that share a band and whose exact similarity reaches the threshold."""
     ours, theirs = cell.keys.take(cell.left), cell.keys.take(cell.right)
@@ -155,23 +167,19 @@ class _Block:
         self._words = split_words(self._texts)
         self.shingles = shingles(self._words.hashes, rules.shingle_words)
 
-    def banded_paragraphs(self, answer: np.ndarray, banding: Banding) -> pa.Table:
-        """The place, shingles and band keys of each paragraph that has enough repeated shingles to be linked."""
+    def paragraphs(self, answer: np.ndarray) -> pa.Table:
+        """The place, and a digest of the words, of each paragraph that has enough repeated shingles to be linked."""
         words, rules = self._words.hashes, self._rules
         counts = np.zeros(len(words.values), np.uint16)
         counts[ranges(words.offsets[:-1], self.shingles.lengths)] = occurrences(self.shingles.values, answer)
         firsts, lengths = np.hstack((self._linkable_lines(counts), _passages(Ragged(counts, words.offsets), rules)))
-        sets = as_sets(shingles(gather(words.values, firsts, lengths), rules.shingle_words))
         owners = np.searchsorted(words.offsets, firsts, "right") - 1
         return pa.table(
             {
                 "doc_id": self._ids.take(owners),
                 "start": self._words.starts[firsts] - self._texts.offsets[owners],
                 "end": self._words.ends[firsts + lengths - 1] - self._texts.offsets[owners],
-                "digest": set_digests(sets),
-                "size": sets.lengths,
-                "tokens": sets.as_lists(),
-                "keys": banding.keys(sets).as_lists(),
+                "digest": set_digests(gather(words.values, firsts, lengths)),
             }
         )
 
