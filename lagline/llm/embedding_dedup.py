@@ -1,25 +1,31 @@
 """Near-duplicate vectors, found with a small-world graph per shard and searches that are audited for recall."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.arrow import to_arrow, to_numpy
+from lagline.arrow import iterate_rows, to_arrow, to_numpy
 from lagline.functions.values import is_finite
 from lagline.llm.components import connected_components, join_roots
-from lagline.llm.ragged import offsets_of, portions
+from lagline.llm.ragged import offsets_of, portions, run_heads
 from lagline.llm.small_world import NO_NODE, Graph, pair_cosines
 from lagline.llm.words import scramble
 from lagline.operators.relational import join_back
 from lagline.session import shuffle_partitions
-from lagline.workspace import materialize, releases_scratch
+from lagline.sources.named_files import open_folder
+from lagline.workspace import materialize, releases_scratch, scratch_folder
 
 _QUERIES_AT_ONCE = 512
 _HOPS_AT_ONCE = 2**20
+_MOST_TASKS = 2**17
+# Only the vectors of one space, which have one group and one length, are compared.
+_SHARD = ["space", "shard"]
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,7 @@ class SearchSettings:
     Before queries are put to a shard, ``audit_rows`` of them are also answered by brute force, along with as many
     probes that lie just within the threshold of one of its vectors. The ``beam`` doubles until the search finds a
     share ``recall`` of their links. A beam as wide as the shard compares with every vector, and so always passes.
+    A task holds one shard, and lets up to ``visitors`` others pass by it, one at a time.
     """
 
     shard_rows: int = 8192
@@ -37,6 +44,7 @@ class SearchSettings:
     beam: int = 32
     audit_rows: int = 128
     recall: float = 0.99
+    visitors: int = 8
 
 
 @releases_scratch
@@ -55,6 +63,9 @@ def embedding_dedup(
     Returns per vector ``vec_id``, ``n_links`` (other vectors directly linked), ``component_id`` (the least id that
     links lead to, its own included), ``kept`` (whether that is its own) and ``audited_recall`` (the lowest among the
     searches it took part in, or null). Identical vectors are indexed once, and each queries every shard of its group.
+
+    Each graph is written once to the shared folder, from where the searching tasks read it. So what is shuffled grows
+    with the vectors and their links, and not with the pairs of shards.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"The threshold must lie between 0 and 1, got {threshold}")
@@ -66,28 +77,39 @@ def embedding_dedup(
     usable = vectors.where(F.col("group").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     identical = usable.groupBy("group", "vector")
     nodes = materialize(identical.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-
-    found = materialize(_search_shards(nodes, threshold, settings))
-    totals = found.groupBy("node").agg(F.sum("links").alias("links"), F.min("recall").alias("audited_recall"))
-    classes = nodes.join(totals, "node").join(connected_components(found.select("node", "root")), "node", "left")
+    nodes = _deal_into_shards(nodes, settings.shard_rows)
+    shards = materialize(nodes.select(*_SHARD, "shards").distinct())
+
+    folder = _store_graphs(nodes, _tasks_for(shards), settings)
+    found = materialize(_search_shards(shards, folder, threshold, settings))
+    linked = found.where("links > 0")
+    classes = (
+        nodes.join(found.groupBy(*_SHARD).agg(F.min("recall").alias("audited_recall")), _SHARD)
+        .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(linked.select("node", "root")), "node", "left")
+    )
     return join_back(vectors, classes, ["group", "vector"]).selectExpr(
         "vec_id",
-        "coalesce(links + copies - 1, 0) AS n_links",
+        "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(root, node, vec_id) AS component_id",
         "coalesce(root, node, vec_id) = vec_id AS kept",
         "audited_recall",
     )
 
 
-def _search_shards(nodes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
-    """Build each shard's graph once, and send it to a cell for every shard of its group, itself included."""
-    sized, space = nodes.withColumn("width", F.size("vector")), ["group", "width"]
-    counts = materialize(sized.groupBy(*space).agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards")))
-    shards, cells = counts.selectExpr("sum(shards)", "sum(shards * (shards + 1) div 2)").first()
-    dealt = sized.join(counts, space).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
+def _deal_into_shards(nodes: DataFrame, shard_rows: int) -> DataFrame:
+    """Give each node its ``space``, that space's number of ``shards``, and its own ``shard`` among them."""
+    sized, alike = nodes.withColumn("width", F.size("vector")), ["group", "width"]
+    spaces = sized.groupBy(*alike).agg(F.min("node").alias("space"), F.ceil(F.count("*") / shard_rows).alias("shards"))
+    return join_back(sized, spaces, alike).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")))
+
 
-    def tasks(groups: int | None) -> int:
-        return max(shuffle_partitions(nodes.sparkSession), min(groups or 0, 2**17))
+def _tasks_for(units: DataFrame) -> int:
+    return max(shuffle_partitions(units.sparkSession), min(units.count(), _MOST_TASKS))
+
+
+def _store_graphs(nodes: DataFrame, tasks: int, settings: SearchSettings) -> str:
+    """Build every shard's graph, and return the shared folder in which each has a partition."""
 
     def build(rows: pa.Table) -> pa.Table:
         rows = _in_graph_order(rows)
@@ -95,22 +117,44 @@ def _search_shards(nodes: DataFrame, threshold: float, settings: SearchSettings)
         padded = [np.pad(layer, ((0, len(rows) - len(layer)), (0, 0)), constant_values=NO_NODE) for layer in layers]
         return rows.append_column("neighbours", to_arrow(np.hstack(padded)))
 
-    def search(rows: pa.Table) -> pa.Table:
-        sides = [rows.filter(rows["shard"].to_numpy() == shard) for shard in np.unique(rows["shard"].to_numpy())]
-        return _link_shards([_Shard(_in_graph_order(side), threshold, settings) for side in sides])
+    folder, members = f"{scratch_folder(nodes.sparkSession)}/graphs", nodes.select(*_SHARD, "node", "copies", "vector")
+    schema = members.withColumn("neighbours", F.array().cast("array<int>")).schema.toNullable()
+    graphs = members.repartition(tasks, *_SHARD).groupBy(*_SHARD).applyInArrow(build, schema)
+    graphs.write.partitionBy(*_SHARD).parquet(folder)
+    return folder
+
 
-    schema = dealt.withColumn("neighbours", F.array().cast("array<int>")).schema.toNullable()
-    graphs = dealt.repartition(tasks(shards), *space, "shard").groupBy(*space, "shard").applyInArrow(build, schema)
-    visits = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    visits = visits.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-    in_cells = visits.repartition(tasks(cells), *space, "low", "high").groupBy(*space, "low", "high")
-    return in_cells.applyInArrow(search, "node long, root long, links long, recall double")
+def _search_shards(shards: DataFrame, folder: str, threshold: float, settings: SearchSettings) -> DataFrame:
+    """Let every two shards of a space query each other, and each itself. Only their numbers are sent to the tasks.
+
+    The shards stand in a ring, and each is visited by those in the half that follows it, so all have equal work.
+    """
+    steps = shards.selectExpr("*", "explode(sequence(0, shards div 2)) AS step")
+    once = steps.where("2 * step < shards OR 2 * shard < shards").selectExpr("*", "(shard + step) % shards AS other")
+    visits = once.join(shards.selectExpr("space", "shard AS other"), ["space", "other"], "left_semi")
+    turn = F.floor(F.col("step") / settings.visitors).alias("turn")
+    turns = materialize(visits.groupBy(*_SHARD, turn).agg(F.collect_list("other").alias("others")))
+
+    def load(space: int, shard: int) -> _Shard:
+        files, base = open_folder(folder)
+        rows = parquet.read_table(f"{base}/space={space}/shard={shard}", filesystem=files, partitioning=None)
+        return _Shard(space, shard, _in_graph_order(rows), threshold, settings)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in iterate_rows(batches):
+            host = load(row["space"], row["shard"])
+            for other in row["others"]:
+                yield _link_shards([host] if other == host.number else [host, load(host.space, other)])
+
+    dealt = turns.repartitionByRange(_tasks_for(turns), "turn", *_SHARD)
+    return dealt.mapInArrow(search, "space long, shard long, node long, root long, links long, recall double")
 
 
 class _Shard:
     """One shard's rows and graph inside a task."""
 
-    def __init__(self, rows: pa.Table, threshold: float, settings: SearchSettings):
+    def __init__(self, space: int, number: int, rows: pa.Table, threshold: float, settings: SearchSettings):
+        self.space, self.number = space, number
         self.ids, self.copies, self.vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
         self._threshold, self._settings = threshold, settings
         self._graph, stored = Graph.empty(self.vectors, settings.degree), to_numpy(rows["neighbours"])
@@ -150,8 +194,11 @@ class _Shard:
         return linked[:, :size]
 
 
-def _link_shards(shards: list[_Shard]) -> pa.Table:
-    """Let each of one or two shards query the other. A pair found from either side is a link, counted once."""
+def _link_shards(shards: list[_Shard]) -> pa.RecordBatch:
+    """Let each of one or two shards query the other. A pair found from either side is a link, counted once.
+
+    Gives a row for each linked vector, and for the first of each shard, so that the audit's recall is always reported.
+    """
     ours, theirs = shards[0], shards[-1]
     linked, recall = np.zeros((len(ours.ids), len(theirs.ids)), bool), 1.0
     for asking, asked, marks in ((ours, theirs, linked), (theirs, ours, linked.T))[: len(shards)]:
@@ -172,7 +219,10 @@ def _link_shards(shards: list[_Shard]) -> pa.Table:
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = join_roots(roots, ranks[left], ranks[right])
-    return pa.table({"node": ids, "root": ordered_ids[roots[ranks]], "links": links, "recall": [recall] * len(ids)})
+    numbers = np.concatenate([np.full(len(shard.ids), shard.number) for shard in shards])
+    found = {"node": ids, "root": ordered_ids[roots[ranks]], "links": links, "recall": np.full(len(ids), recall)}
+    rows = pa.record_batch({"space": np.full(len(ids), ours.space), "shard": numbers, **found})
+    return rows.filter((links > 0) | run_heads(numbers))
 
 
 def _in_graph_order(rows: pa.Table) -> pa.Table:

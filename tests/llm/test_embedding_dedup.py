@@ -56,6 +56,21 @@ def test_odd_vectors_link_with_nothing(spark):
     assert found == {i: (2, 30) if i in (30, 31, 32) else (0, i) for i, _, _ in rows if i is not None}
 
 
+@pytest.mark.parametrize("shard_rows", [1, 9, 10])
+def test_every_pair_of_shards_meets_once_whether_they_are_odd_even_or_partly_empty(spark, shard_rows):
+    rows = [{"vec_id": i - 5, "embedding": [1000.0, float(i)], "label": 1} for i in range(40)]
+    settings = SearchSettings(shard_rows=shard_rows, visitors=20 // shard_rows)
+    found = by_id(embedding_dedup(local_table(spark, rows, SCHEMA), settings=settings), "vec_id")
+    assert [(row["n_links"], row["component_id"]) for row in found.values()] == [(39, -5)] * 40
+
+
+def test_a_pair_exactly_on_the_threshold_is_linked(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-12, -1.0, -1.0, -1.0]]
+    frame = local_table(spark, [{"vec_id": i, "embedding": row, "label": 1} for i, row in enumerate(vectors)], SCHEMA)
+    found = by_id(embedding_dedup(frame, threshold=0.5), "vec_id")
+    assert {i: row["component_id"] for i, row in found.items()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_empty_table(spark):
     assert embedding_dedup(local_table(spark, [], SCHEMA)).count() == 0
 
