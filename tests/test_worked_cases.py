@@ -5,7 +5,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from lagline.plans import console_games, energy_forecasts, experiments, retail_features, retail_forecasts
+from lagline.plans import (
+    console_games,
+    demonstrations,
+    energy_forecasts,
+    experiments,
+    retail_features,
+    retail_forecasts,
+)
 from tests.awkward_tables import write_table
 from tests.support import assert_same, rows_of
 
@@ -91,6 +98,19 @@ def test_linear_fit(spark, tmp_path):
     assert tuple(found) == pytest.approx((1, 4, 1, 1.0, 1.5, 1.25, 6.25))
 
 
+def test_observation_profiles_skip_only_the_missing_values_and_repeated_steps(spark, tmp_path):
+    vectors = [[1.0, 5.0], [3.0, math.nan, None], [None, 5.0, math.inf]]
+    steps = [(1, step, "walk", vector, None, 0.0) for step, vector in enumerate(vectors)]
+    write_table(tmp_path, "expert_steps", [*steps, steps[0], (2, 0, "Walk", [math.nan], None, 0.0)])
+    columns = ["task", "dimension", "n", "total", "mean", "variance", "deviation", "least", "greatest"]
+    profiles = [
+        ("walk", 0, 2, 4.0, 2.0, 1.0, 1.0, 1.0, 3.0),
+        ("walk", 1, 2, 10.0, 5.0, 0.0, 0.0, 5.0, 5.0),
+        ("walk", -1, 4, 14.0, 3.5, 2.75, math.sqrt(2.75), 1.0, 5.0),
+    ]
+    assert_same(demonstrations.observation_stats(spark, str(tmp_path)), [dict(zip(columns, row)) for row in profiles])
+
+
 def test_run_settings(spark, tmp_path):
     texts = {
         '{"seed": 1, "seed": 2, "gamma": 1}': {"valid": True, "seed": 2, "gamma": 1.0},
