@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lagline.arrow import local_table
 from lagline.llm.documents import unicode_text
 from lagline.llm.ragged import Ragged, character_starts
 from lagline.llm.words import GOLDEN, scramble
-from lagline.workspace import materialize, scratch_scope
+from lagline.workspace import materialize, save_table, scratch_scope
 
 UNDETERMINED = "und"
 # The filters take one bit per slot and language, and every task gets them, so they may take up this much at most.
@@ -25,6 +26,7 @@ WINDOW_BYTES = 2**16
 
 _BLANK = ord(" ")
 _VERDICT = "struct<lang_pred: string, score: double, margin: double>"
+_SAVED = "languages array<string>, slices binary, orders array<int>, probes int, slots int"
 # While n-grams are counted, the last bits of a hash make way for the number of its language.
 _LANGUAGE_BITS = 12
 _HALF_HASH = (64 - _LANGUAGE_BITS) // 2
@@ -42,6 +44,16 @@ class LanguageFilters(NamedTuple):
     orders: tuple[int, ...]
     probes: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filters as a table of one row, so that other corpora or a stream can be judged without a fit."""
+        row = self._asdict() | {"slices": self.slices.tobytes(), "slots": self.slices.shape[1]}
+        save_table(local_table(spark, [row], _SAVED), path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "LanguageFilters":
+        languages, slices, orders, probes, slots = spark.read.schema(_SAVED).parquet(path).first()
+        return LanguageFilters(languages, np.frombuffer(slices, np.uint8).reshape(-1, slots), tuple(orders), probes)
+
     def false_positive_rates(self) -> np.ndarray:
         """Per language, the chance that an n-gram which its filter never got finds all its slots set."""
         filled = _popcounts(self.slices, np.zeros(1, np.int64), 1)[0, : len(self.languages)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lagline.arrow import local_table
 from lagline.llm import language_id
-from lagline.llm.language_id import fit_languages, identify_languages
+from lagline.llm.language_id import LanguageFilters, fit_languages, identify_languages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, untidy_documents, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -143,3 +143,21 @@ def test_filters_too_large_to_share_are_refused(spark):
     rows = spark.range(9).select(F.col("id").alias("lang"), F.lit("word").alias("text"))
     with pytest.raises(ValueError, match="more than 8 values"):
         fit_languages(rows, slots=language_id.MAX_FILTER_BYTES)
+
+
+def test_saved_filters_judge_a_stream_as_the_fitted_ones_judge_a_table(spark, filters, tmp_path):
+    chance = random.Random(5)
+    table = documents(spark, numbered([*ODD_TEXTS, *(prose(chance, name, 20) for name in SYLLABLES)]))
+    table.write.parquet(f"{tmp_path}/inbox")
+    filters.save(spark, f"{tmp_path}/filters")
+    feed = spark.readStream.schema(table.schema).parquet(f"{tmp_path}/inbox")
+    judged = identify_languages(feed, LanguageFilters.load(spark, f"{tmp_path}/filters"))
+    writer = judged.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/judged").awaitTermination()
+    assert by_id(spark.read.parquet(f"{tmp_path}/judged")) == by_id(identify_languages(table, filters))
+
+
+def test_filters_of_no_languages_can_be_saved_too(spark, tmp_path):
+    fit_languages(labelled(spark, []), orders=[2], slots=128).save(spark, str(tmp_path))
+    languages, slices, orders, _ = LanguageFilters.load(spark, str(tmp_path))
+    assert (languages, slices.shape, orders) == ([], (0, 128), (2,))
