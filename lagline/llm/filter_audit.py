@@ -102,6 +102,19 @@ def audit_filters(
     )
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """The ``cost`` of each ``filter_order`` in each ``part`` of an audit, given what each filter costs for one row.
+
+    All orders keep the same rows, but a filter pays only for those that reach it. ``rank`` is 1 for a part's cheapest
+    order, and ties go by name. A filter that ``costs`` does not name is free, and an empty audit gives no rows.
+    """
+    price = sum((F.when(F.col("filter") == name, cost).otherwise(0) for name, cost in costs.items()), F.lit(0.0))
+    spent = F.sort_array(F.collect_list(price * F.expr("kept + removed")))
+    # Adding the few terms in order of size makes orders of equal terms tie exactly.
+    totals = audit.groupBy("part", "filter_order").agg(F.aggregate(spent, F.lit(0.0), lambda a, b: a + b).alias("cost"))
+    return totals.withColumn("rank", F.expr("row_number() OVER (PARTITION BY part ORDER BY cost, filter_order)"))
+
+
 def coalition_removals(
     rows: DataFrame, failures: list[ColumnOrName], part: ColumnOrName | None, tallies: list[ColumnOrName]
 ) -> DataFrame:
