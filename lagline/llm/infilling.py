@@ -5,14 +5,14 @@ left to right learns to fill a gap. All bytes of a piece move by the same distan
 rearranged at once: the changes of that distance go into a difference array, whose running sum is every byte's place.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.documents import unicode_text
@@ -46,21 +46,26 @@ def fill_in_middle(
     seed: int = 1,
     sentinels: Sentinels = Sentinels(),
     window_bytes: int = WINDOW_BYTES,
+    ids: Sequence[str] = ("doc_id",),
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Rearrange ``percent`` of the documents for infilling, ``spm_percent`` of those with the suffix first.
 
     Adds ``n`` (the text's code points), ``form`` (one of ``FORMS``), ``prefix_chars`` and ``middle_chars`` (null if
     plain) and the new text as ``output``, in place of any columns of those names. The two cuts fall uniformly between
-    code points and may coincide, so a piece may be empty. They and the form are read from the SHA-256 digest of
-    ``<seed>:<doc_id>``, so a rerun, or a repeated row, gives the same output.
+    code points, or else between ``whole_lines``, and may coincide, so a piece may be empty. They and the form are read
+    from the SHA-256 digest of the seed and the ``ids``, joined by colons, so a rerun or a repeated row gives the same
+    output. With a copy number among the ``ids``, each copy of a document is cut anew.
 
-    A row stays plain if it has no id, or if its text is null (which counts as empty), empty or holds a sentinel.
+    A row stays plain if an id is null, or if its text is null (which counts as empty), empty or holds a sentinel.
     Nothing is shuffled. Bytes move ``window_bytes`` at a time, so a long text needs memory for its output only.
     """
     marks, text = sentinels.encoded(), unicode_text()
-    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    named = [part for name in ids for part in (F.lit(":"), F.col(name).cast("string"))]
+    digest = F.sha2(F.concat(F.lit(str(seed)), *named), 256)
     one, other, lot, style = (F.conv(F.substring(digest, 8 * at + 1, 8), 16, 10).cast("long") for at in range(4))
-    low, high = (pick(one % (F.col("n") + 1), other % (F.col("n") + 1)) for pick in (F.least, F.greatest))
+    drawn = [_line_bound(text, draw) if whole_lines else draw % (F.col("n") + 1) for draw in (one, other)]
+    low, high = F.least(*drawn), F.greatest(*drawn)
     is_cut = (lot % 100 < percent) & (text != "")
     for sentinel in sentinels:
         is_cut &= ~text.contains(sentinel)
@@ -148,6 +153,14 @@ class _Layout(NamedTuple):
             yield slice(low, high), np.cumsum(differences, out=differences)
 
 
+def _line_bound(text: Column, draw: Column) -> Column:
+    """The code points in a drawn number of the text's first lines, from none to all. A line includes its line feed."""
+    lines = F.regexp_count(text, F.lit("\n")) + (~text.endswith("\n")).cast("int")
+    taken = (draw % (lines + 1)).cast("int")
+    with_feed = F.length(F.call_function("substring_index", text, F.lit("\n"), taken)) + (taken > 0).cast("long")
+    return F.least(with_feed, F.length(text))
+
+
 def _form_numbers(forms: pa.Array) -> np.ndarray:
     """Places in ``FORMS``. Anything else counts as plain."""
     return pc.index_in(forms, pa.array(FORMS)).fill_null(0).to_numpy()

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -13,12 +14,13 @@ from tests.support import physical_plan, rows_of
 ADDED = ["n", "form", "prefix_chars", "middle_chars", "output", "restored"]
 
 
-def by_slicing(doc_id, text, percent=90, spm_percent=20, seed=1, sentinels=Sentinels()) -> dict:
+def by_slicing(doc_id, text, percent=90, spm_percent=20, seed=1, sentinels=Sentinels(), whole_lines=False) -> dict:
     text, digest = text or "", hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()
     one, other, lot, style = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
     if doc_id is None or not text or any(mark in text for mark in sentinels) or lot % 100 >= percent:
         return dict(zip(ADDED, [len(text), "plain", None, None, text, text]))
-    low, high = sorted([one % (len(text) + 1), other % (len(text) + 1)])
+    units = re.findall(r"[^\n]*\n|[^\n]+", text) if whole_lines else text
+    low, high = sorted(len("".join(units[: draw % (len(units) + 1)])) for draw in (one, other))
     prefix, middle, suffix = map("".join, zip(sentinels, [text[:low], text[low:high], text[high:]]))
     form, output = ("spm", suffix + prefix + middle) if style % 100 < spm_percent else ("psm", prefix + suffix + middle)
     return dict(zip(ADDED, [len(text), form, low, high - low, output, text]))
@@ -49,6 +51,23 @@ def test_other_rates_seeds_and_sentinels(spark):
     assert found == {doc_id: by_slicing(doc_id, text, **options) for doc_id, text in texts.items()}
 
 
+def test_cuts_between_whole_lines(spark):
+    chance = random.Random(1)
+    drawn = ["".join(chance.choices(["a", "語🙂", "\n", "\r\n", "\r"], k=chance.randint(1, 9))) for _ in range(300)]
+    untidy = untidy_documents(spark, numbered([*ODD_TEXTS, *drawn, "línea\n" * 200_000]))
+    for row in rows_of(restore_order(fill_in_middle(untidy, whole_lines=True))):
+        assert {name: row[name] for name in ADDED} == by_slicing(row["doc_id"], row["text"], whole_lines=True)
+
+
+def test_numbered_copies_are_cut_anew(spark):
+    text = "the same words again " * 20
+    copies = documents(spark, {7: text}).selectExpr("*", "explode(array(0, 1, 2, NULL)) AS copy")
+    found = rows_of(restore_order(fill_in_middle(copies, percent=100, ids=["doc_id", "copy"])))
+    expected = [by_slicing(name, text, percent=100) for name in ("7:0", "7:1", "7:2", None)]
+    assert [{name: row[name] for name in ADDED} for row in found] == expected
+    assert len({row["output"] for row in found}) == 4
+
+
 @pytest.mark.parametrize("marks", [("<P>", "<P>", "<S>"), ("##", "<M>", "<S>"), ("ab", "bc", "de"), ("", "a", "b")])
 def test_sentinels_that_could_be_mistaken_are_refused(spark, marks):
     with pytest.raises(ValueError, match="overlap"):
