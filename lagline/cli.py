@@ -18,6 +18,7 @@ from lagline.plans import (
     experiments,
     imitation,
     policy_runs,
+    retail_diagnostics,
     retail_exports,
     retail_features,
     retail_forecasts,
@@ -32,6 +33,7 @@ _BATCH_MODULES = (
     retail_features,
     retail_forecasts,
     retail_exports,
+    retail_diagnostics,
     energy_series,
     energy_forecasts,
     policy_runs,
