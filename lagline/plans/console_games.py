@@ -14,10 +14,11 @@ from lagline.functions.draws import Draws, epsilon_greedy
 from lagline.functions.losses import huber
 from lagline.functions.schedules import linear_schedule, piecewise_schedule
 from lagline.functions.values import clip_reward, has_bytes
-from lagline.models.networks import in_double_precision
+from lagline.models.networks import Weights, in_double_precision
 from lagline.models.online_q import replay_updates
 from lagline.models.optimizers import Adam, GradientDescent
 from lagline.models.q_learning import TRANSITION, QLayers, QNetwork, bellman_target
+from lagline.models.stopping import EpochCheckpoints, Patience, StopRule, ValidatedFit
 from lagline.models.training import Schedule
 from lagline.operators.episodes import (
     RECENT_GAMES,
@@ -275,7 +276,7 @@ def q_learning_replay(
     """
     output = JobOutput(spark, output_dir, "q_learning_replay")
     network = network if discount is None else replace(network, discount=discount)
-    kind, history = (Screen(), network.input_shape[-1]) if len(network.input_shape) == 3 else (Memory(), 1)
+    kind, history = _observed_by(network)
     (initial,) = latest_weights(spark, data_dir, model) if model else [network.network.initial_weights(seed)]
     wave_updates = max(WAVE_BYTES // (2 * window.batch_size * math.prod(network.input_shape)), 1)
     with scratch_scope(spark):
@@ -297,6 +298,45 @@ def q_learning_replay(
     return updates
 
 
+def q_learning_validated(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    network: QNetwork = MEMORY_Q,
+    stop: StopRule = Patience(),
+    validation_share: float = 0.2,
+    optimizer: GradientDescent = GradientDescent(rate_by_update(*MEMORY_LEARNING_RATE), clip_norm=10),
+    schedule: Schedule = Schedule(cycles=1, batch_size=BATCH_SIZE, min_batches=200, max_batches=500),
+) -> DataFrame:
+    """Fit a Q network until a rule on its error in held-out episodes stops it, and keep its best epoch.
+
+    Whole episodes are held out, since neighbouring transitions share an observation. After each epoch, ``stop`` is
+    given their mean squared temporal-difference errors so far. A ``network`` for images learns from the screens.
+
+    One row per held-out transition, as in :func:`q_learning_ram` but with the best network as its own frozen copy, and
+    with all ``costs`` and the ``best_epoch``. Delivers that network as ``weights``, and ``checkpoints`` from which a
+    rerun into the same folder goes on. If either side has no transitions, there are no rows and no weights.
+    """
+    output, (kind, history) = JobOutput(spark, output_dir, "q_learning_validated"), _observed_by(network)
+    agent = _preprocess(spark, data_dir, kind, output)
+    sides = agent.select(*STEP, (Draws(schedule.seed, *RUN, "episode").uniform() < validation_share).alias("held_out"))
+    logged = materialize(stacked_transitions(agent, history).where(_is_playable(network)).join(sides, STEP))
+    validation = materialize(fill_cores(logged.where("held_out")))
+    checkpoints = EpochCheckpoints(spark, output.path("checkpoints"))
+    if fitted := network.fit_until(stop, logged.where("NOT held_out"), validation, optimizer, schedule, checkpoints):
+        output.report("training", costs=fitted.costs, best_epoch=fitted.best_epoch)
+        export_weights(spark, output.path("weights"), {"best": fitted.weights}, fitted.best_epoch)
+    else:
+        fitted, validation = ValidatedFit([], 0, network.network.initial_weights(schedule.seed)), validation.limit(0)
+    facts = {"costs": F.lit(fitted.costs).cast("array<double>"), "best_epoch": F.lit(fitted.best_epoch)}
+    return _valued(validation, network, fitted.weights, fitted.weights).withColumns(facts)
+
+
+def _observed_by(network: QNetwork) -> tuple[Memory | Screen, int]:
+    """What a network takes in, and how many frames of it."""
+    return (Screen(), network.input_shape[-1]) if len(network.input_shape) == 3 else (Memory(), 1)
+
+
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_steps")
 
@@ -329,12 +369,16 @@ def _learn(
     output.report("training", history=fitted.history)
     networks = {"final": fitted.weights, "frozen": fitted.frozen}
     export_weights(output.spark, output.path("weights"), networks, fitted.updates)
-    valued = fill_cores(playable).select(
+    return _valued(playable, model, fitted.weights, fitted.frozen)
+
+
+def _valued(logged: DataFrame, model: QNetwork, weights: Weights, frozen: Weights) -> DataFrame:
+    valued = fill_cores(logged).select(
         *STEP,
         "action",
         "reward",
         "done",
-        model.action_values(fitted.weights, "observation").alias("q_values"),
-        F.array_max(model.action_values(fitted.frozen, "next_observation")).alias("next_value"),
+        model.action_values(weights, "observation").alias("q_values"),
+        F.array_max(model.action_values(frozen, "next_observation")).alias("next_value"),
     )
     return valued.withColumn("target", bellman_target("reward", "done", "next_value", model.discount))

@@ -209,7 +209,8 @@ def autoencoder_design_search(
     def train(name: str) -> ValidatedFit:
         coder, folder = coders[name], output.path(f"checkpoints/{name.replace('/', 'x').replace(' ', '-')}")
         start, checkpoints = coder.network.initial_weights(schedule.seed), EpochCheckpoints(spark, folder)
-        return fit_until(stop, partial(coder.cost, test), examples, coder.objective(), start, optimizer, checkpoints)
+        cost = partial(coder.cost, test)
+        return fit_until(stop, cost, examples, lambda _: coder.objective(), start, optimizer, checkpoints)
 
     def scored(name: str, fitted: ValidatedFit, is_chosen: bool) -> DataFrame:
         facts = {"costs": F.lit(fitted.costs).cast("array<double>"), "best_epoch": F.lit(fitted.best_epoch)}
