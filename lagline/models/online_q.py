@@ -5,12 +5,15 @@ the batches, and all runs advance side by side. A task takes one *wave* of a run
 so neither its memory nor the cost of losing it grows with the run.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from copy import deepcopy
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,11 +27,19 @@ from lagline.workspace import materialize, save_table, scratch_folder
 # A wave gives a row for each of its updates, and one for each tensor that it leaves.
 _ERRORS = "run_id bigint, updates bigint, error_before double, error_after double"
 _WAVE = f"{_ERRORS}, network string, tensor string, shape array<int>, weights array<double>, is_last boolean"
+# Runs fall to tasks by a hash. With this many tasks, few of them get several long ones.
+_TASKS_PER_LOAD = 4
+
+
+def wave_loads(updates: DataFrame, wave_updates: int) -> list[int]:
+    """For each wave, how many times ``wave_updates`` all runs' ``updates`` in it come to. There is always a first."""
+    sizes = updates.groupBy(F.expr(f"(updates - 1) div {wave_updates}")).count().collect()
+    return [math.ceil(size / wave_updates) for _, size in sorted(sizes)] or [1]
 
 
 def replay_updates(
     batches: DataFrame,
-    most_updates: int,
+    loads: Sequence[int],
     wave_updates: int,
     model: QNetwork,
     initial: Weights,
@@ -40,6 +51,8 @@ def replay_updates(
     ``batches`` has one row per drawn ``TRANSITION``, with its ``run_id``, its batch's number ``updates`` (from 1 to the
     run's ``last_update``) and ``learning_rate``, and its ``slot`` in the batch. Returns the summed squared error before
     and after each update, and the tensors of each run's ``final`` and ``frozen`` network.
+
+    The number of tasks follows the ``loads`` of :func:`wave_loads`, so more runs make more tasks and not larger ones.
     """
     spark, schema = batches.sparkSession, StructType.fromDDL(_WAVE)
     arrow_schema = to_arrow_schema(schema)
@@ -62,16 +75,19 @@ def replay_updates(
         labels = {"run_id": run, "updates": state.updates, "is_last": state.updates == last}
         return pa.Table.from_pylist([labels | row for row in errors + tensors], arrow_schema)
 
-    def by_run(rows: DataFrame):
-        return rows.repartition(shuffle_partitions(spark), "run_id").groupBy("run_id")
+    def by_run(rows: DataFrame, load: int):
+        return rows.repartition(max(shuffle_partitions(spark), _TASKS_PER_LOAD * load), "run_id").groupBy("run_id")
 
     waves = batches.selectExpr("*", f"(updates - 1) div {wave_updates} AS wave")
-    if most_updates > wave_updates:
-        waves = materialize(waves.hint("rebalance", "wave"), partition_by=["wave"])
+    if len(loads) > 1:
+        # Frames compress so well that their shuffled size says little about the memory that sorting them takes.
+        load, end = (F.lit(list(values))[F.col("wave").cast("int")] for values in (loads, accumulate(loads)))
+        task = end - 1 - F.pmod(F.hash("run_id", "updates"), load)
+        waves = materialize(waves.repartitionById(sum(loads), task), partition_by=["wave"])
     folder, result = scratch_folder(spark), local_table(spark, [], schema)
-    for wave in range(max(most_updates - 1, 0) // wave_updates + 1):
+    for wave, load in enumerate(loads):
         unfinished = result.where("tensor IS NOT NULL AND NOT is_last")
-        paired = by_run(waves.where(f"wave = {wave}")).cogroup(by_run(unfinished))
+        paired = by_run(waves.where(f"wave = {wave}"), load).cogroup(by_run(unfinished, load))
         result = save_table(paired.applyInArrow(train_wave, schema), f"{folder}/wave={wave}")
     results = spark.read.schema(schema).parquet(folder)
     tensors = results.where("is_last AND network != 'optimizer'")

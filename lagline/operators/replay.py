@@ -88,8 +88,10 @@ def plan_updates(clocked: DataFrame, window: ReplayWindow, stop: RunStop, seed:
     return drawn.selectExpr(*STEP, "t", "position + 1 AS updates", "length AS last_update", "candidates", "draws")
 
 
-def drawn_steps(updates: DataFrame, clocked: DataFrame) -> DataFrame:
+def drawn_steps(updates: DataFrame, clocked: DataFrame, tasks: int) -> DataFrame:
     """One row per planned update and ``slot`` of its batch, in which ``step`` is that of the drawn row."""
     slots = updates.select(*updates.drop("step", "draws").columns, F.posexplode("draws").alias("slot", "earlier"))
+    usable = clocked.where("usable").select(*STEP, "earlier")
+    slots, usable = (side.repartition(tasks, *RUN, "earlier") for side in (slots, usable))
     # The exploded draws are not as small as Spark estimates, so they must not be broadcast.
-    return slots.join(clocked.where("usable").select(*STEP, "earlier").hint("shuffle_hash"), [*RUN, "earlier"])
+    return slots.join(usable.hint("shuffle_hash"), [*RUN, "earlier"])

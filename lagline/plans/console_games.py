@@ -15,7 +15,7 @@ from lagline.functions.losses import huber
 from lagline.functions.schedules import linear_schedule, piecewise_schedule
 from lagline.functions.values import clip_reward, has_bytes
 from lagline.models.networks import Weights, in_double_precision
-from lagline.models.online_q import replay_updates
+from lagline.models.online_q import replay_updates, wave_loads
 from lagline.models.optimizers import Adam, GradientDescent
 from lagline.models.q_learning import TRANSITION, QLayers, QNetwork, bellman_target
 from lagline.models.stopping import EpochCheckpoints, Patience, StopRule, ValidatedFit
@@ -54,7 +54,7 @@ from lagline.operators.replay import (
     transitions,
 )
 from lagline.operators.sampling import sample_distinct
-from lagline.session import fill_cores
+from lagline.session import fill_cores, shuffle_partitions
 from lagline.sources.checkpoints import export_weights, latest_weights, load_checkpoints
 from lagline.sources.tables import read_table
 from lagline.workspace import JobOutput, materialize, scratch_scope
@@ -284,13 +284,17 @@ def q_learning_replay(
         clocked = materialize(clock_rows(agent, _is_playable(network)))
         planned = plan_updates(clocked, window, stop, seed).withColumn("learning_rate", piecewise_schedule("t", *rates))
         planned = materialize(planned)
-        slots = materialize(drawn_steps(planned.drop("t", "candidates"), clocked))
-        batches = slots.hint("shuffle_hash").join(stacked_transitions(agent, history).select(*STEP, *TRANSITION), STEP)
-        (most,) = planned.selectExpr("coalesce(max(updates), 0)").first()
+        loads = wave_loads(planned, wave_updates)
+        # No task gets more draws, or more rows to draw from, than one run has draws in a wave.
+        tasks = max(shuffle_partitions(spark), sum(loads), clocked.count() // (wave_updates * window.batch_size))
+        slots = materialize(drawn_steps(planned.drop("t", "candidates"), clocked, tasks))
+        logged = stacked_transitions(agent, history).select(*STEP, *TRANSITION).repartition(tasks, *STEP)
+        batches = slots.repartition(tasks, *STEP).hint("shuffle_hash").join(logged, STEP)
         start = in_double_precision(initial)
-        errors, tensors = replay_updates(batches, most, wave_updates, network, start, optimizer, refresh_every)
+        errors, tensors = replay_updates(batches, loads, wave_updates, network, start, optimizer, refresh_every)
         output.save("weights", tensors)
-        drawn = slots.groupBy(*RUN, "updates").agg(F.expr("sort_array(collect_list(struct(slot, step))).step AS drawn"))
+        by_update = slots.repartition(tasks, *RUN, "updates").groupBy(*RUN, "updates")
+        drawn = by_update.agg(F.expr("sort_array(collect_list(struct(slot, step))).step AS drawn"))
         described = planned.drop("last_update", "draws")
         joined = described.join(drawn, [*RUN, "updates"]).join(errors, [*RUN, "updates"])
         updates = output.save("updates", joined.select(*described.columns, "drawn", "error_before", "error_after"))

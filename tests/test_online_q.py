@@ -1,6 +1,7 @@
 """Online Q learning against a plain loop over each run."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lagline.models.optimizers import Adam
 from lagline.models.q_learning import QLayers
@@ -100,3 +101,19 @@ def test_screens_and_an_optimizer_with_memory_give_equal_rows_in_any_waves(spark
     monkeypatch.setattr(console_games, "WAVE_BYTES", half * 2 * 2 * 84 * 84 * 2)
     assert half > 1
     assert_same(console_games.q_learning_replay(spark, tables, **options), whole, 0)
+
+
+def test_more_runs_make_more_tasks_and_not_larger_ones(spark, tables, tmp_path, monkeypatch):
+    logged, wave_draws, sizes = table_rows(tables, "game_steps")[0]["ts"], 10 * 8, []
+    steps = [(run, at, logged, bytes(128), None, 1, 1.0, 3, False) for run in range(24) for at in range(96)]
+    write_table(tmp_path, "game_steps", steps)
+    replay = console_games.replay_updates
+
+    def count_and_replay(batches, *arguments):
+        sizes.extend(size for _, size in batches.groupBy(F.spark_partition_id()).count().collect())
+        return replay(batches, *arguments)
+
+    monkeypatch.setattr(console_games, "WAVE_BYTES", wave_draws * 2 * 128)
+    monkeypatch.setattr(console_games, "replay_updates", count_and_replay)
+    updates = console_games.q_learning_replay(spark, str(tmp_path), model=None, window=ReplayWindow(13, -1, 1, 8))
+    assert sum(sizes) == 8 * updates.count() > 30 * wave_draws and max(sizes) < 3 * wave_draws
