@@ -139,24 +139,33 @@ class _Steps(NamedTuple):
 
 
 def _train_batches(episodes: pa.Table, states: States, method: Method, wave_batches: int) -> Iterator[dict]:
-    """Update ``states`` with each batch of one run's wave in turn, and yield its losses."""
-    episodes, seen = episodes.sort_by("episode"), layer_sizes(states[DISCRETE].weights)[0]
-    steps = _usable_steps(episodes)
-    own, until = to_numpy(episodes["batch"]), to_numpy(episodes["elite_until"].fill_null(-1))
+    """Update ``states`` with each batch of one run's wave in turn, and yield its losses.
+
+    The wave is not copied: only the episodes of the batch at hand are unpacked.
+    """
+    order, seen = np.argsort(to_numpy(episodes["episode"]), kind="stable"), layer_sizes(states[DISCRETE].weights)[0]
+    own, until, steps = to_numpy(episodes["batch"])[order], to_numpy(episodes["elite_until"].fill_null(-1))[order], {}
     for batch in range(episodes["wave"][0].as_py() * wave_batches, own.max() + 1):
-        played, replayed = np.flatnonzero(own == batch), np.flatnonzero((own <= batch) & (batch <= until))
-        rows = np.concatenate([steps[episode] for episode in (*played, *replayed)])
+        wanted = [*order[own == batch], *order[(own <= batch) & (batch <= until)]]
+        new = [episode for episode in dict.fromkeys(wanted) if episode not in steps]
+        steps |= zip(new, _usable_steps(episodes, new))
+        steps = {episode: steps[episode] for episode in wanted}
+        rows = np.concatenate([steps[episode] for episode in wanted if len(steps[episode])] or [np.empty(0)])
         if len(rows):
             used = _Steps(rows[:, :seen], rows[:, seen].astype(int), rows[:, seen + 1 : -2], rows[:, -2], rows[:, -1])
             yield {"batch": batch, "rows_used": len(rows), **_update(used, states, method)}
 
 
-def _usable_steps(episodes: pa.Table) -> list[np.ndarray]:
-    """Per episode, a matrix of the steps that have an example, each followed by its two returns."""
-    examples, returns = (episodes[name].combine_chunks().flatten() for name in ("example", "reward_to_go"))
-    lengths, usable, returns = to_numpy(episodes["n_steps"]), to_numpy(examples.is_valid()), to_numpy(returns)
+def _usable_steps(episodes: pa.Table, places: Sequence[int]) -> list[np.ndarray]:
+    """For the episodes at ``places``, a matrix each of the steps that have an example, followed by two returns."""
+    if not places:
+        return []
+    columns = episodes["example"], episodes["reward_to_go"]
+    examples, returns = ([column[place].values for place in places] for column in columns)
+    lengths, examples = np.array([len(own) for own in returns]), pa.concat_arrays(examples)
+    usable, returns = to_numpy(examples.is_valid()), to_numpy(pa.concat_arrays(returns))
     if not usable.any():
-        return [np.empty(0)] * len(episodes)
+        return [np.empty(0)] * len(places)
     starts = np.cumsum(lengths) - lengths
     episode_returns = np.repeat(returns[starts], lengths)
     steps = np.column_stack([to_numpy(examples.drop_null()), returns[usable], episode_returns[usable]])
