@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from lagline.arrow import to_arrow, to_numpy
 from lagline.functions.draws import Draws
+from lagline.operators.relational import join_back
+from lagline.session import shuffle_partitions
 from lagline.workspace import materialize
 
+# Groups of one size meet, to share their resamples, in parts of about this many values.
+_PART_VALUES = 2**21
+
 
 def bootstrap_means(
     rows: DataFrame,
@@ -26,6 +31,7 @@ def bootstrap_means(
 
     Null values are left out. A group's values are ranked by a hash of ``member`` and cut into shards of about
     ``shard_rows``. How often a resample draws a rank does not depend on the cuts, so neither do the bands.
+    Nor does it depend on the values, so the resamples are drawn once for many groups of the same size.
     """
     rows = rows.where(F.col(value).isNotNull())
     groups = materialize(
@@ -35,16 +41,22 @@ def bootstrap_means(
             F.expr(f"min({value}) < max({value}) AS _varies"),
         )
     )
-    lot = Draws(seed, member).uniform()
-    shards = (
-        rows.join(groups.where("_varies"), list(keys))
-        .groupBy(*keys, "members", F.floor(lot * F.ceil(F.col("members") / shard_rows)).alias("_shard"))
-        .agg(F.sort_array(F.collect_list(F.struct(lot, F.col(value).alias("value"))))["value"].alias("_values"))
-    )
-    whole = F.arrow_udf(lambda values: _whole_bands(values, band, resamples, seed), "array<double>")
-    bands = shards.where(f"members <= {shard_rows}").select(*keys, whole("_values").alias("_band"))
-    if not groups.where(f"members > {shard_rows}").isEmpty():
-        bands = bands.union(_sharded_bands(shards.where(f"members > {shard_rows}"), keys, band, resamples, seed))
+    varying, lot = groups.where("_varies"), Draws(seed, member).uniform()
+    total, largest = (size or 0 for size in varying.agg(F.sum("members"), F.max("members")).first())
+    tasks = max(min(shuffle_partitions(rows.sparkSession), total // shard_rows + 1), total // _PART_VALUES)
+    sizes = varying.groupBy("members").agg(F.expr(f"ceil(sum(least(members, {shard_rows})) / {_PART_VALUES}) _parts"))
+    dealt = join_back(varying, sizes, ["members"]).withColumn("_part", F.pmod(F.xxhash64(*keys), "_parts"))
+    values = rows.join(dealt, list(keys)).select(*keys, "members", "_part", lot.alias("_lot"), value)
+    ranked = F.sort_array(F.collect_list(F.struct("_lot", F.col(value).alias("value"))))["value"].alias("_values")
+    small = values.where(f"members <= {shard_rows}").repartition(tasks, "members", "_part")
+    by_size = small.groupBy("members", "_part", *keys).agg(ranked).sortWithinPartitions("members")
+    whole = F.arrow_udf(lambda own: _whole_bands(own, band, resamples, seed), "array<double>")
+    bands = by_size.select(*keys, whole("_values").alias("_band"))
+    if largest > shard_rows:
+        shard = F.floor(F.col("_lot") * F.ceil(F.col("members") / shard_rows)).alias("_shard")
+        shards = values.where(f"members > {shard_rows}").groupBy(*keys, "members", "_part", shard).agg(ranked)
+        stretches = _stretches(materialize(shards), keys, shard_rows, tasks)
+        bands = bands.union(_sharded_bands(stretches, keys, band, resamples, seed))
     return groups.join(bands, list(keys), "left").selectExpr(
         *keys, "members", "mean", "coalesce(_band[0], mean) AS band_low", "coalesce(_band[1], mean) AS band_high"
     )
@@ -79,21 +91,40 @@ def _whole_bands(groups: pa.Array, band: tuple[float, float], resamples: int, se
     return to_arrow(bands)
 
 
-def _sharded_bands(shards: DataFrame, keys: Sequence[str], band: tuple[float, float], resamples: int, seed: int):
-    """Each shard gives its part of every resampled mean, and Spark adds the parts up."""
+def _stretches(shards: DataFrame, keys: Sequence[str], length: int, tasks: int) -> DataFrame:
+    """Cut the shards anew at every ``length`` ranks. Those of equal ``members`` and ``_first`` rank lie together."""
+    so_far = F.sum(F.size("_values")).over(Window.partitionBy(*keys).orderBy("_shard"))
+    placed = shards.join(shards.select(*keys, "_shard", so_far.alias("_end")), [*keys, "_shard"])
+    firsts = f"explode(sequence(_start - _start % {length}, _end - 1, {length}L)) AS _first"
+    begins, ends = "greatest(_start, _first)", f"least(_end, _first + {length})"
+    overlap = f"slice(_values, int({begins} - _start + 1), int({ends} - {begins})) AS _values"
+    alike = ["members", "_first", "_part"]
+    return (
+        placed.selectExpr("*", "_end - size(_values) AS _start")
+        .selectExpr("*", firsts)
+        .select(*keys, *alike, "_shard", F.expr(overlap))
+        .repartition(tasks, *alike)
+        .groupBy(*alike, *keys)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(_shard, _values)))._values) AS _values"))
+        .sortWithinPartitions("members", "_first")
+    )
 
-    def part_of_means(values: list[float], members: int, end: int) -> np.ndarray:
-        return values @ _resample_shares(members, range(end - len(values), end), resamples, seed)
 
-    @F.arrow_udf("array<double>")
-    def parts(values: pa.Array, members: pa.Array, ends: pa.Array) -> pa.Array:
-        return to_arrow(np.array(list(map(part_of_means, values.to_pylist(), members.to_pylist(), ends.to_pylist()))))
+def _parts_of_means(stretches: pa.Array, members: pa.Array, firsts: pa.Array, resamples: int, seed: int) -> pa.Array:
+    """What each stretch of ranks adds to every resampled mean of its group."""
+    kinds, kind = np.unique(np.column_stack([to_numpy(members), to_numpy(firsts)]), axis=0, return_inverse=True)
+    parts = np.empty((len(stretches), resamples))
+    for number, (size, first) in enumerate(kinds.tolist()):
+        values = to_numpy(stretches.take(alike := np.flatnonzero(kind == number)))
+        parts[alike] = values @ _resample_shares(size, range(first, first + values.shape[1]), resamples, seed)
+    return to_arrow(parts)
 
-    shards = materialize(shards)
-    so_far = F.sum(F.size("_values")).over(Window.partitionBy(*keys).orderBy("_shard"))
+
+def _sharded_bands(stretches: DataFrame, keys: Sequence[str], band: tuple[float, float], resamples: int, seed: int):
+    """Each stretch gives its part of every resampled mean, and Spark adds the parts up."""
+    parts = F.arrow_udf(lambda *columns: _parts_of_means(*columns, resamples, seed), "array<double>")
     return (
-        shards.join(shards.select(*keys, "_shard", so_far.alias("_end")), [*keys, "_shard"])
-        .select(*keys, F.posexplode(parts("_values", "members", "_end")).alias("_resample", "_part"))
+        stretches.select(*keys, F.posexplode(parts("_values", "members", "_first")).alias("_resample", "_part"))
         .groupBy(*keys, "_resample")
         .agg(F.sum("_part").alias("_mean"))
         .groupBy(*keys)

@@ -65,7 +65,8 @@ def compare_experiments(
     each root a title; without them, each run is labelled by its ``exp_name``.
     """
     logs, lines = _read_roots(spark, roots, legends)
-    return metric_curves(lines.join(logs, "run"), metrics).selectExpr(
+    # A run is known by its last two folder names, so that the bands do not depend on where the roots lie.
+    return metric_curves(lines.join(logs, "run"), metrics, "substring_index(run, '/', -2)").selectExpr(
         "condition_name AS legend", "metric", "iteration", "runs", "mean AS mean_value", "band_low", "band_high"
     )
 
@@ -86,8 +87,11 @@ def run_metric_curves(spark: SparkSession, data_dir: str, metrics: Sequence[str]
     return metric_curves(parse_logs(_logs_with_conditions(files)), metrics)
 
 
-def metric_curves(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per condition, iteration and metric: the mean over runs and its band. A repeated iteration counts last."""
+def metric_curves(lines: DataFrame, metrics: Sequence[str], run_name: str = "run") -> DataFrame:
+    """Per condition, iteration and metric: the mean over runs and its band. A repeated iteration counts last.
+
+    ``run_name`` is SQL for what fixes a run's lot in the resamples.
+    """
     if unknown := set(metrics) - set(LOG_COLUMNS):
         raise ValueError(f"Unknown metrics {sorted(unknown)}; choose from {list(LOG_COLUMNS)}")
     keys = ["condition_name", "iteration", "metric"]
@@ -100,7 +104,8 @@ def metric_curves(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "run")
         .agg(F.max_by("value", "line_no").alias("value"))
     )
-    return bootstrap_means(materialize(points), keys, "run", "value").withColumnRenamed("members", "runs")
+    named = materialize(points.withColumn("run", F.expr(run_name)))
+    return bootstrap_means(named, keys, "run", "value").withColumnRenamed("members", "runs")
 
 
 def metrics_log_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

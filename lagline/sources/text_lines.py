@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.relational import join_back, union_all
+from lagline.session import default_settings
 from lagline.workspace import materialize
 
 # The columns that order a file's lines: the offset of the range that a task read, and a count within that task.
 LINE_ORDER = ("offset", "place")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark counts every file as 4 MB larger than it is, which makes a task of every 32 files, however small.
+_OPEN_COST_BYTES = 2**17
 
 
 def read_lines(spark: SparkSession, roots: Sequence[str], pattern: str) -> DataFrame:
@@ -22,7 +25,13 @@ def read_lines(spark: SparkSession, roots: Sequence[str], pattern: str) -> DataF
     reader, file = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, lineSep="\n"), ["root", "path"]
     facts = ["_metadata.file_path AS path", "_metadata.file_size AS size", "_metadata.file_block_start AS offset"]
     scans = (reader.text(root).selectExpr(f"{number} AS root", *facts, "value") for number, root in enumerate(roots))
-    lines = materialize(union_all(scans).withColumn("place", F.monotonically_increasing_id()))
+    many_per_task = {
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        # Otherwise every folder is listed by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    with default_settings(spark, many_per_task):
+        lines = materialize(union_all(scans).withColumn("place", F.monotonically_increasing_id()))
     # The reader hides a missing last line feed and drops a byte order mark. Both show in the sum of the lengths.
     place, mark_bytes = F.struct(*LINE_ORDER), len(_BYTE_ORDER_MARK.encode())
     excess = F.expr("sum(octet_length(value) + 1) - max(size) AS excess")

@@ -146,3 +146,13 @@ def test_metric_calls_become_logs(spark, tables, tmp_path):
     assert_same(found, expected)
     reported = spark.read.parquet(f"{tmp_path}/rejected_calls").groupBy("reason").sum("calls")
     assert all(calls == sum(row[f"{reason}s"] for row in expected) for reason, calls in reported.collect())
+
+
+def test_bands_do_not_depend_on_where_the_roots_lie(spark, tmp_path):
+    def compared(place: str):
+        for run in range(12):
+            (folder := tmp_path / place / "trial" / str(run)).mkdir(parents=True)
+            (folder / "log.txt").write_text(f"Iteration\tAverageReturn\n0\t{1.7**run}\n")
+        return experiments.compare_experiments(spark, str(tmp_path / place), ["trial"])
+
+    assert_same(compared("here"), rows_of(compared("there")))

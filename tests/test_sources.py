@@ -12,6 +12,7 @@ from lagline.sources import checkpoints
 from lagline.sources.csv_files import read_csv
 from lagline.sources.idx import read_idx
 from lagline.sources.named_files import write_named_files
+from lagline.sources.text_lines import read_lines
 from lagline.workspace import materialize, releases_scratch, scratch_folder, scratch_scope, shared_folder
 
 IMAGES = struct.pack(">4I", 2051, 2, 2, 2) + bytes([0, 51, 102, 255] * 2)
@@ -127,3 +128,19 @@ def test_command_line_runs_batch_and_streaming_jobs(spark, tables, tmp_path):
     (tmp_path / "inbox/sales.parquet").write_bytes(Path(tables, "daily_sales.parquet").read_bytes())
     cli.main(["stream_item_means", f"{tmp_path}/inbox", "--output", f"{tmp_path}/live"], spark)
     assert spark.read.parquet(f"{tmp_path}/live/table/changes").count() > 0
+
+
+def test_many_small_folders_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    context, folders = spark.sparkContext, 40 * spark.sparkContext.defaultParallelism
+    for number in range(folders):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "log.txt").write_text(f"{number}\n")
+    context.setLocalProperty("spark.jobGroup.id", "small folders")
+    try:
+        lines = read_lines(spark, [str(tmp_path)], "log.txt")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("small folders") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < folders / 2
+    assert sorted(int(row["line"]) for row in lines.collect()) == list(range(folders))

@@ -3,10 +3,12 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lagline.arrow import local_table
+from lagline.arrow import local_table, to_arrow, to_numpy
+from lagline.operators import bootstrap
 from lagline.operators.binning import exact_means, quantile_bins
 from lagline.operators.bootstrap import bootstrap_means
 from lagline.operators.encoding import label_encode
@@ -94,3 +96,13 @@ def test_bootstrap_bands_are_the_same_however_a_group_is_divided(spark):
         for shard_rows in (2048, 7)
     )
     assert divided == pytest.approx(whole, rel=1e-12)
+
+
+def test_large_groups_of_one_size_draw_their_resamples_once(monkeypatch):
+    drawn, draw = [], bootstrap._resample_shares
+    monkeypatch.setattr(bootstrap, "_resample_shares", lambda *asked: drawn.append(asked[:2]) or draw(*asked))
+    values = np.random.default_rng(0).normal(size=(6, 20))
+    halves = to_arrow(values.reshape(12, 10))
+    parts = bootstrap._parts_of_means(halves, pa.array([20] * 12), pa.array([0, 10] * 6), 50, 0)
+    assert drawn == [(20, range(10)), (20, range(10, 20))]
+    assert to_numpy(parts).reshape(6, 2, 50).sum(axis=1) == pytest.approx(values @ draw(20, range(20), 50, 0))
