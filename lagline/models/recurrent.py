@@ -44,6 +44,62 @@ class Recurrent:
         return hidden[1:].swapaxes(0, 1), back
 
 
+class LSTM(Recurrent):
+    """A :class:`Recurrent` layer of :func:`lstm_cell` that gives the same numbers in fewer array operations.
+
+    Small layers spend their time on starting operations. Here every gate is contiguous in memory, and the factors of
+    the backward pass that do not depend on the gradient are worked out for all times at once.
+    """
+
+    def __init__(self, index: int, inputs: int, units: int):
+        super().__init__(index, inputs, units, lstm_cell)
+
+    def __call__(self, x, run):
+        (count, times, _), units, w, u = x.shape, self.units, run.weights[self.w], run.weights[self.u]
+        rows = x.swapaxes(0, 1).reshape(-1, len(w))
+        driven = (rows @ w + run.weights[self.b]).reshape(times, count, -1)
+        start = run.state.get(self.index, np.zeros((count, 2 * units), x.dtype))
+        hidden, memory, squashed = np.empty((3, times + 1, count, units), driven.dtype)
+        hidden[0], memory[0], squashed = start[:, :units], start[:, units:], squashed[1:]
+        gates, half = np.empty((times, 4, count, units), driven.dtype), np.array(0.5, driven.dtype)
+        by_gate, one = driven.reshape(times, count, 4, units).swapaxes(1, 2), np.ones((), driven.dtype)
+        for time, (drive, z) in enumerate(zip(driven, gates)):
+            drive += hidden[time] @ u
+            z[:] = by_gate[time]
+            sigmoid, keep = z[:3], z[1]
+            keep += one
+            sigmoid *= half
+            np.tanh(z, z)
+            sigmoid *= half
+            sigmoid += half
+            updated = np.add(keep * memory[time], z[0] * z[3], memory[time + 1])
+            np.multiply(z[2], np.tanh(updated, squashed[time]), hidden[time + 1])
+        run.state[self.index] = np.hstack([hidden[-1], memory[-1]])
+
+        def back(dy, gradients):
+            admit, keep, emit, candidate = gates.swapaxes(0, 1)
+            partners, openness = np.stack([candidate, memory[:-1], squashed, admit], axis=1), gates.copy()
+            slopes, flatness = 1 - gates, 1 - squashed * squashed
+            openness[:, 3], slopes[:, 3] = 1, 1 - candidate * candidate
+            dz, dy, dh, dmemory = np.empty_like(driven), np.ascontiguousarray(dy.swapaxes(0, 1)), 0, 0
+            dz_by_gate = dz.reshape(times, count, 4, units).swapaxes(1, 2)
+            for time in reversed(range(times)):
+                dh = dy[time] + dh
+                dmemory = dmemory + dh * emit[time] * flatness[time]
+                dgates = dmemory * partners[time]
+                np.multiply(dh, squashed[time], dgates[2])
+                dgates *= openness[time]
+                dgates *= slopes[time]
+                dz_by_gate[time] = dgates
+                dh, dmemory = dz[time] @ u.T, dmemory * keep[time]
+            dz = dz.reshape(len(rows), -1)
+            gradients[self.w], gradients[self.b] = rows.T @ dz, dz.sum(axis=0)
+            gradients[self.u] = hidden[:-1].reshape(len(rows), -1).T @ dz
+            return (dz @ w.T).reshape(times, count, -1).swapaxes(0, 1)
+
+        return hidden[1:].swapaxes(0, 1), back
+
+
 def relu_cell(z, memory):
     h = np.maximum(z, 0)
     return h, memory, lambda dh, dmemory: (dh * (h > 0), 0)
@@ -65,3 +121,35 @@ def lstm_cell(z, memory):
         return np.concatenate([dgates * gates * (1 - gates), dcandidate], axis=1), dmemory * keep
 
     return emit * squashed, updated, back
+
+
+def run_lstm_stack(weights, layers: int, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last layer's ``h`` at every time, and the final state, of LSTM layers 1 to ``layers`` of equal size.
+
+    A state has each layer's ``h`` and memory side by side. Nothing is kept for a backward pass. Each layer works one
+    time behind the one below it, so that all of them take their step in the same few array operations.
+    """
+    (count, times, width), units = x.shape, len(weights["u1"])
+    # The input and all layers' h make one column per sequence, from which one matrix gives all gates.
+    matrix, bias = np.zeros((layers, 4 * units, width + layers * units)), np.zeros((layers, 4, units, 1))
+    for layer in range(layers):
+        w, u, b = (weights[f"{name}{layer + 1}"] for name in "wub")
+        own = width + layer * units
+        matrix[layer, :, own - len(w) : own + units], bias[layer] = np.vstack([w, u]).T, b.reshape(4, units, 1)
+    bias[:, 1] += 1
+    column, outputs = np.zeros((width + layers * units, count)), np.empty((times, units, count))
+    hidden, memory = column[width:].reshape(layers, units, count), np.empty((layers, units, count))
+    hidden[:], memory[:] = state.T.reshape(layers, 2, units, count).swapaxes(0, 1)
+    for step in range(times + layers - 1):
+        busy = np.s_[max(step - times + 1, 0) : step + 1]
+        if step < times:
+            column[:width] = x[:, step].T
+        z = (matrix[busy].reshape(-1, len(column)) @ column).reshape(-1, 4, units, count) + bias[busy]
+        z[:, :3] *= 0.5
+        np.tanh(z, out=z)
+        admit, keep, emit = (0.5 + 0.5 * z[:, :3]).swapaxes(0, 1)
+        memory[busy] = keep * memory[busy] + admit * z[:, 3]
+        hidden[busy] = emit * np.tanh(memory[busy])
+        if step >= layers - 1:
+            outputs[step - layers + 1] = hidden[-1]
+    return outputs.transpose(2, 0, 1), np.stack([hidden, memory], axis=1).reshape(-1, count).T

@@ -44,31 +44,39 @@ def unroll(
     block_rows: int = 2048,
     warm_up: int = 512,
 ) -> DataFrame:
-    """Replace the array column ``inputs``, and ``position``, by the model's ``output`` at each row."""
-    blocks = _settled_blocks(numbered, keys, inputs, model, block_rows, warm_up)
-    rows = f"arrays_zip({', '.join([*numbered.drop(*keys, inputs, 'position').columns, 'output'])})"
+    """Replace ``inputs``, a number or an array, and ``position`` by the model's ``output`` at each row."""
+    carried = numbered.drop(*keys, inputs, "position").columns
+    gathered = gather_blocks(numbered, keys, [inputs, *carried], warm_up + block_rows, block_rows)
+    blocks = _settled_blocks(gathered.where(f"block = 0 OR size({inputs}) > {warm_up}"), keys, inputs, model, warm_up)
+    rows = f"arrays_zip({', '.join([*carried, 'output'])})"
     return blocks.selectExpr(*keys, f"inline(slice({rows}, if(block = 0, 1, {warm_up + 1}), size(output)))")
 
 
-def entry_states(numbered: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, every: int) -> DataFrame:
-    """The model's ``state`` before each ``stretch`` of ``every`` rows but the first, found in parallel."""
-    blocks = _settled_blocks(numbered.select(*keys, "position", inputs), keys, inputs, model, every, every)
+def pair_stretches(stretches: DataFrame, keys: Sequence[str], inputs: str) -> DataFrame:
+    """A stored ``block`` for each ``stretch`` of ``inputs`` together with the next. It serves any number of models."""
+    following = stretches.selectExpr(*keys, "stretch - 1 AS stretch", f"{inputs} AS _next").hint("merge")
+    paired = stretches.join(following, [*keys, "stretch"], "left").where("stretch = 0 OR _next IS NOT NULL")
+    both = f"coalesce(concat({inputs}, _next), {inputs}) AS {inputs}"
+    return materialize(paired.selectExpr(*keys, "stretch AS block", both))
+
+
+def entry_states(pairs: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, every: int) -> DataFrame:
+    """The model's ``state`` before each ``stretch`` of ``every`` rows but the first, from :func:`pair_stretches`."""
+    blocks = _settled_blocks(pairs, keys, inputs, model, every, keep_output=False)
     return blocks.selectExpr(*keys, "block + 1 AS stretch", "entry AS state")
 
 
 def _settled_blocks(
-    numbered: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, block_rows: int, warm_up: int
+    needed: DataFrame, keys: Sequence[str], inputs: str, model: Recurrence, warm_up: int, keep_output: bool = True
 ) -> DataFrame:
-    """A table of blocks, with their ``output`` and the true states after the warm-up and at the end."""
-    carried, block = numbered.drop(*keys, inputs, "position").columns, [*keys, "block"]
-    run_blocks = F.arrow_udf(lambda blocks, entries: _run_blocks(model, blocks, entries, warm_up), _RESULT)
+    """The ``needed`` blocks, with their ``output`` and the true states after the warm-up and at the end."""
+    carried, block = needed.drop(*keys, inputs, "block").columns, [*keys, "block"]
+    run_blocks = F.arrow_udf(lambda blocks, entries: _run_blocks(model, blocks, entries, warm_up, keep_output), _RESULT)
 
     def run(pending: DataFrame) -> DataFrame:
-        spread = pending.repartition(shuffle_partitions(numbered.sparkSession), *block)
+        spread = pending.repartition(shuffle_partitions(needed.sparkSession), *block)
         return spread.withColumn("_run", run_blocks(inputs, "_entry")).select(*block, inputs, *carried, "_run.*")
 
-    gathered = gather_blocks(numbered, keys, [inputs, *carried], warm_up + block_rows, block_rows)
-    needed = gathered.where(f"block = 0 OR size({inputs}) > {warm_up}")
     blocks = materialize(run(needed.withColumn("_entry", F.lit(None).cast("array<double>"))))
     for retries_left in reversed(range(PARALLEL_RETRIES + 1)):
         unsettled = _unsettled(blocks, keys)
@@ -93,10 +101,12 @@ def _unsettled(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _run_blocks(model: Recurrence, blocks: pa.Array, given_entries: pa.Array, warm_up: int) -> pa.Array:
+def _run_blocks(
+    model: Recurrence, blocks: pa.Array, given_entries: pa.Array, warm_up: int, keep_output: bool
+) -> pa.Array:
     """Run blocks of similar length in step, so that each time step is one matrix product for all of them."""
     offsets, rows = list_offsets(blocks), to_numpy(blocks.flatten())
-    lengths, output = np.diff(offsets), np.empty(len(rows))
+    rows, lengths, output = rows.reshape(len(rows), -1), np.diff(offsets), np.empty(len(rows))
     entries, exits = (model.start(rows[offsets[:-1]]).copy() for _ in range(2))
     for group in np.array_split(np.argsort(lengths), len(lengths) // BLOCKS_IN_STEP + 1):
         times = np.arange(lengths[group].max())
@@ -108,7 +118,8 @@ def _run_blocks(model: Recurrence, blocks: pa.Array, given_entries: pa.Array, wa
             later, exits[group] = model.run(padded[:, warm_up:], entries[group])
             outputs = np.hstack([outputs, later])
         output[places[real]] = outputs[real]
-    parts = [pa.ListArray.from_arrays(offsets, output), to_arrow(entries), to_arrow(exits)]
+    kept = pa.ListArray.from_arrays(offsets, output) if keep_output else pa.nulls(len(blocks), pa.list_(pa.float64()))
+    parts = [kept, to_arrow(entries), to_arrow(exits)]
     return pa.StructArray.from_arrays(parts, ["output", "entry", "exit"])
 
 
@@ -120,7 +131,7 @@ def _rerun_in_order(
     def advance(before: dict | None, block: dict) -> dict:
         if before is None or np.allclose(block["entry"], before["exit"], STATE_TOLERANCE, STATE_TOLERANCE):
             return {"exit": block["exit"], "corrected": None}
-        output, state = model.run(np.array([block[inputs][warm_up:]]), np.array([before["exit"]]))
+        output, state = model.run(np.atleast_3d([block[inputs][warm_up:]]), np.array([before["exit"]]))
         return {"exit": state[0], "corrected": np.concatenate([np.zeros(warm_up), output[0]])}
 
     suspects = blocks.select(*keys, "block", inputs, "entry", "exit").join(unsettled, list(keys), "left_semi")

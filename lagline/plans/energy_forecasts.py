@@ -14,14 +14,14 @@ from lagline.functions.calendar import CALENDAR_BLOCKS, calendar_slots
 from lagline.functions.losses import mean_squared_error, squared_distance
 from lagline.functions.values import is_finite
 from lagline.models.linear import fit_lines
-from lagline.models.networks import Dense, Network, Pass, Weights, dense_network, dropout, in_double_precision, relu
+from lagline.models.networks import Dense, Network, Weights, dense_network, dropout, in_double_precision, relu
 from lagline.models.objectives import mean_squares, slice_by_slice, summed_squares, supervised
 from lagline.models.optimizers import Adagrad, Adam, GradientDescent, ModelState
-from lagline.models.recurrent import Recurrent, lstm_cell, relu_cell
+from lagline.models.recurrent import LSTM, Recurrent, relu_cell, run_lstm_stack
 from lagline.models.training import Examples, Fit, Schedule, epoch_entry, fit, train_cycle
 from lagline.operators.framing import assign_lanes, gather_blocks, gather_tail, lag_names, sequence_chunks
 from lagline.operators.ordering import Shift, number_rows
-from lagline.operators.recurrence import entry_states, unroll
+from lagline.operators.recurrence import entry_states, pair_stretches, unroll
 from lagline.operators.relational import join_back
 from lagline.operators.scaling import Scale, fit_scaling
 from lagline.operators.splits import split_by_position, split_off_tail, train_count
@@ -63,7 +63,7 @@ WINDOW_NETWORK = Network(Recurrent(1, WINDOW_INPUTS, 100, relu_cell), Dense(2, 1
 
 def delay_network(dropout_rate: float) -> Network:
     inputs = [1] + [LSTM_UNITS] * (LSTM_LAYERS - 1)
-    layers = [Recurrent(index, width, LSTM_UNITS, lstm_cell) for index, width in enumerate(inputs, start=1)]
+    layers = [LSTM(index, width, LSTM_UNITS) for index, width in enumerate(inputs, start=1)]
     return Network(*[[layer, dropout(dropout_rate)] for layer in layers], Dense(LSTM_LAYERS + 1, LSTM_UNITS, 1))
 
 
@@ -108,9 +108,9 @@ class DelayRecall:
         return np.zeros((len(first_inputs), LSTM_LAYERS * 2 * LSTM_UNITS))
 
     def run(self, inputs, state):
-        run = Pass(self.weights, state=dict(enumerate(np.hsplit(state, LSTM_LAYERS), start=1)))
-        outputs, _ = DELAY_NETWORK.forward(inputs, run)
-        return outputs[:, :, 0], np.hstack(list(run.state.values()))
+        hidden, state = run_lstm_stack(self.weights, LSTM_LAYERS, inputs, state)
+        w, b = (self.weights[f"{name}{LSTM_LAYERS + 1}"] for name in "wb")
+        return hidden @ w[:, 0] + b, state
 
 
 def energy_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def energy_lstm_delay_fit(
     scaled = varying.withColumns({"value": ENERGY.zscore(), "target": ENERGY.zscore("previous")})
     lanes = assign_lanes(scaled, LANES, SLICE_LENGTH)
     weights = _fit_lanes(lanes, delay_network(dropout_rate), optimizer, schedule).deliver(output, "energy_lstm")
-    rows = lanes.selectExpr(*LANE, "position", "array(value) AS inputs", "reading_id", "slice_no", "target")
+    rows = lanes.selectExpr(*LANE, "position", "value AS inputs", "reading_id", "slice_no", "target")
     recalled = unroll(rows, LANE, "inputs", DelayRecall(weights))
     return recalled.selectExpr("reading_id", *LANE, "slice_no", "target", "output AS predicted")
 
@@ -317,14 +317,12 @@ def _fit_lanes(lanes: DataFrame, network: Network, optimizer: GradientDescent, s
     with scratch_scope(lanes.sparkSession):
         stretches = materialize(gathered.selectExpr(*stretch, "size(rows) AS length", "rows.value", "rows.target"))
         last, values = stretches.agg(F.max("stretch"), F.sum("length")).first()
-        inputs = stretches.selectExpr(*stretch, "posexplode(value)").selectExpr(
-            *LANE, f"stretch * {STRETCH} + pos AS position", "array(col) AS inputs"
-        )
+        pairs = pair_stretches(stretches, LANE, "value") if last else None
         padded = stretches.withColumns({name: pad(name, STRETCH) for name in ("value", "target")})
         for epoch in range(max(schedule.cycles, schedule.epochs) if values else 0):
             rows = padded.withColumn("state", fresh)
             if last:
-                entered = entry_states(inputs, LANE, "inputs", DelayRecall(in_double_precision(state.weights)), STRETCH)
+                entered = entry_states(pairs, LANE, "value", DelayRecall(in_double_precision(state.weights)), STRETCH)
                 rows = padded.join(entered, stretch, "left").withColumn("state", F.coalesce("state", fresh))
             once = replace(schedule, cycles=1, epochs=1)
             examples, total = Examples(rows, stretch, ["length", "state", "value", "target"], once), 0.0

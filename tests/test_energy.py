@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lagline.models.networks import Pass, in_double_precision
 from lagline.models.optimizers import Adagrad
+from lagline.models.recurrent import LSTM, Recurrent, lstm_cell
 from lagline.models.training import Schedule
 from lagline.plans import energy_forecasts, energy_series
 from lagline.sources.csv_files import write_csv
@@ -15,7 +17,7 @@ from lagline.sources.exports import ModelExport
 from lagline.sources.tables import read_table
 from tests.awkward_tables import write_table
 from tests.plain_networks import dense, relu
-from tests.support import assert_same, defined_rows, newest_weights, rows_of, sequences, table_rows
+from tests.support import assert_same, defined_rows, newest_weights, physical_plan, rows_of, sequences, table_rows
 
 
 def all_series(folder: str) -> dict[int, list[dict]]:
@@ -225,3 +227,34 @@ def test_a_restored_forecaster_reproduces_the_trained_one(spark, tables, tmp_pat
     trained = energy_forecasts.energy_mlp_forecast(spark, tables, str(tmp_path), schedule=Schedule(1, batch_size=50))
     restored = energy_forecasts.walk_forward_backtest(spark, tables, model_dir=f"{tmp_path}/model")
     assert_same(restored, rows_of(trained.drop("one_step")))
+
+
+def test_lanes_are_gathered_once_however_many_epochs_follow(spark, monkeypatch):
+    written, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda *both: written.append(both[1]) or start_writing(*both))
+    lane = spark.range(1500).selectExpr("1 meter_id", "0 lane", "id position", "sin(id) value", "cos(id) target")
+    energy_forecasts._fit_lanes(lane, energy_forecasts.DELAY_NETWORK, Adagrad(0.1), Schedule(2, batch_size=32))
+    assert sum("collect_list" in physical_plan(frame) for frame in written) == 1
+
+
+@pytest.mark.parametrize("times", [1, 3, 40])
+def test_recall_without_a_backward_pass_equals_the_network(times):
+    rng, network = np.random.default_rng(0), energy_forecasts.DELAY_NETWORK
+    weights = {name: rng.normal(tensor) for name, tensor in in_double_precision(network.initial_weights(0)).items()}
+    inputs, state = rng.normal(size=(5, times, 1)), rng.normal(size=(5, 32))
+    outputs, left = energy_forecasts.DelayRecall(weights).run(inputs, state)
+    run = Pass(weights, state=dict(enumerate(np.hsplit(state, 4), start=1)))
+    assert outputs == pytest.approx(network.forward(inputs, run)[0][:, :, 0], abs=1e-12)
+    assert left == pytest.approx(np.hstack(list(run.state.values())), abs=1e-12)
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_the_lstm_layer_gives_the_very_numbers_of_its_cell(precision):
+    rng, results = np.random.default_rng(0), []
+    weights = {name: rng.normal(size=shape).astype(precision) for name, shape in LSTM(1, 3, 4).shapes.items()}
+    x, dy, state = (rng.normal(size=shape).astype(precision) for shape in [(7, 15, 3), (7, 15, 4), (7, 8)])
+    for layer in (LSTM(1, 3, 4), Recurrent(1, 3, 4, lstm_cell)):
+        run, gradients = Pass(weights, state={1: state}), {}
+        output, back = layer(x, run)
+        results.append([output, run.state[1], back(dy, gradients), *gradients.values()])
+    assert all(map(np.array_equal, *results))
