@@ -78,6 +78,28 @@ def test_saved_tables_lose_their_repeats_without_a_shuffle_and_one_store_is_read
     assert not spark.catalog.listTables()
 
 
+@pytest.mark.parametrize("repeated, rewritten", [("false", 10), ("id = 3", 20), ("id % 10 = 0", 10), ("true", 100)])
+def test_only_dates_with_repeats_are_written_again(spark, tmp_path, repeated, rewritten):
+    rows = spark.range(100).selectExpr(
+        "if(id < 80, 'train', 'test') AS dataset",
+        "id",
+        "if(id % 10 = 0, NULL, DATE '2016-06-01' + int(id % 10)) AS sale_date",
+        "nullif(id % 4, 3) AS store_nbr",
+        "id % 7 AS item_nbr",
+        "0 AS transferred",
+    )
+    copies = rows.where(repeated).withColumn("transferred", F.explode(F.lit([1, 0])))
+    saved = retail_features.save_prepared(copies.union(rows), JobOutput(spark, str(tmp_path), "test"))
+    found = retail_features.without_repeats(saved)
+    assert_same(found, rows_of(rows))
+    assert spark.read.parquet(*set(found.inputFiles()) - set(saved.inputFiles())).count() == rewritten
+
+
+def test_counting_model_inputs_does_not_join_the_sales_bins(spark, tables, tmp_path):
+    matrix = retail_features.retail_design_matrix(spark, tables, str(tmp_path))
+    assert "item_nbr" not in physical_plan(matrix.groupBy("store_nbr").count())
+
+
 def rational_bins(means: dict[int, Fraction], bins: int) -> dict[int, int]:
     ranked, edges = sorted(means.values()), set()
     for place in (Fraction(k * (len(means) - 1), bins) for k in range(bins + 1)):
